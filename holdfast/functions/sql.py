@@ -1,0 +1,40 @@
+"""Putting names and Python values into SQL expressions safely."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The dollar sign is escaped because Spark substitutes ${...} before it parses an expression.
+_STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def quoted(column: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def literal(value: str | int | float | None) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.translate(_STRING_ESCAPES) + "'"
+    if isinstance(value, float):
+        return f"double('{float(value)!r}')"
+    return str(value)
+
+
+def literals(values: Iterable[str | int | float | None]) -> str:
+    """A comma-separated list, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(literal, values))
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Expression texts as columns, for the methods that take no text (``agg``, ``groupBy``)."""
+    return [F.expr(text) for text in texts]
+
+
+def one_row_each(values: Mapping[str, str], name_column: str, value_column: str) -> str:
+    """A generator that turns several expressions of one type into (name, value) rows."""
+    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
+    return f"stack({len(values)}, {pairs}) AS ({name_column}, {value_column})"

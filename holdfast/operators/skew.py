@@ -1,0 +1,134 @@
+"""Distances between what a model was trained on and what it meets later."""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.columns import CUSTOMER_ROLES, ROW_ID, ColumnRoles
+from holdfast.functions.histograms import N_BINS, bin_counts, clamped_bin, js_divergence, probability_bin
+from holdfast.functions.numbers import finite, rounded
+from holdfast.functions.scores import is_flagged, is_probability
+from holdfast.functions.sql import exprs, literal, one_row_each, quoted
+from holdfast.functions.times import utc_date
+from holdfast.operators.cleaning import clean_numbers
+from holdfast.operators.drift import histograms
+from holdfast.operators.joins import join_null_safe, lookup
+from holdfast.operators.ordering import quantile_edges, with_rank
+from holdfast.operators.traffic import DAY, daily_predictions
+from holdfast.operators.vocabulary import VALUE, category_counts
+from holdfast.sources.tables import local_frame
+
+
+def export_distances(old: DataFrame, new: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
+    """Per numeric column, the distance between two exports on ten equal bins over their joint range."""
+    old_values, new_values = (
+        export.selectExpr(f"{is_new} AS is_new", one_row_each(clean_numbers(export, roles), "feature", "value"))
+        for export, is_new in ((old, False), (new, True))
+    )
+    values = old_values.unionByName(new_values)
+    extremes = values.groupBy("feature").agg(*exprs("min(value)", "max(value)")).collect()
+    bounds = {feature: (None, None) for feature in roles.numeric} | {row[0]: row[1:] for row in extremes}
+    rows = [(feature, *pair) for feature, pair in bounds.items()]
+    ranges = local_frame(old.sparkSession, rows, "feature string, low double, high double")
+
+    position = f"if(high = low, value - low, {N_BINS} * (value - low) / (high - low))"
+    binned = values.join(F.broadcast(ranges), "feature").selectExpr(
+        "feature",
+        f"{clamped_bin(position)} AS bin_no",
+        "if(is_new, NULL, bin_no) AS old_bin",
+        "if(is_new, bin_no, NULL) AS new_bin",
+    )
+    counts = binned.groupBy("feature").agg(
+        *exprs(
+            "count(old_bin) AS n_old",
+            "count(new_bin) AS n_new",
+            f"{bin_counts('old_bin')} AS old_counts",
+            f"{bin_counts('new_bin')} AS new_counts",
+        )
+    )
+    distance = f"{js_divergence('old_counts', 'new_counts')} AS distance"
+    compared = ranges.join(F.broadcast(counts), "feature", "left").fillna(0, ["n_old", "n_new"])
+    return compared.selectExpr("feature", "n_old", "n_new", "low", "high", distance)
+
+
+def numeric_skew(traffic: DataFrame, export: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per endpoint, day and feature, the distance from the export, on bins cut at the export's exact deciles."""
+    numbers = {feature: finite(quoted(feature)) for feature in features}
+    edges = quantile_edges(export.selectExpr(one_row_each(numbers, "feature", "value")), ["feature"], N_BINS)
+    found = sorted(edges.collect())
+
+    bins, baselines = dict.fromkeys(features, "int(NULL)"), []
+    for feature in sorted({row.feature for row in found}):
+        deciles = [next(r for r in found if r.feature == feature and r.last_edge_no > k) for k in range(N_BINS)]
+        bins[feature] = " + ".join(f"int({numbers[feature]} > {literal(edge.value)})" for edge in deciles[:-1])
+        through = [0, *(edge.n_through for edge in deciles)]
+        baselines.append((feature, [high - low for low, high in pairwise(through)]))
+    baseline = local_frame(traffic.sparkSession, baselines, "feature string, baseline array<bigint>")
+
+    binned = daily_predictions(traffic, *map(quoted, features)).selectExpr(*DAY, one_row_each(bins, "feature", "bin_no"))
+    daily = histograms(binned, [*DAY, "feature"]).join(F.broadcast(baseline), "feature")
+    return daily.selectExpr(*DAY, "feature", "n_values", f"{js_divergence('counts', 'baseline')} AS distance")
+
+
+def category_skew(traffic: DataFrame, export: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per endpoint, day and category column: the largest gap between a value's shares, and that value.
+
+    The gap of a value that a day lacks is its share of the export. Only the commonest such value can matter, so it
+    is found by its rank, instead of pairing every day with the whole vocabulary.
+    """
+    n_export = export.count()
+    shares = category_counts(export, columns).selectExpr(*VALUE, f"n_rows / {n_export} AS export_share")
+    commonest_first = [F.expr(rounded("export_share")).desc(), F.asc_nulls_last("category")]
+    known = with_rank(shares, ["column_name"], commonest_first).drop("group_size")
+
+    group = [*DAY, "column_name"]
+    predictions = daily_predictions(traffic, *map(quoted, columns))
+    seen = join_null_safe(category_counts(predictions, columns, DAY), known, VALUE, "left")
+    day_sizes = seen.groupBy(*group).agg(F.expr("sum(n_rows) AS n_day"))
+    present = seen.join(day_sizes, group).selectExpr(
+        *group, "category", "abs(n_rows / n_day - coalesce(export_share, 0D)) AS gap"
+    )
+    absent = _first_absent_place(seen, group).join(known, ["column_name", "place"])
+    gaps = present.unionByName(absent.selectExpr(*group, "category", "export_share AS gap"))
+
+    widest = f"min(struct(-{rounded('gap')}, category IS NULL, category)).category AS top_category"
+    result = gaps.groupBy(*group).agg(*exprs("max(gap) AS distance", widest))
+    return result if n_export else result.limit(0)
+
+
+def score_skew(traffic: DataFrame, versions: DataFrame, holdout_scores: DataFrame) -> DataFrame:
+    """Per model and day, the distance between its served probabilities and those for its held-out rows."""
+    usable, bin_no = is_probability("probability"), f"{probability_bin('probability')} AS bin_no"
+    served = (
+        traffic.where(f"model_id IS NOT NULL AND {usable}")
+        .selectExpr(
+            "prediction_id",
+            "model_id",
+            f"{utc_date('served_at')} AS served_date",
+            bin_no,
+            f"{is_flagged('probability')} AS flagged",
+        )
+        .distinct()
+        .groupBy("model_id", "served_date")
+        .agg(*exprs("count(1) AS n_rows", "avg(int(flagged)) AS flagged_share", f"{bin_counts('bin_no')} AS served"))
+    )
+    registered = lookup(holdout_scores.where(usable), versions.select("run_id").distinct(), "run_id", ROW_ID, "inner")
+    per_run = histograms(registered.selectExpr("run_id", ROW_ID, bin_no).distinct(), ["run_id"])
+    baselines = versions.select("model_id", "run_id").join(per_run, "run_id")
+    return served.join(baselines, "model_id", "left").selectExpr(
+        "model_id",
+        "served_date",
+        "n_rows",
+        "flagged_share",
+        "coalesce(n_values, 0) AS n_baseline",
+        f"{js_divergence('served', 'counts')} AS distance",
+    )
+
+
+def _first_absent_place(seen: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, the lowest ``place`` from 1 that none of its rows has: it is 1, or follows one that is taken."""
+    votes = seen.selectExpr(*group, "stack(3, place, true, place + 1, false, 1L, false) AS (place, taken)")
+    free = votes.groupBy(*group, "place").agg(F.expr("bool_or(taken) AS taken")).where("NOT taken")
+    return free.groupBy(*group).agg(F.expr("min(place) AS place"))

@@ -1,0 +1,230 @@
+"""Jobs that train and gate new models: one per segment, one per day, or one when the monitor raises an alert."""
+
+import hashlib
+from collections.abc import Sequence
+from datetime import date
+from itertools import batched
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.boosting.model import BoostedModel
+from holdfast.boosting.scoring import probability, score, score_with_own_model
+from holdfast.boosting.training import MAX_MODELS, fit_model, fit_models
+from holdfast.boosting.trees import MODEL_NO
+from holdfast.columns import LABEL, ROW_ID, ColumnRoles
+from holdfast.functions.scores import label_value
+from holdfast.functions.sql import exprs, literal, literals, quoted
+from holdfast.functions.times import HOUR_SECONDS
+from holdfast.operators import cleaning
+from holdfast.operators.deliveries import LINE, with_category_columns
+from holdfast.operators.joins import join_null_safe
+from holdfast.operators.metrics import evaluate_scores, with_verdict
+from holdfast.operators.splitting import LabelCounts, stratify, train_test
+from holdfast.operators.traffic import decision_changes
+from holdfast.plans.monitoring import read_traffic, run_monitor_job
+from holdfast.plans.preparation import split_train_test, training_rows
+from holdfast.plans.registration import MAX_ENDPOINTS, Candidate, Registry
+from holdfast.plans.scoring import model_inputs
+from holdfast.plans.tracking import Tracker
+from holdfast.plans.workspace import Workspace
+from holdfast.settings import Settings
+from holdfast.sources.exports import read_export
+from holdfast.sources.stores import MAX_DATES, KeyedTable, write_table
+from holdfast.sources.tables import collect_at_most, local_frame
+
+# With fewer rows of either label, a fifth of them would leave none of that label to test on.
+MIN_LABEL_ROWS = 5
+
+_LABEL_COUNTS = (f"count_if({LABEL} = 0) AS negatives", f"count_if({LABEL} = 1) AS positives")
+_SEGMENT_RESULTS = "segment string, test_rows bigint, auc double, approved boolean, model_path string"
+_DAILY_RESULTS = "run_date date, n_rows bigint, test_rows bigint, auc double, status string, version_no int"
+
+
+class GatedModel(NamedTuple):
+    """A model with its held-out result. Only an approved one is saved and has a path."""
+
+    test_rows: int
+    auc: float | None
+    approved: bool
+    model_path: str | None
+    metrics: dict[str, float | None]
+
+
+def train_per_segment(export: DataFrame, column: str, settings: Settings) -> DataFrame:
+    """Train and gate a model for each value of a column that has enough rows, from that value's rows alone.
+
+    Segments are trained in waves that share their passes, so a large segment still uses the whole cluster. The
+    workspace table ``segment_models/<column>`` keeps each segment's result and the path of its approved model.
+    """
+    spark = export.sparkSession
+    rows, roles = training_rows(export, settings)
+    segment = f"string({quoted(column)})"
+    sizes = rows.groupBy(F.expr(f"{segment} AS segment")).agg(*exprs(*_LABEL_COUNTS)).selectExpr(
+        "segment", "negatives + positives AS n_rows", f"least(negatives, positives) >= {MIN_LABEL_ROWS} AS trained"
+    )
+    results = KeyedTable(f"{settings.workspace}/segment_models/{column}", ["segment"])
+    trainable = (row.segment for row in sizes.where("trained").toLocalIterator())
+    for wave in batched(trainable, MAX_MODELS):
+        cases = " ".join(f"WHEN {segment} <=> {literal(value)} THEN {number}" for number, value in enumerate(wave))
+        numbered = rows.selectExpr("*", f"CASE {cases} END AS {MODEL_NO}").where(f"{MODEL_NO} IS NOT NULL")
+        gated = _train_and_gate(numbered, [{column: value} for value in wave], roles, [ROW_ID], settings)
+        results.put(local_frame(spark, [(value, *model[:4]) for value, model in zip(wave, gated)], _SEGMENT_RESULTS))
+
+    current = results.read(spark, _SEGMENT_RESULTS).selectExpr("*", "true AS trained")
+    outcome = join_null_safe(sizes, current, ["segment", "trained"], "left").fillna(False, ["approved"])
+    return outcome.withColumnRenamed("segment", column)
+
+
+def retrain_for_dates(records: DataFrame, run_dates: Sequence[date], settings: Settings) -> DataFrame:
+    """For each date, train on the records delivered by its end, gate the model, and register it if it passes.
+
+    Every date is logged as a run. A date that has a version keeps it when it is run again.
+    """
+    spark, roles = records.sparkSession, settings.columns
+    labelled = with_category_columns(records.where(cleaning.has_valid_label(roles)), roles)
+    label = f"{label_value(quoted(roles.target))} AS {LABEL}"
+    rows = cleaning.clean_features(labelled, *LINE, "delivered_date", label, roles=roles)
+    delivered = collect_at_most(rows.groupBy("delivered_date").agg(*exprs(*_LABEL_COUNTS)), MAX_DATES, "delivery dates")
+    counts = {day: _delivered_by(day, delivered) for day in sorted(run_dates)}
+
+    tracker, registry = Tracker(spark, settings), Registry(spark, settings)
+    runs = {day: tracker.submit({**settings.boosting.logged(), "run_date": day}) for day in counts}
+    outcomes = dict.fromkeys(counts, (None, None, "skipped", None))
+    for wave in batched(counts, MAX_MODELS):
+        with tracker.step("train", *(runs[day] for day in wave)):
+            days = [day for day in wave if min(counts[day]) >= MIN_LABEL_ROWS]
+            gated = dict(zip(days, _train_and_gate_days(rows, days, settings)))
+            approved = [day for day in days if gated[day].approved]
+            candidates = [
+                Candidate(settings.model_name, _daily_run_id(settings, day), gated[day].model_path, gated[day].auc)
+                for day in approved
+            ]
+            versions = {day: version.version_no for day, version in zip(approved, registry.register(candidates))}
+            for day, model in gated.items():
+                outcomes[day] = (model.test_rows, model.auc, "approved" if model.approved else "rejected", versions.get(day))
+                runs[day].metrics = dict(model.metrics)
+            for day in wave:
+                runs[day].metrics |= {"n_rows": counts[day].total, "status": outcomes[day][2]}
+        if approved:
+            registry.crown_newest(settings.model_name)
+    return local_frame(spark, [(day, counts[day].total, *outcome) for day, outcome in outcomes.items()], _DAILY_RESULTS)
+
+
+def retrain_on_alert(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Run the monitor and, if a listed endpoint has an alert, replace its model with one that knows recent customers.
+
+    The new model learns from each customer's latest labelled record and is gated on held-out recent ones. If it
+    passes, it is registered under each affected model name and deployed to the alerted endpoints, and their traffic
+    after the first alert is scored again. Returns one row per alerted endpoint.
+    """
+    settings.require("workspace", "training_export", "scoring_export")
+    registry = Registry(spark, settings)
+    first_alerts = run_monitor_job(spark, settings).where("alert").groupBy("endpoint_id").agg(
+        F.expr(f"timestamp_seconds(unix_seconds(min(hour_start)) + {settings.interval_hours * HOUR_SECONDS}) AS alerted_at"),
+        F.expr("count(1) AS n_alerts"),
+    )
+    alerted = first_alerts.join(registry.endpoints(), "endpoint_id").selectExpr(
+        "endpoint_id", "model_name", "unix_seconds(alerted_at) AS alerted_at", "n_alerts", "deployed_model_id"
+    )
+    endpoints = sorted(collect_at_most(alerted, MAX_ENDPOINTS, "alerted endpoints"))
+
+    model, deployed = None, {}
+    if endpoints:
+        tracker = Tracker(spark, settings)
+        run = tracker.submit({**settings.boosting.logged(), "alerted_endpoints": [row.endpoint_id for row in endpoints]})
+        with tracker.step("train", run):
+            model = _train_on_recent_customers(spark, settings)
+            run.metrics = dict(model.metrics)
+    if model and model.approved:
+        names = sorted({row.model_name for row in endpoints})
+        candidates = [Candidate(name, run.run_id, model.model_path, model.auc) for name in names]
+        versions = dict(zip(names, registry.register(candidates)))
+        deployed = {row.endpoint_id: versions[row.model_name] for row in endpoints}
+        registry.deploy({endpoint_id: version.model_id for endpoint_id, version in deployed.items()})
+
+    outcomes = local_frame(
+        spark,
+        [(*row, model.auc, model.approved, *deployed.get(row.endpoint_id, (None, None))) for row in endpoints],
+        """endpoint_id bigint, model_name string, alerted_at bigint, n_alerts bigint, previous_model_id bigint,
+        auc double, approved boolean, model_id bigint, version_no int""",
+    ).withColumn("alerted_at", F.timestamp_seconds("alerted_at"))
+    changes = decision_changes(_rescore_after_alert(outcomes, model if deployed else None, settings), ["endpoint_id"])
+    summary = changes.selectExpr("endpoint_id", "n_rows AS n_rescored", "mean_probability", "n_flipped")
+    return outcomes.join(summary, "endpoint_id", "left").fillna(0, ["n_rescored", "n_flipped"])
+
+
+def _train_and_gate(
+    rows: DataFrame, metadata: Sequence[dict[str, object]], roles: ColumnRoles, key: Sequence[str], settings: Settings
+) -> list[GatedModel]:
+    """Split, train and gate each of the models that ``model_no`` numbers; ``metadata`` says what each is for."""
+    split = stratify(
+        rows, train_test(settings.test_fraction), settings.seed, key=key, group=MODEL_NO, n_groups=len(metadata)
+    )
+    models = fit_models(split.select(rows, "train"), [settings.boosting] * len(metadata), roles)
+    metrics = evaluate_scores(score_with_own_model(split.select(rows, "test"), models), [MODEL_NO])
+    results = sorted(with_verdict(metrics, settings.auc_threshold).collect())
+    return [_gate(rows.sparkSession, *parts, settings) for parts in zip(models, results, metadata, strict=True)]
+
+
+def _gate(
+    spark: SparkSession, model: BoostedModel, result: Row, metadata: dict[str, object], settings: Settings
+) -> GatedModel:
+    metrics = {name: result[name] for name in ("accuracy", "precision_score", "recall", "f1", "auc")}
+    path = Workspace(settings.workspace).new_path("models") if result.approved else None
+    if path:
+        model.save(spark, path, {**metadata, **settings.boosting.logged(), **metrics})
+    return GatedModel(result.n_rows, result.auc, result.approved, path, metrics)
+
+
+def _delivered_by(day: date, delivered: Sequence[Row]) -> LabelCounts:
+    earlier = [row for row in delivered if row.delivered_date <= day]
+    return LabelCounts(sum(row.negatives for row in earlier), sum(row.positives for row in earlier))
+
+
+def _train_and_gate_days(rows: DataFrame, days: Sequence[date], settings: Settings) -> list[GatedModel]:
+    if not days:
+        return []
+    dates = f"array({literals(map(str, days))})"
+    learners = f"filter(sequence(0, {len(days) - 1}), i -> delivered_date <= date({dates}[i]))"
+    numbered = rows.where(f"delivered_date <= DATE '{days[-1]}'").selectExpr("*", f"explode({learners}) AS {MODEL_NO}")
+    return _train_and_gate(numbered, [{"run_date": str(day)} for day in days], settings.columns, LINE, settings)
+
+
+def _daily_run_id(settings: Settings, day: date) -> int:
+    """The id under which a date's model is registered, the same for every attempt at that date."""
+    return int.from_bytes(hashlib.sha256(f"{settings.model_name} {day}".encode()).digest()[:7])
+
+
+def _train_on_recent_customers(spark: SparkSession, settings: Settings) -> GatedModel:
+    """A recent customer's older record is left out, so that held-out customers are unknown to the model."""
+    old, recent = (
+        cleaning.latest_labelled_records(read_export(spark, path, settings.columns.named, settings.columns), settings.columns)
+        for path in (settings.training_export, settings.scoring_export)
+    )
+    workspace = Workspace(settings.workspace)
+    old_rows, roles = training_rows(old.join(recent, settings.columns.id, "left_anti"), settings)
+    recent_rows, _ = training_rows(recent, settings)
+    pooled = old_rows.selectExpr("*", "false AS is_recent").unionByName(recent_rows.selectExpr("*", "true AS is_recent"))
+    rows = write_table(pooled, workspace.new_path("retraining_rows"))
+
+    split = split_train_test(rows.where("is_recent"), settings)
+    is_test = f"is_recent AND {split.part} = 'test'"
+    model = fit_model(rows.where(f"NOT ({is_test})"), settings.boosting, roles)
+    result = with_verdict(evaluate_scores(score(rows.where(is_test), model)), settings.auc_threshold).first()
+    return _gate(spark, model, result, {"trigger": "drift alert"}, settings)
+
+
+def _rescore_after_alert(outcomes: DataFrame, model: GatedModel | None, settings: Settings) -> DataFrame:
+    """Store the ``logged`` and the new probability of each prediction served after its endpoint's first alert."""
+    spark = outcomes.sparkSession
+    if model is None:
+        return local_frame(spark, [], "endpoint_id bigint, logged double, probability double")
+    loaded = BoostedModel.load(spark, model.model_path)
+    alerts = F.broadcast(outcomes.select("endpoint_id", "alerted_at"))
+    later = read_traffic(spark, settings).join(alerts, "endpoint_id").where("served_at >= alerted_at")
+    keep = ["prediction_id", "endpoint_id", "probability AS logged"]
+    rows = model_inputs(later, loaded, settings.columns, *keep).distinct()
+    rescored = rows.select("prediction_id", "endpoint_id", "logged", probability(loaded).alias("probability"))
+    return write_table(rescored, Workspace(settings.workspace).new_path("rescored_traffic"))
