@@ -1,5 +1,6 @@
 """The bins that a model's features are counted in, and the splits that these bins allow."""
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -7,23 +8,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from holdfast.boosting.blocks import CODE
-from holdfast.boosting.trees import Rule, as_floats
+from holdfast.boosting.trees import Branching, Rule, Statistics, as_floats
 from holdfast.errors import TooLargeError
 
 INDICATOR_THRESHOLD = 0.5
 
+# A rule in terms of codes, (feature_no, low, high): go right if that feature's code lies from low to high.
+BinRange = tuple[int, int, int]
 
-class BinRange(NamedTuple):
-    """A rule in terms of codes: go right if the feature's code lies from ``low`` to ``high``."""
 
-    feature_no: int
-    low: int
-    high: int
+def branching(codes: np.ndarray) -> Branching:
+    """Evaluates bin ranges on a block, each distinct range once."""
 
+    @cache
+    def goes_right(rule: BinRange) -> np.ndarray:
+        feature_no, low, high = rule
+        # Codes are unsigned, so those below the range wrap around and fail the test.
+        return codes[feature_no] - CODE(low) <= high - low
 
-def branching(codes: np.ndarray):
-    """Evaluates bin ranges on a block. Codes are unsigned, so those below ``low`` wrap around and fail the test."""
-    return lambda rule: codes[rule.feature_no] - CODE(rule.low) <= rule.high - rule.low
+    return goes_right
 
 
 class Binning(NamedTuple):
@@ -53,7 +56,7 @@ class Binning(NamedTuple):
         return [start + local for start, local in zip(self.starts(), bins)]
 
 
-def candidate_splits(binning: Binning, statistics: dict[str, tuple[float | None, float]]) -> dict[BinRange, Rule]:
+def candidate_splits(binning: Binning, statistics: Statistics) -> dict[BinRange, Rule]:
     """Every split that the bins allow, with the rule on standardised values that it stands for."""
     starts = binning.starts()
     if starts[-1] > np.iinfo(CODE).max:
@@ -64,9 +67,9 @@ def candidate_splits(binning: Binning, statistics: dict[str, tuple[float | None,
         missing_bin = starts[feature_no + 1] - 1
         for first_right, cut in enumerate(cuts, starts[feature_no] + 1):
             threshold = (cut - mean) / divisor
-            splits[BinRange(feature_no, first_right, missing_bin)] = Rule(feature, None, threshold, False)
-            splits[BinRange(feature_no, first_right, missing_bin - 1)] = Rule(feature, None, threshold, True)
+            splits[feature_no, first_right, missing_bin] = Rule(feature, None, threshold, missing_left=False)
+            splits[feature_no, first_right, missing_bin - 1] = Rule(feature, None, threshold, missing_left=True)
     for feature_no, (feature, values) in enumerate(binning.categories.items(), len(binning.thresholds)):
         for code, value in enumerate(values, starts[feature_no]):
-            splits[BinRange(feature_no, code, code)] = Rule(feature, value, INDICATOR_THRESHOLD, True)
+            splits[feature_no, code, code] = Rule(feature, value, INDICATOR_THRESHOLD, missing_left=True)
     return splits

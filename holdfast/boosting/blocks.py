@@ -9,112 +9,131 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.boosting.trees import MODEL_NO, rows_by_model, sigmoid
-from holdfast.functions.sql import exprs
+from holdfast.columns import LABEL
 from holdfast.sources.files import checkpointed
 
 CODE = np.uint16
 
-# The codes of a model's rows, one array per code position.
-Encoder = Callable[[int, pa.RecordBatch], list[np.ndarray]]
-# What a finished tree adds to the margins of the cells with the given codes.
-Step = Callable[[np.ndarray], np.ndarray]
-# Sums over cells, given their codes, row counts and derivatives. Derivatives are complex numbers,
-# gradient + i * hessian, so that one addition serves both.
-Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
 CELLS_PER_BLOCK = 65_536
-MIN_CELLS_PER_TASK = 16_384
-MAX_CELLS_PER_TASK = 1_000_000
+MIN_CELLS_PER_TASK = 32_768
+MAX_CELLS_PER_TASK = 2_000_000
 # With more tasks than this, their sums are first combined on the executors.
 MAX_COLLECTED_TASKS = 32
 # The cached margins are renewed after this many trees; tasks add the trees in between on the fly.
 TREES_PER_RENEWAL = 20
 
-_ARRAYS = ("codes", "n_rows", "n_positive", "margins")
+_BLOCKS = f"{MODEL_NO} int, codes binary, n_rows binary, n_positive binary, margins binary"
+
+
+class Block(NamedTuple):
+    """Cells of one model. ``codes`` has one row per code position; the other arrays have one value per cell."""
+
+    model_no: int
+    codes: np.ndarray
+    n_rows: np.ndarray
+    n_positive: np.ndarray
+    margins: np.ndarray
+
+    def derivatives(self) -> np.ndarray:
+        """Each cell's logistic-loss derivatives as gradient + i * hessian, so that one addition sums both."""
+        p = sigmoid(self.margins)
+        expected = self.n_rows * p
+        return np.column_stack([expected - self.n_positive, expected * (1 - p)]).view(complex).ravel()
+
+    def packed(self) -> pa.RecordBatch:
+        arrays = {name: [array.tobytes()] for name, array in self._asdict().items() if name != MODEL_NO}
+        return pa.record_batch({MODEL_NO: pa.array([self.model_no], pa.int32()), **arrays})
 
 
-class Blocks:
+# The codes of a model's rows, one array per code position.
+Encoder = Callable[[int, pa.RecordBatch], list[np.ndarray]]
+# What some finished trees, in whatever form the caller keeps them, add to the margins of cells with these codes.
+Predictor = Callable[[Sequence, np.ndarray], np.ndarray]
+# The complex sums that a pass takes over a block.
+Summary = Callable[[Block], np.ndarray]
+
+
+class TrainingBlocks:
     """The cells of one or more models with their margins. Use it as a context manager, to release its cache."""
 
-    def __init__(self, rows: DataFrame, label: str, encode: Encoder):
+    def __init__(self, rows: DataFrame, encode: Encoder, predict: Predictor):
         """``rows`` has ``model_no``, the 0/1 label, and the columns that ``encode`` reads."""
+        self._predict = predict
         self._sums_schema = StructType.fromDDL(f"{MODEL_NO} int, sums binary")
-        self._stored, self._n_tasks = _stored_blocks(rows, label, encode)
+        self._stored, self._n_tasks = _stored_blocks(rows, encode)
         self._cached = self._stored.persist()
-        self._in_cache: dict[int, list[Step]] = defaultdict(list)
-        self._pending: dict[int, list[Step]] = defaultdict(list)
+        self._in_cache: dict[int, list] = defaultdict(list)
+        self._pending: dict[int, list] = defaultdict(list)
 
-    def __enter__(self) -> Blocks:
+    def __enter__(self) -> TrainingBlocks:
         return self
 
     def __exit__(self, *_: object) -> None:
         self._cached.unpersist()
 
-    def add_step(self, model_no: int, step: Step) -> None:
-        self._pending[model_no].append(step)
+    def add_tree(self, model_no: int, tree: object) -> None:
+        self._pending[model_no].append(tree)
 
-    def sum_derivatives(self, summaries: dict[int, Summary]) -> dict[int, np.ndarray]:
+    def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, np.ndarray]:
         """One pass: each model's summary at the current margins, added up over its blocks."""
-        if any(len(steps) >= TREES_PER_RENEWAL for steps in self._pending.values()):
+        if any(len(trees) >= TREES_PER_RENEWAL for trees in self._pending.values()):
             self._renew_margins()
-        pending = dict(self._pending)
+        predict, pending = self._predict, dict(self._pending)
 
-        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _sums_batch(
-                (model_no, summaries[model_no](codes, n_rows, _derivatives(n_rows, n_positive, margins)))
-                for model_no, codes, n_rows, n_positive, margins in _unpack(batches, pending)
-                if model_no in summaries
-            )
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (block for block in _unpack(batches, predict, pending) if block.model_no in summaries)
+            return _sums_batch((block.model_no, summaries[block.model_no](block)) for block in blocks)
 
-        partial_sums = self._cached.mapInArrow(summarise, self._sums_schema)
+        partial_sums = self._cached.mapInArrow(sum_task, self._sums_schema)
         if self._n_tasks > MAX_COLLECTED_TASKS:
             partial_sums = partial_sums.repartition(MAX_COLLECTED_TASKS).mapInArrow(_combine, self._sums_schema)
         return _added_up((model_no, np.frombuffer(sums, complex)) for model_no, sums in partial_sums.collect())
 
     def _renew_margins(self) -> None:
         """Recompute the margins from the stored blocks, so that a lost partition is always one step from recovery."""
-        for model_no, steps in self._pending.items():
-            self._in_cache[model_no] += steps
+        for model_no, trees in self._pending.items():
+            self._in_cache[model_no] += trees
         self._pending.clear()
-        steps = {model_no: list(steps) for model_no, steps in self._in_cache.items()}
+        predict, finished = self._predict, dict(self._in_cache)
 
         def with_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_block(*block) for block in _unpack(batches, steps))
+            return (block.packed() for block in _unpack(batches, predict, finished))
 
         self._cached.unpersist()
         self._cached = self._stored.mapInArrow(with_margins, self._stored.schema).persist()
 
 
-def _stored_blocks(rows: DataFrame, label: str, encode: Encoder) -> tuple[DataFrame, int]:
+def _stored_blocks(rows: DataFrame, encode: Encoder) -> tuple[DataFrame, int]:
     """The checkpointed blocks with zero margins, and their number of partitions."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for model_no, positions in rows_by_model(batch[MODEL_NO]):
                 part = batch.take(positions)
-                codes = _binary_rows(np.column_stack(encode(model_no, part.drop_columns([MODEL_NO, label]))))
-                yield pa.record_batch({MODEL_NO: part[MODEL_NO], "codes": codes, "label": part[label]})
+                codes = _binary_rows(np.column_stack(encode(model_no, part.drop_columns([MODEL_NO, LABEL]))))
+                yield pa.record_batch({MODEL_NO: part[MODEL_NO], "codes": codes, LABEL: part[LABEL]})
 
     cells = (
-        rows.mapInArrow(coded, f"{MODEL_NO} int, codes binary, label int")
+        rows.mapInArrow(coded, f"{MODEL_NO} int, codes binary, {LABEL} int")
         .groupBy(MODEL_NO, "codes")
-        .agg(*exprs("double(count(1)) AS n_rows", "double(sum(label)) AS n_positive"))
+        .agg(F.count("*").cast("double").alias("n_rows"), F.sum(LABEL).cast("double").alias("n_positive"))
         .persist()
     )
     try:
         n_tasks = _task_count(cells.count(), rows.sparkSession.sparkContext.defaultParallelism)
         # Ranges keep a small model within few tasks and spread a large one over many.
         spread = cells.repartitionByRange(n_tasks, MODEL_NO, "codes")
-        schema = ", ".join([f"{MODEL_NO} int", *(f"{name} binary" for name in _ARRAYS)])
-        return checkpointed(spread.mapInArrow(_pack, schema)), n_tasks
+        return checkpointed(spread.mapInArrow(_pack, _BLOCKS)), n_tasks
     finally:
         cells.unpersist()
 
@@ -135,7 +154,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for model_no, positions in rows_by_model(cells[MODEL_NO]):
             part = cells.take(positions)
             codes = np.frombuffer(b"".join(part["codes"].to_pylist()), CODE).reshape(len(part), -1)
-            yield _block(model_no, codes.T, part["n_rows"].to_numpy(), part["n_positive"].to_numpy(), np.zeros(len(part)))
+            weights = part["n_rows"].to_numpy(), part["n_positive"].to_numpy()
+            yield Block(model_no, codes.T, *weights, margins=np.zeros(len(part))).packed()
 
 
 def _merged_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -149,25 +169,14 @@ def _merged_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _block(model_no: int, *arrays: np.ndarray) -> pa.RecordBatch:
-    columns = {name: [array.tobytes()] for name, array in zip(_ARRAYS, arrays)}
-    return pa.record_batch({MODEL_NO: pa.array([model_no], pa.int32()), **columns})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], steps: dict[int, list[Step]]) -> Iterator[tuple]:
-    """Each block as (model_no, codes, n_rows, n_positive, margins), with the steps added to its margins."""
+def _unpack(batches: Iterator[pa.RecordBatch], predict: Predictor, trees: Mapping[int, Sequence]) -> Iterator[Block]:
+    """Each block, with what its model's trees predict added to its margins."""
     for batch in batches:
-        for model_no, codes, *weights in zip(batch[MODEL_NO].to_pylist(), *(batch[name] for name in _ARRAYS)):
-            n_rows, n_positive, margins = (np.frombuffer(array.as_buffer()) for array in weights)
+        for model_no, codes, *per_cell in zip(*batch.columns):
+            n_rows, n_positive, margins = (np.frombuffer(array.as_buffer()) for array in per_cell)
             code_rows = np.frombuffer(codes.as_buffer(), CODE).reshape(-1, len(n_rows))
-            margins = sum((step(code_rows) for step in steps.get(model_no, [])), margins)
-            yield model_no, code_rows, n_rows, n_positive, margins
-
-
-def _derivatives(n_rows: np.ndarray, n_positive: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """The first and second derivative of each cell's logistic loss."""
-    p = sigmoid(margins)
-    return (n_rows * p - n_positive) + 1j * (n_rows * p * (1 - p))
+            gained = predict(trees.get(model_no.as_py(), []), code_rows)
+            yield Block(model_no.as_py(), code_rows, n_rows, n_positive, margins + gained)
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,58 +1,28 @@
 """Choosing splits and leaf values from the gradient histograms that Spark sums up.
 
+Gains and leaf values are the regularised second-order ones of Chen and Guestrin (2016).
+
 A tree needs one pass over the data for each level. To save passes, several trees grow at once, each one level
 behind the one before it. A tree's last pass comes after all earlier trees are finished, so its leaf values and its
 last level are those of ordinary boosting; only its upper levels are chosen from gradients a few trees old.
 """
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
-from holdfast.boosting.binning import Binning, BinRange, branching
-from holdfast.boosting.blocks import Step, Summary
+from holdfast.boosting.binning import Binning, BinRange
+from holdfast.boosting.blocks import Summary
+from holdfast.boosting.histograms import leaf_histograms
+from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.trees import Rule, Tree
-from holdfast.errors import SettingsError
 
-OBJECTIVE = "binary:logistic"
-MAX_DEPTH = 12
 MIN_GAIN = 1e-6
 
-# Derivatives are rounded to multiples of this. Their sums are then exact whatever their order (up to billions
-# of rows), and the trees do not depend on how the rows were partitioned.
-_RESOLUTION = 2.0**-20
-
-
-@dataclass(frozen=True)
-class BoostingParams:
-    learning_rate: float = 0.1
-    max_depth: int = 5
-    n_estimators: int = 100
-    l2_penalty: float = 1.0
-    # The least sum of hessians on either side of a split.
-    min_child_weight: float = 1.0
-    max_bins: int = 64
-    # Without overlap each tree waits for the one before it, at max_depth times the passes.
-    overlap_trees: bool = True
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.max_depth <= MAX_DEPTH:
-            raise SettingsError(f"max_depth must lie between 1 and {MAX_DEPTH}")
-        if min(self.learning_rate, self.n_estimators, self.l2_penalty, self.max_bins) <= 0:
-            raise SettingsError("learning_rate, n_estimators, l2_penalty and max_bins must be positive")
-
-    def logged(self) -> dict[str, object]:
-        """The entries that a run logs."""
-        return {
-            "learning_rate": self.learning_rate,
-            "max_depth": self.max_depth,
-            "n_estimators": self.n_estimators,
-            "objective": OBJECTIVE,
-        }
-
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        """The shrunk Newton step for summed derivatives."""
-        return self.learning_rate * -sums.real / (sums.imag + self.l2_penalty)
+
+def leaf_values(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
+    """The shrunk Newton step for derivatives summed as gradient + i * hessian."""
+    return params.learning_rate * -sums.real / (sums.imag + params.l2_penalty)
 
 
 class Booster:
@@ -66,7 +36,7 @@ class Booster:
         _, self._low, self._high = np.array(self._ranges, dtype=int).reshape(-1, 3).T
         self._first_feature_bins, self._n_bins = binning.starts()[1], binning.starts()[-1]
         self._growing = [Tree({}, {})]
-        self._passes = [0]
+        self._levels = [0]
 
     @property
     def is_done(self) -> bool:
@@ -74,61 +44,44 @@ class Booster:
 
     def summary(self) -> Summary:
         """What the next pass must sum up: a histogram for every leaf of the growing trees."""
-        growing, n_bins = list(self._growing), self._n_bins
-        return lambda codes, _, derivatives: _leaf_histograms(growing, n_bins, codes, derivatives)
+        return partial(leaf_histograms, list(self._growing), self._n_bins)
 
-    def advance(self, sums: np.ndarray) -> Step | None:
-        """Deepen each growing tree by one level. Returns the step of the tree that this finishes, if any."""
+    def advance(self, sums: np.ndarray) -> Tree | None:
+        """Deepen each growing tree by one level. Returns the tree that this finishes, if any, in terms of bins."""
         histograms = sums.reshape(-1, self._n_bins)
-        ends = np.cumsum([len(tree.rules) + 1 for tree in self._growing])
+        ends = np.cumsum([tree.n_leaves for tree in self._growing])
         self._growing = list(map(self._deepened, self._growing, np.split(histograms, ends[:-1])))
-        self._passes = [count + 1 for count in self._passes]
+        self._levels = [level + 1 for level in self._levels]
 
-        step = None
-        if self._passes[0] == self.params.max_depth:
-            finished, _ = self._growing.pop(0), self._passes.pop(0)
-            self.trees.append(Tree({node: self._splits[rule] for node, rule in finished.rules.items()}, finished.values))
-            step = _step_of(finished)
+        finished = None
+        if self._levels[0] == self.params.max_depth:
+            finished, _ = self._growing.pop(0), self._levels.pop(0)
+            rules = {node: self._splits[rule] for node, rule in finished.rules.items()}
+            self.trees.append(Tree(rules, finished.values))
         has_room = self.params.overlap_trees or not self._growing
         if has_room and len(self.trees) + len(self._growing) < self.params.n_estimators:
             self._growing.append(Tree({}, {}))
-            self._passes.append(0)
-        return step
+            self._levels.append(0)
+        return finished
 
     def _deepened(self, tree: Tree, histograms: np.ndarray) -> Tree:
         """The tree with each leaf split where that lowers the loss most, and with fresh leaf values."""
         totals = histograms[:, : self._first_feature_bins].sum(axis=1)
-        below = np.pad(histograms.cumsum(axis=1), ((0, 0), (1, 0)))
-        right = below[:, self._high + 1] - below[:, self._low]
+        through = histograms.cumsum(axis=1)
+        right = through[:, self._high] - through[:, self._low] + histograms[:, self._low]
         left = totals[:, None] - right
         gains = self._score(left) + self._score(right) - self._score(totals)[:, None]
         gains[np.minimum(left.imag, right.imag) < self.params.min_child_weight] = 0
 
         rules, sums = dict(tree.rules), {}
-        for place, leaf in enumerate(tree.leaves()):
-            if gains[place].max(initial=0) > MIN_GAIN:
+        for place, (leaf, gain) in enumerate(zip(tree.leaves(), gains.max(axis=1, initial=0))):
+            if gain > MIN_GAIN:
                 best = gains[place].argmax()
                 rules[leaf] = self._ranges[best]
                 sums[2 * leaf], sums[2 * leaf + 1] = left[place, best], right[place, best]
             else:
                 sums[leaf] = totals[place]
-        return Tree(rules, dict(zip(sums, self.params.leaf_values(np.array([*sums.values()])).tolist())))
+        return Tree(rules, dict(zip(sums, leaf_values(np.array([*sums.values()]), self.params).tolist())))
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / (sums.imag + self.params.l2_penalty)
-
-
-def _step_of(tree: Tree) -> Step:
-    return lambda codes: tree.predict(branching(codes), codes.shape[1])
-
-
-def _leaf_histograms(trees: list[Tree], n_bins: int, codes: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
-    rounded = (np.rint(derivatives.view(float) / _RESOLUTION) * _RESOLUTION).view(complex)
-    histograms = []
-    for tree in trees:
-        histogram = np.zeros((len(tree.rules) + 1) * n_bins, complex)
-        leaf_starts = tree.route(branching(codes), len(rounded)).astype(np.intp) * n_bins
-        for feature_codes in codes:
-            np.add.at(histogram, leaf_starts + feature_codes, rounded)
-        histograms.append(histogram)
-    return np.concatenate(histograms)

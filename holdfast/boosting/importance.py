@@ -1,49 +1,55 @@
 """How much a model's AUC depends on each input column."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.scoring import probability
 from holdfast.columns import LABEL, ROW_ID
-from holdfast.functions.sql import literal, literals, quoted
+from holdfast.functions.names import col
 from holdfast.operators.joins import shuffle_partitions
 from holdfast.operators.metrics import evaluate_scores
 from holdfast.operators.splitting import SEED
 from holdfast.sources.tables import local_frame
 
+ROWS_PER_CIRCLE = 1000
 _UNSHUFFLED = ""
 
 
-def auc_drops(rows: DataFrame, model: BoostedModel, seed: int = SEED) -> DataFrame:
+def auc_drops(rows: DataFrame, model: BoostedModel | None, columns: Sequence[str], seed: int = SEED) -> DataFrame:
     """Per input column: the model's ``base_auc``, and the ``auc_drop`` when that column's values are shuffled.
 
-    All columns are tried in one pass over the rows. A column that the model never tests loses nothing.
+    A column that the model never tests loses nothing. Both are null without a model or without both labels.
     """
-    columns = [*model.preprocessor.scaler.statistics, *model.preprocessor.vocabulary]
-    tested = [column for column in columns if column in model.tested_features()]
-    variants = _with_donor(rows, columns, seed).selectExpr(
-        "*", f"explode(array({literals([_UNSHUFFLED, *tested])})) AS shuffled"
-    )
-    swapped = [f"if(shuffled = {literal(c)}, donor.{quoted(c)}, {quoted(c)}) AS {quoted(c)}" for c in columns]
-    scored = variants.selectExpr("shuffled", LABEL, *swapped).withColumn("probability", probability(model))
-    aucs = dict(evaluate_scores(scored, ["shuffled"]).select("shuffled", "auc").collect())
-
+    aucs = _aucs_by_shuffled_column(rows, model, columns, seed) if model else {}
     base = aucs.get(_UNSHUFFLED)
-    drops = [(column, base, None if base is None else base - aucs.get(column, base)) for column in columns]
+    drops = [(name, base, None if base is None else base - aucs.get(name, base)) for name in columns]
     return local_frame(rows.sparkSession, drops, "column_name string, base_auc double, auc_drop double")
 
 
-def _with_donor(rows: DataFrame, columns: list[str], seed: int) -> DataFrame:
+def _aucs_by_shuffled_column(
+    rows: DataFrame, model: BoostedModel, columns: Sequence[str], seed: int
+) -> dict[str, float | None]:
+    """All columns are tried in one pass over the rows."""
+    tested = sorted(model.tested_features().intersection(columns))
+    variants = _with_donor(rows, columns, seed).withColumn("shuffled", F.explode(F.lit([_UNSHUFFLED, *tested])))
+    shuffled, donor = F.col("shuffled"), F.col("donor")
+    swapped = [F.when(shuffled == name, donor[name]).otherwise(col(name)).alias(name) for name in columns]
+    scored = variants.select(shuffled, LABEL, *swapped).withColumn("probability", probability(model))
+    return dict(evaluate_scores(scored, ["shuffled"]).select(shuffled, "auc").collect())
+
+
+def _with_donor(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
     """Add ``donor``, the values of another row chosen at random, so that every row donates exactly once.
 
-    The rows are dealt at random into circles of even size, and each takes the values of the next in its circle.
+    The rows are dealt at random into small circles, and each takes the values of the next in its circle.
     """
-    n_circles = shuffle_partitions(rows)
-    dealt = rows.selectExpr(
-        "*",
-        f"xxhash64({seed}, {ROW_ID}) AS draw",
-        f"int(pmod(draw, {n_circles})) AS circle",
-        f"struct({', '.join(map(quoted, columns))}) AS own",
-    ).repartitionById(n_circles, "circle")
-    around = "OVER (PARTITION BY circle ORDER BY draw)"
-    return dealt.selectExpr("*", f"coalesce(lead(own) {around}, first(own) {around}) AS donor")
+    draw = F.xxhash64(F.lit(seed), ROW_ID)
+    n_circles = rows.count() // ROWS_PER_CIRCLE + 1
+    dealt = rows.withColumns({"draw": draw, "circle": F.pmod(draw, n_circles)})
+    # A fixed number of partitions, because the scoring that follows costs far more than their size suggests.
+    spread = dealt.repartition(shuffle_partitions(rows), "circle").withColumn("own", F.struct(*map(col, columns)))
+    around = Window.partitionBy("circle").orderBy("draw")
+    return spread.withColumn("donor", F.coalesce(F.lead("own").over(around), F.first("own").over(around)))

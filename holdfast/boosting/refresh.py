@@ -1,14 +1,18 @@
 """Adapting a model to new rows by recomputing its leaf values while keeping its rules."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.boosting.blocks import CODE, Blocks, Step, Summary
-from holdfast.boosting.growth import BoostingParams
+from holdfast.boosting.blocks import CODE, Block, TrainingBlocks
+from holdfast.boosting.growth import leaf_values
 from holdfast.boosting.model import BoostedModel
+from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.trees import MODEL_NO, Features, Tree
 from holdfast.columns import LABEL
 from holdfast.errors import TooLargeError
@@ -31,33 +35,30 @@ def refresh_leaves(
         return [tree.route(features.goes_right, features.n_rows) for tree in trees]
 
     refreshed, n_rows = {}, {}
-    inputs = rows.selectExpr(f"0 AS {MODEL_NO}", LABEL, *model.preprocessor.inputs())
-    with Blocks(inputs, LABEL, leaves_reached) as blocks:
+    inputs = rows.select(F.lit(0).alias(MODEL_NO), LABEL, *model.preprocessor.inputs())
+    with TrainingBlocks(inputs, leaves_reached, _summed_values) as blocks:
         for place, (tree_no, tree) in enumerate(model.trees.items()):
             leaves = tree.leaves()
-            sums = blocks.sum_derivatives({0: _leaf_sums(place, len(leaves))}).get(0, np.zeros(2 * len(leaves)))
-            derivatives, counts = sums.reshape(2, -1)
+            sums = blocks.summarise({0: partial(_leaf_sums, place, len(leaves))})
+            derivatives, counts = sums.get(0, np.zeros(2 * len(leaves))).reshape(2, -1)
             # A walk that ends at an absent node adds nothing, before and after the refresh.
-            values = np.where([leaf in tree.values for leaf in leaves], params.leaf_values(derivatives), 0.0) + 0.0
-            blocks.add_step(0, _step(place, values))
+            has_value = np.isin(leaves, list(tree.values)) & (counts.real > 0)
+            values = np.where(has_value, leaf_values(derivatives, params), 0.0)
+            blocks.add_tree(0, (place, values))
 
-            reached = dict(zip(leaves, values.tolist()))
-            refreshed[tree_no] = Tree(tree.rules, {leaf: reached.get(leaf, 0.0) for leaf in tree.values})
-            rows_at = dict(zip(leaves, counts.real.tolist()))
+            value_at, rows_at = dict(zip(leaves, values.tolist())), dict(zip(leaves, counts.real.tolist()))
+            refreshed[tree_no] = Tree(tree.rules, {leaf: value_at.get(leaf, 0.0) for leaf in tree.values})
             n_rows |= {(tree_no, leaf): round(rows_at.get(leaf, 0)) for leaf in tree.values}
     return replace(model, trees=refreshed), n_rows
 
 
-def _leaf_sums(place: int, n_leaves: int) -> Summary:
+def _leaf_sums(place: int, n_leaves: int, block: Block) -> np.ndarray:
     """Per leaf of one tree: the summed derivatives, then the number of rows."""
+    sums = np.zeros(n_leaves, complex)
+    np.add.at(sums, block.codes[place], block.derivatives())
+    return np.concatenate([sums, np.bincount(block.codes[place], block.n_rows, n_leaves)])
 
-    def summary(codes: np.ndarray, n_rows: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
-        sums = np.zeros(n_leaves, complex)
-        np.add.at(sums, codes[place], derivatives)
-        return np.concatenate([sums, np.bincount(codes[place], n_rows, n_leaves)])
 
-    return summary
-
-
-def _step(place: int, values: np.ndarray) -> Step:
-    return lambda codes: values.take(codes[place])
+def _summed_values(trees: Sequence[tuple[int, np.ndarray]], codes: np.ndarray) -> np.ndarray:
+    """Each tree is given by its place among the codes and the values of its leaves."""
+    return sum((values.take(codes[place]) for place, values in trees), np.zeros(codes.shape[1]))

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
-from holdfast.boosting.trees import MODEL_NO, Features, Tree, rows_by_model, sigmoid
+from holdfast.boosting.trees import MODEL_NO, Features, Statistics, Tree, rows_by_model, sigmoid
 from holdfast.columns import LABEL
 from holdfast.functions.scores import DECISION_CUTOFF, prediction
-from holdfast.functions.sql import exprs, literals
+
+_LOSS_SUMS = "model_id bigint, part string, tree_no int, n_rows bigint, loss double, n_right bigint"
 
 
 def probability(model: BoostedModel) -> Column:
@@ -22,13 +23,12 @@ def probability(model: BoostedModel) -> Column:
     def churn_probability(features: pa.Array) -> pa.Array:
         return pa.array(Features(pa.RecordBatch.from_struct_array(features), statistics).probabilities(trees))
 
-    return churn_probability(_features(model))
+    return churn_probability(F.struct(*model.preprocessor.inputs()))
 
 
 def score(rows: DataFrame, model: BoostedModel) -> DataFrame:
     """Add ``probability`` and the 0/1 ``prediction``."""
-    scored = rows.withColumn("probability", probability(model))
-    return scored.selectExpr("*", f"{prediction('probability')} AS prediction")
+    return rows.withColumn("probability", probability(model)).withColumn("prediction", prediction())
 
 
 def score_with_own_model(rows: DataFrame, models: Sequence[BoostedModel]) -> DataFrame:
@@ -43,16 +43,17 @@ def score_with_own_model(rows: DataFrame, models: Sequence[BoostedModel]) -> Dat
             probabilities[positions] = Features(batch.take(positions), statistics).probabilities(trees)
         return pa.array(probabilities)
 
-    return rows.withColumn("probability", own_probability(MODEL_NO, _features(models[0])))
+    return rows.withColumn("probability", own_probability(MODEL_NO, F.struct(*models[0].preprocessor.inputs())))
 
 
 def score_with_each(rows: DataFrame, models: Mapping[int, BoostedModel], *keep: str) -> DataFrame:
-    """One row per input row and model: the ``keep`` expressions, ``model_id`` and ``probability``.
+    """One row per input row and model: the ``keep`` columns, ``model_id`` and ``probability``.
 
     The features cross to Python once, however many models there are.
     """
     if not models:
-        return rows.selectExpr(*keep, "bigint(NULL) AS model_id", "double(NULL) AS probability").limit(0)
+        nothing = F.lit(None).cast("bigint").alias("model_id"), F.lit(None).cast("double").alias("probability")
+        return rows.select(*keep, *nothing).limit(0)
     shipped = [_shipped(model) for model in models.values()]
 
     @F.arrow_udf("array<double>")
@@ -61,52 +62,51 @@ def score_with_each(rows: DataFrame, models: Mapping[int, BoostedModel], *keep:
         by_row = np.column_stack([Features(batch, statistics).probabilities(trees) for trees, statistics in shipped])
         return pa.ListArray.from_arrays(np.arange(0, by_row.size + 1, len(shipped), np.int32), by_row.ravel())
 
-    each = F.posexplode(all_probabilities(_features(next(iter(models.values()))))).alias(MODEL_NO, "probability")
-    scored = rows.select(*exprs(*keep), each)
-    return scored.withColumn("model_id", F.expr(f"bigint(array({literals(models)})[{MODEL_NO}])")).drop(MODEL_NO)
+    each = F.posexplode(all_probabilities(F.struct(*_inputs(models)))).alias(MODEL_NO, "probability")
+    model_id = F.lit(list(models))[F.col(MODEL_NO)].cast("bigint")
+    return rows.select(*keep, each).select(*keep, model_id.alias("model_id"), "probability")
 
 
-def staged_losses(rows: DataFrame, models: Mapping[int, BoostedModel], part: str = "''") -> DataFrame:
-    """Log loss and accuracy after each tree of each model, for each value of the text expression ``part``.
+def staged_losses(rows: DataFrame, models: Mapping[int, BoostedModel], part: Column | str = "all") -> DataFrame:
+    """Log loss and accuracy after each tree of each model, for each value of the text ``part``.
 
     Tasks return sums per batch, so the rows are not multiplied by the trees.
     """
-    shipped = {model_id: (list(model.trees), *_shipped(model)) for model_id, model in models.items()}
+    shipped = {model_id: (model.trees, model.preprocessor.scaler.statistics) for model_id, model in models.items()}
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = batch["part"].dictionary_encode()
-            names, part_numbers = parts.dictionary, parts.indices.to_numpy()
-            positive = batch[LABEL].to_numpy() == 1
-            for model_id, (tree_numbers, trees, statistics) in shipped.items():
-                features = Features(batch.drop_columns(["part", LABEL]), statistics)
-                for tree_no, margins in zip(tree_numbers, features.staged_margins(trees)):
-                    losses = np.logaddexp(0, np.where(positive, -margins, margins))
-                    right = (sigmoid(margins) > DECISION_CUTOFF) == positive
-                    yield pa.record_batch(
-                        {
-                            "model_id": np.full(len(names), model_id, np.int64),
-                            "tree_no": np.full(len(names), tree_no, np.int32),
-                            "part": names,
-                            "n_rows": np.bincount(part_numbers),
-                            "loss": np.bincount(part_numbers, losses),
-                            "n_right": np.bincount(part_numbers, right),
-                        }
-                    )
-
-    inputs = next((model.preprocessor.inputs() for model in models.values()), [])
+            for number, name in enumerate(parts.dictionary.to_pylist()):
+                of_part = batch.filter(parts.indices.to_numpy() == number).drop_columns("part")
+                for model_id, (trees, statistics) in shipped.items():
+                    keys = {"model_id": np.full(len(trees), model_id), "part": [name] * len(trees)}
+                    yield pa.record_batch(keys | _loss_sums(of_part, trees, statistics))
+
+    n_rows = F.sum("n_rows")
     return (
-        rows.selectExpr(f"{part} AS part", LABEL, *inputs)
-        .mapInArrow(partial_sums, "model_id long, tree_no int, part string, n_rows long, loss double, n_right double")
+        rows.select(F.lit(part).alias("part"), LABEL, *_inputs(models))
+        .mapInArrow(partial_sums, _LOSS_SUMS)
         .groupBy("model_id", "tree_no", "part")
-        .agg(*exprs("sum(loss) / sum(n_rows) AS log_loss", "sum(n_right) / sum(n_rows) AS accuracy"))
+        .agg((F.sum("loss") / n_rows).alias("log_loss"), (F.sum("n_right") / n_rows).alias("accuracy"))
     )
 
 
-def _features(model: BoostedModel) -> Column:
-    return F.expr(f"struct({', '.join(model.preprocessor.inputs())})")
+def _loss_sums(batch: pa.RecordBatch, trees: Mapping[int, Tree], statistics: Statistics) -> dict[str, Sequence]:
+    positive = batch[LABEL].to_numpy() == 1
+    losses, n_right = [], []
+    for margins in Features(batch.drop_columns(LABEL), statistics).staged_margins(trees.values()):
+        losses.append(np.logaddexp(0, np.where(positive, -margins, margins)).sum())
+        n_right.append(np.count_nonzero((sigmoid(margins) > DECISION_CUTOFF) == positive))
+    sizes = np.full(len(trees), len(batch))
+    return {"tree_no": np.array(list(trees), np.int32), "n_rows": sizes, "loss": losses, "n_right": n_right}
+
+
+def _inputs(models: Mapping[int, BoostedModel]) -> list[Column]:
+    """Models that are applied together read the same columns."""
+    return next((model.preprocessor.inputs() for model in models.values()), [])
 
 
-def _shipped(model: BoostedModel) -> tuple[list[Tree], dict[str, tuple[float | None, float]]]:
+def _shipped(model: BoostedModel) -> tuple[list[Tree], Statistics]:
     """What a task needs of a model."""
     return list(model.trees.values()), model.preprocessor.scaler.statistics

@@ -3,20 +3,23 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.boosting.binning import Binning, candidate_splits
-from holdfast.boosting.blocks import Blocks
-from holdfast.boosting.growth import Booster, BoostingParams
+from holdfast.boosting.blocks import TrainingBlocks
+from holdfast.boosting.growth import Booster
+from holdfast.boosting.histograms import predict_cells
 from holdfast.boosting.model import BoostedModel
+from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.trees import MODEL_NO
 from holdfast.columns import CUSTOMER_ROLES, LABEL, ColumnRoles
 from holdfast.errors import DataError, TooLargeError
-from holdfast.functions.sql import one_row_each, quoted
+from holdfast.functions.names import col
 from holdfast.operators.ordering import quantile_edges
 from holdfast.operators.preprocessing import Preprocessor
 
 # Bounds the histograms that one pass returns. Callers with more models train them in waves.
-MAX_MODELS = 16
+MAX_MODELS = 32
 
 # A threshold lies this far above its quantile, so that rounding in the scaler cannot carry that value across it.
 _CLEARANCE = 1e-9
@@ -25,45 +28,42 @@ _CLEARANCE = 1e-9
 Progress = Callable[[int], None]
 
 
-def fit_model(
-    rows: DataFrame, params: BoostingParams, roles: ColumnRoles = CUSTOMER_ROLES, label: str = LABEL
-) -> BoostedModel:
+def fit_model(rows: DataFrame, params: BoostingParams, roles: ColumnRoles = CUSTOMER_ROLES) -> BoostedModel:
     """Fit the preprocessing and the trees on rows with clean features and a 0/1 label."""
-    return fit_models(rows.selectExpr("*", f"0 AS {MODEL_NO}"), [params], roles, label)[0]
+    return fit_models(rows.withColumn(MODEL_NO, F.lit(0)), [params], roles)[0]
 
 
 def fit_models(
-    rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles = CUSTOMER_ROLES, label: str = LABEL
+    rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles = CUSTOMER_ROLES
 ) -> list[BoostedModel]:
     """Fit model i, with its own preprocessing, on the rows whose ``model_no`` is i."""
-    return learn_trees(rows, Preprocessor.fit_each(rows, roles, MODEL_NO, len(params)), params, label)
+    return learn_trees(rows, Preprocessor.fit_each(rows, roles, MODEL_NO, len(params)), params)
 
 
 def learn_trees(
     rows: DataFrame,
     preprocessors: Sequence[Preprocessor],
     params: Sequence[BoostingParams],
-    label: str = LABEL,
     progress: Progress | None = None,
 ) -> list[BoostedModel]:
     """As ``fit_models``, with preprocessing that is fitted already."""
     if len(params) > MAX_MODELS:
         raise TooLargeError(f"At most {MAX_MODELS} models can be trained together")
-    inputs = rows.selectExpr(f"int({MODEL_NO}) AS {MODEL_NO}", f"int({label}) AS {label}", *preprocessors[0].inputs())
+    inputs = rows.select(F.col(MODEL_NO).cast("int"), F.col(LABEL).cast("int"), *preprocessors[0].inputs())
     binnings = _fit_binnings(inputs, preprocessors, max(setting.max_bins for setting in params))
     boosters = [
         Booster(setting, binning, candidate_splits(binning, preprocessor.scaler.statistics))
         for setting, binning, preprocessor in zip(params, binnings, preprocessors, strict=True)
     ]
 
-    with Blocks(inputs, label, lambda model_no, batch: binnings[model_no].codes(batch)) as blocks:
+    with TrainingBlocks(inputs, lambda model_no, batch: binnings[model_no].codes(batch), predict_cells) as blocks:
         while active := {model_no: booster for model_no, booster in enumerate(boosters) if not booster.is_done}:
-            sums = blocks.sum_derivatives({model_no: booster.summary() for model_no, booster in active.items()})
+            sums = blocks.summarise({model_no: booster.summary() for model_no, booster in active.items()})
             for model_no, booster in active.items():
                 if model_no not in sums:
                     raise DataError("There are no labelled rows to learn from")
-                if step := booster.advance(sums[model_no]):
-                    blocks.add_step(model_no, step)
+                if finished := booster.advance(sums[model_no]):
+                    blocks.add_tree(model_no, finished)
             if progress:
                 progress(min(len(booster.trees) for booster in active.values()))
 
@@ -85,8 +85,7 @@ def _fit_binnings(rows: DataFrame, preprocessors: Sequence[Preprocessor], max_bi
         )
         for preprocessor in preprocessors
     ]
-    numbers = {feature: quoted(feature) for feature in binnings[0].thresholds}
-    values = rows.selectExpr(MODEL_NO, one_row_each(numbers, "feature", "value"))
+    values = rows.unpivot(MODEL_NO, list(map(col, binnings[0].thresholds)), "feature", "value")
     for model_no, feature, edge, *_ in sorted(quantile_edges(values, [MODEL_NO, "feature"], max_bins).collect()):
         binnings[model_no].thresholds[feature].append(edge + _CLEARANCE * max(abs(edge), 1))
     return binnings

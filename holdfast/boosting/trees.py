@@ -1,6 +1,6 @@
 """Trees, and how a batch of rows walks them inside a task."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,8 @@ MODEL_NO = "model_no"
 
 # Answers, for each row of a batch, whether it takes the right branch of a rule.
 Branching = Callable[[Hashable], np.ndarray]
+# The (mean, divisor) that standardises each numeric column.
+Statistics = Mapping[str, tuple[float | None, float]]
 
 
 class Rule(NamedTuple):
@@ -28,38 +30,37 @@ class Tree(NamedTuple):
     rules: dict[int, Hashable]
     values: dict[int, float]
 
+    @property
+    def n_leaves(self) -> int:
+        return len(self.rules) + 1
+
     def leaves(self, node: int = 1) -> list[int]:
         """The nodes at which a walk can end, from left to right."""
         return self.leaves(2 * node) + self.leaves(2 * node + 1) if node in self.rules else [node]
 
     def route(self, goes_right: Branching, n_rows: int) -> np.ndarray:
-        """For each row, the index in ``leaves()`` of the leaf it reaches.
-
-        Branches are chosen by arithmetic on the narrowest integers, which is far faster than selecting by mask.
-        """
-        indexes = iter(np.arange(len(self.rules) + 1, dtype=np.min_scalar_type(len(self.rules))))
-
-        def descend(node: int) -> np.ndarray:
-            if node not in self.rules:
-                return next(indexes)
-            left, right = descend(2 * node), descend(2 * node + 1)
-            return left + goes_right(self.rules[node]).view(np.uint8) * (right - left)
-
-        return np.broadcast_to(descend(1), n_rows)
+        """For each row, the index in ``leaves()`` of the leaf it reaches."""
+        indexes = iter(np.arange(self.n_leaves, dtype=np.min_scalar_type(self.n_leaves)))
+        return np.broadcast_to(self._descend(1, goes_right, indexes), n_rows)
 
     def predict(self, goes_right: Branching, n_rows: int) -> np.ndarray:
         """The value of each row's leaf; 0 where the walk ends at a node that the tree lacks."""
         return np.array([self.values.get(leaf, 0.0) for leaf in self.leaves()]).take(self.route(goes_right, n_rows))
 
+    def _descend(self, node: int, goes_right: Branching, indexes: Iterator[np.integer]) -> np.ndarray:
+        """Branches are chosen by arithmetic on the narrowest integers, which is far faster than selecting by mask."""
+        if node not in self.rules:
+            return next(indexes)
+        left, right = self._descend(2 * node, goes_right, indexes), self._descend(2 * node + 1, goes_right, indexes)
+        return left + goes_right(self.rules[node]).view(np.uint8) * (right - left)
+
 
 class Features:
     """A batch of clean feature values. Each distinct rule is evaluated on it only once."""
 
-    def __init__(self, batch: pa.RecordBatch, statistics: dict[str, tuple[float | None, float]]):
+    def __init__(self, batch: pa.RecordBatch, statistics: Statistics):
         self.n_rows = batch.num_rows
-        self._texts = {
-            name: column for name, column in zip(batch.column_names, batch.columns) if name not in statistics
-        }
+        self._texts = {name: batch[name] for name in batch.column_names if name not in statistics}
         self._numbers = {
             name: (as_floats(batch[name]) - mean) / divisor
             for name, (mean, divisor) in statistics.items()
@@ -81,7 +82,7 @@ class Features:
             yield margins
 
     def probabilities(self, trees: Iterable[Tree]) -> np.ndarray:
-        return sigmoid(sum((tree.predict(self.goes_right, self.n_rows) for tree in trees), np.zeros(self.n_rows)))
+        return sigmoid(summed_predictions(trees, self.goes_right, self.n_rows))
 
     def _value(self, rule: Rule) -> np.ndarray:
         if rule.feature in self._numbers:
@@ -93,6 +94,13 @@ class Features:
         return equal.to_numpy(zero_copy_only=False).astype(float)
 
 
+def summed_predictions(trees: Iterable[Tree], goes_right: Branching, n_rows: int) -> np.ndarray:
+    margins = np.zeros(n_rows)
+    for tree in trees:
+        margins += tree.predict(goes_right, n_rows)
+    return margins
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-margins))
@@ -106,5 +114,5 @@ def as_floats(column: pa.Array) -> np.ndarray:
 def rows_by_model(model_numbers: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Each model that occurs in a batch, with the positions of its rows."""
     numbers = np.asarray(model_numbers)
-    for number in np.unique(numbers):
+    for number in np.flatnonzero(np.bincount(numbers)):
         yield int(number), np.flatnonzero(numbers == number)

@@ -51,6 +51,14 @@ class ColumnRoles:
             return "target"
         return "numeric" if column in self.numeric else "category"
 
+    def declared_type(self, column: str) -> str:
+        """The type in which a column is read from CSV. Zero-filled columns stay text until they are cleaned."""
+        if column == ROW_ID:
+            return "bigint"
+        if column in self.integer_categories:
+            return "int"
+        return "double" if column in self.numeric and column not in self.zero_filled else "string"
+
     def for_columns(self, columns: Iterable[str]) -> ColumnRoles:
         """These roles, with the categories of the export that has the given columns."""
         others = tuple(column for column in columns if column != ROW_ID and column not in self.named)

@@ -1,6 +1 @@
-"""Row-level rules as Spark SQL expressions.
-
-Each function takes SQL expression text (usually a column name) and returns SQL expression text, to be used in
-``selectExpr``, ``where`` or ``expr``. Everything here runs in the JVM, and none of it depends on the session's
-time zone or ANSI mode.
-"""
+"""Row-level rules as column expressions. They run in the JVM and do not depend on the session's time zone."""

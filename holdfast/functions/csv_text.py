@@ -4,7 +4,10 @@
 and a line with broken quoting must be set aside, so the lines are split by pattern instead.
 """
 
-from holdfast.functions.sql import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from holdfast.functions.names import ColumnOrName, col
 
 # Field values that exporting tools write for "no value" (the default markers of pandas).
 MISSING_MARKERS = (
@@ -17,16 +20,19 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def csv_fields(line: str) -> str:
+def csv_fields(line: ColumnOrName) -> Column:
     """The unquoted fields of a line; null if the line is null or breaks RFC 4180 quoting."""
-    raw_fields = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
-    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return (
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') """
-        f"WHEN {line} RLIKE {literal(_LINE)} THEN transform({raw_fields}, f -> {unquoted}) END"
-    )
+    line = col(line)
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(raw_fields, _unquoted))
 
 
-def unless_missing(field: str) -> str:
+def unless_missing(field: ColumnOrName) -> Column:
     """The field, or null if it is a missing-value marker."""
-    return f"CASE WHEN {field} NOT IN ({literals(MISSING_MARKERS)}) THEN {field} END"
+    field = col(field)
+    return F.when(~field.isin(*MISSING_MARKERS), field)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

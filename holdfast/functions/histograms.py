@@ -1,50 +1,59 @@
 """Ten-bin histograms held as arrays of counts, and the distance between two of them."""
 
-from holdfast.functions.numbers import finite
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from holdfast.functions.names import ColumnOrName, col
+from holdfast.functions.numbers import clamped, finite
 
 N_BINS = 10
 
 
-def clamped_bin(position: str) -> str:
+def clamped_bin(position: Column) -> Column:
     """The bin of a position measured in bin widths. The end bins are open; null stays null."""
-    return f"CASE WHEN {position} IS NOT NULL THEN int(floor(least(greatest({position}, 0D), {N_BINS - 1}D))) END"
+    return F.when(position.isNotNull(), F.floor(clamped(position, 0.0, N_BINS - 1.0)).cast("int"))
 
 
-def fixed_width_bin(value: str, width: float) -> str:
+def fixed_width_bin(value: ColumnOrName, width: float) -> Column:
     """The bin among ten of the given width, starting at 0; null for a missing number."""
-    return clamped_bin(f"({finite(value)} / {width}D)")
+    return clamped_bin(finite(value) / width)
 
 
-def probability_bin(probability: str) -> str:
-    return clamped_bin(f"({N_BINS} * {probability})")
+def probability_bin(probability: ColumnOrName = "probability") -> Column:
+    return clamped_bin(N_BINS * col(probability))
 
 
-def bin_counts(bin_no: str) -> str:
+def bin_counts(bin_no: ColumnOrName) -> Column:
     """An aggregate: the number of rows in each bin."""
-    return "array(" + ", ".join(f"count_if({bin_no} = {place})" for place in range(N_BINS)) + ")"
-
+    bin_no = col(bin_no)
+    return F.array(*(F.count_if(bin_no == place) for place in range(N_BINS)))
 
-def total(counts: str) -> str:
-    return f"aggregate({counts}, 0L, (so_far, n) -> so_far + n)"
 
-
-def added(counts: str, other: str) -> str:
+def added(counts: ColumnOrName, other: ColumnOrName) -> Column:
     """The sum of two histograms, where a null histogram is empty."""
-    return f"coalesce(zip_with({counts}, {other}, (a, b) -> a + b), {counts}, {other})"
+    return F.coalesce(F.zip_with(counts, other, _plus), counts, other)
 
 
-def js_divergence(counts: str, other: str) -> str:
+def js_divergence(counts: ColumnOrName, other: ColumnOrName) -> Column:
     """The base-2 Jensen-Shannon divergence between the bin shares of two histograms.
 
     It is 0 for equal shares, 1 for disjoint bins, and null if either histogram is null or empty.
     """
-    terms = (
-        f"zip_with({_shares(counts)}, {_shares(other)}, (p, q) -> "
-        "if(p > 0, p * log2(2 * p / (p + q)), 0D) + if(q > 0, q * log2(2 * q / (p + q)), 0D))"
-    )
-    divergence = f"aggregate({terms}, 0D, (so_far, term) -> so_far + term) / 2"
-    return f"CASE WHEN {total(counts)} > 0 AND {total(other)} > 0 THEN least(greatest({divergence}, 0D), 1D) END"
+    terms = F.zip_with(_shares(counts), _shares(other), lambda p, q: _surprise(p, q) + _surprise(q, p))
+    return F.aggregate(terms, F.lit(0.0), _plus, lambda both_ways: clamped(both_ways / 2, 0.0, 1.0))
+
+
+def _shares(counts: ColumnOrName) -> Column:
+    def divided(total: Column) -> Column:
+        return F.when(total > 0, F.transform(counts, lambda count: count / total))
+
+    return F.aggregate(counts, F.lit(0.0), _plus, divided)
+
+
+def _surprise(share: Column, other: Column) -> Column:
+    """One bin's term in the Kullback-Leibler divergence from the mean of both histograms."""
+    return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)
 
 
-def _shares(counts: str) -> str:
-    return f"aggregate({counts}, 0L, (so_far, n) -> so_far + n, n_all -> transform({counts}, n -> n / n_all))"
+def _plus(left: Column, right: Column) -> Column:
+    return left + right

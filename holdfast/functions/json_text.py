@@ -1,8 +1,11 @@
 """Reading JSON more strictly than ``from_json`` does by itself."""
 
-from holdfast.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from holdfast.functions.names import ColumnOrName
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A quote that opens a string whose first character is "[", written plainly or as an escape.
 _BRACKET_STRING = r'"(?=\[|\\u005[bB])'
@@ -13,7 +16,7 @@ _VECTOR = r'\[[^\[\]{}"tf]*+\]'
 _MATRIX = rf"^\[\s*+{_VECTOR}(?:\s*+,\s*+{_VECTOR})*+\s*+\]\z"
 
 
-def object_member(body: str, member: str) -> str:
+def object_member(body: ColumnOrName, member: str) -> Column:
     """A struct with the JSON text of one member of the body; a null struct unless the body is one strict object.
 
     The text starts with ``[`` only if the member is an array. Two habits of ``from_json`` are worked around:
@@ -22,13 +25,18 @@ def object_member(body: str, member: str) -> str:
       of an array whose second element is the body's digest, which the body cannot contain itself.
     * It returns string members unquoted, so ``"[1]"`` would pass for an array. Such strings get a prefix first.
     """
-    marked = f"""regexp_replace({body}, {literal(_BRACKET_STRING)}, '"_')"""
-    wrapped = f"""concat('[', {marked}, ',{{"digest":"', md5({body}), '"}}]')"""
-    parsed = f"from_json({wrapped}, 'array<struct<{member}: string, digest: string>>', {_STRICT})"
-    whole = f"size(pair) = 2 AND get(pair, 1).digest = md5({body})"
-    return f"transform(array({parsed}), pair -> CASE WHEN {whole} THEN pair[0] END)[0]"
+    digest = F.md5(body)
+    marked = F.regexp_replace(body, _BRACKET_STRING, '"_')
+    wrapped = F.concat(F.lit("["), marked, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(wrapped, f"array<struct<{member}: string, digest: string>>", _STRICT)
+
+    def first_if_whole(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["digest"] == digest), pair[0])
+
+    # The one-element array gives the parsed value a name, so that it is computed only once.
+    return F.transform(F.array(parsed), first_if_whole)[0]
 
 
-def number_matrix(json: str) -> str:
+def number_matrix(json: Column) -> Column:
     """Valid JSON text as ``array<array<double>>``; null unless it is an array of arrays of numbers and nulls."""
-    return f"CASE WHEN {json} RLIKE {literal(_MATRIX)} THEN from_json({json}, 'array<array<double>>') END"
+    return F.when(json.rlike(_MATRIX), F.from_json(json, "array<array<double>>"))

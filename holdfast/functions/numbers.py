@@ -3,7 +3,12 @@
 Spark orders NaN above every number and lets it poison sums, so NaN and infinity become null as early as possible.
 """
 
-from holdfast.functions.sql import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from holdfast.functions.names import ColumnOrName, col
 
 # Stricter than a cast, which also takes Java's "12.5d", hexadecimal floats, "NaN" and "inf".
 _DECIMAL = r"^\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
@@ -12,36 +17,63 @@ _DECIMAL = r"^\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 COMPARED_DECIMALS = 9
 
 
-def finite(number: str) -> str:
+def finite(number: ColumnOrName) -> Column:
     """The number as a double; null if it is null, NaN or infinite."""
-    return f"CASE WHEN abs(double({number})) < double('inf') THEN double({number}) END"
+    value = col(number).cast("double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def decimal_value(text: str) -> str:
+def decimal_value(text: ColumnOrName) -> Column:
     """The value of an ASCII decimal such as ``-1.5``, ``.5``, ``240.`` or ``+1.2E3``; null for other text."""
-    return f"CASE WHEN {text} RLIKE {literal(_DECIMAL)} THEN {finite(f'try_cast({text} AS DOUBLE)')} END"
+    text = col(text)
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
-def or_default(setting: str, default: float) -> str:
+def or_default(setting: ColumnOrName, default: float) -> Column:
     """A numeric setting, or the default where it is null or NaN."""
-    return f"coalesce(nanvl({setting}, NULL), {literal(float(default))})"
+    return F.coalesce(F.nanvl(setting, F.lit(None)), F.lit(float(default)))
+
 
+def clamped(number: Column, low: float, high: float) -> Column:
+    """The nearest value from ``low`` to ``high``. Null gives ``low``."""
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
 
-def ratio(numerator: str, denominator: str) -> str:
+
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, or 0 when the denominator is 0."""
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def int_div(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which stays exact where a double would not."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def rounded(number: str) -> str:
-    return f"round({number}, {COMPARED_DECIMALS})"
+def rounded(number: ColumnOrName) -> Column:
+    return F.round(number, COMPARED_DECIMALS)
 
 
-def exceeds(number: str, threshold: str | float) -> str:
-    """Whether the number is strictly above a threshold (a column or a value). A null number never is."""
-    limit = threshold if isinstance(threshold, str) else literal(float(threshold))
-    return f"coalesce({rounded(number)} > {limit}, false)"
+def exceeds(number: ColumnOrName, threshold: Column | float) -> Column:
+    """Whether the number is strictly above the threshold. A null number never is."""
+    return F.coalesce(rounded(number) > threshold, F.lit(False))
 
 
-def random_share(key: str, purpose: str) -> str:
+def random_share(key: ColumnOrName, purpose: str) -> Column:
     """A number in [0, 1) that looks random but depends only on the key, so that retried tasks agree on it."""
-    return f"shiftrightunsigned(xxhash64({literal(purpose)}, {key}), 11) / {literal(2.0**53)}"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), key), 11) / 2.0**53
+
+
+def moments(number: ColumnOrName) -> list[Column]:
+    """The aggregates ``n_values``, ``mean_value`` and the population ``deviation``.
+
+    Merging partial sums leaves rounding noise even when all values are equal. Dividing by such a deviation would
+    blow the noise up, so a constant column is recognised by its range.
+    """
+    value = col(number)
+    lowest = F.min(value)
+    is_constant = lowest == F.max(value)
+    return [
+        F.count(value).alias("n_values"),
+        F.when(is_constant, lowest).otherwise(F.avg(value)).alias("mean_value"),
+        F.when(is_constant, 0.0).otherwise(F.stddev_pop(value)).alias("deviation"),
+    ]

@@ -1,38 +1,55 @@
 """Labels, probabilities and the metrics that follow from confusion counts."""
 
-from holdfast.functions.numbers import ratio
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-DECISION_CUTOFF = 0.5
+from holdfast.functions.names import ColumnOrName, col
+from holdfast.functions.numbers import ratio
 
-# Expressions over the columns tp, fp, fn and tn. An empty denominator gives 0.
-ACCURACY = ratio("tp + tn", "tp + fp + fn + tn")
-PRECISION = ratio("tp", "tp + fp")
-RECALL = ratio("tp", "tp + fn")
-F1 = ratio("2 * tp", "2 * tp + fp + fn")
+# The two target values that make a row usable for training.
+CHURNED, RETAINED = "Yes", "No"
 
-# The metrics that a training run logs, under their names in the run log.
-LOGGED_METRICS = {"accuracy": ACCURACY, "precision": PRECISION, "recall": RECALL, "f1_score": F1}
+DECISION_CUTOFF = 0.5
 
 
-def label_value(target: str) -> str:
+def label_value(target: ColumnOrName) -> Column:
     """1 for exactly ``Yes``, 0 for exactly ``No``, else null."""
-    return f"CASE {target} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END"
+    target = col(target)
+    return F.when(target == CHURNED, 1).when(target == RETAINED, 0)
 
 
-def is_probability(score: str) -> str:
-    """True within 0..1, false outside it and for NaN, null for null."""
-    return f"({score} >= 0 AND {score} <= 1)"
+def is_label(target: ColumnOrName) -> Column:
+    """Whether ``label_value`` is defined; never null."""
+    target = col(target)
+    return target.isNotNull() & target.isin(CHURNED, RETAINED)
 
 
-def is_failed(score: str) -> str:
-    """Whether a scoring call gave no usable probability."""
-    return f"({is_probability(score)} IS NOT TRUE)"
+def is_probability(score: ColumnOrName = "probability") -> Column:
+    """Whether the score lies within 0..1, which null and NaN do not."""
+    score = col(score)
+    return score.isNotNull() & score.between(0, 1)
 
 
-def is_flagged(probability: str) -> str:
+def is_flagged(probability: ColumnOrName = "probability") -> Column:
     """Whether the customer is predicted to leave."""
-    return f"({probability} > {DECISION_CUTOFF}D)"
+    return col(probability) > DECISION_CUTOFF
+
+
+def prediction(probability: ColumnOrName = "probability") -> Column:
+    return is_flagged(probability).cast("int")
+
+
+def f1_score(true_positives: Column, n_flagged: Column, n_positives: Column) -> Column:
+    return ratio(2 * true_positives, n_flagged + n_positives)
 
 
-def prediction(probability: str) -> str:
-    return f"int({is_flagged(probability)})"
+def confusion_metrics() -> dict[str, Column]:
+    """Expressions over the columns ``tp``, ``fp``, ``fn`` and ``tn``. An empty denominator gives 0."""
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    n_flagged, n_positives = tp + fp, tp + fn
+    return {
+        "accuracy": ratio(tp + tn, n_flagged + fn + tn),
+        "precision_score": ratio(tp, n_flagged),
+        "recall": ratio(tp, n_positives),
+        "f1": f1_score(tp, n_flagged, n_positives),
+    }

@@ -1,30 +1,42 @@
-"""UTC calendar arithmetic on epoch seconds."""
+"""UTC calendar arithmetic on epoch seconds; ``date_trunc`` and ``to_date`` would follow the session's time zone."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from holdfast.functions.names import ColumnOrName
+from holdfast.functions.numbers import int_div
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
+SECOND_MICROS = 1_000_000
 
 
-def utc_hour(timestamp: str, hours: int = 1) -> str:
+def utc_hour(timestamp: ColumnOrName, hours: int = 1) -> Column:
     """The start of the tumbling window of this many hours that holds the timestamp."""
-    seconds = f"unix_seconds({timestamp})"
-    return f"timestamp_seconds({seconds} - pmod({seconds}, {hours * HOUR_SECONDS}))"
+    seconds = F.unix_seconds(timestamp)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, hours * HOUR_SECONDS))
 
 
-def hour_number(timestamp: str) -> str:
+def hour_number(timestamp: ColumnOrName) -> Column:
     """Whole hours since the epoch; consecutive hours differ by one."""
-    return f"floor(unix_seconds({timestamp}) / {HOUR_SECONDS})"
+    return F.floor(F.unix_seconds(timestamp) / HOUR_SECONDS)
 
 
-def utc_date(timestamp: str) -> str:
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {DAY_SECONDS})))"
+def hours_after(timestamp: ColumnOrName, hours: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(timestamp) + hours * HOUR_SECONDS * SECOND_MICROS)
 
 
-def utc_stamp(timestamp: str) -> str:
-    """The timestamp as ``yyyyMMdd-HHmmss``."""
-    second = f"pmod(unix_seconds({timestamp}), {DAY_SECONDS})"
-    clock = f"{second} div {HOUR_SECONDS}, {second} div 60 % 60, {second} % 60"
-    return f"format_string('%s-%02d%02d%02d', replace(string({utc_date(timestamp)}), '-', ''), {clock})"
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The whole seconds that pass from ``start`` to ``end``."""
+    return int_div(F.unix_micros(end) - F.unix_micros(start), SECOND_MICROS)
 
 
-def more_than_an_hour_after(later: str, earlier: str) -> str:
-    return f"(unix_micros({later}) - unix_micros({earlier}) > {HOUR_SECONDS * 1_000_000})"
+def utc_date(timestamp: ColumnOrName) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / DAY_SECONDS).cast("int"))
+
+
+def utc_stamp(timestamp: ColumnOrName) -> Column:
+    """The timestamp as ``yyyyMMdd-HHmmss``."""
+    date, second = utc_date(timestamp), F.pmod(F.unix_seconds(timestamp), DAY_SECONDS)
+    clock = int_div(second, HOUR_SECONDS), int_div(second, 60) % 60, second % 60
+    return F.format_string("%04d%02d%02d-%02d%02d%02d", F.year(date), F.month(date), F.day(date), *clock)

@@ -1,27 +1,27 @@
 """Cutting a table into consecutive scoring calls."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.columns import ROW_ID
-from holdfast.functions.sql import exprs
-from holdfast.operators.ordering import with_rank
+from holdfast.functions.numbers import int_div
+from holdfast.operators.ordering import with_place
 
 BATCH_SIZE = 100
 
 
 def with_batch_no(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Add ``row_index`` and ``batch_no``, both from 0 in the order of ``row_id``."""
-    indexed = with_rank(rows, [], [ROW_ID]).selectExpr("*", "place - 1 AS row_index").drop("place", "group_size")
-    return indexed.selectExpr("*", f"row_index div {batch_size} AS batch_no")
+    index = F.col("place") - 1
+    numbers = {"row_index": index, "batch_no": int_div(index, batch_size)}
+    return with_place(rows, [ROW_ID]).withColumns(numbers).drop("place")
 
 
 def batch_ranges(batched: DataFrame) -> DataFrame:
     """Per batch: its first index, the index after its last, and its lowest and highest row id."""
     return batched.groupBy("batch_no").agg(
-        *exprs(
-            "min(row_index) AS start_index",
-            "max(row_index) + 1 AS end_index",
-            f"min({ROW_ID}) AS first_row_id",
-            f"max({ROW_ID}) AS last_row_id",
-        )
+        F.min("row_index").alias("start_index"),
+        (F.max("row_index") + 1).alias("end_index"),
+        F.min(ROW_ID).alias("first_row_id"),
+        F.max(ROW_ID).alias("last_row_id"),
     )

@@ -1,86 +1,69 @@
 """From raw customer rows to the typed values that models and monitors work on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, LABEL, ROW_ID, ColumnRoles, require_columns
+from holdfast.functions.names import ColumnOrName, aliased, col
 from holdfast.functions.numbers import decimal_value, finite
-from holdfast.functions.scores import label_value
-from holdfast.functions.sql import quoted
+from holdfast.functions.scores import is_label, label_value
 
 
-def clean_features(rows: DataFrame, *keep: str, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
-    """The ``keep`` expressions, then the numeric columns as doubles, then the category columns unchanged.
-
-    A missing number is null, except in a zero-filled column, where it is 0.
-    """
-    numbers = [f"{value} AS {quoted(column)}" for column, value in clean_numbers(rows, roles).items()]
-    return rows.selectExpr(*keep, *numbers, *map(quoted, roles.categories))
+def clean_features(rows: DataFrame, *keep: ColumnOrName, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
+    """The ``keep`` columns, then the numeric columns as doubles, then the category columns unchanged."""
+    return rows.select(*keep, *aliased(clean_numbers(rows, roles)), *map(col, roles.categories))
 
 
-def clean_numbers(rows: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> dict[str, str]:
-    """The cleaning expression of each numeric column."""
-    parsed = _parsed_numbers(rows, roles)
+def clean_numbers(rows: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> dict[str, Column]:
+    """Each numeric column as a double. A missing number is null, except in a zero-filled column, where it is 0."""
     return {
-        column: f"coalesce({value}, 0D)" if column in roles.zero_filled else value
-        for column, value in parsed.items()
+        name: F.zeroifnull(value) if name in roles.zero_filled else value
+        for name, value in _parsed_numbers(rows, roles).items()
     }
 
 
 def labelled_rows(export: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
     """Row id, 0/1 label and clean features of the rows that have a valid label."""
-    label = f"{label_value(quoted(roles.target))} AS {LABEL}"
-    return clean_features(export.where(has_valid_label(roles)), ROW_ID, label, roles=roles)
-
-
-def has_valid_label(roles: ColumnRoles = CUSTOMER_ROLES) -> str:
-    return f"{quoted(roles.target)} IN ('Yes', 'No')"
-
-
-def badly_labelled_rows(export: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
-    """The rows that ``labelled_rows`` leaves out, as they came."""
-    return export.where(f"({has_valid_label(roles)}) IS NOT TRUE")
+    label = label_value(roles.target).alias(LABEL)
+    return clean_features(export.where(is_label(roles.target)), ROW_ID, label, roles=roles)
 
 
 def clean_export(export: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
-    """Every row without its customer id, with clean numbers, a ``was_filled`` flag and the label as 1, 0 or null."""
+    """Every row without its customer id, with clean numbers, a ``was_filled`` flag and the label as 1, 0 or null.
+
+    Integer columns have no NaN or infinity to remove, and keep their type.
+    """
     require_columns(export.columns, roles.named)
-    types = dict(export.dtypes)
-    parsed = _parsed_numbers(export, roles)
-    numbers = [
-        quoted(column) if types[column] in ("int", "bigint") and column not in roles.zero_filled
-        else f"{value} AS {quoted(column)}"
-        for column, value in clean_numbers(export, roles).items()
-    ]
-    was_filled = " OR ".join(f"{parsed[column]} IS NULL" for column in roles.zero_filled) or "false"
-    return export.selectExpr(
+    integers = {name for name, kind in export.dtypes if kind in ("int", "bigint")} - set(roles.zero_filled)
+    numbers = {name: col(name) if name in integers else value for name, value in clean_numbers(export, roles).items()}
+    parsed, was_filled = _parsed_numbers(export, roles), F.lit(False)
+    for name in roles.zero_filled:
+        was_filled |= parsed[name].isNull()
+    return export.select(
         ROW_ID,
-        *map(quoted, roles.for_columns(export.columns).categories),
-        *numbers,
-        f"{was_filled} AS was_filled",
-        f"{label_value(quoted(roles.target))} AS {LABEL}",
+        *map(col, roles.for_columns(export.columns).categories),
+        *aliased(numbers),
+        was_filled.alias("was_filled"),
+        label_value(roles.target).alias(LABEL),
     )
 
 
-def is_mergeable(roles: ColumnRoles = CUSTOMER_ROLES) -> str:
+def is_mergeable(roles: ColumnRoles = CUSTOMER_ROLES) -> Column:
     """Whether a row names a customer and says whether that customer left."""
-    return f"coalesce({quoted(roles.id)} IS NOT NULL AND {has_valid_label(roles)}, false)"
+    return col(roles.id).isNotNull() & is_label(roles.target)
 
 
 def latest_labelled_records(export: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
     """Each customer's last validly labelled row, whole. Tasks reduce a repeated customer before the shuffle."""
-    others = ", ".join(quoted(column) for column in export.columns if column != roles.id)
+    record = F.struct(*(col(name) for name in export.columns if name != roles.id))
     return (
         export.where(is_mergeable(roles))
-        .groupBy(quoted(roles.id))
-        .agg(F.expr(f"max_by(struct({others}), {ROW_ID}) AS _record"))
-        .select(quoted(roles.id), "_record.*")
+        .groupBy(col(roles.id))
+        .agg(F.max_by(record, ROW_ID).alias("_record"))
+        .select(col(roles.id), "_record.*")
     )
 
 
-def _parsed_numbers(rows: DataFrame, roles: ColumnRoles) -> dict[str, str]:
+def _parsed_numbers(rows: DataFrame, roles: ColumnRoles) -> dict[str, Column]:
     types = dict(rows.dtypes)
-    return {
-        column: (decimal_value if types[column] == "string" else finite)(quoted(column))
-        for column in roles.numeric
-    }
+    return {name: decimal_value(name) if types[name] == "string" else finite(name) for name in roles.numeric}

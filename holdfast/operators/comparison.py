@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, LABEL, ROW_ID
 from holdfast.functions.scores import is_probability, label_value, prediction
-from holdfast.functions.sql import exprs
-from holdfast.functions.times import utc_date
 from holdfast.operators.cleaning import is_mergeable
 from holdfast.operators.joins import lookup
 from holdfast.operators.metrics import evaluate_scores, usable_scores
-from holdfast.operators.registry import latest_versions
+from holdfast.operators.registry import latest_versions, scores_of_versions
+from holdfast.operators.traffic import served_date
 from holdfast.operators.vocabulary import VALUE, category_values
+from holdfast.sources.files import checkpointed
 
 
 def segment_metrics(holdout_scores: DataFrame, export: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,69 +28,58 @@ def leaked_rows(holdout_scores: DataFrame, export: DataFrame) -> DataFrame:
     A customer leaks when the run holds fewer of their rows than the export does, so counts are compared and
     no rows are paired.
     """
-    customers = export.selectExpr(ROW_ID, "customer_id", "true AS matched")
+    customers = export.select(ROW_ID, "customer_id", F.lit(True).alias("matched"))
     held_out = (
         holdout_scores.select("run_id", ROW_ID)
         .distinct()
         .join(customers, ROW_ID, "left")
         .groupBy("run_id", "customer_id")
-        .agg(*exprs("count(1) AS n_held", "count(matched) AS n_matched"))
+        .agg(F.count("*").alias("n_held"), F.count("matched").alias("n_matched"))
     )
-    repeated = export.groupBy("customer_id").agg(F.expr("count(1) AS n_all")).where("n_all > 1")
+    n_held, n_exported = F.col("n_held"), F.col("n_exported")
+    repeated = export.groupBy("customer_id").agg(F.count("*").alias("n_exported")).where(n_exported > 1)
     return (
         held_out.join(repeated, "customer_id", "left")
         .groupBy("run_id")
         .agg(
-            *exprs(
-                "sum(n_held) AS n_rows",
-                "sum(n_held - n_matched) AS n_unmatched",
-                "sum(if(n_all > n_held, n_held, 0)) AS n_leaked",
-            )
+            F.sum(n_held).alias("n_rows"),
+            F.sum(n_held - F.col("n_matched")).alias("n_unmatched"),
+            F.sum(F.when(n_exported > n_held, n_held).otherwise(0)).alias("n_leaked"),
         )
-        .selectExpr("*", "n_leaked / n_rows AS leak_share")
+        .withColumn("leak_share", F.col("n_leaked") / F.col("n_rows"))
     )
 
 
 def against_incumbent(holdout_scores: DataFrame, runs: DataFrame, versions: DataFrame) -> DataFrame:
     """Each run against the latest registered version of its model, on the held-out rows that both have."""
-    incumbents = latest_versions(versions).selectExpr("model_name", "run_id AS incumbent_run_id")
+    incumbents = checkpointed(latest_versions(versions).select("model_name", "run_id"))
     challengers = (
-        lookup(runs.select("run_id", "model_name"), incumbents, "model_name", spread_by="run_id", how="inner")
-        .where("run_id != incumbent_run_id")
-        .drop("model_name")
+        lookup(runs, incumbents.withColumnRenamed("run_id", "incumbent_run_id"), "model_name", "run_id", "inner")
+        .where(F.col("run_id") != F.col("incumbent_run_id"))
+        .select("run_id", "incumbent_run_id")
     )
-    outcome = f"struct({LABEL}, probability, {prediction('probability')} = {LABEL} AS is_right)"
-    scores = usable_scores(holdout_scores)
-    theirs = lookup(
-        scores.selectExpr("run_id AS incumbent_run_id", ROW_ID, f"{outcome} AS incumbent"),
-        incumbents.select("incumbent_run_id").distinct(),
-        "incumbent_run_id",
-        spread_by=ROW_ID,
-        how="inner",
+    outcome = F.struct(LABEL, "probability", (prediction() == F.col(LABEL)).alias("is_right"))
+    ours = lookup(usable_scores(holdout_scores), challengers, "run_id", spread_by=ROW_ID, how="inner").select(
+        "run_id", "incumbent_run_id", ROW_ID, outcome.alias("challenger")
     )
-    ours = lookup(
-        scores.selectExpr("run_id", ROW_ID, f"{outcome} AS challenger"), challengers, "run_id", ROW_ID, "inner"
-    )
-    sides = ours.join(theirs, ["incumbent_run_id", ROW_ID]).selectExpr(
-        "run_id",
-        "incumbent_run_id",
-        "challenger.is_right != incumbent.is_right AS disagree",
-        "stack(2, true, challenger, false, incumbent) AS (is_challenger, side)",
+    theirs = usable_scores(scores_of_versions(holdout_scores, incumbents)).select(
+        F.col("run_id").alias("incumbent_run_id"), ROW_ID, outcome.alias("incumbent")
     )
+
     pair = ["run_id", "incumbent_run_id"]
-    per_side = evaluate_scores(
-        sides.select(*pair, "disagree", "is_challenger", "side.*"),
-        [*pair, "is_challenger"],
-        tallies={"n_alone_right": "disagree AND is_right"},
+    sides = (
+        ours.join(theirs, ["incumbent_run_id", ROW_ID])
+        .withColumn("disagree", F.col("challenger.is_right") != F.col("incumbent.is_right"))
+        .unpivot([*pair, "disagree"], ["challenger", "incumbent"], "side", "outcome")
+        .select(*pair, "side", "disagree", "outcome.*")
     )
+    per_side = evaluate_scores(sides, [*pair, "side"], {"n_alone_right": F.col("disagree") & F.col("is_right")})
     return per_side.groupBy(*pair).agg(
-        *exprs(
-            "max(n_rows) AS n_shared",
-            "max(auc) FILTER (WHERE is_challenger) AS challenger_auc",
-            "max(auc) FILTER (WHERE NOT is_challenger) AS incumbent_auc",
-            "max(n_alone_right) FILTER (WHERE is_challenger) AS n_gained",
-            "max(n_alone_right) FILTER (WHERE NOT is_challenger) AS n_lost",
-        )
+        F.max("n_rows").alias("n_shared"),
+        _of_side("challenger", "auc").alias("challenger_auc"),
+        _of_side("incumbent", "auc").alias("incumbent_auc"),
+        _of_side("challenger", "n_alone_right").alias("n_gained"),
+        _of_side("incumbent", "n_alone_right").alias("n_lost"),
     )
 
 
@@ -99,12 +88,16 @@ def served_metrics(traffic: DataFrame, later_export: DataFrame) -> DataFrame:
     labels = (
         later_export.where(is_mergeable())
         .groupBy("customer_id")
-        .agg(F.expr(f"max_by({label_value(CUSTOMER_ROLES.target)}, {ROW_ID}) AS {LABEL}"))
+        .agg(F.max_by(label_value(CUSTOMER_ROLES.target), ROW_ID).alias(LABEL))
     )
     predictions = (
-        traffic.where(f"model_id IS NOT NULL AND {is_probability('probability')}")
-        .selectExpr("prediction_id", "model_id", f"{utc_date('served_at')} AS served_date", "customer_id", "probability")
+        traffic.where(F.isnotnull("model_id") & is_probability())
+        .select("prediction_id", "model_id", served_date(), "customer_id", "probability")
         .distinct()
     )
-    labelled = lookup(predictions, labels, "customer_id", spread_by="prediction_id")
-    return evaluate_scores(labelled, ["model_id", "served_date"])
+    labelled = lookup(predictions, checkpointed(labels), "customer_id", spread_by="prediction_id")
+    return evaluate_scores(labelled, ["model_id", "served_date"], {"n_labelled": F.isnotnull(LABEL)})
+
+
+def _of_side(side: str, metric: str) -> Column:
+    return F.max(F.when(F.col("side") == side, F.col(metric)))

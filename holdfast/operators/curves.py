@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL, ROW_ID
-from holdfast.functions.numbers import exceeds, ratio
-from holdfast.functions.scores import F1, is_flagged
-from holdfast.functions.sql import exprs
+from holdfast.functions.numbers import clamped, exceeds, int_div
+from holdfast.functions.scores import f1_score, is_flagged
 from holdfast.operators.metrics import AUC_THRESHOLD, score_counts
 from holdfast.operators.ordering import with_running_totals
 
@@ -18,35 +17,33 @@ Z_95 = 1.96
 
 def roc_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One point of the ROC and precision-recall curves for each distinct probability."""
-    return _counts_at_cutoffs(scores, keys).selectExpr(
+    return _counts_at_cutoffs(scores, keys).select(
         *keys,
-        "probability AS cutoff",
+        F.col("probability").alias("cutoff"),
         "tp",
         "fp",
-        "try_divide(tp, positives_total) AS tpr",
-        "try_divide(fp, negatives_total) AS fpr",
-        "tp / (tp + fp) AS precision_score",
+        F.try_divide("tp", "positives_total").alias("tpr"),
+        F.try_divide("fp", "negatives_total").alias("fpr"),
+        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision_score"),
     )
 
 
 def best_f1(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group with a positive row: the highest cutoff that gives the best F1, and the F1 of the default decision."""
-    flagged = is_flagged("probability")
-    best = (
-        _counts_at_cutoffs(scores, keys)
-        .where("positives_total > 0")
-        .selectExpr("*", "positives_total - tp AS fn")
-        .groupBy(*keys)
-        .agg(
-            *exprs(
-                f"max(struct({F1} AS best_f1, probability AS cutoff, tp + fp AS n_flagged)) AS best",
-                f"sum(if({flagged}, positives, 0)) AS flagged_positives",
-                f"sum(if({flagged}, positives + negatives, 0)) + sum(positives) AS flagged_and_positives",
-            )
-        )
+    n_flagged, n_positives = F.col("tp") + F.col("fp"), F.col("positives_total")
+    candidates = _counts_at_cutoffs(scores, keys).where(n_positives > 0).select(
+        *keys,
+        F.col("probability").alias("cutoff"),
+        f1_score(F.col("tp"), n_flagged, n_positives).alias("f1"),
+        n_flagged.alias("n_flagged"),
+    )
+    # The default decision flags the same rows as the lowest cutoff above it, or none if there is no such cutoff.
+    default_f1 = F.zeroifnull(F.min_by("f1", F.when(is_flagged("cutoff"), F.col("cutoff"))))
+    return (
+        candidates.groupBy(*keys)
+        .agg(F.max(F.struct("f1", "cutoff", "n_flagged")).alias("best"), default_f1.alias("default_f1"))
+        .select(*keys, "best.cutoff", F.col("best.f1").alias("best_f1"), "best.n_flagged", "default_f1")
     )
-    default_f1 = ratio("2 * flagged_positives", "flagged_and_positives")
-    return best.selectExpr(*keys, "best.cutoff", "best.best_f1", "best.n_flagged", f"{default_f1} AS default_f1")
 
 
 def auc_with_interval(scores: DataFrame, keys: Sequence[str], threshold: float = AUC_THRESHOLD) -> DataFrame:
@@ -55,51 +52,53 @@ def auc_with_interval(scores: DataFrame, keys: Sequence[str], threshold: float =
     A row's placement is the share of the other label's rows that it is correctly ordered against. Rows with equal
     scores have equal placements, so their spread is summed per distinct score.
     """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    n_positives, n_negatives = F.col("positives_total"), F.col("negatives_total")
+    of_positive = (n_negatives - F.col("fp") + negatives / 2) / n_negatives
+    of_negative = (F.col("tp") - positives / 2) / n_positives
     placements = (
         _counts_at_cutoffs(scores, keys)
-        .where("positives_total > 1 AND negatives_total > 1")
-        .selectExpr(
-            "*",
-            "(negatives_total - fp + negatives / 2) / negatives_total AS of_positive",
-            "(tp - positives / 2) / positives_total AS of_negative",
+        .where((n_positives > 1) & (n_negatives > 1))
+        .groupBy(*keys, n_positives, n_negatives)
+        .agg(
+            (F.sum(positives * of_positive) / n_positives).alias("auc"),
+            (F.sum(positives * of_positive * of_positive) / n_positives).alias("positive_square"),
+            (F.sum(negatives * of_negative * of_negative) / n_negatives).alias("negative_square"),
         )
     )
-    moments = placements.groupBy(*keys).agg(
-        *exprs(
-            "sum(positives) AS n1",
-            "sum(negatives) AS n0",
-            "sum(positives * of_positive) / sum(positives) AS auc",
-            "sum(positives * of_positive * of_positive) / sum(positives) AS square1",
-            "sum(negatives * of_negative * of_negative) / sum(negatives) AS square0",
-        )
+
+    auc = F.col("auc")
+    from_positives, from_negatives = (
+        F.greatest(F.col(square) - auc * auc, F.lit(0.0)) / (count - 1)
+        for square, count in (("positive_square", n_positives), ("negative_square", n_negatives))
     )
-    variance = "greatest(square1 - auc * auc, 0D) / (n1 - 1) + greatest(square0 - auc * auc, 0D) / (n0 - 1)"
-    return moments.selectExpr(
+    std_error = F.sqrt(from_positives + from_negatives)
+    low, high = clamped(auc - Z_95 * std_error, 0.0, 1.0), clamped(auc + Z_95 * std_error, 0.0, 1.0)
+    return placements.select(
         *keys,
-        "auc",
-        f"sqrt({variance}) AS std_error",
-        f"greatest(auc - {Z_95}D * std_error, 0D) AS auc_low",
-        f"least(auc + {Z_95}D * std_error, 1D) AS auc_high",
-        f"{exceeds('auc_low', threshold)} AS clear_pass",
+        auc,
+        std_error.alias("std_error"),
+        low.alias("auc_low"),
+        high.alias("auc_high"),
+        exceeds(low, threshold).alias("clear_pass"),
     )
 
 
 def gains(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per tenth of a group's rows, riskiest first: the share of all leavers reached by then, and the lift."""
-    counted = scores.selectExpr(*keys, ROW_ID, "probability", "1L AS n", f"bigint({LABEL}) AS leavers")
-    deciles = (
-        with_running_totals(counted, keys, [F.desc("probability"), ROW_ID], ["n", "leavers"])
-        .selectExpr("*", "int(10 * (n_through - 1) div n_total + 1) AS decile")
-        .groupBy(*keys, "decile", "n_total", "leavers_total")
-        .agg(*exprs("count(1) AS n_rows", "sum(leavers) AS n_churned", "max(leavers_through) AS reached"))
-    )
-    return deciles.selectExpr(
-        *keys,
-        "decile",
-        "n_rows",
-        "n_churned",
-        "try_divide(reached, leavers_total) AS captured",
-        "try_divide(n_churned / n_rows, leavers_total / n_total) AS lift",
+    counted = scores.select(*keys, ROW_ID, "probability", F.lit(1).alias("n"), F.col(LABEL).alias("leavers"))
+    ranked = with_running_totals(counted, keys, [F.desc("probability"), ROW_ID], ["n", "leavers"])
+    n_total, leavers_total = F.col("n_total"), F.col("leavers_total")
+    decile = (int_div(10 * (F.col("n_through") - 1), n_total) + 1).cast("int")
+    return (
+        ranked.groupBy(*keys, decile.alias("decile"), n_total, leavers_total)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("leavers").alias("n_churned"),
+            F.try_divide(F.max("leavers_through"), leavers_total).alias("captured"),
+            F.try_divide(F.avg("leavers"), leavers_total / n_total).alias("lift"),
+        )
+        .drop("n_total", "leavers_total")
     )
 
 

@@ -1,12 +1,11 @@
 """Delivered CSV files, held line by line, whose headers differ from file to file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, ColumnRoles
 from holdfast.functions.csv_text import csv_fields, unless_missing
 from holdfast.functions.numbers import decimal_value
-from holdfast.functions.sql import exprs, literal, literals, quoted
 from holdfast.operators.joins import lookup
 
 LINE = ["file_id", "line_no"]
@@ -14,79 +13,67 @@ LINE = ["file_id", "line_no"]
 
 def headers(lines: DataFrame) -> DataFrame:
     """``file_id`` and the column names in ``header``, for the files whose first line can be read."""
-    first_lines = lines.where("line_no = 1 AND line_text != ''").select("file_id", "line_text").distinct()
-    return first_lines.selectExpr("file_id", f"{csv_fields('line_text')} AS header").where("header IS NOT NULL")
-
-
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines after the header that have any text; copies are still among them."""
-    return lines.where("line_no > 1 AND line_text != ''")
+    first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != "")).select("file_id", "line_text")
+    return first_lines.distinct().select("file_id", csv_fields("line_text").alias("header")).dropna()
 
 
 def parse_lines(lines: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
     """Each data line once, with its ``status`` and, if that is ``ok``, its typed values.
 
     The other statuses are ``bad_header``, ``malformed`` and ``bad_number``. ``categories`` holds the fields without
-    a named role and ``category_names`` their names. Positions are worked out once per file, not per line.
+    a named role and ``category_names`` their names.
     """
-    named = literals(roles.named)
-    layouts = (
-        headers(lines)
-        .where(" AND ".join(f"array_contains(header, {literal(column)})" for column in roles.numeric))
-        .selectExpr(
-            "file_id",
-            "size(header) AS width",
-            f"transform(array({named}), name -> int(array_position(header, name)) - 1) AS named_at",
-            f"filter(sequence(0, size(header) - 1), i -> header[i] NOT IN ({named})) AS categories_at",
-            "transform(categories_at, i -> header[i]) AS category_names",
-        )
-    )
-    placed = lookup(data_lines(lines).distinct(), layouts, "file_id", spread_by="line_no")
-    split = placed.selectExpr("*", f"transform({csv_fields('line_text')}, f -> {unless_missing('f')}) AS fields")
-
-    texts = {column: f"get(fields, named_at[{place}])" for place, column in enumerate(roles.named)}
-    values = {column: decimal_value(text) if column in roles.numeric else text for column, text in texts.items()}
-    values |= {column: f"coalesce({values[column]}, 0D)" for column in roles.zero_filled}
-    values["categories"] = "transform(categories_at, i -> get(fields, i))"
-    unreadable = [f"{texts[column]} IS NOT NULL AND {values[column]} IS NULL" for column in roles.numeric]
-    status = f"""CASE WHEN width IS NULL THEN 'bad_header'
-                      WHEN fields IS NULL OR size(fields) > width THEN 'malformed'
-                      WHEN {' OR '.join(unreadable)} THEN 'bad_number' ELSE 'ok' END"""
-    return split.selectExpr("*", f"{status} AS status").selectExpr(
-        *lines.columns,
-        "status",
-        *(f"CASE WHEN status = 'ok' THEN {value} END AS {quoted(column)}" for column, value in values.items()),
-        "category_names",
+    placed = lookup(lines.where(_is_data_line()).distinct(), _layouts(lines, roles), "file_id", spread_by="line_no")
+    split = placed.withColumn("fields", F.transform(csv_fields("line_text"), unless_missing))
+
+    fields = F.col("fields")
+    texts = {name: F.get(fields, F.col("named_at")[place]) for place, name in enumerate(roles.named)}
+    values, has_bad_number = dict(texts), F.lit(False)
+    for name in roles.numeric:
+        values[name] = decimal_value(texts[name])
+        if name in roles.zero_filled:
+            values[name] = F.zeroifnull(values[name])
+        else:
+            has_bad_number |= texts[name].isNotNull() & values[name].isNull()
+    values["categories"] = F.transform("categories_at", lambda place: F.get(fields, place))
+
+    status = (
+        F.when(F.isnull("width"), "bad_header")
+        .when(fields.isNull() | (F.size(fields) > F.col("width")), "malformed")
+        .when(has_bad_number, "bad_number")
+        .otherwise("ok")
     )
+    is_ok = F.col("status") == "ok"
+    readable = [F.when(is_ok, value).alias(name) for name, value in values.items()]
+    return split.withColumn("status", status).select(*lines.columns, "status", *readable, "category_names")
 
 
 def with_category_columns(records: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
     """Parsed records with one column per category, matched by name; null where a file lacks the column."""
-    values = {
-        column: f"get(categories, int(array_position(category_names, {literal(column)})) - 1)"
-        for column in roles.categories
+    columns = {
+        name: F.get("categories", _index_of(name, "category_names")).try_cast(roles.declared_type(name))
+        for name in roles.categories
     }
-    typed = [
-        f"try_cast({value} AS {'INT' if column in roles.integer_categories else 'STRING'}) AS {quoted(column)}"
-        for column, value in values.items()
-    ]
-    return records.selectExpr("*", *typed).drop("categories", "category_names")
+    return records.withColumns(columns).drop("categories", "category_names")
 
 
 def check_files(lines: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
     """Per file: its data lines, the named columns it lacks, its categories, and what it is therefore fit for."""
-    sizes = lines.groupBy("file_id").agg(
-        F.expr("count(DISTINCT line_no) FILTER (WHERE line_no > 1 AND line_text != '') AS n_lines")
-    )
-    named, names = literals(roles.named), "coalesce(header, array())"
-    return sizes.join(headers(lines), "file_id", "left").selectExpr(
-        "file_id",
-        "n_lines",
-        f"array_except(array({named}), {names}) AS absent_columns",
-        f"filter({names}, name -> name NOT IN ({named})) AS category_columns",
-        f"""CASE WHEN size(absent_columns) = 0 THEN 'training'
-                 WHEN arrays_overlap(absent_columns, array({literals(roles.numeric)})) THEN 'none'
-                 ELSE 'scoring' END AS fit_for""",
+    n_lines = F.count_distinct(F.when(_is_data_line(), F.col("line_no")))
+    names = F.coalesce("header", F.array())
+    absent = F.array_except(F.lit(list(roles.named)), names)
+    lacks_numbers = F.arrays_overlap(absent, F.lit(list(roles.numeric)))
+    return (
+        lines.groupBy("file_id")
+        .agg(n_lines.alias("n_lines"))
+        .join(headers(lines), "file_id", "left")
+        .select(
+            "file_id",
+            "n_lines",
+            absent.alias("absent_columns"),
+            _category_names(names, roles).alias("category_columns"),
+            F.when(F.size(absent) == 0, "training").when(lacks_numbers, "none").otherwise("scoring").alias("fit_for"),
+        )
     )
 
 
@@ -95,34 +82,80 @@ def infer_columns(lines: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> Data
 
     Fields are counted by their line's width before they meet the headers, so no line is joined to anything.
     """
-    fields = (
-        data_lines(lines.select(*LINE, "line_text"))
-        .distinct()
-        .selectExpr("file_id", f"{csv_fields('line_text')} AS fields")
-        .selectExpr("file_id", "size(fields) AS line_width", "posexplode_outer(fields) AS (place, field)")
-        .selectExpr("file_id", "line_width", "place", f"{unless_missing('field')} AS value")
+    columns = headers(lines).select(
+        "file_id", F.size("header").alias("width"), F.posexplode("header").alias("place", "column_name")
     )
-    counts = fields.groupBy("file_id", "line_width", "place").agg(
-        *exprs(
-            "count(1) AS n_fields",
-            "count(value) AS n_values",
-            f"count({decimal_value('value')}) AS n_decimals",
-            "count_if(value RLIKE '[.eE]') AS n_fractional",
-        )
+    counts = _field_counts(lines)
+    fits_header = F.col("line_width") <= F.col("width")
+    sums = [F.sum(F.when(fits_header, F.col(name)).otherwise(0)).alias(name) for name in counts.columns[3:]]
+    totals = columns.join(counts, ["file_id", "place"], "left").groupBy("file_id", "place", "column_name").agg(*sums)
+
+    named_roles = F.map_from_arrays(F.lit(list(roles.named)), F.lit([roles.role_of(name) for name in roles.named]))
+    n_values = F.col("n_values")
+    inferred_type = (
+        F.when(n_values == 0, "empty")
+        .when(F.col("n_decimals") < n_values, "text")
+        .when(F.col("n_fractional") > 0, "decimal")
+        .otherwise("integer")
     )
-    columns = headers(lines).selectExpr("file_id", "size(header) AS width", "posexplode(header) AS (place, column_name)")
-    sums = (f"sum(if(line_width <= width, {n}, 0)) AS {n}" for n in ("n_fields", "n_values", "n_decimals", "n_fractional"))
-    totals = columns.join(counts, ["file_id", "place"], "left").groupBy("file_id", "place", "column_name").agg(*exprs(*sums))
-
-    role = " ".join(f"WHEN {literal(column)} THEN '{roles.role_of(column)}'" for column in roles.named)
-    return totals.selectExpr(
+    # Every line has a first field, so the fullest column counts the file's lines.
+    n_lines = F.max("n_fields").over(Window.partitionBy("file_id"))
+    return totals.select(
         "file_id",
-        "place + 1 AS column_no",
+        (F.col("place") + 1).alias("column_no"),
         "column_name",
-        f"CASE column_name {role} ELSE 'category' END AS column_role",
-        """CASE WHEN n_values = 0 THEN 'empty' WHEN n_decimals < n_values THEN 'text'
-                WHEN n_fractional > 0 THEN 'decimal' ELSE 'integer' END AS inferred_type""",
-        "n_values",
-        # Every line has a first field, so the fullest column counts the file's lines.
-        "max(n_fields) OVER (PARTITION BY file_id) - n_values AS n_missing",
+        F.coalesce(named_roles[F.col("column_name")], F.lit("category")).alias("column_role"),
+        inferred_type.alias("inferred_type"),
+        n_values,
+        (n_lines - n_values).alias("n_missing"),
+    )
+
+
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & (F.col("line_text") != "")
+
+
+def _layouts(lines: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """Per file whose header has the numeric columns: where in a line its named columns and its categories stand."""
+    header = F.col("header")
+    category_places = F.transform(header, lambda name, place: F.when(~name.isin(*roles.named), place))
+    return (
+        headers(lines)
+        .where(F.size(F.array_except(F.lit(list(roles.numeric)), header)) == 0)
+        .select(
+            "file_id",
+            F.size(header).alias("width"),
+            F.array(*(_index_of(name, "header") for name in roles.named)).alias("named_at"),
+            F.array_compact(category_places).alias("categories_at"),
+            _category_names(header, roles).alias("category_names"),
+        )
     )
+
+
+def _field_counts(lines: DataFrame) -> DataFrame:
+    """Per file, line width and place in the line: the fields there, and how many are values, decimals, fractions."""
+    value = F.col("value")
+    return (
+        lines.where(_is_data_line())
+        .select(*LINE, "line_text")
+        .distinct()
+        .select("file_id", csv_fields("line_text").alias("fields"))
+        .select("file_id", F.size("fields").alias("line_width"), F.posexplode_outer("fields").alias("place", "field"))
+        .withColumn("value", unless_missing("field"))
+        .groupBy("file_id", "line_width", "place")
+        .agg(
+            F.count("*").alias("n_fields"),
+            F.count(value).alias("n_values"),
+            F.count(decimal_value(value)).alias("n_decimals"),
+            F.count_if(value.rlike("[.eE]")).alias("n_fractional"),
+        )
+    )
+
+
+def _category_names(header: Column, roles: ColumnRoles) -> Column:
+    return F.filter(header, lambda name: ~name.isin(*roles.named))
+
+
+def _index_of(name: str, names: str) -> Column:
+    """The first index of a name in an array, from 0; -1 if it is absent, for which ``F.get`` gives null."""
+    return F.array_position(names, name).cast("int") - 1

@@ -4,15 +4,15 @@ The traffic is reduced to one histogram per endpoint, feature and hour in a sing
 runs over those histograms, so its size depends on the time span and not on the traffic.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.functions.histograms import N_BINS, added, bin_counts, clamped_bin, fixed_width_bin, js_divergence, total
+from holdfast.functions.histograms import N_BINS, added, bin_counts, clamped_bin, fixed_width_bin, js_divergence
+from holdfast.functions.names import col
 from holdfast.functions.numbers import exceeds, or_default
-from holdfast.functions.sql import exprs, literal, one_row_each, quoted
-from holdfast.functions.times import HOUR_SECONDS, hour_number, utc_hour
+from holdfast.functions.times import hour_number, hours_after, utc_hour
 from holdfast.operators.joins import lookup
 
 DRIFT_THRESHOLD = 0.3
@@ -22,38 +22,43 @@ BIN_WIDTHS = {"tenure": 8, "monthly_charges": 15}
 
 SERIES = ["endpoint_id", "feature"]
 HOUR = [*SERIES, "hour_start"]
-_IN_TIME = "PARTITION BY endpoint_id, feature ORDER BY hour_start"
 
 MISSING_BIN = -1
 
 
-def binned_traffic(
+def prediction_bins(
     traffic: DataFrame, interval_hours: int = 1, bin_widths: Mapping[str, float] = BIN_WIDTHS
 ) -> DataFrame:
-    """One row per distinct prediction and monitored feature, with its hour and ``bin_no`` (null if missing)."""
-    bins = {feature: fixed_width_bin(quoted(feature), width) for feature, width in bin_widths.items()}
-    predictions = traffic.selectExpr(
-        "prediction_id",
-        "endpoint_id",
-        f"{utc_hour('served_at', interval_hours)} AS hour_start",
-        *(f"{bin_no} AS {quoted(feature)}" for feature, bin_no in bins.items()),
-    ).distinct()
-    by_feature = one_row_each({feature: quoted(feature) for feature in bins}, "feature", "bin_no")
-    return predictions.selectExpr("endpoint_id", "hour_start", by_feature)
-
-
-def binned_instances(instances: DataFrame) -> DataFrame:
-    """As ``binned_traffic`` for standardised vectors, in bins half a deviation wide around the mean."""
-    scaled = {"tenure": "tenure_scaled", "monthly_charges": "monthly_scaled"}
-    bins = {feature: clamped_bin(f"(double(floor(2 * {column})) + {N_BINS // 2})") for feature, column in scaled.items()}
-    hour = f"{utc_hour('received_at')} AS hour_start"
-    return instances.selectExpr("endpoint_id", hour, one_row_each(bins, "feature", "bin_no"))
+    """Each prediction once, with its endpoint, its hour, and the bin of each monitored feature (null if missing)."""
+    hour = utc_hour("served_at", interval_hours).alias("hour_start")
+    return traffic.select("prediction_id", "endpoint_id", hour, *_bins(bin_widths)).distinct()
+
+
+def by_feature(bins: DataFrame, features: Iterable[str] = BIN_WIDTHS) -> DataFrame:
+    """Prediction bins in long form: one row per prediction and ``feature``, with its ``bin_no``."""
+    return bins.unpivot(["endpoint_id", "hour_start"], list(map(col, features)), "feature", "bin_no")
+
+
+def traffic_histograms(
+    traffic: DataFrame, interval_hours: int = 1, bin_widths: Mapping[str, float] = BIN_WIDTHS
+) -> DataFrame:
+    return histograms(by_feature(prediction_bins(traffic, interval_hours, bin_widths), bin_widths))
+
+
+def instance_histograms(instances: DataFrame) -> DataFrame:
+    """Hourly histograms of standardised vectors, in bins half a deviation wide around the mean."""
+    bins = [
+        clamped_bin(F.floor(2 * F.col(scaled)) + N_BINS / 2).alias(feature)
+        for feature, scaled in (("tenure", "tenure_scaled"), ("monthly_charges", "monthly_scaled"))
+    ]
+    hour = utc_hour("received_at").alias("hour_start")
+    return histograms(instances.unpivot(["endpoint_id", hour], bins, "feature", "bin_no"))
 
 
 def histograms(binned: DataFrame, keys: Sequence[str] = HOUR) -> DataFrame:
     """Per group that has values: ``counts`` by bin, and their sum ``n_values``."""
-    counts = exprs(f"{bin_counts('bin_no')} AS counts", "count(bin_no) AS n_values")
-    return binned.groupBy(*keys).agg(*counts).where("n_values > 0")
+    counted = binned.groupBy(*keys).agg(bin_counts("bin_no").alias("counts"), F.count("bin_no").alias("n_values"))
+    return counted.where(F.col("n_values") > 0)
 
 
 def bin_shares(binned: DataFrame) -> DataFrame:
@@ -61,39 +66,42 @@ def bin_shares(binned: DataFrame) -> DataFrame:
     return (
         binned.fillna(MISSING_BIN, ["bin_no"])
         .groupBy("endpoint_id", "hour_start", "feature", "bin_no")
-        .agg(F.expr("count(1) AS n_rows"))
-        .selectExpr("*", f"n_rows / sum(n_rows) OVER (PARTITION BY {', '.join(HOUR)}) AS row_share")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("row_share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(*HOUR)))
     )
 
 
 def against_previous_hour(hourly: DataFrame) -> DataFrame:
     """Add the latest earlier hour with values and the ``distance`` from it; null for the first of a series."""
-    return hourly.selectExpr(
-        "*",
-        f"lag(hour_start) OVER ({_IN_TIME}) AS previous_start",
-        f"lag(n_values) OVER ({_IN_TIME}) AS n_previous",
-        f"lag(counts) OVER ({_IN_TIME}) AS previous_counts",
-    ).selectExpr("*", f"{js_divergence('counts', 'previous_counts')} AS distance").drop("previous_counts")
+    previous = {"previous_start": _previous("hour_start"), "previous_counts": _previous("counts")}
+    compared = hourly.withColumns(previous).withColumn("distance", js_divergence("counts", "previous_counts"))
+    return compared.drop("previous_counts")
+
+
+def against_adjacent_hour(hourly: DataFrame) -> DataFrame:
+    """The hours that directly follow one with values, with its ``n_previous`` values and the ``distance`` from it."""
+    compared = against_previous_hour(hourly.withColumn("n_previous", _previous("n_values")))
+    return compared.where(hours_after("previous_start", 1) == F.col("hour_start"))
 
 
 def against_history(hourly: DataFrame) -> DataFrame:
     """For each hour but the first: ``n_history`` and the ``distance`` from all earlier values, pooled."""
-    earlier = f"{_IN_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    history = ", ".join(f"sum(counts[{place}]) OVER ({earlier})" for place in range(N_BINS))
-    pooled = hourly.selectExpr("*", f"array({history}) AS history", f"sum(n_values) OVER ({earlier}) AS n_history")
-    return pooled.where("n_history > 0").selectExpr("*", f"{js_divergence('counts', 'history')} AS distance")
+    earlier = _in_time().rowsBetween(Window.unboundedPreceding, -1)
+    history = F.array(*(F.sum(F.col("counts")[place]).over(earlier) for place in range(N_BINS)))
+    pooled = hourly.withColumns({"history": history, "n_history": F.sum("n_values").over(earlier)})
+    return pooled.where(F.col("n_history") > 0).withColumn("distance", js_divergence("counts", "history"))
 
 
-def against_export(hourly: DataFrame, export: DataFrame) -> DataFrame:
+def against_export(hourly: DataFrame, export: DataFrame, bin_widths: Mapping[str, float] = BIN_WIDTHS) -> DataFrame:
     """Add each hour's ``distance`` from the same feature in an export."""
-    bins = {feature: fixed_width_bin(quoted(feature), width) for feature, width in BIN_WIDTHS.items()}
-    per_feature = histograms(export.selectExpr(one_row_each(bins, "feature", "bin_no")), ["feature"])
-    baseline = F.broadcast(per_feature.selectExpr("feature", "counts AS baseline"))
-    return hourly.join(baseline, "feature").selectExpr("*", f"{js_divergence('counts', 'baseline')} AS distance")
+    per_feature = histograms(export.unpivot([], _bins(bin_widths), "feature", "bin_no"), ["feature"])
+    # One row per monitored feature.
+    baseline = F.broadcast(per_feature.select("feature", F.col("counts").alias("baseline")))
+    return hourly.join(baseline, "feature").withColumn("distance", js_divergence("counts", "baseline"))
 
 
-def with_alert(distances: DataFrame, threshold: str | float = DRIFT_THRESHOLD) -> DataFrame:
-    return distances.selectExpr("*", f"{exceeds('distance', threshold)} AS alert")
+def with_alert(distances: DataFrame, threshold: Column | float = DRIFT_THRESHOLD) -> DataFrame:
+    return distances.withColumn("alert", exceeds("distance", threshold))
 
 
 def with_endpoint_alerts(
@@ -101,29 +109,27 @@ def with_endpoint_alerts(
 ) -> DataFrame:
     """Add each endpoint's ``threshold`` and ``recipient``, or the defaults, and the ``alert`` that follows."""
     monitors = endpoints.select("endpoint_id", "drift_threshold", "alert_email")
-    configured = lookup(distances, monitors, "endpoint_id", spread_by="hour_start").selectExpr(
+    configured = lookup(distances, monitors, "endpoint_id", spread_by="hour_start").select(
         *distances.columns,
-        f"{or_default('drift_threshold', default_threshold)} AS threshold",
-        f"coalesce(alert_email, {literal(default_recipient)}) AS recipient",
+        or_default("drift_threshold", default_threshold).alias("threshold"),
+        F.coalesce("alert_email", F.lit(default_recipient)).alias("recipient"),
     )
-    return with_alert(configured, "threshold")
+    return with_alert(configured, F.col("threshold"))
 
 
 def episodes(distances: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """The unbroken stretches of clock hours whose distance exceeds the threshold."""
     # Within a stretch, the clock and the count of breaches advance together.
-    stretch = f"{hour_number('hour_start')} - row_number() OVER ({_IN_TIME}) AS stretch"
+    stretch = hour_number("hour_start") - F.row_number().over(_in_time())
     return (
         distances.where(exceeds("distance", threshold))
-        .selectExpr("*", stretch)
+        .withColumn("stretch", stretch)
         .groupBy(*SERIES, "stretch")
         .agg(
-            *exprs(
-                "min(hour_start) AS started_at",
-                f"timestamp_seconds(unix_seconds(max(hour_start)) + {HOUR_SECONDS}) AS ended_at",
-                "sum(n_values) AS n_values",
-                "max(distance) AS peak_distance",
-            )
+            F.min("hour_start").alias("started_at"),
+            hours_after(F.max("hour_start"), 1).alias("ended_at"),
+            F.sum("n_values").alias("n_values"),
+            F.max("distance").alias("peak_distance"),
         )
         .drop("stretch")
     )
@@ -135,13 +141,23 @@ def hours_changed_by_late_values(on_time: DataFrame, late: DataFrame) -> DataFra
     ``on_time`` has the key, ``on_time_counts`` and ``on_time_distance``; ``late`` has the late values' histograms.
     The result adds ``n_late`` and the ``distance`` over all values.
     """
-    merged = on_time.join(late.selectExpr(*HOUR, "counts AS late_counts", "n_values AS n_late"), HOUR, "full")
-    whole = merged.fillna(0, ["n_late"]).selectExpr(
-        "*", f"{added('on_time_counts', 'late_counts')} AS counts", f"{total('counts')} AS n_values"
+    whole = on_time.join(late, HOUR, "full").withColumns(
+        {"counts": added("on_time_counts", "counts"), "n_late": F.zeroifnull("n_values")}
     )
     return (
-        against_previous_hour(whole)
-        .selectExpr("*", f"lag(n_late) OVER ({_IN_TIME}) AS previous_late")
-        .where("n_late > 0 OR previous_late > 0")
+        against_previous_hour(whole.withColumn("previous_late", _previous("n_late")))
+        .where((F.col("n_late") > 0) | (F.col("previous_late") > 0))
         .select(*on_time.columns, "n_late", "distance")
     )
+
+
+def _bins(bin_widths: Mapping[str, float]) -> list[Column]:
+    return [fixed_width_bin(feature, width).alias(feature) for feature, width in bin_widths.items()]
+
+
+def _in_time() -> WindowSpec:
+    return Window.partitionBy(*SERIES).orderBy("hour_start")
+
+
+def _previous(column: str) -> Column:
+    return F.lag(column).over(_in_time())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import quoted
+from holdfast.functions.names import col
 
 BROADCAST_BYTES = 32 * 2**20
 MAX_HOT_KEYS = 1000
@@ -14,35 +14,33 @@ MAX_HOT_KEYS = 1000
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     aliases = {key: f"_right_{place}" for place, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
-
-
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    spread_by: str,
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+    conditions = [col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join facts to a table with one row per key, without sending a hot key's facts to one task.
 
     The dimension is measured and broadcast if it is small. Otherwise both sides are shuffled, and the facts of
     the hot keys are dealt out by the hash of ``spread_by`` to several copies of their dimension rows.
     """
-    (size,) = dimension.selectExpr("sum(octet_length(to_json(struct(*))))").first()
-    if (size or 0) <= broadcast_bytes:
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
     copies = max(2, shuffle_partitions(facts))
     is_hot = F.xxhash64(key).isin(_frequent_hashes(facts, key, min(copies, MAX_HOT_KEYS)))
-    salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(copies))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), copies).cast("int")).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, copies - 1).otherwise(0))
     salted = facts.withColumn("_salt", salt)
     return salted.join(dimension.withColumn("_salt", F.explode(salts)), [key, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured as JSON text, stay within ``BROADCAST_BYTES``."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

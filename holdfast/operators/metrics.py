@@ -6,14 +6,14 @@ per distinct score, and no task sorts a whole group.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL
 from holdfast.functions.histograms import probability_bin
 from holdfast.functions.numbers import exceeds
-from holdfast.functions.scores import ACCURACY, F1, PRECISION, RECALL, is_flagged, is_probability
-from holdfast.functions.sql import exprs
-from holdfast.operators.ordering import SLICE, sliced
+from holdfast.functions.scores import confusion_metrics, is_flagged, is_probability
+from holdfast.operators.ordering import SLICE, sliced, sum_before
 
 AUC_THRESHOLD = 0.70
 
@@ -23,39 +23,30 @@ AUC_BINS = 1024
 
 def usable_scores(holdout_scores: DataFrame) -> DataFrame:
     """The held-out rows with a 0/1 label and a probability within 0..1, each once."""
-    return holdout_scores.where(f"{LABEL} IN (0, 1) AND {is_probability('probability')}").distinct()
-
-
-def confusion_counts(scores: DataFrame, keys: Sequence[str] = (), label: str = LABEL) -> DataFrame:
-    """The keys with ``tp``, ``fp``, ``fn`` and ``tn``."""
-    flagged = is_flagged("probability")
-    return scores.groupBy(*keys).agg(
-        *exprs(
-            f"count_if({label} = 1 AND {flagged}) AS tp",
-            f"count_if({label} = 0 AND {flagged}) AS fp",
-            f"count_if({label} = 1 AND NOT {flagged}) AS fn",
-            f"count_if({label} = 0 AND NOT {flagged}) AS tn",
-        )
-    )
+    return holdout_scores.where(F.col(LABEL).isin(0, 1) & is_probability()).distinct()
 
 
-def with_confusion_metrics(counts: DataFrame) -> DataFrame:
-    return counts.selectExpr(
-        "*", f"{ACCURACY} AS accuracy", f"{PRECISION} AS precision_score", f"{RECALL} AS recall", f"{F1} AS f1"
+def confusion_table(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``tp``, ``fp``, ``fn`` and ``tn``, then ``accuracy``, ``precision_score``, ``recall`` and ``f1``."""
+    positive, flagged = F.col(LABEL) == 1, is_flagged()
+    counts = scores.groupBy(*keys).agg(
+        F.count_if(positive & flagged).alias("tp"),
+        F.count_if(~positive & flagged).alias("fp"),
+        F.count_if(positive & ~flagged).alias("fn"),
+        F.count_if(~positive & ~flagged).alias("tn"),
     )
+    return counts.withColumns(confusion_metrics())
 
 
-def score_counts(
-    scores: DataFrame, keys: Sequence[str], label: str = LABEL, tallies: Mapping[str, str] | None = None
-) -> DataFrame:
+def score_counts(scores: DataFrame, keys: Sequence[str], tallies: Mapping[str, Column] | None = None) -> DataFrame:
     """Per group and distinct probability: ``positives``, ``negatives``, and the rows that meet each tally."""
-    conditions = {"positives": f"{label} = 1", "negatives": f"{label} = 0", **(tallies or {})}
-    counts = exprs(*(f"count_if({condition}) AS {name}" for name, condition in conditions.items()))
+    conditions = {"positives": F.col(LABEL) == 1, "negatives": F.col(LABEL) == 0, **(tallies or {})}
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     return scores.groupBy(*keys, "probability").agg(*counts)
 
 
 def evaluate_scores(
-    scores: DataFrame, keys: Sequence[str] = (), label: str = LABEL, tallies: Mapping[str, str] | None = None
+    scores: DataFrame, keys: Sequence[str] = (), tallies: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Per group: ``n_rows``, ``positives``, ``negatives``, the exact ``auc``, and the confusion counts and metrics.
 
@@ -63,26 +54,25 @@ def evaluate_scores(
     unless both labels occur. Rows with a null label count only in ``n_rows``. ``tallies`` names further
     conditions whose rows are counted in the same pass.
     """
-    tallies = {"n_rows": "true", **(tallies or {})}
-    flagged = is_flagged("probability")
-    per_score = sliced(score_counts(scores, keys, label, tallies), keys, ["probability"]).selectExpr(
-        "*",
-        "double(positives) * negatives / 2 AS wins",
-        f"if({flagged}, positives, 0) AS tp",
-        f"if({flagged}, negatives, 0) AS fp",
+    tallies = {"n_rows": F.lit(True), **(tallies or {})}
+    positives, negatives, flagged = F.col("positives"), F.col("negatives"), is_flagged()
+    per_score = sliced(score_counts(scores, keys, tallies), keys, ["probability"]).withColumns(
+        {
+            "wins": _pairs() / 2,
+            "tp": F.when(flagged, positives).otherwise(0),
+            "fp": F.when(flagged, negatives).otherwise(0),
+        }
     )
     carried = ["tp", "fp", *tallies]
     per_slice = _merge_in_order(per_score, [SLICE, *keys], "probability", carried)
-    per_group = _merge_in_order(per_slice, keys, SLICE, carried)
-    counts = per_group.fillna(0, ["positives", "negatives", *carried]).selectExpr(
-        "*", "positives - tp AS fn", "negatives - fp AS tn", f"{_pair_share('wins')} AS auc"
-    )
-    return with_confusion_metrics(counts.drop("wins"))
+    per_group = _merge_in_order(per_slice, keys, SLICE, carried).fillna(0, ["positives", "negatives", *carried])
+    derived = {"fn": positives - F.col("tp"), "tn": negatives - F.col("fp"), "auc": F.try_divide("wins", _pairs())}
+    return per_group.withColumns(derived).withColumns(confusion_metrics()).drop("wins")
 
 
-def with_verdict(metrics: DataFrame, threshold: str | float = AUC_THRESHOLD) -> DataFrame:
-    """Add ``approved``: the AUC is strictly above the threshold. An undefined AUC never passes."""
-    return metrics.selectExpr("*", f"{exceeds('auc', threshold)} AS approved")
+def with_verdict(metrics: DataFrame, threshold: Column | float = AUC_THRESHOLD) -> DataFrame:
+    """Add the ``threshold``, and ``approved`` if the AUC is strictly above it. An undefined AUC never passes."""
+    return metrics.withColumns({"threshold": F.lit(threshold), "approved": exceeds("auc", threshold)})
 
 
 def approximate_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,40 +81,35 @@ def approximate_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     Pairs in different bins are decided. ``auc_low`` gives all the others to the negative row, ``auc_high`` to the
     positive one.
     """
-    binned = scores.selectExpr(*keys, LABEL, f"floor(probability * {AUC_BINS}) AS probability")
-    per_bin = score_counts(binned, keys).selectExpr("*", "0D AS wins", "double(positives) * negatives AS undecided")
-    return _merge_in_order(per_bin, keys, "probability", ["undecided"]).selectExpr(
+    binned = scores.withColumn("probability", F.floor(F.col("probability") * AUC_BINS))
+    per_bin = score_counts(binned, keys).withColumns({"wins": F.lit(0.0), "undecided": _pairs()})
+    wins, undecided, pairs = F.col("wins"), F.col("undecided"), _pairs()
+    return _merge_in_order(per_bin, keys, "probability", ["undecided"]).select(
         *keys,
-        "positives + negatives AS n_rows",
-        f"{_pair_share('wins + undecided / 2')} AS auc",
-        f"{_pair_share('wins')} AS auc_low",
-        f"{_pair_share('wins + undecided')} AS auc_high",
+        (F.col("positives") + F.col("negatives")).alias("n_rows"),
+        F.try_divide(wins + undecided / 2, pairs).alias("auc"),
+        F.try_divide(wins, pairs).alias("auc_low"),
+        F.try_divide(wins + undecided, pairs).alias("auc_high"),
     )
 
 
 def calibration(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and tenth of the probability range: predicted against observed churn, and the Brier score."""
-    return (
-        scores.selectExpr("*", f"{probability_bin('probability')} AS bin_no")
-        .groupBy(*keys, "bin_no")
-        .agg(
-            *exprs(
-                "count(1) AS n_rows",
-                "avg(probability) AS mean_probability",
-                f"avg({LABEL}) AS churn_rate",
-                f"avg(pow(probability - {LABEL}, 2)) AS squared_error",
-            )
-        )
+    return scores.groupBy(*keys, probability_bin().alias("bin_no")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(LABEL).alias("churn_rate"),
+        F.avg((F.col("probability") - F.col(LABEL)) ** 2).alias("squared_error"),
     )
 
 
 def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str, carried: Sequence[str]) -> DataFrame:
     """Merge consecutive score ranges: the positives of each win against the negatives of all ranges before it."""
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    lower = f"sum(negatives) OVER ({group} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - negatives AS lower"
-    sums = [f"sum({column}) AS {column}" for column in ("positives", "negatives", *carried)]
-    return parts.selectExpr("*", lower).groupBy(*keys).agg(*exprs(*sums, "sum(wins + double(positives) * lower) AS wins"))
+    wins = F.col("wins") + F.col("positives").cast("double") * sum_before("negatives", keys, order)
+    sums = [F.sum(name).alias(name) for name in ("positives", "negatives", "wins", *carried)]
+    return parts.withColumn("wins", wins).groupBy(*keys).agg(*sums)
 
 
-def _pair_share(pairs: str) -> str:
-    return f"try_divide({pairs}, double(positives) * negatives)"
+def _pairs() -> Column:
+    # A double, because the product of two counts can overflow a bigint.
+    return F.col("positives").cast("double") * F.col("negatives")

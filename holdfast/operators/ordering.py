@@ -1,8 +1,8 @@
-"""Ranks, running totals and exact quantiles within groups of any size.
+"""Row numbers, running totals and exact quantiles over tables and groups of any size.
 
 A window over a group sorts the whole group in one task. Here Spark's range partitioner first cuts the sorted
-rows into slices of even size, so that a large group spans many slices. Windows run within a slice, and only
-one total per slice is carried over to the next.
+rows into slices of even size, so that a large group spans many slices. Rows are counted within their slice, and
+only one total per slice is carried over to the next.
 """
 
 from collections.abc import Sequence
@@ -10,23 +10,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import exprs
+from holdfast.functions.names import ColumnOrName
+from holdfast.functions.numbers import int_div
 from holdfast.operators.joins import join_null_safe
 from holdfast.sources.files import checkpointed
 
 SLICE = "_slice"
+_SERIAL = "_serial"
 
 
-def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The rows with a slice number that ascends with the keys and the order.
 
     The cuts come from a sample, so they can differ between two evaluations. Use the result once, or checkpoint it.
     """
-    return rows.repartitionByRange(*keys, *order).selectExpr("*", f"spark_partition_id() AS {SLICE}")
+    return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+
+
+def with_place(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``place``, which counts all rows from 1 in the given order. The rows are shuffled once."""
+    in_order = sliced(rows, [], order).sortWithinPartitions(*order)
+    slices = checkpointed(in_order.withColumn(_SERIAL, F.monotonically_increasing_id()))
+    # One row per shuffle partition.
+    shifts = F.broadcast(serial_shifts(slices, SLICE, _SERIAL))
+    placed = slices.join(shifts, SLICE).withColumn("place", F.col(_SERIAL) + F.col("_shift"))
+    return placed.drop(SLICE, _SERIAL, "_shift")
+
+
+def serial_shifts(rows: DataFrame, piece: str, serial: str) -> DataFrame:
+    """Per piece whose rows have consecutive serials: the ``_shift`` that numbers the rows from 1 through all pieces."""
+    sizes = rows.groupBy(piece).agg(F.count("*").alias("n_rows"), F.min(serial).alias("first_serial"))
+    before = sum_before("n_rows", [], piece)
+    return sizes.select(piece, (before + 1 - F.col("first_serial")).alias("_shift"))
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_through``, the sum up to and including the row, and ``<amount>_total`` for its group.
 
@@ -39,22 +58,15 @@ def with_running_totals(
 
     totals = {}
     for amount in amounts:
-        before = F.expr(f"coalesce(_{amount}_before, 0)")
-        totals[f"{amount}_through"] = before + F.sum(amount).over(so_far)
+        totals[f"{amount}_through"] = F.zeroifnull(f"_{amount}_before") + F.sum(amount).over(so_far)
         totals[f"{amount}_total"] = F.coalesce(f"_{amount}_total", F.sum(amount).over(whole))
 
-    # A slice shares at most its first and its last group with others: two carried rows per slice.
+    # A slice shares at most its first and its last group with others: two carried rows per shuffle partition.
     carried = F.broadcast(_carried_totals(slices, keys, amounts))
     joined = join_null_safe(slices, carried, [SLICE, *keys], "left")
     return joined.withColumns(totals).select(*rows.columns, *totals)
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add ``place``, counting from 1 in the given order within each group, and ``group_size``."""
-    counted = with_running_totals(rows.selectExpr("*", "1L AS _one"), keys, order, ["_one"])
-    return counted.drop("_one").withColumnsRenamed({"_one_through": "place", "_one_total": "group_size"})
-
-
 def quantile_edges(values: DataFrame, keys: Sequence[str], n_bins: int) -> DataFrame:
     """The exact quantiles of the non-null ``value`` column, at most ``n_bins`` rows per group.
 
@@ -62,24 +74,31 @@ def quantile_edges(values: DataFrame, keys: Sequence[str], n_bins: int) -> DataF
     be several edges; it has one row, with the last of their numbers. Columns: the keys, ``value``, ``last_edge_no``
     and ``n_through``, the number of values at or below the edge.
     """
-    counts = values.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.expr("count(1) AS n"))
+    counts = values.where(F.isnotnull("value")).groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    through, total = F.col("n_through"), F.col("n_total")
+    edges_through, edges_before = (int_div(place * n_bins, total) for place in (through, through - F.col("n")))
     return (
         with_running_totals(counts, keys, ["value"], ["n"])
-        .selectExpr("*", f"n_through * {n_bins} div n_total AS last_edge_no")
-        .where(f"last_edge_no > (n_through - n) * {n_bins} div n_total")
-        .select(*keys, "value", "last_edge_no", "n_through")
+        .where(edges_through > edges_before)
+        .select(*keys, "value", edges_through.alias("last_edge_no"), "n_through")
     )
 
 
+def sum_before(amount: str, keys: Sequence[str], order: str) -> Column:
+    """The sum over a group's earlier rows, as a plain window. For groups that are known to be small."""
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(so_far) - F.col(amount)
+
+
 def _carried_totals(slices: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For the groups that span several slices: what precedes each slice, and the group's total."""
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    subtotals = slices.groupBy(SLICE, *keys).agg(*exprs(*(f"sum({amount}) AS {amount}" for amount in amounts)))
-    carried = subtotals.selectExpr(
+    group = Window.partitionBy(*keys)
+    subtotals = slices.groupBy(SLICE, *keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    carried = subtotals.select(
         SLICE,
         *keys,
-        *(f"sum({amount}) OVER ({group} ORDER BY {SLICE}) - {amount} AS _{amount}_before" for amount in amounts),
-        *(f"sum({amount}) OVER ({group}) AS _{amount}_total" for amount in amounts),
-        f"count(1) OVER ({group}) AS _n_slices",
+        *(sum_before(amount, keys, SLICE).alias(f"_{amount}_before") for amount in amounts),
+        *(F.sum(amount).over(group).alias(f"_{amount}_total") for amount in amounts),
+        (F.count("*").over(group) > 1).alias("_is_split"),
     )
-    return carried.where("_n_slices > 1").drop("_n_slices")
+    return carried.where("_is_split").drop("_is_split")

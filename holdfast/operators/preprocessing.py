@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, count
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, ColumnRoles
-from holdfast.functions.sql import literal, quoted
+from holdfast.functions.names import aliased, col
 from holdfast.operators.scaling import Scaler
-from holdfast.operators.vocabulary import NULL_NAME, category_counts, unseen_values
+from holdfast.operators.vocabulary import NULL_NAME, category_counts, category_texts, unseen_values
 from holdfast.sources import files
 from holdfast.sources.tables import collect_at_most, local_frame
 
@@ -30,24 +31,23 @@ class Preprocessor:
     @classmethod
     def fit(cls, rows: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> Preprocessor:
         """Fit on rows with clean features."""
-        return cls.fit_each(rows.selectExpr("*", "0 AS _group"), roles, "_group", 1)[0]
+        return cls.fit_each(rows.withColumn("_group", F.lit(0)), roles, "_group", 1)[0]
 
     @classmethod
     def fit_each(cls, rows: DataFrame, roles: ColumnRoles, group: str, n_groups: int) -> list[Preprocessor]:
         """One preprocessor for each of the groups numbered from 0, fitted in the same passes."""
-        vocabularies = [{column: [] for column in roles.categories} for _ in range(n_groups)]
-        if roles.categories:
-            counts = category_counts(rows, roles.categories, [group])
-            values = collect_at_most(counts, n_groups * MAX_DENSE_VALUES, "category values to encode densely")
-            for row in sorted(values, key=lambda row: _value_order(row, roles)):
-                vocabularies[row[group]][row.column_name].append(row.category)
+        counts = category_counts(rows, roles.categories, [group])
+        values = collect_at_most(counts, n_groups * MAX_DENSE_VALUES, "category values to encode densely")
+        vocabularies = [{name: [] for name in roles.categories} for _ in range(n_groups)]
+        for row in sorted(values, key=lambda row: _value_order(row, roles)):
+            vocabularies[row[group]][row.column_name].append(row.category)
         scalers = Scaler.fit_each(rows, roles.numeric, group, n_groups)
         return [cls(scaler, vocabulary) for scaler, vocabulary in zip(scalers, vocabularies)]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preprocessor:
         saved = files.read_json(spark, path)
-        return cls(Scaler({column: tuple(pair) for column, pair in saved["scaler"].items()}), saved["vocabulary"])
+        return cls(Scaler({name: tuple(pair) for name, pair in saved["scaler"].items()}), saved["vocabulary"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, {"scaler": self.scaler.statistics, "vocabulary": self.vocabulary})
@@ -56,70 +56,55 @@ class Preprocessor:
         """For rows whose numbers are standardised already."""
         return Preprocessor(Scaler(dict.fromkeys(self.scaler.statistics, (0.0, 1.0))), self.vocabulary)
 
-    def inputs(self) -> list[str]:
-        """SQL expressions for the columns that this preprocessor reads, with categories as text."""
-        categories = [f"string({quoted(column)}) AS {quoted(column)}" for column in self.vocabulary]
-        return [*map(quoted, self.scaler.statistics), *categories]
+    def inputs(self) -> list[Column]:
+        """The columns that this preprocessor reads, with categories as text."""
+        return [*map(col, self.scaler.statistics), *aliased(category_texts(self.vocabulary))]
 
     @cached_property
-    def indicators(self) -> list[tuple[str, str | None]]:
-        """The (column, value) of each indicator, in the order of the feature vector."""
-        return [(column, value) for column, values in self.vocabulary.items() for value in values[1:]]
-
-    @cached_property
-    def feature_names(self) -> list[str]:
-        """``column`` for numbers and ``column_value`` for indicators.
+    def indicators(self) -> dict[str, tuple[str, str | None]]:
+        """The (column, value) of each indicator by its name ``column_value``, in the order of the feature vector.
 
         Spark takes column names that differ only in case for the same name, so such repeats get ``~2``, ``~3``, ...
         """
-        wanted = [*self.scaler.statistics]
-        wanted += [f"{column}_{NULL_NAME if value is None else value}" for column, value in self.indicators]
-        names, uses = [], Counter()
-        for name in wanted:
-            while uses[name.lower()]:
-                uses[name.lower()] += 1
-                name = f"{name}~{uses[name.lower()]}"
-            uses[name.lower()] = 1
-            names.append(name)
-        return names
-
-    def feature_values(self) -> list[str]:
-        """The SQL expression of each feature. A value that is not in the vocabulary gives zeros, like the first."""
-        numbers = [self.scaler.scaled(column) for column in self.scaler.statistics]
-        return numbers + [f"double(string({quoted(column)}) <=> {literal(value)})" for column, value in self.indicators]
-
-    def vector(self) -> str:
-        """The SQL expression of the positional feature vector."""
-        return f"array({', '.join(self.feature_values())})"
-
-    def encode(self, rows: DataFrame, before: list[str], after: list[str]) -> DataFrame:
-        """One column per feature, between the columns to keep."""
-        return rows.selectExpr(*before, *self.feature_values(), *after).toDF(*before, *self.feature_names, *after)
+        indicators, taken = {}, {name.lower() for name in self.scaler.statistics}
+        for column, values in self.vocabulary.items():
+            for value in values[1:]:
+                wanted = f"{column}_{NULL_NAME if value is None else value}"
+                choices = chain([wanted], (f"{wanted}~{number}" for number in count(2)))
+                name = next(choice for choice in choices if choice.lower() not in taken)
+                taken.add(name.lower())
+                indicators[name] = (column, value)
+        return indicators
+
+    def features(self) -> dict[str, Column]:
+        """Each feature by its name. A value that is not in the vocabulary gives zeros, like the first."""
+        texts = category_texts(self.vocabulary)
+        numbers = {name: self.scaler.scaled(name) for name in self.scaler.statistics}
+        return numbers | {
+            name: texts[column].eqNullSafe(value).cast("double") for name, (column, value) in self.indicators.items()
+        }
+
+    def vector(self) -> Column:
+        """The positional feature vector."""
+        return F.array(*self.features().values())
 
     def compact(self, encoded: DataFrame) -> DataFrame:
-        """Fold each category's indicators back into one column; the numbers stay standardised.
+        """Fold each category's indicator columns back into one column; the numbers stay standardised.
 
         Trees split on the same indicators either way, but one column per category is far cheaper to scan.
         """
-        safe_names = {name: f"_feature_{place}" for place, name in enumerate(self.feature_names)}
-        others = [quoted(column) for column in encoded.columns if column not in safe_names]
-        features = iter(safe_names.values())
-        numbers = [f"{next(features)} AS {quoted(column)}" for column in self.scaler.statistics]
-        branches = {column: "WHEN false THEN ''" for column in self.vocabulary}
-        for (column, value), feature in zip(self.indicators, features):
-            branches[column] += f" WHEN {feature} = 1 THEN {literal(value)}"
-        categories = [f"CASE {cases} END AS {quoted(column)}" for column, cases in branches.items()]
-        renamed = encoded.toDF(*(safe_names.get(column, column) for column in encoded.columns))
-        return renamed.selectExpr(*others, *numbers, *categories)
+        choices = {column: [] for column in self.vocabulary}
+        for name, (column, value) in self.indicators.items():
+            choices[column].append(F.when(col(name) == 1, value))
+        unnamed = F.lit(None).cast("string")
+        categories = [F.coalesce(*values, unnamed).alias(column) for column, values in choices.items()]
+        return encoded.select(*(col(name) for name in encoded.columns if name not in self.indicators), *categories)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The category values of the rows that a strict encoder would refuse, with their row counts."""
-        spark = rows.sparkSession
-        if not self.vocabulary:
-            return local_frame(spark, [], "column_name string, category string, n_rows bigint")
         values = [(column, value) for column, values in self.vocabulary.items() for value in values]
-        known = local_frame(spark, values, "column_name string, category string")
-        return unseen_values(rows, known, list(self.vocabulary))
+        known = local_frame(rows.sparkSession, values, "column_name string, category string")
+        return unseen_values(category_counts(rows, list(self.vocabulary)), known)
 
 
 def _value_order(row: Row, roles: ColumnRoles) -> tuple:

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, LABEL, ROW_ID, ColumnRoles
+from holdfast.functions.names import aliased, col
 from holdfast.functions.numbers import finite
 from holdfast.functions.scores import label_value
-from holdfast.functions.sql import exprs, one_row_each, quoted
 from holdfast.sources.tables import local_frame
 
 
 def label_counts(export: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
     """One row per target value as written: the label it maps to, its rows, their share, and the first of them."""
-    target = quoted(roles.target)
-    n_all = export.count()
-    counts = export.groupBy(target).agg(*exprs("count(1) AS n_rows", f"min({ROW_ID}) AS first_row_id"))
-    return counts.selectExpr(
-        target, f"{label_value(target)} AS {LABEL}", "n_rows", f"n_rows / {n_all} AS row_share", "first_row_id"
+    return export.groupBy(col(roles.target), label_value(roles.target).alias(LABEL)).agg(
+        F.count("*").alias("n_rows"),
+        (F.count("*") / export.count()).alias("row_share"),
+        F.min(ROW_ID).alias("first_row_id"),
     )
 
 
@@ -24,19 +23,23 @@ def profile_columns(export: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> D
     """One row per column: its role, its missing and blank values, and its exact number of different values."""
     # Adding 0 turns -0.0 into 0.0, so that the two give the same text.
     texts = {
-        column: f"string({finite(quoted(column))} + 0D)" if kind == "double" else f"string({quoted(column)})"
-        for column, kind in export.dtypes
-        if column != ROW_ID
+        name: (finite(name) + 0.0 if kind == "double" else col(name)).cast("string")
+        for name, kind in export.dtypes
+        if name != ROW_ID
     }
-    values = export.selectExpr(one_row_each(texts, "column_name", "value")).groupBy("column_name", "value").count()
-    profile = values.groupBy("column_name").agg(
-        *exprs(
-            "sum(count) AS n_rows",
-            "sum(count) FILTER (WHERE value IS NULL) AS n_missing",
-            "sum(count) FILTER (WHERE trim(value) = '') AS n_blank",
-            "count(value) AS n_distinct",
+    value, count = F.col("value"), F.col("count")
+    per_column = (
+        export.unpivot([], aliased(texts), "column_name", "value")
+        .groupBy("column_name", value)
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum(count).alias("n_rows"),
+            F.sum(F.when(value.isNull(), count)).alias("n_missing"),
+            F.sum(F.when(F.trim(value) == "", count)).alias("n_blank"),
+            F.count(value).alias("n_distinct"),
         )
     )
-    named_roles = [(column, roles.role_of(column)) for column in texts]
+    named_roles = [(name, roles.role_of(name)) for name in texts]
     columns = local_frame(export.sparkSession, named_roles, "column_name string, column_role string")
-    return columns.join(F.broadcast(profile), "column_name", "left").fillna(0)
+    return columns.join(F.broadcast(per_column), "column_name", "left").fillna(0)

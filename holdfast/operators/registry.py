@@ -1,56 +1,66 @@
 """Model versions, their aliases, and the endpoints that serve them. Names always match exactly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import ROW_ID
-from holdfast.functions.sql import exprs, literal
+from holdfast.functions.numbers import exceeds
 from holdfast.operators.joins import lookup
-from holdfast.operators.metrics import AUC_THRESHOLD, evaluate_scores, usable_scores, with_verdict
-from holdfast.operators.ordering import with_rank
+from holdfast.operators.metrics import AUC_THRESHOLD, evaluate_scores, usable_scores
+from holdfast.operators.ordering import with_running_totals
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per model name: ``version_no``, ``model_id`` and ``run_id`` of its highest version."""
-    latest = versions.groupBy("model_name").agg(F.expr("max(struct(version_no, model_id, run_id)) AS latest"))
-    return latest.select("model_name", "latest.*")
+    latest = F.max(F.struct("version_no", "model_id", "run_id")).alias("latest")
+    return versions.groupBy("model_name").agg(latest).select("model_name", "latest.*")
+
+
+def scores_of_versions(holdout_scores: DataFrame, versions: DataFrame) -> DataFrame:
+    """The held-out rows of the runs that the versions came from."""
+    return lookup(holdout_scores, versions.select("run_id").distinct(), "run_id", spread_by=ROW_ID, how="inner")
 
 
 def number_new_versions(approved_runs: DataFrame, versions: DataFrame) -> DataFrame:
-    """The runs that no version comes from yet, each with the next free ``model_id`` and ``version_no``.
+    """The runs that no version comes from yet, each with the next free ``version_no`` of its model.
 
-    A model's new versions follow its highest one, in the order in which the runs were submitted.
+    A model's new versions follow its highest one, in the order in which the runs were submitted. The number is a
+    running total, in which a leading row stands for the versions so far and each run counts one.
     """
-    new_runs = approved_runs.join(versions.select("run_id"), "run_id", "left_anti")
-    ranked = with_rank(new_runs, [], ["model_name", "submitted_at", "run_id"])
-    (highest_id,) = versions.selectExpr("coalesce(max(model_id), 0)").first()
-    offsets = (
-        ranked.groupBy("model_name")
-        .agg(F.expr("min(place) AS first_place"))
-        .join(latest_versions(versions), "model_name", "left")
-        .selectExpr("model_name", "coalesce(version_no, 0) + 1 - first_place AS version_offset")
-    )
-    return lookup(ranked, offsets, "model_name", spread_by="run_id").selectExpr(
-        *approved_runs.columns, f"place + {highest_id} AS model_id", "int(place + version_offset) AS version_no"
+    new_runs = approved_runs.join(versions.select("run_id"), "run_id", "left_anti").withColumn("versions", F.lit(1))
+    so_far = versions.groupBy("model_name").agg(F.max("version_no").alias("versions"))
+    order = [F.asc_nulls_first("submitted_at"), "run_id"]
+    return (
+        with_running_totals(new_runs.unionByName(so_far, allowMissingColumns=True), ["model_name"], order, ["versions"])
+        .where(F.isnotnull("run_id"))
+        .select(*approved_runs.columns, F.col("versions_through").cast("int").alias("version_no"))
     )
 
 
 def champions(versions: DataFrame, holdout_scores: DataFrame, threshold: float = AUC_THRESHOLD) -> DataFrame:
     """Per model name: its latest version, and the highest version whose run passes the AUC gate."""
-    of_versions = lookup(holdout_scores, versions.select("run_id").distinct(), "run_id", ROW_ID, "inner")
-    aucs = evaluate_scores(usable_scores(of_versions), ["run_id"]).select("run_id", "auc")
-    champion = "struct(version_no AS champion_version, model_id AS champion_model_id, auc, version_labels.data_version)"
+    metrics = evaluate_scores(usable_scores(scores_of_versions(holdout_scores, versions)), ["run_id"])
+    candidate = F.struct(
+        F.col("version_no").alias("champion_version"),
+        F.col("model_id").alias("champion_model_id"),
+        "auc",
+        "version_labels.data_version",
+    )
     return (
-        with_verdict(versions.drop("auc").join(aucs, "run_id", "left"), threshold)
+        versions.drop("auc")
+        .join(metrics.select("run_id", "auc"), "run_id", "left")
         .groupBy("model_name")
-        .agg(*exprs("max(version_no) AS latest_version", f"max({champion}) FILTER (WHERE approved) AS champion"))
+        .agg(
+            F.max("version_no").alias("latest_version"),
+            F.max(F.when(exceeds("auc", threshold), candidate)).alias("champion"),
+        )
         .select("model_name", "latest_version", "champion.*")
     )
 
 
 def endpoint_named(endpoints: DataFrame, name: str) -> DataFrame:
     """The endpoint that a lookup by name finds, the one with the lowest id; no row if there is none."""
-    return endpoints.where(f"endpoint_name = {literal(name)}").orderBy("endpoint_id").limit(1)
+    return endpoints.where(F.col("endpoint_name") == name).orderBy("endpoint_id").limit(1)
 
 
 def plan_deployments(endpoints: DataFrame, versions: DataFrame) -> DataFrame:
@@ -59,13 +69,15 @@ def plan_deployments(endpoints: DataFrame, versions: DataFrame) -> DataFrame:
     An endpoint that serves a model is ``kept``. An empty one is ``deployed`` its model's latest version, or left
     with ``no_model``. ``found_by_name`` marks the endpoints that ``endpoint_named`` finds.
     """
-    latest = latest_versions(versions).selectExpr("model_name", "model_id AS latest_id")
-    planned = endpoints.join(latest, "model_name", "left").selectExpr(
+    latest = latest_versions(versions).select("model_name", F.col("model_id").alias("latest_id"))
+    is_registered = F.isnotnull("latest_id")
+    action = F.when(F.isnotnull("deployed_model_id"), "kept").when(is_registered, "deployed").otherwise("no_model")
+    first_of_name = F.min("endpoint_id").over(Window.partitionBy("endpoint_name"))
+    planned = endpoints.join(latest, "model_name", "left").select(
         *endpoints.columns,
-        """CASE WHEN deployed_model_id IS NOT NULL THEN 'kept'
-                WHEN latest_id IS NOT NULL THEN 'deployed' ELSE 'no_model' END AS action""",
-        "coalesce(deployed_model_id, latest_id) AS model_id",
-        "latest_id IS NOT NULL AS is_registered",
-        "endpoint_id = min(endpoint_id) OVER (PARTITION BY endpoint_name) AS found_by_name",
+        action.alias("action"),
+        F.coalesce("deployed_model_id", "latest_id").alias("model_id"),
+        is_registered.alias("is_registered"),
+        (F.col("endpoint_id") == first_of_name).alias("found_by_name"),
     )
     return planned.join(versions.select("model_id", "version_no"), "model_id", "left")

@@ -1,9 +1,9 @@
 """Raw scoring calls: JSON bodies of the form ``{"instances": [[tenure, monthly, total, indicators...], ...]}``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.json_text import number_matrix, object_member
-from holdfast.functions.sql import exprs
 from holdfast.functions.times import utc_date
 from holdfast.operators.batching import BATCH_SIZE
 
@@ -16,47 +16,50 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     The status is the first fault that applies: bad_json, no_instances, too_many, bad_value, bad_width.
     """
-    opened = requests.distinct().selectExpr("*", f"{object_member('body', 'instances')} AS request")
-    read = opened.selectExpr("*", f"{number_matrix('request.instances')} AS matrix")
-    counted = read.selectExpr(
-        "*",
-        """CASE WHEN matrix IS NOT NULL THEN size(matrix)
-                WHEN startswith(request.instances, '[') THEN json_array_length(request.instances)
-                ELSE 0 END AS n_instances""",
+    member, matrix = F.col("request.instances"), F.col("matrix")
+    n_instances = (
+        F.when(matrix.isNotNull(), F.size(matrix))
+        .when(member.startswith("["), F.json_array_length(member))
+        .otherwise(0)
     )
-    return counted.selectExpr(
-        *requests.columns,
-        f"{utc_date('received_at')} AS request_date",
-        "n_instances",
-        f"""CASE WHEN request IS NULL THEN 'bad_json'
-                 WHEN n_instances = 0 THEN 'no_instances'
-                 WHEN n_instances > {BATCH_SIZE} THEN 'too_many'
-                 WHEN matrix IS NULL THEN 'bad_value'
-                 WHEN exists(matrix, v -> size(v) != size(matrix[0]) OR size(v) < {len(SCALED_COLUMNS)})
-                     THEN 'bad_width'
-                 ELSE 'ok' END AS status""",
-        "CASE WHEN status = 'ok' THEN matrix END AS vectors",
+    width = F.size(matrix[0])
+    status = (
+        F.when(F.isnull("request"), "bad_json")
+        .when(F.col("n_instances") == 0, "no_instances")
+        .when(F.col("n_instances") > BATCH_SIZE, "too_many")
+        .when(matrix.isNull(), "bad_value")
+        .when((width < len(SCALED_COLUMNS)) | F.exists(matrix, lambda vector: F.size(vector) != width), "bad_width")
+        .otherwise("ok")
+    )
+    return (
+        requests.distinct()
+        .withColumns({"request_date": utc_date("received_at"), "request": object_member("body", "instances")})
+        .withColumn("matrix", number_matrix(member))
+        .withColumn("n_instances", n_instances)
+        .withColumn("status", status)
+        .withColumn("vectors", F.when(F.col("status") == "ok", matrix))
+        .drop("request", "matrix")
     )
 
 
 def instances(parsed: DataFrame) -> DataFrame:
     """One row per vector of the valid requests, with its leading elements named."""
     # Exploding an expression keeps Spark from deriving a filter on it, which would parse each body again.
-    vectors = parsed.selectExpr(
-        "request_id", "endpoint_id", "received_at", "request_date", "posexplode(coalesce(vectors, array())) AS (place, v)"
-    )
-    return vectors.selectExpr(
+    vectors = parsed.select("*", F.posexplode(F.coalesce("vectors", F.array())).alias("place", "vector"))
+    vector = F.col("vector")
+    return vectors.select(
         "request_id",
-        "place + 1 AS instance_no",
+        (F.col("place") + 1).alias("instance_no"),
         "endpoint_id",
         "received_at",
-        *(f"v[{place}] AS {column}" for place, column in enumerate(SCALED_COLUMNS)),
-        f"slice(v, {len(SCALED_COLUMNS) + 1}, size(v)) AS indicators",
+        *(vector[place].alias(name) for place, name in enumerate(SCALED_COLUMNS)),
+        F.slice(vector, len(SCALED_COLUMNS) + 1, F.size(vector)).alias("indicators"),
         "request_date",
     )
 
 
 def status_counts(parsed: DataFrame) -> DataFrame:
     """Requests and instances per endpoint, date and status."""
-    counts = exprs("count(1) AS n_requests", "sum(n_instances) AS n_instances")
-    return parsed.groupBy("endpoint_id", "request_date", "status").agg(*counts)
+    return parsed.groupBy("endpoint_id", "request_date", "status").agg(
+        F.count("*").alias("n_requests"), F.sum("n_instances").alias("n_instances")
+    )

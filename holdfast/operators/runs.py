@@ -2,83 +2,79 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import decimal_value, or_default, rounded
-from holdfast.functions.scores import LOGGED_METRICS
-from holdfast.functions.sql import exprs, literal, one_row_each
-from holdfast.functions.times import utc_stamp
-from holdfast.operators.metrics import AUC_THRESHOLD, confusion_counts, evaluate_scores, usable_scores, with_verdict
+from holdfast.functions.times import seconds_between, utc_stamp
+from holdfast.operators.metrics import AUC_THRESHOLD, confusion_table, evaluate_scores, usable_scores, with_verdict
 
 RUN_NAME_PREFIX = "churn-run-"
 STEPS = ("prepare", "train", "evaluate")
-IS_STATE_CHANGE = "kind IN ('started', 'ended', 'failed', 'cached')"
+STATES = ("started", "ended", "failed", "cached")
 ENTRY = ["run_id", "entry_kind", "entry_name"]
 
+# The metrics that a training run logs: their names in the run log, and their columns in a confusion table.
+LOGGED_METRICS = {"accuracy": "accuracy", "precision": "precision_score", "recall": "recall", "f1_score": "f1"}
+
 
 def gate_runs(runs: DataFrame, holdout_scores: DataFrame, default_threshold: float = AUC_THRESHOLD) -> DataFrame:
     """Every run with its ``n_rows``, ``auc``, ``f1``, ``threshold`` and whether it is ``approved``."""
     metrics = evaluate_scores(usable_scores(holdout_scores), ["run_id"]).select("run_id", "n_rows", "auc", "f1")
     judged = runs.join(metrics, "run_id", "left").fillna(0, ["n_rows", "f1"])
-    return with_verdict(judged.selectExpr("*", f"{or_default('auc_threshold', default_threshold)} AS threshold"), "threshold")
-
-
-def step_states(events: DataFrame) -> DataFrame:
-    """Per run and step: its state, attempts and duration, from events without copies. Works on streams."""
-    steps = (
-        events.where(IS_STATE_CHANGE)
-        .groupBy("run_id", "step_name")
-        .agg(
-            *exprs(
-                "max(struct(logged_at, event_id, kind)) AS latest",
-                "max(if(kind = 'started', logged_at, NULL)) AS started_at",
-                "count_if(kind = 'started') AS n_attempts",
-            )
-        )
-    )
-    seconds = "(unix_micros(latest.logged_at) - unix_micros(started_at)) div 1000000"
-    return steps.selectExpr(
-        "run_id",
-        "step_name",
-        "latest.kind AS step_state",
-        "latest.logged_at AS changed_at",
-        "n_attempts",
-        f"CASE WHEN latest.kind IN ('ended', 'failed') THEN {seconds} END AS duration_seconds",
+    return with_verdict(judged, or_default("auc_threshold", default_threshold))
+
+
+def state_changes(events: DataFrame) -> DataFrame:
+    """The events that change a step's state, without their messages. Copies are still among them."""
+    return events.where(F.col("kind").isin(*STATES)).select("event_id", "run_id", "logged_at", "step_name", "kind")
+
+
+def step_states(changes: DataFrame) -> DataFrame:
+    """Per run and step: its state, attempts and duration, from state changes without copies. Works on streams."""
+    is_start = F.col("kind") == "started"
+    steps = changes.groupBy("run_id", "step_name").agg(
+        _latest("kind").alias("step_state"),
+        F.max("logged_at").alias("changed_at"),
+        F.count_if(is_start).alias("n_attempts"),
+        F.max(F.when(is_start, F.col("logged_at"))).alias("started_at"),
     )
+    duration = F.when(F.col("step_state").isin("ended", "failed"), seconds_between("started_at", "changed_at"))
+    return steps.withColumn("duration_seconds", duration).drop("started_at")
 
 
 def run_states(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Per run: its name, whether that clashes, its status, the step a restart would begin with, and its failures."""
-    states = [
-        f"max(struct(logged_at, event_id, kind)) FILTER (WHERE step_name = '{step}') AS {step}_step" for step in STEPS
-    ]
-    progress = (
-        events.where(IS_STATE_CHANGE)
-        .select("event_id", "run_id", "logged_at", "step_name", "kind")
-        .distinct()
-        .groupBy("run_id")
-        .agg(*exprs(*states, "count_if(kind = 'failed') AS n_failures"))
+    states = [_latest("kind", F.col("step_name") == step).alias(step) for step in STEPS]
+    n_failures = F.count_if(F.col("kind") == "failed").alias("n_failures")
+    progress = state_changes(events).distinct().groupBy("run_id").agg(*states, n_failures)
+
+    named = runs.select("run_id", F.concat(F.lit(RUN_NAME_PREFIX), utc_stamp("submitted_at")).alias("run_name"))
+    # Many runs can share a name, so those with a name of their own are found and joined by run instead.
+    sole_owners = (
+        named.groupBy("run_name")
+        .agg(F.min("run_id").alias("run_id"), (F.count("*") == 1).alias("owns_name"))
+        .where("owns_name")
+        .drop("run_name")
     )
-    named = runs.selectExpr("run_id", f"concat('{RUN_NAME_PREFIX}', {utc_stamp('submitted_at')}) AS run_name")
-    # Many runs can share a name, so the few with a name of their own are found and joined by run instead.
-    sole_owners = named.groupBy("run_name").agg(*exprs("min(run_id) AS run_id", "count(1) AS n")).where("n = 1")
-    unfinished = " ".join(
-        f"WHEN ({step}_step.kind IN ('ended', 'cached')) IS NOT TRUE THEN struct('{step}' AS step, {step}_step.kind)"
-        for step in STEPS
+
+    resume = F.coalesce(*map(_if_unfinished, STEPS))
+    status = (
+        F.when(resume.isNull(), "succeeded")
+        .when(resume["state"] == "failed", "failed")
+        .when(resume["state"] == "started", "open")
+        .otherwise("waiting")
     )
     return (
-        named.join(sole_owners.select("run_id", "n"), "run_id", "left")
+        named.join(sole_owners, "run_id", "left")
         .join(progress, "run_id", "left")
-        .selectExpr("*", f"CASE {unfinished} END AS resume")
-        .selectExpr(
+        .select(
             "run_id",
             "run_name",
-            "n IS NULL AS name_clash",
-            """CASE WHEN resume IS NULL THEN 'succeeded' WHEN resume.kind = 'failed' THEN 'failed'
-                    WHEN resume.kind = 'started' THEN 'open' ELSE 'waiting' END AS status""",
-            "resume.step AS resume_step",
-            "coalesce(n_failures, 0) AS n_failures",
+            F.isnull("owns_name").alias("name_clash"),
+            status.alias("status"),
+            resume["step"].alias("resume_step"),
+            F.zeroifnull("n_failures").alias("n_failures"),
         )
     )
 
@@ -86,15 +82,16 @@ def run_states(runs: DataFrame, events: DataFrame) -> DataFrame:
 def experiment_entries(events: DataFrame, holdout_scores: DataFrame) -> DataFrame:
     """Each run's latest parameters and its test metrics, one row per entry."""
     params = (
-        events.where("kind = 'param' AND entry_name IS NOT NULL")
-        .groupBy("run_id", "entry_name")
-        .agg(F.expr("max(struct(logged_at, event_id, entry_value)).entry_value AS text_value"))
-        .selectExpr(
-            "run_id", "'param' AS entry_kind", "entry_name", "text_value", f"{decimal_value('text_value')} AS number_value"
-        )
+        events.where((F.col("kind") == "param") & F.isnotnull("entry_name"))
+        .groupBy("run_id", F.col("kind").alias("entry_kind"), "entry_name")
+        .agg(_latest("entry_value").alias("text_value"))
+        .withColumn("number_value", decimal_value("text_value"))
     )
-    metrics = confusion_counts(usable_scores(holdout_scores), ["run_id"]).selectExpr(
-        "run_id", "'metric' AS entry_kind", one_row_each(LOGGED_METRICS, "entry_name", "number_value")
+    logged = [F.col(metric).alias(name) for name, metric in LOGGED_METRICS.items()]
+    metrics = (
+        confusion_table(usable_scores(holdout_scores), ["run_id"])
+        .unpivot("run_id", logged, "entry_name", "number_value")
+        .withColumn("entry_kind", F.lit("metric"))
     )
     return params.unionByName(metrics, allowMissingColumns=True)
 
@@ -102,18 +99,29 @@ def experiment_entries(events: DataFrame, holdout_scores: DataFrame) -> DataFram
 def leaderboard(
     runs: DataFrame, holdout_scores: DataFrame, events: DataFrame, params: Sequence[str], top: int
 ) -> DataFrame:
-    """The ``top`` runs by AUC of each model and experiment, with the latest logged value of each parameter."""
-    rank = f"row_number() OVER (PARTITION BY model_name, experiment ORDER BY {rounded('auc')} DESC, run_id)"
+    """The ``top`` runs by AUC of each model and experiment, with the latest logged value of each parameter.
+
+    Spark applies the limit within each task before the shuffle, so no experiment is sorted whole.
+    """
+    best_first = Window.partitionBy("model_name", "experiment").orderBy(rounded("auc").desc(), "run_id")
     best = (
         gate_runs(runs, holdout_scores)
-        .where("auc IS NOT NULL")
-        .selectExpr("model_name", "experiment", f"{rank} AS run_rank", "run_id", "auc")
-        .where(f"run_rank <= {top}")
+        .where(F.isnotnull("auc"))
+        .select("model_name", "experiment", F.row_number().over(best_first).alias("run_rank"), "run_id", "auc")
+        .where(F.col("run_rank") <= top)
     )
-    latest = [
-        f"max(struct(logged_at, event_id, entry_value)) FILTER (WHERE entry_name = {literal(name)}) AS {name}"
-        for name in params
-    ]
-    logged = events.where("kind = 'param'").groupBy("run_id").agg(*exprs(*latest))
-    values = [f"{name}.entry_value AS {name}" for name in params]
-    return best.join(logged, "run_id", "left").selectExpr(*best.columns, *values)
+    values = [_latest("entry_value", F.col("entry_name") == name).alias(name) for name in params]
+    logged = events.where(F.col("kind") == "param").groupBy("run_id").agg(*values)
+    return best.join(logged, "run_id", "left").select(*best.columns, *params)
+
+
+def _latest(column: str, among: Column | None = None) -> Column:
+    """An aggregate: the column's value, null included, in the latest event, or the latest that meets a condition."""
+    event = F.struct("logged_at", "event_id", column)
+    return F.max(event if among is None else F.when(among, event))[column]
+
+
+def _if_unfinished(step: str) -> Column:
+    state = F.col(step)
+    is_unfinished = state.isNull() | state.isin("started", "failed")
+    return F.when(is_unfinished, F.struct(F.lit(step).alias("step"), state.alias("state")))

@@ -8,23 +8,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.sql import exprs, literal, quoted
+from holdfast.functions.names import col
+from holdfast.functions.numbers import moments
 
 
 def column_moments(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per group and column, from one pass: count, mean, deviation, and the divisor for scaling."""
-    moments = ", ".join(
-        f"struct({literal(column)} AS feature, count({quoted(column)}) AS n_values, "
-        f"avg({quoted(column)}) AS mean_value, stddev_pop({quoted(column)}) AS deviation)"
-        for column in columns
-    )
+    per_column = F.array(*(F.struct(F.lit(name).alias("feature"), *moments(name)) for name in columns))
+    deviation = F.col("deviation")
     return (
         rows.groupBy(*keys)
-        .agg(*exprs(f"array({moments}) AS moments"))
-        .selectExpr(*keys, "inline(moments)")
-        .selectExpr("*", "coalesce(nullif(deviation, 0D), 1D) AS divisor")
+        .agg(per_column.alias("moments"))
+        .select(*keys, F.inline("moments"))
+        .withColumn("divisor", F.when(deviation > 0, deviation).otherwise(1.0))
     )
 
 
@@ -36,8 +35,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
-        moments = column_moments(rows, columns).collect()
-        return cls({row.feature: (row.mean_value, row.divisor) for row in moments})
+        return cls({row.feature: (row.mean_value, row.divisor) for row in column_moments(rows, columns).collect()})
 
     @classmethod
     def fit_each(cls, rows: DataFrame, columns: Sequence[str], group: str, n_groups: int) -> list[Scaler]:
@@ -47,7 +45,7 @@ class Scaler:
             statistics[row[group]][row.feature] = (row.mean_value, row.divisor)
         return [cls(fitted) for fitted in statistics]
 
-    def scaled(self, column: str) -> str:
-        """The SQL expression that standardises a clean numeric column."""
-        mean, divisor = self.statistics[column]
-        return f"({quoted(column)} - double({literal(mean)})) / {literal(divisor)}"
+    def scaled(self, name: str) -> Column:
+        """The standardised value of a clean numeric column."""
+        mean, divisor = self.statistics[name]
+        return (col(name) - F.lit(mean)) / divisor

@@ -5,29 +5,33 @@ The rows are never sorted or shuffled: a few counting passes find the draw at wh
 is then a comparison on each row.
 """
 
+from __future__ import annotations
+
 import math
-from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, LABEL, ROW_ID, ColumnRoles
 from holdfast.errors import DataError
+from holdfast.functions.names import col
+from holdfast.functions.numbers import int_div
 from holdfast.functions.scores import label_value
-from holdfast.functions.sql import exprs, literal, quoted
 
 TEST_FRACTION = 0.2
 SEED = 42
 MIN_ROWS = 2
 
 # Each counting pass tells apart this many more bits of the draws, until few enough are left to list them.
-_BITS_PER_PASS = 10
-_LISTABLE_DRAWS = 4096
+BITS_PER_PASS = 10
+LISTABLE_DRAWS = 4096
 
 
 class LabelCounts(NamedTuple):
@@ -40,67 +44,68 @@ class LabelCounts(NamedTuple):
     def total(self) -> int:
         return self.negatives + self.positives
 
-    def without(self, part: "LabelCounts") -> "LabelCounts":
+    def without(self, part: LabelCounts) -> LabelCounts:
         return LabelCounts(self.negatives - part.negatives, self.positives - part.positives)
 
-    def share(self, fraction: float) -> "LabelCounts":
+    def share(self, fraction: float) -> LabelCounts:
         """``ceil(fraction * total)`` rows, divided between the labels in proportion; label 1 wins a half."""
         size = math.ceil(Fraction(str(fraction)) * self.total)
         positives = (2 * self.positives * size + self.total) // (2 * self.total) if size else 0
         return LabelCounts(size - positives, positives)
 
 
+# The size of each part of a split by its name, and a rule that gives these sizes for the rows at hand.
 Parts = dict[str, LabelCounts]
-Plan = Callable[[LabelCounts], Parts]
+Quotas = Callable[[LabelCounts], Parts]
 
 
-def train_test(test_fraction: float = TEST_FRACTION) -> Plan:
-    def plan(counts: LabelCounts) -> Parts:
+def train_test(test_fraction: float = TEST_FRACTION) -> Quotas:
+    def quotas(counts: LabelCounts) -> Parts:
         test = counts.share(test_fraction)
         return {"test": test, "train": counts.without(test)}
 
-    return plan
+    return quotas
 
 
-def train_valid_test(fraction: float = TEST_FRACTION) -> Plan:
+def train_valid_test(fraction: float = TEST_FRACTION) -> Quotas:
     """Set aside the test rows, then the same fraction of the others for validation."""
 
-    def plan(counts: LabelCounts) -> Parts:
+    def quotas(counts: LabelCounts) -> Parts:
         test = counts.share(fraction)
         valid = counts.without(test).share(fraction)
         return {"test": test, "valid": valid, "train": counts.without(test).without(valid)}
 
-    return plan
+    return quotas
 
 
-def folds(n_folds: int) -> Plan:
+def folds(n_folds: int) -> Quotas:
     """Parts named "1", "2", ... whose sizes differ by at most one within each label."""
 
-    def plan(counts: LabelCounts) -> Parts:
+    def quotas(counts: LabelCounts) -> Parts:
         return {str(fold + 1): LabelCounts(*((n + fold) // n_folds for n in counts)) for fold in range(n_folds)}
 
-    return plan
+    return quotas
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Split:
-    """``part`` is a SQL expression that names a row's part; ``sizes`` holds the parts' sizes for each group."""
+    """``part`` names a row's part; ``sizes`` holds the parts' sizes for each group."""
 
-    part: str
-    sizes: dict[int, Parts]
+    part: Column
+    sizes: list[Parts]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.part} AS split_name")
+        return rows.withColumn("split_name", self.part)
 
     def select(self, rows: DataFrame, part: str) -> DataFrame:
-        return rows.where(f"{self.part} = {literal(part)}")
+        return rows.where(self.part == part)
 
-    def n_rows(self, part: str, group: int = 0) -> int:
-        return self.sizes[group][part].total
+    def n_rows(self, part: str) -> int:
+        return sum(parts[part].total for parts in self.sizes)
 
     def require_feasible(self) -> None:
         """Stop if a label or a part has too few rows to learn from or to measure on."""
-        for parts in self.sizes.values():
+        for parts in self.sizes:
             sizes = {f"label {label}": sum(counts[label] for counts in parts.values()) for label in (0, 1)}
             sizes |= {f"the {name} set": counts.total for name, counts in parts.items()}
             short = [f"{name} has {size}" for name, size in sizes.items() if size < MIN_ROWS]
@@ -110,97 +115,104 @@ class Split:
 
 def stratify(
     rows: DataFrame,
-    plan: Plan,
+    quotas: Quotas,
     seed: int = SEED,
-    label: str = LABEL,
     key: Sequence[str] = (ROW_ID,),
-    group: str = "0",
+    group: str | None = None,
     n_groups: int = 1,
 ) -> Split:
-    """Divide rows with a 0/1 label into the parts of a plan.
+    """Divide rows with a 0/1 label into parts of the sizes that the quotas give.
 
-    ``key`` identifies a row among those of its group and label. ``group`` is an expression that numbers from 0
-    the ``n_groups`` sets of rows that are split each on its own.
+    ``key`` identifies a row among those of its group and label. The column ``group`` numbers from 0 the
+    ``n_groups`` sets of rows that are split each on its own.
     """
-    stratum = f"(2 * {group} + {label})"
-    draw = f"xxhash64({seed}, {', '.join(key)})"
-    draws = rows.selectExpr(f"{stratum} AS stratum", f"{draw} AS draw")
-
-    shift = 64 - _BITS_PER_PASS
-    buckets = _count_by_prefix(draws, shift)
-    sizes = {
-        number: plan(LabelCounts(*(sum(buckets[2 * number + value].values()) for value in (0, 1))))
-        for number in range(n_groups)
-    }
-    *leading_parts, last_part = sizes[0]
-    ends = {}
-    for number, parts in sizes.items():
-        for value in (0, 1):
-            places = accumulate(parts[part][value] for part in leading_parts)
-            ends |= {(part, 2 * number + value): place for part, place in zip(leading_parts, places) if place}
-    last_draws = _draws_at(draws, buckets, shift, ends)
+    stratum = 2 * F.col(group) + F.col(LABEL) if group else F.col(LABEL)
+    draw = F.xxhash64(F.lit(seed), *key)
+    draws = rows.select(stratum.alias("stratum"), draw.alias("draw"))
 
-    branches = [
-        f"WHEN {stratum} = {number} AND {draw} <= {last_draw}L THEN {literal(part)}"
-        for (part, number), last_draw in last_draws.items()
-    ]
-    return Split(f"CASE {' '.join(branches)} ELSE {literal(last_part)} END" if branches else literal(last_part), sizes)
+    buckets = _count_buckets(draws, 64 - BITS_PER_PASS)
+    totals = [sum(bucket.size for bucket in buckets[number]) for number in range(2 * n_groups)]
+    sizes = [quotas(LabelCounts(*totals[2 * number : 2 * number + 2])) for number in range(n_groups)]
 
-
-def split_plan_by(
+    *leading_parts, last_part = sizes[0]
+    searches = {}
+    for number in range(2 * n_groups):
+        place = 0
+        for name in leading_parts:
+            place += sizes[number // 2][name][number % 2]
+            if place:
+                searches[name, number] = _Search(number, place).narrowed(buckets)
+    last_draws = _find_draws(draws, searches)
+
+    part = F.lit(last_part)
+    for name in reversed(leading_parts):
+        ends = F.lit([last_draws.get((name, number)) for number in range(2 * n_groups)])
+        part = F.when(draw <= F.get(ends, stratum), name).otherwise(part)
+    return Split(part, sizes)
+
+
+def quotas_by(
     export: DataFrame, column: str, test_fraction: float = TEST_FRACTION, roles: ColumnRoles = CUSTOMER_ROLES
 ) -> DataFrame:
     """For each value of a column: its label counts, whether it can be split on its own, and its test quotas."""
-    label = label_value(quoted(roles.target))
-    fraction = Fraction(str(test_fraction))
-    counts = export.groupBy(quoted(column)).agg(
-        *exprs(f"count_if({label} = 1) AS n_yes", f"count_if({label} = 0) AS n_no", f"count_if({label} IS NULL) AS n_bad")
+    label, fraction = label_value(roles.target), Fraction(str(test_fraction))
+    counts = export.groupBy(col(column)).agg(
+        F.count_if(label == 1).alias("n_yes"),
+        F.count_if(label == 0).alias("n_no"),
+        F.count_if(label.isNull()).alias("n_bad"),
     )
-    # Decimals, because the product of two counts can overflow a bigint.
-    return counts.selectExpr(
-        "*",
-        "n_yes + n_no AS n",
-        f"(n * {fraction.numerator} + {fraction.denominator - 1}) div {fraction.denominator} AS n_test",
-        f"least(n_yes, n_no, n_test, n - n_test) >= {MIN_ROWS} AS feasible",
-        "CASE WHEN feasible THEN (2 * CAST(n_yes AS DECIMAL(19)) * n_test + n) div (2 * n) END AS test_yes",
-        "n_test - test_yes AS test_no",
-    ).drop("n", "n_test")
-
-
-def _count_by_prefix(draws: DataFrame, shift: int) -> dict[int, dict[int, int]]:
-    """Per stratum, the number of draws that start with each prefix, in ascending order of the prefixes."""
-    counts = draws.groupBy(*exprs("stratum", f"shiftright(draw, {shift})")).count()
-    buckets = defaultdict(dict)
-    for stratum, prefix, count in sorted(counts.collect()):
-        buckets[stratum][prefix] = count
+    n_yes, n_no = F.col("n_yes"), F.col("n_no")
+    n_rows = n_yes + n_no
+    n_test = int_div(n_rows * fraction.numerator + (fraction.denominator - 1), fraction.denominator)
+    feasible = F.least(n_yes, n_no, n_test, n_rows - n_test) >= MIN_ROWS
+    # A decimal, because the product of two counts can overflow a bigint.
+    test_yes = F.when(feasible, int_div(2 * n_yes.cast("decimal(19)") * n_test + n_rows, 2 * n_rows))
+    return counts.withColumns({"feasible": feasible, "test_yes": test_yes, "test_no": n_test - test_yes})
+
+
+class _Bucket(NamedTuple):
+    """The number of a stratum's draws from ``low`` to ``high``."""
+
+    low: int
+    high: int
+    size: int
+
+
+class _Search(NamedTuple):
+    """The draw that is looked for is at this place, counted from 1, among those of the bucket."""
+
+    stratum: int
+    place: int
+    bucket: _Bucket = _Bucket(-(2**63), 2**63 - 1, 0)
+
+    def narrowed(self, finer: Mapping[int, Sequence[_Bucket]]) -> _Search:
+        place = self.place
+        for bucket in finer[self.stratum]:
+            if self.bucket.low <= bucket.low <= self.bucket.high:
+                if place <= bucket.size:
+                    return _Search(self.stratum, place, bucket)
+                place -= bucket.size
+        raise DataError("The rows changed while they were being split")
+
+    def is_candidate(self) -> Column:
+        return (F.col("stratum") == self.stratum) & F.col("draw").between(self.bucket.low, self.bucket.high)
+
+
+def _count_buckets(draws: DataFrame, free_bits: int) -> dict[int, list[_Bucket]]:
+    """Per stratum and in ascending order, the buckets of draws that differ only in their last ``free_bits`` bits."""
+    buckets = defaultdict(list)
+    for stratum, prefix, size in sorted(draws.groupBy("stratum", F.shiftright("draw", free_bits)).count().collect()):
+        buckets[stratum].append(_Bucket(prefix << free_bits, ((prefix + 1) << free_bits) - 1, size))
     return buckets
 
 
-def _draws_at(
-    draws: DataFrame, buckets: dict[int, dict[int, int]], shift: int, places: dict[tuple[str, int], int]
-) -> dict[tuple[str, int], int]:
-    """The draw at each wanted place of its stratum, found by narrowing down its prefix pass by pass."""
-    prefixes = dict.fromkeys(places)
-    places = dict(places)
-    outer_shift = 64
-    while places:
-        largest = 0
-        for target, place in places.items():
-            inside = {
-                prefix: count
-                for prefix, count in buckets[target[1]].items()
-                if prefixes[target] in (None, prefix >> (outer_shift - shift))
-            }
-            through = list(accumulate(inside.values()))
-            index = bisect_left(through, place)
-            prefixes[target], count = list(inside.items())[index]
-            places[target] = place - (through[index] - count)
-            largest = max(largest, count)
-        if shift == 0:
-            break
-        wanted = " OR ".join(
-            f"stratum = {stratum} AND shiftright(draw, {shift}) = {prefix}L" for (_, stratum), prefix in prefixes.items()
-        )
-        outer_shift, shift = shift, 0 if largest <= _LISTABLE_DRAWS else max(shift - _BITS_PER_PASS, 0)
-        buckets = _count_by_prefix(draws.where(wanted), shift)
-    return prefixes
+def _find_draws(draws: DataFrame, searches: dict[tuple[str, int], _Search]) -> dict[tuple[str, int], int]:
+    """Narrow all searches together, one counting pass at a time, until each bucket is a single draw."""
+    free_bits = 64 - BITS_PER_PASS
+    while searches and free_bits:
+        can_list = all(search.bucket.size <= LISTABLE_DRAWS for search in searches.values())
+        free_bits = 0 if can_list else max(free_bits - BITS_PER_PASS, 0)
+        candidates = draws.where(reduce(or_, (search.is_candidate() for search in searches.values())))
+        buckets = _count_buckets(candidates, free_bits)
+        searches = {target: search.narrowed(buckets) for target, search in searches.items()}
+    return {target: search.bucket.low for target, search in searches.items()}

@@ -6,90 +6,98 @@ columns it needs and then takes the distinct ones, which Spark reduces before th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import finite, or_default, random_share
-from holdfast.functions.scores import is_failed, is_flagged, is_probability
-from holdfast.functions.sql import exprs, one_row_each, quoted
-from holdfast.functions.times import hour_number, more_than_an_hour_after, utc_date, utc_hour
+from holdfast.functions.names import ColumnOrName, col
+from holdfast.functions.numbers import clamped, finite, or_default, random_share
+from holdfast.functions.scores import is_flagged, is_probability
+from holdfast.functions.times import hour_number, hours_after, utc_date, utc_hour
 from holdfast.operators.joins import lookup
 
 DAY = ["endpoint_id", "served_date"]
-SERVED_DATE = f"{utc_date('served_at')} AS served_date"
-IS_LATE = more_than_an_hour_after("logged_at", "served_at")
-HAS_CUSTOMER_RISK = f"customer_id IS NOT NULL AND {is_probability('probability')}"
 
+# A prediction is late if it is logged more than this long after it was served.
+ON_TIME_HOURS = 1
+
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # Quantile estimates are off by at most 1 / QUANTILE_ACCURACY of a group's values.
 QUANTILE_ACCURACY = 1000
 # Distinct counts are exact up to 2 ** SKETCH_BITS customers, and have a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 
 
-def daily_predictions(traffic: DataFrame, *columns: str) -> DataFrame:
-    """Each prediction once, with its endpoint, UTC date and the given expressions."""
-    return traffic.selectExpr("prediction_id", "endpoint_id", SERVED_DATE, *columns).distinct()
+def served_date() -> Column:
+    return utc_date("served_at").alias("served_date")
+
+
+def is_late() -> Column:
+    return F.col("logged_at") > hours_after("served_at", ON_TIME_HOURS)
+
 
+def has_customer_risk() -> Column:
+    return F.isnotnull("customer_id") & is_probability()
 
-def sample(traffic: DataFrame, rate: str | float) -> DataFrame:
-    """Keep each prediction with the given chance (a column or a value). Its id alone decides, so copies agree."""
-    return traffic.where(f"{random_share('prediction_id', 'traffic sample')} < {rate}")
+
+def daily_predictions(traffic: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Each prediction once, with its endpoint, UTC date and the given columns."""
+    return traffic.select("prediction_id", "endpoint_id", served_date(), *map(col, columns)).distinct()
+
+
+def sample(traffic: DataFrame, rate: Column | float) -> DataFrame:
+    """Keep each prediction with the given chance. Its id alone decides, so copies and reruns agree."""
+    return traffic.where(random_share("prediction_id", "traffic sample") < rate)
 
 
 def sample_by_endpoint(traffic: DataFrame, endpoints: DataFrame, default_rate: float = 1.0) -> DataFrame:
     """Sample at each endpoint's own ``sample_rate``, which is added as a column. Copies are not removed."""
     rated = lookup(traffic, endpoints.select("endpoint_id", "sample_rate"), "endpoint_id", spread_by="prediction_id")
-    rate = f"least(greatest({or_default('sample_rate', default_rate)}, 0D), 1D) AS sample_rate"
-    return sample(rated.selectExpr(*map(quoted, traffic.columns), rate), "sample_rate")
+    rate = clamped(or_default("sample_rate", default_rate), 0.0, 1.0).alias("sample_rate")
+    return sample(rated.select(*map(col, traffic.columns), rate), F.col("sample_rate"))
 
 
 def hourly_summary(traffic: DataFrame) -> DataFrame:
     """Per endpoint and hour with traffic: volume, customers, failures, predicted churn and the silence before it."""
-    predictions = traffic.selectExpr(
+    predictions = traffic.select(
         "prediction_id",
         "endpoint_id",
-        f"{utc_hour('served_at')} AS hour_start",
+        utc_hour("served_at").alias("hour_start"),
         "customer_id",
-        f"if({is_failed('probability')}, NULL, probability) AS probability",
+        F.when(is_probability(), F.col("probability")).alias("probability"),
     ).distinct()
     hours = predictions.groupBy("endpoint_id", "hour_start").agg(
-        *exprs(
-            "count(1) AS n_rows",
-            "count(DISTINCT customer_id) AS n_customers",
-            "count_if(probability IS NULL) AS n_failed",
-            f"count_if({is_flagged('probability')}) AS n_flagged",
-            "avg(probability) AS mean_probability",
-        )
-    )
-    hour = hour_number("hour_start")
-    return hours.selectExpr(
-        "*", f"{hour} - lag({hour}) OVER (PARTITION BY endpoint_id ORDER BY hour_start) - 1 AS silent_hours"
+        F.count("*").alias("n_rows"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.count_if(F.isnull("probability")).alias("n_failed"),
+        F.count_if(is_flagged()).alias("n_flagged"),
+        F.avg("probability").alias("mean_probability"),
     )
+    hour, in_time = hour_number("hour_start"), Window.partitionBy("endpoint_id").orderBy("hour_start")
+    return hours.withColumn("silent_hours", hour - F.lag(hour).over(in_time) - 1)
 
 
 def daily_summary(payloads: DataFrame) -> DataFrame:
     """Per date and endpoint of a payload table: its rows, the late and the failed ones, and their time span."""
     return payloads.groupBy("served_date", "endpoint_id").agg(
-        *exprs(
-            "count(1) AS n_rows",
-            f"count_if({IS_LATE}) AS n_late",
-            f"count_if({is_failed('probability')}) AS n_failed",
-            "min(served_at) AS first_served",
-            "max(served_at) AS last_served",
-        )
+        F.count("*").alias("n_rows"),
+        F.count_if(is_late()).alias("n_late"),
+        F.count_if(~is_probability()).alias("n_failed"),
+        F.min("served_at").alias("first_served"),
+        F.max("served_at").alias("last_served"),
     )
 
 
 def daily_quantiles(traffic: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per endpoint, day and feature: the number of values and estimates of their 5th, 50th and 95th percentile."""
-    numbers = {feature: finite(quoted(feature)) for feature in features}
-    values = daily_predictions(traffic, *map(quoted, features)).selectExpr(*DAY, one_row_each(numbers, "feature", "value"))
-    quantiles = f"percentile_approx(value, array(0.05D, 0.5D, 0.95D), {QUANTILE_ACCURACY}) AS q"
+    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    named = [F.col("estimates")[place].alias(name) for place, name in enumerate(QUANTILES)]
     return (
-        values.where("value IS NOT NULL")
+        daily_predictions(traffic, *features)
+        .unpivot(DAY, [finite(feature).alias(feature) for feature in features], "feature", "value")
+        .where(F.isnotnull("value"))
         .groupBy(*DAY, "feature")
-        .agg(*exprs("count(1) AS n_values", quantiles))
-        .selectExpr(*DAY, "feature", "n_values", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
+        .agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
+        .select(*DAY, "feature", "n_values", *named)
     )
 
 
@@ -100,25 +108,23 @@ def daily_customers(traffic: DataFrame) -> DataFrame:
     repeated rows need no removing and only sketches are shuffled.
     """
     # Sketches ignore the empty text, so the ids are hashed first.
-    sketches = (
-        traffic.where("customer_id IS NOT NULL")
-        .selectExpr("endpoint_id", SERVED_DATE, "xxhash64(customer_id) AS customer")
-        .groupBy(*DAY)
-        .agg(F.expr(f"theta_sketch_agg(customer, {SKETCH_BITS}) AS sketch"))
-    )
-    to_date = f"theta_union_agg(sketch, {SKETCH_BITS}) OVER (PARTITION BY endpoint_id ORDER BY served_date)"
-    return sketches.selectExpr(
-        *DAY, "theta_sketch_estimate(sketch) AS customers_day", f"theta_sketch_estimate({to_date}) AS customers_to_date"
+    sketch = F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("sketch")
+    sketches = traffic.where(F.isnotnull("customer_id")).groupBy("endpoint_id", served_date()).agg(sketch)
+    to_date = F.theta_union_agg("sketch", SKETCH_BITS).over(Window.partitionBy("endpoint_id").orderBy("served_date"))
+    return sketches.select(
+        *DAY,
+        F.theta_sketch_estimate("sketch").alias("customers_day"),
+        F.theta_sketch_estimate(to_date).alias("customers_to_date"),
     )
 
 
 def latest_risk(predictions: DataFrame, *columns: str) -> DataFrame:
     """Per customer: the given columns of the latest usable prediction, and ``n_predictions``. Works on streams."""
-    latest = f"max(struct({', '.join(['served_at', 'prediction_id', *columns])})) AS latest"
+    latest = F.max(F.struct("served_at", "prediction_id", *columns))
     return (
-        predictions.where(HAS_CUSTOMER_RISK)
+        predictions.where(has_customer_risk())
         .groupBy("customer_id")
-        .agg(*exprs(latest, "count(1) AS n_predictions"))
+        .agg(latest.alias("latest"), F.count("*").alias("n_predictions"))
         .select("customer_id", "latest.*", "n_predictions")
     )
 
@@ -128,9 +134,12 @@ def riskiest_customers(traffic: DataFrame, segment: str, top: int) -> DataFrame:
 
     Spark applies the limit within each task before the shuffle, so no segment is sorted whole.
     """
-    rank = f"row_number() OVER (PARTITION BY {segment} ORDER BY probability DESC, customer_id) AS risk_rank"
-    ranked = latest_risk(traffic, segment, "probability").selectExpr(segment, rank, "customer_id", "probability")
-    return ranked.where(f"risk_rank <= {top}")
+    riskiest_first = Window.partitionBy(segment).orderBy(F.desc("probability"), "customer_id")
+    return (
+        latest_risk(traffic, segment, "probability")
+        .select(segment, F.row_number().over(riskiest_first).alias("risk_rank"), "customer_id", "probability")
+        .where(F.col("risk_rank") <= top)
+    )
 
 
 def stale_traffic(traffic: DataFrame, versions: DataFrame) -> DataFrame:
@@ -139,45 +148,48 @@ def stale_traffic(traffic: DataFrame, versions: DataFrame) -> DataFrame:
     A prediction is stale from the first such registration on, and the lag only grows with time. So each prediction
     is compared with one timestamp, and the versions are counted for a group's last prediction alone.
     """
-    newer = "PARTITION BY model_name ORDER BY version_no DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    superseded = versions.selectExpr(
-        "model_id", "model_name", "version_no", f"min(registered_at) OVER ({newer}) AS superseded_at"
+    newer = Window.partitionBy("model_name").orderBy(F.desc("version_no")).rangeBetween(Window.unboundedPreceding, -1)
+    superseded = versions.select(
+        "model_id", "model_name", "version_no", F.min("registered_at").over(newer).alias("superseded_at")
     )
     predictions = traffic.select("prediction_id", "endpoint_id", "model_id", "served_at").distinct()
+    stale_at = F.when(F.col("served_at") >= F.col("superseded_at"), F.col("served_at"))
     groups = (
         lookup(predictions, superseded, "model_id", spread_by="prediction_id")
         .groupBy("endpoint_id", "model_id", "model_name", "version_no")
         .agg(
-            *exprs(
-                "count(1) AS n_rows",
-                "count_if(served_at >= superseded_at) AS n_stale",
-                "min(served_at) FILTER (WHERE served_at >= superseded_at) AS first_stale_at",
-                "max(served_at) AS last_served_at",
-            )
+            F.count("*").alias("n_rows"),
+            F.count(stale_at).alias("n_stale"),
+            F.min(stale_at).alias("first_stale_at"),
+            F.max("served_at").alias("last_served_at"),
         )
     )
-    others = versions.selectExpr("model_name AS other_name", "version_no AS other_no", "registered_at")
-    is_newer = F.expr("other_name = model_name AND other_no > version_no AND registered_at <= last_served_at")
-    lags = groups.join(others, is_newer, "left").groupBy(*groups.columns).agg(F.expr("int(count(other_no)) AS lag"))
-    return lags.selectExpr(
+
+    others = versions.select("model_name", "version_no", "registered_at").toDF("other_name", "other_no", "other_at")
+    is_newer = [
+        F.col("other_name") == F.col("model_name"),
+        F.col("other_no") > F.col("version_no"),
+        F.col("other_at") <= F.col("last_served_at"),
+    ]
+    lags = groups.join(others, is_newer, "left").groupBy(*groups.columns).agg(F.count("other_no").alias("lag"))
+    is_registered = F.isnotnull("model_name")
+    return lags.select(
         "endpoint_id",
         "model_id",
         "n_rows",
-        "CASE WHEN model_name IS NOT NULL THEN n_stale END AS n_stale",
-        "CASE WHEN model_name IS NOT NULL THEN lag END AS max_lag",
+        F.when(is_registered, F.col("n_stale")).alias("n_stale"),
+        F.when(is_registered, F.col("lag").cast("int")).alias("max_lag"),
         "first_stale_at",
     )
 
 
 def decision_changes(rescored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of rows with a new ``probability`` and the ``logged`` one: how many decisions would change."""
-    comparable = is_probability("logged")
+    is_comparable = is_probability("logged")
     return rescored.groupBy(*keys).agg(
-        *exprs(
-            "count(1) AS n_rows",
-            "avg(probability) AS mean_probability",
-            f"count_if({is_flagged('probability')}) AS n_flagged",
-            f"count_if({comparable}) AS n_compared",
-            f"count_if({comparable} AND {is_flagged('logged')} != {is_flagged('probability')}) AS n_flipped",
-        )
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.count_if(is_flagged()).alias("n_flagged"),
+        F.count_if(is_comparable).alias("n_compared"),
+        F.count_if(is_comparable & (is_flagged("logged") != is_flagged())).alias("n_flipped"),
     )

@@ -1,32 +1,48 @@
-"""Category vocabularies as tables. Everything here is a join or an aggregate, so a vocabulary may be of any size.
+"""Category vocabularies as tables, which may be of any size.
 
 Values are compared as exact text, and null is a value of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, ColumnRoles
-from holdfast.functions.sql import exprs, literal, literals, one_row_each, quoted
+from holdfast.functions.names import aliased, col
 from holdfast.operators.joins import join_null_safe, lookup
-from holdfast.operators.ordering import with_rank
+from holdfast.operators.ordering import with_place
 from holdfast.sources.files import checkpointed
 
 NULL_NAME = "nan"
 VALUE = ["column_name", "category"]
 
+# Up to this size a vocabulary is written into the plan; a larger one is joined.
+MAX_INLINED_VALUES = 1000
+
+
+def category_texts(columns: Iterable[str]) -> dict[str, Column]:
+    return {name: col(name).cast("string") for name in columns}
+
 
 def category_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """The ``keep`` expressions with one (column_name, category) row for each category column."""
-    texts = {column: f"string({quoted(column)})" for column in columns}
-    return rows.selectExpr(*keep, one_row_each(texts, *VALUE))
+    """The ``keep`` columns with one (column_name, category) row for each category column."""
+    if not columns:
+        return rows.select(*keep, *(F.lit(None).cast("string").alias(name) for name in VALUE)).limit(0)
+    return rows.unpivot(list(keep), aliased(category_texts(columns)), *VALUE)
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The number of rows with each value of each category column."""
-    return category_values(rows, columns, *keys).groupBy(*keys, *VALUE).agg(F.expr("count(1) AS n_rows"))
+    return category_values(rows, columns, *keys).groupBy(*keys, *VALUE).agg(F.count("*").alias("n_rows"))
+
+
+def with_place_in_column(values: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each value's ``place`` among all, and the ``first_place`` of its column. The order keeps columns together."""
+    placed = with_place(values, order)
+    # One row per category column.
+    first_places = F.broadcast(placed.groupBy("column_name").agg(F.min("place").alias("first_place")))
+    return placed.join(first_places, "column_name")
 
 
 def fit_vocabulary(rows: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
@@ -35,68 +51,90 @@ def fit_vocabulary(rows: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> Data
     Values ascend within a column (integers by value, text by code point, null last). The first is dropped: it is
     what all zeros stand for. The indicators follow the numeric columns, in the order of the category columns.
     """
-    integer = f"array_contains(array({literals(roles.integer_categories)}), column_name)"
-    counts = category_counts(rows, roles.categories).selectExpr(
-        "*",
-        f"array_position(array({literals(roles.categories)}), column_name) AS column_no",
-        f"CASE WHEN {integer} THEN bigint(category) END AS number",
+    name, category, place = F.col("column_name"), F.col("category"), F.col("place")
+    counts = category_counts(rows, roles.categories).withColumns(
+        {
+            "column_no": F.array_position(F.lit(list(roles.categories)), name),
+            "number": F.when(name.isin(*roles.integer_categories), category.cast("bigint")),
+        }
     )
-    ranked = with_rank(counts, [], ["column_no", F.asc_nulls_last("number"), F.asc_nulls_last("category")])
-    first_places = ranked.groupBy("column_no").agg(F.expr("min(place) AS first_place"))
-    return ranked.join(F.broadcast(first_places), "column_no").selectExpr(
+    ascending = ["column_no", F.asc_nulls_last("number"), category.asc_nulls_last()]
+    is_kept = place > F.col("first_place")
+    # Each column so far has dropped one value.
+    feature_no = len(roles.numeric) + place - F.col("column_no")
+    return with_place_in_column(counts, ascending).select(
         *VALUE,
         "n_rows",
-        "place = first_place AS dropped",
-        f"CASE WHEN NOT dropped THEN concat(column_name, '_', coalesce(category, '{NULL_NAME}')) END AS feature_name",
-        f"CASE WHEN NOT dropped THEN int({len(roles.numeric)} + place - column_no) END AS feature_no",
+        (~is_kept).alias("dropped"),
+        F.when(is_kept, _indicator_name(name, category)).alias("feature_name"),
+        F.when(is_kept, feature_no.cast("int")).alias("feature_no"),
     )
 
 
-def unseen_values(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The category values of ``rows`` that ``known`` (column_name, category) lacks, with their row counts."""
-    return join_null_safe(category_counts(rows, columns), known.select(*VALUE), VALUE, "left_anti")
+def unseen_values(values: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``values`` whose (column_name, category) is not ``known``."""
+    return join_null_safe(values, known.select(*VALUE), VALUE, "left_anti")
 
 
 def unseen_shares(rows: DataFrame, known: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
-    """As ``unseen_values`` for each value of the ``source`` column, with the values' shares of that source's rows."""
+    """For each value of the ``source`` column: its unknown category values, with their counts and shares."""
     counts = checkpointed(category_counts(rows, columns, [source]))
     # Every row has exactly one value in each column, so one column's counts add up to the source's size.
-    sizes = counts.where(f"column_name = {literal(columns[0])}").groupBy(source).agg(F.expr("sum(n_rows) AS n_all"))
-    unseen = join_null_safe(counts, known.select(*VALUE), VALUE, "left_anti")
-    return unseen.join(sizes, source).selectExpr(*counts.columns, "n_rows / n_all AS row_share")
+    sizes = counts.where(F.col("column_name") == columns[0]).groupBy(source).agg(F.sum("n_rows").alias("n_all"))
+    share = (F.col("n_rows") / F.col("n_all")).alias("row_share")
+    return unseen_values(counts, known).join(sizes, source).select(*counts.columns, share)
 
 
-def encode_sparse(
-    rows: DataFrame, vocabulary: DataFrame, key: str, roles: ColumnRoles = CUSTOMER_ROLES
-) -> DataFrame:
-    """Per row, the names of the indicators that are 1, and the number of values that the vocabulary lacks.
-
-    The usual values of a column are hot keys, which ``lookup`` spreads if the vocabulary is too large to broadcast.
-    """
-    value = "struct(column_name, category) AS value"
-    values = category_values(rows, roles.categories, key).selectExpr(key, value)
-    known = vocabulary.selectExpr(value, "dropped", "feature_name", "feature_no")
-    encoded = lookup(values, known, "value", spread_by=key).groupBy(key).agg(
-        *exprs(
-            "collect_list(struct(feature_no, feature_name)) FILTER (WHERE NOT dropped) AS active",
-            "int(count_if(dropped IS NULL)) AS n_unseen",
-        )
-    )
-    return encoded.selectExpr(key, "sort_array(active).feature_name AS active_features", "n_unseen")
+def encode_sparse(rows: DataFrame, vocabulary: DataFrame, key: str, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
+    """Per row, the names of the indicators that are 1, and the number of values that the vocabulary lacks."""
+    values = vocabulary.select(*VALUE, "dropped").take(MAX_INLINED_VALUES + 1)
+    if len(values) <= MAX_INLINED_VALUES:
+        return _encode_by_projection(rows, values, key, roles.categories)
+    return _encode_by_join(rows, vocabulary, key, roles.categories)
 
 
 def layout_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """For every indicator of two vocabularies: its place in each, and whether it was added, removed or moved."""
-    places = old.selectExpr(*VALUE, "feature_no AS old_no", "int(NULL) AS new_no").unionByName(
-        new.selectExpr(*VALUE, "int(NULL) AS old_no", "feature_no AS new_no")
+    old_places, new_places = (
+        vocabulary.where(~F.col("dropped")).select(*VALUE, F.col("feature_no").alias(name))
+        for vocabulary, name in ((old, "old_no"), (new, "new_no"))
     )
+    old_no, new_no = F.col("old_no"), F.col("new_no")
+    change = F.when(old_no.isNull(), "added").when(new_no.isNull(), "removed").when(old_no == new_no, "same")
     return (
-        places.where("coalesce(old_no, new_no) IS NOT NULL")
+        old_places.unionByName(new_places, allowMissingColumns=True)
         .groupBy(*VALUE)
-        .agg(*exprs("max(old_no) AS old_no", "max(new_no) AS new_no"))
-        .selectExpr(
-            "*",
-            """CASE WHEN old_no IS NULL THEN 'added' WHEN new_no IS NULL THEN 'removed'
-                    WHEN old_no = new_no THEN 'same' ELSE 'moved' END AS change_kind""",
+        .agg(F.max(old_no).alias("old_no"), F.max(new_no).alias("new_no"))
+        .withColumn("change_kind", change.otherwise("moved"))
+    )
+
+
+def _indicator_name(column_name: Column, category: Column) -> Column:
+    return F.concat_ws("_", column_name, F.coalesce(category, F.lit(NULL_NAME)))
+
+
+def _encode_by_projection(rows: DataFrame, values: Sequence[Row], key: str, columns: Sequence[str]) -> DataFrame:
+    active, n_unseen = [], F.lit(0)
+    for name, text in category_texts(columns).items():
+        known = [row.category for row in values if row.column_name == name]
+        first = next((row.category for row in values if row.column_name == name and row.dropped), None)
+        is_known = F.when(text.isNull(), None in known).otherwise(text.isin([v for v in known if v is not None]))
+        active.append(F.when(is_known & ~text.eqNullSafe(first), _indicator_name(F.lit(name), text)))
+        n_unseen += (~is_known).cast("int")
+    return rows.select(key, F.array_compact(F.array(*active)).alias("active_features"), n_unseen.alias("n_unseen"))
+
+
+def _encode_by_join(rows: DataFrame, vocabulary: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The usual values of a column are hot keys, which ``lookup`` spreads. A row collects one name per column."""
+    value = F.struct(*VALUE).alias("value")
+    values = category_values(rows, columns, key).select(key, value)
+    known = vocabulary.select(value, "dropped", "feature_name", "feature_no")
+    active = F.collect_list(F.when(~F.col("dropped"), F.struct("feature_no", "feature_name")))
+    return (
+        lookup(values, known, "value", spread_by=key)
+        .groupBy(key)
+        .agg(
+            F.sort_array(active)["feature_name"].alias("active_features"),
+            F.count_if(F.isnull("dropped")).cast("int").alias("n_unseen"),
         )
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
@@ -10,22 +10,30 @@ from holdfast.boosting.scoring import score_with_each
 from holdfast.columns import LABEL
 from holdfast.operators.metrics import evaluate_scores, with_verdict
 from holdfast.operators.runs import gate_runs
+from holdfast.plans.models import require_model
+from holdfast.plans.preparation import read_labelled_export, training_rows
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources.stores import append_report
 from holdfast.sources.tables import local_frame
 
 
+def run_evaluation_job(spark: SparkSession, settings: Settings, model_id: int) -> DataFrame:
+    """Load a registered model and judge it afresh on the labelled rows of ``scoring_export``."""
+    settings.require("workspace", "scoring_export")
+    rows, _ = training_rows(read_labelled_export(spark, settings.scoring_export, settings), settings)
+    return report_on_models(rows, {model_id: require_model(spark, settings, model_id)}, settings)
+
+
 def report_on_models(rows: DataFrame, models: Mapping[int, BoostedModel], settings: Settings) -> DataFrame:
     """Score labelled rows with every model in one pass, and report each model's AUC, F1, threshold and verdict."""
-    metrics = evaluate_scores(score_with_each(rows, models, LABEL), ["model_id"])
-    model_ids = local_frame(rows.sparkSession, [(model_id,) for model_id in models], "model_id bigint")
+    per_model = evaluate_scores(score_with_each(rows, models, LABEL), ["model_id"])
     report = (
-        model_ids.join(F.broadcast(metrics), "model_id", "left")
+        local_frame(rows.sparkSession, [(model_id,) for model_id in models], "model_id bigint")
+        .join(F.broadcast(per_model.select("model_id", "n_rows", "auc", "f1")), "model_id", "left")
         .fillna(0, ["n_rows", "f1"])
-        .selectExpr("model_id", "n_rows", "auc", "f1", f"double({settings.auc_threshold}) AS threshold")
     )
-    return append_report(with_verdict(report, "threshold"), Workspace(settings.workspace).model_reports)
+    return append_report(with_verdict(report, settings.auc_threshold), Workspace(settings.workspace).model_reports)
 
 
 def report_on_runs(runs: DataFrame, holdout_scores: DataFrame, settings: Settings) -> DataFrame:

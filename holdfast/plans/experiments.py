@@ -9,52 +9,27 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from holdfast.boosting.growth import BoostingParams
 from holdfast.boosting.model import BoostedModel
-from holdfast.boosting.scoring import probability, score, score_with_each, score_with_own_model, staged_losses
+from holdfast.boosting.params import BoostingParams
+from holdfast.boosting.scoring import score, score_with_each, score_with_own_model, staged_losses
 from holdfast.boosting.training import fit_model, fit_models
 from holdfast.boosting.trees import MODEL_NO
 from holdfast.columns import LABEL, ROW_ID
-from holdfast.errors import DataError
-from holdfast.functions.sql import exprs
 from holdfast.operators.cleaning import clean_features
 from holdfast.operators.metrics import evaluate_scores, with_verdict
 from holdfast.operators.splitting import folds, stratify, train_valid_test
 from holdfast.plans.preparation import split_train_test, training_rows
-from holdfast.plans.tracking import Tracker
+from holdfast.plans.tracking import Run, shared_step
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources.stores import write_table
 from holdfast.sources.tables import local_frame
 
-ROUND_TRIP_TOLERANCE = 1e-9
-
-
-def publish_model(export: DataFrame, settings: Settings) -> tuple[BoostedModel, str]:
-    """Train on all labelled rows and save the model. Returns the model as trained, and its folder."""
-    rows, roles = training_rows(export, settings)
-    model = fit_model(rows, settings.boosting, roles)
-    folder = Workspace(settings.workspace).new_path("models")
-    model.save(export.sparkSession, folder, settings.boosting.logged())
-    return model, folder
-
-
-def score_before_and_after_saving(rows: DataFrame, model: BoostedModel, folder: str) -> DataFrame:
-    """Each row's probability from the model in memory, and from the one loaded from its folder alone."""
-    loaded = BoostedModel.load(rows.sparkSession, folder)
-    return rows.select(
-        ROW_ID, probability(model).alias("probability_before"), probability(loaded).alias("probability_after")
-    )
-
-
-def require_faithful_copy(rows: DataFrame, model: BoostedModel, folder: str) -> None:
-    """Stop unless the saved model gives every row the probability that the trained one gives."""
-    both = score_before_and_after_saving(rows, model, folder)
-    (gap,) = both.selectExpr("coalesce(max(abs(probability_before - probability_after)), 0D)").first()
-    if not gap <= ROUND_TRIP_TOLERANCE:
-        raise DataError(f"The model saved at {folder} differs from the trained one by up to {gap}")
+_SEARCH_RESULTS = """learning_rate double, max_depth int, n_estimators int, train_rows bigint, valid_rows bigint,
+    valid_auc double, is_best boolean, test_auc double"""
 
 
 def loss_curve(export: DataFrame, settings: Settings) -> DataFrame:
@@ -62,15 +37,21 @@ def loss_curve(export: DataFrame, settings: Settings) -> DataFrame:
     rows, roles = training_rows(export, settings)
     split = split_train_test(rows, settings)
     model = fit_model(split.select(rows, "train"), settings.boosting, roles)
-    losses = (f"max(log_loss) FILTER (WHERE part = '{part}') AS {part}_loss" for part in ("train", "test"))
-    per_tree = staged_losses(rows, {0: model}, split.part).groupBy("model_id", "tree_no").agg(*exprs(*losses))
-    return per_tree.selectExpr(
-        "tree_no AS n_trees",
-        f"{split.n_rows('train')}L AS train_rows",
-        f"{split.n_rows('test')}L AS test_rows",
-        "train_loss",
-        "test_loss",
-        "row_number() OVER (PARTITION BY model_id ORDER BY test_loss, tree_no) = 1 AS is_best",
+
+    parts = ["train", "test"]
+    losses = [F.max(F.when(F.col("part") == part, F.col("log_loss"))).alias(f"{part}_loss") for part in parts]
+    best_first = Window.partitionBy("model_id").orderBy("test_loss", "tree_no")
+    return (
+        staged_losses(rows, {0: model}, split.part)
+        .groupBy("model_id", "tree_no")
+        .agg(*losses)
+        .select(
+            F.col("tree_no").alias("n_trees"),
+            *(F.lit(split.n_rows(part)).cast("bigint").alias(f"{part}_rows") for part in parts),
+            "train_loss",
+            "test_loss",
+            (F.row_number().over(best_first) == 1).alias("is_best"),
+        )
     )
 
 
@@ -94,31 +75,23 @@ def search_settings(
         for rate, depth in product(learning_rates, max_depths)
     ]
     tried = [replace(params, n_estimators=count) for params, count in product(longest, tree_counts)]
-    tracker = Tracker(spark, settings)
-    runs = [tracker.submit(params.logged()) for params in tried]
 
-    with tracker.step("train", *runs):
-        for_each = f"explode(sequence(0, {len(longest) - 1})) AS {MODEL_NO}"
-        trained = fit_models(split.select(rows, "train").selectExpr("*", for_each), longest, roles)
+    runs = [Run(spark, settings) for _ in tried]
+    with shared_step("train", runs, [params.logged() for params in tried]) as metrics:
+        for_each = split.select(rows, "train").withColumn(MODEL_NO, F.explode(F.lit(list(range(len(longest))))))
+        trained = fit_models(for_each, longest, roles)
         models = dict(enumerate(model.first_trees(count) for model, count in product(trained, tree_counts)))
-        aucs = _aucs(split.select(rows, "valid"), models)
-        best = min(models, key=lambda number: _preference(aucs[number], tried[number]))
-        test_auc = _aucs(split.select(rows, "test"), {best: models[best]})[best]
-        for number, run in enumerate(runs):
-            run.metrics = {"valid_auc": aucs[number]} | ({"test_auc": test_auc} if number == best else {})
-        folder = Workspace(settings.workspace).new_path("models")
-        models[best].save(spark, folder, {**tried[best].logged(), **runs[best].metrics})
-
-    sizes = (split.n_rows("train"), split.n_rows("valid"))
-    return local_frame(
-        spark,
-        [
-            (p.learning_rate, p.max_depth, p.n_estimators, *sizes, aucs[n], n == best, test_auc if n == best else None)
-            for n, p in enumerate(tried)
-        ],
-        """learning_rate double, max_depth int, n_estimators int, train_rows bigint, valid_rows bigint,
-        valid_auc double, is_best boolean, test_auc double""",
-    )
+        for number, auc in _aucs(split.select(rows, "valid"), models).items():
+            metrics[number]["valid_auc"] = auc
+        best = min(models, key=lambda number: _preference(metrics[number]["valid_auc"], tried[number]))
+        metrics[best]["test_auc"] = _aucs(split.select(rows, "test"), {best: models[best]})[best]
+        models[best].save(spark, Workspace(settings.workspace).new_path("models"), tried[best].logged() | metrics[best])
+
+    sizes, results = (split.n_rows("train"), split.n_rows("valid")), []
+    for number, (params, aucs) in enumerate(zip(tried, metrics)):
+        setting = params.learning_rate, params.max_depth, params.n_estimators
+        results.append((*setting, *sizes, aucs["valid_auc"], number == best, aucs.get("test_auc")))
+    return local_frame(spark, results, _SEARCH_RESULTS)
 
 
 def cross_validate(export: DataFrame, settings: Settings, n_folds: int) -> DataFrame:
@@ -126,21 +99,20 @@ def cross_validate(export: DataFrame, settings: Settings, n_folds: int) -> DataF
     rows, roles = training_rows(export, settings)
     split = stratify(rows, folds(n_folds), settings.seed)
     split.require_feasible()
-    folded = rows.selectExpr("*", f"int({split.part}) AS fold_no")
-    tracker = Tracker(export.sparkSession, settings)
-    run = tracker.submit({**settings.boosting.logged(), "n_folds": n_folds})
-
-    with tracker.step("train", run):
-        others = f"explode(array_remove(sequence(0, {n_folds - 1}), fold_no - 1)) AS {MODEL_NO}"
-        models = fit_models(folded.selectExpr("*", others), [settings.boosting] * n_folds, roles)
-        scored = score_with_own_model(folded.selectExpr("*", f"fold_no - 1 AS {MODEL_NO}"), models)
+    folded = rows.withColumn("fold_no", split.part.cast("int"))
+    own_model = F.col("fold_no") - 1
+    other_models = F.array_remove(F.lit(list(range(n_folds))), own_model)
+
+    with Run(export.sparkSession, settings).step("train", settings.boosting.logged() | {"n_folds": n_folds}) as metrics:
+        models = fit_models(folded.withColumn(MODEL_NO, F.explode(other_models)), [settings.boosting] * n_folds, roles)
+        scored = score_with_own_model(folded.withColumn(MODEL_NO, own_model), models)
         path = Workspace(settings.workspace).new_path("fold_predictions")
         predictions = write_table(scored.select(ROW_ID, LABEL, "fold_no", "probability"), path)
 
         aucs = dict(evaluate_scores(predictions, ["fold_no"]).select("fold_no", "auc").collect())
-        run.metrics = {f"auc_fold_{fold}": auc for fold, auc in sorted(aucs.items())}
+        metrics.update({f"auc_fold_{fold}": auc for fold, auc in sorted(aucs.items())})
         if defined := [auc for auc in aucs.values() if auc is not None]:
-            run.metrics |= {"auc_mean": statistics.fmean(defined), "auc_deviation": statistics.pstdev(defined)}
+            metrics.update(auc_mean=statistics.fmean(defined), auc_deviation=statistics.pstdev(defined))
     return predictions
 
 
@@ -149,38 +121,40 @@ def compare_with_retrained(old_export: DataFrame, new_export: DataFrame, setting
     old, roles = training_rows(old_export, settings)
     new, _ = training_rows(new_export, settings)
     split = split_train_test(new, settings)
-    both = old.selectExpr("*", f"explode(array(0, 1)) AS {MODEL_NO}").unionByName(
-        split.select(new, "train").selectExpr(*old.columns, f"1 AS {MODEL_NO}")
-    )
-    models = fit_models(both, [settings.boosting] * 2, roles)
+    for_both = old.withColumn(MODEL_NO, F.explode(F.lit([0, 1])))
+    for_retrained = split.select(new, "train").withColumn(MODEL_NO, F.lit(1))
+    models = fit_models(for_both.unionByName(for_retrained, allowMissingColumns=True), [settings.boosting] * 2, roles)
+
     metrics = evaluate_scores(score_with_each(split.select(new, "test"), dict(enumerate(models)), LABEL), ["model_id"])
-    return with_verdict(metrics, settings.auc_threshold).selectExpr(
-        "if(model_id = 0, 'old', 'retrained') AS model_kind",
-        f"{old.count()} + model_id * {split.n_rows('train')} AS train_rows",
-        "n_rows AS test_rows",
+    is_old, n_old = F.col("model_id") == 0, old.count()
+    return with_verdict(metrics, settings.auc_threshold).select(
+        F.when(is_old, "old").otherwise("retrained").alias("model_kind"),
+        F.when(is_old, n_old).otherwise(n_old + split.n_rows("train")).cast("bigint").alias("train_rows"),
+        F.col("n_rows").alias("test_rows"),
         "auc",
         "approved",
     )
 
 
 def tell_exports_apart(old_export: DataFrame, new_export: DataFrame, settings: Settings) -> DataFrame:
-    """Learn which export a row comes from, and log the held-out AUC: 0.5 means no drift in any mix of features."""
+    """Learn which export a row comes from, and log the held-out AUC: 0.5 means no drift in any mix of features.
+
+    Returns the held-out rows with ``drifted``, which is 1 for the new export, and its predicted probability.
+    """
     roles = settings.columns.for_columns(old_export.columns)
     old, new = (
-        clean_features(export, f"{drifted} AS drifted", ROW_ID, roles=roles)
-        for drifted, export in enumerate((old_export, new_export))
+        clean_features(export, F.lit(is_new).alias(LABEL), ROW_ID, roles=roles)
+        for is_new, export in enumerate((old_export, new_export))
     )
     rows = old.unionByName(new)
-    split = split_train_test(rows, settings, label="drifted")
-    tracker = Tracker(rows.sparkSession, settings)
-    run = tracker.submit(settings.boosting.logged())
+    split = split_train_test(rows, settings)
 
-    with tracker.step("train", run):
-        model = fit_model(split.select(rows, "train"), settings.boosting, roles, label="drifted")
-        scored = score(split.select(rows, "test"), model).select("drifted", ROW_ID, "probability")
+    with Run(rows.sparkSession, settings).step("train", settings.boosting.logged()) as metrics:
+        model = fit_model(split.select(rows, "train"), settings.boosting, roles)
+        scored = score(split.select(rows, "test"), model).select(LABEL, ROW_ID, "probability")
         predictions = write_table(scored, Workspace(settings.workspace).new_path("drift_predictions"))
-        run.metrics = {"drift_auc": evaluate_scores(predictions, label="drifted").first().auc}
-    return predictions
+        metrics["drift_auc"] = evaluate_scores(predictions).first().auc
+    return predictions.withColumnRenamed(LABEL, "drifted")
 
 
 def _aucs(rows: DataFrame, models: Mapping[int, BoostedModel]) -> dict[int, float | None]:

@@ -2,35 +2,79 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.columns import CUSTOMER_ROLES, ColumnRoles
+from holdfast.functions.names import col
 from holdfast.functions.times import utc_date
 from holdfast.operators import deliveries, requests
 from holdfast.plans.workspace import Workspace
+from holdfast.settings import Settings
+from holdfast.sources import schemas
+from holdfast.sources.stores import InsertOnlyTable
 
 
-def ingest_lines(lines: DataFrame, workspace: Workspace, require_id: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Load whole files; lines that were loaded before add nothing. Returns the record and the quarantine table.
+class Loaded(NamedTuple):
+    """The typed table and its quarantine, as they are after a load."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+    def status_counts(self) -> DataFrame:
+        statuses = self.accepted.select(F.lit("ok").alias("status")).unionByName(self.rejected.select("status"))
+        return statuses.groupBy("status").count()
+
+
+def read_deliveries(spark: SparkSession, settings: Settings) -> DataFrame:
+    settings.require("deliveries")
+    return spark.read.schema(schemas.EXPORT_LINES).parquet(settings.deliveries)
+
+
+def run_delivery_load(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Load the ``deliveries``. Returns how many lines are then stored under each status."""
+    settings.require("workspace")
+    lines = read_deliveries(spark, settings)
+    return ingest_lines(lines, Workspace(settings.workspace), settings.columns).status_counts()
+
+
+def run_request_load(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Load the ``request_log``. Returns how many instances, and how many requests of each fault, are then stored."""
+    settings.require("workspace", "request_log")
+    request_log = spark.read.schema(schemas.REQUEST_LOG).parquet(settings.request_log)
+    return ingest_requests(request_log, Workspace(settings.workspace)).status_counts()
+
+
+def ingest_lines(
+    lines: DataFrame, workspace: Workspace, roles: ColumnRoles = CUSTOMER_ROLES, require_id: bool = False
+) -> Loaded:
+    """Load whole files; lines that were loaded before add nothing.
 
     With ``require_id``, a readable line without a customer id is quarantined too, as ``no_id``.
     """
-    dated = deliveries.parse_lines(lines).selectExpr("*", f"{utc_date('delivered_at')} AS delivered_date")
+    is_ok = F.col("status") == "ok"
+    dated = deliveries.parse_lines(lines, roles).withColumn("delivered_date", utc_date("delivered_at"))
     if require_id:
-        dated = dated.withColumn("status", F.expr("if(status = 'ok' AND customer_id IS NULL, 'no_id', status)"))
+        dated = dated.withColumn("status", F.when(is_ok & col(roles.id).isNull(), "no_id").otherwise(F.col("status")))
     with _cached(dated) as parsed:
-        faulty = parsed.where("status != 'ok'").select(*lines.columns, "status", "delivered_date")
+        faulty = parsed.where(~is_ok).select(*lines.columns, "status", "delivered_date")
         # A copy of a loaded line may come again without its header, and is then no fault.
-        rejected = workspace.rejected_lines.insert(workspace.records.unseen(faulty))
-        return workspace.records.insert(parsed.where("status = 'ok'").drop("status", "line_text")), rejected
+        rejected = _insert(workspace.rejected_lines, workspace.records.unseen(faulty))
+        return Loaded(_insert(workspace.records, parsed.where(is_ok).drop("status", "line_text")), rejected)
 
 
-def ingest_requests(request_log: DataFrame, workspace: Workspace) -> DataFrame:
-    """Load the instances of the valid requests, each once, and quarantine the others. Returns the instance table."""
+def ingest_requests(request_log: DataFrame, workspace: Workspace) -> Loaded:
+    """Load the instances of the valid requests, each once, and quarantine the other requests with their bodies."""
     with _cached(requests.parse_requests(request_log)) as parsed:
-        workspace.rejected_requests.insert(parsed.where("status != 'ok'").drop("vectors"))
-        return workspace.instances.insert(requests.instances(parsed))
+        rejected = _insert(workspace.rejected_requests, parsed.where(F.col("status") != "ok").drop("vectors"))
+        return Loaded(_insert(workspace.instances, requests.instances(parsed)), rejected)
+
+
+def _insert(table: InsertOnlyTable, rows: DataFrame) -> DataFrame:
+    """Rebalancing gives files of even size: Spark merges small dates and splits large ones."""
+    return table.append(table.unseen(rows).hint("rebalance", table.date_column))
 
 
 @contextmanager

@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.errors import DataError
 from holdfast.functions.numbers import exceeds
 from holdfast.operators import drift, traffic
 from holdfast.operators.drift import HOUR
@@ -18,7 +20,13 @@ _ON_TIME = [*HOUR, "on_time_counts", "on_time_distance"]
 
 
 def read_traffic(spark: SparkSession, settings: Settings) -> DataFrame:
-    return spark.read.parquet(settings.traffic_log or Workspace(settings.workspace).scored_payloads.path)
+    """The ``traffic_log``, or else the payloads that the scoring job has logged."""
+    if settings.traffic_log:
+        return spark.read.parquet(settings.traffic_log)
+    payloads = Workspace(settings.workspace).scored_payloads
+    if not payloads.exists(spark):
+        raise DataError("There is no traffic to monitor: set traffic_log, or score an export first")
+    return payloads.read(spark)
 
 
 def run_monitor_job(spark: SparkSession, settings: Settings, endpoint_name: str | None = None) -> DataFrame:
@@ -29,59 +37,74 @@ def run_monitor_job(spark: SparkSession, settings: Settings, endpoint_name: str
     """
     settings.require("workspace")
     registry, workspace = Registry(spark, settings), Workspace(settings.workspace)
-    scope = f"endpoint_id = {registry.require_endpoint(endpoint_name).endpoint_id}" if endpoint_name else "true"
-    watched = read_traffic(spark, settings).where(scope)
+    in_scope = F.lit(True)
+    if endpoint_name:
+        in_scope = F.col("endpoint_id") == registry.require_endpoint(endpoint_name).endpoint_id
+    watched = read_traffic(spark, settings).where(in_scope)
     if settings.sample_rate < 1:
         watched = traffic.sample(watched, settings.sample_rate)
 
-    hourly = drift.histograms(drift.binned_traffic(watched, settings.interval_hours, settings.bin_widths))
-    compared = drift.against_previous_hour(hourly).where("previous_start IS NOT NULL")
+    compared = drift.against_previous_hour(_histograms(watched, settings)).where(F.isnotnull("previous_start"))
     checked = drift.with_endpoint_alerts(
         compared.select(*HOUR, "previous_start", "n_values", "distance"),
         registry.endpoints(),
         settings.drift_threshold,
         settings.alert_email or None,
     )
-    distances = workspace.distances.upsert(checked).where(scope)
-    workspace.alerts.insert(distances.where("alert").drop("alert"))
+    distances = workspace.distances.upsert(checked).where(in_scope)
+
+    breaches = distances.where("alert").drop("alert")
+    workspace.alerts.put(breaches.join(workspace.alerts.read(spark, breaches.schema), HOUR, "left_anti"))
     logger.info("Drift alerts are in %s", workspace.alerts.path)
     return distances
 
 
-def store_on_time_results(log: DataFrame, workspace: Workspace) -> None:
+def store_on_time_results(log: DataFrame, settings: Settings) -> None:
     """Store each hour's histogram and distance without the late rows. Unchanged hours keep their corrections."""
-    spark, table = log.sparkSession, workspace.backfilled_distances
-    hourly = drift.histograms(drift.binned_traffic(log.where(f"NOT {traffic.IS_LATE}")))
-    results = drift.against_previous_hour(hourly).selectExpr(
+    spark, table = log.sparkSession, Workspace(settings.workspace).backfilled_distances
+    results = drift.against_previous_hour(_histograms(log.where(~traffic.is_late()), settings)).select(
         *HOUR,
-        "counts AS on_time_counts",
-        "distance AS on_time_distance",
-        "0L AS n_late",
+        F.col("counts").alias("on_time_counts"),
+        F.col("distance").alias("on_time_distance"),
+        F.lit(0).cast("bigint").alias("n_late"),
         "distance",
-        "false AS corrected",
+        F.lit(False).alias("corrected"),
     )
     if table.exists(spark):
         results = join_null_safe(results, table.read(spark).select(*_ON_TIME), _ON_TIME, "left_anti")
     table.put(results)
 
 
-def backfill_late_traffic(log: DataFrame, workspace: Workspace, threshold: float = drift.DRIFT_THRESHOLD) -> DataFrame:
+def backfill_late_traffic(log: DataFrame, settings: Settings) -> DataFrame:
     """Add the late rows to the stored histograms and correct the hours that they affect, leaving the others alone.
 
     Only late rows are counted again. Returns the corrected hours, with whether an alert was raised or withdrawn.
     """
-    table = workspace.backfilled_distances
-    late = drift.histograms(drift.binned_traffic(log.where(traffic.IS_LATE)))
+    table = Workspace(settings.workspace).backfilled_distances
+    late = _histograms(log.where(traffic.is_late()), settings)
     corrections = drift.hours_changed_by_late_values(table.read(log.sparkSession).select(*_ON_TIME), late)
-    before, after = exceeds("on_time_distance", threshold), exceeds("distance", threshold)
+    was_alert, is_alert = (exceeds(name, settings.drift_threshold) for name in ("on_time_distance", "distance"))
+    change = F.when(was_alert == is_alert, "none").when(is_alert, "raised").otherwise("withdrawn")
     return (
-        table.upsert(corrections.selectExpr("*", "true AS corrected"))
+        table.upsert(corrections.withColumn("corrected", F.lit(True)))
         .where("corrected")
-        .selectExpr(
+        .select(
             *HOUR,
             "n_late",
-            "on_time_distance AS old_distance",
-            "distance AS new_distance",
-            f"CASE WHEN {before} = {after} THEN 'none' WHEN {after} THEN 'raised' ELSE 'withdrawn' END AS alert_change",
+            F.col("on_time_distance").alias("old_distance"),
+            F.col("distance").alias("new_distance"),
+            change.alias("alert_change"),
         )
     )
+
+
+def run_backfill_job(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Bring the stored on-time results up to date, and then correct them for the late traffic."""
+    settings.require("workspace")
+    log = read_traffic(spark, settings)
+    store_on_time_results(log, settings)
+    return backfill_late_traffic(log, settings)
+
+
+def _histograms(log: DataFrame, settings: Settings) -> DataFrame:
+    return drift.traffic_histograms(log, settings.interval_hours, settings.bin_widths)

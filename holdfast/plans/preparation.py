@@ -3,18 +3,22 @@
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL, ROW_ID, ColumnRoles, require_columns
 from holdfast.errors import DataError
+from holdfast.functions.names import aliased
+from holdfast.functions.scores import is_label
 from holdfast.operators import cleaning
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.splitting import Split, stratify, train_test
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources import files
-from holdfast.sources.stores import write_counted, write_table
+from holdfast.sources.exports import read_export
+from holdfast.sources.stores import write_table
+from holdfast.sources.tables import local_frame
 
 logger = logging.getLogger(__name__)
 
@@ -30,8 +34,11 @@ class PreparedSets:
     test_rows: int
     n_columns: int
     rejected_rows: int
-    # The SQL expression that names the set of a labelled row.
-    split_rule: str
+
+
+def read_labelled_export(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
+    """An export that has the id, the numeric columns and the target."""
+    return read_export(spark, path, settings.columns.named, settings.columns)
 
 
 def training_rows(export: DataFrame, settings: Settings) -> tuple[DataFrame, ColumnRoles]:
@@ -41,52 +48,76 @@ def training_rows(export: DataFrame, settings: Settings) -> tuple[DataFrame, Col
     return cleaning.labelled_rows(export, roles), roles
 
 
-def split_train_test(rows: DataFrame, settings: Settings, label: str = LABEL) -> Split:
+def split_train_test(rows: DataFrame, settings: Settings) -> Split:
     """The stratified train and test split of the settings. Stops if a label or a set is too small."""
-    split = stratify(rows, train_test(settings.test_fraction), settings.seed, label)
+    split = stratify(rows, train_test(settings.test_fraction), settings.seed)
     split.require_feasible()
     for name, counts in split.sizes[0].items():
         logger.info("The %s set has %d rows with label 0 and %d with label 1", name, *counts)
     return split
 
 
-def prepare_sets(export: DataFrame, folder: str, settings: Settings, keep_row_id: bool = False) -> PreparedSets:
-    """Split the export, fit the preprocessing on the train rows, and write both sets encoded to a new folder.
-
-    The sets hold the features and then the label. They start with ``row_id`` only if that is asked for, so that
-    predictions can be traced back. The folder also gets the rows with a bad label, the category values that only
-    the test set has, and a report.
-    """
-    spark = export.sparkSession
-    rows, roles = training_rows(export, settings)
-    rejected = write_counted(cleaning.badly_labelled_rows(export, roles), f"{folder}/quarantine")
-    split = split_train_test(rows, settings)
-
-    preprocessor = Preprocessor.fit(split.select(rows, "train"), roles)
-    unseen_path = f"{folder}/unseen_categories"
-    if n_unseen := write_counted(preprocessor.unseen(split.select(rows, "test")), unseen_path):
-        message = f"{n_unseen} category value(s) occur only in the test set; see {unseen_path}"
-        if settings.strict_categories:
-            raise DataError(message)
-        logger.warning(message)
-
-    identity = [ROW_ID] if keep_row_id else []
-    encoded = preprocessor.encode(split.assign(rows), identity, [LABEL, "split_name"])
-    encoded.write.partitionBy("split_name").parquet(f"{folder}/sets")
-    sets = PreparedSets(
-        train_path=f"{folder}/sets/split_name=train",
-        test_path=f"{folder}/sets/split_name=test",
-        preprocessing_path=f"{folder}/preprocessing.json",
-        train_rows=split.n_rows("train"),
-        test_rows=split.n_rows("test"),
-        n_columns=len(encoded.columns) - 1,
-        rejected_rows=rejected,
-        split_rule=split.part,
-    )
-    preprocessor.save(spark, sets.preprocessing_path)
-    files.write_json(spark, f"{folder}/report.json", asdict(sets))
-    logger.info("Prepared %s", sets)
-    return sets
+class Preparation:
+    """An export that is split by label, with preprocessing fitted on its train rows alone."""
+
+    def __init__(self, export: DataFrame, settings: Settings):
+        self._export = export
+        self._settings = settings
+        self._rows, roles = training_rows(export, settings)
+        self._split = split_train_test(self._rows, settings)
+        self._preprocessor = Preprocessor.fit(self._split.select(self._rows, "train"), roles)
+
+    def vectors(self) -> DataFrame:
+        """Every labelled row with the name of its set and its ``features`` as one array."""
+        features = self._preprocessor.vector().alias("features")
+        return self._split.assign(self._rows).select(ROW_ID, "split_name", LABEL, features)
+
+    def write(self, folder: str, keep_row_id: bool = False) -> PreparedSets:
+        """Write both sets encoded to a new folder: the features under their names, and then the label.
+
+        The sets start with ``row_id`` only if that is asked for, so that predictions can be traced back. The folder
+        also gets the preprocessing, the rows with a bad label, the values that only the test set has, and a report.
+        """
+        spark = self._rows.sparkSession
+        self._report_unseen_categories(f"{folder}/unseen_categories")
+        rejected = write_table(self._export.where(~is_label(self._settings.columns.target)), f"{folder}/quarantine")
+
+        columns = [*([ROW_ID] if keep_row_id else []), *aliased(self._preprocessor.features()), LABEL]
+        encoded = self._split.assign(self._rows).select(*columns, "split_name")
+        encoded.write.partitionBy("split_name").parquet(f"{folder}/sets")
+        sets = PreparedSets(
+            train_path=f"{folder}/sets/split_name=train",
+            test_path=f"{folder}/sets/split_name=test",
+            preprocessing_path=f"{folder}/preprocessing.json",
+            train_rows=self._split.n_rows("train"),
+            test_rows=self._split.n_rows("test"),
+            n_columns=len(columns),
+            rejected_rows=rejected.count(),
+        )
+        self._preprocessor.save(spark, sets.preprocessing_path)
+        files.write_json(spark, f"{folder}/report.json", asdict(sets))
+        logger.info("Prepared %s", sets)
+        return sets
+
+    def _report_unseen_categories(self, path: str) -> None:
+        unseen = self._preprocessor.unseen(self._split.select(self._rows, "test"))
+        if n_unseen := write_table(unseen, path).count():
+            message = f"{n_unseen} category value(s) occur only in the test set; see {path}"
+            if self._settings.strict_categories:
+                raise DataError(message)
+            logger.warning(message)
+
+
+def run_preparation_job(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Split and encode ``training_export``. Returns the location, row count and column count of both sets."""
+    settings.require("workspace", "training_export")
+    export = read_labelled_export(spark, settings.training_export, settings)
+    sets = Preparation(export, settings).write(Workspace(settings.workspace).new_path("prepared"))
+    shapes = [
+        ("train", sets.train_path, sets.train_rows, sets.n_columns),
+        ("test", sets.test_path, sets.test_rows, sets.n_columns),
+    ]
+    return local_frame(spark, shapes, "split_name string, path string, n_rows bigint, n_columns int")
 
 
 def write_split(export: DataFrame, folder: str, settings: Settings) -> DataFrame:
@@ -106,9 +137,12 @@ def merge_export(export: DataFrame, source: str, workspace: Workspace) -> DataFr
     name of the first export that had the customer, so merging an export again changes nothing.
     """
     spark, table = export.sparkSession, workspace.training_table
-    export.where(f"NOT {cleaning.is_mergeable()}").write.parquet(workspace.new_path("unmergeable_rows"))
-    records = cleaning.latest_labelled_records(export).withColumn("source", F.lit(source))
+    export.where(~cleaning.is_mergeable()).write.parquet(workspace.new_path("unmergeable_rows"))
+    origin = dict.fromkeys(("source", "first_source"), F.lit(source))
+    records = cleaning.latest_labelled_records(export).withColumns(origin)
     if table.exists(spark):
-        records = records.join(table.read(spark).select("customer_id", "first_source"), "customer_id", "left")
-        return table.upsert(records.withColumn("first_source", F.coalesce("first_source", "source")))
-    return table.upsert(records.withColumn("first_source", F.col("source")))
+        known = table.read(spark, records.schema).select("customer_id", F.col("first_source").alias("known_from"))
+        matched = records.join(known, "customer_id", "left")
+        records = matched.withColumn("first_source", F.coalesce("known_from", "source")).drop("known_from")
+    table.put(records)
+    return table.read(spark, records.schema)

@@ -1,29 +1,30 @@
 """The registry of model versions, aliases and endpoints, kept as tables in the workspace."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
-from holdfast.functions.sql import literal, literals
 from holdfast.operators import registry
 from holdfast.operators.runs import gate_runs
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources import schemas
-from holdfast.sources.stores import KeyedTable
-from holdfast.sources.tables import collect_at_most, local_frame, table_path
+from holdfast.sources.stores import KeyedTable, append_report
+from holdfast.sources.tables import local_frame, table_path
 
 logger = logging.getLogger(__name__)
 
-# The last two are null for imported versions.
+# The added columns are null in imported rows.
 VERSIONS = f"{schemas.MODEL_VERSIONS}, model_path string, auc double"
-MAX_ENDPOINTS = 10_000
+ENDPOINTS = f"{schemas.ENDPOINTS}, created_for_model_id bigint"
+
+_NEW_VERSIONS = "model_id bigint, version_no int, model_name string, run_id bigint, model_path string, auc double"
 
 
 class Candidate(NamedTuple):
@@ -34,6 +35,11 @@ class Candidate(NamedTuple):
     model_path: str
     auc: float
 
+    def is_version(self) -> Column:
+        """Whether a row of the registry comes from the same run or the same saved model."""
+        same_origin = (F.col("run_id") == self.run_id) | (F.col("model_path") == self.model_path)
+        return (F.col("model_name") == self.model_name) & same_origin
+
 
 class Version(NamedTuple):
     model_id: int
@@ -44,6 +50,7 @@ class Registry:
     """Until a table is first changed, it is read from ``imported_tables``; the change goes to a copy."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
+        settings.require("workspace")
         self._spark = spark
         self._settings = settings
         self._workspace = Workspace(settings.workspace)
@@ -52,7 +59,7 @@ class Registry:
         return self._read(self._workspace.versions, "model_versions", VERSIONS)
 
     def endpoints(self) -> DataFrame:
-        return self._read(self._workspace.endpoints, "endpoints", schemas.ENDPOINTS)
+        return self._read(self._workspace.endpoints, "endpoints", ENDPOINTS)
 
     def find_endpoint(self, name: str) -> Row | None:
         return registry.endpoint_named(self.endpoints(), name).first()
@@ -67,92 +74,82 @@ class Registry:
         """Give each candidate, in order, its model's next version. A known run or model keeps the version it has."""
         if not candidates:
             return []
-        of_candidates = [f"model_name = {literal(candidate.model_name)}" for candidate in candidates]
-        same = [
-            f"{name} AND (run_id = {candidate.run_id} OR model_path = {literal(candidate.model_path)})"
-            for name, candidate in zip(of_candidates, candidates)
-        ]
-        last_id, last_numbers, known = self.versions().selectExpr(
-            "coalesce(max(model_id), 0)",
-            f"array({', '.join(f'max(version_no) FILTER (WHERE {name})' for name in of_candidates)})",
-            f"array({', '.join(f'min(struct(model_id, version_no)) FILTER (WHERE {match})' for match in same)})",
-        ).first()
-        last_number = {candidate.model_name: number or 0 for candidate, number in zip(candidates, last_numbers)}
-
-        versions, rows = [], []
-        details = (datetime.now(UTC), asdict(self._settings.labels), self._settings.description)
-        for (name, run_id, model_path, auc), version in zip(candidates, known):
+        names = sorted({candidate.model_name for candidate in candidates})
+        highest = [F.max(F.when(F.col("model_name") == name, F.col("version_no"))) for name in names]
+        existing = [F.min(F.when(candidate.is_version(), F.struct(*Version._fields))) for candidate in candidates]
+        last_id, numbers, known = self.versions().agg(_last("model_id"), F.array(*highest), F.array(*existing)).first()
+        last_number = {name: number or 0 for name, number in zip(names, numbers)}
+
+        versions, new_rows = [], []
+        for candidate, version in zip(candidates, known):
             if version is None:
-                last_id, last_number[name] = last_id + 1, last_number[name] + 1
-                version = (last_id, last_number[name])
-                rows.append((last_id, name, last_number[name], run_id, *details, model_path, auc))
-                logger.info("Registering version %d of %s", last_number[name], name)
+                last_id += 1
+                last_number[candidate.model_name] += 1
+                version = Version(last_id, last_number[candidate.model_name])
+                new_rows.append((*version, *candidate))
+                logger.info("Registering version %d of %s", version.version_no, candidate.model_name)
             versions.append(Version(*version))
-        if rows:
-            self._put_versions(local_frame(self._spark, rows, VERSIONS).coalesce(1))
+        if new_rows:
+            self._add_versions(local_frame(self._spark, new_rows, _NEW_VERSIONS).coalesce(1))
         return versions
 
     def register_approved_runs(self, runs: DataFrame, holdout_scores: DataFrame) -> None:
         """Gate all runs on their held-out AUC, and add those that pass and have no version yet."""
-        approved = gate_runs(runs, holdout_scores, self._settings.auc_threshold).where("approved")
-        numbered = registry.number_new_versions(approved.select("run_id", "model_name", "submitted_at", "auc"), self.versions())
-        labels = ", ".join(f"{literal(value)} AS {name}" for name, value in asdict(self._settings.labels).items())
-        self._put_versions(
-            numbered.selectExpr(
-                "model_id",
-                "model_name",
-                "version_no",
-                "run_id",
-                "current_timestamp() AS registered_at",
-                f"struct({labels}) AS version_labels",
-                f"{literal(self._settings.description)} AS description",
-                "string(NULL) AS model_path",
-                "auc",
-            )
-        )
-
-    def point_champions(self, champions: DataFrame) -> DataFrame:
+        versions = self.versions()
+        verdicts = gate_runs(runs, holdout_scores, self._settings.auc_threshold)
+        approved = verdicts.where("approved").select("run_id", "model_name", "submitted_at", "auc")
+        numbered = registry.number_new_versions(approved, versions)
+        (last_id,) = versions.agg(_last("model_id")).first()
+        # Ids need only be new, so they may have gaps.
+        model_id = F.monotonically_increasing_id() + (last_id + 1)
+        self._add_versions(numbered.withColumns({"model_id": model_id, "model_path": F.lit(None).cast("string")}))
+
+    def point_champions(self, champions: DataFrame) -> None:
         """Store rows of ``model_name``, ``model_id`` and ``version_no`` as the champions; null means none."""
-        alias = f"{literal(self._settings.champion_alias)} AS alias"
-        return self._workspace.aliases.upsert(champions.selectExpr("model_name", alias, "model_id", "version_no"))
+        alias = F.lit(self._settings.champion_alias).alias("alias")
+        self._workspace.aliases.upsert(champions.select("model_name", alias, "model_id", "version_no"))
 
     def crown_newest(self, model_name: str) -> None:
         """Point the model's champion alias at its newest version that came through the gate."""
-        gated = self.versions().where(f"model_name = {literal(model_name)} AND auc IS NOT NULL")
+        gated = self.versions().where((F.col("model_name") == model_name) & F.isnotnull("auc"))
         self.point_champions(registry.latest_versions(gated))
 
-    def ensure_endpoint(self, name: str, model_name: str) -> None:
-        """Add an empty endpoint for the model, unless one has this name already."""
-        last_id, found = self.endpoints().selectExpr(
-            "coalesce(max(endpoint_id), 0)", f"count_if(endpoint_name = {literal(name)})"
-        ).first()
-        if not found:
-            row = (last_id + 1, name, model_name, None, datetime.now(UTC), None, None, None)
-            self._put_endpoints(local_frame(self._spark, [row], schemas.ENDPOINTS))
-
-    def deploy(self, model_ids: Mapping[int, int]) -> None:
-        """Let each of these endpoint ids serve the given model id."""
-        pairs = literals(number for pair in model_ids.items() for number in pair)
-        changed = self.endpoints().where(f"endpoint_id IN ({literals(model_ids)})")
-        self._put_endpoints(changed.withColumn("deployed_model_id", F.expr(f"bigint(map({pairs})[endpoint_id])")))
-
-    def deploy_to_empty_endpoints(self) -> DataFrame:
-        """Give each empty endpoint the latest version of its model. Returns what was done for every endpoint."""
-        planned = registry.plan_deployments(self.endpoints(), self.versions())
-        rows = collect_at_most(planned, MAX_ENDPOINTS, "endpoints")
-        for row in rows:
-            if not row.is_registered:
-                logger.warning("The model %r of endpoint %d is not registered", row.model_name, row.endpoint_id)
-        deployments = {row.endpoint_id: row.model_id for row in rows if row.action == "deployed"}
-        if deployments:
-            self.deploy(deployments)
-        return local_frame(self._spark, rows, planned.schema.toDDL())
-
-    def _put_versions(self, rows: DataFrame) -> None:
-        self._put(self._workspace.versions, self.versions(), rows)
-
-    def _put_endpoints(self, rows: DataFrame) -> None:
-        self._put(self._workspace.endpoints, self.endpoints(), rows)
+    def add_endpoint(self, name: str, model_name: str, model_id: int) -> None:
+        """Add an empty endpoint for a registered model, unless one has been added for it already."""
+        has_endpoint = F.bool_or(F.col("created_for_model_id") == model_id)
+        last_id, exists = self.endpoints().agg(_last("endpoint_id"), has_endpoint).first()
+        if not exists:
+            row = (last_id + 1, name, model_name, None, datetime.now(UTC), None, None, None, model_id)
+            self._put(self._workspace.endpoints, self.endpoints(), local_frame(self._spark, [row], ENDPOINTS))
+
+    def deploy(self, deployments: DataFrame) -> None:
+        """Let each ``endpoint_id`` serve the given ``model_id``, whatever it served before."""
+        endpoints = self.endpoints()
+        changed = endpoints.join(deployments.select("endpoint_id", "model_id"), "endpoint_id")
+        deployed = changed.withColumn("deployed_model_id", F.col("model_id")).drop("model_id")
+        self._put(self._workspace.endpoints, endpoints, deployed)
+
+    def deploy_to_empty_endpoints(self, also_endpoint: str | None = None) -> DataFrame:
+        """Give each empty endpoint, and the one named, the latest version of its model. Reports on every endpoint."""
+        endpoints = self.endpoints()
+        if also_endpoint:
+            is_kept = F.col("endpoint_id") != self.require_endpoint(also_endpoint).endpoint_id
+            endpoints = endpoints.withColumn("deployed_model_id", F.when(is_kept, F.col("deployed_model_id")))
+        report = append_report(registry.plan_deployments(endpoints, self.versions()), self._workspace.deployments)
+        self.deploy(report.where(F.col("action") == "deployed"))
+        if n_unknown := report.where(~F.col("is_registered")).count():
+            logger.warning("%d endpoint(s) name an unregistered model; see %s", n_unknown, self._workspace.deployments)
+        return report
+
+    def _add_versions(self, numbered: DataFrame) -> None:
+        labels = [F.lit(value).alias(name) for name, value in asdict(self._settings.labels).items()]
+        details = {
+            "registered_at": F.current_timestamp(),
+            "version_labels": F.struct(*labels),
+            "description": F.lit(self._settings.description),
+        }
+        versions = self.versions()
+        self._put(self._workspace.versions, versions, numbered.withColumns(details).select(*versions.columns))
 
     def _read(self, table: KeyedTable, imported_name: str, schema: str) -> DataFrame:
         if self._is_imported(table):
@@ -166,3 +163,7 @@ class Registry:
 
     def _is_imported(self, table: KeyedTable) -> bool:
         return bool(self._settings.imported_tables) and not table.exists(self._spark)
+
+
+def _last(id_column: str) -> Column:
+    return F.zeroifnull(F.max(id_column))

@@ -3,24 +3,21 @@
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.boosting.model import BoostedModel, models_from_table
 from holdfast.boosting.scoring import score
-from holdfast.columns import ROW_ID, ColumnRoles, require_columns
-from holdfast.functions.sql import literal, quoted
+from holdfast.columns import ROW_ID
+from holdfast.functions.names import col
 from holdfast.operators.batching import batch_ranges, with_batch_no
-from holdfast.operators.cleaning import clean_features
-from holdfast.operators.preprocessing import Preprocessor
-from holdfast.operators.scaling import Scaler
-from holdfast.operators.traffic import SERVED_DATE
+from holdfast.plans.models import load_model, model_inputs
 from holdfast.plans.registration import Registry
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources import files
 from holdfast.sources.exports import read_export
 from holdfast.sources.stores import append_report
-from holdfast.sources.tables import local_frame, read_table
+from holdfast.sources.tables import empty_frame
 
 logger = logging.getLogger(__name__)
 
@@ -30,61 +27,41 @@ SCORES = f"{ROW_ID} bigint, batch_no bigint, probability double, prediction int"
 def run_scoring_job(spark: SparkSession, settings: Settings) -> DataFrame:
     """Score ``scoring_export`` with the model that ``endpoint_name`` serves; no rows if there is none.
 
-    The payloads keep their named, unscaled features, so that the monitor can read them as traffic.
+    The rows are scored and logged without a shuffle. Only their ids and scores are then sorted into batches.
     """
     settings.require("workspace", "scoring_export", "endpoint_name")
     endpoint = Registry(spark, settings).find_endpoint(settings.endpoint_name)
-    model = endpoint and load_model(spark, settings, endpoint.deployed_model_id)
-    if not model:
+    model = load_model(spark, settings, endpoint.deployed_model_id) if endpoint else None
+    if model is None:
         problem = "has no model that can be loaded" if endpoint else "does not exist"
         logger.error("Nothing was scored: the endpoint %r %s", settings.endpoint_name, problem)
-        return local_frame(spark, [], SCORES)
+        return empty_frame(spark, SCORES)
 
     export = read_export(spark, settings.scoring_export, settings.columns.numeric, settings.columns)
-    identity = [quoted(column) for column in (ROW_ID, settings.columns.id) if column in export.columns]
-    scored = score(with_batch_no(model_inputs(export, model, settings.columns, *identity)), model)
-
-    scoring_run, now = files.unique_name("scoring"), datetime.now(UTC)
-    payloads = scored.selectExpr(
-        f"xxhash64({literal(scoring_run)}, {ROW_ID}) AS prediction_id",
-        f"{endpoint.endpoint_id}L AS endpoint_id",
-        f"{endpoint.deployed_model_id}L AS model_id",
-        f"TIMESTAMP '{now.isoformat()}' AS served_at",
-        "served_at AS logged_at",
-        f"{literal(scoring_run)} AS scoring_run",
-        "*",
-    ).selectExpr("*", SERVED_DATE)
-    workspace = Workspace(settings.workspace)
-    stored = workspace.scored_payloads.append(payloads).where(
-        f"served_date = DATE '{now.date()}' AND scoring_run = {literal(scoring_run)}"
+    customer = col(settings.columns.id) if settings.columns.id in export.columns else F.lit(None)
+    rows = model_inputs(export, model, settings.columns, ROW_ID, customer.cast("string").alias("customer_id"))
+
+    workspace, scoring_run = Workspace(settings.workspace), files.unique_name("scoring")
+    payloads = _log_payloads(score(rows, model), endpoint, scoring_run, workspace)
+    batched = with_batch_no(payloads.select(ROW_ID, "probability", "prediction"))
+    append_report(batch_ranges(batched).withColumn("scoring_run", F.lit(scoring_run)), workspace.scoring_batches)
+    logger.info("The row range of each batch of %s is in %s", scoring_run, workspace.scoring_batches)
+    return batched.select(ROW_ID, "batch_no", "probability", "prediction")
+
+
+def _log_payloads(scored: DataFrame, endpoint: Row, scoring_run: str, workspace: Workspace) -> DataFrame:
+    """Append the rows with their named, unscaled features, as traffic that the monitor can read. Returns them."""
+    now = datetime.now(UTC)
+    payloads = scored.withColumns(
+        {
+            "prediction_id": F.xxhash64(F.lit(scoring_run), ROW_ID),
+            "endpoint_id": F.lit(endpoint.endpoint_id).cast("bigint"),
+            "model_id": F.lit(endpoint.deployed_model_id).cast("bigint"),
+            "scoring_run": F.lit(scoring_run),
+            "served_at": F.lit(now),
+            "logged_at": F.lit(now),
+            "served_date": F.lit(now.date()),
+        }
     )
-    append_report(batch_ranges(stored).selectExpr(f"{literal(scoring_run)} AS scoring_run", "*"), workspace.scoring_batches)
-    return stored.select(ROW_ID, "batch_no", "probability", "prediction")
-
-
-def model_inputs(rows: DataFrame, model: BoostedModel, roles: ColumnRoles, *keep: str) -> DataFrame:
-    """The ``keep`` expressions with the clean features that the model was trained on. Stops if one is absent."""
-    trained_on = roles.for_columns(model.preprocessor.vocabulary)
-    require_columns(rows.columns, trained_on.features)
-    return clean_features(rows, *keep, roles=trained_on)
-
-
-def load_model(spark: SparkSession, settings: Settings, model_id: int | None) -> BoostedModel | None:
-    """A registered model from its own folder, or else from the imported node table."""
-    if model_id is None:
-        return None
-    saved = Registry(spark, settings).versions().where(f"model_id = {model_id} AND model_path IS NOT NULL").first()
-    if saved:
-        return BoostedModel.load(spark, saved.model_path)
-    return imported_models(spark, settings, f"model_id = {model_id}").get(model_id) if settings.imported_tables else None
-
-
-def imported_models(spark: SparkSession, settings: Settings, condition: str = "true") -> dict[int, BoostedModel]:
-    """Models of the imported node table. They come without preprocessing, so it is fitted on the training export."""
-    settings.require("imported_tables", "training_export")
-    export = read_export(spark, settings.training_export, settings.columns.numeric, settings.columns)
-    roles = settings.columns.for_columns(export.columns)
-    scaler = Scaler.fit(clean_features(export, roles=roles), roles.numeric)
-    # The nodes name the category values they test, so scoring needs no vocabulary.
-    preprocessor = Preprocessor(scaler, {column: [] for column in roles.categories})
-    return models_from_table(read_table(spark, settings.imported_tables, "model_nodes").where(condition), preprocessor)
+    stored = workspace.scored_payloads.append(payloads)
+    return stored.where((F.col("served_date") == now.date()) & (F.col("scoring_run") == scoring_run))

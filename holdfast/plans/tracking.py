@@ -9,10 +9,8 @@ import logging
 import secrets
 import time
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,105 +18,94 @@ from holdfast.operators.runs import RUN_NAME_PREFIX
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources import files, schemas
+from holdfast.sources.tables import empty_frame
 
 logger = logging.getLogger(__name__)
 
+Entries = Mapping[str, object]
 
-@dataclass
-class Run:
-    """A step logs the ``params`` that are set when it starts and the ``metrics`` that are set while it runs."""
-
-    run_id: int
-    name: str
-    params: Mapping[str, object] = field(default_factory=dict)
-    metrics: dict[str, object] = field(default_factory=dict)
-
-
-class _Event(NamedTuple):
-    run: Run
-    kind: str
-    name: str | None = None
-    value: object = None
 
+class Run:
+    """A run in the log, named after the UTC time of its submission. A given ``run_id`` may be submitted again."""
 
-class Tracker:
-    def __init__(self, spark: SparkSession, settings: Settings):
+    def __init__(self, spark: SparkSession, settings: Settings, run_id: int | None = None):
+        now = datetime.now(UTC)
+        self.run_id = secrets.randbits(62) if run_id is None else run_id
+        self.name = f"{RUN_NAME_PREFIX}{now:%Y%m%d-%H%M%S}"
         self._spark = spark
-        self._settings = settings
         self._workspace = Workspace(settings.workspace)
-        self._last_event_id = 0
 
-    def submit(self, params: Mapping[str, object] | None = None) -> Run:
-        """Record a new run, named after the current UTC time."""
-        now = datetime.now(UTC)
-        run = Run(secrets.randbits(62), f"{RUN_NAME_PREFIX}{now:%Y%m%d-%H%M%S}", params or {})
         record = {
-            "run_id": run.run_id,
-            "model_name": self._settings.model_name,
-            "experiment": self._settings.experiment,
+            "run_id": self.run_id,
+            "model_name": settings.model_name,
+            "experiment": settings.experiment,
             "submitted_at": now.isoformat(),
-            "auc_threshold": self._settings.auc_threshold,
-            "run_name": run.name,
+            "auc_threshold": settings.auc_threshold,
         }
-        self._write(self._workspace.runs, [record])
-        logger.info("Submitted %s (id %d)", run.name, run.run_id)
-        return run
+        path = f"{self._workspace.runs}/run-{self.run_id}.json"
+        if not files.exists(spark, path):
+            self._write(path, [record])
+        logger.info("Submitted %s (id %d)", self.name, self.run_id)
 
     @contextmanager
-    def step(self, step_name: str, *runs: Run) -> Iterator[None]:
-        """Log a step that the runs go through together. It ends as ``ended`` or ``failed``, and is never left open."""
-        self._log(step_name, [event for run in runs for event in _opening(run, "started")])
+    def step(self, step_name: str, params: Entries) -> Iterator[dict[str, object]]:
+        """Log a step with the metrics that it puts in the yielded dict. It ends or fails, and is never left open."""
+        self._log(step_name, [("started", None, None), *_entries("param", params)])
+        metrics = {}
         try:
-            yield
+            yield metrics
         except BaseException as error:
             try:
-                self._log(step_name, [_Event(run, "failed", value=f"{type(error).__name__}: {error}") for run in runs])
+                self._log(step_name, [("failed", None, f"{type(error).__name__}: {error}")])
             except Exception:
                 logger.exception("Could not log the failure of step %s", step_name)
             raise
-        self._log(step_name, [event for run in runs for event in _closing(run)])
-        for run in runs:
-            run.params, run.metrics = {}, {}
+        self._log(step_name, [*_entries("metric", metrics), ("ended", None, None)])
 
-    def reused(self, step_name: str, run: Run) -> None:
-        self._log(step_name, _opening(run, "cached"))
-        run.params = {}
+    def reuse(self, step_name: str, params: Entries) -> None:
+        """Log that a step took over the result of an earlier run."""
+        self._log(step_name, [("cached", None, None), *_entries("param", params)])
 
-    def runs(self) -> DataFrame:
-        return self._spark.read.schema(f"{schemas.TRAINING_RUNS}, run_name string").json(self._workspace.runs)
-
-    def events(self) -> DataFrame:
-        return self._spark.read.schema(f"{schemas.RUN_EVENTS}, run_name string").json(self._workspace.run_events)
-
-    def _log(self, step_name: str, events: Sequence[_Event]) -> None:
-        logged_at = datetime.now(UTC).isoformat()
+    def _log(self, step_name: str, events: Sequence[tuple[str, str | None, object]]) -> None:
+        logged_at, first_id = datetime.now(UTC).isoformat(), time.time_ns()
         records = [
             {
-                "event_id": self._next_event_id(),
-                "run_id": run.run_id,
+                "event_id": event_id,
+                "run_id": self.run_id,
                 "logged_at": logged_at,
                 "step_name": step_name,
                 "kind": kind,
                 "entry_name": name,
                 "entry_value": None if value is None else str(value),
-                "run_name": run.name,
             }
-            for run, kind, name, value in events
+            for event_id, (kind, name, value) in enumerate(events, first_id)
         ]
-        self._write(self._workspace.run_events, records)
+        self._write(f"{self._workspace.run_events}/{files.unique_name('events')}.json", records)
+
+    def _write(self, path: str, records: Sequence[Entries]) -> None:
+        lines = (json.dumps({**record, "run_name": self.name}) + "\n" for record in records)
+        files.write_text(self._spark, path, "".join(lines))
+
+
+@contextmanager
+def shared_step(step_name: str, runs: Sequence[Run], params: Sequence[Entries]) -> Iterator[list[dict[str, object]]]:
+    """A step that several runs go through together, each with its own parameters and metrics."""
+    with ExitStack() as steps:
+        yield [steps.enter_context(run.step(step_name, entries)) for run, entries in zip(runs, params, strict=True)]
+
+
+def logged_runs(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    return _read_log(spark, workspace.runs, schemas.TRAINING_RUNS)
 
-    def _next_event_id(self) -> int:
-        self._last_event_id = max(time.time_ns(), self._last_event_id + 1)
-        return self._last_event_id
 
-    def _write(self, folder: str, records: Sequence[Mapping[str, object]]) -> None:
-        lines = "".join(json.dumps(record) + "\n" for record in records)
-        files.write_text(self._spark, f"{folder}/{files.unique_name('part')}.json", lines)
+def logged_events(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    return _read_log(spark, workspace.run_events, schemas.RUN_EVENTS)
 
 
-def _opening(run: Run, kind: str) -> list[_Event]:
-    return [_Event(run, kind), *(_Event(run, "param", *entry) for entry in run.params.items())]
+def _read_log(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    schema = f"{columns}, run_name string"
+    return spark.read.schema(schema).json(path) if files.exists(spark, path) else empty_frame(spark, schema)
 
 
-def _closing(run: Run) -> list[_Event]:
-    return [*(_Event(run, "metric", *entry) for entry in run.metrics.items()), _Event(run, "ended")]
+def _entries(kind: str, entries: Entries) -> list[tuple[str, str, object]]:
+    return [(kind, name, value) for name, value in entries.items()]

@@ -3,35 +3,55 @@
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import asdict, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.boosting.growth import BoostingParams
 from holdfast.boosting.model import BoostedModel
+from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.scoring import score
 from holdfast.boosting.training import Progress, learn_trees
 from holdfast.boosting.trees import MODEL_NO
 from holdfast.columns import LABEL, ROW_ID
-from holdfast.functions.scores import LOGGED_METRICS
-from holdfast.operators.metrics import confusion_counts, evaluate_scores, with_verdict
+from holdfast.operators.metrics import confusion_table, evaluate_scores, with_verdict
 from holdfast.operators.preprocessing import Preprocessor
-from holdfast.plans.preparation import PreparedSets, prepare_sets
+from holdfast.operators.runs import LOGGED_METRICS
+from holdfast.plans.preparation import Preparation, PreparedSets, read_labelled_export
 from holdfast.plans.registration import Candidate, Registry, Version
-from holdfast.plans.tracking import Tracker
+from holdfast.plans.tracking import Entries, Run
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources import files
-from holdfast.sources.exports import read_export
-from holdfast.sources.stores import append_report, write_table
+from holdfast.sources.stores import append_report
+from holdfast.sources.tables import local_frame
 
 logger = logging.getLogger(__name__)
 
+_SUMMARY = """rejected_rows bigint, train_rows bigint, test_rows bigint, accuracy double, precision_score double,
+    recall double, f1 double, auc double, approved boolean, version_no int"""
 
-class TrainingRun:
-    """One attempt at the job, logged as a run. Call its steps in order, or all of them with ``run_to_approval``.
+# Does a step's work in the given folder, adds its metrics to the given dict, and returns what later steps need.
+_Work = Callable[[str, dict[str, object]], dict[str, Any]]
+
+
+def run_training_job(spark: SparkSession, settings: Settings) -> DataFrame:
+    """All steps in order. Returns one row: the set sizes, the test metrics, the verdict and the version, if any."""
+    attempt = TrainingAttempt(spark, settings)
+    sets = attempt.prepare()
+    model_path = attempt.train(sets)
+    evaluation = attempt.evaluate(sets, model_path)
+    version = attempt.promote(model_path, evaluation)
+
+    sizes = sets.rejected_rows, sets.train_rows, sets.test_rows
+    metrics = [evaluation[name] for name in (*LOGGED_METRICS.values(), "auc", "approved")]
+    return local_frame(spark, [(*sizes, *metrics, version.version_no if version else None)], _SUMMARY)
+
+
+class TrainingAttempt:
+    """One attempt at the job, logged as a run. Call its steps in order.
 
     ``prepare`` and ``train`` reuse an earlier attempt's output if it is finished and came from the same input and
     parameters; ``actions`` says which did. ``evaluate`` always runs.
@@ -42,87 +62,79 @@ class TrainingRun:
         self._spark = spark
         self._settings = settings
         self._workspace = Workspace(settings.workspace)
-        self._tracker = Tracker(spark, settings)
-        self._run = self._tracker.submit()
+        self._run = Run(spark, settings)
         self.actions: dict[str, str] = {}
 
-    def run_to_approval(self) -> tuple[PreparedSets, Row, Version | None]:
-        sets = self.prepare()
-        model_path = self.train(sets)
-        evaluation = self.evaluate(sets, model_path)
-        return sets, evaluation, self.promote(model_path, evaluation)
-
     def prepare(self) -> PreparedSets:
         settings = self._settings
+
+        def write_sets(folder: str, metrics: dict[str, object]) -> dict[str, Any]:
+            export = read_labelled_export(self._spark, settings.training_export, settings)
+            sets = Preparation(export, settings).write(folder, keep_row_id=True)
+            metrics.update(train_rows=sets.train_rows, test_rows=sets.test_rows, rejected_rows=sets.rejected_rows)
+            return asdict(sets)
+
         origin = {
             "export": settings.training_export,
             "files": files.listing_digest(self._spark, settings.training_export),
             "columns": asdict(settings.columns),
             "strict_categories": settings.strict_categories,
         }
-
-        def write_sets(folder: str) -> dict[str, Any]:
-            export = read_export(self._spark, settings.training_export, settings.columns.named, settings.columns)
-            return asdict(prepare_sets(export, folder, settings, keep_row_id=True))
-
-        self._run.params = {"test_fraction": settings.test_fraction, "seed": settings.seed}
-        return PreparedSets(**self._reuse_or_run("prepare", origin | self._run.params, write_sets))
+        params = {"test_fraction": settings.test_fraction, "seed": settings.seed}
+        return PreparedSets(**self._reuse_or_run("prepare", origin, params, write_sets))
 
     def train(self, sets: PreparedSets, progress: Progress | None = None) -> str:
         """Returns the model's folder, which also holds its predictions for the test set."""
         params = self._settings.boosting
 
-        def write_model(folder: str) -> dict[str, Any]:
+        def write_model(folder: str, metrics: dict[str, object]) -> dict[str, Any]:
             model = _learn_from_sets(self._spark, sets, params, progress)
             predictions = write_table(_predict(self._spark, model, sets.test_path), f"{folder}/test_predictions")
-            metrics = confusion_counts(predictions).selectExpr(*LOGGED_METRICS.values()).first()
-            self._run.metrics = dict(zip(LOGGED_METRICS, metrics))
-            model.save(self._spark, folder, {"run_name": self._run.name, **params.logged(), **self._run.metrics})
+            confusion = confusion_table(predictions).first()
+            metrics.update({name: confusion[column] for name, column in LOGGED_METRICS.items()})
+            model.save(self._spark, folder, {"run_name": self._run.name, **params.logged(), **metrics})
             return {"model_path": folder}
 
-        self._run.params = params.logged()
-        return self._reuse_or_run("train", {"sets": sets.train_path, **asdict(params)}, write_model)["model_path"]
+        origin = {"sets": sets.train_path, **asdict(params)}
+        return self._reuse_or_run("train", origin, params.logged(), write_model)["model_path"]
 
     def evaluate(self, sets: PreparedSets, model_path: str) -> Row:
         """Load the saved model, score the test set, and report its metrics and verdict."""
         threshold = self._settings.auc_threshold
-        self._run.params = {"auc_threshold": threshold}
-        with self._tracker.step("evaluate", self._run):
+        with self._run.step("evaluate", {"auc_threshold": threshold}) as metrics:
             predictions = _predict(self._spark, BoostedModel.load(self._spark, model_path), sets.test_path)
-            report = with_verdict(evaluate_scores(predictions), threshold).selectExpr(
-                f"{self._run.run_id}L AS run_id", "*", f"double({threshold}) AS threshold"
-            )
+            run_id = F.lit(self._run.run_id).cast("bigint").alias("run_id")
+            report = with_verdict(evaluate_scores(predictions), threshold).select(run_id, "*")
             evaluation = append_report(report, self._workspace.evaluations).first()
-            self._run.metrics = {"auc": evaluation.auc, "approved": evaluation.approved}
+            metrics.update(auc=evaluation.auc, approved=evaluation.approved)
         verdict = "passes" if evaluation.approved else "fails"
         logger.info("AUC %s, F1 %.4f: the model %s the threshold %s", evaluation.auc, evaluation.f1, verdict, threshold)
         return evaluation
 
     def promote(self, model_path: str, evaluation: Row) -> Version | None:
-        """Register an approved model, and then make sure that it has an endpoint."""
+        """Register an approved model, and then add an endpoint for it."""
         if not evaluation.approved:
             return None
         registry, name = Registry(self._spark, self._settings), self._settings.model_name
         (version,) = registry.register([Candidate(name, self._run.run_id, model_path, evaluation.auc)])
-        registry.ensure_endpoint(self._settings.endpoint_name, name)
+        registry.add_endpoint(self._settings.endpoint_name, name, version.model_id)
         return version
 
-    def _reuse_or_run(
-        self, step: str, origin: Mapping[str, Any], produce: Callable[[str], dict[str, Any]]
-    ) -> dict[str, Any]:
+    def _reuse_or_run(self, step: str, origin: Entries, params: Entries, work: _Work) -> dict[str, Any]:
         """Each attempt writes to a folder of its own and marks it last, so a half-written output is never reused."""
-        digest = hashlib.sha256(json.dumps(origin, sort_keys=True).encode()).hexdigest()[:24]
+        identity = {**origin, **params}
+        digest = hashlib.sha256(json.dumps(identity, sort_keys=True).encode()).hexdigest()[:24]
         attempts = f"{self._workspace.steps}/{step}/{digest}"
         if finished := files.matching(self._spark, f"{attempts}/*/finished.json"):
-            self._tracker.reused(step, self._run)
+            self._run.reuse(step, params)
             self.actions[step] = "reused"
             return files.read_json(self._spark, finished[0])["output"]
 
         folder = f"{attempts}/{files.unique_name('attempt')}"
         self.actions[step] = "stopped"
-        with self._tracker.step(step, self._run):
-            output = produce(folder)
-            files.write_json(self._spark, f"{folder}/finished.json", {"origin": origin, "output": output})
+        with self._run.step(step, params) as metrics:
+            output = work(folder, metrics)
+            files.write_json(self._spark, f"{folder}/finished.json", {"origin": identity, "output": output})
         self.actions[step] = "ran"
         return output
 
@@ -135,8 +147,8 @@ def _learn_from_sets(
     spark: SparkSession, sets: PreparedSets, params: BoostingParams, progress: Progress | None
 ) -> BoostedModel:
     preprocessor = Preprocessor.load(spark, sets.preprocessing_path)
-    rows = preprocessor.compact(spark.read.parquet(sets.train_path)).selectExpr("*", f"0 AS {MODEL_NO}")
-    (model,) = learn_trees(rows, [preprocessor.without_scaling()], [params], progress=progress)
+    rows = preprocessor.compact(spark.read.parquet(sets.train_path)).withColumn(MODEL_NO, F.lit(0))
+    (model,) = learn_trees(rows, [preprocessor.without_scaling()], [params], progress)
     return replace(model, preprocessor=preprocessor)
 
 

@@ -28,16 +28,24 @@ class Workspace:
         self.versions = KeyedTable(f"{root}/model_versions", ["model_id"])
         self.aliases = KeyedTable(f"{root}/model_aliases", ["model_name", "alias"])
         self.endpoints = KeyedTable(f"{root}/endpoints", ["endpoint_id"])
+        self.deployments = f"{root}/deployments"
 
         self.scored_payloads = InsertOnlyTable(f"{root}/scored_payloads", ["prediction_id"], "served_date")
         self.scoring_batches = f"{root}/scoring_batches"
         self.sampled_traffic = InsertOnlyTable(f"{root}/sampled_traffic", ["prediction_id"], "served_date")
 
         self.distances = KeyedTable(f"{root}/drift_distances", HOUR)
-        self.alerts = InsertOnlyTable(f"{root}/drift_alerts", HOUR)
+        self.alerts = KeyedTable(f"{root}/drift_alerts", HOUR)
+        self.answered_alerts = KeyedTable(f"{root}/answered_alerts", ["endpoint_id"])
         self.episodes = KeyedTable(f"{root}/drift_episodes", [*SERIES, "started_at"])
         self.backfilled_distances = KeyedTable(f"{root}/backfilled_distances", HOUR)
 
+    def segment_models(self, column: str) -> KeyedTable:
+        return KeyedTable(f"{self.root}/segment_models/{column}", ["segment"])
+
+    def stream_folder(self, job: str) -> str:
+        return f"{self.root}/streams/{job}"
+
     def new_path(self, kind: str) -> str:
         """An unused path for an output that is written once, such as a model."""
         return f"{self.root}/{kind}/{files.unique_name('output')}"

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import comparison, curves, metrics
 from holdfast.plans.evaluation import report_on_runs
 from holdfast.queries.inputs import held_out_rows, job_settings
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_tables
 
 RUN = ["run_id"]
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's confusion counts, accuracy, precision, recall and F1."""
-    return metrics.with_confusion_metrics(metrics.confusion_counts(held_out_rows(spark, data_dir), RUN))
+    return metrics.confusion_table(held_out_rows(spark, data_dir), RUN)
 
 
 def auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approval_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submitted run's AUC, F1 and threshold, and whether it may go to production."""
-    runs, scores = read_table(spark, data_dir, "training_runs"), read_table(spark, data_dir, "holdout_scores")
+    runs, scores = read_tables(spark, data_dir, "training_runs", "holdout_scores")
     return report_on_runs(runs, scores, job_settings(spark, data_dir))
 
 
@@ -54,7 +54,7 @@ def gains_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's AUC and F1 by market and by contract, to find customers on whom an approved model is weak."""
-    scores, export = read_table(spark, data_dir, "holdout_scores"), read_table(spark, data_dir, "subscribers")
+    scores, export = read_tables(spark, data_dir, "holdout_scores", "subscribers")
     segments = comparison.segment_metrics(scores, export, ["market", "contract_term"])
     return segments.select("run_id", "column_name", "category", "n_rows", "auc", "f1")
 
@@ -66,5 +66,5 @@ def auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def challenger_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run against the latest registered version of its model, on the held-out rows that they share."""
-    tables = (read_table(spark, data_dir, name) for name in ("holdout_scores", "training_runs", "model_versions"))
-    return comparison.against_incumbent(*tables)
+    scores, runs, versions = read_tables(spark, data_dir, "holdout_scores", "training_runs", "model_versions")
+    return comparison.against_incumbent(scores, runs, versions)

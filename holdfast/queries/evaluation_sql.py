@@ -80,7 +80,8 @@ shared AS (
     JOIN usable ours ON ours.run_id = r.run_id AND r.run_id <> incumbent_run_id
     JOIN usable theirs ON theirs.run_id = incumbent_run_id AND theirs.row_id = ours.row_id)
 SELECT run_id, incumbent_run_id, n_shared, c.auc AS challenger_auc, i.auc AS incumbent_auc, n_gained, n_lost
-FROM (SELECT run_id, incumbent_run_id, count(*) AS n_shared, count(*) FILTER (we_are_right > they_are_right) AS n_gained,
+FROM (SELECT run_id, incumbent_run_id, count(*) AS n_shared,
+             count(*) FILTER (we_are_right > they_are_right) AS n_gained,
              count(*) FILTER (we_are_right < they_are_right) AS n_lost FROM shared GROUP BY ALL)
 JOIN {metrics('(SELECT run_id, ours.churned, ours.probability FROM shared)', 'run_id')} c USING (run_id)
 JOIN {metrics('(SELECT run_id, theirs.churned, theirs.probability FROM shared)', 'run_id')} i USING (run_id)"""

@@ -1,6 +1,7 @@
 """Scaling and one-hot encoding, fitted on the training export and applied to later data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, ROW_ID
 from holdfast.operators import vocabulary
@@ -25,8 +26,8 @@ def scale_drifted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later export's numeric columns, standardised with the training export's statistics."""
     training, later = both_exports(spark, data_dir)
     scaler = Scaler.fit(clean_features(training), CUSTOMER_ROLES.numeric)
-    scaled = (f"{scaler.scaled(column)} AS {name}" for column, name in zip(CUSTOMER_ROLES.numeric, SCALED_COLUMNS))
-    return clean_features(later, ROW_ID).selectExpr(ROW_ID, *scaled)
+    scaled = [scaler.scaled(column).alias(name) for column, name in zip(CUSTOMER_ROLES.numeric, SCALED_COLUMNS)]
+    return clean_features(later, ROW_ID).select(ROW_ID, *scaled)
 
 
 def onehot_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +41,8 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = CUSTOMER_ROLES.categories
     training, later = both_exports(spark, data_dir)
     traffic = read_table(spark, data_dir, "prediction_log").select("prediction_id", *columns).distinct()
-    sources = later.selectExpr("'subscribers_drifted' AS source_table", *columns).unionByName(
-        traffic.selectExpr("'prediction_log' AS source_table", *columns)
+    sources = later.select(F.lit("subscribers_drifted").alias("source_table"), *columns).unionByName(
+        traffic.select(F.lit("prediction_log").alias("source_table"), *columns)
     )
     return vocabulary.unseen_shares(sources, vocabulary.category_counts(training, columns), columns, "source_table")
 
@@ -57,7 +58,7 @@ def instance_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     training, later = both_exports(spark, data_dir)
     path = f"{fresh_folder(spark, 'preprocessing')}/preprocessing.json"
     Preprocessor.fit(clean_features(training)).save(spark, path)
-    return clean_features(later, ROW_ID).selectExpr(ROW_ID, f"{Preprocessor.load(spark, path).vector()} AS instance")
+    return clean_features(later, ROW_ID).select(ROW_ID, Preprocessor.load(spark, path).vector().alias("instance"))
 
 
 def feature_layout_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,13 @@ FROM {clean('subscribers_drifted')}"""
 ONEHOT_FIT = f"""
 SELECT column_name, category, n_rows, dropped, feature_name, feature_no FROM {_vocabulary('subscribers')}"""
 
+_SIZE = "count(*) OVER () AS n_all"
+
 UNSEEN_CATEGORIES = f"""
 WITH {LOG},
 later AS (
-    SELECT * FROM {categories('subscribers_drifted', "'subscribers_drifted' AS source_table, count(*) OVER () AS n_all")}
-    UNION ALL SELECT * FROM {categories('log', "'prediction_log' AS source_table, count(*) OVER () AS n_all")})
+    SELECT * FROM {categories('subscribers_drifted', f"'subscribers_drifted' AS source_table, {_SIZE}")}
+    UNION ALL SELECT * FROM {categories('log', f"'prediction_log' AS source_table, {_SIZE}")})
 SELECT source_table, column_name, category, count(*) AS n_rows, count(*) / n_all AS row_share
 FROM later a ANTI JOIN {_vocabulary('subscribers')} b ON {_SAME_VALUE}
 GROUP BY source_table, column_name, category, n_all"""

@@ -1,6 +1,7 @@
 """Delivered CSV files and raw scoring calls."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES
 from holdfast.operators import deliveries, requests, traffic
@@ -15,7 +16,7 @@ from holdfast.streaming.traffic import log_payloads
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into one typed table; every data line with its status and, if readable, its values."""
     records, rejected = ingest_lines(read_table(spark, data_dir, "export_lines"), new_workspace(spark))
-    loaded = records.selectExpr(*LINE, "'ok' AS status", *CUSTOMER_ROLES.named, "categories")
+    loaded = records.select(*LINE, F.lit("ok").alias("status"), *CUSTOMER_ROLES.named, "categories")
     return loaded.unionByName(rejected.select(*LINE, "status"), allowMissingColumns=True)
 
 
@@ -37,7 +38,8 @@ def export_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack valid scoring calls into one payload row per instance, with names for the positional features."""
-    return ingest_requests(read_table(spark, data_dir, "request_log"), new_workspace(spark)).drop("request_date")
+    loaded = ingest_requests(read_table(spark, data_dir, "request_log"), new_workspace(spark))
+    return loaded.accepted.drop("request_date")
 
 
 def request_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +49,5 @@ def request_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every scored request exactly once as it arrives, and summarise the stored table by date and endpoint."""
-    return traffic.daily_summary(log_payloads(stream_table(spark, data_dir, "prediction_log"), new_stream_runner(spark)))
+    payloads = log_payloads(stream_table(spark, data_dir, "prediction_log"), new_stream_runner(spark))
+    return traffic.daily_summary(payloads)

@@ -26,10 +26,12 @@ def _field(column: str) -> str:
 PARSED_LINES = f"""{_FILES},
 judged AS (
     SELECT *, CASE
-        WHEN header IS NULL OR NOT list_has_all(header, ['tenure', 'monthly_charges', 'total_charges']) THEN 'bad_header'
+        WHEN header IS NULL OR NOT list_has_all(header, ['tenure', 'monthly_charges', 'total_charges'])
+            THEN 'bad_header'
         WHEN fields IS NULL OR len(fields) > len(header) THEN 'malformed'
         WHEN ({_field('tenure')} IS NOT NULL AND {decimal(_field('tenure'))} IS NULL)
-          OR ({_field('monthly_charges')} IS NOT NULL AND {decimal(_field('monthly_charges'))} IS NULL) THEN 'bad_number'
+          OR ({_field('monthly_charges')} IS NOT NULL AND {decimal(_field('monthly_charges'))} IS NULL)
+            THEN 'bad_number'
         ELSE 'ok' END AS status
     FROM lines),
 records AS (
@@ -93,7 +95,8 @@ requests AS (
         WHEN coalesce(len(elements), 0) = 0 THEN 'no_instances'
         WHEN len(elements) > 100 THEN 'too_many'
         WHEN len([e FOR e IN elements IF json_type(e) IS DISTINCT FROM 'ARRAY'
-                  OR NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'], json_type(e, '$[*]'))]) > 0 THEN 'bad_value'
+                  OR NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'], json_type(e, '$[*]'))]) > 0
+            THEN 'bad_value'
         WHEN list_unique([json_array_length(e) FOR e IN elements]) > 1 OR json_array_length(elements[1]) < 3
             THEN 'bad_width'
         ELSE 'ok' END AS status

@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.boosting.model import BoostedModel
 from holdfast.operators.cleaning import labelled_rows
 from holdfast.operators.metrics import usable_scores
-from holdfast.plans.scoring import imported_models
+from holdfast.plans.models import imported_models
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources.files import fresh_folder
-from holdfast.sources.tables import read_table, table_path
+from holdfast.sources.tables import read_table, read_tables, table_path
 from holdfast.streaming.runner import StreamRunner
 
+# The training export and the later one.
+EXPORTS = ("subscribers", "subscribers_drifted")
+
 
 def job_settings(spark: SparkSession, data_dir: str) -> Settings:
     """The default settings, reading from the folder's tables and writing to a new workspace."""
@@ -33,9 +36,8 @@ def new_stream_runner(spark: SparkSession) -> StreamRunner:
     return StreamRunner(fresh_folder(spark, "stream"))
 
 
-def both_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The training export and the later one."""
-    return read_table(spark, data_dir, "subscribers"), read_table(spark, data_dir, "subscribers_drifted")
+def both_exports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, *EXPORTS)
 
 
 def recent_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,8 @@ def held_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_models(spark: SparkSession, data_dir: str) -> dict[int, BoostedModel]:
     """The models of ``model_nodes`` by id, scaling by the statistics of the training export."""
     return imported_models(spark, job_settings(spark, data_dir))
+
+
+def newest_saved_model(spark: SparkSession, data_dir: str) -> tuple[int, BoostedModel] | tuple[None, None]:
+    """The highest id in ``model_nodes`` with its model, if there is any."""
+    return max(saved_models(spark, data_dir).items(), default=(None, None))

@@ -1,16 +1,17 @@
 """Drift and volume of the scored traffic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES
-from holdfast.functions.times import HOUR_SECONDS, utc_date
-from holdfast.operators import drift, requests, skew, traffic
+from holdfast.functions.times import utc_date
+from holdfast.operators import baselines, drift, requests, traffic
 from holdfast.operators.drift import HOUR
-from holdfast.plans.monitoring import backfill_late_traffic, run_monitor_job, store_on_time_results
+from holdfast.plans.monitoring import run_backfill_job, run_monitor_job
 from holdfast.queries.inputs import both_exports, job_settings, new_stream_runner, new_workspace
 from holdfast.sources.files import fresh_folder
 from holdfast.sources.stores import write_table
-from holdfast.sources.tables import read_table, stream_table
+from holdfast.sources.tables import read_table, read_tables, stream_table
 from holdfast.streaming.monitor import DriftMonitor
 
 REDUCED_SAMPLE_RATE = 0.25
@@ -29,73 +30,70 @@ def drift_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly drift measured directly on the scaled, unnamed vectors that batch senders submit."""
     instances = requests.instances(requests.parse_requests(read_table(spark, data_dir, "request_log")))
-    compared = drift.against_previous_hour(drift.histograms(drift.binned_instances(instances)))
-    return drift.with_alert(compared.where("previous_start IS NOT NULL").select(*HOUR, "n_values", "distance"))
+    compared = drift.against_previous_hour(drift.instance_histograms(instances))
+    return drift.with_alert(compared.where(F.isnotnull("previous_start")).select(*HOUR, "n_values", "distance"))
 
 
 def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric column of the later export has moved from the training export."""
-    return drift.with_alert(skew.export_distances(*both_exports(spark, data_dir)))
+    return drift.with_alert(baselines.export_distances(*both_exports(spark, data_dir)))
 
 
 def hourly_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hourly distributions of the monitored features, by date, for drift checks and dashboards."""
-    shares = drift.bin_shares(drift.binned_traffic(_log(spark, data_dir)))
-    dated = shares.selectExpr("*", f"{utc_date('hour_start')} AS served_date").hint("rebalance", "served_date")
+    shares = drift.bin_shares(drift.by_feature(drift.prediction_bins(_log(spark, data_dir))))
+    dated = shares.withColumn("served_date", utc_date("hour_start")).hint("rebalance", "served_date")
     return write_table(dated, fresh_folder(spark, "histograms"), "served_date").drop("served_date")
 
 
 def drift_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour against all earlier traffic of its endpoint, to catch slow drift that hour-to-hour checks miss."""
-    compared = drift.against_history(drift.histograms(drift.binned_traffic(_log(spark, data_dir))))
+    compared = drift.against_history(drift.traffic_histograms(_log(spark, data_dir)))
     return drift.with_alert(compared.select(*HOUR, "n_values", "n_history", "distance"))
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's daily traffic against the training export, on bins with equal shares of the training data."""
     export = read_table(spark, data_dir, "subscribers")
-    return drift.with_alert(skew.numeric_skew(_log(spark, data_dir), export, list(drift.BIN_WIDTHS)))
+    return drift.with_alert(baselines.numeric_skew(_log(spark, data_dir), export, list(drift.BIN_WIDTHS)))
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category column of daily traffic against the training export, with the value that moved most."""
     export = read_table(spark, data_dir, "subscribers")
-    return drift.with_alert(skew.category_skew(_log(spark, data_dir), export, CUSTOMER_ROLES.categories))
+    return drift.with_alert(baselines.category_skew(_log(spark, data_dir), export, CUSTOMER_ROLES.categories))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probabilities that each model gives in service, day by day, against those it gave its held-out rows."""
-    versions, scores = read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "holdout_scores")
-    return drift.with_alert(skew.score_skew(_log(spark, data_dir), versions, scores))
+    versions, scores = read_tables(spark, data_dir, "model_versions", "holdout_scores")
+    return drift.with_alert(baselines.score_skew(_log(spark, data_dir), versions, scores))
 
 
 def drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive hours of drift from the training data as episodes, so that one incident raises one alert."""
-    hourly = drift.histograms(drift.binned_traffic(_log(spark, data_dir)))
+    hourly = drift.traffic_histograms(_log(spark, data_dir))
     distances = drift.against_export(hourly, read_table(spark, data_dir, "subscribers"))
     return new_workspace(spark).episodes.upsert(drift.episodes(distances))
 
 
 def late_traffic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the on-time drift results, then correct them for late traffic; the hours corrected, and their alerts."""
-    log, workspace = _log(spark, data_dir), new_workspace(spark)
-    store_on_time_results(log, workspace)
-    return backfill_late_traffic(log, workspace)
+    return run_backfill_job(spark, job_settings(spark, data_dir))
 
 
 def traffic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable random share of each endpoint's traffic, at that endpoint's sampling rate."""
     kept = traffic.sample_by_endpoint(_log(spark, data_dir), read_table(spark, data_dir, "endpoints"))
-    stored = new_workspace(spark).sampled_traffic.insert(kept.distinct().selectExpr("*", traffic.SERVED_DATE))
+    stored = new_workspace(spark).sampled_traffic.insert(kept.distinct().select("*", traffic.served_date()))
     return stored.select("prediction_id", "endpoint_id", "served_at", "sample_rate")
 
 
 def sampled_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift between consecutive clock hours, estimated from a quarter of the traffic to cut the cost."""
     kept = traffic.sample(_log(spark, data_dir), REDUCED_SAMPLE_RATE)
-    compared = drift.against_previous_hour(drift.histograms(drift.binned_traffic(kept)))
-    adjacent = compared.where(f"unix_seconds(hour_start) - unix_seconds(previous_start) = {HOUR_SECONDS}")
-    return adjacent.selectExpr(*HOUR, "n_values AS n_kept", "n_previous", "distance")
+    compared = drift.against_adjacent_hour(drift.traffic_histograms(kept))
+    return compared.select(*HOUR, F.col("n_values").alias("n_kept"), "n_previous", "distance")
 
 
 def traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,11 +52,13 @@ FROM {_compared('NOT late')} WHERE {above('distance', '0.3')}"""
 
 REQUEST_DRIFT = f"""
 WITH {REQUESTS},
-named AS (SELECT endpoint_id, {hour('received_at')} AS hour_start, v[1] AS tenure, v[2] AS monthly_charges FROM instances),
+named AS (
+    SELECT endpoint_id, {hour('received_at')} AS hour_start, v[1] AS tenure, v[2] AS monthly_charges FROM instances),
 binned AS (
     SELECT *, least(greatest(floor(2 * x) + 5, 0), 9) AS bin_no
     FROM {numbers('named', 'endpoint_id, hour_start', _MONITORED)} WHERE x IS NOT NULL)
-SELECT endpoint_id, feature, hour_start, n_values, distance, {_ALERT} FROM {_compared()} WHERE previous_start IS NOT NULL"""
+SELECT endpoint_id, feature, hour_start, n_values, distance, {_ALERT}
+FROM {_compared()} WHERE previous_start IS NOT NULL"""
 
 EXPORT_DRIFT = f"""
 WITH ranged AS (
@@ -74,7 +76,8 @@ SELECT feature, n_old, n_new, low, high, {divergence('earlier', 'later')} AS dis
 HOURLY_HISTOGRAMS = f"""
 WITH {_BINNED}
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY endpoint_id, hour_start, feature) AS row_share
-FROM (SELECT endpoint_id, hour_start, feature, coalesce(bin_no, -1) AS bin_no, count(*) AS n_rows FROM binned GROUP BY ALL)"""
+FROM (SELECT endpoint_id, hour_start, feature, coalesce(bin_no, -1) AS bin_no, count(*) AS n_rows
+      FROM binned GROUP BY ALL)"""
 
 DRIFT_VS_HISTORY = f"""
 WITH {_BINNED},
@@ -94,12 +97,13 @@ edges AS (
     FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM training GROUP BY ALL)),
 baseline AS (
     SELECT feature, {histogram('bin_no')} AS baseline
-    FROM (SELECT feature, len([e FOR e IN edges IF e < x]) AS bin_no FROM training JOIN edges USING (feature)) GROUP BY ALL),
+    FROM (SELECT feature, len([e FOR e IN edges IF e < x]) AS bin_no FROM training JOIN edges USING (feature))
+    GROUP BY ALL),
 days AS (
     SELECT endpoint_id, served_date, feature, count(*) AS n_values, {histogram('bin_no')} AS counts
     FROM (SELECT *, len([e FOR e IN edges IF e < x]) AS bin_no
-          FROM {numbers('log', f"endpoint_id, {day('served_at')} AS served_date", _MONITORED)} JOIN edges USING (feature)
-          WHERE x IS NOT NULL) GROUP BY ALL)
+          FROM {numbers('log', f"endpoint_id, {day('served_at')} AS served_date", _MONITORED)}
+          JOIN edges USING (feature) WHERE x IS NOT NULL) GROUP BY ALL)
 SELECT endpoint_id, served_date, feature, n_values, {divergence('counts', 'baseline')} AS distance, {_ALERT}
 FROM days JOIN baseline USING (feature)"""
 
@@ -141,7 +145,8 @@ FROM days LEFT JOIN baselines USING (model_id)"""
 
 DRIFT_EPISODES = f"""
 WITH {_BINNED},
-baseline AS (SELECT feature, {histogram(_BIN)} AS baseline FROM {numbers('subscribers', 'row_id', _MONITORED)} GROUP BY ALL),
+baseline AS (
+    SELECT feature, {histogram(_BIN)} AS baseline FROM {numbers('subscribers', 'row_id', _MONITORED)} GROUP BY ALL),
 distances AS (SELECT *, {divergence('counts', 'baseline')} AS distance FROM {_hours()} JOIN baseline USING (feature)),
 breaches AS (
     SELECT *, lag(hour_start) OVER ({_IN_TIME}) IS DISTINCT FROM hour_start - INTERVAL 1 HOUR AS opens

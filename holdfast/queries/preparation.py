@@ -1,32 +1,28 @@
 """Cleaning, checking, merging and splitting the customer exports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, LABEL, ROW_ID
-from holdfast.functions.sql import exprs, literal
 from holdfast.operators import cleaning, comparison, profiling
-from holdfast.operators.preprocessing import Preprocessor
-from holdfast.operators.splitting import SEED, split_plan_by, stratify, train_test
-from holdfast.plans.preparation import merge_export, prepare_sets, write_split
-from holdfast.queries.inputs import job_settings, new_workspace
-from holdfast.sources.exports import read_export
+from holdfast.operators.splitting import SEED, quotas_by, stratify, train_test
+from holdfast.plans.preparation import Preparation, merge_export, read_labelled_export, write_split
+from holdfast.queries.inputs import EXPORTS, job_settings, new_workspace
 from holdfast.sources.files import fresh_folder
 from holdfast.sources.stores import write_table
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_table, read_tables
 
-EXPORTS = ("subscribers", "subscribers_drifted")
 OTHER_SEED = 7
 
 
 def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the preparation job; every labelled row with its set and its features as the saved preprocessing gives them."""
+    """The whole preparation job, which writes both sets encoded; every labelled row with its set and its features."""
     settings = job_settings(spark, data_dir)
-    export = read_export(spark, settings.training_export, settings.columns.named)
-    sets = prepare_sets(export, settings.workspace, settings)
-    features = Preprocessor.load(spark, sets.preprocessing_path).vector()
-    rows = cleaning.labelled_rows(export)
-    return rows.selectExpr(ROW_ID, f"{sets.split_rule} AS split_name", LABEL, f"{features} AS features")
+    preparation = Preparation(read_labelled_export(spark, settings.training_export, settings), settings)
+    preparation.write(settings.workspace)
+    return preparation.vectors()
 
 
 def clean_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,31 +33,24 @@ def clean_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label values of both exports as written, to find the rows that training has to set aside."""
-    first, second = (
-        profiling.label_counts(read_table(spark, data_dir, name)).selectExpr(f"{literal(name)} AS source_table", "*")
-        for name in EXPORTS
-    )
-    return first.unionByName(second)
+    return _for_both_exports(spark, data_dir, profiling.label_counts)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of both exports: its role, its gaps, and how many values an encoder would meet."""
-    first, second = (
-        profiling.profile_columns(read_table(spark, data_dir, name)).selectExpr(f"{literal(name)} AS source_table", "*")
-        for name in EXPORTS
-    )
-    return first.unionByName(second)
+    return _for_both_exports(spark, data_dir, profiling.profile_columns)
 
 
 def merge_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next training table: the first export's labelled customers, updated and extended by the later export's."""
     workspace, (first, later) = new_workspace(spark), EXPORTS
     merge_export(read_table(spark, data_dir, first), first, workspace)
-    return merge_export(read_table(spark, data_dir, later), later, workspace).selectExpr(
+    merged = merge_export(read_table(spark, data_dir, later), later, workspace)
+    action = F.when(F.col("source") == first, "kept").when(F.col("first_source") == first, "updated")
+    return merged.select(
         "customer_id",
-        f"CASE WHEN source = '{first}' THEN 'kept' WHEN first_source = '{first}' THEN 'updated' "
-        "ELSE 'inserted' END AS action",
-        f"{ROW_ID} AS source_row_id",
+        action.otherwise("inserted").alias("action"),
+        F.col(ROW_ID).alias("source_row_id"),
         *CUSTOMER_ROLES.numeric,
         CUSTOMER_ROLES.target,
     )
@@ -79,24 +68,29 @@ def split_seed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cleaning.labelled_rows(read_table(spark, data_dir, "subscribers")).select(ROW_ID, LABEL)
     reordered = rows.repartition(F.xxhash64(ROW_ID))
     first, again, other = (
-        f"{stratify(source, train_test(), seed).part} = 'test'"
+        stratify(source, train_test(), seed).part == "test"
         for source, seed in ((rows, SEED), (reordered, SEED), (rows, OTHER_SEED))
     )
     return rows.groupBy(LABEL).agg(
-        *exprs(
-            "count(1) AS n_rows",
-            f"count_if({first}) AS test_rows",
-            f"count_if({first} AND {again}) AS same_seed_rows",
-            f"count_if({first} AND {other}) AS other_seed_rows",
-        )
+        F.count("*").alias("n_rows"),
+        F.count_if(first).alias("test_rows"),
+        F.count_if(first & again).alias("same_seed_rows"),
+        F.count_if(first & other).alias("other_seed_rows"),
     )
 
 
 def market_split_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each market can be split by label on its own, and with what test quotas."""
-    return split_plan_by(read_table(spark, data_dir, "subscribers"), "market")
+    return quotas_by(read_table(spark, data_dir, "subscribers"), "market")
 
 
 def holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the held-out rows of customers who also stand outside the held-out set, which flatters its metrics."""
-    return comparison.leaked_rows(read_table(spark, data_dir, "holdout_scores"), read_table(spark, data_dir, "subscribers"))
+    return comparison.leaked_rows(*read_tables(spark, data_dir, "holdout_scores", "subscribers"))
+
+
+def _for_both_exports(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    first, later = (
+        report(read_table(spark, data_dir, name)).select(F.lit(name).alias("source_table"), "*") for name in EXPORTS
+    )
+    return first.unionByName(later)

@@ -27,10 +27,13 @@ SELECT '{export}' AS source_table, '{column}' AS column_name, '{role}' AS column
 FROM {export}"""
 
 
-_ROLES = {"customer_id": "id", "churn": "target"} | dict.fromkeys(NUMERIC, "numeric") | dict.fromkeys(CATEGORIES, "category")
+_ROLES = {"customer_id": "id", "churn": "target"} | dict.fromkeys(NUMERIC, "numeric")
+_ROLES |= dict.fromkeys(CATEGORIES, "category")
 
 COLUMN_PROFILE = " UNION ALL ".join(
-    _profile(export, column, role) for export in ("subscribers", "subscribers_drifted") for column, role in _ROLES.items()
+    _profile(export, column, role)
+    for export in ("subscribers", "subscribers_drifted")
+    for column, role in _ROLES.items()
 )
 
 MERGE_EXPORTS = f"""

@@ -1,12 +1,13 @@
 """Runs, model versions and endpoints."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators import registry, runs, traffic
 from holdfast.plans.registration import Registry
 from holdfast.queries.inputs import job_settings, new_stream_runner, new_workspace
 from holdfast.sources.files import checkpointed
-from holdfast.sources.tables import read_table, stream_table
+from holdfast.sources.tables import read_table, read_tables, stream_table
 from holdfast.streaming.runs import track_steps
 
 TOP_RUNS = 5
@@ -15,8 +16,8 @@ TOP_RUNS = 5
 def register_approved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate every run on its held-out AUC, and return the registry with the approved ones added as new versions."""
     models = Registry(spark, job_settings(spark, data_dir))
-    models.register_approved_runs(read_table(spark, data_dir, "training_runs"), read_table(spark, data_dir, "holdout_scores"))
-    return models.versions().selectExpr("model_name", "version_no", "run_id", "auc IS NOT NULL AS is_new", "auc")
+    models.register_approved_runs(*read_tables(spark, data_dir, "training_runs", "holdout_scores"))
+    return models.versions().select("model_name", "version_no", "run_id", F.isnotnull("auc").alias("is_new"), "auc")
 
 
 def deploy_to_empty_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,24 +30,26 @@ def champion_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point each model's champion alias at its newest version that still passes the AUC gate."""
     models = Registry(spark, job_settings(spark, data_dir))
     champions = checkpointed(registry.champions(models.versions(), read_table(spark, data_dir, "holdout_scores")))
-    models.point_champions(champions.selectExpr("model_name", "champion_model_id AS model_id", "champion_version AS version_no"))
+    models.point_champions(
+        champions.withColumnsRenamed({"champion_model_id": "model_id", "champion_version": "version_no"})
+    )
     return champions
 
 
 def stale_model_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much traffic each endpoint answered with a model for which a newer version was already registered."""
-    return traffic.stale_traffic(read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "model_versions"))
+    return traffic.stale_traffic(*read_tables(spark, data_dir, "prediction_log", "model_versions"))
 
 
 def log_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each run's latest parameters and its test metrics into one experiment log, in long form."""
-    entries = runs.experiment_entries(read_table(spark, data_dir, "run_events"), read_table(spark, data_dir, "holdout_scores"))
+    entries = runs.experiment_entries(*read_tables(spark, data_dir, "run_events", "holdout_scores"))
     return new_workspace(spark).experiment_log.upsert(entries)
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's name, whether it finished, failed or was left open, and the step from which a restart would go on."""
-    return runs.run_states(read_table(spark, data_dir, "training_runs"), read_table(spark, data_dir, "run_events"))
+    return runs.run_states(*read_tables(spark, data_dir, "training_runs", "run_events"))
 
 
 def step_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +59,5 @@ def step_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best runs of each model and experiment, with the parameters that they were trained with."""
-    tables = (read_table(spark, data_dir, name) for name in ("training_runs", "holdout_scores", "run_events"))
+    tables = read_tables(spark, data_dir, "training_runs", "holdout_scores", "run_events")
     return runs.leaderboard(*tables, params=("learning_rate", "max_depth", "n_estimators"), top=TOP_RUNS)

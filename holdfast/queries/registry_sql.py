@@ -38,7 +38,8 @@ WITH {LOG},
 lags AS (
     SELECT endpoint_id, model_id, served_at, CASE WHEN own.model_name IS NOT NULL THEN
         (SELECT count(*) FROM model_versions v
-         WHERE v.model_name = own.model_name AND v.version_no > own.version_no AND v.registered_at <= served_at) END AS n
+         WHERE v.model_name = own.model_name AND v.version_no > own.version_no
+           AND v.registered_at <= served_at) END AS n
     FROM log LEFT JOIN model_versions own USING (model_id))
 SELECT endpoint_id, model_id, count(*) AS n_rows, sum((n > 0)::INT)::BIGINT AS n_stale, max(n)::INT AS max_lag,
        min({utc('served_at')}) FILTER (n > 0) AS first_stale_at

@@ -1,6 +1,7 @@
 """Applying saved models, and following the predictions they served."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from holdfast.boosting.importance import auc_drops
 from holdfast.boosting.scoring import score_with_each, staged_losses
@@ -10,8 +11,14 @@ from holdfast.operators import batching, comparison, traffic
 from holdfast.operators.cleaning import clean_features
 from holdfast.plans.evaluation import report_on_models
 from holdfast.plans.scoring import run_scoring_job
-from holdfast.queries.inputs import job_settings, new_stream_runner, recent_labelled_rows, saved_models
-from holdfast.sources.tables import local_frame, read_table, stream_table
+from holdfast.queries.inputs import (
+    job_settings,
+    new_stream_runner,
+    newest_saved_model,
+    recent_labelled_rows,
+    saved_models,
+)
+from holdfast.sources.tables import empty_frame, read_table, read_tables, stream_table
 from holdfast.streaming.customers import SCORES, score_records
 from holdfast.streaming.traffic import track_latest_risk
 
@@ -31,47 +38,45 @@ def score_drifted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each scoring call when the later export is sent in calls of 100 rows."""
-    return batching.batch_ranges(batching.with_batch_no(read_table(spark, data_dir, "subscribers_drifted").select(ROW_ID)))
+    row_ids = read_table(spark, data_dir, "subscribers_drifted").select(ROW_ID)
+    return batching.batch_ranges(batching.with_batch_no(row_ids))
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customer records with the newest saved model as they arrive, writing each result once."""
-    models = saved_models(spark, data_dir)
-    if not models:
-        return local_frame(spark, [], SCORES)
+    model_id, model = newest_saved_model(spark, data_dir)
+    if model is None:
+        return empty_frame(spark, SCORES)
     records = stream_table(spark, data_dir, "subscribers_drifted")
-    return score_records(records, max(models), models[max(models)], new_stream_runner(spark))
+    return score_records(records, new_stream_runner(spark), model_id, model)
 
 
 def shadow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logged traffic through each saved model, to see how many decisions would change if it served."""
     log = read_table(spark, data_dir, "prediction_log")
-    rows = clean_features(log, "prediction_id", "endpoint_id", "probability AS logged").distinct()
+    rows = clean_features(log, "prediction_id", "endpoint_id", F.col("probability").alias("logged")).distinct()
     rescored = score_with_each(rows, saved_models(spark, data_dir), "endpoint_id", "logged")
-    return traffic.decision_changes(rescored, ["endpoint_id", "model_id"]).withColumnRenamed("model_id", "shadow_model_id")
+    changes = traffic.decision_changes(rescored, ["endpoint_id", "model_id"])
+    return changes.withColumnRenamed("model_id", "shadow_model_id")
 
 
 def staged_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's loss and accuracy on recent customers after each tree, to find how many trees still help."""
     losses = staged_losses(recent_labelled_rows(spark, data_dir), saved_models(spark, data_dir))
-    is_best = f"row_number() OVER (PARTITION BY model_id ORDER BY {rounded('log_loss')}, tree_no) = 1 AS is_best"
-    return losses.selectExpr("model_id", "tree_no", "log_loss", "accuracy", is_best)
+    best_first = Window.partitionBy("model_id").orderBy(rounded("log_loss"), "tree_no")
+    return losses.drop("part").withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the newest saved model's AUC on recent customers falls when each input column is shuffled."""
-    models = saved_models(spark, data_dir)
-    if not models:
-        unknown = [(column, None, None) for column in CUSTOMER_ROLES.features]
-        return local_frame(spark, unknown, "column_name string, base_auc double, auc_drop double")
-    return auc_drops(recent_labelled_rows(spark, data_dir), models[max(models)])
+    _, model = newest_saved_model(spark, data_dir)
+    return auc_drops(recent_labelled_rows(spark, data_dir), model, CUSTOMER_ROLES.features)
 
 
 def live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served model's daily AUC and F1, from its logged predictions and the labels of the later export."""
-    log, later = read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "subscribers_drifted")
-    metrics = comparison.served_metrics(log, later)
-    return metrics.selectExpr("model_id", "served_date", "n_rows", "positives + negatives AS n_labelled", "auc", "f1")
+    metrics = comparison.served_metrics(*read_tables(spark, data_dir, "prediction_log", "subscribers_drifted"))
+    return metrics.select("model_id", "served_date", "n_rows", "n_labelled", "auc", "f1")
 
 
 def latest_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:

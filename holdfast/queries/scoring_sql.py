@@ -23,7 +23,8 @@ _LABELLED = f"(SELECT * FROM {_RECENT} WHERE churned IS NOT NULL)"
 def _scored(records: str, models: str = "true") -> str:
     """CTEs ``records``, ``leaves`` (row_id, model_id, tree_no, value) and ``scored`` (records with probabilities)."""
     x = " ".join(f"WHEN '{column}' THEN r.z_{column}" for column in NUMERIC)
-    x += " ".join(f" WHEN '{column}' THEN coalesce(r.{column}::VARCHAR = n.category, false)::DOUBLE" for column in CATEGORIES)
+    for column in CATEGORIES:
+        x += f" WHEN '{column}' THEN coalesce(r.{column}::VARCHAR = n.category, false)::DOUBLE"
     return f"""{SCALER},
 records AS (SELECT *, {', '.join(f'{standardised(column)} AS z_{column}' for column in NUMERIC)} FROM {records}),
 nodes AS (SELECT * FROM model_nodes WHERE {models}),
@@ -32,7 +33,8 @@ walk AS (
     UNION ALL
     SELECT row_id, model_id, tree_no,
            2 * node_no + 1 - coalesce(CASE n.feature {x} END < n.split_value, n.missing_left)::INT
-    FROM walk JOIN nodes n USING (model_id, tree_no, node_no) JOIN records r USING (row_id) WHERE n.feature IS NOT NULL),
+    FROM walk JOIN nodes n USING (model_id, tree_no, node_no) JOIN records r USING (row_id)
+    WHERE n.feature IS NOT NULL),
 leaves AS (
     SELECT row_id, model_id, tree_no, coalesce(split_value, 0) AS value
     FROM walk LEFT JOIN nodes USING (model_id, tree_no, node_no) WHERE feature IS NULL),
@@ -69,13 +71,13 @@ _LOGGED = f"""(
     SELECT * EXCLUDE (model_id, probability)
              REPLACE ({finite('monthly_charges')} AS monthly_charges,
                       coalesce({finite('total_charges')}, 0) AS total_charges),
-           prediction_id AS row_id, probability AS logged FROM log)"""
+           prediction_id AS row_id, CASE WHEN {HAS_SCORE} THEN probability END AS logged FROM log)"""
 
 SHADOW_SCORING = f"""
 WITH RECURSIVE {LOG}, {_scored(_LOGGED)}
 SELECT endpoint_id, model_id AS shadow_model_id, count(*) AS n_rows, avg(probability) AS mean_probability,
-       count(*) FILTER (probability > 0.5) AS n_flagged, count(*) FILTER (logged BETWEEN 0 AND 1 AND NOT isnan(logged)) AS n_compared,
-       count(*) FILTER (logged BETWEEN 0 AND 1 AND NOT isnan(logged) AND (logged > 0.5) <> (probability > 0.5)) AS n_flipped
+       count(*) FILTER (probability > 0.5) AS n_flagged, count(logged) AS n_compared,
+       count(*) FILTER ((logged > 0.5) <> (probability > 0.5)) AS n_flipped
 FROM scored GROUP BY ALL"""
 
 STAGED_MODEL_LOSS = f"""

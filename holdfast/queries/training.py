@@ -5,76 +5,62 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.boosting.model import read_nodes
-from holdfast.boosting.refresh import refresh_leaves
+from holdfast.boosting.training import Progress
 from holdfast.columns import ROW_ID
 from holdfast.errors import RunStopped
-from holdfast.functions.times import utc_date
 from holdfast.operators.cleaning import clean_features, labelled_rows
-from holdfast.plans import experiments, retraining
-from holdfast.plans.ingestion import ingest_lines
-from holdfast.plans.training import TrainingRun, read_test_predictions
-from holdfast.plans.workspace import Workspace
-from holdfast.queries.inputs import both_exports, job_settings, recent_labelled_rows, saved_models
-from holdfast.sources.stores import MAX_DATES
-from holdfast.sources.tables import collect_at_most, local_frame, read_table
+from holdfast.plans import experiments, publishing
+from holdfast.plans.alert_retraining import retrain_on_alert
+from holdfast.plans.daily_retraining import run_daily_job
+from holdfast.plans.segment_models import train_per_segment
+from holdfast.plans.training import TrainingAttempt, read_test_predictions, run_training_job
+from holdfast.queries.inputs import both_exports, job_settings, newest_saved_model, recent_labelled_rows
+from holdfast.settings import Settings
+from holdfast.sources.tables import empty_frame, local_frame, read_table
 
 STRICT_AUC_THRESHOLD = 0.85
 N_FOLDS = 3
+SEARCH_GRID = {"learning_rates": (0.1, 0.3), "max_depths": (3, 5), "tree_counts": (50, 100)}
+
+_ATTEMPTS = """attempt_no int, prepare_action string, train_action string, train_rows bigint, test_rows bigint,
+    auc double, approved boolean"""
 
 
 def train_to_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training job in one row: set sizes, test metrics, the verdict, and the version if it was approved."""
-    sets, evaluation, version = TrainingRun(spark, job_settings(spark, data_dir)).run_to_approval()
-    metrics = [evaluation[name] for name in ("accuracy", "precision_score", "recall", "f1", "auc", "approved")]
-    return local_frame(
-        spark,
-        [(sets.rejected_rows, sets.train_rows, sets.test_rows, *metrics, version and version.version_no)],
-        """rejected_rows bigint, train_rows bigint, test_rows bigint, accuracy double, precision_score double,
-        recall double, f1 double, auc double, approved boolean, version_no int""",
-    )
+    return run_training_job(spark, job_settings(spark, data_dir))
 
 
 def train_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the stored train set, log the run and save the model; its prediction for each test row."""
-    run = TrainingRun(spark, job_settings(spark, data_dir))
-    return read_test_predictions(spark, run.train(run.prepare()))
+    attempt = TrainingAttempt(spark, job_settings(spark, data_dir))
+    return read_test_predictions(spark, attempt.train(attempt.prepare()))
 
 
 def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: an attempt that is stopped while training, its restart, and a rerun with a stricter gate."""
     settings = job_settings(spark, data_dir)
-    attempts = [(settings, _stop_after_first_tree), (settings, None), (replace(settings, auc_threshold=STRICT_AUC_THRESHOLD), None)]
-    rows = []
-    for attempt_no, (attempt_settings, progress) in enumerate(attempts, 1):
-        run = TrainingRun(spark, attempt_settings)
-        sets = run.prepare()
-        try:
-            evaluation = run.evaluate(sets, run.train(sets, progress))
-            verdict = (evaluation.auc, evaluation.approved)
-        except RunStopped:
-            verdict = (None, None)
-        rows.append((attempt_no, run.actions["prepare"], run.actions["train"], sets.train_rows, sets.test_rows, *verdict))
-    return local_frame(
-        spark,
-        rows,
-        """attempt_no int, prepare_action string, train_action string, train_rows bigint, test_rows bigint,
-        auc double, approved boolean""",
-    )
+    attempts = [
+        _attempt(spark, settings, _stop_after_first_tree),
+        _attempt(spark, settings),
+        _attempt(spark, replace(settings, auc_threshold=STRICT_AUC_THRESHOLD)),
+    ]
+    return local_frame(spark, [(number, *attempt) for number, attempt in enumerate(attempts, 1)], _ATTEMPTS)
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the whole training export and publish the trees as a node table, checked against the model."""
     export = read_table(spark, data_dir, "subscribers")
-    model, folder = experiments.publish_model(export, job_settings(spark, data_dir))
-    experiments.require_faithful_copy(labelled_rows(export), model, folder)
+    model, folder = publishing.publish_model(export, job_settings(spark, data_dir))
+    publishing.require_faithful_copy(labelled_rows(export), model, folder)
     return read_nodes(spark, folder)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later export's probabilities from a freshly trained model and from its saved and reloaded copy."""
     training, later = both_exports(spark, data_dir)
-    model, folder = experiments.publish_model(training, job_settings(spark, data_dir))
-    return experiments.score_before_and_after_saving(clean_features(later, ROW_ID), model, folder)
+    model, folder = publishing.publish_model(training, job_settings(spark, data_dir))
+    return publishing.score_before_and_after_saving(clean_features(later, ROW_ID), model, folder)
 
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,26 +71,24 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight settings of rate, depth and tree count, judged on a validation set; only the winner sees the test set."""
     export, settings = read_table(spark, data_dir, "subscribers"), job_settings(spark, data_dir)
-    return experiments.search_settings(export, settings, learning_rates=(0.1, 0.3), max_depths=(3, 5), tree_counts=(50, 100))
+    return experiments.search_settings(export, settings, **SEARCH_GRID)
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row's probability from a model that never saw it, for a steadier AUC than one test set gives."""
-    return experiments.cross_validate(read_table(spark, data_dir, "subscribers"), job_settings(spark, data_dir), N_FOLDS)
+    export, settings = read_table(spark, data_dir, "subscribers"), job_settings(spark, data_dir)
+    return experiments.cross_validate(export, settings, N_FOLDS)
 
 
 def market_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and gate a separate model for each market."""
     export, settings = read_table(spark, data_dir, "subscribers"), job_settings(spark, data_dir)
-    return retraining.train_per_segment(export, "market", settings).drop("model_path")
+    return train_per_segment(export, "market", settings).drop("model_path")
 
 
 def daily_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivery date, retrain on the files delivered so far, and register the model if it passes the gate."""
-    lines, settings = read_table(spark, data_dir, "export_lines"), job_settings(spark, data_dir)
-    dates = collect_at_most(lines.selectExpr(utc_date("delivered_at")).distinct(), MAX_DATES, "delivery dates")
-    records, _ = ingest_lines(lines, Workspace(settings.workspace))
-    return retraining.retrain_for_dates(records, [day for (day,) in dates], settings)
+    return run_daily_job(spark, job_settings(spark, data_dir))
 
 
 def retrain_after_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +98,11 @@ def retrain_after_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the newest saved model to the later export by recomputing its leaves; each leaf's rows and new value."""
-    settings, models, leaves = job_settings(spark, data_dir), saved_models(spark, data_dir), []
-    if models:
-        model, n_rows = refresh_leaves(recent_labelled_rows(spark, data_dir), models[max(models)], settings.boosting)
-        model.save(spark, Workspace(settings.workspace).new_path("models"), {"refreshed_from": max(models)})
-        leaves = [(tree_no, leaf, n, model.trees[tree_no].values[leaf]) for (tree_no, leaf), n in n_rows.items()]
-    return local_frame(spark, leaves, "tree_no int, node_no int, n_rows bigint, new_value double")
+    model_id, model = newest_saved_model(spark, data_dir)
+    if model is None:
+        return empty_frame(spark, publishing.REFRESHED_LEAVES)
+    rows, settings = recent_labelled_rows(spark, data_dir), job_settings(spark, data_dir)
+    return publishing.publish_refreshed_model(rows, model_id, model, settings)
 
 
 def drift_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +112,18 @@ def drift_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor, retrain, gate, deploy and score again; per alerted endpoint, the new model and what it changes."""
-    return retraining.retrain_on_alert(spark, job_settings(spark, data_dir))
+    return retrain_on_alert(spark, job_settings(spark, data_dir))
+
+
+def _attempt(spark: SparkSession, settings: Settings, progress: Progress | None = None) -> tuple:
+    attempt = TrainingAttempt(spark, settings)
+    sets = attempt.prepare()
+    try:
+        evaluation = attempt.evaluate(sets, attempt.train(sets, progress))
+        verdict = (evaluation.auc, evaluation.approved)
+    except RunStopped:
+        verdict = (None, None)
+    return (attempt.actions["prepare"], attempt.actions["train"], sets.train_rows, sets.test_rows, *verdict)
 
 
 def _stop_after_first_tree(n_finished: int) -> None:

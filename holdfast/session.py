@@ -2,19 +2,26 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark's default timestamps have no Parquet statistics, so time filters could not skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Boosting runs many short Python tasks, and each would wait for TCP acknowledgements.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the call site of every column expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Per-customer stream state outgrows the heap; RocksDB keeps it on the executors' disks.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def build_session(app_name: str = "holdfast") -> SparkSession:
-    """A session with this library's defaults. Master, memory and parallelism come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=DEFAULTS).getOrCreate()
+def session_builder() -> SparkSession.Builder:
+    """A builder with this library's configuration. Master, memory and parallelism come from spark-submit."""
+    return SparkSession.builder.appName("holdfast").config(map=SESSION_CONFIG)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import Any
 
-from holdfast.boosting.growth import BoostingParams
+from holdfast.boosting.params import BoostingParams
 from holdfast.columns import ColumnRoles
 from holdfast.errors import SettingsError
 from holdfast.operators.drift import BIN_WIDTHS, DRIFT_THRESHOLD
@@ -31,6 +31,8 @@ class Settings:
     scoring_export: str = ""
     deliveries: str = ""
     traffic_log: str = ""
+    request_log: str = ""
+    event_log: str = ""
     imported_tables: str = ""
 
     model_name: str = "churn-core"

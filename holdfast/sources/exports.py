@@ -2,14 +2,17 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, ROW_ID, ColumnRoles, require_columns
 from holdfast.functions.csv_text import unless_missing
+from holdfast.functions.names import col
 from holdfast.functions.numbers import decimal_value
-from holdfast.functions.sql import exprs, quoted
 from holdfast.operators.joins import lookup
-from holdfast.sources.files import checkpointed
+from holdfast.operators.ordering import serial_shifts
+from holdfast.sources.files import fresh_folder
+from holdfast.sources.stores import write_table
 
 
 def read_export(
@@ -17,48 +20,31 @@ def read_export(
 ) -> DataFrame:
     """The export at a path: Parquet if the path ends in ``.parquet``, else CSV with a header line.
 
-    Stops if a required column is absent. Rows without a ``row_id`` are numbered by their place in the files.
+    The header names the columns and the roles declare their types; nothing is inferred from the values. Stops if
+    a required column is absent. Rows without a ``row_id`` are numbered by their place in the files.
     """
     if path.rstrip("/").endswith(".parquet"):
         export = spark.read.parquet(path)
-        columns = [quoted(column) for column in export.columns]
+        columns = [col(name) for name in export.columns]
     else:
-        export = _read_csv_text(spark, path)
-        columns = [f"{_declared_value(column, roles)} AS {quoted(column)}" for column in export.columns]
+        # Without enforceSchema, a file whose header differs from the first file's fails instead of shifting columns.
+        export = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, escape='"')
+        columns = [_typed_field(name, roles.declared_type(name)).alias(name) for name in export.columns]
     require_columns(export.columns, required)
-    return export.selectExpr(*columns) if ROW_ID in export.columns else _numbered(export, columns)
+    return export.select(*columns) if ROW_ID in export.columns else _numbered(export, columns)
 
 
-def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    # Without enforceSchema, a file whose header differs from the first file's fails instead of shifting columns.
-    return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, escape='"')
+def _typed_field(name: str, declared_type: str) -> Column:
+    return decimal_value(name) if declared_type == "double" else unless_missing(name).try_cast(declared_type)
 
 
-def _declared_value(column: str, roles: ColumnRoles) -> str:
-    """The column in the type that its role declares. Zero-filled columns stay text until they are cleaned."""
-    text = unless_missing(quoted(column))
-    if column == ROW_ID:
-        return f"bigint({text})"
-    if column in roles.integer_categories:
-        return f"try_cast({text} AS INT)"
-    if column in roles.numeric and column not in roles.zero_filled:
-        return decimal_value(quoted(column))
-    return text
+def _numbered(export: DataFrame, columns: list[Column]) -> DataFrame:
+    """Number the rows from 1 in file order, however Spark splits the files. Only per-split counts are sorted.
 
-
-def _numbered(export: DataFrame, columns: list[str]) -> DataFrame:
-    """Number the rows from 1 in file order, however Spark splits the files. Only per-split counts are sorted."""
-    placed = checkpointed(
-        export.selectExpr(
-            *columns,
-            "struct(_metadata.file_path, _metadata.file_block_start) AS _split",
-            "monotonically_increasing_id() AS _place",
-        )
-    )
-    shifts = (
-        placed.groupBy("_split")
-        .agg(*exprs("count(1) AS n", "min(_place) AS first_place"))
-        .selectExpr("_split", "sum(n) OVER (ORDER BY _split) - n - first_place + 1 AS _shift")
-    )
-    numbered = lookup(placed, shifts, "_split", spread_by="_place")
-    return numbered.selectExpr(f"_place + _shift AS {ROW_ID}", *map(quoted, export.columns))
+    The rows are staged as Parquet, which fixes their numbers and spares later passes the parsing.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+    placed = export.select(*columns, split, F.monotonically_increasing_id().alias("_serial"))
+    staged = write_table(placed, fresh_folder(export.sparkSession, "export"))
+    numbered = lookup(staged, serial_shifts(staged, "_split", "_serial"), "_split", spread_by="_serial")
+    return numbered.select((F.col("_serial") + F.col("_shift")).alias(ROW_ID), *map(col, export.columns))

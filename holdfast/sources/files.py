@@ -41,6 +41,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -64,9 +68,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all."""
-    folder = path.rpartition("/")[0]
     system, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{folder}/{unique_name('_draft')}")
+    _, draft = _resolve(spark, f"{parent(path)}/{unique_name('_draft')}")
     if system.exists(target):
         raise FileExistsError(path)
     stream = system.create(draft, False)

@@ -1,24 +1,24 @@
 """Parquet tables that a job may write twice.
 
-Both kinds only ever add files, so a job that stops halfway destroys nothing, and running it again completes it.
+They only ever gain files, so a job that stops halfway destroys nothing, and running it again completes it.
 Each table expects one writer at a time.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import quoted
+from holdfast.functions.names import col
 from holdfast.operators.joins import join_null_safe
 from holdfast.sources import files
-from holdfast.sources.tables import collect_at_most
+from holdfast.sources.tables import collect_at_most, empty_frame
 
 MAX_DATES = 100_000
+# The keys of dated tables are one or two integers, so this many take a few tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 _COMMITTED = "_COMMITTED"
 
 
@@ -28,87 +28,83 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return _read(rows.sparkSession, rows.schema, path)
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Write a new table and return its number of rows, which the file footers give."""
-    return write_table(rows, path).count()
-
-
 def append_report(rows: DataFrame, path: str) -> DataFrame:
     """Add rows to a table that keeps every report ever made, each in a folder of its own, and return them."""
-    stamped = rows.selectExpr("*", "current_timestamp() AS reported_at")
+    stamped = rows.withColumn("reported_at", F.current_timestamp())
     return write_table(stamped, f"{path}/report={files.unique_name('report')}").drop("reported_at")
 
 
 @dataclass(frozen=True)
 class InsertOnlyTable:
-    """Facts that never change, each stored once however often it is delivered.
+    """Facts that never change, each stored once however often it is delivered, in one partition per date.
 
-    With a ``date_column`` the table is partitioned by it, and only the dates that new rows have are searched
-    for earlier copies. Copies must therefore agree on that date.
+    Only the dates that new rows have are searched for earlier copies, so copies must agree on their date.
     """
 
     path: str
     key: Sequence[str]
-    date_column: str | None = None
+    date_column: str
+
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(files.matching(spark, f"{self.path}/{self.date_column}=*"))
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        return spark.read.parquet(self.path) if schema is None else _read(spark, schema, self.path)
+        """The stored rows. The schema is needed only if the table may not have been written yet."""
+        if schema is None:
+            return spark.read.parquet(self.path)
+        return _read(spark, schema, self.path) if files.exists(spark, self.path) else empty_frame(spark, schema)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored yet."""
+        """The rows whose key is not stored yet. For a small load, the stored keys are scanned but not shuffled."""
         spark = rows.sparkSession
-        stored_files = f"{self.path}/{self.date_column}=*" if self.date_column else f"{self.path}/part-*"
-        if not files.matching(spark, stored_files):
+        if not self.exists(spark):
             return rows
-        stored = self.read(spark, rows.select(*self.key, *self._partition).schema)
-        if self.date_column:
-            dates = collect_at_most(rows.select(self.date_column).distinct(), MAX_DATES, "dates in one load")
-            stored = stored.where(F.col(self.date_column).isin([date for (date,) in dates]))
-        return join_null_safe(rows, stored.select(*self.key), self.key, "left_anti")
+        sizes = dict(collect_at_most(rows.groupBy(self.date_column).count(), MAX_DATES, "dates in one load"))
+        stored = self.read(spark, rows.select(*self.key, self.date_column).schema)
+        stored_keys = stored.where(F.col(self.date_column).isin(*sizes)).select(*self.key)
+        if sum(sizes.values()) <= MAX_BROADCAST_KEYS:
+            stored_keys = join_null_safe(stored_keys, F.broadcast(rows.select(*self.key)), self.key, "left_semi")
+        return join_null_safe(rows, stored_keys, self.key, "left_anti")
 
     def insert(self, rows: DataFrame) -> DataFrame:
         """Append the unseen rows, which must differ in their keys, and return the whole table."""
-        # Rebalancing gives files of even size: Spark merges small dates and splits large ones.
-        return self.append(self.unseen(rows).hint("rebalance", *self._partition))
+        return self.append(self.unseen(rows))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """As ``insert`` without the search, for rows whose keys are known to be new."""
-        rows.write.mode("append").partitionBy(*self._partition).parquet(self.path)
+        rows.write.mode("append").partitionBy(self.date_column).parquet(self.path)
         return self.read(rows.sparkSession, rows.schema)
 
-    @property
-    def _partition(self) -> list[str]:
-        return [self.date_column] if self.date_column else []
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One current row per key.
+    """One current row per key, kept in folders named ``generation=<g>/revision=<r>``.
 
-    An upsert writes only its own rows, as a numbered revision that counts once it is marked as committed.
-    Reading takes each key's row from its latest revision.
+    A generation's first revision holds the whole table, and each later one only the rows that it changed. Reading
+    takes each key's row from its latest revision. When a generation is full, the next write starts a new one, so
+    reads stay cheap however long a stream runs. A revision counts once it is marked as committed.
     """
 
     path: str
     key: Sequence[str]
+    revisions_per_generation: int = 24
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(self._committed(spark))
+        return bool(self._revisions(spark))
 
     def read(self, spark: SparkSession, schema: str | StructType | None = None) -> DataFrame:
         """The current rows. The schema is needed only if the table may not have been written yet."""
-        revisions = self._committed(spark)
+        revisions = self._revisions(spark)
         if not revisions:
             if schema is None:
                 raise FileNotFoundError(f"No table has been written at {self.path}")
-            return _empty(spark, schema)
+            return empty_frame(spark, schema)
         reader = spark.read if schema is None else spark.read.schema(schema)
         if len(revisions) == 1:
             return reader.parquet(revisions[0])
-        newest_first = f"PARTITION BY {', '.join(map(quoted, self.key))} ORDER BY revision DESC"
-        history = reader.option("basePath", self.path).parquet(*revisions)
-        ranked = history.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
-        return ranked.where("_age = 1").drop("revision", "_age")
+        history = reader.option("basePath", files.parent(revisions[0])).parquet(*revisions)
+        age = F.row_number().over(Window.partitionBy(*map(col, self.key)).orderBy(F.desc("revision")))
+        return history.withColumn("_age", age).where(F.col("_age") == 1).drop("revision", "_age")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store the rows that differ from the current ones, and return the table as it then is."""
@@ -122,27 +118,42 @@ class KeyedTable:
     def put(self, rows: DataFrame) -> None:
         """Store the rows without comparing them first, for callers that know that they have changed."""
         spark = rows.sparkSession
-        taken = [int(folder.rpartition("=")[2]) for folder in files.matching(spark, f"{self.path}/revision=*")]
-        folder = f"{self.path}/revision={max(taken, default=0) + 1}"
-        rows.write.parquet(folder)
-        files.write_text(spark, f"{folder}/{_COMMITTED}", "")
+        revisions = self._revisions(spark)
+        if not revisions:
+            generation = _next_folder(spark, self.path, "generation")
+        elif len(revisions) < self.revisions_per_generation:
+            generation = files.parent(revisions[0])
+        else:
+            generation = _next_folder(spark, self.path, "generation")
+            _commit(self.read(spark, rows.schema), generation)
+        _commit(rows, generation)
 
-    def compacted(self, spark: SparkSession, path: str) -> KeyedTable:
-        """A copy at a new path that holds the current rows in one revision, and so is cheaper to read."""
-        copy = KeyedTable(path, self.key)
-        copy.put(self.read(spark))
-        return copy
+    def _revisions(self, spark: SparkSession) -> list[str]:
+        """The committed revisions of the latest generation that has any."""
+        markers = files.matching(spark, f"{self.path}/generation=*/revision=1/{_COMMITTED}")
+        if not markers:
+            return []
+        generation = max((files.parent(files.parent(marker)) for marker in markers), key=_folder_number)
+        return [files.parent(marker) for marker in files.matching(spark, f"{generation}/revision=*/{_COMMITTED}")]
 
-    def _committed(self, spark: SparkSession) -> list[str]:
-        markers = files.matching(spark, f"{self.path}/revision=*/{_COMMITTED}")
-        return [marker.rpartition("/")[0] for marker in markers]
 
+def _commit(rows: DataFrame, generation: str) -> None:
+    revision = _next_folder(rows.sparkSession, generation, "revision")
+    rows.write.parquet(revision)
+    files.write_text(rows.sparkSession, f"{revision}/{_COMMITTED}", "")
 
-def _read(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    # The selection restores the column order, which partition columns disturb.
-    return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
+
+def _next_folder(spark: SparkSession, parent: str, kind: str) -> str:
+    """The folder after the highest that exists; those of writes that never finished are passed over."""
+    taken = map(_folder_number, files.matching(spark, f"{parent}/{kind}=*"))
+    return f"{parent}/{kind}={max(taken, default=0) + 1}"
 
 
-def _empty(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+def _folder_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _read(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    stored = spark.read.schema(schema).parquet(path)
+    # Partition columns are read last, wherever they stood.
+    return stored if stored.columns == schema.names else stored.select(*map(col, schema.names))

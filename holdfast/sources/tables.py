@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in names]
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(folder, name), TABLES[name])
 
@@ -44,6 +49,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a result that has to be small. A larger one stops the job; it is never cut short."""
     collected = rows.limit(limit + 1).collect()

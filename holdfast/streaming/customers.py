@@ -1,14 +1,14 @@
 """Jobs on customer records as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.scoring import score
 from holdfast.columns import CUSTOMER_ROLES, ROW_ID
-from holdfast.functions.sql import exprs
 from holdfast.operators.deliveries import LINE
 from holdfast.plans.ingestion import ingest_lines
-from holdfast.plans.scoring import model_inputs
+from holdfast.plans.models import model_inputs
 from holdfast.plans.workspace import Workspace
 from holdfast.sources.stores import KeyedTable
 from holdfast.streaming.runner import StreamRunner, follow
@@ -27,20 +27,21 @@ def keep_customer_table(lines: DataFrame, runner: StreamRunner) -> DataFrame:
     """
     workspace = Workspace(runner.folder)
     runner.for_each_batch("load", lines, lambda batch: ingest_lines(batch, workspace, require_id=True))
-    records = follow(lines.sparkSession, workspace.records, _RECORDS)
-    values = ", ".join([*LINE, *CUSTOMER_ROLES.numeric, CUSTOMER_ROLES.target])
+    latest = F.max(F.struct("delivered_at", *LINE, *CUSTOMER_ROLES.numeric, CUSTOMER_ROLES.target))
     customers = (
-        records.groupBy("customer_id")
-        .agg(*exprs(f"max(struct(delivered_at, {values})) AS latest", "count(1) AS n_records"))
+        follow(lines.sparkSession, workspace.records, _RECORDS)
+        .groupBy("customer_id")
+        .agg(latest.alias("latest"), F.count("*").alias("n_records"))
         .select("customer_id", "latest.*", "n_records")
     )
     return runner.keep_current(customers, KeyedTable(f"{runner.folder}/customers", ["customer_id"]))
 
 
-def score_records(records: DataFrame, model_id: int, model: BoostedModel, runner: StreamRunner) -> DataFrame:
+def score_records(records: DataFrame, runner: StreamRunner, model_id: int, model: BoostedModel) -> DataFrame:
     """Score each arriving record with a fixed model. The file sink's commit log makes each score appear once."""
-    rows = model_inputs(records, model, CUSTOMER_ROLES, ROW_ID, "customer_id", f"{model_id}L AS model_id")
-    scores = score(rows, model).select(ROW_ID, "customer_id", "model_id", "probability", "prediction")
+    scores = score(model_inputs(records, model, CUSTOMER_ROLES, ROW_ID, "customer_id"), model).select(
+        ROW_ID, "customer_id", F.lit(model_id).cast("bigint").alias("model_id"), "probability", "prediction"
+    )
     path = f"{runner.folder}/scores"
     runner.start("score", scores.writeStream.format("parquet").option("path", path))
     return records.sparkSession.read.schema(SCORES).parquet(path)

@@ -1,26 +1,24 @@
 """The hourly drift monitor on live traffic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.times import HOUR_SECONDS, utc_date, utc_hour
+from holdfast.functions.times import hour_number, utc_date
 from holdfast.operators import drift
 from holdfast.operators.drift import HOUR
-from holdfast.operators.traffic import IS_LATE, SERVED_DATE
+from holdfast.operators.traffic import ON_TIME_HOURS, is_late, served_date
 from holdfast.sources.stores import InsertOnlyTable, KeyedTable
 from holdfast.streaming.runner import StreamRunner
 
 ALERTS = """endpoint_id bigint, feature string, hour_start timestamp, previous_start timestamp, n_values bigint,
     distance double, alert boolean"""
 
-# Rows served in an hour are on time until one hour after its end.
-_SECONDS_UNTIL_CLOSED = 2 * HOUR_SECONDS
-
 
 class DriftMonitor:
     """Keeps hourly histograms of the on-time traffic, and one alert for each hour that differs from the one before.
 
-    Each batch stores its rows and then counts the hours it touched afresh from the stored rows. Replaying a batch
-    therefore changes nothing, and the stream holds no state. Late rows go to a side table.
+    Each batch stores the bins of its rows and then counts the hours it touched afresh from the stored bins.
+    Replaying a batch therefore changes nothing, and the stream holds no state. Late rows go to a side table.
 
     A monitor that keeps running judges an hour once no on-time row can come for it. One that stops after the
     available input judges the last hours too; if later rows overturn such an alert, it is marked as withdrawn.
@@ -29,7 +27,7 @@ class DriftMonitor:
     def __init__(self, runner: StreamRunner, threshold: float = drift.DRIFT_THRESHOLD):
         self._runner = runner
         self._threshold = threshold
-        self.on_time = InsertOnlyTable(f"{runner.folder}/on_time_values", ["prediction_id"], "served_date")
+        self.on_time = InsertOnlyTable(f"{runner.folder}/on_time_bins", ["prediction_id"], "served_date")
         self.late = InsertOnlyTable(f"{runner.folder}/late_predictions", ["prediction_id"], "served_date")
         self.histograms = KeyedTable(f"{runner.folder}/histograms", HOUR)
         self.alerts = KeyedTable(f"{runner.folder}/alerts", HOUR)
@@ -40,25 +38,27 @@ class DriftMonitor:
         return self.alerts.read(traffic.sparkSession, ALERTS).where("alert").drop("alert")
 
     def handle_batch(self, batch: DataFrame) -> None:
-        self.late.insert(batch.where(IS_LATE).distinct().selectExpr("*", SERVED_DATE))
-        on_time = batch.where(f"NOT {IS_LATE}")
-        hour = f"unix_seconds({utc_hour('served_at')})"
-        first, last, now = on_time.selectExpr(f"min({hour})", f"max({hour})", "max(unix_seconds(logged_at))").first()
-        if first is None:
+        self.late.insert(batch.where(is_late()).distinct().select("*", served_date()))
+        on_time = batch.where(~is_late())
+        hour, day = hour_number("served_at"), utc_date("served_at")
+        span = F.min(hour), F.max(hour), F.min(day), F.max(day), F.max(hour_number("logged_at"))
+        first_hour, last_hour, first_day, last_day, current_hour = on_time.agg(*span).first()
+        if first_hour is None:
             return
 
-        values = on_time.select("prediction_id", "endpoint_id", "served_at", *drift.BIN_WIDTHS).distinct()
-        start, end = f"timestamp_seconds({first})", f"timestamp_seconds({last + HOUR_SECONDS})"
-        touched = self.on_time.insert(values.selectExpr("*", SERVED_DATE)).where(
-            f"served_date BETWEEN {utc_date(start)} AND {utc_date(end)} AND served_at >= {start} AND served_at < {end}"
+        placing = {"hour_no": hour_number("hour_start"), "served_date": utc_date("hour_start")}
+        touched = (
+            self.on_time.insert(drift.prediction_bins(on_time).withColumns(placing))
+            .where(F.col("served_date").between(first_day, last_day))
+            .where(F.col("hour_no").between(first_hour, last_hour))
         )
-        hourly = self.histograms.upsert(drift.histograms(drift.binned_traffic(touched)))
+        hourly = self.histograms.upsert(drift.histograms(drift.by_feature(touched)))
         if self._runner.interval:
-            hourly = hourly.where(f"unix_seconds(hour_start) + {_SECONDS_UNTIL_CLOSED} <= {now}")
+            hourly = hourly.where(hour_number("hour_start") + ON_TIME_HOURS < current_hour)
         self._update_alerts(hourly)
 
     def _update_alerts(self, hourly: DataFrame) -> None:
         checked = drift.with_alert(drift.against_previous_hour(hourly), self._threshold)
-        raised = self.alerts.read(hourly.sparkSession, ALERTS).selectExpr(*HOUR, "true AS was_raised")
-        changes = checked.join(raised, HOUR, "left").where("alert OR was_raised")
+        raised = self.alerts.read(hourly.sparkSession, ALERTS).select(*HOUR, F.lit(True).alias("was_raised"))
+        changes = checked.join(raised, HOUR, "left").where(F.col("alert") | F.col("was_raised"))
         self.alerts.upsert(changes.select(*HOUR, "previous_start", "n_values", "distance", "alert"))

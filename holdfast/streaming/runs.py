@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 
 from holdfast.functions.times import utc_date
-from holdfast.operators.runs import IS_STATE_CHANGE, step_states
+from holdfast.operators.runs import state_changes, step_states
 from holdfast.sources.stores import InsertOnlyTable, KeyedTable
 from holdfast.streaming.runner import StreamRunner
 
 
 def track_steps(events: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep the state, attempts and duration of every step of every run."""
-    changes = events.where(IS_STATE_CHANGE).selectExpr(
-        "event_id", "run_id", "logged_at", "step_name", "kind", f"{utc_date('logged_at')} AS logged_date"
-    )
+    changes = state_changes(events).withColumn("logged_date", utc_date("logged_at"))
     stored = runner.store_once(changes, InsertOnlyTable(f"{runner.folder}/state_changes", ["event_id"], "logged_date"))
     return runner.keep_current(step_states(stored), KeyedTable(f"{runner.folder}/step_states", ["run_id", "step_name"]))

@@ -1,39 +1,41 @@
 """Jobs on the stream of scored traffic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES
-from holdfast.functions.sql import exprs, one_row_each
+from holdfast.functions.names import aliased
+from holdfast.functions.numbers import moments
 from holdfast.operators.cleaning import clean_numbers
-from holdfast.operators.traffic import HAS_CUSTOMER_RISK, SERVED_DATE, latest_risk
+from holdfast.operators.traffic import has_customer_risk, latest_risk, served_date
 from holdfast.sources.stores import InsertOnlyTable, KeyedTable
 from holdfast.streaming.runner import StreamRunner
 
 
 def log_payloads(traffic: DataFrame, runner: StreamRunner) -> DataFrame:
     """Store each prediction once, with all its columns, under the date it was served. Returns the table."""
-    table, dated = _predictions(runner), traffic.selectExpr("*", SERVED_DATE)
+    table, dated = _predictions(runner), traffic.select("*", served_date())
     runner.store_once(dated, table)
     return table.read(traffic.sparkSession, dated.schema)
 
 
 def track_feature_moments(traffic: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep the count, mean and population deviation of each numeric feature that each endpoint receives."""
-    needed = traffic.selectExpr("prediction_id", "endpoint_id", *CUSTOMER_ROLES.numeric, SERVED_DATE)
-    predictions = runner.store_once(needed, _predictions(runner))
-    moments = (
-        predictions.selectExpr("endpoint_id", one_row_each(clean_numbers(predictions), "feature", "value"))
-        .where("value IS NOT NULL")
+    needed = traffic.select("prediction_id", "endpoint_id", *CUSTOMER_ROLES.numeric, served_date())
+    per_feature = (
+        runner.store_once(needed, _predictions(runner))
+        .unpivot("endpoint_id", aliased(clean_numbers(needed)), "feature", "value")
+        .where(F.isnotnull("value"))
         .groupBy("endpoint_id", "feature")
-        .agg(*exprs("count(1) AS n_values", "avg(value) AS mean_value", "stddev_pop(value) AS deviation"))
+        .agg(*moments("value"))
     )
-    return runner.keep_current(moments, KeyedTable(f"{runner.folder}/feature_moments", ["endpoint_id", "feature"]))
+    return runner.keep_current(per_feature, KeyedTable(f"{runner.folder}/feature_moments", ["endpoint_id", "feature"]))
 
 
 def track_latest_risk(traffic: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep each customer's latest prediction, by the time it was served, and their number of predictions."""
-    needed = traffic.where(HAS_CUSTOMER_RISK).selectExpr(
-        "prediction_id", "customer_id", "served_at", "model_id", "probability", SERVED_DATE
+    needed = traffic.where(has_customer_risk()).select(
+        "prediction_id", "customer_id", "served_at", "model_id", "probability", served_date()
     )
     risks = latest_risk(runner.store_once(needed, _predictions(runner)), "model_id", "probability")
     return runner.keep_current(risks, KeyedTable(f"{runner.folder}/latest_risk", ["customer_id"]))
