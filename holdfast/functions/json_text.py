@@ -5,36 +5,40 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.names import ColumnOrName
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
-# A quote that opens a string whose first character is "[", written plainly or as an escape.
-_BRACKET_STRING = r'"(?=\[|\\u005[bB])'
+# A quote that opens a string whose first character is "[", "I" or "-", written plainly or as an escape.
+_MISTAKABLE_STRING = r'"(?=[\[I-]|\\u00(?:5[bB]|49|2[dD]))'
 
 # Applied to valid JSON only. Without brackets, braces, quotes and the t and f of true and false,
 # an inner array can hold nothing but numbers and nulls.
-_VECTOR = r'\[[^\[\]{}"tf]*+\]'
+_VECTOR = r'\[(?:[^\[\]{}"tf]++|"-?Infinity")*+\]'
 _MATRIX = rf"^\[\s*+{_VECTOR}(?:\s*+,\s*+{_VECTOR})*+\s*+\]\z"
 
 
 def object_member(body: ColumnOrName, member: str) -> Column:
     """A struct with the JSON text of one member of the body; a null struct unless the body is one strict object.
 
-    The text starts with ``[`` only if the member is an array. Two habits of ``from_json`` are worked around:
+    The text starts with ``[`` only if the member is an array. Three habits of ``from_json`` are worked around:
 
-    * It stops after the first value and overlooks what follows. The body is therefore parsed as the first element
-      of an array whose second element is the body's digest, which the body cannot contain itself.
-    * It returns string members unquoted, so ``"[1]"`` would pass for an array. Such strings get a prefix first.
+    * It stops after the first value and overlooks what follows. The body is therefore parsed between two copies
+      of its digest, which the body cannot contain itself.
+    * It skips a member with a syntax error and goes on. Only the corrupt-record column shows that.
+    * It returns a string member unquoted, and writes a number beyond the range of doubles as ``"Infinity"``.
+      Strings that could thus pass for an array or a number get a prefix first.
     """
     digest = F.md5(body)
-    marked = F.regexp_replace(body, _BRACKET_STRING, '"_')
-    wrapped = F.concat(F.lit("["), marked, F.lit(',{"digest":"'), digest, F.lit('"}]'))
-    parsed = F.from_json(wrapped, f"array<struct<{member}: string, digest: string>>", _STRICT)
+    marked = F.regexp_replace(body, _MISTAKABLE_STRING, '"_')
+    framed = F.format_string('{"items": [{"digest": "%1$s"}, %2$s, {"digest": "%1$s"}]}', digest, marked)
+    parsed = F.from_json(framed, f"items array<struct<{member}: string, digest: string>>, corrupt string", _STRICT)
 
-    def first_if_whole(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["digest"] == digest), pair[0])
+    def body_if_whole(document: Column) -> Column:
+        items = document["items"]
+        before, after = F.get(items, 0)["digest"], F.get(items, 2)["digest"]
+        return F.when(document["corrupt"].isNull() & (before == digest) & (after == before), items[1])
 
     # The one-element array gives the parsed value a name, so that it is computed only once.
-    return F.transform(F.array(parsed), first_if_whole)[0]
+    return F.transform(F.array(parsed), body_if_whole)[0]
 
 
 def number_matrix(json: Column) -> Column:

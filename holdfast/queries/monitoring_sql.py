@@ -2,6 +2,7 @@
 
 from holdfast.queries.ingestion_sql import REQUESTS
 from holdfast.queries.shared_sql import (
+    EACH_NUMERIC,
     HAS_SCORE,
     IS_LATE,
     LOG,
@@ -70,7 +71,7 @@ counted AS (
     SELECT feature, count(x) FILTER (NOT is_new) AS n_old, count(x) FILTER (is_new) AS n_new, low, high,
            {histogram('bin_no', 'x IS NOT NULL AND NOT is_new')} AS earlier,
            {histogram('bin_no', 'x IS NOT NULL AND is_new')} AS later
-    FROM ranged GROUP BY ALL)
+    FROM {EACH_NUMERIC} LEFT JOIN ranged USING (feature) GROUP BY ALL)
 SELECT feature, n_old, n_new, low, high, {divergence('earlier', 'later')} AS distance, {_ALERT} FROM counted"""
 
 HOURLY_HISTOGRAMS = f"""

@@ -72,10 +72,12 @@ def categories(source: str, keep: str) -> str:
     return f"({' UNION ALL '.join(selects)})"
 
 
+EACH_NUMERIC = f"(SELECT unnest({list(NUMERIC)}) AS feature)"
+
 SCALER = f"""scaler AS (
     SELECT feature, count(x) AS n_values, avg(x) AS mean_value, stddev_pop(x) AS deviation,
            coalesce(nullif(stddev_pop(x), 0), 1) AS divisor
-    FROM {numbers(clean('subscribers'), 'row_id')} GROUP BY feature)"""
+    FROM {EACH_NUMERIC} LEFT JOIN {numbers(clean('subscribers'), 'row_id')} USING (feature) GROUP BY feature)"""
 
 
 def standardised(feature: str) -> str:

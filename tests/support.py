@@ -1,12 +1,14 @@
-"""Helpers that the tests share: the test tables, DuckDB, and comparing results."""
+"""Helpers that the tests share: the test tables, DuckDB, plain definitions of metrics, and comparing results."""
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,10 +27,22 @@ def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
 
 
-def frame(spark: SparkSession, schema: str, records: Iterable[dict]) -> DataFrame:
+@contextmanager
+def session_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in config}
+    for name, value in config.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[dict]) -> DataFrame:
     """Rows given by column name; the columns that a row leaves out are null."""
     names = StructType.fromDDL(schema).names
-    return local_frame(spark, [[record.get(name) for name in names] for record in records], schema)
+    return local_frame(spark, [[row.get(name) for name in names] for row in rows], schema)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -42,29 +56,60 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _arrow(result).to_pylist()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order, with doubles equal to nine digits."""
-    tables = [result.toArrow() if isinstance(result, DataFrame) else result for result in (actual, expected)]
-    assert tables[0].column_names == tables[1].column_names
-    assert tables[0].num_rows == tables[1].num_rows, f"{tables[0].num_rows} rows instead of {tables[1].num_rows}"
-    exact_first = sorted(tables[0].schema, key=lambda field: "double" in str(field.type))
-    names = [field.name for field in exact_first]
-    left, right = (
-        sorted(([_plain(row[name]) for name in names] for row in table.to_pylist()), key=_sort_key) for table in tables
-    )
-    for found, wanted in zip(left, right):
-        assert _close(found, wanted), f"{dict(zip(names, found))} instead of {dict(zip(names, wanted))}"
+    actual, expected = _arrow(actual), _arrow(expected)
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    exact_first = [field.name for field in sorted(actual.schema, key=lambda field: "double" in str(field.type))]
+    for found, wanted in zip(_sorted_rows(actual, exact_first), _sorted_rows(expected, exact_first)):
+        assert _close(found, wanted), f"{dict(zip(exact_first, found))} instead of {dict(zip(exact_first, wanted))}"
 
 
 def pair_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
     """The AUC by its definition, over all pairs."""
-    positives = [score for label, score in zip(labels, scores) if label == 1]
-    negatives = [score for label, score in zip(labels, scores) if label == 0]
-    wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
-    return wins / (len(positives) * len(negatives)) if positives and negatives else None
+    labels, scores = np.asarray(labels), np.asarray(scores, float)
+    leads = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float((1 + np.sign(leads).mean()) / 2) if leads.size else None
+
+
+def log_loss(labels: Sequence[int], probabilities: Sequence[float]) -> float:
+    return -float(np.mean([math.log(p if label else 1 - p) for label, p in zip(labels, probabilities, strict=True)]))
+
+
+def leaf_reached(tree: Mapping[int, dict], record: Mapping[str, object]) -> int:
+    """Walk one tree, given as node rows by number, with a record whose numbers are standardised."""
+    number = 1
+    while number in tree and tree[number]["feature"] is not None:
+        node = tree[number]
+        x = record.get(node["feature"])
+        if node["category"] is not None:
+            x = float(x is not None and str(x) == node["category"])
+        goes_left = node["missing_left"] if x is None else x < node["split_value"]
+        number = 2 * number + (not goes_left)
+    return number
+
+
+def trees_of(nodes: Iterable[dict]) -> dict[int, dict[int, dict]]:
+    trees = {}
+    for node in sorted(nodes, key=lambda node: node["tree_no"]):
+        trees.setdefault(node["tree_no"], {})[node["node_no"]] = node
+    return trees
+
+
+def logistic(margin: float) -> float:
+    return 1 / (1 + math.exp(-margin))
+
+
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def _sorted_rows(table: pa.Table, names: Sequence[str]) -> list[list]:
+    return sorted(([_plain(row[name]) for name in names] for row in table.to_pylist()), key=_sort_key)
 
 
 def _plain(value: object) -> object:
@@ -72,7 +117,7 @@ def _plain(value: object) -> object:
 
 
 def _sort_key(row: list) -> list[str]:
-    return [f"{value + 0.0:.12f}" if isinstance(value, float) else str(value) for value in row]
+    return [f"{value + 0.0:.12f}" if isinstance(value, float) else repr(value) for value in row]
 
 
 def _close(found: object, wanted: object) -> bool:

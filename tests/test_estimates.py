@@ -1,0 +1,131 @@
+"""The queries that sample, estimate or draw a split, against exact values worked out row by row."""
+
+import math
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+
+from holdfast.columns import CUSTOMER_ROLES
+from holdfast.operators import traffic
+from holdfast.queries import evaluation, monitoring, preparation
+from holdfast.queries.monitoring_sql import DRIFT_MONITOR
+from holdfast.queries.shared_sql import LOG, USABLE, clean, day
+from holdfast.sources.tables import read_table
+from tests.awkward_tables import write_tables
+from tests.support import data_dir, pair_auc, records, run_sql
+
+
+@pytest.fixture(params=["sf0.01", "awkward"])
+def folder(request, awkward_dir):
+    return awkward_dir if request.param == "awkward" else data_dir(request.param)
+
+
+@pytest.fixture
+def log(folder):
+    return records(run_sql(f"WITH {LOG} SELECT *, {day('served_at')} AS served_date FROM log", folder))
+
+
+def grouped(rows, *keys):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+def test_prepared_vectors_are_fitted_on_the_train_rows_alone(spark, folder):
+    results = {row["row_id"]: row for row in records(preparation.prepare_splits(spark, folder))}
+    rows = records(run_sql(f"SELECT * FROM {clean('subscribers')} WHERE churned IS NOT NULL", folder))
+    train = [row for row in rows if results[row["row_id"]]["split_name"] == "train"]
+    assert (len(results), len(results) - len(train)) == (len(rows), math.ceil(len(rows) / 5))
+
+    expected = []
+    for name in CUSTOMER_ROLES.numeric:
+        values, fitted = (np.array([row[name] for row in source], float) for source in (rows, train))
+        expected.append((values - np.nanmean(fitted)) / np.nanstd(fitted))
+    for name in CUSTOMER_ROLES.categories:
+        ascending = sorted({row[name] for row in train}, key=lambda value: (value is None, value))
+        expected += [[row[name] == value for row in rows] for value in ascending[1:]]
+    found = np.array([results[row["row_id"]]["features"] for row in rows], float)
+    np.testing.assert_allclose(found, np.transpose(expected), atol=1e-9)
+
+
+def test_the_written_split_has_each_labels_share(spark, folder):
+    sizes = Counter((row.split_name, row.churned) for row in preparation.stratified_split(spark, folder).collect())
+    test_share = math.ceil(sizes.total() / 5) / sizes.total()
+    assert sizes["test", 0] + sizes["test", 1] == math.ceil(sizes.total() / 5)
+    for label in (0, 1):
+        assert abs(sizes["test", label] - (sizes["test", label] + sizes["train", label]) * test_share) <= 0.5
+
+
+def test_seeds_give_the_same_or_independent_test_sets(spark, folder):
+    labels = preparation.split_seed_overlap(spark, folder).collect()
+    assert len(labels) == 2
+    for label in labels:
+        by_chance = label.test_rows**2 / label.n_rows
+        assert label.same_seed_rows == label.test_rows
+        assert abs(label.other_seed_rows - by_chance) <= 4 * math.sqrt(by_chance)
+
+
+def test_the_approximate_auc_encloses_the_true_one_closely(spark, folder):
+    runs = grouped(records(run_sql(f"WITH {USABLE} SELECT * FROM usable", folder)), "run_id")
+    results = evaluation.auc_approx(spark, folder).collect()
+    assert {(result.run_id,): result.n_rows for result in results} == {run: len(rows) for run, rows in runs.items()}
+    for result in results:
+        labels, scores = (np.array([row[name] for row in runs[result.run_id,]]) for name in ("churned", "probability"))
+        gaps = abs(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
+        if gaps.size:
+            assert result.auc_low - 1e-9 <= pair_auc(labels, scores) <= result.auc_high + 1e-9
+            assert result.auc_low <= result.auc <= result.auc_high <= result.auc_low + (gaps < 0.001).mean() + 1e-9
+        else:
+            assert (result.auc, result.auc_low, result.auc_high) == (None, None, None)
+
+
+def test_each_endpoint_is_sampled_at_its_rate(spark, folder, log):
+    settings = records(run_sql("SELECT * FROM endpoints WHERE NOT isnan(sample_rate)", folder))
+    rates = {row["endpoint_id"]: min(max(row["sample_rate"], 0), 1) for row in settings}
+    kept = monitoring.traffic_sample(spark, folder).collect()
+    assert len({row.prediction_id for row in kept}) == len(kept)
+    for (endpoint_id,), rows in grouped(log, "endpoint_id").items():
+        rate, applied = rates.get(endpoint_id, 1), [row.sample_rate for row in kept if row.endpoint_id == endpoint_id]
+        assert set(applied) <= {rate}
+        assert abs(len(applied) - rate * len(rows)) <= 4 * math.sqrt(len(rows) * rate * (1 - rate))
+
+
+def test_the_sampled_monitor_is_the_exact_monitor_on_a_quarter_of_the_traffic(spark, folder, log, tmp_path):
+    kept = records(traffic.sample(read_table(spark, folder, "prediction_log").distinct(), 0.25))
+    assert abs(len(kept) - len(log) / 4) < 2 * math.sqrt(len(log))
+    exact = records(run_sql(DRIFT_MONITOR, write_tables(tmp_path, {"prediction_log": kept})))
+    expected = {
+        (row["endpoint_id"], row["feature"], row["hour_start"]): (row["n_values"], pytest.approx(row["distance"]))
+        for row in exact
+        if (row["hour_start"] - row["previous_start"]).total_seconds() == 3600
+    }
+    assert expected == {
+        (row["endpoint_id"], row["feature"], row["hour_start"].replace(tzinfo=None)): (row["n_kept"], row["distance"])
+        for row in records(monitoring.sampled_drift_monitor(spark, folder))
+    }
+
+
+def test_quantile_estimates_have_about_the_right_rank(spark, folder, log):
+    expected = defaultdict(list)
+    for row in log:
+        for feature in CUSTOMER_ROLES.numeric:
+            if row[feature] is not None and math.isfinite(row[feature]):
+                expected[row["endpoint_id"], row["served_date"], feature].append(row[feature])
+    results = monitoring.feature_quantiles_approx(spark, folder).collect()
+    assert {result[:3]: result.n_values for result in results} == {key: len(rows) for key, rows in expected.items()}
+    for result in results:
+        values, slack = np.array(expected[result[:3]]), 0.002 * result.n_values + 1
+        for name, share in traffic.QUANTILES.items():
+            assert sum(values < result[name]) - slack <= share * len(values) <= sum(values <= result[name]) + slack
+
+
+def test_customer_estimates_are_close_to_the_true_counts(spark, folder, log):
+    days = grouped([row for row in log if row["customer_id"] is not None], "endpoint_id", "served_date")
+    results, so_far = sorted(monitoring.distinct_customers_approx(spark, folder).collect()), defaultdict(set)
+    assert [result[:2] for result in results] == sorted(days)
+    for result in results:
+        customers = {row["customer_id"] for row in days[result[:2]]}
+        so_far[result.endpoint_id] |= customers
+        assert result[2:] == pytest.approx((len(customers), len(so_far[result.endpoint_id])), rel=0.03)
