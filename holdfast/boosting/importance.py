@@ -2,20 +2,19 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
-from holdfast.boosting.scoring import probability
+from holdfast.boosting.trees import Branching, Features, as_lists, sigmoid, summed_predictions
 from holdfast.columns import LABEL, ROW_ID
-from holdfast.functions.names import col
 from holdfast.operators.joins import shuffle_partitions
 from holdfast.operators.metrics import evaluate_scores
 from holdfast.operators.splitting import SEED
 from holdfast.sources.tables import local_frame
 
 ROWS_PER_CIRCLE = 1000
-_UNSHUFFLED = ""
 
 
 def auc_drops(rows: DataFrame, model: BoostedModel | None, columns: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -24,32 +23,41 @@ def auc_drops(rows: DataFrame, model: BoostedModel | None, columns: Sequence[str
     A column that the model never tests loses nothing. Both are null without a model or without both labels.
     """
     aucs = _aucs_by_shuffled_column(rows, model, columns, seed) if model else {}
-    base = aucs.get(_UNSHUFFLED)
+    base = aucs.get(None)
     drops = [(name, base, None if base is None else base - aucs.get(name, base)) for name in columns]
     return local_frame(rows.sparkSession, drops, "column_name string, base_auc double, auc_drop double")
 
 
 def _aucs_by_shuffled_column(
     rows: DataFrame, model: BoostedModel, columns: Sequence[str], seed: int
-) -> dict[str, float | None]:
-    """All columns are tried in one pass over the rows."""
-    tested = sorted(model.tested_features().intersection(columns))
-    variants = _with_donor(rows, columns, seed).withColumn("shuffled", F.explode(F.lit([_UNSHUFFLED, *tested])))
-    shuffled, donor = F.col("shuffled"), F.col("donor")
-    swapped = [F.when(shuffled == name, donor[name]).otherwise(col(name)).alias(name) for name in columns]
-    scored = variants.select(shuffled, LABEL, *swapped).withColumn("probability", probability(model))
-    return dict(evaluate_scores(scored, ["shuffled"]).select(shuffled, "auc").collect())
+) -> dict[str | None, float | None]:
+    """The AUC with each tested column shuffled, and under ``None`` with none, all from one pass over the rows."""
+    shuffled = [None, *sorted(model.tested_features().intersection(columns))]
+    trees, statistics = model.for_tasks()
 
+    @F.arrow_udf("array<double>")
+    def shuffled_probabilities(own_values: pa.Array, donated_values: pa.Array) -> pa.Array:
+        own, donor = Features(own_values, statistics), Features(donated_values, statistics)
+        return as_lists([sigmoid(summed_predictions(trees, _mixed(own, donor, name), own.n_rows)) for name in shuffled])
 
-def _with_donor(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
-    """Add ``donor``, the values of another row chosen at random, so that every row donates exactly once.
+    each = F.posexplode(shuffled_probabilities("own", "donor")).alias("variant", "probability")
+    metrics = evaluate_scores(_with_donor(rows, model, seed).select(LABEL, each), ["variant"])
+    return {shuffled[variant]: auc for variant, auc in metrics.select("variant", "auc").collect()}
+
+
+def _mixed(own: Features, donor: Features, shuffled: str | None) -> Branching:
+    return lambda rule: (donor if rule.feature == shuffled else own).goes_right(rule)
+
+
+def _with_donor(rows: DataFrame, model: BoostedModel, seed: int) -> DataFrame:
+    """Each row's ``own`` inputs and those of a ``donor`` chosen at random, so that every row donates exactly once.
 
     The rows are dealt at random into small circles, and each takes the values of the next in its circle.
     """
     draw = F.xxhash64(F.lit(seed), ROW_ID)
-    n_circles = rows.count() // ROWS_PER_CIRCLE + 1
-    dealt = rows.withColumns({"draw": draw, "circle": F.pmod(draw, n_circles)})
+    circle = F.pmod(draw, rows.count() // ROWS_PER_CIRCLE + 1)
+    dealt = rows.select(LABEL, draw.alias("draw"), circle.alias("circle"), model.input_struct().alias("own"))
     # A fixed number of partitions, because the scoring that follows costs far more than their size suggests.
-    spread = dealt.repartition(shuffle_partitions(rows), "circle").withColumn("own", F.struct(*map(col, columns)))
+    spread = dealt.repartition(shuffle_partitions(rows), "circle")
     around = Window.partitionBy("circle").orderBy("draw")
     return spread.withColumn("donor", F.coalesce(F.lead("own").over(around), F.first("own").over(around)))

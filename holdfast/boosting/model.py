@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.boosting.trees import Rule, Tree
+from holdfast.boosting.trees import Rule, Statistics, Tree
 from holdfast.errors import DataError
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.sources import files
@@ -65,6 +66,13 @@ class BoostedModel:
     def on_standardised_rows(self) -> BoostedModel:
         return replace(self, preprocessor=self.preprocessor.without_scaling())
 
+    def input_struct(self) -> Column:
+        return F.struct(*self.preprocessor.inputs())
+
+    def for_tasks(self) -> tuple[list[Tree], Statistics]:
+        """What a task needs of the model; it refers to nothing outside this package."""
+        return list(self.trees.values()), self.preprocessor.scaler.statistics
+
     def tested_features(self) -> set[str]:
         return {rule.feature for tree in self.trees.values() for rule in tree.rules.values()}
 

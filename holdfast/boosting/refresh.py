@@ -26,7 +26,7 @@ def refresh_leaves(
     The rules are fixed, so the rows walk the trees once and are then known by their leaves alone. Each tree's
     values depend on those of the trees before it, which takes one pass per tree.
     """
-    trees, statistics = list(model.trees.values()), model.preprocessor.scaler.statistics
+    trees, statistics = model.for_tasks()
     if any(len(tree.rules) > np.iinfo(CODE).max for tree in trees):
         raise TooLargeError(f"A tree has more than {np.iinfo(CODE).max:,} rules")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
-from holdfast.boosting.trees import MODEL_NO, Features, Statistics, Tree, rows_by_model, sigmoid
+from holdfast.boosting.trees import MODEL_NO, Features, Statistics, Tree, as_lists, rows_by_model, sigmoid
 from holdfast.columns import LABEL
 from holdfast.functions.scores import DECISION_CUTOFF, prediction
 
@@ -17,13 +17,13 @@ _LOSS_SUMS = "model_id bigint, part string, tree_no int, n_rows bigint, loss dou
 
 def probability(model: BoostedModel) -> Column:
     """The model's probability of label 1."""
-    trees, statistics = _shipped(model)
+    trees, statistics = model.for_tasks()
 
     @F.arrow_udf("double")
     def churn_probability(features: pa.Array) -> pa.Array:
-        return pa.array(Features(pa.RecordBatch.from_struct_array(features), statistics).probabilities(trees))
+        return pa.array(Features(features, statistics).probabilities(trees))
 
-    return churn_probability(F.struct(*model.preprocessor.inputs()))
+    return churn_probability(model.input_struct())
 
 
 def score(rows: DataFrame, model: BoostedModel) -> DataFrame:
@@ -33,17 +33,17 @@ def score(rows: DataFrame, model: BoostedModel) -> DataFrame:
 
 def score_with_own_model(rows: DataFrame, models: Sequence[BoostedModel]) -> DataFrame:
     """Add ``probability``, each row's from the model that its ``model_no`` names."""
-    shipped = [_shipped(model) for model in models]
+    shipped = [model.for_tasks() for model in models]
 
     @F.arrow_udf("double")
     def own_probability(model_numbers: pa.Array, features: pa.Array) -> pa.Array:
-        batch, probabilities = pa.RecordBatch.from_struct_array(features), np.empty(len(features))
+        probabilities = np.empty(len(features))
         for model_no, positions in rows_by_model(model_numbers):
             trees, statistics = shipped[model_no]
-            probabilities[positions] = Features(batch.take(positions), statistics).probabilities(trees)
+            probabilities[positions] = Features(features.take(positions), statistics).probabilities(trees)
         return pa.array(probabilities)
 
-    return rows.withColumn("probability", own_probability(MODEL_NO, F.struct(*models[0].preprocessor.inputs())))
+    return rows.withColumn("probability", own_probability(MODEL_NO, models[0].input_struct()))
 
 
 def score_with_each(rows: DataFrame, models: Mapping[int, BoostedModel], *keep: str) -> DataFrame:
@@ -54,13 +54,11 @@ def score_with_each(rows: DataFrame, models: Mapping[int, BoostedModel], *keep:
     if not models:
         nothing = F.lit(None).cast("bigint").alias("model_id"), F.lit(None).cast("double").alias("probability")
         return rows.select(*keep, *nothing).limit(0)
-    shipped = [_shipped(model) for model in models.values()]
+    shipped = [model.for_tasks() for model in models.values()]
 
     @F.arrow_udf("array<double>")
     def all_probabilities(features: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_struct_array(features)
-        by_row = np.column_stack([Features(batch, statistics).probabilities(trees) for trees, statistics in shipped])
-        return pa.ListArray.from_arrays(np.arange(0, by_row.size + 1, len(shipped), np.int32), by_row.ravel())
+        return as_lists([Features(features, statistics).probabilities(trees) for trees, statistics in shipped])
 
     each = F.posexplode(all_probabilities(F.struct(*_inputs(models)))).alias(MODEL_NO, "probability")
     model_id = F.lit(list(models))[F.col(MODEL_NO)].cast("bigint")
@@ -105,8 +103,3 @@ def _loss_sums(batch: pa.RecordBatch, trees: Mapping[int, Tree], statistics: Sta
 def _inputs(models: Mapping[int, BoostedModel]) -> list[Column]:
     """Models that are applied together read the same columns."""
     return next((model.preprocessor.inputs() for model in models.values()), [])
-
-
-def _shipped(model: BoostedModel) -> tuple[list[Tree], Statistics]:
-    """What a task needs of a model."""
-    return list(model.trees.values()), model.preprocessor.scaler.statistics

@@ -1,6 +1,6 @@
 """Trees, and how a batch of rows walks them inside a task."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -58,7 +58,8 @@ class Tree(NamedTuple):
 class Features:
     """A batch of clean feature values. Each distinct rule is evaluated on it only once."""
 
-    def __init__(self, batch: pa.RecordBatch, statistics: Statistics):
+    def __init__(self, values: pa.RecordBatch | pa.StructArray, statistics: Statistics):
+        batch = pa.RecordBatch.from_struct_array(values) if isinstance(values, pa.StructArray) else values
         self.n_rows = batch.num_rows
         self._texts = {name: batch[name] for name in batch.column_names if name not in statistics}
         self._numbers = {
@@ -111,6 +112,12 @@ def as_floats(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def as_lists(columns: Sequence[np.ndarray]) -> pa.ListArray:
+    """For each row, the list of its values in the given columns."""
+    by_row = np.column_stack(columns)
+    return pa.ListArray.from_arrays(np.arange(0, by_row.size + 1, len(columns), np.int32), by_row.ravel())
+
+
 def rows_by_model(model_numbers: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Each model that occurs in a batch, with the positions of its rows."""
     numbers = np.asarray(model_numbers)

@@ -3,8 +3,8 @@
 import inspect
 import logging
 import tomllib
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
@@ -58,7 +58,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="holdfast", description="Train, gate, serve and monitor a churn model on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
 
-    def add(name: str, job: object, summary: str) -> ArgumentParser:
+    def add(name: str, job: Callable[..., DataFrame], summary: str) -> ArgumentParser:
         command = commands.add_parser(name, parents=[common], help=summary, description=summary)
         command.set_defaults(job=job)
         return command
@@ -84,8 +84,10 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", dest="interval", help='keep running, e.g. "5 minutes"; default: catch up and stop')
     stream.add_argument("--files-per-batch", type=int)
     query = add("query", _query, "run a ready-made query over a folder of tables")
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help=", ".join(all_queries()))
-    query.add_argument("--data-dir", required=True)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
+    query.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet for each input table")
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())
+    query.formatter_class = RawDescriptionHelpFormatter
     return parser
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.names import ColumnOrName, col
-from holdfast.functions.numbers import clamped, finite
+from holdfast.functions.numbers import clamped, finite, ratio
 
 N_BINS = 10
 
@@ -43,6 +43,15 @@ def js_divergence(counts: ColumnOrName, other: ColumnOrName) -> Column:
     return F.aggregate(terms, F.lit(0.0), _plus, lambda both_ways: clamped(both_ways / 2, 0.0, 1.0))
 
 
+def chi_square(counts: ColumnOrName, other: ColumnOrName, n_values: Column, n_other: Column) -> Column:
+    """Pearson's statistic for whether two histograms of the given sizes come from one distribution."""
+
+    def term(own: Column, theirs: Column) -> Column:
+        return ratio((own / n_values - theirs / n_other) ** 2, own + theirs)
+
+    return F.aggregate(F.zip_with(counts, other, term), F.lit(0.0), _plus) * n_values * n_other
+
+
 def _shares(counts: ColumnOrName) -> Column:
     def divided(total: Column) -> Column:
         return F.when(total > 0, F.transform(counts, lambda count: count / total))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, ColumnRoles
 from holdfast.functions.csv_text import csv_fields, unless_missing
+from holdfast.functions.names import col
 from holdfast.functions.numbers import decimal_value
 from holdfast.operators.joins import lookup
 
@@ -24,28 +25,24 @@ def parse_lines(lines: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFr
     a named role and ``category_names`` their names.
     """
     placed = lookup(lines.where(_is_data_line()).distinct(), _layouts(lines, roles), "file_id", spread_by="line_no")
-    split = placed.withColumn("fields", F.transform(csv_fields("line_text"), unless_missing))
-
     fields = F.col("fields")
     texts = {name: F.get(fields, F.col("named_at")[place]) for place, name in enumerate(roles.named)}
-    values, has_bad_number = dict(texts), F.lit(False)
-    for name in roles.numeric:
-        values[name] = decimal_value(texts[name])
-        if name in roles.zero_filled:
-            values[name] = F.zeroifnull(values[name])
-        else:
-            has_bad_number |= texts[name].isNotNull() & values[name].isNull()
+    values = {name: decimal_value(text) if name in roles.numeric else text for name, text in texts.items()}
+    values |= {name: F.zeroifnull(values[name]) for name in roles.zero_filled}
     values["categories"] = F.transform("categories_at", lambda place: F.get(fields, place))
 
-    status = (
-        F.when(F.isnull("width"), "bad_header")
-        .when(fields.isNull() | (F.size(fields) > F.col("width")), "malformed")
-        .when(has_bad_number, "bad_number")
-        .otherwise("ok")
+    status = F.when(F.isnull("width"), "bad_header")
+    status = status.when(fields.isNull() | (F.size(fields) > F.col("width")), "malformed")
+    for name in roles.numeric:
+        status = status.when(texts[name].isNotNull() & col(name).isNull(), "bad_number")
+
+    readable = [F.when(F.col("status") == "ok", col(name)).alias(name) for name in values]
+    return (
+        placed.withColumn("fields", F.transform(csv_fields("line_text"), unless_missing))
+        .withColumns(values)
+        .withColumn("status", status.otherwise("ok"))
+        .select(*lines.columns, "status", *readable, "category_names")
     )
-    is_ok = F.col("status") == "ok"
-    readable = [F.when(is_ok, value).alias(name) for name, value in values.items()]
-    return split.withColumn("status", status).select(*lines.columns, "status", *readable, "category_names")
 
 
 def with_category_columns(records: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
@@ -85,10 +82,12 @@ def infer_columns(lines: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> Data
     columns = headers(lines).select(
         "file_id", F.size("header").alias("width"), F.posexplode("header").alias("place", "column_name")
     )
-    counts = _field_counts(lines)
-    fits_header = F.col("line_width") <= F.col("width")
-    sums = [F.sum(F.when(fits_header, F.col(name)).otherwise(0)).alias(name) for name in counts.columns[3:]]
-    totals = columns.join(counts, ["file_id", "place"], "left").groupBy("file_id", "place", "column_name").agg(*sums)
+    sums = [
+        F.sum(F.when(F.col("line_width") <= F.col("width"), F.col(name)).otherwise(0)).alias(name)
+        for name in ("n_fields", "n_values", "n_decimals", "n_fractional")
+    ]
+    counted = columns.join(_field_counts(lines), ["file_id", "place"], "left")
+    totals = counted.groupBy("file_id", "place", "column_name").agg(*sums)
 
     named_roles = F.map_from_arrays(F.lit(list(roles.named)), F.lit([roles.role_of(name) for name in roles.named]))
     n_values = F.col("n_values")

@@ -9,7 +9,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.functions.histograms import N_BINS, added, bin_counts, clamped_bin, fixed_width_bin, js_divergence
+from holdfast.functions.histograms import (
+    N_BINS,
+    added,
+    bin_counts,
+    chi_square,
+    clamped_bin,
+    fixed_width_bin,
+    js_divergence,
+)
 from holdfast.functions.names import col
 from holdfast.functions.numbers import exceeds, or_default
 from holdfast.functions.times import hour_number, hours_after, utc_hour
@@ -25,6 +33,9 @@ HOUR = [*SERIES, "hour_start"]
 
 MISSING_BIN = -1
 
+# The values that a chi-square variable with 1 to 9 degrees of freedom exceeds one time in a thousand.
+CHI_SQUARE_LIMITS = (10.828, 13.816, 16.266, 18.467, 20.515, 22.458, 24.322, 26.124, 27.877)
+
 
 def prediction_bins(
     traffic: DataFrame, interval_hours: int = 1, bin_widths: Mapping[str, float] = BIN_WIDTHS
@@ -73,15 +84,29 @@ def bin_shares(binned: DataFrame) -> DataFrame:
 
 def against_previous_hour(hourly: DataFrame) -> DataFrame:
     """Add the latest earlier hour with values and the ``distance`` from it; null for the first of a series."""
-    previous = {"previous_start": _previous("hour_start"), "previous_counts": _previous("counts")}
-    compared = hourly.withColumns(previous).withColumn("distance", js_divergence("counts", "previous_counts"))
-    return compared.drop("previous_counts")
+    previous = {
+        "previous_start": _previous("hour_start"),
+        "previous_counts": _previous("counts"),
+        "n_previous": _previous("n_values"),
+    }
+    return hourly.withColumns(previous).withColumn("distance", js_divergence("counts", "previous_counts"))
+
+
+def with_significance(compared: DataFrame) -> DataFrame:
+    """Add whether an hour differs from the previous one by more than chance would make samples of their sizes.
+
+    Two quiet hours are far apart even when nothing has changed, so the distance alone overstates their drift.
+    """
+    statistic = chi_square("counts", "previous_counts", F.col("n_values"), F.col("n_previous"))
+    degrees = F.size(F.array_remove(added("counts", "previous_counts"), 0)) - 1
+    limit = F.get(F.lit(list(CHI_SQUARE_LIMITS)), F.col("degrees_of_freedom") - 1)
+    tested = compared.withColumns({"chi_square": statistic, "degrees_of_freedom": degrees})
+    return tested.withColumn("significant", exceeds("chi_square", limit))
 
 
 def against_adjacent_hour(hourly: DataFrame) -> DataFrame:
-    """The hours that directly follow one with values, with its ``n_previous`` values and the ``distance`` from it."""
-    compared = against_previous_hour(hourly.withColumn("n_previous", _previous("n_values")))
-    return compared.where(hours_after("previous_start", 1) == F.col("hour_start"))
+    """As ``against_previous_hour``, for the hours that directly follow one with values."""
+    return against_previous_hour(hourly).where(hours_after("previous_start", 1) == F.col("hour_start"))
 
 
 def against_history(hourly: DataFrame) -> DataFrame:

@@ -1,16 +1,35 @@
 """Raw scoring calls: JSON bodies of the form ``{"instances": [[tenure, monthly, total, indicators...], ...]}``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.columns import ROW_ID
 from holdfast.functions.json_text import number_matrix, object_member
 from holdfast.functions.times import utc_date
-from holdfast.operators.batching import BATCH_SIZE
+from holdfast.operators.batching import BATCH_SIZE, with_batch_no
 
 # The names of the leading elements of a vector; indicators follow them.
 SCALED_COLUMNS = ("tenure_scaled", "monthly_scaled", "total_scaled")
 
 
+def build_requests(rows: DataFrame, vector: Column) -> DataFrame:
+    """The calls that send the rows to an endpoint in the order of ``row_id``, each with up to ``BATCH_SIZE`` vectors.
+
+    Rows are sorted into batches while they are still narrow, and encoded afterwards.
+    """
+    members = F.collect_list(F.struct(ROW_ID, F.to_json(vector).alias("vector")))
+    vectors = F.array_join(F.sort_array(members)["vector"], ",")
+    return (
+        with_batch_no(rows)
+        .groupBy("batch_no")
+        .agg(
+            F.min(ROW_ID).alias("first_row_id"),
+            F.count("*").alias("n_instances"),
+            F.format_string('{"instances":[%s]}', vectors).alias("body"),
+        )
+    )
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with ``request_date``, ``n_instances``, ``status`` and, if that is ``ok``, its ``vectors``.
 

@@ -24,6 +24,8 @@ from holdfast.errors import DataError
 from holdfast.functions.names import col
 from holdfast.functions.numbers import int_div
 from holdfast.functions.scores import label_value
+from holdfast.operators.joins import lookup
+from holdfast.sources.files import checkpointed
 
 TEST_FRACTION = 0.2
 SEED = 42
@@ -151,6 +153,18 @@ def stratify(
     return Split(part, sizes)
 
 
+def split_by_owner(rows: DataFrame, owner: str, quotas: Quotas, seed: int = SEED) -> DataFrame:
+    """Add ``split_name`` so that all rows of an owner, such as a customer, land in the same part.
+
+    The quotas count owners, and an owner has label 1 if any of their rows has. A row without an owner counts as one.
+    """
+    ownerless_row = F.when(col(owner).isNull(), F.col(ROW_ID)).alias(ROW_ID)
+    keyed = rows.withColumn("_owner", F.struct(col(owner), ownerless_row))
+    owners = checkpointed(keyed.groupBy("_owner").agg(F.max(LABEL).alias(LABEL)))
+    parts = stratify(owners, quotas, seed, key=["_owner"]).assign(owners).drop(LABEL)
+    return lookup(keyed, parts, "_owner", spread_by=ROW_ID).drop("_owner")
+
+
 def quotas_by(
     export: DataFrame, column: str, test_fraction: float = TEST_FRACTION, roles: ColumnRoles = CUSTOMER_ROLES
 ) -> DataFrame:

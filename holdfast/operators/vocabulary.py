@@ -119,9 +119,10 @@ def _encode_by_projection(rows: DataFrame, values: Sequence[Row], key: str, colu
         known = [row.category for row in values if row.column_name == name]
         first = next((row.category for row in values if row.column_name == name and row.dropped), None)
         is_known = F.when(text.isNull(), None in known).otherwise(text.isin([v for v in known if v is not None]))
-        active.append(F.when(is_known & ~text.eqNullSafe(first), _indicator_name(F.lit(name), text)))
+        active.append(F.when(is_known & ~text.eqNullSafe(first), _indicator_name(F.lit(name), text)).otherwise(""))
         n_unseen += (~is_known).cast("int")
-    return rows.select(key, F.array_compact(F.array(*active)).alias("active_features"), n_unseen.alias("n_unseen"))
+    # No name is empty. Unlike array_compact, array_remove stays within generated code.
+    return rows.select(key, F.array_remove(F.array(*active), "").alias("active_features"), n_unseen.alias("n_unseen"))
 
 
 def _encode_by_join(rows: DataFrame, vocabulary: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -83,7 +83,7 @@ def _alerted_endpoints(spark: SparkSession, registry: Registry, settings: Settin
 def _replace_models(spark: SparkSession, names: Sequence[str], settings: Settings) -> tuple[GatedModel, list[tuple]]:
     """Train one model and, if it passes, register it under each name. Returns it, and what became of each name."""
     run = Run(spark, settings)
-    with run.step("train", settings.boosting.logged() | {"alerted_models": ", ".join(names)}) as metrics:
+    with run.all_steps(settings.boosting.logged() | {"alerted_models": ", ".join(names)}) as metrics:
         model = _train_on_recent_customers(spark, settings)
         metrics.update(model.metrics)
     versions = [(None, None)] * len(names)

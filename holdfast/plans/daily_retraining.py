@@ -19,7 +19,7 @@ from holdfast.operators.splitting import LabelCounts
 from holdfast.plans.gating import MIN_LABEL_ROWS, GatedModel, label_sizes, train_and_gate
 from holdfast.plans.ingestion import ingest_lines, read_deliveries
 from holdfast.plans.registration import Candidate, Registry
-from holdfast.plans.tracking import Run, shared_step
+from holdfast.plans.tracking import Run, run_together
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources.stores import MAX_DATES
@@ -65,7 +65,7 @@ def _retrain(rows: DataFrame, sizes: Mapping[date, LabelCounts], settings: Setti
     """Run some dates together, and return a result row for each."""
     spark, results = rows.sparkSession, []
     runs = [Run(spark, settings, _run_id(settings, day)) for day in sizes]
-    with shared_step("train", runs, [settings.boosting.logged() | {"run_date": day} for day in sizes]) as logs:
+    with run_together(runs, [settings.boosting.logged() | {"run_date": day} for day in sizes]) as logs:
         models = _train(rows, [day for day, counts in sizes.items() if min(counts) >= MIN_LABEL_ROWS], settings)
         versions = _register(spark, {day: model for day, model in models.items() if model.approved}, settings)
         for (day, counts), metrics in zip(sizes.items(), logs):

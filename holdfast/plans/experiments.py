@@ -22,7 +22,7 @@ from holdfast.operators.cleaning import clean_features
 from holdfast.operators.metrics import evaluate_scores, with_verdict
 from holdfast.operators.splitting import folds, stratify, train_valid_test
 from holdfast.plans.preparation import split_train_test, training_rows
-from holdfast.plans.tracking import Run, shared_step
+from holdfast.plans.tracking import Run, run_together
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources.stores import write_table
@@ -77,7 +77,7 @@ def search_settings(
     tried = [replace(params, n_estimators=count) for params, count in product(longest, tree_counts)]
 
     runs = [Run(spark, settings) for _ in tried]
-    with shared_step("train", runs, [params.logged() for params in tried]) as metrics:
+    with run_together(runs, [params.logged() for params in tried]) as metrics:
         for_each = split.select(rows, "train").withColumn(MODEL_NO, F.explode(F.lit(list(range(len(longest))))))
         trained = fit_models(for_each, longest, roles)
         models = dict(enumerate(model.first_trees(count) for model, count in product(trained, tree_counts)))
@@ -103,7 +103,7 @@ def cross_validate(export: DataFrame, settings: Settings, n_folds: int) -> DataF
     own_model = F.col("fold_no") - 1
     other_models = F.array_remove(F.lit(list(range(n_folds))), own_model)
 
-    with Run(export.sparkSession, settings).step("train", settings.boosting.logged() | {"n_folds": n_folds}) as metrics:
+    with Run(export.sparkSession, settings).all_steps(settings.boosting.logged() | {"n_folds": n_folds}) as metrics:
         models = fit_models(folded.withColumn(MODEL_NO, F.explode(other_models)), [settings.boosting] * n_folds, roles)
         scored = score_with_own_model(folded.withColumn(MODEL_NO, own_model), models)
         path = Workspace(settings.workspace).new_path("fold_predictions")
@@ -149,7 +149,7 @@ def tell_exports_apart(old_export: DataFrame, new_export: DataFrame, settings: S
     rows = old.unionByName(new)
     split = split_train_test(rows, settings)
 
-    with Run(rows.sparkSession, settings).step("train", settings.boosting.logged()) as metrics:
+    with Run(rows.sparkSession, settings).all_steps(settings.boosting.logged()) as metrics:
         model = fit_model(split.select(rows, "train"), settings.boosting, roles)
         scored = score(split.select(rows, "test"), model).select(LABEL, ROW_ID, "probability")
         predictions = write_table(scored, Workspace(settings.workspace).new_path("drift_predictions"))

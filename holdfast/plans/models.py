@@ -10,9 +10,9 @@ from holdfast.functions.names import ColumnOrName
 from holdfast.operators.cleaning import clean_features
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.scaling import Scaler
+from holdfast.plans.preparation import read_unlabelled_export
 from holdfast.plans.registration import Registry
 from holdfast.settings import Settings
-from holdfast.sources.exports import read_export
 from holdfast.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def require_model(spark: SparkSession, settings: Settings, model_id: int | None)
 def imported_models(spark: SparkSession, settings: Settings, only: int | None = None) -> dict[int, BoostedModel]:
     """Models of the imported node table. They come without preprocessing, so it is fitted on the training export."""
     settings.require("imported_tables", "training_export")
-    export = read_export(spark, settings.training_export, settings.columns.numeric, settings.columns)
+    export = read_unlabelled_export(spark, settings.training_export, settings)
     roles = settings.columns.for_columns(export.columns)
     scaler = Scaler.fit(clean_features(export, roles=roles), roles.numeric)
     # The nodes name the category values they test, so scoring needs no vocabulary.

@@ -38,7 +38,12 @@ class PreparedSets:
 
 def read_labelled_export(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
     """An export that has the id, the numeric columns and the target."""
-    return read_export(spark, path, settings.columns.named, settings.columns)
+    return read_export(spark, path, settings.columns.named, settings.columns, settings.multiline_csv)
+
+
+def read_unlabelled_export(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
+    """An export that may lack the id and the target."""
+    return read_export(spark, path, settings.columns.numeric, settings.columns, settings.multiline_csv)
 
 
 def training_rows(export: DataFrame, settings: Settings) -> tuple[DataFrame, ColumnRoles]:
@@ -83,11 +88,12 @@ class Preparation:
         rejected = write_table(self._export.where(~is_label(self._settings.columns.target)), f"{folder}/quarantine")
 
         columns = [*([ROW_ID] if keep_row_id else []), *aliased(self._preprocessor.features()), LABEL]
-        encoded = self._split.assign(self._rows).select(*columns, "split_name")
-        encoded.write.partitionBy("split_name").parquet(f"{folder}/sets")
+        # One write per set; a partitioned write would sort the wide encoded rows in every task.
+        for part in ("train", "test"):
+            self._split.select(self._rows, part).select(*columns).write.parquet(f"{folder}/{part}")
         sets = PreparedSets(
-            train_path=f"{folder}/sets/split_name=train",
-            test_path=f"{folder}/sets/split_name=test",
+            train_path=f"{folder}/train",
+            test_path=f"{folder}/test",
             preprocessing_path=f"{folder}/preprocessing.json",
             train_rows=self._split.n_rows("train"),
             test_rows=self._split.n_rows("test"),

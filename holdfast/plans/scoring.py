@@ -11,11 +11,11 @@ from holdfast.columns import ROW_ID
 from holdfast.functions.names import col
 from holdfast.operators.batching import batch_ranges, with_batch_no
 from holdfast.plans.models import load_model, model_inputs
+from holdfast.plans.preparation import read_unlabelled_export
 from holdfast.plans.registration import Registry
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources import files
-from holdfast.sources.exports import read_export
 from holdfast.sources.stores import append_report
 from holdfast.sources.tables import empty_frame
 
@@ -37,7 +37,7 @@ def run_scoring_job(spark: SparkSession, settings: Settings) -> DataFrame:
         logger.error("Nothing was scored: the endpoint %r %s", settings.endpoint_name, problem)
         return empty_frame(spark, SCORES)
 
-    export = read_export(spark, settings.scoring_export, settings.columns.numeric, settings.columns)
+    export = read_unlabelled_export(spark, settings.scoring_export, settings)
     customer = col(settings.columns.id) if settings.columns.id in export.columns else F.lit(None)
     rows = model_inputs(export, model, settings.columns, ROW_ID, customer.cast("string").alias("customer_id"))
 

@@ -9,7 +9,7 @@ import logging
 import secrets
 import time
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from holdfast.sources.tables import empty_frame
 logger = logging.getLogger(__name__)
 
 Entries = Mapping[str, object]
+Metrics = dict[str, object]
 
 
 class Run:
@@ -48,38 +49,31 @@ class Run:
         logger.info("Submitted %s (id %d)", self.name, self.run_id)
 
     @contextmanager
-    def step(self, step_name: str, params: Entries) -> Iterator[dict[str, object]]:
+    def step(self, step_name: str, params: Entries, along_with: Sequence[str] = ()) -> Iterator[Metrics]:
         """Log a step with the metrics that it puts in the yielded dict. It ends or fails, and is never left open."""
-        self._log(step_name, [("started", None, None), *_entries("param", params)])
-        metrics = {}
+        steps, metrics = [step_name, *along_with], {}
+        self._log(_states(steps, "started") + _entries(step_name, "param", params))
         try:
             yield metrics
         except BaseException as error:
             try:
-                self._log(step_name, [("failed", None, f"{type(error).__name__}: {error}")])
+                self._log(_states(steps, "failed", f"{type(error).__name__}: {error}"))
             except Exception:
                 logger.exception("Could not log the failure of step %s", step_name)
             raise
-        self._log(step_name, [*_entries("metric", metrics), ("ended", None, None)])
+        self._log(_entries(step_name, "metric", metrics) + _states(steps, "ended"))
+
+    def all_steps(self, params: Entries) -> AbstractContextManager[Metrics]:
+        """For jobs that prepare, train and evaluate in one go, and start from the beginning if they fail."""
+        return self.step("train", params, along_with=("prepare", "evaluate"))
 
     def reuse(self, step_name: str, params: Entries) -> None:
         """Log that a step took over the result of an earlier run."""
-        self._log(step_name, [("cached", None, None), *_entries("param", params)])
-
-    def _log(self, step_name: str, events: Sequence[tuple[str, str | None, object]]) -> None:
-        logged_at, first_id = datetime.now(UTC).isoformat(), time.time_ns()
-        records = [
-            {
-                "event_id": event_id,
-                "run_id": self.run_id,
-                "logged_at": logged_at,
-                "step_name": step_name,
-                "kind": kind,
-                "entry_name": name,
-                "entry_value": None if value is None else str(value),
-            }
-            for event_id, (kind, name, value) in enumerate(events, first_id)
-        ]
+        self._log(_states([step_name], "cached") + _entries(step_name, "param", params))
+
+    def _log(self, events: Sequence[Entries]) -> None:
+        origin = {"run_id": self.run_id, "logged_at": datetime.now(UTC).isoformat()}
+        records = [{"event_id": event_id, **origin, **event} for event_id, event in enumerate(events, time.time_ns())]
         self._write(f"{self._workspace.run_events}/{files.unique_name('events')}.json", records)
 
     def _write(self, path: str, records: Sequence[Entries]) -> None:
@@ -88,10 +82,10 @@ class Run:
 
 
 @contextmanager
-def shared_step(step_name: str, runs: Sequence[Run], params: Sequence[Entries]) -> Iterator[list[dict[str, object]]]:
-    """A step that several runs go through together, each with its own parameters and metrics."""
+def run_together(runs: Sequence[Run], params: Sequence[Entries]) -> Iterator[list[Metrics]]:
+    """Several runs that share their work, each with its own parameters and metrics."""
     with ExitStack() as steps:
-        yield [steps.enter_context(run.step(step_name, entries)) for run, entries in zip(runs, params, strict=True)]
+        yield [steps.enter_context(run.all_steps(entries)) for run, entries in zip(runs, params, strict=True)]
 
 
 def logged_runs(spark: SparkSession, workspace: Workspace) -> DataFrame:
@@ -107,5 +101,12 @@ def _read_log(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return spark.read.schema(schema).json(path) if files.exists(spark, path) else empty_frame(spark, schema)
 
 
-def _entries(kind: str, entries: Entries) -> list[tuple[str, str, object]]:
-    return [(kind, name, value) for name, value in entries.items()]
+def _states(steps: Sequence[str], kind: str, message: str | None = None) -> list[Entries]:
+    return [{"step_name": step, "kind": kind, "entry_value": message} for step in steps]
+
+
+def _entries(step: str, kind: str, entries: Entries) -> list[Entries]:
+    return [
+        {"step_name": step, "kind": kind, "entry_name": name, "entry_value": None if value is None else str(value)}
+        for name, value in entries.items()
+    ]

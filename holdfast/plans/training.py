@@ -21,7 +21,7 @@ from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.runs import LOGGED_METRICS
 from holdfast.plans.preparation import Preparation, PreparedSets, read_labelled_export
 from holdfast.plans.registration import Candidate, Registry, Version
-from holdfast.plans.tracking import Entries, Run
+from holdfast.plans.tracking import Entries, Metrics, Run
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources import files
@@ -34,7 +34,7 @@ _SUMMARY = """rejected_rows bigint, train_rows bigint, test_rows bigint, accurac
     recall double, f1 double, auc double, approved boolean, version_no int"""
 
 # Does a step's work in the given folder, adds its metrics to the given dict, and returns what later steps need.
-_Work = Callable[[str, dict[str, object]], dict[str, Any]]
+_Work = Callable[[str, Metrics], dict[str, Any]]
 
 
 def run_training_job(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -68,7 +68,7 @@ class TrainingAttempt:
     def prepare(self) -> PreparedSets:
         settings = self._settings
 
-        def write_sets(folder: str, metrics: dict[str, object]) -> dict[str, Any]:
+        def write_sets(folder: str, metrics: Metrics) -> dict[str, Any]:
             export = read_labelled_export(self._spark, settings.training_export, settings)
             sets = Preparation(export, settings).write(folder, keep_row_id=True)
             metrics.update(train_rows=sets.train_rows, test_rows=sets.test_rows, rejected_rows=sets.rejected_rows)
@@ -87,7 +87,7 @@ class TrainingAttempt:
         """Returns the model's folder, which also holds its predictions for the test set."""
         params = self._settings.boosting
 
-        def write_model(folder: str, metrics: dict[str, object]) -> dict[str, Any]:
+        def write_model(folder: str, metrics: Metrics) -> dict[str, Any]:
             model = _learn_from_sets(self._spark, sets, params, progress)
             predictions = write_table(_predict(self._spark, model, sets.test_path), f"{folder}/test_predictions")
             confusion = confusion_table(predictions).first()

@@ -3,7 +3,7 @@
 from holdfast.queries.shared_sql import HAS_SCORE, IS_LATE, LOG, day, decimal, utc
 
 _NAMED = "['customer_id', 'tenure', 'monthly_charges', 'total_charges', 'churn']"
-_MARKERS = """['', 'NA', 'N/A', 'n/a', '#N/A', '#NA', '#N/A N/A', '<NA>', 'NULL', 'null', 'None', 'NaN', '-NaN',
+MARKERS = """['', 'NA', 'N/A', 'n/a', '#N/A', '#NA', '#N/A N/A', '<NA>', 'NULL', 'null', 'None', 'NaN', '-NaN',
     'nan', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN']"""
 _FIELD = """("([^"]|"")*"|[^",]*)"""
 
@@ -15,7 +15,7 @@ split AS (
     FROM (SELECT DISTINCT * FROM export_lines) WHERE line_text <> ''),
 headers AS (SELECT file_id, raw AS header FROM split WHERE line_no = 1 AND raw IS NOT NULL),
 lines AS (
-    SELECT *, [CASE WHEN NOT list_contains({_MARKERS}, f) THEN f END FOR f IN raw] AS fields
+    SELECT *, [CASE WHEN NOT list_contains({MARKERS}, f) THEN f END FOR f IN raw] AS fields
     FROM split LEFT JOIN headers USING (file_id) WHERE line_no > 1)"""
 
 

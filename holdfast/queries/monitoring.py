@@ -27,6 +27,13 @@ def drift_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return DriftMonitor(new_stream_runner(spark)).watch(stream_table(spark, data_dir, "prediction_log"))
 
 
+def drift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's hourly comparisons with a chi-square test, to tell real shifts from the noise of quiet hours."""
+    compared = drift.against_previous_hour(drift.traffic_histograms(_log(spark, data_dir)))
+    tested = drift.with_significance(compared.where(F.isnotnull("previous_start")))
+    return tested.select(*HOUR, "n_values", "n_previous", "distance", "chi_square", "degrees_of_freedom", "significant")
+
+
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly drift measured directly on the scaled, unnamed vectors that batch senders submit."""
     instances = requests.instances(requests.parse_requests(read_table(spark, data_dir, "request_log")))

@@ -20,6 +20,7 @@ from holdfast.queries.shared_sql import (
 _MONITORED = ("tenure", "monthly_charges")
 _BIN = "CASE WHEN x IS NOT NULL THEN least(greatest(floor(x / if(feature = 'tenure', 8, 15)), 0), 9)::INT END"
 _ALERT = f"{above('distance', '0.3')} AS alert"
+_CHI_SQUARE_LIMITS = "[10.828, 13.816, 16.266, 18.467, 20.515, 22.458, 24.322, 26.124, 27.877]"
 _IN_TIME = "PARTITION BY endpoint_id, feature ORDER BY hour_start"
 
 _BINNED = f"""{LOG}, binned AS (
@@ -51,6 +52,19 @@ WITH {_BINNED}
 SELECT endpoint_id, feature, hour_start, previous_start, n_values, distance
 FROM {_compared('NOT late')} WHERE {above('distance', '0.3')}"""
 
+DRIFT_SIGNIFICANCE = f"""
+WITH {_BINNED},
+cells AS (
+    SELECT *, list_sum(previous)::BIGINT AS n_previous, unnest(counts) AS own, unnest(previous) AS earlier
+    FROM {_compared()} WHERE previous_start IS NOT NULL),
+tested AS (
+    SELECT endpoint_id, feature, hour_start, n_values, n_previous, distance,
+           sum((own - share * n_values) ** 2 / (share * n_values)
+               + (earlier - share * n_previous) ** 2 / (share * n_previous)) AS chi_square,
+           (count(*) - 1)::INT AS degrees_of_freedom
+    FROM (SELECT *, (own + earlier) / (n_values + n_previous) AS share FROM cells) WHERE share > 0 GROUP BY ALL)
+SELECT *, {above('chi_square', f'{_CHI_SQUARE_LIMITS}[degrees_of_freedom]')} AS significant FROM tested"""
+
 REQUEST_DRIFT = f"""
 WITH {REQUESTS},
 named AS (

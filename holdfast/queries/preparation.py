@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, LABEL, ROW_ID
+from holdfast.functions.scores import is_label, label_value
 from holdfast.operators import cleaning, comparison, profiling
-from holdfast.operators.splitting import SEED, quotas_by, stratify, train_test
+from holdfast.operators.splitting import SEED, quotas_by, split_by_owner, stratify, train_test
 from holdfast.plans.preparation import Preparation, merge_export, read_labelled_export, write_split
 from holdfast.queries.inputs import EXPORTS, job_settings, new_workspace
 from holdfast.sources.files import fresh_folder
@@ -63,6 +64,13 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.select(ROW_ID, LABEL, "split_name")
 
 
+def customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out a fifth of the customers instead of the rows, so that no test row's customer is known from training."""
+    labelled = read_table(spark, data_dir, "subscribers").where(is_label(CUSTOMER_ROLES.target))
+    rows = labelled.select(ROW_ID, CUSTOMER_ROLES.id, label_value(CUSTOMER_ROLES.target).alias(LABEL))
+    return split_by_owner(rows, CUSTOMER_ROLES.id, train_test())
+
+
 def split_seed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, the test rows that two splits share: all with the same seed, and a chance share with another."""
     rows = cleaning.labelled_rows(read_table(spark, data_dir, "subscribers")).select(ROW_ID, LABEL)

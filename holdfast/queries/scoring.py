@@ -7,11 +7,13 @@ from holdfast.boosting.importance import auc_drops
 from holdfast.boosting.scoring import score_with_each, staged_losses
 from holdfast.columns import CUSTOMER_ROLES, ROW_ID
 from holdfast.functions.numbers import rounded
-from holdfast.operators import batching, comparison, traffic
+from holdfast.operators import batching, comparison, requests, traffic
 from holdfast.operators.cleaning import clean_features
+from holdfast.operators.preprocessing import Preprocessor
 from holdfast.plans.evaluation import report_on_models
 from holdfast.plans.scoring import run_scoring_job
 from holdfast.queries.inputs import (
+    both_exports,
     job_settings,
     new_stream_runner,
     newest_saved_model,
@@ -42,6 +44,12 @@ def scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batching.batch_ranges(batching.with_batch_no(row_ids))
 
 
+def scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later export as JSON calls of 100 encoded rows each, for a model that is served outside Spark."""
+    training, later = both_exports(spark, data_dir)
+    return requests.build_requests(clean_features(later, ROW_ID), Preprocessor.fit(clean_features(training)).vector())
+
+
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customer records with the newest saved model as they arrive, writing each result once."""
     model_id, model = newest_saved_model(spark, data_dir)

@@ -34,6 +34,7 @@ class Settings:
     request_log: str = ""
     event_log: str = ""
     imported_tables: str = ""
+    multiline_csv: bool = False
 
     model_name: str = "churn-core"
     description: str = "Boosted trees for the risk that a customer leaves"
@@ -60,6 +61,8 @@ class Settings:
             raise SettingsError("test_fraction must lie between 0 and 1")
         if not 0 <= self.sample_rate <= 1:
             raise SettingsError("sample_rate must lie within 0..1")
+        if not self.columns.numeric or not set(self.columns.zero_filled) <= set(self.columns.numeric):
+            raise SettingsError("columns.numeric must name at least one column, and all of columns.zero_filled")
         if self.interval_hours < 1 or min(self.bin_widths.values(), default=0) <= 0:
             raise SettingsError("interval_hours and bin_widths must be positive")
 

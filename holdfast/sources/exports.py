@@ -1,50 +1,82 @@
 """Reading a customer export, as headered CSV or as Parquet."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.columns import CUSTOMER_ROLES, ROW_ID, ColumnRoles, require_columns
-from holdfast.functions.csv_text import unless_missing
+from holdfast.errors import DataError
+from holdfast.functions.csv_text import csv_fields, unless_missing
 from holdfast.functions.names import col
 from holdfast.functions.numbers import decimal_value
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import serial_shifts
-from holdfast.sources.files import fresh_folder
+from holdfast.sources import files
 from holdfast.sources.stores import write_table
 
+# Holds the text of a line whose number of fields differs from the header's.
+_ODD_LINE = "_odd_line"
+
+# Without enforceSchema, a file whose header differs from the first file's fails instead of shifting columns.
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "columnNameOfCorruptRecord": _ODD_LINE}
+
 
 def read_export(
-    spark: SparkSession, path: str, required: Iterable[str], roles: ColumnRoles = CUSTOMER_ROLES
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str],
+    roles: ColumnRoles = CUSTOMER_ROLES,
+    multiline: bool = False,
 ) -> DataFrame:
     """The export at a path: Parquet if the path ends in ``.parquet``, else CSV with a header line.
 
-    The header names the columns and the roles declare their types; nothing is inferred from the values. Stops if
-    a required column is absent. Rows without a ``row_id`` are numbered by their place in the files.
+    Stops if a required column is absent. Rows without a ``row_id`` are numbered by their place in the files.
+    ``multiline`` allows line breaks in quoted CSV fields, at the price that one task reads each file.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        export = spark.read.parquet(path)
-        columns = [col(name) for name in export.columns]
-    else:
-        # Without enforceSchema, a file whose header differs from the first file's fails instead of shifting columns.
-        export = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, escape='"')
-        columns = [_typed_field(name, roles.declared_type(name)).alias(name) for name in export.columns]
+    if not files.matching(spark, path):
+        raise DataError(f"There is no export at {path}")
+    if not path.rstrip("/").endswith(".parquet"):
+        return _read_csv(spark, path, required, roles, multiline)
+    export = spark.read.parquet(path)
     require_columns(export.columns, required)
-    return export.select(*columns) if ROW_ID in export.columns else _numbered(export, columns)
+    return export if ROW_ID in export.columns else _numbered(_staged(export, [F.col("*")]), export.columns)
+
+
+def _read_csv(
+    spark: SparkSession, path: str, required: Sequence[str], roles: ColumnRoles, multiline: bool
+) -> DataFrame:
+    """The header names the columns and the roles declare their types; nothing is inferred from the values.
+
+    Fields are read as text first, because Spark knows only one missing-value marker. A short line gets nulls. One
+    with too many fields stops the job, since its values would land in the wrong columns.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=multiline)
+    names = reader.csv(path).columns
+    require_columns(names, required)
+    text = reader.schema(StructType([StructField(name, StringType()) for name in (*names, _ODD_LINE)])).csv(path)
+
+    typed = [_typed_field(name, roles.declared_type(name)).alias(name) for name in names]
+    is_short = F.array_size(csv_fields(_ODD_LINE)) < len(names)
+    staged = _staged(text, [*typed, F.when(is_short, None).otherwise(F.col(_ODD_LINE)).alias("_malformed")])
+    if malformed := staged.select("_malformed").where(F.isnotnull("_malformed")).first():
+        raise DataError(f"A line of {path} has broken quoting or more fields than the header: {malformed[0]!r}")
+    return staged.select(*map(col, names)) if ROW_ID in names else _numbered(staged, names)
 
 
 def _typed_field(name: str, declared_type: str) -> Column:
     return decimal_value(name) if declared_type == "double" else unless_missing(name).try_cast(declared_type)
 
 
-def _numbered(export: DataFrame, columns: list[Column]) -> DataFrame:
-    """Number the rows from 1 in file order, however Spark splits the files. Only per-split counts are sorted.
-
-    The rows are staged as Parquet, which fixes their numbers and spares later passes the parsing.
-    """
+def _staged(export: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """The columns with each row's place in the files, written as Parquet so that later passes need not parse them."""
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
     placed = export.select(*columns, split, F.monotonically_increasing_id().alias("_serial"))
-    staged = write_table(placed, fresh_folder(export.sparkSession, "export"))
-    numbered = lookup(staged, serial_shifts(staged, "_split", "_serial"), "_split", spread_by="_serial")
-    return numbered.select((F.col("_serial") + F.col("_shift")).alias(ROW_ID), *map(col, export.columns))
+    return write_table(placed, files.fresh_folder(export.sparkSession, "export"))
+
+
+def _numbered(staged: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Number the rows from 1 in file order, however Spark split the files. Only per-split counts are sorted."""
+    shifted = lookup(staged, serial_shifts(staged, "_split", "_serial"), "_split", spread_by="_serial")
+    return shifted.select((F.col("_serial") + F.col("_shift")).alias(ROW_ID), *map(col, names))

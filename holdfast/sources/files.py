@@ -96,6 +96,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def listing_digest(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the files under a path. No file is opened."""
+    if not matching(spark, path):
+        return "absent"
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     count, digest = listing.selectExpr("count(1)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     return f"{count}:{digest}"

@@ -33,7 +33,8 @@ def stream_files(
     spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are, or will be, under a path, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark passes over a file that was last modified a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):

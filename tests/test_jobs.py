@@ -42,6 +42,11 @@ def logged(spark, workspace, step, kind):
     return {event.entry_name: event.entry_value for event in events if (event.step_name, event.kind) == (step, kind)}
 
 
+def states(spark, workspace):
+    runs = run_states(logged_runs(spark, workspace), logged_events(spark, workspace))
+    return runs.select("status", "resume_step").collect()
+
+
 def rows_ever_written(spark, table):
     return spark.read.parquet(table.path).count()
 
@@ -55,7 +60,7 @@ def test_preparation_writes_named_features_with_the_label_last_and_no_id(spark,
     assert written.columns[:4] == ["tenure", "monthly_charges", "total_charges", "market_North"]
     assert written.columns[-1] == "churned"
 
-    quarantine = spark.read.parquet(str(Path(train.path).parents[1] / "quarantine")).collect()
+    quarantine = spark.read.parquet(str(Path(train.path).parent / "quarantine")).collect()
     assert {row.churn for row in quarantine} == {"yes", "No ", None}
     assert len(quarantine) + train.n_rows + test.n_rows == len(awkward_rows()["subscribers"])
 
@@ -96,8 +101,7 @@ def test_a_stopped_attempt_is_logged_as_failed_and_its_output_is_not_reused(spar
     stopped = TrainingAttempt(spark, settings)
     with pytest.raises(RunStopped):
         stopped.train(stopped.prepare(), stop)
-    (state,) = run_states(logged_runs(spark, workspace), logged_events(spark, workspace)).collect()
-    assert (state.status, state.resume_step) == ("failed", "train")
+    assert states(spark, workspace) == [("failed", "train")]
 
     resumed = TrainingAttempt(spark, settings)
     sets = resumed.prepare()
@@ -118,6 +122,12 @@ def test_a_step_runs_again_when_its_input_or_its_parameters_change(spark, settin
     assert action() == "ran"
 
 
+def test_a_missing_export_ends_the_run_as_failed(spark, settings, workspace, tmp_path):
+    with pytest.raises(DataError, match="no export at"):
+        run_training_job(spark, replace(settings, training_export=f"{tmp_path}/absent.csv"))
+    assert states(spark, workspace) == [("failed", "prepare")]
+
+
 def test_the_first_error_is_kept_when_logging_it_fails_too(spark, settings, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
@@ -202,6 +212,7 @@ def test_a_date_is_registered_once_and_becomes_the_champion(spark, settings, wor
 def test_a_date_with_too_few_rows_is_skipped(spark, settings, workspace):
     assert run_daily_job(spark, settings, date(2000, 1, 1)).first()[1:] == (0, None, None, "skipped", None)
     assert logged(spark, workspace, "train", "metric") == {"n_rows": "0", "status": "skipped"}
+    assert states(spark, workspace) == [("succeeded", None)]
 
 
 def test_segments_get_the_same_models_in_one_wave_or_several(spark, settings):

@@ -1,19 +1,22 @@
-"""The queries that sample, estimate or draw a split, against exact values worked out row by row."""
+"""The queries that sample, estimate, draw a split or write JSON, against values worked out row by row."""
 
+import json
 import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES
 from holdfast.operators import traffic
-from holdfast.queries import evaluation, monitoring, preparation
+from holdfast.queries import evaluation, monitoring, preparation, scoring
+from holdfast.queries.features_sql import INSTANCE_VECTORS
 from holdfast.queries.monitoring_sql import DRIFT_MONITOR
 from holdfast.queries.shared_sql import LOG, USABLE, clean, day
 from holdfast.sources.tables import read_table
 from tests.awkward_tables import write_tables
-from tests.support import data_dir, pair_auc, records, run_sql
+from tests.support import at, data_dir, pair_auc, records, run_sql
 
 
 @pytest.fixture(params=["sf0.01", "awkward"])
@@ -58,6 +61,25 @@ def test_the_written_split_has_each_labels_share(spark, folder):
         assert abs(sizes["test", label] - (sizes["test", label] + sizes["train", label]) * test_share) <= 0.5
 
 
+def test_a_customer_split_holds_out_a_fifth_of_the_customers_whole(spark, folder, as_if_large):
+    rows, sides = preparation.customer_split(spark, folder).collect(), defaultdict(set)
+    for row in rows:
+        sides[row.row_id if row.customer_id is None else row.customer_id].add(row.split_name)
+    n_test = math.ceil(len(sides) / 5)
+    assert Counter(map(tuple, sides.values())) == {("test",): n_test, ("train",): len(sides) - n_test}
+    assert len(rows) == run_sql("SELECT * FROM subscribers WHERE churn IN ('Yes', 'No')", folder).num_rows
+
+
+def test_scoring_requests_hold_every_vector_in_order(spark, folder, as_if_large):
+    calls = sorted(scoring.scoring_requests(spark, folder).collect())
+    sent = [json.loads(call.body)["instances"] for call in calls]
+    expected = records(run_sql(f"{INSTANCE_VECTORS} ORDER BY row_id", folder))
+    assert [call.first_row_id for call in calls] == [row["row_id"] for row in expected[::100]]
+    assert [call.n_instances for call in calls] == [len(vectors) for vectors in sent]
+    found = np.concatenate([np.array(vectors, float) for vectors in sent])
+    np.testing.assert_allclose(found, np.array([row["instance"] for row in expected], float), atol=1e-9)
+
+
 def test_seeds_give_the_same_or_independent_test_sets(spark, folder):
     labels = preparation.split_seed_overlap(spark, folder).collect()
     assert len(labels) == 2
@@ -129,3 +151,14 @@ def test_customer_estimates_are_close_to_the_true_counts(spark, folder, log):
         customers = {row["customer_id"] for row in days[result[:2]]}
         so_far[result.endpoint_id] |= customers
         assert result[2:] == pytest.approx((len(customers), len(so_far[result.endpoint_id])), rel=0.03)
+
+
+def test_large_customer_estimates_depend_only_on_who_was_seen(spark):
+    customer = (F.col("id") % 100_000).cast("string")
+    visit = {"endpoint_id": F.lit(1), "served_at": F.lit(at(0)), "customer_id": customer}
+    once, often = (
+        traffic.daily_customers(spark.range(0, n_visits, 1, n_tasks).withColumns(visit)).first()
+        for n_visits, n_tasks in ((100_000, 1), (350_000, 7))
+    )
+    assert once == often
+    assert once.customers_day == pytest.approx(100_000, rel=0.03)

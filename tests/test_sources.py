@@ -34,6 +34,25 @@ def test_csv_rows_are_numbered_in_file_order_however_the_files_are_split(spark,
     assert sorted((row.row_id, int(row.customer_id)) for row in rows) == [(number, number) for number in range(1, 401)]
 
 
+@pytest.mark.parametrize("line", ["c1,x,0,1,2,1,204.50,No", 'c1,"two\nlines",0,1,2,3,No'])
+def test_a_line_whose_fields_would_shift_stops_the_read(spark, tmp_path, line):
+    # Made up and corrupted for the test.
+    (tmp_path / "export.csv").write_text(f"{HEADER}c0,x,0,1,2,3,No\n{line}\n")
+    with pytest.raises(DataError, match="broken quoting or more fields"):
+        read_export(spark, f"{tmp_path}/export.csv", CUSTOMER_ROLES.named)
+
+
+def test_fields_may_span_lines_if_that_is_allowed(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f'{HEADER}c1,"two\nlines",0,1,2,3,No\nc2,"short"\nc3,x,0,1,2,3,No\n')
+    rows = read_export(spark, f"{tmp_path}/export.csv", CUSTOMER_ROLES.named, multiline=True).collect()
+    assert [row[:3] for row in sorted(rows)] == [(1, "c1", "two\nlines"), (2, "c2", "short"), (3, "c3", "x")]
+
+
+def test_parquet_rows_without_an_id_are_numbered_too(spark, tmp_path):
+    spark.range(0, 50, 1, 3).write.parquet(f"{tmp_path}/export.parquet")
+    assert sorted(read_export(spark, f"{tmp_path}/export.parquet", []).collect()) == [(n + 1, n) for n in range(50)]
+
+
 def test_an_export_without_a_required_column_stops(spark, tmp_path):
     (tmp_path / "export.csv").write_text("tenure,churn\n1,No\n")
     with pytest.raises(DataError, match="customer_id, monthly_charges, total_charges"):

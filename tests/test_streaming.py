@@ -1,5 +1,6 @@
 """Each stream is fed awkward tables in several batches, stopped, made to replay a batch, and resumed."""
 
+import os
 import time
 from pathlib import Path
 
@@ -78,6 +79,7 @@ def test_batches_crashes_and_restarts_do_not_change_the_result(spark, job, awkwa
     run_stream_job(spark, settings, job)
     for number, rows in enumerate(others, 1):
         write_file(inbox / f"{number}.parquet", table, rows)
+    os.utime(inbox / "2.parquet", (1000, 1000))
     crash_after_each_sinks_first_write(monkeypatch)
     result = run_until_done(spark, settings, job)
 
