@@ -15,6 +15,8 @@ INDICATOR_THRESHOLD = 0.5
 
 # A rule in terms of codes, (feature_no, low, high): go right if that feature's code lies from low to high.
 BinRange = tuple[int, int, int]
+# The ascending values at which each numeric feature is cut.
+Thresholds = dict[str, list[float]]
 
 
 def branching(codes: np.ndarray) -> Branching:
@@ -36,7 +38,7 @@ class Binning(NamedTuple):
     for each value with an indicator, then one for all others.
     """
 
-    thresholds: dict[str, list[float]]
+    thresholds: Thresholds
     categories: dict[str, list[str]]
 
     def starts(self) -> list[int]:

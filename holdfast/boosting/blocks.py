@@ -32,7 +32,7 @@ MAX_COLLECTED_TASKS = 32
 # The cached margins are renewed after this many trees; tasks add the trees in between on the fly.
 TREES_PER_RENEWAL = 20
 
-_BLOCKS = f"{MODEL_NO} int, codes binary, n_rows binary, n_positive binary, margins binary"
+_BLOCKS = f"{MODEL_NO} int, codes binary, per_cell binary"
 
 
 class Block(NamedTuple):
@@ -51,7 +51,8 @@ class Block(NamedTuple):
         return np.column_stack([expected - self.n_positive, expected * (1 - p)]).view(complex).ravel()
 
     def packed(self) -> pa.RecordBatch:
-        arrays = {name: [array.tobytes()] for name, array in self._asdict().items() if name != MODEL_NO}
+        per_cell = np.stack([self.n_rows, self.n_positive, self.margins])
+        arrays = {"codes": [self.codes.tobytes()], "per_cell": [per_cell.tobytes()]}
         return pa.record_batch({MODEL_NO: pa.array([self.model_no], pa.int32()), **arrays})
 
 
@@ -172,8 +173,8 @@ def _merged_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _unpack(batches: Iterator[pa.RecordBatch], predict: Predictor, trees: Mapping[int, Sequence]) -> Iterator[Block]:
     """Each block, with what its model's trees predict added to its margins."""
     for batch in batches:
-        for model_no, codes, *per_cell in zip(*batch.columns):
-            n_rows, n_positive, margins = (np.frombuffer(array.as_buffer()) for array in per_cell)
+        for model_no, codes, per_cell in zip(*batch.columns):
+            n_rows, n_positive, margins = np.frombuffer(per_cell.as_buffer()).reshape(3, -1)
             code_rows = np.frombuffer(codes.as_buffer(), CODE).reshape(-1, len(n_rows))
             gained = predict(trees.get(model_no.as_py(), []), code_rows)
             yield Block(model_no.as_py(), code_rows, n_rows, n_positive, margins + gained)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.boosting.binning import Binning, candidate_splits
+from holdfast.boosting.binning import Binning, Thresholds, candidate_splits
 from holdfast.boosting.blocks import TrainingBlocks
 from holdfast.boosting.growth import Booster
 from holdfast.boosting.histograms import predict_cells
@@ -13,6 +13,7 @@ from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.trees import MODEL_NO
 from holdfast.columns import CUSTOMER_ROLES, LABEL, ColumnRoles
+from holdfast.concurrency import together
 from holdfast.errors import DataError, TooLargeError
 from holdfast.functions.names import col
 from holdfast.operators.ordering import quantile_edges
@@ -37,20 +38,34 @@ def fit_models(
     rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles = CUSTOMER_ROLES
 ) -> list[BoostedModel]:
     """Fit model i, with its own preprocessing, on the rows whose ``model_no`` is i."""
-    return learn_trees(rows, Preprocessor.fit_each(rows, roles, MODEL_NO, len(params)), params)
+    if len(params) > MAX_MODELS:
+        raise TooLargeError(f"At most {MAX_MODELS} models can be trained together")
+    preprocessors, thresholds = together(
+        rows.sparkSession,
+        lambda: Preprocessor.fit_each(rows, roles, MODEL_NO, len(params)),
+        lambda: _fit_thresholds(rows, roles.numeric, params),
+    )
+    return _boost(rows, preprocessors, thresholds, params)
+
 
+def fit_trees(
+    rows: DataFrame, preprocessor: Preprocessor, params: BoostingParams, progress: Progress | None = None
+) -> BoostedModel:
+    """As ``fit_model``, with preprocessing that is fitted already."""
+    numbered = rows.withColumn(MODEL_NO, F.lit(0))
+    thresholds = _fit_thresholds(numbered, list(preprocessor.scaler.statistics), [params])
+    return _boost(numbered, [preprocessor], thresholds, [params], progress)[0]
 
-def learn_trees(
+
+def _boost(
     rows: DataFrame,
     preprocessors: Sequence[Preprocessor],
+    thresholds: Sequence[Thresholds],
     params: Sequence[BoostingParams],
     progress: Progress | None = None,
 ) -> list[BoostedModel]:
-    """As ``fit_models``, with preprocessing that is fitted already."""
-    if len(params) > MAX_MODELS:
-        raise TooLargeError(f"At most {MAX_MODELS} models can be trained together")
     inputs = rows.select(F.col(MODEL_NO).cast("int"), F.col(LABEL).cast("int"), *preprocessors[0].inputs())
-    binnings = _fit_binnings(inputs, preprocessors, max(setting.max_bins for setting in params))
+    binnings = list(map(Binning, thresholds, map(_nameable_values, preprocessors)))
     boosters = [
         Booster(setting, binning, candidate_splits(binning, preprocessor.scaler.statistics))
         for setting, binning, preprocessor in zip(params, binnings, preprocessors, strict=True)
@@ -73,19 +88,19 @@ def learn_trees(
     ]
 
 
-def _fit_binnings(rows: DataFrame, preprocessors: Sequence[Preprocessor], max_bins: int) -> list[Binning]:
-    """Numbers are cut at their exact quantiles. A rule cannot name null, so null stays among the other values."""
-    binnings = [
-        Binning(
-            {feature: [] for feature in preprocessor.scaler.statistics},
-            {
-                feature: [value for value in values[1:] if value is not None]
-                for feature, values in preprocessor.vocabulary.items()
-            },
-        )
-        for preprocessor in preprocessors
-    ]
-    values = rows.unpivot(MODEL_NO, list(map(col, binnings[0].thresholds)), "feature", "value")
-    for model_no, feature, edge, *_ in sorted(quantile_edges(values, [MODEL_NO, "feature"], max_bins).collect()):
-        binnings[model_no].thresholds[feature].append(edge + _CLEARANCE * max(abs(edge), 1))
-    return binnings
+def _fit_thresholds(rows: DataFrame, features: Sequence[str], params: Sequence[BoostingParams]) -> list[Thresholds]:
+    """Each model's numbers are cut at their exact quantiles."""
+    values = rows.unpivot(MODEL_NO, list(map(col, features)), "feature", "value")
+    edges = quantile_edges(values, [MODEL_NO, "feature"], max(setting.max_bins for setting in params))
+    thresholds = [{feature: [] for feature in features} for _ in params]
+    for model_no, feature, edge, *_ in sorted(edges.collect()):
+        thresholds[model_no][feature].append(edge + _CLEARANCE * max(abs(edge), 1))
+    return thresholds
+
+
+def _nameable_values(preprocessor: Preprocessor) -> dict[str, list[str]]:
+    """The values that have an indicator. A rule cannot name null, so null stays among the other values."""
+    return {
+        feature: [value for value in values[1:] if value is not None]
+        for feature, values in preprocessor.vocabulary.items()
+    }

@@ -40,9 +40,9 @@ CHI_SQUARE_LIMITS = (10.828, 13.816, 16.266, 18.467, 20.515, 22.458, 24.322, 26.
 def prediction_bins(
     traffic: DataFrame, interval_hours: int = 1, bin_widths: Mapping[str, float] = BIN_WIDTHS
 ) -> DataFrame:
-    """Each prediction once, with its endpoint, its hour, and the bin of each monitored feature (null if missing)."""
+    """Each row's id, endpoint and hour, and the bin of each monitored feature (null if missing). Copies stay."""
     hour = utc_hour("served_at", interval_hours).alias("hour_start")
-    return traffic.select("prediction_id", "endpoint_id", hour, *_bins(bin_widths)).distinct()
+    return traffic.select("prediction_id", "endpoint_id", hour, *_bins(bin_widths))
 
 
 def by_feature(bins: DataFrame, features: Iterable[str] = BIN_WIDTHS) -> DataFrame:
@@ -53,7 +53,7 @@ def by_feature(bins: DataFrame, features: Iterable[str] = BIN_WIDTHS) -> DataFra
 def traffic_histograms(
     traffic: DataFrame, interval_hours: int = 1, bin_widths: Mapping[str, float] = BIN_WIDTHS
 ) -> DataFrame:
-    return histograms(by_feature(prediction_bins(traffic, interval_hours, bin_widths), bin_widths))
+    return histograms(by_feature(prediction_bins(traffic, interval_hours, bin_widths).distinct(), bin_widths))
 
 
 def instance_histograms(instances: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, ColumnRoles
+from holdfast.concurrency import together
 from holdfast.functions.names import aliased, col
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.vocabulary import NULL_NAME, category_counts, category_texts, unseen_values
@@ -37,11 +38,14 @@ class Preprocessor:
     def fit_each(cls, rows: DataFrame, roles: ColumnRoles, group: str, n_groups: int) -> list[Preprocessor]:
         """One preprocessor for each of the groups numbered from 0, fitted in the same passes."""
         counts = category_counts(rows, roles.categories, [group])
-        values = collect_at_most(counts, n_groups * MAX_DENSE_VALUES, "category values to encode densely")
+        values, scalers = together(
+            rows.sparkSession,
+            lambda: collect_at_most(counts, n_groups * MAX_DENSE_VALUES, "category values to encode densely"),
+            lambda: Scaler.fit_each(rows, roles.numeric, group, n_groups),
+        )
         vocabularies = [{name: [] for name in roles.categories} for _ in range(n_groups)]
         for row in sorted(values, key=lambda row: _value_order(row, roles)):
             vocabularies[row[group]][row.column_name].append(row.category)
-        scalers = Scaler.fit_each(rows, roles.numeric, group, n_groups)
         return [cls(scaler, vocabulary) for scaler, vocabulary in zip(scalers, vocabularies)]
 
     @classmethod

@@ -9,11 +9,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -208,9 +206,6 @@ class _Search(NamedTuple):
                 place -= bucket.size
         raise DataError("The rows changed while they were being split")
 
-    def is_candidate(self) -> Column:
-        return (F.col("stratum") == self.stratum) & F.col("draw").between(self.bucket.low, self.bucket.high)
-
 
 def _count_buckets(draws: DataFrame, free_bits: int) -> dict[int, list[_Bucket]]:
     """Per stratum and in ascending order, the buckets of draws that differ only in their last ``free_bits`` bits."""
@@ -224,9 +219,18 @@ def _find_draws(draws: DataFrame, searches: dict[tuple[str, int], _Search]) -> d
     """Narrow all searches together, one counting pass at a time, until each bucket is a single draw."""
     free_bits = 64 - BITS_PER_PASS
     while searches and free_bits:
+        candidates = draws.where(_is_searched(searches.values(), free_bits))
         can_list = all(search.bucket.size <= LISTABLE_DRAWS for search in searches.values())
         free_bits = 0 if can_list else max(free_bits - BITS_PER_PASS, 0)
-        candidates = draws.where(reduce(or_, (search.is_candidate() for search in searches.values())))
         buckets = _count_buckets(candidates, free_bits)
         searches = {target: search.narrowed(buckets) for target, search in searches.items()}
     return {target: search.bucket.low for target, search in searches.items()}
+
+
+def _is_searched(searches: Iterable[_Search], free_bits: int) -> Column:
+    """Whether a draw lies in a bucket that is searched in its stratum; one lookup, however many strata there are."""
+    prefixes = defaultdict(list)
+    for search in searches:
+        prefixes[search.stratum].append(search.bucket.low >> free_bits)
+    by_stratum = F.lit([prefixes[stratum] for stratum in range(max(prefixes) + 1)])
+    return F.array_contains(F.get(by_stratum, "stratum"), F.shiftright("draw", free_bits))

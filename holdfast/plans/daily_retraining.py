@@ -22,9 +22,10 @@ from holdfast.plans.registration import Candidate, Registry
 from holdfast.plans.tracking import Run, run_together
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
-from holdfast.sources.stores import MAX_DATES
 from holdfast.sources.tables import collect_at_most, local_frame
 
+MAX_DATES = 100_000
+
 _RESULTS = "run_date date, n_rows bigint, test_rows bigint, auc double, status string, version_no int"
 
 

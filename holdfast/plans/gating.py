@@ -1,6 +1,7 @@
 """Training several models side by side, each judged on its own held-out rows and saved only if it passes."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,6 +12,7 @@ from holdfast.boosting.scoring import score_with_own_model
 from holdfast.boosting.training import fit_models
 from holdfast.boosting.trees import MODEL_NO
 from holdfast.columns import LABEL, ColumnRoles
+from holdfast.concurrency import together
 from holdfast.operators.metrics import evaluate_scores, with_verdict
 from holdfast.operators.runs import LOGGED_METRICS
 from holdfast.operators.splitting import stratify, train_test
@@ -48,10 +50,11 @@ def train_and_gate(
     models = fit_models(split.select(rows, "train"), [settings.boosting] * len(purposes), roles)
     metrics = evaluate_scores(score_with_own_model(split.select(rows, "test"), models), [MODEL_NO])
     results = {row[MODEL_NO]: row for row in with_verdict(metrics, settings.auc_threshold).collect()}
-    return [
-        save_if_approved(rows.sparkSession, model, results[number], purpose, settings)
+    saves = [
+        partial(save_if_approved, rows.sparkSession, model, results[number], purpose, settings)
         for number, (model, purpose) in enumerate(zip(models, purposes))
     ]
+    return together(rows.sparkSession, *saves)
 
 
 def save_if_approved(

@@ -40,9 +40,7 @@ def run_monitor_job(spark: SparkSession, settings: Settings, endpoint_name: str
     in_scope = F.lit(True)
     if endpoint_name:
         in_scope = F.col("endpoint_id") == registry.require_endpoint(endpoint_name).endpoint_id
-    watched = read_traffic(spark, settings).where(in_scope)
-    if settings.sample_rate < 1:
-        watched = traffic.sample(watched, settings.sample_rate)
+    watched = traffic.sample(read_traffic(spark, settings).where(in_scope), settings.sample_rate)
 
     compared = drift.against_previous_hour(_histograms(watched, settings)).where(F.isnotnull("previous_start"))
     checked = drift.with_endpoint_alerts(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL, ROW_ID, ColumnRoles, require_columns
+from holdfast.concurrency import together
 from holdfast.errors import DataError
 from holdfast.functions.names import aliased
 from holdfast.functions.scores import is_label
@@ -83,14 +84,16 @@ class Preparation:
         The sets start with ``row_id`` only if that is asked for, so that predictions can be traced back. The folder
         also gets the preprocessing, the rows with a bad label, the values that only the test set has, and a report.
         """
-        spark = self._rows.sparkSession
-        self._report_unseen_categories(f"{folder}/unseen_categories")
-        rejected = write_table(self._export.where(~is_label(self._settings.columns.target)), f"{folder}/quarantine")
-
+        spark, is_rejected = self._rows.sparkSession, ~is_label(self._settings.columns.target)
         columns = [*([ROW_ID] if keep_row_id else []), *aliased(self._preprocessor.features()), LABEL]
         # One write per set; a partitioned write would sort the wide encoded rows in every task.
-        for part in ("train", "test"):
-            self._split.select(self._rows, part).select(*columns).write.parquet(f"{folder}/{part}")
+        *_, n_rejected = together(
+            spark,
+            lambda: self._split.select(self._rows, "train").select(*columns).write.parquet(f"{folder}/train"),
+            lambda: self._split.select(self._rows, "test").select(*columns).write.parquet(f"{folder}/test"),
+            lambda: self._report_unseen_categories(f"{folder}/unseen_categories"),
+            lambda: write_table(self._export.where(is_rejected), f"{folder}/quarantine").count(),
+        )
         sets = PreparedSets(
             train_path=f"{folder}/train",
             test_path=f"{folder}/test",
@@ -98,7 +101,7 @@ class Preparation:
             train_rows=self._split.n_rows("train"),
             test_rows=self._split.n_rows("test"),
             n_columns=len(columns),
-            rejected_rows=rejected.count(),
+            rejected_rows=n_rejected,
         )
         self._preprocessor.save(spark, sets.preprocessing_path)
         files.write_json(spark, f"{folder}/report.json", asdict(sets))

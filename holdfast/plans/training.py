@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.scoring import score
-from holdfast.boosting.training import Progress, learn_trees
-from holdfast.boosting.trees import MODEL_NO
+from holdfast.boosting.training import Progress, fit_trees
 from holdfast.columns import LABEL, ROW_ID
 from holdfast.operators.metrics import confusion_table, evaluate_scores, with_verdict
 from holdfast.operators.preprocessing import Preprocessor
@@ -147,9 +146,8 @@ def _learn_from_sets(
     spark: SparkSession, sets: PreparedSets, params: BoostingParams, progress: Progress | None
 ) -> BoostedModel:
     preprocessor = Preprocessor.load(spark, sets.preprocessing_path)
-    rows = preprocessor.compact(spark.read.parquet(sets.train_path)).withColumn(MODEL_NO, F.lit(0))
-    (model,) = learn_trees(rows, [preprocessor.without_scaling()], [params], progress)
-    return replace(model, preprocessor=preprocessor)
+    rows = preprocessor.compact(spark.read.parquet(sets.train_path))
+    return replace(fit_trees(rows, preprocessor.without_scaling(), params, progress), preprocessor=preprocessor)
 
 
 def _predict(spark: SparkSession, model: BoostedModel, set_path: str) -> DataFrame:

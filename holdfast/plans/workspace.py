@@ -11,10 +11,10 @@ class Workspace:
     def __init__(self, root: str):
         self.root = root
 
-        self.records = InsertOnlyTable(f"{root}/export_records", LINE, "delivered_date")
-        self.rejected_lines = InsertOnlyTable(f"{root}/rejected_lines", LINE, "delivered_date")
-        self.instances = InsertOnlyTable(f"{root}/instances", ["request_id", "instance_no"], "request_date")
-        self.rejected_requests = InsertOnlyTable(f"{root}/rejected_requests", ["request_id"], "request_date")
+        self.records = InsertOnlyTable(f"{root}/export_records", LINE, "delivered_date", "delivered_at")
+        self.rejected_lines = InsertOnlyTable(f"{root}/rejected_lines", LINE, "delivered_date", "delivered_at")
+        self.instances = _by_receipt(f"{root}/instances", ["request_id", "instance_no"])
+        self.rejected_requests = _by_receipt(f"{root}/rejected_requests", ["request_id"])
         self.training_table = KeyedTable(f"{root}/training_table", ["customer_id"])
 
         self.runs = f"{root}/training_runs"
@@ -30,9 +30,9 @@ class Workspace:
         self.endpoints = KeyedTable(f"{root}/endpoints", ["endpoint_id"])
         self.deployments = f"{root}/deployments"
 
-        self.scored_payloads = InsertOnlyTable(f"{root}/scored_payloads", ["prediction_id"], "served_date")
+        self.scored_payloads = prediction_table(f"{root}/scored_payloads")
         self.scoring_batches = f"{root}/scoring_batches"
-        self.sampled_traffic = InsertOnlyTable(f"{root}/sampled_traffic", ["prediction_id"], "served_date")
+        self.sampled_traffic = prediction_table(f"{root}/sampled_traffic")
 
         self.distances = KeyedTable(f"{root}/drift_distances", HOUR)
         self.alerts = KeyedTable(f"{root}/drift_alerts", HOUR)
@@ -49,3 +49,11 @@ class Workspace:
     def new_path(self, kind: str) -> str:
         """An unused path for an output that is written once, such as a model."""
         return f"{self.root}/{kind}/{files.unique_name('output')}"
+
+
+def prediction_table(path: str) -> InsertOnlyTable:
+    return InsertOnlyTable(path, ["prediction_id"], "served_date", "logged_at")
+
+
+def _by_receipt(path: str, key: list[str]) -> InsertOnlyTable:
+    return InsertOnlyTable(path, key, "request_date", "received_at")

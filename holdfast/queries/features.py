@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, ROW_ID
+from holdfast.concurrency import together
 from holdfast.operators import vocabulary
 from holdfast.operators.cleaning import clean_features
 from holdfast.operators.preprocessing import Preprocessor
@@ -63,7 +64,9 @@ def instance_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_layout_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How refitting the encoder on the later export would shift the feature vector under an existing model."""
-    return vocabulary.layout_changes(*map(vocabulary.fit_vocabulary, both_exports(spark, data_dir)))
+    training, later = both_exports(spark, data_dir)
+    old, new = together(spark, lambda: vocabulary.fit_vocabulary(training), lambda: vocabulary.fit_vocabulary(later))
+    return vocabulary.layout_changes(old, new)
 
 
 def scaler_fit_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the hourly monitor run on the traffic as a stream, leaving late rows aside."""
-    return DriftMonitor(new_stream_runner(spark)).watch(stream_table(spark, data_dir, "prediction_log"))
+    monitor = DriftMonitor(new_stream_runner(spark), job_settings(spark, data_dir))
+    return monitor.watch(stream_table(spark, data_dir, "prediction_log"))
 
 
 def drift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hourly distributions of the monitored features, by date, for drift checks and dashboards."""
-    shares = drift.bin_shares(drift.by_feature(drift.prediction_bins(_log(spark, data_dir))))
+    shares = drift.bin_shares(drift.by_feature(drift.prediction_bins(_log(spark, data_dir)).distinct()))
     dated = shares.withColumn("served_date", utc_date("hour_start")).hint("rebalance", "served_date")
     return write_table(dated, fresh_folder(spark, "histograms"), "served_date").drop("served_date")
 
@@ -92,7 +93,7 @@ def late_traffic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable random share of each endpoint's traffic, at that endpoint's sampling rate."""
     kept = traffic.sample_by_endpoint(_log(spark, data_dir), read_table(spark, data_dir, "endpoints"))
-    stored = new_workspace(spark).sampled_traffic.insert(kept.distinct().select("*", traffic.served_date()))
+    stored = new_workspace(spark).sampled_traffic.insert(kept.select("*", traffic.served_date()))
     return stored.select("prediction_id", "endpoint_id", "served_at", "sample_rate")
 
 

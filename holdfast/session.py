@@ -10,8 +10,6 @@ SESSION_CONFIG = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark's default timestamps have no Parquet statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Boosting runs many short Python tasks, and each would wait for TCP acknowledgements.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the call site of every column expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Per-customer stream state outgrows the heap; RocksDB keeps it on the executors' disks.

@@ -6,17 +6,17 @@ Each table expects one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.names import col
 from holdfast.operators.joins import join_null_safe
 from holdfast.sources import files
-from holdfast.sources.tables import collect_at_most, empty_frame
+from holdfast.sources.tables import empty_frame
 
-MAX_DATES = 100_000
 # The keys of dated tables are one or two integers, so this many take a few tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 _COMMITTED = "_COMMITTED"
@@ -34,16 +34,25 @@ def append_report(rows: DataFrame, path: str) -> DataFrame:
     return write_table(stamped, f"{path}/report={files.unique_name('report')}").drop("reported_at")
 
 
+class Span(NamedTuple):
+    """How many rows a load has, and a condition that holds for the stored rows of its dates and its time range."""
+
+    n_rows: int
+    covers: Column
+
+
 @dataclass(frozen=True)
 class InsertOnlyTable:
     """Facts that never change, each stored once however often it is delivered, in one partition per date.
 
-    Only the dates that new rows have are searched for earlier copies, so copies must agree on their date.
+    Copies of a row agree on their date and on ``time_column``, so a load is searched for only within its own span.
+    If that time mostly rises from load to load, Parquet statistics let Spark skip nearly all stored files.
     """
 
     path: str
     key: Sequence[str]
     date_column: str
+    time_column: str
 
     def exists(self, spark: SparkSession) -> bool:
         return bool(files.matching(spark, f"{self.path}/{self.date_column}=*"))
@@ -54,27 +63,37 @@ class InsertOnlyTable:
             return spark.read.parquet(self.path)
         return _read(spark, schema, self.path) if files.exists(spark, self.path) else empty_frame(spark, schema)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored yet. For a small load, the stored keys are scanned but not shuffled."""
-        spark = rows.sparkSession
-        if not self.exists(spark):
-            return rows
-        sizes = dict(collect_at_most(rows.groupBy(self.date_column).count(), MAX_DATES, "dates in one load"))
-        stored = self.read(spark, rows.select(*self.key, self.date_column).schema)
-        stored_keys = stored.where(F.col(self.date_column).isin(*sizes)).select(*self.key)
-        if sum(sizes.values()) <= MAX_BROADCAST_KEYS:
-            stored_keys = join_null_safe(stored_keys, F.broadcast(rows.select(*self.key)), self.key, "left_semi")
-        return join_null_safe(rows, stored_keys, self.key, "left_anti")
-
     def insert(self, rows: DataFrame) -> DataFrame:
-        """Append the unseen rows, which must differ in their keys, and return the whole table."""
-        return self.append(self.unseen(rows))
+        """Append one copy of each row that is not stored yet, and return the whole table."""
+        return self.append(self._without_stored(rows.distinct(), rows))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet."""
+        return self._without_stored(rows, rows)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """As ``insert`` without the search, for rows whose keys are known to be new."""
+        """As ``insert`` without the search, for rows whose keys are known to be new and distinct."""
         rows.write.mode("append").partitionBy(self.date_column).parquet(self.path)
         return self.read(rows.sparkSession, rows.schema)
 
+    def span_of(self, rows: DataFrame) -> Span:
+        micros, date = F.unix_micros(self.time_column), F.col(self.date_column)
+        extremes = rows.agg(F.count("*"), F.min(date), F.max(date), F.min(micros), F.max(micros))
+        n_rows, first_date, last_date, *times = extremes.first()
+        first, last = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in times)
+        return Span(n_rows, date.between(first_date, last_date) & F.col(self.time_column).between(first, last))
+
+    def _without_stored(self, rows: DataFrame, load: DataFrame) -> DataFrame:
+        """``load`` has the keys of ``rows``, perhaps repeated. If it is small, no stored key is shuffled in vain."""
+        spark, key = rows.sparkSession, list(self.key)
+        if not self.exists(spark):
+            return rows
+        span = self.span_of(load)
+        stored = self.read(spark, load.select(*key, self.time_column, self.date_column).schema).where(span.covers)
+        if span.n_rows <= MAX_BROADCAST_KEYS:
+            stored = stored.join(F.broadcast(load.select(*key)), key, "left_semi")
+        return rows.join(stored.select(*key), key, "left_anti")
+
 
 @dataclass(frozen=True)
 class KeyedTable:

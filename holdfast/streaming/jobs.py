@@ -41,7 +41,7 @@ def run_stream_job(
 
 
 def _watch_drift(traffic: DataFrame, runner: StreamRunner, settings: Settings) -> DataFrame:
-    return DriftMonitor(runner, settings.drift_threshold).watch(traffic)
+    return DriftMonitor(runner, settings).watch(traffic)
 
 
 def _score_with_deployed_model(records: DataFrame, runner: StreamRunner, settings: Settings) -> DataFrame:

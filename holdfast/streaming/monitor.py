@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import together
 from holdfast.functions.times import hour_number, utc_date
 from holdfast.operators import drift
 from holdfast.operators.drift import HOUR
-from holdfast.operators.traffic import ON_TIME_HOURS, is_late, served_date
+from holdfast.operators.traffic import ON_TIME_HOURS, is_late, sample, served_date
+from holdfast.plans.workspace import prediction_table
+from holdfast.settings import Settings
 from holdfast.sources.stores import InsertOnlyTable, KeyedTable
 from holdfast.streaming.runner import StreamRunner
 
@@ -24,41 +27,38 @@ class DriftMonitor:
     available input judges the last hours too; if later rows overturn such an alert, it is marked as withdrawn.
     """
 
-    def __init__(self, runner: StreamRunner, threshold: float = drift.DRIFT_THRESHOLD):
+    def __init__(self, runner: StreamRunner, settings: Settings):
         self._runner = runner
-        self._threshold = threshold
-        self.on_time = InsertOnlyTable(f"{runner.folder}/on_time_bins", ["prediction_id"], "served_date")
-        self.late = InsertOnlyTable(f"{runner.folder}/late_predictions", ["prediction_id"], "served_date")
+        self._settings = settings
+        self.bins = InsertOnlyTable(f"{runner.folder}/on_time_bins", ["prediction_id"], "hour_date", "hour_start")
+        self.late = prediction_table(f"{runner.folder}/late_predictions")
         self.histograms = KeyedTable(f"{runner.folder}/histograms", HOUR)
         self.alerts = KeyedTable(f"{runner.folder}/alerts", HOUR)
 
     def watch(self, traffic: DataFrame) -> DataFrame:
         """Start or resume the monitor, and return the alerts that stand."""
-        self._runner.for_each_batch("monitor", traffic, self.handle_batch)
+        self._runner.for_each_batch("monitor", sample(traffic, self._settings.sample_rate), self.handle_batch)
         return self.alerts.read(traffic.sparkSession, ALERTS).where("alert").drop("alert")
 
     def handle_batch(self, batch: DataFrame) -> None:
-        self.late.insert(batch.where(is_late()).distinct().select("*", served_date()))
-        on_time = batch.where(~is_late())
-        hour, day = hour_number("served_at"), utc_date("served_at")
-        span = F.min(hour), F.max(hour), F.min(day), F.max(day), F.max(hour_number("logged_at"))
-        first_hour, last_hour, first_day, last_day, current_hour = on_time.agg(*span).first()
-        if first_hour is None:
+        late, on_time = batch.where(is_late()).select("*", served_date()), batch.where(~is_late())
+        together(batch.sparkSession, lambda: self.late.insert(late), lambda: self._count(on_time))
+
+    def _count(self, on_time: DataFrame) -> None:
+        hours, bin_widths = self._settings.interval_hours, self._settings.bin_widths
+        bins = drift.prediction_bins(on_time, hours, bin_widths).withColumn("hour_date", utc_date("hour_start"))
+        stored, span = together(bins.sparkSession, lambda: self.bins.insert(bins), lambda: self.bins.span_of(bins))
+        if not span.n_rows:
             return
 
-        placing = {"hour_no": hour_number("hour_start"), "served_date": utc_date("hour_start")}
-        touched = (
-            self.on_time.insert(drift.prediction_bins(on_time).withColumns(placing))
-            .where(F.col("served_date").between(first_day, last_day))
-            .where(F.col("hour_no").between(first_hour, last_hour))
-        )
-        hourly = self.histograms.upsert(drift.histograms(drift.by_feature(touched)))
+        hourly = self.histograms.upsert(drift.histograms(drift.by_feature(stored.where(span.covers), bin_widths)))
         if self._runner.interval:
-            hourly = hourly.where(hour_number("hour_start") + ON_TIME_HOURS < current_hour)
+            (current_hour,) = on_time.agg(hour_number(F.max("logged_at"))).first()
+            hourly = hourly.where(hour_number("hour_start") + hours + ON_TIME_HOURS <= current_hour)
         self._update_alerts(hourly)
 
     def _update_alerts(self, hourly: DataFrame) -> None:
-        checked = drift.with_alert(drift.against_previous_hour(hourly), self._threshold)
+        checked = drift.with_alert(drift.against_previous_hour(hourly), self._settings.drift_threshold)
         raised = self.alerts.read(hourly.sparkSession, ALERTS).select(*HOUR, F.lit(True).alias("was_raised"))
         changes = checked.join(raised, HOUR, "left").where(F.col("alert") | F.col("was_raised"))
         self.alerts.upsert(changes.select(*HOUR, "previous_start", "n_values", "distance", "alert"))

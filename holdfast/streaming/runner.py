@@ -41,7 +41,7 @@ class StreamRunner:
 
     def store_once(self, stream: DataFrame, table: InsertOnlyTable) -> DataFrame:
         """Insert the stream's distinct rows into a table, and return the stream of the rows stored there."""
-        self.for_each_batch("store", stream, lambda batch: table.insert(batch.distinct()))
+        self.for_each_batch("store", stream, table.insert)
         return follow(stream.sparkSession, table, stream.drop(table.date_column).schema)
 
     def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> DataFrame:

@@ -11,5 +11,6 @@ from holdfast.streaming.runner import StreamRunner
 def track_steps(events: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep the state, attempts and duration of every step of every run."""
     changes = state_changes(events).withColumn("logged_date", utc_date("logged_at"))
-    stored = runner.store_once(changes, InsertOnlyTable(f"{runner.folder}/state_changes", ["event_id"], "logged_date"))
-    return runner.keep_current(step_states(stored), KeyedTable(f"{runner.folder}/step_states", ["run_id", "step_name"]))
+    log = InsertOnlyTable(f"{runner.folder}/state_changes", ["event_id"], "logged_date", "logged_at")
+    states = step_states(runner.store_once(changes, log))
+    return runner.keep_current(states, KeyedTable(f"{runner.folder}/step_states", ["run_id", "step_name"]))

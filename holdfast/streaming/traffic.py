@@ -8,6 +8,7 @@ from holdfast.functions.names import aliased
 from holdfast.functions.numbers import moments
 from holdfast.operators.cleaning import clean_numbers
 from holdfast.operators.traffic import has_customer_risk, latest_risk, served_date
+from holdfast.plans.workspace import prediction_table
 from holdfast.sources.stores import InsertOnlyTable, KeyedTable
 from holdfast.streaming.runner import StreamRunner
 
@@ -21,7 +22,7 @@ def log_payloads(traffic: DataFrame, runner: StreamRunner) -> DataFrame:
 
 def track_feature_moments(traffic: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep the count, mean and population deviation of each numeric feature that each endpoint receives."""
-    needed = traffic.select("prediction_id", "endpoint_id", *CUSTOMER_ROLES.numeric, served_date())
+    needed = traffic.select("prediction_id", "logged_at", "endpoint_id", *CUSTOMER_ROLES.numeric, served_date())
     per_feature = (
         runner.store_once(needed, _predictions(runner))
         .unpivot("endpoint_id", aliased(clean_numbers(needed)), "feature", "value")
@@ -35,11 +36,11 @@ def track_feature_moments(traffic: DataFrame, runner: StreamRunner) -> DataFrame
 def track_latest_risk(traffic: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep each customer's latest prediction, by the time it was served, and their number of predictions."""
     needed = traffic.where(has_customer_risk()).select(
-        "prediction_id", "customer_id", "served_at", "model_id", "probability", served_date()
+        "prediction_id", "logged_at", "customer_id", "served_at", "model_id", "probability", served_date()
     )
     risks = latest_risk(runner.store_once(needed, _predictions(runner)), "model_id", "probability")
     return runner.keep_current(risks, KeyedTable(f"{runner.folder}/latest_risk", ["customer_id"]))
 
 
 def _predictions(runner: StreamRunner) -> InsertOnlyTable:
-    return InsertOnlyTable(f"{runner.folder}/predictions", ["prediction_id"], "served_date")
+    return prediction_table(f"{runner.folder}/predictions")

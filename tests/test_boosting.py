@@ -9,7 +9,7 @@ from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.refresh import refresh_leaves
 from holdfast.boosting.scoring import score
-from holdfast.boosting.training import fit_model, fit_models, learn_trees
+from holdfast.boosting.training import fit_model, fit_models, fit_trees
 from holdfast.columns import ColumnRoles
 from holdfast.errors import DataError
 from tests.support import frame, log_loss, logistic
@@ -104,8 +104,7 @@ def test_trees_depend_neither_on_partitioning_nor_on_cached_data(spark, rows, mo
     monkeypatch.setattr(blocks, "MAX_CELLS_PER_TASK", 70)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", 2)
     monkeypatch.setattr(blocks, "TREES_PER_RENEWAL", 2)
-    scattered = rows.repartition(5).withColumn("model_no", F.lit(0))
-    (again,) = learn_trees(scattered, [model.preprocessor], [PARAMS], lambda _: spark.catalog.clearCache())
+    again = fit_trees(rows.repartition(5), model.preprocessor, PARAMS, lambda _: spark.catalog.clearCache())
     assert again.trees == model.trees
 
 

@@ -9,7 +9,7 @@ from holdfast.sources import files, stores
 from holdfast.sources.exports import read_export
 from holdfast.sources.stores import InsertOnlyTable, KeyedTable
 from holdfast.sources.tables import collect_at_most, local_frame
-from tests.support import session_config
+from tests.support import at, records, session_config
 
 PAIRS = "key string, value int"
 HEADER = "customer_id,Plan.Name,senior,tenure,monthly_charges,total_charges,churn\n"
@@ -86,11 +86,11 @@ def test_writes_that_were_not_committed_are_passed_over(spark, tmp_path):
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_inserting_stored_rows_again_adds_nothing(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(stores, "MAX_BROADCAST_KEYS", broadcast_keys)
-    table = InsertOnlyTable(str(tmp_path), ["id"], "day")
-    rows = [(key, date(2025, 3, 1 + key % 2)) for key in range(6)]
+    table = InsertOnlyTable(str(tmp_path), ["id"], "day", "time")
+    rows = [(key, date(2025, 3, 1 + key % 2), at(key)) for key in range(6)]
     for load in (rows[:4], rows[2:], []):
-        stored = table.insert(local_frame(spark, load, "id bigint, day date"))
-    assert sorted(stored.collect()) == rows
+        stored = table.insert(local_frame(spark, load, "id bigint, day date, time timestamp"))
+    assert sorted(tuple(row.values()) for row in records(stored)) == rows
 
 
 def test_a_result_that_must_be_small_is_never_cut_short(spark):

@@ -92,7 +92,7 @@ def prediction(key, served, logged, **values):
 
 
 def test_a_running_monitor_waits_until_an_hour_is_complete(spark, tmp_path):
-    monitor = DriftMonitor(StreamRunner(str(tmp_path), interval="1 minute"))
+    monitor = DriftMonitor(StreamRunner(str(tmp_path), interval="1 minute"), Settings())
     early = [prediction(1, 0.5, 0.5, tenure=1), prediction(2, 1.9, 2.9, tenure=70), prediction(3, 1, 2.1, tenure=1)]
     monitor.handle_batch(frame(spark, PREDICTION_LOG, early))
     assert monitor.alerts.read(spark).isEmpty()
