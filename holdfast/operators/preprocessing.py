@@ -89,19 +89,21 @@ class Preprocessor:
         }
 
     def vector(self) -> Column:
-        """The positional feature vector."""
-        return F.array(*self.features().values())
+        """The features as one array. It takes one expression per column, however many values the column has."""
+        numbers = F.array(*map(self.scaler.scaled, self.scaler.statistics))
+        texts = category_texts(column for column, values in self.vocabulary.items() if len(values) > 1)
+        return F.concat(numbers, *(_one_hot(text, self.vocabulary[column][1:]) for column, text in texts.items()))
 
     def compact(self, encoded: DataFrame) -> DataFrame:
         """Fold each category's indicator columns back into one column; the numbers stay standardised.
 
         Trees split on the same indicators either way, but one column per category is far cheaper to scan.
         """
-        choices = {column: [] for column in self.vocabulary}
-        for name, (column, value) in self.indicators.items():
-            choices[column].append(F.when(col(name) == 1, value))
-        unnamed = F.lit(None).cast("string")
-        categories = [F.coalesce(*values, unnamed).alias(column) for column, values in choices.items()]
+        categories = []
+        for column, values in self.vocabulary.items():
+            indicators = [col(name) for name, (source, _) in self.indicators.items() if source == column]
+            active = F.array_position(F.array(*indicators), 1.0).cast("int") - 1
+            categories.append(F.get(F.lit(values[1:]), active).cast("string").alias(column))
         return encoded.select(*(col(name) for name in encoded.columns if name not in self.indicators), *categories)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -111,6 +113,15 @@ class Preprocessor:
         return unseen_values(category_counts(rows, list(self.vocabulary)), known)
 
 
+def _one_hot(text: Column, values: list[str | None]) -> Column:
+    """One indicator per value, as a window onto a constant row of zeros with a single 1. Null can only come last."""
+    n_values, zero = len(values), F.lit(0.0)
+    place_of_null = n_values if values[-1] is None else 0
+    place = F.when(text.isNull(), place_of_null).otherwise(F.array_position(F.lit(values), text)).cast("int")
+    pattern = F.concat(F.array_repeat(zero, n_values - 1), F.array(F.lit(1.0)), F.array_repeat(zero, n_values))
+    return F.slice(pattern, n_values + 1 - place, n_values)
+
+
 def _value_order(row: Row, roles: ColumnRoles) -> tuple:
     if row.category is None:
         return (row.column_name, True)

@@ -34,6 +34,11 @@ def test_unknown_values_give_zeros_and_are_reported(spark, fitted):
     assert set(fitted.unseen(later).collect()) == {("plan.name", "new", 1), ("lines", None, 1)}
 
 
+def test_the_vector_holds_the_named_features_in_order(rows, fitted):
+    for vector, *features in rows.select(fitted.vector(), *aliased(fitted.features())).collect():
+        assert vector == features
+
+
 def test_indicators_fold_back_into_their_columns(rows, fitted):
     folded = fitted.compact(rows.select(*aliased(fitted.features())))
     assert folded.collect() == [(-1, None, "10"), (1, "b`", "2"), (None, "B`", "2"), (None, None, None)]
