@@ -45,6 +45,12 @@ def parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark takes a path to mean, for libraries that do not know its default file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
