@@ -48,7 +48,9 @@ class Similarity:
         return self.links(shared, size, shared)
 
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None
+) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links lead to.
 
     A text without words links with nothing. Rows are linked by their texts alone, so rows that share an id can lie in

@@ -42,11 +42,10 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = 8000,
     with contradicting labels are ignored, and a repeated id counts once. Without any label, every score is 0.5.
     """
     label, draw = F.col("quality").cast("int"), F.xxhash64(F.lit(seed), "doc_id")
-    verdicts = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("top"))
-    usable = verdicts.where("label = top").join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = usable.orderBy(draw, "doc_id").limit(max_examples)
-    examples = texts(docs).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    examples = stored(examples, "examples")
+    verdicts = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    usable = verdicts.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")
+    drawn = texts(docs).join(F.broadcast(usable.orderBy(draw, "doc_id").limit(max_examples)), "doc_id")
+    examples = stored(drawn.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "examples")
 
     builds = F.pmod(F.xxhash64(F.lit(seed), "text"), 2) == 0
     excerpt = F.substring(F.col("text").cast("binary"), 1, EXAMPLE_BYTES).alias("excerpt")

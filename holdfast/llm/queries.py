@@ -26,12 +26,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being good. A fifth of the documents is held out from learning, to judge the scores."""
+    """Every document's chance of being good. A fifth of them is held out from learning, to judge the scores."""
     docs = read_corpus_table(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = fit_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(secrets, lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def joined(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(found, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
 
     base = F.filter(secrets, lambda secret: secret["kind"] != RANDOM)
     return scan_secrets(read_corpus_table(spark, data_dir), vocabulary_path("byte_bpe_50k.tiktoken")).select(

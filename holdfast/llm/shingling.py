@@ -16,7 +16,7 @@ SET_SCHEMA = "doc_id long, row_key string, digest binary, shingles array<long>"
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row: ``doc_id``, ``row_key``, its distinct ``shingles`` as sorted 64-bit hashes, and their 128-bit ``digest``.
+    """Per row: ``doc_id``, ``row_key``, its distinct ``shingles`` as sorted 64-bit hashes, and their ``digest``.
 
     Words are separated by ASCII white space, and A-Z are put in lower case. A text with fewer words than a shingle
     has one shingle of them all; a text without words has none.

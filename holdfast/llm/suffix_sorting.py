@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from holdfast.llm.buffers import differs_from_previous, run_starts
+from holdfast.llm.buffers import differs_from_previous
 
 BATCH = 2**16
 MAX_DEPTH = 2**15 - 1
@@ -29,7 +29,7 @@ Entries = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Scratch:
-    """Makes zeroed arrays. Those over ``max_array_bytes`` are backed by nameless files in ``folder``, if there is one."""
+    """Makes zeroed arrays. Those over ``max_array_bytes`` are nameless files in ``folder``, if there is one."""
 
     folder: str | None
     max_array_bytes: int
@@ -68,7 +68,7 @@ class _Text:
 
 
 class _SuffixQueue:
-    """A priority queue of suffixes with their common prefixes. Entries of one key leave in the order in which they came.
+    """A priority queue of suffixes with their common prefixes. Entries of one key leave in order of arrival.
 
     It is known beforehand how many entries each key will get. So each key owns a stretch of the backing arrays, a
     push appends to that stretch, and the pops read the arrays once from front to back.

@@ -45,7 +45,8 @@ def test_segments_and_their_loss_flags(spark):
 @pytest.mark.parametrize("template", [DEFAULT_TEMPLATE, TAGGED], ids=["default", "tagged"])
 def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
     rng = random.Random(1)
-    parts = ["\\", "0", "1", "2", "#", "###", "</turn>", "</turn", "\n", " ", ": ", "User", "😀", "<", "|", "~", "<|end|>"]
+    parts = ["\\", "0", "1", "2", "#", "###", "</turn>", "</turn", "\n", " ", ": ", "User", "😀"]
+    parts += ["<", "|", "~", "<|end|>"]
     roles = ["user", "assistant", "assistant", "system", "Assistant", None, "", "a ###: b", "#", "</turn>\n", "<"]
     rows = [
         (rng.choice([None, *range(40)]), rng.choice([None, *range(6)]), rng.choice(roles), "".join(text))

@@ -2,7 +2,16 @@ import re
 from collections import Counter
 
 from holdfast.llm import queries
-from holdfast.llm.quality_rules import MINIMAL, RULES, STANDARD, STRICT, ablations, apply_policy, keep_passing, rule_ledger
+from holdfast.llm.quality_rules import (
+    MINIMAL,
+    RULES,
+    STANDARD,
+    STRICT,
+    ablations,
+    apply_policy,
+    keep_passing,
+    rule_ledger,
+)
 from tests.llm.samples import bag, corpus, odd_docs, plan_of, prose, sample_docs, table_rows, words_of
 from tests.support import data_dir
 
