@@ -1,8 +1,7 @@
 """Gradient-boosted trees with logistic loss, learned and applied by Spark.
 
-MLlib's ``GBTClassifier`` takes first-order steps, has no branch for missing values, and reads the data once per
-level of every tree. This learner takes regularised Newton steps, learns where missing values go, reads the data
-about once per tree, and trains many models in the same passes.
+MLlib's ``GBTClassifier`` takes first-order steps and has no branch for missing values. This learner takes regularised
+Newton steps, learns where missing values go, needs no one-hot encoding, and trains many models in the same passes.
 """
 
 import sys

@@ -1,18 +1,20 @@
 """The bins that a model's features are counted in, and the splits that these bins allow."""
 
 from functools import cache
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdfast.boosting.blocks import CODE
 from holdfast.boosting.trees import Branching, Rule, Statistics, as_floats
-from holdfast.errors import TooLargeError
 
 INDICATOR_THRESHOLD = 0.5
 
+# Neighbouring features have their histograms added up by one task, until they have this many bins.
+BINS_PER_GROUP = 1024
+
 # A rule in terms of codes, (feature_no, low, high): go right if that feature's code lies from low to high.
 BinRange = tuple[int, int, int]
 # The ascending values at which each numeric feature is cut.
@@ -26,26 +28,43 @@ def branching(codes: np.ndarray) -> Branching:
     def goes_right(rule: BinRange) -> np.ndarray:
         feature_no, low, high = rule
         # Codes are unsigned, so those below the range wrap around and fail the test.
-        return codes[feature_no] - CODE(low) <= high - low
+        return codes[feature_no] - codes.dtype.type(low) <= high - low
 
     return goes_right
 
 
+class BinLayout(NamedTuple):
+    """The first bin of each feature, followed by the number of bins; and how many features are numbers."""
+
+    starts: list[int]
+    n_numbers: int
+
+    @property
+    def n_bins(self) -> int:
+        return self.starts[-1]
+
+    def groups(self) -> list[slice]:
+        firsts = [0]
+        for feature_no, end in enumerate(self.starts[2:], 1):
+            if end - self.starts[firsts[-1]] > BINS_PER_GROUP:
+                firsts.append(feature_no)
+        return [slice(first, end) for first, end in pairwise([*firsts, len(self.starts) - 1])]
+
+
 class Binning(NamedTuple):
     """Bins are numbered through all features, numbers first.
 
     A number has a bin for each interval between its thresholds, then one for missing values. A category has a bin
-    for each value with an indicator, then one for all others.
+    for each value, then one for null. A rule cannot name null; it is what remains when the values are split off.
     """
 
     thresholds: Thresholds
     categories: dict[str, list[str]]
 
-    def starts(self) -> list[int]:
-        """The first bin of each feature, followed by the number of bins."""
+    def layout(self) -> BinLayout:
         sizes = [len(cuts) + 2 for cuts in self.thresholds.values()]
         sizes += [len(values) + 1 for values in self.categories.values()]
-        return np.cumsum([0, *sizes]).tolist()
+        return BinLayout([0, *accumulate(sizes)], len(self.thresholds))
 
     def codes(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         bins = []
@@ -55,23 +74,14 @@ class Binning(NamedTuple):
         for feature, values in self.categories.items():
             places = pc.index_in(batch[feature], pa.array(values, batch[feature].type))
             bins.append(places.fill_null(len(values)).to_numpy())
-        return [start + local for start, local in zip(self.starts(), bins)]
-
-
-def candidate_splits(binning: Binning, statistics: Statistics) -> dict[BinRange, Rule]:
-    """Every split that the bins allow, with the rule on standardised values that it stands for."""
-    starts = binning.starts()
-    if starts[-1] > np.iinfo(CODE).max:
-        raise TooLargeError(f"The features need {starts[-1]:,} bins; at most {np.iinfo(CODE).max:,} can be coded")
-    splits = {}
-    for feature_no, (feature, cuts) in enumerate(binning.thresholds.items()):
+        return [start + local for start, local in zip(self.layout().starts, bins)]
+
+    def rule(self, bin_range: BinRange, statistics: Statistics) -> Rule:
+        """The rule on standardised values that a split between bins stands for."""
+        (feature_no, low, high), starts = bin_range, self.layout().starts
+        feature, place = [*self.thresholds, *self.categories][feature_no], low - starts[feature_no]
+        if feature in self.categories:
+            return Rule(feature, self.categories[feature][place], INDICATOR_THRESHOLD, missing_left=True)
         mean, divisor = statistics[feature]
-        missing_bin = starts[feature_no + 1] - 1
-        for first_right, cut in enumerate(cuts, starts[feature_no] + 1):
-            threshold = (cut - mean) / divisor
-            splits[feature_no, first_right, missing_bin] = Rule(feature, None, threshold, missing_left=False)
-            splits[feature_no, first_right, missing_bin - 1] = Rule(feature, None, threshold, missing_left=True)
-    for feature_no, (feature, values) in enumerate(binning.categories.items(), len(binning.thresholds)):
-        for code, value in enumerate(values, starts[feature_no]):
-            splits[feature_no, code, code] = Rule(feature, value, INDICATOR_THRESHOLD, missing_left=True)
-    return splits
+        threshold = (self.thresholds[feature][place - 1] - mean) / divisor
+        return Rule(feature, None, threshold, missing_left=high < starts[feature_no + 1] - 1)

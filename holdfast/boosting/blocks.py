@@ -2,15 +2,18 @@
 
 Rows are reduced to short vectors of integer codes. Spark merges the rows with equal codes into weighted cells,
 since no tree can tell them apart, and the cells are packed into blocks that tasks read without parsing. A pass
-sums gradients over all blocks; only those sums, whose size does not depend on the data, leave the executors.
+sums gradients over all blocks. Unless these sums are tiny, they are added up and judged on the executors too.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from functools import partial, reduce
+from itertools import groupby
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +25,13 @@ from holdfast.boosting.trees import MODEL_NO, rows_by_model, sigmoid
 from holdfast.columns import LABEL
 from holdfast.sources.files import checkpointed
 
-CODE = np.uint16
-
 CELLS_PER_BLOCK = 65_536
 MIN_CELLS_PER_TASK = 32_768
 MAX_CELLS_PER_TASK = 2_000_000
-# With more tasks than this, their sums are first combined on the executors.
-MAX_COLLECTED_TASKS = 32
+# If all tasks together can return at most this many sums, collecting them is cheaper than a shuffle.
+MAX_COLLECTED_SUMS = 2**19
 # The cached margins are renewed after this many trees; tasks add the trees in between on the fly.
-TREES_PER_RENEWAL = 20
+TREES_PER_RENEWAL = 5
 
 _BLOCKS = f"{MODEL_NO} int, codes binary, per_cell binary"
 
@@ -56,22 +57,50 @@ class Block(NamedTuple):
         return pa.record_batch({MODEL_NO: pa.array([self.model_no], pa.int32()), **arrays})
 
 
+class Tally(NamedTuple):
+    """Complex sums by ascending integer slot. A slot that is left out has the sum 0."""
+
+    slots: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, slots: np.ndarray, amounts: np.ndarray) -> Tally:
+        distinct, places = np.unique(slots.astype(np.int64), return_inverse=True)
+        sums = np.zeros(len(distinct), complex)
+        np.add.at(sums, places, amounts)
+        return cls(distinct, sums)
+
+    def plus(self, other: Tally) -> Tally:
+        return Tally.of(np.append(self.slots, other.slots), np.append(self.sums, other.sums))
+
+
+class Summary(NamedTuple):
+    """What a pass finds out about one model.
+
+    ``tally`` gives the same number of parts for every block, with at most ``n_slots`` slots in all. Each part is added
+    up over the blocks, and ``conclude`` reduces its total to a small result.
+    """
+
+    tally: Callable[[Block], Iterable[Tally]]
+    conclude: Callable[[Tally], Any]
+    n_slots: int
+
+
 # The codes of a model's rows, one array per code position.
 Encoder = Callable[[int, pa.RecordBatch], list[np.ndarray]]
 # What some finished trees, in whatever form the caller keeps them, add to the margins of cells with these codes.
 Predictor = Callable[[Sequence, np.ndarray], np.ndarray]
-# The complex sums that a pass takes over a block.
-Summary = Callable[[Block], np.ndarray]
 
 
 class TrainingBlocks:
     """The cells of one or more models with their margins. Use it as a context manager, to release its cache."""
 
-    def __init__(self, rows: DataFrame, encode: Encoder, predict: Predictor):
-        """``rows`` has ``model_no``, the 0/1 label, and the columns that ``encode`` reads."""
-        self._predict = predict
-        self._sums_schema = StructType.fromDDL(f"{MODEL_NO} int, sums binary")
-        self._stored, self._n_tasks = _stored_blocks(rows, encode)
+    def __init__(self, rows: DataFrame, encode: Encoder, n_codes: int, predict: Predictor):
+        """``rows`` has ``model_no``, the 0/1 label, and what ``encode`` turns into codes below ``n_codes``."""
+        code_type = np.min_scalar_type(n_codes)
+        self._unpack = partial(_unpack, code_type, predict)
+        self._tallies_schema = StructType.fromDDL(f"{MODEL_NO} long, part long, slots binary, sums binary")
+        self._stored, self._n_tasks = _stored_blocks(rows, encode, code_type)
         self._cached = self._stored.persist()
         self._in_cache: dict[int, list] = defaultdict(list)
         self._pending: dict[int, list] = defaultdict(list)
@@ -85,43 +114,55 @@ class TrainingBlocks:
     def add_tree(self, model_no: int, tree: object) -> None:
         self._pending[model_no].append(tree)
 
-    def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, np.ndarray]:
-        """One pass: each model's summary at the current margins, added up over its blocks."""
+    def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, list]:
+        """One pass at the current margins: for each model that has rows, the conclusions from its parts in order."""
         if any(len(trees) >= TREES_PER_RENEWAL for trees in self._pending.values()):
             self._renew_margins()
-        predict, pending = self._predict, dict(self._pending)
-
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (block for block in _unpack(batches, predict, pending) if block.model_no in summaries)
-            return _sums_batch((block.model_no, summaries[block.model_no](block)) for block in blocks)
-
-        partial_sums = self._cached.mapInArrow(sum_task, self._sums_schema)
-        if self._n_tasks > MAX_COLLECTED_TASKS:
-            partial_sums = partial_sums.repartition(MAX_COLLECTED_TASKS).mapInArrow(_combine, self._sums_schema)
-        return _added_up((model_no, np.frombuffer(sums, complex)) for model_no, sums in partial_sums.collect())
+        unpack, pending = self._unpack, dict(self._pending)
+
+        def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _tally_blocks(unpack(batches, pending), summaries)
+
+        def conclude_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
+            return (pa.record_batch({"found": [pickle.dumps(found)]}) for found in _conclusions(rows, summaries))
+
+        tallies = self._cached.mapInArrow(tally_task, self._tallies_schema)
+        # Models lie in consecutive tasks, so no more than one is cut in two per task.
+        n_slots = [summary.n_slots for summary in summaries.values()]
+        if sum(n_slots) + self._n_tasks * max(n_slots) <= MAX_COLLECTED_SUMS:
+            conclusions = _conclusions(sorted(tallies.collect()), summaries)
+        else:
+            by_part = tallies.repartition(self._n_tasks, MODEL_NO, "part").sortWithinPartitions(MODEL_NO, "part")
+            concluded = by_part.mapInArrow(conclude_task, "found binary")
+            conclusions = (pickle.loads(row.found) for row in concluded.collect())
+        by_model = defaultdict(list)
+        for model_no, _, conclusion in sorted(conclusions):
+            by_model[model_no].append(conclusion)
+        return dict(by_model)
 
     def _renew_margins(self) -> None:
         """Recompute the margins from the stored blocks, so that a lost partition is always one step from recovery."""
         for model_no, trees in self._pending.items():
             self._in_cache[model_no] += trees
         self._pending.clear()
-        predict, finished = self._predict, dict(self._in_cache)
+        unpack, finished = self._unpack, dict(self._in_cache)
 
         def with_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (block.packed() for block in _unpack(batches, predict, finished))
+            return (block.packed() for block in unpack(batches, finished))
 
         self._cached.unpersist()
         self._cached = self._stored.mapInArrow(with_margins, self._stored.schema).persist()
 
 
-def _stored_blocks(rows: DataFrame, encode: Encoder) -> tuple[DataFrame, int]:
+def _stored_blocks(rows: DataFrame, encode: Encoder, code_type: np.dtype) -> tuple[DataFrame, int]:
     """The checkpointed blocks with zero margins, and their number of partitions."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for model_no, positions in rows_by_model(batch[MODEL_NO]):
                 part = batch.take(positions)
-                codes = _binary_rows(np.column_stack(encode(model_no, part.drop_columns([MODEL_NO, LABEL]))))
+                codes = _binary_rows(encode(model_no, part.drop_columns([MODEL_NO, LABEL])), code_type)
                 yield pa.record_batch({MODEL_NO: part[MODEL_NO], "codes": codes, LABEL: part[LABEL]})
 
     cells = (
@@ -134,7 +175,7 @@ def _stored_blocks(rows: DataFrame, encode: Encoder) -> tuple[DataFrame, int]:
         n_tasks = _task_count(cells.count(), rows.sparkSession.sparkContext.defaultParallelism)
         # Ranges keep a small model within few tasks and spread a large one over many.
         spread = cells.repartitionByRange(n_tasks, MODEL_NO, "codes")
-        return checkpointed(spread.mapInArrow(_pack, _BLOCKS)), n_tasks
+        return checkpointed(spread.mapInArrow(lambda batches: _pack(batches, code_type), _BLOCKS)), n_tasks
     finally:
         cells.unpersist()
 
@@ -144,17 +185,17 @@ def _task_count(n_cells: int, n_cores: int) -> int:
     return max(2, worth_starting, math.ceil(n_cells / MAX_CELLS_PER_TASK))
 
 
-def _binary_rows(codes: np.ndarray) -> pa.Array:
-    matrix = np.ascontiguousarray(codes, CODE)
+def _binary_rows(codes: Sequence[np.ndarray], code_type: np.dtype) -> pa.Array:
+    matrix = np.ascontiguousarray(np.column_stack(codes), code_type)
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
     return pa.FixedSizeBinaryArray.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], code_type: np.dtype) -> Iterator[pa.RecordBatch]:
     for cells in _merged_batches(batches):
         for model_no, positions in rows_by_model(cells[MODEL_NO]):
             part = cells.take(positions)
-            codes = np.frombuffer(b"".join(part["codes"].to_pylist()), CODE).reshape(len(part), -1)
+            codes = np.frombuffer(b"".join(part["codes"].to_pylist()), code_type).reshape(len(part), -1)
             weights = part["n_rows"].to_numpy(), part["n_positive"].to_numpy()
             yield Block(model_no, codes.T, *weights, margins=np.zeros(len(part))).packed()
 
@@ -170,28 +211,31 @@ def _merged_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], predict: Predictor, trees: Mapping[int, Sequence]) -> Iterator[Block]:
+def _unpack(
+    code_type: np.dtype, predict: Predictor, batches: Iterator[pa.RecordBatch], trees: Mapping[int, Sequence]
+) -> Iterator[Block]:
     """Each block, with what its model's trees predict added to its margins."""
     for batch in batches:
         for model_no, codes, per_cell in zip(*batch.columns):
             n_rows, n_positive, margins = np.frombuffer(per_cell.as_buffer()).reshape(3, -1)
-            code_rows = np.frombuffer(codes.as_buffer(), CODE).reshape(-1, len(n_rows))
+            code_rows = np.frombuffer(codes.as_buffer(), code_type).reshape(-1, len(n_rows))
             gained = predict(trees.get(model_no.as_py(), []), code_rows)
             yield Block(model_no.as_py(), code_rows, n_rows, n_positive, margins + gained)
 
 
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    return _sums_batch((row[MODEL_NO], np.frombuffer(row["sums"], complex)) for row in rows)
-
-
-def _sums_batch(sums: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    for model_no, total in _added_up(sums).items():
-        yield pa.record_batch({MODEL_NO: pa.array([model_no], pa.int32()), "sums": [total.tobytes()]})
+def _tally_blocks(blocks: Iterable[Block], summaries: Mapping[int, Summary]) -> Iterator[pa.RecordBatch]:
+    totals: dict[tuple[int, int], Tally] = {}
+    for block in blocks:
+        if block.model_no in summaries:
+            for part, tally in enumerate(summaries[block.model_no].tally(block)):
+                key = block.model_no, part
+                totals[key] = totals[key].plus(tally) if key in totals else tally
+    for (model_no, part), (slots, sums) in totals.items():
+        arrays = {"slots": [slots.tobytes()], "sums": [sums.tobytes()]}
+        yield pa.record_batch({MODEL_NO: [model_no], "part": [part], **arrays})
 
 
-def _added_up(sums: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    totals = {}
-    for model_no, part in sums:
-        totals[model_no] = totals.get(model_no, 0) + part
-    return totals
+def _conclusions(sorted_tallies: Iterable[tuple], summaries: Mapping[int, Summary]) -> Iterator[tuple[int, int, Any]]:
+    for (model_no, part), rows in groupby(sorted_tallies, lambda row: row[:2]):
+        tallies = (Tally(np.frombuffer(slots, np.int64), np.frombuffer(sums, complex)) for *_, slots, sums in rows)
+        yield model_no, part, summaries[model_no].conclude(reduce(Tally.plus, tallies))

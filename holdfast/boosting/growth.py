@@ -1,21 +1,16 @@
-"""Choosing splits and leaf values from the gradient histograms that Spark sums up.
-
-Gains and leaf values are the regularised second-order ones of Chen and Guestrin (2016).
-
-A tree needs one pass over the data for each level. To save passes, several trees grow at once, each one level
-behind the one before it. A tree's last pass comes after all earlier trees are finished, so its leaf values and its
-last level are those of ordinary boosting; only its upper levels are chosen from gradients a few trees old.
-"""
+"""Growing trees one after another and level by level, each level from one pass over the current residuals."""
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 
-from holdfast.boosting.binning import Binning, BinRange
+from holdfast.boosting.binning import Binning
 from holdfast.boosting.blocks import Summary
-from holdfast.boosting.histograms import leaf_histograms
+from holdfast.boosting.histograms import best_splits, leaf_histograms
 from holdfast.boosting.params import BoostingParams
-from holdfast.boosting.trees import Rule, Tree
+from holdfast.boosting.trees import Statistics, Tree
 
 MIN_GAIN = 1e-6
 
@@ -26,62 +21,43 @@ def leaf_values(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
 
 
 class Booster:
-    """The finished and the growing trees of one model."""
+    """The finished trees of one model, and the one that is growing."""
 
-    def __init__(self, params: BoostingParams, binning: Binning, splits: dict[BinRange, Rule]):
-        self.params = params
+    def __init__(self, params: BoostingParams, binning: Binning, statistics: Statistics):
         self.trees: list[Tree] = []
-        self._splits = splits
-        self._ranges = list(splits)
-        _, self._low, self._high = np.array(self._ranges, dtype=int).reshape(-1, 3).T
-        self._first_feature_bins, self._n_bins = binning.starts()[1], binning.starts()[-1]
-        self._growing = [Tree({}, {})]
-        self._levels = [0]
+        self._params = params
+        self._binning = binning
+        self._statistics = statistics
+        self._growing, self._depth = Tree({}, {}), 0
 
     @property
     def is_done(self) -> bool:
-        return not self._growing
+        return len(self.trees) == self._params.n_estimators
 
     def summary(self) -> Summary:
-        """What the next pass must sum up: a histogram for every leaf of the growing trees."""
-        return partial(leaf_histograms, list(self._growing), self._n_bins)
-
-    def advance(self, sums: np.ndarray) -> Tree | None:
-        """Deepen each growing tree by one level. Returns the tree that this finishes, if any, in terms of bins."""
-        histograms = sums.reshape(-1, self._n_bins)
-        ends = np.cumsum([tree.n_leaves for tree in self._growing])
-        self._growing = list(map(self._deepened, self._growing, np.split(histograms, ends[:-1])))
-        self._levels = [level + 1 for level in self._levels]
-
-        finished = None
-        if self._levels[0] == self.params.max_depth:
-            finished, _ = self._growing.pop(0), self._levels.pop(0)
-            rules = {node: self._splits[rule] for node, rule in finished.rules.items()}
-            self.trees.append(Tree(rules, finished.values))
-        has_room = self.params.overlap_trees or not self._growing
-        if has_room and len(self.trees) + len(self._growing) < self.params.n_estimators:
-            self._growing.append(Tree({}, {}))
-            self._levels.append(0)
-        return finished
-
-    def _deepened(self, tree: Tree, histograms: np.ndarray) -> Tree:
-        """The tree with each leaf split where that lowers the loss most, and with fresh leaf values."""
-        totals = histograms[:, : self._first_feature_bins].sum(axis=1)
-        through = histograms.cumsum(axis=1)
-        right = through[:, self._high] - through[:, self._low] + histograms[:, self._low]
-        left = totals[:, None] - right
-        gains = self._score(left) + self._score(right) - self._score(totals)[:, None]
-        gains[np.minimum(left.imag, right.imag) < self.params.min_child_weight] = 0
-
-        rules, sums = dict(tree.rules), {}
-        for place, (leaf, gain) in enumerate(zip(tree.leaves(), gains.max(axis=1, initial=0))):
+        """What the next pass must find: the best split of every leaf, within each group of features."""
+        layout, tree = self._binning.layout(), self._growing
+        choose = partial(best_splits, layout, self._params)
+        return Summary(partial(leaf_histograms, tree, layout), choose, tree.n_leaves * layout.n_bins)
+
+    def advance(self, splits_by_group: Sequence[list[tuple]]) -> Tree | None:
+        """Split each leaf where that lowers the loss most. Returns the tree, in terms of bins, if that finishes it."""
+        leaves, best = self._growing.leaves(), {}
+        for place, *split in chain.from_iterable(splits_by_group):
+            best[leaves[place]] = max(best.get(leaves[place], split), split, key=lambda candidate: candidate[0])
+
+        rules, values = dict(self._growing.rules), {1: 0.0} | self._growing.values
+        for leaf, (gain, bin_range, left, right) in best.items():
             if gain > MIN_GAIN:
-                best = gains[place].argmax()
-                rules[leaf] = self._ranges[best]
-                sums[2 * leaf], sums[2 * leaf + 1] = left[place, best], right[place, best]
-            else:
-                sums[leaf] = totals[place]
-        return Tree(rules, dict(zip(sums, leaf_values(np.array([*sums.values()]), self.params).tolist())))
-
-    def _score(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (sums.imag + self.params.l2_penalty)
+                rules[leaf] = bin_range
+            sums = {2 * leaf: left, 2 * leaf + 1: right} if leaf in rules else {leaf: left + right}
+            values |= {node: float(leaf_values(total, self._params)) for node, total in sums.items()}
+        grown = Tree(rules, {node: value for node, value in values.items() if node not in rules})
+
+        if grown.n_leaves > len(leaves) and self._depth + 1 < self._params.max_depth:
+            self._growing, self._depth = grown, self._depth + 1
+            return None
+        named = {node: self._binning.rule(bin_range, self._statistics) for node, bin_range in rules.items()}
+        self.trees.append(Tree(named, grown.values))
+        self._growing, self._depth = Tree({}, {}), 0
+        return grown

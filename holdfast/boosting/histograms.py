@@ -1,20 +1,24 @@
-"""What a task computes on one block in a training pass."""
+"""Gradient histograms of a tree's leaves, and the best split that each allows.
+
+Gains are the regularised second-order ones of Chen and Guestrin (2016). Histograms hold only the bins that occur, so
+neither a deep tree nor a large vocabulary makes them larger than the data.
+"""
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from holdfast.boosting.binning import branching
-from holdfast.boosting.blocks import Block
+from holdfast.boosting.binning import BinLayout, branching
+from holdfast.boosting.blocks import Block, Tally
+from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.trees import Tree, summed_predictions
 
 # Derivatives are rounded to multiples of this. Their sums are then exact whatever their order (up to billions
 # of rows), and the trees do not depend on how the rows were partitioned.
 RESOLUTION = 2.0**-20
 
-# Small trees share one table with a row for each combination of their leaves, up to this many rows.
-MAX_LEAF_COMBINATIONS = 64
+# Up to this many (leaf, bin) slots are summed in a table; more are summed by sorting.
+TABLE_SLOTS = 2**20
 
 
 def predict_cells(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
@@ -22,27 +26,59 @@ def predict_cells(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
     return summed_predictions(trees, branching(codes), codes.shape[1])
 
 
-def leaf_histograms(trees: Sequence[Tree], n_bins: int, block: Block) -> np.ndarray:
-    """The block's derivatives summed by bin, for each leaf of each tree in turn, as one flat array."""
+def leaf_histograms(tree: Tree, layout: BinLayout, block: Block) -> Iterator[Tally]:
+    """For each group of features, the block's derivatives summed by ``leaf * n_bins + bin``."""
     derivatives = (np.rint(block.derivatives().view(float) / RESOLUTION) * RESOLUTION).view(complex)
-    goes_right, histograms = branching(block.codes), []
-    for group in _sharing_a_table(trees):
-        shape = [tree.n_leaves for tree in group]
-        combination = np.ravel_multi_index([tree.route(goes_right, len(derivatives)) for tree in group], shape)
-        row_starts, table = combination * n_bins, np.zeros(math.prod(shape) * n_bins, complex)
-        for feature_codes in block.codes:
-            np.add.at(table, row_starts + feature_codes, derivatives)
-        for place in range(len(group)):
-            others = tuple(axis for axis in range(len(group)) if axis != place)
-            histograms.append(table.reshape(*shape, n_bins).sum(axis=others).ravel())
-    return np.concatenate(histograms)
-
-
-def _sharing_a_table(trees: Sequence[Tree]) -> Iterator[list[Tree]]:
-    group = []
-    for tree in trees:
-        if group and math.prod(member.n_leaves for member in (*group, tree)) > MAX_LEAF_COMBINATIONS:
-            yield group
-            group = []
-        group.append(tree)
-    yield group
+    leaf_starts = tree.route(branching(block.codes), len(derivatives)).astype(np.int64) * layout.n_bins
+    for features in layout.groups():
+        slots = leaf_starts + block.codes[features]
+        if tree.n_leaves * layout.n_bins > TABLE_SLOTS:
+            yield Tally.of(slots.ravel(), np.tile(derivatives, len(slots)))
+        else:
+            table = np.zeros(tree.n_leaves * layout.n_bins, complex)
+            for feature_slots in slots:
+                np.add.at(table, feature_slots, derivatives)
+            yield Tally(np.flatnonzero(table), table[table != 0])
+
+
+def best_splits(layout: BinLayout, params: BoostingParams, histograms: Tally) -> list[tuple]:
+    """Per leaf: its index, the gain and bin range of its best split, and the derivatives left and right of that.
+
+    A leaf that cannot be split has the gain 0. Of equally good splits the first is taken.
+    """
+    slots, sums = (column[histograms.sums != 0] for column in histograms)
+    if not len(slots):
+        return []
+    leaves, bins = np.divmod(slots, layout.n_bins)
+    features = np.searchsorted(layout.starts, bins, "right") - 1
+    last_bins, is_number = np.array(layout.starts)[features + 1] - 1, features < layout.n_numbers
+
+    firsts, run = _runs(leaves * layout.n_bins + last_bins)
+    total = np.add.reduceat(sums, firsts)[run]
+    missing = np.add.reduceat(sums * (bins == last_bins), firsts)[run] * (bins < last_bins)
+    through = sums.cumsum()
+    through -= (through - sums)[firsts][run]
+
+    # A number is cut after its bin, with missing values sent right or else left. A category's bin goes right alone.
+    left = np.where(is_number, [through, through + missing], total - sums).T
+    right = total[:, None] - left
+    gains = _score(left, params) + _score(right, params) - _score(total, params)[:, None]
+    gains[(np.minimum(left.imag, right.imag) < params.min_child_weight) | (bins == last_bins)[:, None]] = 0
+
+    splits, leaf_firsts = [], _runs(leaves)[0].tolist()
+    for first, end in zip(leaf_firsts, [*leaf_firsts[1:], len(slots)]):
+        best, side = divmod(2 * first + int(gains[first:end].argmax()), 2)
+        low, high = (bins[best] + 1, last_bins[best] - side) if is_number[best] else (bins[best], bins[best])
+        bin_range = int(features[best]), int(low), int(high)
+        splits.append((int(leaves[best]), gains[best, side], bin_range, left[best, side], right[best, side]))
+    return splits
+
+
+def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and the run of each value."""
+    begins = np.diff(ascending, prepend=-1) != 0
+    return np.flatnonzero(begins), begins.cumsum() - 1
+
+
+def _score(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
+    return sums.real**2 / (sums.imag + params.l2_penalty)

@@ -33,11 +33,11 @@ def _aucs_by_shuffled_column(
 ) -> dict[str | None, float | None]:
     """The AUC with each tested column shuffled, and under ``None`` with none, all from one pass over the rows."""
     shuffled = [None, *sorted(model.tested_features().intersection(columns))]
-    trees, statistics = model.for_tasks()
+    trees, encoding = model.for_tasks()
 
     @F.arrow_udf("array<double>")
     def shuffled_probabilities(own_values: pa.Array, donated_values: pa.Array) -> pa.Array:
-        own, donor = Features(own_values, statistics), Features(donated_values, statistics)
+        own, donor = Features(own_values, encoding), Features(donated_values, encoding)
         return as_lists([sigmoid(summed_predictions(trees, _mixed(own, donor, name), own.n_rows)) for name in shuffled])
 
     each = F.posexplode(shuffled_probabilities("own", "donor")).alias("variant", "probability")

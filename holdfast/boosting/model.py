@@ -10,15 +10,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.boosting.trees import Rule, Statistics, Tree
+from holdfast.boosting.trees import Encoding, Rule, Tree
 from holdfast.errors import DataError
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.sources import files
 from holdfast.sources.schemas import TREE_NODES
-from holdfast.sources.tables import collect_at_most, local_frame
-
-# Every scoring task holds its models in memory.
-MAX_NODES = 1_000_000
+from holdfast.sources.tables import local_frame
 
 
 @dataclass(frozen=True)
@@ -41,9 +38,9 @@ class BoostedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
-        if not files.exists(spark, f"{folder}/metadata.json"):
+        if not is_saved(spark, folder):
             raise DataError(f"No finished model is saved at {folder}")
-        nodes = collect_at_most(read_nodes(spark, folder), MAX_NODES, "nodes in the model")
+        nodes = read_nodes(spark, folder).collect()
         return cls.from_nodes(nodes, Preprocessor.load(spark, f"{folder}/preprocessing.json"))
 
     def save(self, spark: SparkSession, folder: str, metadata: dict[str, Any] | None = None) -> None:
@@ -69,14 +66,18 @@ class BoostedModel:
     def input_struct(self) -> Column:
         return F.struct(*self.preprocessor.inputs())
 
-    def for_tasks(self) -> tuple[list[Tree], Statistics]:
+    def for_tasks(self) -> tuple[list[Tree], Encoding]:
         """What a task needs of the model; it refers to nothing outside this package."""
-        return list(self.trees.values()), self.preprocessor.scaler.statistics
+        return list(self.trees.values()), Encoding(self.preprocessor.scaler.statistics, self.preprocessor.vocabulary)
 
     def tested_features(self) -> set[str]:
         return {rule.feature for tree in self.trees.values() for rule in tree.rules.values()}
 
 
+def is_saved(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/metadata.json")
+
+
 def read_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TREE_NODES).parquet(f"{folder}/nodes")
 
@@ -84,6 +85,6 @@ def read_nodes(spark: SparkSession, folder: str) -> DataFrame:
 def models_from_table(model_nodes: DataFrame, preprocessor: Preprocessor) -> dict[int, BoostedModel]:
     """The models of a node table that has a ``model_id`` column, by ascending id."""
     nodes = defaultdict(list)
-    for node in collect_at_most(model_nodes, MAX_NODES, "model nodes"):
+    for node in model_nodes.collect():
         nodes[node.model_id].append(node)
     return {model_id: BoostedModel.from_nodes(nodes[model_id], preprocessor) for model_id in sorted(nodes)}

@@ -6,8 +6,8 @@ from holdfast.errors import SettingsError
 
 OBJECTIVE = "binary:logistic"
 
-# A pass returns a histogram for every leaf, so its result doubles with each level.
-MAX_DEPTH = 10
+# Node n has the children 2n and 2n + 1, and node tables hold these numbers as 32-bit integers.
+MAX_DEPTH = 30
 
 
 @dataclass(frozen=True)
@@ -19,8 +19,6 @@ class BoostingParams:
     # The least sum of hessians on either side of a split.
     min_child_weight: float = 1.0
     max_bins: int = 64
-    # Without overlap each tree waits for the one before it, at max_depth times the passes.
-    overlap_trees: bool = True
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= MAX_DEPTH:

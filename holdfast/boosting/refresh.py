@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.boosting.blocks import CODE, Block, TrainingBlocks
+from holdfast.boosting.blocks import Block, Summary, Tally, TrainingBlocks
 from holdfast.boosting.growth import leaf_values
 from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.trees import MODEL_NO, Features, Tree
 from holdfast.columns import LABEL
-from holdfast.errors import TooLargeError
 
 
 def refresh_leaves(
@@ -26,21 +26,20 @@ def refresh_leaves(
     The rules are fixed, so the rows walk the trees once and are then known by their leaves alone. Each tree's
     values depend on those of the trees before it, which takes one pass per tree.
     """
-    trees, statistics = model.for_tasks()
-    if any(len(tree.rules) > np.iinfo(CODE).max for tree in trees):
-        raise TooLargeError(f"A tree has more than {np.iinfo(CODE).max:,} rules")
+    trees, encoding = model.for_tasks()
 
     def leaves_reached(_: int, batch: pa.RecordBatch) -> list[np.ndarray]:
-        features = Features(batch, statistics)
+        features = Features(batch, encoding)
         return [tree.route(features.goes_right, features.n_rows) for tree in trees]
 
     refreshed, n_rows = {}, {}
     inputs = rows.select(F.lit(0).alias(MODEL_NO), LABEL, *model.preprocessor.inputs())
-    with TrainingBlocks(inputs, leaves_reached, _summed_values) as blocks:
+    with TrainingBlocks(inputs, leaves_reached, max(tree.n_leaves for tree in trees), _summed_values) as blocks:
         for place, (tree_no, tree) in enumerate(model.trees.items()):
             leaves = tree.leaves()
-            sums = blocks.summarise({0: partial(_leaf_sums, place, len(leaves))})
-            derivatives, counts = sums.get(0, np.zeros(2 * len(leaves))).reshape(2, -1)
+            summary = Summary(partial(_leaf_sums, place, len(leaves)), attrgetter("sums"), 2 * len(leaves))
+            (sums,) = blocks.summarise({0: summary}).get(0, [np.zeros(summary.n_slots)])
+            derivatives, counts = sums.reshape(2, -1)
             # A walk that ends at an absent node adds nothing, before and after the refresh.
             has_value = np.isin(leaves, list(tree.values)) & (counts.real > 0)
             values = np.where(has_value, leaf_values(derivatives, params), 0.0)
@@ -52,11 +51,11 @@ def refresh_leaves(
     return replace(model, trees=refreshed), n_rows
 
 
-def _leaf_sums(place: int, n_leaves: int, block: Block) -> np.ndarray:
+def _leaf_sums(place: int, n_leaves: int, block: Block) -> list[Tally]:
     """Per leaf of one tree: the summed derivatives, then the number of rows."""
     sums = np.zeros(n_leaves, complex)
     np.add.at(sums, block.codes[place], block.derivatives())
-    return np.concatenate([sums, np.bincount(block.codes[place], block.n_rows, n_leaves)])
+    return [Tally(np.arange(2 * n_leaves), np.append(sums, np.bincount(block.codes[place], block.n_rows, n_leaves)))]
 
 
 def _summed_values(trees: Sequence[tuple[int, np.ndarray]], codes: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Applying models to rows with clean features. Scoring is a projection: it needs no shuffle and works on streams."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
-from holdfast.boosting.trees import MODEL_NO, Features, Statistics, Tree, as_lists, rows_by_model, sigmoid
+from holdfast.boosting.trees import MODEL_NO, Encoding, Features, Tree, as_lists, rows_by_model, sigmoid
 from holdfast.columns import LABEL
 from holdfast.functions.scores import DECISION_CUTOFF, prediction
 
@@ -17,11 +17,11 @@ _LOSS_SUMS = "model_id bigint, part string, tree_no int, n_rows bigint, loss dou
 
 def probability(model: BoostedModel) -> Column:
     """The model's probability of label 1."""
-    trees, statistics = model.for_tasks()
+    trees, encoding = model.for_tasks()
 
     @F.arrow_udf("double")
     def churn_probability(features: pa.Array) -> pa.Array:
-        return pa.array(Features(features, statistics).probabilities(trees))
+        return pa.array(Features(features, encoding).probabilities(trees))
 
     return churn_probability(model.input_struct())
 
@@ -39,17 +39,20 @@ def score_with_own_model(rows: DataFrame, models: Sequence[BoostedModel]) -> Dat
     def own_probability(model_numbers: pa.Array, features: pa.Array) -> pa.Array:
         probabilities = np.empty(len(features))
         for model_no, positions in rows_by_model(model_numbers):
-            trees, statistics = shipped[model_no]
-            probabilities[positions] = Features(features.take(positions), statistics).probabilities(trees)
+            trees, encoding = shipped[model_no]
+            probabilities[positions] = Features(features.take(positions), encoding).probabilities(trees)
         return pa.array(probabilities)
 
-    return rows.withColumn("probability", own_probability(MODEL_NO, models[0].input_struct()))
+    return rows.withColumn("probability", own_probability(MODEL_NO, F.struct(*_inputs(models))))
 
 
-def score_with_each(rows: DataFrame, models: Mapping[int, BoostedModel], *keep: str) -> DataFrame:
+def score_with_each(
+    rows: DataFrame, models: Mapping[int, BoostedModel], *keep: str, distinct: bool = False
+) -> DataFrame:
     """One row per input row and model: the ``keep`` columns, ``model_id`` and ``probability``.
 
-    The features cross to Python once, however many models there are.
+    The features cross to Python once, however many models there are. With ``distinct``, rows that agree in their
+    ``keep`` columns and scores count once; only those are shuffled.
     """
     if not models:
         nothing = F.lit(None).cast("bigint").alias("model_id"), F.lit(None).cast("double").alias("probability")
@@ -58,11 +61,15 @@ def score_with_each(rows: DataFrame, models: Mapping[int, BoostedModel], *keep:
 
     @F.arrow_udf("array<double>")
     def all_probabilities(features: pa.Array) -> pa.Array:
-        return as_lists([Features(features, statistics).probabilities(trees) for trees, statistics in shipped])
+        return as_lists([Features(features, encoding).probabilities(trees) for trees, encoding in shipped])
 
-    each = F.posexplode(all_probabilities(F.struct(*_inputs(models)))).alias(MODEL_NO, "probability")
+    scored = rows.select(*keep, all_probabilities(F.struct(*_inputs(models.values()))).alias("probabilities"))
+    if distinct:
+        scored = scored.distinct()
+    # An inner explode would make Spark derive a filter on the scores, and compute them twice.
+    each = F.posexplode_outer("probabilities").alias(MODEL_NO, "probability")
     model_id = F.lit(list(models))[F.col(MODEL_NO)].cast("bigint")
-    return rows.select(*keep, each).select(*keep, model_id.alias("model_id"), "probability")
+    return scored.select(*keep, each).select(*keep, model_id.alias("model_id"), "probability")
 
 
 def staged_losses(rows: DataFrame, models: Mapping[int, BoostedModel], part: Column | str = "all") -> DataFrame:
@@ -70,36 +77,40 @@ def staged_losses(rows: DataFrame, models: Mapping[int, BoostedModel], part: Col
 
     Tasks return sums per batch, so the rows are not multiplied by the trees.
     """
-    shipped = {model_id: (model.trees, model.preprocessor.scaler.statistics) for model_id, model in models.items()}
+    shipped = {model_id: (model.trees, model.for_tasks()[1]) for model_id, model in models.items()}
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = batch["part"].dictionary_encode()
             for number, name in enumerate(parts.dictionary.to_pylist()):
                 of_part = batch.filter(parts.indices.to_numpy() == number).drop_columns("part")
-                for model_id, (trees, statistics) in shipped.items():
+                for model_id, (trees, encoding) in shipped.items():
                     keys = {"model_id": np.full(len(trees), model_id), "part": [name] * len(trees)}
-                    yield pa.record_batch(keys | _loss_sums(of_part, trees, statistics))
+                    yield pa.record_batch(keys | _loss_sums(of_part, trees, encoding))
 
     n_rows = F.sum("n_rows")
     return (
-        rows.select(F.lit(part).alias("part"), LABEL, *_inputs(models))
+        rows.select(F.lit(part).alias("part"), LABEL, *_inputs(models.values()))
         .mapInArrow(partial_sums, _LOSS_SUMS)
         .groupBy("model_id", "tree_no", "part")
         .agg((F.sum("loss") / n_rows).alias("log_loss"), (F.sum("n_right") / n_rows).alias("accuracy"))
     )
 
 
-def _loss_sums(batch: pa.RecordBatch, trees: Mapping[int, Tree], statistics: Statistics) -> dict[str, Sequence]:
+def _loss_sums(batch: pa.RecordBatch, trees: Mapping[int, Tree], encoding: Encoding) -> dict[str, Sequence]:
     positive = batch[LABEL].to_numpy() == 1
     losses, n_right = [], []
-    for margins in Features(batch.drop_columns(LABEL), statistics).staged_margins(trees.values()):
+    for margins in Features(batch.drop_columns(LABEL), encoding).staged_margins(trees.values()):
         losses.append(np.logaddexp(0, np.where(positive, -margins, margins)).sum())
         n_right.append(np.count_nonzero((sigmoid(margins) > DECISION_CUTOFF) == positive))
     sizes = np.full(len(trees), len(batch))
     return {"tree_no": np.array(list(trees), np.int32), "n_rows": sizes, "loss": losses, "n_right": n_right}
 
 
-def _inputs(models: Mapping[int, BoostedModel]) -> list[Column]:
-    """Models that are applied together read the same columns."""
-    return next((model.preprocessor.inputs() for model in models.values()), [])
+def _inputs(models: Iterable[BoostedModel]) -> list[Column]:
+    """The columns that any of the models reads."""
+    columns = {}
+    for model in models:
+        if not columns.keys() >= set(model.preprocessor.columns):
+            columns |= zip(model.preprocessor.columns, model.preprocessor.inputs())
+    return list(columns.values())

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.boosting.binning import Binning, Thresholds, candidate_splits
+from holdfast.boosting.binning import Binning, Thresholds
 from holdfast.boosting.blocks import TrainingBlocks
 from holdfast.boosting.growth import Booster
 from holdfast.boosting.histograms import predict_cells
@@ -14,13 +14,13 @@ from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.trees import MODEL_NO
 from holdfast.columns import CUSTOMER_ROLES, LABEL, ColumnRoles
 from holdfast.concurrency import together
-from holdfast.errors import DataError, TooLargeError
+from holdfast.errors import DataError
 from holdfast.functions.names import col
 from holdfast.operators.ordering import quantile_edges
 from holdfast.operators.preprocessing import Preprocessor
 
-# Bounds the histograms that one pass returns. Callers with more models train them in waves.
-MAX_MODELS = 32
+# So many models share their passes. More are trained wave after wave, which bounds the cached data.
+MODELS_PER_WAVE = 32
 
 # A threshold lies this far above its quantile, so that rounding in the scaler cannot carry that value across it.
 _CLEARANCE = 1e-9
@@ -38,8 +38,14 @@ def fit_models(
     rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles = CUSTOMER_ROLES
 ) -> list[BoostedModel]:
     """Fit model i, with its own preprocessing, on the rows whose ``model_no`` is i."""
-    if len(params) > MAX_MODELS:
-        raise TooLargeError(f"At most {MAX_MODELS} models can be trained together")
+    models = []
+    for first in range(0, len(params), MODELS_PER_WAVE):
+        wave, number = params[first : first + MODELS_PER_WAVE], F.col(MODEL_NO) - first
+        models += _fit_wave(rows.where(number.between(0, len(wave) - 1)).withColumn(MODEL_NO, number), wave, roles)
+    return models
+
+
+def _fit_wave(rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles) -> list[BoostedModel]:
     preprocessors, thresholds = together(
         rows.sparkSession,
         lambda: Preprocessor.fit_each(rows, roles, MODEL_NO, len(params)),
@@ -67,17 +73,18 @@ def _boost(
     inputs = rows.select(F.col(MODEL_NO).cast("int"), F.col(LABEL).cast("int"), *preprocessors[0].inputs())
     binnings = list(map(Binning, thresholds, map(_nameable_values, preprocessors)))
     boosters = [
-        Booster(setting, binning, candidate_splits(binning, preprocessor.scaler.statistics))
+        Booster(setting, binning, preprocessor.scaler.statistics)
         for setting, binning, preprocessor in zip(params, binnings, preprocessors, strict=True)
     ]
 
-    with TrainingBlocks(inputs, lambda model_no, batch: binnings[model_no].codes(batch), predict_cells) as blocks:
+    n_bins = max(binning.layout().n_bins for binning in binnings)
+    with TrainingBlocks(inputs, lambda number, batch: binnings[number].codes(batch), n_bins, predict_cells) as blocks:
         while active := {model_no: booster for model_no, booster in enumerate(boosters) if not booster.is_done}:
-            sums = blocks.summarise({model_no: booster.summary() for model_no, booster in active.items()})
+            splits = blocks.summarise({model_no: booster.summary() for model_no, booster in active.items()})
             for model_no, booster in active.items():
-                if model_no not in sums:
+                if model_no not in splits:
                     raise DataError("There are no labelled rows to learn from")
-                if finished := booster.advance(sums[model_no]):
+                if finished := booster.advance(splits[model_no]):
                     blocks.add_tree(model_no, finished)
             if progress:
                 progress(min(len(booster.trees) for booster in active.values()))
@@ -99,8 +106,7 @@ def _fit_thresholds(rows: DataFrame, features: Sequence[str], params: Sequence[B
 
 
 def _nameable_values(preprocessor: Preprocessor) -> dict[str, list[str]]:
-    """The values that have an indicator. A rule cannot name null, so null stays among the other values."""
     return {
-        feature: [value for value in values[1:] if value is not None]
+        feature: [value for value in values if value is not None]
         for feature, values in preprocessor.vocabulary.items()
     }

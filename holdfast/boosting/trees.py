@@ -15,6 +15,13 @@ Branching = Callable[[Hashable], np.ndarray]
 Statistics = Mapping[str, tuple[float | None, float]]
 
 
+class Encoding(NamedTuple):
+    """How a model reads its columns. An unknown category value counts as the first, as in a one-hot vector."""
+
+    statistics: Statistics
+    vocabulary: Mapping[str, Sequence[str | None]]
+
+
 class Rule(NamedTuple):
     """Go left if x < threshold. x is a standardised number, or 1 where the column equals ``category``, else 0."""
 
@@ -58,7 +65,8 @@ class Tree(NamedTuple):
 class Features:
     """A batch of clean feature values. Each distinct rule is evaluated on it only once."""
 
-    def __init__(self, values: pa.RecordBatch | pa.StructArray, statistics: Statistics):
+    def __init__(self, values: pa.RecordBatch | pa.StructArray, encoding: Encoding):
+        statistics, self._vocabulary = encoding
         batch = pa.RecordBatch.from_struct_array(values) if isinstance(values, pa.StructArray) else values
         self.n_rows = batch.num_rows
         self._texts = {name: batch[name] for name in batch.column_names if name not in statistics}
@@ -90,8 +98,11 @@ class Features:
             return self._numbers[rule.feature]
         if rule.feature not in self._texts:
             return np.full(self.n_rows, np.nan)
-        column = self._texts[rule.feature]
-        equal = pc.equal(column, pa.scalar(rule.category, column.type)).fill_null(False)
+        column, known = self._texts[rule.feature], self._vocabulary.get(rule.feature)
+        if known and rule.category == known[0]:
+            equal = pc.invert(pc.is_in(column, pa.array(known[1:], column.type)))
+        else:
+            equal = pc.equal(column, pa.scalar(rule.category, column.type)).fill_null(False)
         return equal.to_numpy(zero_copy_only=False).astype(float)
 
 

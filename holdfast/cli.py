@@ -14,12 +14,14 @@ from holdfast.errors import JobError, SettingsError
 from holdfast.operators.runs import run_states
 from holdfast.plans.alert_retraining import retrain_on_alert
 from holdfast.plans.daily_retraining import run_daily_job
+from holdfast.plans.encoding import run_encoding_job
 from holdfast.plans.evaluation import run_evaluation_job
 from holdfast.plans.ingestion import run_delivery_load, run_request_load
 from holdfast.plans.monitoring import run_backfill_job, run_monitor_job
 from holdfast.plans.preparation import run_preparation_job
 from holdfast.plans.registration import Registry
-from holdfast.plans.scoring import run_scoring_job
+from holdfast.plans.scoring import run_explanation_job, run_scoring_job
+from holdfast.plans.serving import run_serving_job
 from holdfast.plans.tracking import logged_events, logged_runs
 from holdfast.plans.training import run_training_job
 from holdfast.plans.workspace import Workspace
@@ -65,6 +67,7 @@ def build_parser() -> ArgumentParser:
 
     add("load-exports", run_delivery_load, "load delivered CSV files into the record table")
     add("load-requests", run_request_load, "unpack raw scoring calls into the instance table")
+    add("encode-exports", run_encoding_job, "infer the delivered files' category columns and encode every record")
     add("prepare", run_preparation_job, "split and encode the training export")
     add("train", run_training_job, "prepare, train, evaluate, and register the model if it passes the gate")
     evaluate = add("evaluate", run_evaluation_job, "judge a registered model on the scoring export's labelled rows")
@@ -72,6 +75,9 @@ def build_parser() -> ArgumentParser:
     deploy = add("deploy", _deploy, "give each empty endpoint the latest version of its model")
     deploy.add_argument("--replace", metavar="ENDPOINT", help="also replace the model that this endpoint serves")
     add("score", run_scoring_job, "score the scoring export with the endpoint's model and log the payloads")
+    add("answer-requests", run_serving_job, "score the vectors of raw scoring calls with their endpoints' models")
+    explain = add("explain", run_explanation_job, "show what each column adds to each scoring export row's risk")
+    explain.add_argument("--model-id", type=int, required=True)
     monitor = add("monitor", run_monitor_job, "compare each hour of traffic with the one before, and raise alerts")
     monitor.add_argument("--endpoint", dest="endpoint_name", help="watch this endpoint only")
     add("backfill", run_backfill_job, "correct stored drift results for late traffic")

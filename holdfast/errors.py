@@ -13,9 +13,5 @@ class DataError(JobError):
     """The input cannot support the job: a column is absent, a class is too small, a name is unknown."""
 
 
-class TooLargeError(JobError):
-    """Something that every task must hold in memory, such as a model, exceeds its size bound."""
-
-
 class RunStopped(JobError):
     """A run was asked to stop before it had finished."""

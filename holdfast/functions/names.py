@@ -1,6 +1,7 @@
 """Referring to columns whose names come from a file's header or from its values."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +16,8 @@ def col(name: ColumnOrName) -> Column:
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
+
+
+def literal_array(values: Sequence, element_type: str) -> Column:
+    """A constant array. Unlike ``F.lit``, it takes one call to build, however many values it has."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

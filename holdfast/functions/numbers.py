@@ -29,6 +29,11 @@ def decimal_value(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
+def whole_number(text: ColumnOrName) -> Column:
+    """The value of an integer such as ``-2``, or ``2.0`` as tools write it in a column with gaps; else null."""
+    return F.regexp_extract(col(text), r"^\s*+([+-]?\d++)(?:\.0*+)?\s*+\z", 1).try_cast("bigint")
+
+
 def or_default(setting: ColumnOrName, default: float) -> Column:
     """A numeric setting, or the default where it is null or NaN."""
     return F.coalesce(F.nanvl(setting, F.lit(None)), F.lit(float(default)))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from holdfast.columns import CUSTOMER_ROLES, ColumnRoles
 from holdfast.functions.csv_text import csv_fields, unless_missing
 from holdfast.functions.names import col
-from holdfast.functions.numbers import decimal_value
+from holdfast.functions.numbers import decimal_value, whole_number
 from holdfast.operators.joins import lookup
+from holdfast.sources.files import checkpointed
 
 LINE = ["file_id", "line_no"]
 
@@ -24,7 +25,8 @@ def parse_lines(lines: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFr
     The other statuses are ``bad_header``, ``malformed`` and ``bad_number``. ``categories`` holds the fields without
     a named role and ``category_names`` their names.
     """
-    placed = lookup(lines.where(_is_data_line()).distinct(), _layouts(lines, roles), "file_id", spread_by="line_no")
+    layouts = checkpointed(_layouts(lines, roles))
+    placed = lookup(lines.where(_is_data_line()).distinct(), layouts, "file_id", spread_by="line_no", hot_in=lines)
     fields = F.col("fields")
     texts = {name: F.get(fields, F.col("named_at")[place]) for place, name in enumerate(roles.named)}
     values = {name: decimal_value(text) if name in roles.numeric else text for name, text in texts.items()}
@@ -45,15 +47,37 @@ def parse_lines(lines: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFr
     )
 
 
+def category_field(name: str) -> Column:
+    """A parsed record's text in the category column of this name; null if its file lacks the column."""
+    return F.get("categories", _index_of(name, "category_names"))
+
+
 def with_category_columns(records: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
-    """Parsed records with one column per category, matched by name; null where a file lacks the column."""
-    columns = {
-        name: F.get("categories", _index_of(name, "category_names")).try_cast(roles.declared_type(name))
-        for name in roles.categories
-    }
+    """Parsed records with one column per category.
+
+    In an integer category, ``2.0`` is the value ``2``. Other text, such as ``3+``, stays a value of its own.
+    """
+    columns = {name: category_field(name) for name in roles.categories}
+    for name in columns.keys() & roles.integer_categories:
+        columns[name] = F.coalesce(whole_number(columns[name]).cast("string"), columns[name])
     return records.withColumns(columns).drop("categories", "category_names")
 
 
+def category_types(records: DataFrame) -> DataFrame:
+    """The parsed records' category columns in order of first appearance, and whether all their values are decimals."""
+    fields = records.select("*", F.posexplode("category_names").alias("at", "name"))
+    value = F.col("categories")[F.col("at")]
+    return (
+        fields.where(F.array_position("category_names", F.col("name")) == F.col("at") + 1)
+        .groupBy("file_id", "at", "name")
+        .agg(F.bool_and(value.isNull() | decimal_value(value).isNotNull()).alias("is_decimal"))
+        .groupBy(F.col("name").alias("column_name"))
+        .agg(F.min(F.struct("file_id", "at")).alias("first_seen"), F.bool_and("is_decimal").alias("is_decimal"))
+        .orderBy("first_seen")
+        .drop("first_seen")
+    )
+
+
 def check_files(lines: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
     """Per file: its data lines, the named columns it lacks, its categories, and what it is therefore fit for."""
     n_lines = F.count_distinct(F.when(_is_data_line(), F.col("line_no")))

@@ -38,11 +38,11 @@ CHI_SQUARE_LIMITS = (10.828, 13.816, 16.266, 18.467, 20.515, 22.458, 24.322, 26.
 
 
 def prediction_bins(
-    traffic: DataFrame, interval_hours: int = 1, bin_widths: Mapping[str, float] = BIN_WIDTHS
+    traffic: DataFrame, interval_hours: int = 1, bin_widths: Mapping[str, float] = BIN_WIDTHS, *keep: str
 ) -> DataFrame:
     """Each row's id, endpoint and hour, and the bin of each monitored feature (null if missing). Copies stay."""
     hour = utc_hour("served_at", interval_hours).alias("hour_start")
-    return traffic.select("prediction_id", "endpoint_id", hour, *_bins(bin_widths))
+    return traffic.select("prediction_id", "endpoint_id", hour, *_bins(bin_widths), *keep)
 
 
 def by_feature(bins: DataFrame, features: Iterable[str] = BIN_WIDTHS) -> DataFrame:
@@ -130,13 +130,21 @@ def with_alert(distances: DataFrame, threshold: Column | float = DRIFT_THRESHOLD
 
 
 def with_endpoint_alerts(
-    distances: DataFrame, endpoints: DataFrame, default_threshold: float, default_recipient: str | None
+    distances: DataFrame,
+    endpoints: DataFrame,
+    feature_thresholds: Mapping[str, float],
+    default_threshold: float,
+    default_recipient: str | None,
 ) -> DataFrame:
-    """Add each endpoint's ``threshold`` and ``recipient``, or the defaults, and the ``alert`` that follows."""
+    """Add the ``threshold``, the ``recipient`` and the ``alert`` that follows.
+
+    A feature's own threshold comes first; then the endpoint's settings, and then the defaults.
+    """
     monitors = endpoints.select("endpoint_id", "drift_threshold", "alert_email")
+    own = [F.when(F.col("feature") == feature, float(threshold)) for feature, threshold in feature_thresholds.items()]
     configured = lookup(distances, monitors, "endpoint_id", spread_by="hour_start").select(
         *distances.columns,
-        or_default("drift_threshold", default_threshold).alias("threshold"),
+        F.coalesce(*own, or_default("drift_threshold", default_threshold)).alias("threshold"),
         F.coalesce("alert_email", F.lit(default_recipient)).alias("recipient"),
     )
     return with_alert(configured, F.col("threshold"))
@@ -160,20 +168,18 @@ def episodes(distances: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFr
     )
 
 
-def hours_changed_by_late_values(on_time: DataFrame, late: DataFrame) -> DataFrame:
-    """The hours whose distance late values can change: those that received any, and the hour after each.
+def with_late_values(on_time: DataFrame, late: DataFrame) -> DataFrame:
+    """All hours against the one before, with ``n_late`` late values added to the stored counts.
 
-    ``on_time`` has the key, ``on_time_counts`` and ``on_time_distance``; ``late`` has the late values' histograms.
-    The result adds ``n_late`` and the ``distance`` over all values.
+    ``on_time`` has the key and ``on_time_counts``; ``late`` has the late values' histograms. An hour is ``corrected``
+    if late values can change its distance: if it received any, or the hour before it did.
     """
     whole = on_time.join(late, HOUR, "full").withColumns(
         {"counts": added("on_time_counts", "counts"), "n_late": F.zeroifnull("n_values")}
     )
-    return (
-        against_previous_hour(whole.withColumn("previous_late", _previous("n_late")))
-        .where((F.col("n_late") > 0) | (F.col("previous_late") > 0))
-        .select(*on_time.columns, "n_late", "distance")
-    )
+    corrected = F.col("n_late") + F.zeroifnull(_previous("n_late")) > 0
+    n_values = sum(F.col("counts")[place] for place in range(N_BINS))
+    return against_previous_hour(whole.withColumns({"corrected": corrected, "n_values": n_values}))
 
 
 def _bins(bin_widths: Mapping[str, float]) -> list[Column]:

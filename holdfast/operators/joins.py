@@ -18,17 +18,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left", hot_in: DataFrame | None = None
+) -> DataFrame:
     """Join facts to a table with one row per key, without sending a hot key's facts to one task.
 
     The dimension is measured and broadcast if it is small. Otherwise both sides are shuffled, and the facts of
-    the hot keys are dealt out by the hash of ``spread_by`` to several copies of their dimension rows.
+    the hot keys are dealt out by the hash of ``spread_by`` to several copies of their dimension rows. If the facts
+    are costly to compute, ``hot_in`` names the rows that they come from, and hot keys are looked for there.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
     copies = max(2, shuffle_partitions(facts))
-    is_hot = F.xxhash64(key).isin(_frequent_hashes(facts, key, min(copies, MAX_HOT_KEYS)))
+    is_hot = F.xxhash64(key).isin(_frequent_hashes(facts if hot_in is None else hot_in, key, min(copies, MAX_HOT_KEYS)))
     salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), copies).cast("int")).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, copies - 1).otherwise(0))
     salted = facts.withColumn("_salt", salt)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, count
@@ -11,15 +12,11 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES, ColumnRoles
 from holdfast.concurrency import together
-from holdfast.functions.names import aliased, col
+from holdfast.functions.names import aliased, col, literal_array
 from holdfast.operators.scaling import Scaler
-from holdfast.operators.vocabulary import NULL_NAME, category_counts, category_texts, unseen_values
+from holdfast.operators.vocabulary import NULL_NAME, category_counts, category_number, category_texts, unseen_values
 from holdfast.sources import files
-from holdfast.sources.tables import collect_at_most, local_frame
-
-# Every encoded row has one value per indicator, so a dense encoding only makes sense for a small vocabulary.
-# ``holdfast.operators.vocabulary`` encodes larger ones sparsely.
-MAX_DENSE_VALUES = 10_000
+from holdfast.sources.tables import local_frame
 
 
 @dataclass(frozen=True)
@@ -37,14 +34,14 @@ class Preprocessor:
     @classmethod
     def fit_each(cls, rows: DataFrame, roles: ColumnRoles, group: str, n_groups: int) -> list[Preprocessor]:
         """One preprocessor for each of the groups numbered from 0, fitted in the same passes."""
-        counts = category_counts(rows, roles.categories, [group])
+        counts = category_counts(rows, roles.categories, [group]).withColumn("number", category_number(rows, roles))
         values, scalers = together(
             rows.sparkSession,
-            lambda: collect_at_most(counts, n_groups * MAX_DENSE_VALUES, "category values to encode densely"),
+            counts.collect,
             lambda: Scaler.fit_each(rows, roles.numeric, group, n_groups),
         )
         vocabularies = [{name: [] for name in roles.categories} for _ in range(n_groups)]
-        for row in sorted(values, key=lambda row: _value_order(row, roles)):
+        for row in sorted(values, key=_value_order):
             vocabularies[row[group]][row.column_name].append(row.category)
         return [cls(scaler, vocabulary) for scaler, vocabulary in zip(scalers, vocabularies)]
 
@@ -60,6 +57,10 @@ class Preprocessor:
         """For rows whose numbers are standardised already."""
         return Preprocessor(Scaler(dict.fromkeys(self.scaler.statistics, (0.0, 1.0))), self.vocabulary)
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.scaler.statistics, *self.vocabulary]
+
     def inputs(self) -> list[Column]:
         """The columns that this preprocessor reads, with categories as text."""
         return [*map(col, self.scaler.statistics), *aliased(category_texts(self.vocabulary))]
@@ -80,31 +81,25 @@ class Preprocessor:
                 indicators[name] = (column, value)
         return indicators
 
-    def features(self) -> dict[str, Column]:
-        """Each feature by its name. A value that is not in the vocabulary gives zeros, like the first."""
-        texts = category_texts(self.vocabulary)
-        numbers = {name: self.scaler.scaled(name) for name in self.scaler.statistics}
-        return numbers | {
-            name: texts[column].eqNullSafe(value).cast("double") for name, (column, value) in self.indicators.items()
-        }
+    def feature_names(self) -> list[str]:
+        return [*self.scaler.statistics, *self.indicators]
+
+    def encode(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """One column per feature, then the ``keep`` columns. An unknown value gives zeros, like the first."""
+        places, features = self._places(), [f"_{number}" for number in range(len(self.scaler.statistics))]
+        narrow = rows.select(*map(self.scaler.scaled, self.scaler.statistics), *places.values(), *map(col, keep))
+        names = [f"_{number}" for number in range(len(narrow.columns))]
+        # As SQL text, thousands of indicators take one call to build instead of several each.
+        for name, column in zip(names[len(features) :], places):
+            features += [f"CAST({name} = {place} AS DOUBLE) AS _" for place in range(1, len(self.vocabulary[column]))]
+        encoded = narrow.toDF(*names).selectExpr(*features, *names[len(names) - len(keep) :])
+        return encoded.toDF(*self.feature_names(), *keep)
 
     def vector(self) -> Column:
         """The features as one array. It takes one expression per column, however many values the column has."""
         numbers = F.array(*map(self.scaler.scaled, self.scaler.statistics))
-        texts = category_texts(column for column, values in self.vocabulary.items() if len(values) > 1)
-        return F.concat(numbers, *(_one_hot(text, self.vocabulary[column][1:]) for column, text in texts.items()))
-
-    def compact(self, encoded: DataFrame) -> DataFrame:
-        """Fold each category's indicator columns back into one column; the numbers stay standardised.
-
-        Trees split on the same indicators either way, but one column per category is far cheaper to scan.
-        """
-        categories = []
-        for column, values in self.vocabulary.items():
-            indicators = [col(name) for name, (source, _) in self.indicators.items() if source == column]
-            active = F.array_position(F.array(*indicators), 1.0).cast("int") - 1
-            categories.append(F.get(F.lit(values[1:]), active).cast("string").alias(column))
-        return encoded.select(*(col(name) for name in encoded.columns if name not in self.indicators), *categories)
+        blocks = (_one_hot(place, len(self.vocabulary[column]) - 1) for column, place in self._places().items())
+        return F.concat(numbers, *blocks)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The category values of the rows that a strict encoder would refuse, with their row counts."""
@@ -112,17 +107,23 @@ class Preprocessor:
         known = local_frame(rows.sparkSession, values, "column_name string, category string")
         return unseen_values(category_counts(rows, list(self.vocabulary)), known)
 
+    def _places(self) -> dict[str, Column]:
+        """For each column that has indicators: which of them is 1, counted from 1, or else 0. Null can only be last."""
+        places = {}
+        for column, text in category_texts(self.vocabulary).items():
+            if values := self.vocabulary[column][1:]:
+                place_of_null = len(values) if values[-1] is None else 0
+                place = F.array_position(literal_array(values, "string"), text).cast("int")
+                places[column] = F.coalesce(place, F.lit(place_of_null))
+        return places
+
 
-def _one_hot(text: Column, values: list[str | None]) -> Column:
-    """One indicator per value, as a window onto a constant row of zeros with a single 1. Null can only come last."""
-    n_values, zero = len(values), F.lit(0.0)
-    place_of_null = n_values if values[-1] is None else 0
-    place = F.when(text.isNull(), place_of_null).otherwise(F.array_position(F.lit(values), text)).cast("int")
+def _one_hot(place: Column, n_values: int) -> Column:
+    """The indicators as a window onto a constant row of zeros with a single 1."""
+    zero = F.lit(0.0)
     pattern = F.concat(F.array_repeat(zero, n_values - 1), F.array(F.lit(1.0)), F.array_repeat(zero, n_values))
     return F.slice(pattern, n_values + 1 - place, n_values)
 
 
-def _value_order(row: Row, roles: ColumnRoles) -> tuple:
-    if row.category is None:
-        return (row.column_name, True)
-    return (row.column_name, False, int(row.category) if row.column_name in roles.integer_categories else row.category)
+def _value_order(row: Row) -> tuple:
+    return row.column_name, row.category is None, math.inf if row.number is None else row.number, row.category or ""

@@ -11,6 +11,8 @@ from holdfast.operators.batching import BATCH_SIZE, with_batch_no
 # The names of the leading elements of a vector; indicators follow them.
 SCALED_COLUMNS = ("tenure_scaled", "monthly_scaled", "total_scaled")
 
+INSTANCE = ["request_id", "instance_no"]
+
 
 def build_requests(rows: DataFrame, vector: Column) -> DataFrame:
     """The calls that send the rows to an endpoint in the order of ``row_id``, each with up to ``BATCH_SIZE`` vectors.
@@ -18,20 +20,20 @@ def build_requests(rows: DataFrame, vector: Column) -> DataFrame:
     Rows are sorted into batches while they are still narrow, and encoded afterwards.
     """
     members = F.collect_list(F.struct(ROW_ID, F.to_json(vector).alias("vector")))
-    vectors = F.array_join(F.sort_array(members)["vector"], ",")
+    joined = F.array_join(F.sort_array(members)["vector"], ",")
     return (
         with_batch_no(rows)
         .groupBy("batch_no")
         .agg(
             F.min(ROW_ID).alias("first_row_id"),
             F.count("*").alias("n_instances"),
-            F.format_string('{"instances":[%s]}', vectors).alias("body"),
+            F.format_string('{"instances":[%s]}', joined).alias("body"),
         )
     )
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with ``request_date``, ``n_instances``, ``status`` and, if that is ``ok``, its ``vectors``.
+    """Each row with ``request_date``, ``n_instances``, ``status`` and, if that is ``ok``, its ``vectors``.
 
     The status is the first fault that applies: bad_json, no_instances, too_many, bad_value, bad_width.
     """
@@ -51,8 +53,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        requests.distinct()
-        .withColumns({"request_date": utc_date("received_at"), "request": object_member("body", "instances")})
+        requests.withColumns({"request_date": utc_date("received_at"), "request": object_member("body", "instances")})
         .withColumn("matrix", number_matrix(member))
         .withColumn("n_instances", n_instances)
         .withColumn("status", status)
@@ -61,14 +62,24 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def vectors(parsed: DataFrame) -> DataFrame:
+    """One row per ``vector`` of the valid requests, with its ``instance_no`` from 1."""
+    # Exploding an expression keeps Spark from deriving a filter on it, which would parse each body again.
+    placed = parsed.select("*", F.posexplode(F.coalesce("vectors", F.array())).alias("instance_no", "vector"))
+    return placed.withColumn("instance_no", F.col("instance_no") + 1)
+
+
+def leading_elements(parsed: DataFrame) -> DataFrame:
+    """Each request once, without its body and its indicators, which thus stay out of the shuffle."""
+    leading = F.transform("vectors", lambda vector: F.slice(vector, 1, len(SCALED_COLUMNS))).alias("vectors")
+    return parsed.select("request_id", "endpoint_id", "received_at", "request_date", leading).distinct()
+
+
 def instances(parsed: DataFrame) -> DataFrame:
     """One row per vector of the valid requests, with its leading elements named."""
-    # Exploding an expression keeps Spark from deriving a filter on it, which would parse each body again.
-    vectors = parsed.select("*", F.posexplode(F.coalesce("vectors", F.array())).alias("place", "vector"))
     vector = F.col("vector")
-    return vectors.select(
-        "request_id",
-        (F.col("place") + 1).alias("instance_no"),
+    return vectors(parsed).select(
+        *INSTANCE,
         "endpoint_id",
         "received_at",
         *(vector[place].alias(name) for place, name in enumerate(SCALED_COLUMNS)),
@@ -78,7 +89,8 @@ def instances(parsed: DataFrame) -> DataFrame:
 
 
 def status_counts(parsed: DataFrame) -> DataFrame:
-    """Requests and instances per endpoint, date and status."""
-    return parsed.groupBy("endpoint_id", "request_date", "status").agg(
+    """Requests and instances per endpoint, date and status. A repeated request counts once."""
+    once = parsed.select("request_id", "endpoint_id", "request_date", "status", "n_instances").distinct()
+    return once.groupBy("endpoint_id", "request_date", "status").agg(
         F.count("*").alias("n_requests"), F.sum("n_instances").alias("n_instances")
     )

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from holdfast.columns import CUSTOMER_ROLES, ColumnRoles
-from holdfast.functions.names import aliased, col
+from holdfast.functions.names import aliased, col, literal_array
 from holdfast.operators.joins import join_null_safe, lookup
 from holdfast.operators.ordering import with_place
 from holdfast.sources.files import checkpointed
@@ -37,6 +38,12 @@ def category_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]
     return category_values(rows, columns, *keys).groupBy(*keys, *VALUE).agg(F.count("*").alias("n_rows"))
 
 
+def category_number(rows: DataFrame, roles: ColumnRoles) -> Column:
+    """What a value of these rows is ordered by, if its column is numeric or is declared to hold integers; else null."""
+    numeric = [name for name in roles.categories if isinstance(rows.schema[name].dataType, NumericType)]
+    return F.when(F.col("column_name").isin(*numeric, *roles.integer_categories), F.col("category").try_cast("double"))
+
+
 def with_place_in_column(values: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each value's ``place`` among all, and the ``first_place`` of its column. The order keeps columns together."""
     placed = with_place(values, order)
@@ -48,14 +55,14 @@ def with_place_in_column(values: DataFrame, order: Sequence[Column | str]) -> Da
 def fit_vocabulary(rows: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
     """Every category value with the name and place of its indicator in the feature vector.
 
-    Values ascend within a column (integers by value, text by code point, null last). The first is dropped: it is
+    Values ascend within a column (numbers by value, text by code point, null last). The first is dropped: it is
     what all zeros stand for. The indicators follow the numeric columns, in the order of the category columns.
     """
     name, category, place = F.col("column_name"), F.col("category"), F.col("place")
     counts = category_counts(rows, roles.categories).withColumns(
         {
-            "column_no": F.array_position(F.lit(list(roles.categories)), name),
-            "number": F.when(name.isin(*roles.integer_categories), category.cast("bigint")),
+            "column_no": F.array_position(literal_array(roles.categories, "string"), name),
+            "number": category_number(rows, roles),
         }
     )
     ascending = ["column_no", F.asc_nulls_last("number"), category.asc_nulls_last()]
@@ -66,7 +73,7 @@ def fit_vocabulary(rows: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> Data
         *VALUE,
         "n_rows",
         (~is_kept).alias("dropped"),
-        F.when(is_kept, _indicator_name(name, category)).alias("feature_name"),
+        F.when(is_kept, indicator_name(name, category)).alias("feature_name"),
         F.when(is_kept, feature_no.cast("int")).alias("feature_no"),
     )
 
@@ -86,8 +93,10 @@ def unseen_shares(rows: DataFrame, known: DataFrame, columns: Sequence[str], sou
 
 
 def encode_sparse(rows: DataFrame, vocabulary: DataFrame, key: str, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
-    """Per row, the names of the indicators that are 1, and the number of values that the vocabulary lacks."""
-    values = vocabulary.select(*VALUE, "dropped").take(MAX_INLINED_VALUES + 1)
+    """Per row: the indicators that are 1, as ``active_features`` by name and as ``active`` by number, and ``n_unseen``,
+    the number of values that the vocabulary lacks.
+    """
+    values = vocabulary.take(MAX_INLINED_VALUES + 1)
     if len(values) <= MAX_INLINED_VALUES:
         return _encode_by_projection(rows, values, key, roles.categories)
     return _encode_by_join(rows, vocabulary, key, roles.categories)
@@ -109,20 +118,28 @@ def layout_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _indicator_name(column_name: Column, category: Column) -> Column:
+def indicator_name(column_name: Column, category: Column) -> Column:
     return F.concat_ws("_", column_name, F.coalesce(category, F.lit(NULL_NAME)))
 
 
 def _encode_by_projection(rows: DataFrame, values: Sequence[Row], key: str, columns: Sequence[str]) -> DataFrame:
-    active, n_unseen = [], F.lit(0)
+    # No name is empty and no number is 0, so these stand for "none". Unlike array_compact, array_remove stays within
+    # generated code.
+    names, numbers, n_unseen = [F.lit("")], [F.lit(0)], F.lit(0)
     for name, text in category_texts(columns).items():
-        known = [row.category for row in values if row.column_name == name]
-        first = next((row.category for row in values if row.column_name == name and row.dropped), None)
-        is_known = F.when(text.isNull(), None in known).otherwise(text.isin([v for v in known if v is not None]))
-        active.append(F.when(is_known & ~text.eqNullSafe(first), _indicator_name(F.lit(name), text)).otherwise(""))
-        n_unseen += (~is_known).cast("int")
-    # No name is empty. Unlike array_compact, array_remove stays within generated code.
-    return rows.select(key, F.array_remove(F.array(*active), "").alias("active_features"), n_unseen.alias("n_unseen"))
+        known = [row for row in values if row.column_name == name]
+        place_of_null = next((place for place, row in enumerate(known, 1) if row.category is None), 0)
+        place = F.array_position(literal_array([row.category for row in known], "string"), text).cast("int")
+        place = F.coalesce(place, F.lit(place_of_null))
+        names.append(literal_array(["", *(row.feature_name or "" for row in known)], "string")[place])
+        numbers.append(literal_array([0, *(row.feature_no or 0 for row in known)], "int")[place])
+        n_unseen += (place == 0).cast("int")
+    return rows.select(
+        key,
+        F.array_remove(F.array(*names), "").alias("active_features"),
+        F.array_remove(F.array(*numbers), 0).alias("active"),
+        n_unseen.alias("n_unseen"),
+    )
 
 
 def _encode_by_join(rows: DataFrame, vocabulary: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -136,6 +153,7 @@ def _encode_by_join(rows: DataFrame, vocabulary: DataFrame, key: str, columns: S
         .groupBy(key)
         .agg(
             F.sort_array(active)["feature_name"].alias("active_features"),
+            F.sort_array(active)["feature_no"].alias("active"),
             F.count_if(F.isnull("dropped")).cast("int").alias("n_unseen"),
         )
     )

@@ -23,9 +23,7 @@ from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources.files import checkpointed
 from holdfast.sources.stores import write_table
-from holdfast.sources.tables import collect_at_most, empty_frame, local_frame
-
-MAX_MODEL_NAMES = 1000
+from holdfast.sources.tables import empty_frame, local_frame
 
 _REPLACEMENTS = "model_name string, auc double, approved boolean, model_id bigint, version_no int"
 _RESCORED = "prediction_id bigint, endpoint_id bigint, logged double, probability double"
@@ -42,7 +40,7 @@ def retrain_on_alert(spark: SparkSession, settings: Settings) -> DataFrame:
     settings.require("workspace", "training_export", "scoring_export")
     registry, workspace = Registry(spark, settings), Workspace(settings.workspace)
     alerted = checkpointed(_alerted_endpoints(spark, registry, settings))
-    names = collect_at_most(alerted.select("model_name").distinct(), MAX_MODEL_NAMES, "model names with alerts")
+    names = alerted.select("model_name").distinct().collect()
 
     model, replacements = _replace_models(spark, sorted(name for (name,) in names), settings) if names else (None, [])
     outcomes = alerted.join(local_frame(spark, replacements, _REPLACEMENTS), "model_name")

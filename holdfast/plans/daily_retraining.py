@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.boosting.training import MAX_MODELS
+from holdfast.boosting.training import MODELS_PER_WAVE
 from holdfast.boosting.trees import MODEL_NO
 from holdfast.columns import LABEL
 from holdfast.functions.scores import is_label, label_value
@@ -22,9 +22,7 @@ from holdfast.plans.registration import Candidate, Registry
 from holdfast.plans.tracking import Run, run_together
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
-from holdfast.sources.tables import collect_at_most, local_frame
-
-MAX_DATES = 100_000
+from holdfast.sources.tables import local_frame
 
 _RESULTS = "run_date date, n_rows bigint, test_rows bigint, auc double, status string, version_no int"
 
@@ -36,7 +34,7 @@ def run_daily_job(spark: SparkSession, settings: Settings, run_date: date | None
     records = ingest_lines(lines, Workspace(settings.workspace), settings.columns).accepted
     if run_date:
         return retrain_for_dates(records, [run_date], settings)
-    delivery_dates = collect_at_most(lines.select(utc_date("delivered_at")).distinct(), MAX_DATES, "delivery dates")
+    delivery_dates = lines.select(utc_date("delivered_at")).distinct().collect()
     return retrain_for_dates(records, [day for (day,) in delivery_dates], settings)
 
 
@@ -49,12 +47,12 @@ def retrain_for_dates(records: DataFrame, run_dates: Sequence[date], settings: S
     labelled = with_category_columns(records.where(is_label(roles.target)), roles)
     rows = clean_features(labelled, *LINE, "delivered_date", label_value(roles.target).alias(LABEL), roles=roles)
     sizes = _delivered_by(rows, sorted(run_dates))
-    results = [row for wave in batched(sizes.items(), MAX_MODELS) for row in _retrain(rows, dict(wave), settings)]
+    results = [row for wave in batched(sizes.items(), MODELS_PER_WAVE) for row in _retrain(rows, dict(wave), settings)]
     return local_frame(records.sparkSession, results, _RESULTS)
 
 
 def _delivered_by(rows: DataFrame, days: Sequence[date]) -> dict[date, LabelCounts]:
-    per_date = collect_at_most(rows.groupBy("delivered_date").agg(*label_sizes()), MAX_DATES, "delivery dates")
+    per_date = rows.groupBy("delivered_date").agg(*label_sizes()).collect()
     sizes = {}
     for day in days:
         so_far = [row for row in per_date if row.delivered_date <= day]

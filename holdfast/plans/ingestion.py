@@ -1,7 +1,7 @@
 """Loading delivered CSV lines and raw scoring calls into typed tables. What cannot be read is kept, with the reason."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,22 @@ from holdfast.operators import deliveries, requests
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources import schemas
-from holdfast.sources.stores import InsertOnlyTable
+from holdfast.sources.stores import InsertOnlyTable, cached
 
 
 class Loaded(NamedTuple):
-    """The typed table and its quarantine, as they are after a load."""
+    """The typed table and its quarantine. They are opened only on request, since that lists all their files."""
 
-    accepted: DataFrame
-    rejected: DataFrame
+    read_accepted: Callable[[], DataFrame]
+    read_rejected: Callable[[], DataFrame]
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.read_accepted()
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.read_rejected()
 
     def status_counts(self) -> DataFrame:
         statuses = self.accepted.select(F.lit("ok").alias("status")).unionByName(self.rejected.select("status"))
@@ -33,6 +41,10 @@ def read_deliveries(spark: SparkSession, settings: Settings) -> DataFrame:
     return spark.read.schema(schemas.EXPORT_LINES).parquet(settings.deliveries)
 
 
+def read_request_log(spark: SparkSession, settings: Settings) -> DataFrame:
+    return spark.read.schema(schemas.REQUEST_LOG).parquet(settings.request_log)
+
+
 def run_delivery_load(spark: SparkSession, settings: Settings) -> DataFrame:
     """Load the ``deliveries``. Returns how many lines are then stored under each status."""
     settings.require("workspace")
@@ -43,8 +55,7 @@ def run_delivery_load(spark: SparkSession, settings: Settings) -> DataFrame:
 def run_request_load(spark: SparkSession, settings: Settings) -> DataFrame:
     """Load the ``request_log``. Returns how many instances, and how many requests of each fault, are then stored."""
     settings.require("workspace", "request_log")
-    request_log = spark.read.schema(schemas.REQUEST_LOG).parquet(settings.request_log)
-    return ingest_requests(request_log, Workspace(settings.workspace)).status_counts()
+    return ingest_requests(read_request_log(spark, settings), Workspace(settings.workspace)).status_counts()
 
 
 def ingest_lines(
@@ -58,7 +69,7 @@ def ingest_lines(
     dated = deliveries.parse_lines(lines, roles).withColumn("delivered_date", utc_date("delivered_at"))
     if require_id:
         dated = dated.withColumn("status", F.when(is_ok & col(roles.id).isNull(), "no_id").otherwise(F.col("status")))
-    with _cached(dated) as parsed:
+    with cached(dated) as parsed:
         faulty = parsed.where(~is_ok).select(*lines.columns, "status", "delivered_date")
         # A copy of a loaded line may come again without its header, and is then no fault.
         rejected = _insert(workspace.rejected_lines, workspace.records.unseen(faulty))
@@ -67,20 +78,16 @@ def ingest_lines(
 
 def ingest_requests(request_log: DataFrame, workspace: Workspace) -> Loaded:
     """Load the instances of the valid requests, each once, and quarantine the other requests with their bodies."""
-    with _cached(requests.parse_requests(request_log)) as parsed:
-        rejected = _insert(workspace.rejected_requests, parsed.where(F.col("status") != "ok").drop("vectors"))
+    with cached(requests.parse_requests(request_log.distinct())) as parsed:
+        rejected = quarantine_requests(parsed, workspace)
         return Loaded(_insert(workspace.instances, requests.instances(parsed)), rejected)
 
 
-def _insert(table: InsertOnlyTable, rows: DataFrame) -> DataFrame:
-    """Rebalancing gives files of even size: Spark merges small dates and splits large ones."""
-    return table.append(table.unseen(rows).hint("rebalance", table.date_column))
+def quarantine_requests(parsed: DataFrame, workspace: Workspace) -> Callable[[], DataFrame]:
+    return _insert(workspace.rejected_requests, parsed.where(F.col("status") != "ok").drop("vectors"))
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Parsing is the costly part, and feeds two tables."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _insert(table: InsertOnlyTable, rows: DataFrame) -> Callable[[], DataFrame]:
+    """Add those of some distinct rows that are new. Returns how to read the table."""
+    table.append_evenly(table.unseen(rows))
+    return partial(table.read, rows.sparkSession, rows.schema)

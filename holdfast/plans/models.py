@@ -1,9 +1,11 @@
 """Finding and loading saved models: those that this library trained, and those imported as a node table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.boosting.model import BoostedModel, models_from_table
+from holdfast.boosting.model import BoostedModel, is_saved, models_from_table
 from holdfast.columns import ColumnRoles, require_columns
 from holdfast.errors import DataError
 from holdfast.functions.names import ColumnOrName
@@ -45,6 +47,19 @@ def imported_models(spark: SparkSession, settings: Settings, only: int | None =
     return models_from_table(nodes if only is None else nodes.where(F.col("model_id") == only), preprocessor)
 
 
+def models_for_vectors(spark: SparkSession, settings: Settings, model_ids: Sequence[int]) -> dict[int, BoostedModel]:
+    """Those of the models that can be loaded, set up for numbers that the sender has standardised."""
+    is_wanted, roles, models = F.col("model_id").isin(*model_ids), settings.columns, {}
+    if settings.imported_tables:
+        unfitted = Preprocessor(Scaler(dict.fromkeys(roles.numeric)), {column: [] for column in roles.categories})
+        nodes = read_table(spark, settings.imported_tables, "model_nodes")
+        models |= models_from_table(nodes.where(is_wanted), unfitted)
+    for version in Registry(spark, settings).versions().where(is_wanted & F.isnotnull("model_path")).collect():
+        if is_saved(spark, version.model_path):
+            models[version.model_id] = BoostedModel.load(spark, version.model_path)
+    return {model_id: model.on_standardised_rows() for model_id, model in models.items()}
+
+
 def model_inputs(rows: DataFrame, model: BoostedModel, roles: ColumnRoles, *keep: ColumnOrName) -> DataFrame:
     """The ``keep`` columns with the clean features that the model was trained on. Stops if one is absent."""
     trained_on = roles.for_columns(model.preprocessor.vocabulary)

@@ -10,9 +10,11 @@ from holdfast.functions.numbers import exceeds
 from holdfast.operators import drift, traffic
 from holdfast.operators.drift import HOUR
 from holdfast.operators.joins import join_null_safe
+from holdfast.plans.alerts import DETAILS
 from holdfast.plans.registration import Registry
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
+from holdfast.sources.files import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -29,32 +31,25 @@ def read_traffic(spark: SparkSession, settings: Settings) -> DataFrame:
     return payloads.read(spark)
 
 
+def with_alerts(compared: DataFrame, settings: Settings) -> DataFrame:
+    """Judge hourly distances by the thresholds of the settings and the endpoints, and name each hour's recipient."""
+    endpoints, recipient = Registry(compared.sparkSession, settings).endpoints(), settings.alert_email or None
+    thresholds = settings.feature_thresholds, settings.drift_threshold
+    return drift.with_endpoint_alerts(compared, endpoints, *thresholds, recipient)
+
+
 def run_monitor_job(spark: SparkSession, settings: Settings, endpoint_name: str | None = None) -> DataFrame:
     """Compare each hour of traffic with the one before it, for all endpoints or the one named.
 
-    Distances are upserted, so a later run corrects them; each breach goes to the alert table once, with its
-    recipient. Returns the distance table.
+    Distances are upserted, so a later run corrects them. Each breach goes to the alert table once, with its
+    recipient, and is withdrawn if a later run no longer finds it. Returns the distance table.
     """
     settings.require("workspace")
-    registry, workspace = Registry(spark, settings), Workspace(settings.workspace)
     in_scope = F.lit(True)
     if endpoint_name:
-        in_scope = F.col("endpoint_id") == registry.require_endpoint(endpoint_name).endpoint_id
-    watched = traffic.sample(read_traffic(spark, settings).where(in_scope), settings.sample_rate)
-
-    compared = drift.against_previous_hour(_histograms(watched, settings)).where(F.isnotnull("previous_start"))
-    checked = drift.with_endpoint_alerts(
-        compared.select(*HOUR, "previous_start", "n_values", "distance"),
-        registry.endpoints(),
-        settings.drift_threshold,
-        settings.alert_email or None,
-    )
-    distances = workspace.distances.upsert(checked).where(in_scope)
-
-    breaches = distances.where("alert").drop("alert")
-    workspace.alerts.put(breaches.join(workspace.alerts.read(spark, breaches.schema), HOUR, "left_anti"))
-    logger.info("Drift alerts are in %s", workspace.alerts.path)
-    return distances
+        in_scope = F.col("endpoint_id") == Registry(spark, settings).require_endpoint(endpoint_name).endpoint_id
+    compared = drift.against_previous_hour(_histograms(read_traffic(spark, settings).where(in_scope), settings))
+    return _publish(with_alerts(compared, settings), settings).where(in_scope)
 
 
 def store_on_time_results(log: DataFrame, settings: Settings) -> None:
@@ -76,23 +71,24 @@ def store_on_time_results(log: DataFrame, settings: Settings) -> None:
 def backfill_late_traffic(log: DataFrame, settings: Settings) -> DataFrame:
     """Add the late rows to the stored histograms and correct the hours that they affect, leaving the others alone.
 
-    Only late rows are counted again. Returns the corrected hours, with whether an alert was raised or withdrawn.
+    Only late rows are counted again. The monitor's distances and alerts then are what a full run would make them.
+    Returns the corrected hours, with whether the late rows raise or withdraw an alert.
     """
     table = Workspace(settings.workspace).backfilled_distances
     late = _histograms(log.where(traffic.is_late()), settings)
-    corrections = drift.hours_changed_by_late_values(table.read(log.sparkSession).select(*_ON_TIME), late)
-    was_alert, is_alert = (exceeds(name, settings.drift_threshold) for name in ("on_time_distance", "distance"))
-    change = F.when(was_alert == is_alert, "none").when(is_alert, "raised").otherwise("withdrawn")
-    return (
-        table.upsert(corrections.withColumn("corrected", F.lit(True)))
-        .where("corrected")
-        .select(
-            *HOUR,
-            "n_late",
-            F.col("on_time_distance").alias("old_distance"),
-            F.col("distance").alias("new_distance"),
-            change.alias("alert_change"),
-        )
+    judged = with_alerts(drift.with_late_values(table.read(log.sparkSession).select(*_ON_TIME), late), settings)
+    judged = checkpointed(judged)
+    corrections = judged.where("corrected")
+    table.upsert(corrections.select(*_ON_TIME, "n_late", "distance", "corrected"))
+    _publish(judged, settings)
+
+    was_alert, is_alert = exceeds("on_time_distance", F.col("threshold")), F.col("alert")
+    return corrections.select(
+        *HOUR,
+        "n_late",
+        F.col("on_time_distance").alias("old_distance"),
+        F.col("distance").alias("new_distance"),
+        F.when(was_alert == is_alert, "none").when(is_alert, "raised").otherwise("withdrawn").alias("alert_change"),
     )
 
 
@@ -105,4 +101,14 @@ def run_backfill_job(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def _histograms(log: DataFrame, settings: Settings) -> DataFrame:
-    return drift.traffic_histograms(log, settings.interval_hours, settings.bin_widths)
+    watched = traffic.sample(log, settings.sample_rate)
+    return drift.traffic_histograms(watched, settings.interval_hours, settings.bin_widths)
+
+
+def _publish(judged: DataFrame, settings: Settings) -> DataFrame:
+    """Bring the distance table and the alerts into line with some judged hours. Returns the distance table."""
+    workspace = Workspace(settings.workspace)
+    distances = workspace.distances.upsert(judged.where(F.isnotnull("previous_start")).select(*HOUR, *DETAILS, "alert"))
+    workspace.alerts.record(distances)
+    logger.info("Drift alerts, and when each was raised or withdrawn, are in %s", workspace.alerts.path)
+    return distances

@@ -1,6 +1,7 @@
 """From a raw export to encoded train and test sets, and other jobs that ready data for training."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from holdfast.columns import LABEL, ROW_ID, ColumnRoles, require_columns
 from holdfast.concurrency import together
 from holdfast.errors import DataError
-from holdfast.functions.names import aliased
 from holdfast.functions.scores import is_label
 from holdfast.operators import cleaning
 from holdfast.operators.preprocessing import Preprocessor
@@ -39,12 +39,12 @@ class PreparedSets:
 
 def read_labelled_export(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
     """An export that has the id, the numeric columns and the target."""
-    return read_export(spark, path, settings.columns.named, settings.columns, settings.multiline_csv)
+    return _read_export(spark, path, settings.columns.named, settings)
 
 
 def read_unlabelled_export(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
     """An export that may lack the id and the target."""
-    return read_export(spark, path, settings.columns.numeric, settings.columns, settings.multiline_csv)
+    return _read_export(spark, path, settings.columns.numeric, settings)
 
 
 def training_rows(export: DataFrame, settings: Settings) -> tuple[DataFrame, ColumnRoles]:
@@ -64,53 +64,63 @@ def split_train_test(rows: DataFrame, settings: Settings) -> Split:
 
 
 class Preparation:
-    """An export that is split by label, with preprocessing fitted on its train rows alone."""
+    """An export that is split by label, with preprocessing fitted on its train rows alone.
 
-    def __init__(self, export: DataFrame, settings: Settings):
-        self._export = export
+    The export is cleaned once, into ``folder``, which must be new. All else reads those stored rows. They keep one
+    column per category, so their size does not depend on the vocabulary.
+    """
+
+    def __init__(self, export: DataFrame, folder: str, settings: Settings):
+        self._folder = folder
         self._settings = settings
-        self._rows, roles = training_rows(export, settings)
-        self._split = split_train_test(self._rows, settings)
-        self._preprocessor = Preprocessor.fit(self._split.select(self._rows, "train"), roles)
+        rows, roles = training_rows(export, settings)
+        self._split = split_train_test(rows, settings)
+        self._rows, self._n_rejected = together(
+            export.sparkSession,
+            lambda: write_table(self._split.assign(rows), f"{folder}/rows", "split_name"),
+            lambda: write_table(export.where(~is_label(roles.target)), f"{folder}/quarantine").count(),
+        )
+        self._preprocessor = Preprocessor.fit(self._set("train"), roles)
+        self._preprocessor.save(export.sparkSession, f"{folder}/preprocessing.json")
+        self._report_unseen_categories(f"{folder}/unseen_categories")
 
     def vectors(self) -> DataFrame:
         """Every labelled row with the name of its set and its ``features`` as one array."""
-        features = self._preprocessor.vector().alias("features")
-        return self._split.assign(self._rows).select(ROW_ID, "split_name", LABEL, features)
+        return self._rows.select(ROW_ID, "split_name", LABEL, self._preprocessor.vector().alias("features"))
+
+    def clean_sets(self) -> PreparedSets:
+        """Report both sets as the trees take them: row id, label and clean features."""
+        return self._report("clean", f"{self._folder}/rows/split_name=", len(self._rows.columns) - 1)
+
+    def encoded_sets(self) -> PreparedSets:
+        """Write and report both sets for any other learner: the features under their names, and then the label."""
 
-    def write(self, folder: str, keep_row_id: bool = False) -> PreparedSets:
-        """Write both sets encoded to a new folder: the features under their names, and then the label.
+        def write(name: str) -> None:
+            self._preprocessor.encode(self._set(name), LABEL).write.parquet(f"{self._folder}/{name}")
 
-        The sets start with ``row_id`` only if that is asked for, so that predictions can be traced back. The folder
-        also gets the preprocessing, the rows with a bad label, the values that only the test set has, and a report.
-        """
-        spark, is_rejected = self._rows.sparkSession, ~is_label(self._settings.columns.target)
-        columns = [*([ROW_ID] if keep_row_id else []), *aliased(self._preprocessor.features()), LABEL]
         # One write per set; a partitioned write would sort the wide encoded rows in every task.
-        *_, n_rejected = together(
-            spark,
-            lambda: self._split.select(self._rows, "train").select(*columns).write.parquet(f"{folder}/train"),
-            lambda: self._split.select(self._rows, "test").select(*columns).write.parquet(f"{folder}/test"),
-            lambda: self._report_unseen_categories(f"{folder}/unseen_categories"),
-            lambda: write_table(self._export.where(is_rejected), f"{folder}/quarantine").count(),
-        )
+        together(self._rows.sparkSession, lambda: write("train"), lambda: write("test"))
+        return self._report("encoded", f"{self._folder}/", len(self._preprocessor.feature_names()) + 1)
+
+    def _set(self, name: str) -> DataFrame:
+        return self._rows.where(F.col("split_name") == name)
+
+    def _report(self, kind: str, path_prefix: str, n_columns: int) -> PreparedSets:
         sets = PreparedSets(
-            train_path=f"{folder}/train",
-            test_path=f"{folder}/test",
-            preprocessing_path=f"{folder}/preprocessing.json",
+            train_path=f"{path_prefix}train",
+            test_path=f"{path_prefix}test",
+            preprocessing_path=f"{self._folder}/preprocessing.json",
             train_rows=self._split.n_rows("train"),
             test_rows=self._split.n_rows("test"),
-            n_columns=len(columns),
-            rejected_rows=n_rejected,
+            n_columns=n_columns,
+            rejected_rows=self._n_rejected,
         )
-        self._preprocessor.save(spark, sets.preprocessing_path)
-        files.write_json(spark, f"{folder}/report.json", asdict(sets))
+        files.write_json(self._rows.sparkSession, f"{self._folder}/{kind}_sets.json", asdict(sets))
         logger.info("Prepared %s", sets)
         return sets
 
     def _report_unseen_categories(self, path: str) -> None:
-        unseen = self._preprocessor.unseen(self._split.select(self._rows, "test"))
-        if n_unseen := write_table(unseen, path).count():
+        if n_unseen := write_table(self._preprocessor.unseen(self._set("test")), path).count():
             message = f"{n_unseen} category value(s) occur only in the test set; see {path}"
             if self._settings.strict_categories:
                 raise DataError(message)
@@ -121,7 +131,7 @@ def run_preparation_job(spark: SparkSession, settings: Settings) -> DataFrame:
     """Split and encode ``training_export``. Returns the location, row count and column count of both sets."""
     settings.require("workspace", "training_export")
     export = read_labelled_export(spark, settings.training_export, settings)
-    sets = Preparation(export, settings).write(Workspace(settings.workspace).new_path("prepared"))
+    sets = Preparation(export, Workspace(settings.workspace).new_path("prepared"), settings).encoded_sets()
     shapes = [
         ("train", sets.train_path, sets.train_rows, sets.n_columns),
         ("test", sets.test_path, sets.test_rows, sets.n_columns),
@@ -155,3 +165,8 @@ def merge_export(export: DataFrame, source: str, workspace: Workspace) -> DataFr
         records = matched.withColumn("first_source", F.coalesce("known_from", "source")).drop("known_from")
     table.put(records)
     return table.read(spark, records.schema)
+
+
+def _read_export(spark: SparkSession, path: str, required: Sequence[str], settings: Settings) -> DataFrame:
+    quarantine = Workspace(settings.workspace).new_path("unreadable_rows") if settings.workspace else None
+    return read_export(spark, path, required, settings.columns, settings.multiline_csv, quarantine)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.boosting.model import is_saved
 from holdfast.errors import DataError
 from holdfast.operators import registry
 from holdfast.operators.runs import gate_runs
@@ -16,7 +17,7 @@ from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources import schemas
 from holdfast.sources.stores import KeyedTable, append_report
-from holdfast.sources.tables import local_frame, table_path
+from holdfast.sources.tables import local_frame, read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -130,10 +131,15 @@ class Registry:
         self._put(self._workspace.endpoints, endpoints, deployed)
 
     def deploy_to_empty_endpoints(self, also_endpoint: str | None = None) -> DataFrame:
-        """Give each empty endpoint, and the one named, the latest version of its model. Reports on every endpoint."""
+        """Give each empty endpoint, and the one named, the latest version of its model. Reports on every endpoint.
+
+        The named endpoint's model is not replaced by a version that cannot be loaded; that stops the job.
+        """
         endpoints = self.endpoints()
         if also_endpoint:
-            is_kept = F.col("endpoint_id") != self.require_endpoint(also_endpoint).endpoint_id
+            replaced = self.require_endpoint(also_endpoint)
+            self._require_loadable_latest(replaced.model_name)
+            is_kept = F.col("endpoint_id") != replaced.endpoint_id
             endpoints = endpoints.withColumn("deployed_model_id", F.when(is_kept, F.col("deployed_model_id")))
         report = append_report(registry.plan_deployments(endpoints, self.versions()), self._workspace.deployments)
         self.deploy(report.where(F.col("action") == "deployed"))
@@ -141,6 +147,17 @@ class Registry:
             logger.warning("%d endpoint(s) name an unregistered model; see %s", n_unknown, self._workspace.deployments)
         return report
 
+    def _require_loadable_latest(self, model_name: str) -> None:
+        latest = self.versions().where(F.col("model_name") == model_name).orderBy(F.desc("version_no")).first()
+        if latest is None:
+            raise DataError(f"There is no version of {model_name!r} to deploy")
+        if latest.model_path and is_saved(self._spark, latest.model_path):
+            return
+        if imported := self._settings.imported_tables:
+            if read_table(self._spark, imported, "model_nodes").where(F.col("model_id") == latest.model_id).first():
+                return
+        raise DataError(f"Version {latest.version_no} of {model_name!r} has neither saved files nor imported nodes")
+
     def _add_versions(self, numbered: DataFrame) -> None:
         labels = [F.lit(value).alias(name) for name, value in asdict(self._settings.labels).items()]
         details = {

@@ -6,11 +6,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.boosting.reasons import explain
 from holdfast.boosting.scoring import score
 from holdfast.columns import ROW_ID
 from holdfast.functions.names import col
 from holdfast.operators.batching import batch_ranges, with_batch_no
-from holdfast.plans.models import load_model, model_inputs
+from holdfast.plans.models import load_model, model_inputs, require_model
 from holdfast.plans.preparation import read_unlabelled_export
 from holdfast.plans.registration import Registry
 from holdfast.plans.workspace import Workspace
@@ -49,6 +50,17 @@ def run_scoring_job(spark: SparkSession, settings: Settings) -> DataFrame:
     return batched.select(ROW_ID, "batch_no", "probability", "prediction")
 
 
+def run_explanation_job(spark: SparkSession, settings: Settings, model_id: int) -> DataFrame:
+    """What each column adds to a model's margin for every row of ``scoring_export``, against the training export."""
+    settings.require("workspace", "training_export", "scoring_export")
+    model = require_model(spark, settings, model_id)
+    rows, background = (
+        model_inputs(read_unlabelled_export(spark, path, settings), model, settings.columns, ROW_ID)
+        for path in (settings.scoring_export, settings.training_export)
+    )
+    return explain(rows, model, background, ROW_ID)
+
+
 def _log_payloads(scored: DataFrame, endpoint: Row, scoring_run: str, workspace: Workspace) -> DataFrame:
     """Append the rows with their named, unscaled features, as traffic that the monitor can read. Returns them."""
     now = datetime.now(UTC)
@@ -63,5 +75,6 @@ def _log_payloads(scored: DataFrame, endpoint: Row, scoring_run: str, workspace:
             "served_date": F.lit(now.date()),
         }
     )
-    stored = workspace.scored_payloads.append(payloads)
-    return stored.where((F.col("served_date") == now.date()) & (F.col("scoring_run") == scoring_run))
+    workspace.scored_payloads.append(payloads)
+    stored = workspace.scored_payloads.read(scored.sparkSession, payloads.schema, [now.date()])
+    return stored.where(F.col("scoring_run") == scoring_run)

@@ -5,7 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.boosting.training import MAX_MODELS
+from holdfast.boosting.training import MODELS_PER_WAVE
 from holdfast.boosting.trees import MODEL_NO
 from holdfast.columns import ROW_ID
 from holdfast.functions.names import col
@@ -15,15 +15,14 @@ from holdfast.plans.preparation import training_rows
 from holdfast.plans.workspace import Workspace
 from holdfast.settings import Settings
 from holdfast.sources.files import checkpointed
-from holdfast.sources.tables import collect_at_most, local_frame
-
-# Every model is saved in a folder of its own; a column with more trainable values than this is an id, not a segment.
-MAX_SEGMENTS = 100_000
+from holdfast.sources.tables import local_frame
 
 _RESULTS = "segment string, test_rows bigint, auc double, approved boolean, model_path string"
 
 
-def train_per_segment(export: DataFrame, column: str, settings: Settings, wave_size: int = MAX_MODELS) -> DataFrame:
+def train_per_segment(
+    export: DataFrame, column: str, settings: Settings, wave_size: int = MODELS_PER_WAVE
+) -> DataFrame:
     """Train and gate a model for each value of a column that has enough rows, from that value's rows alone.
 
     Segments are trained in waves that share their passes, so a large segment still uses the whole cluster. The
@@ -38,8 +37,7 @@ def train_per_segment(export: DataFrame, column: str, settings: Settings, wave_s
         .select("segment", "n_rows", (F.least("negatives", "positives") >= MIN_LABEL_ROWS).alias("trained"))
     )
 
-    trainable = collect_at_most(sizes.where("trained"), MAX_SEGMENTS, f"values of {column} to train a model for")
-    for wave in batched([row.segment for row in trainable], wave_size):
+    for wave in batched((row.segment for row in sizes.where("trained").toLocalIterator()), wave_size):
         model_no = F.coalesce(*(F.when(segment.eqNullSafe(value), number) for number, value in enumerate(wave)))
         numbered = rows.withColumn(MODEL_NO, model_no).where(F.isnotnull(MODEL_NO))
         models = train_and_gate(numbered, [{column: value} for value in wave], roles, [ROW_ID], settings)

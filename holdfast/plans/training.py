@@ -4,14 +4,13 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
-from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.scoring import score
 from holdfast.boosting.training import Progress, fit_trees
 from holdfast.columns import LABEL, ROW_ID
@@ -69,7 +68,7 @@ class TrainingAttempt:
 
         def write_sets(folder: str, metrics: Metrics) -> dict[str, Any]:
             export = read_labelled_export(self._spark, settings.training_export, settings)
-            sets = Preparation(export, settings).write(folder, keep_row_id=True)
+            sets = Preparation(export, folder, settings).clean_sets()
             metrics.update(train_rows=sets.train_rows, test_rows=sets.test_rows, rejected_rows=sets.rejected_rows)
             return asdict(sets)
 
@@ -77,6 +76,7 @@ class TrainingAttempt:
             "export": settings.training_export,
             "files": files.listing_digest(self._spark, settings.training_export),
             "columns": asdict(settings.columns),
+            "multiline_csv": settings.multiline_csv,
             "strict_categories": settings.strict_categories,
         }
         params = {"test_fraction": settings.test_fraction, "seed": settings.seed}
@@ -87,7 +87,8 @@ class TrainingAttempt:
         params = self._settings.boosting
 
         def write_model(folder: str, metrics: Metrics) -> dict[str, Any]:
-            model = _learn_from_sets(self._spark, sets, params, progress)
+            preprocessor = Preprocessor.load(self._spark, sets.preprocessing_path)
+            model = fit_trees(self._spark.read.parquet(sets.train_path), preprocessor, params, progress)
             predictions = write_table(_predict(self._spark, model, sets.test_path), f"{folder}/test_predictions")
             confusion = confusion_table(predictions).first()
             metrics.update({name: confusion[column] for name, column in LOGGED_METRICS.items()})
@@ -142,14 +143,5 @@ def read_test_predictions(spark: SparkSession, model_path: str) -> DataFrame:
     return spark.read.parquet(f"{model_path}/test_predictions")
 
 
-def _learn_from_sets(
-    spark: SparkSession, sets: PreparedSets, params: BoostingParams, progress: Progress | None
-) -> BoostedModel:
-    preprocessor = Preprocessor.load(spark, sets.preprocessing_path)
-    rows = preprocessor.compact(spark.read.parquet(sets.train_path))
-    return replace(fit_trees(rows, preprocessor.without_scaling(), params, progress), preprocessor=preprocessor)
-
-
 def _predict(spark: SparkSession, model: BoostedModel, set_path: str) -> DataFrame:
-    rows = model.preprocessor.compact(spark.read.parquet(set_path))
-    return score(rows, model.on_standardised_rows()).select(ROW_ID, LABEL, "probability", "prediction")
+    return score(spark.read.parquet(set_path), model).select(ROW_ID, LABEL, "probability", "prediction")

@@ -2,7 +2,9 @@
 
 from holdfast.operators.deliveries import LINE
 from holdfast.operators.drift import HOUR, SERIES
+from holdfast.operators.requests import INSTANCE
 from holdfast.operators.runs import ENTRY
+from holdfast.plans.alerts import AlertTable
 from holdfast.sources import files
 from holdfast.sources.stores import InsertOnlyTable, KeyedTable
 
@@ -13,7 +15,7 @@ class Workspace:
 
         self.records = InsertOnlyTable(f"{root}/export_records", LINE, "delivered_date", "delivered_at")
         self.rejected_lines = InsertOnlyTable(f"{root}/rejected_lines", LINE, "delivered_date", "delivered_at")
-        self.instances = _by_receipt(f"{root}/instances", ["request_id", "instance_no"])
+        self.instances = _by_receipt(f"{root}/instances", INSTANCE)
         self.rejected_requests = _by_receipt(f"{root}/rejected_requests", ["request_id"])
         self.training_table = KeyedTable(f"{root}/training_table", ["customer_id"])
 
@@ -32,10 +34,12 @@ class Workspace:
 
         self.scored_payloads = prediction_table(f"{root}/scored_payloads")
         self.scoring_batches = f"{root}/scoring_batches"
+        self.answers = _by_receipt(f"{root}/answers", INSTANCE)
+        self.unscored_vectors = _by_receipt(f"{root}/unscored_vectors", [*INSTANCE, "status"])
         self.sampled_traffic = prediction_table(f"{root}/sampled_traffic")
 
         self.distances = KeyedTable(f"{root}/drift_distances", HOUR)
-        self.alerts = KeyedTable(f"{root}/drift_alerts", HOUR)
+        self.alerts = AlertTable(f"{root}/drift_alerts")
         self.answered_alerts = KeyedTable(f"{root}/answered_alerts", ["endpoint_id"])
         self.episodes = KeyedTable(f"{root}/drift_episodes", [*SERIES, "started_at"])
         self.backfilled_distances = KeyedTable(f"{root}/backfilled_distances", HOUR)

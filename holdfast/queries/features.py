@@ -51,7 +51,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def onehot_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later export's categories as lists of indicator names; values unknown from training pass as zeros."""
     training, later = both_exports(spark, data_dir)
-    return vocabulary.encode_sparse(later, vocabulary.fit_vocabulary(training), ROW_ID)
+    return vocabulary.encode_sparse(later, vocabulary.fit_vocabulary(training), ROW_ID).drop("active")
 
 
 def instance_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.columns import CUSTOMER_ROLES
+from holdfast.columns import CUSTOMER_ROLES, LABEL
 from holdfast.operators import deliveries, requests, traffic
 from holdfast.operators.deliveries import LINE
+from holdfast.plans.encoding import run_encoding_job
 from holdfast.plans.ingestion import ingest_lines, ingest_requests
-from holdfast.queries.inputs import new_stream_runner, new_workspace
+from holdfast.queries.inputs import job_settings, new_stream_runner, new_workspace
 from holdfast.sources.tables import read_table, stream_table
 from holdfast.streaming.customers import keep_customer_table
 from holdfast.streaming.traffic import log_payloads
@@ -15,9 +16,9 @@ from holdfast.streaming.traffic import log_payloads
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into one typed table; every data line with its status and, if readable, its values."""
-    records, rejected = ingest_lines(read_table(spark, data_dir, "export_lines"), new_workspace(spark))
-    loaded = records.select(*LINE, F.lit("ok").alias("status"), *CUSTOMER_ROLES.named, "categories")
-    return loaded.unionByName(rejected.select(*LINE, "status"), allowMissingColumns=True)
+    loaded = ingest_lines(read_table(spark, data_dir, "export_lines"), new_workspace(spark))
+    records = loaded.accepted.select(*LINE, F.lit("ok").alias("status"), *CUSTOMER_ROLES.named, "categories")
+    return records.unionByName(loaded.rejected.select(*LINE, "status"), allowMissingColumns=True)
 
 
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,11 @@ def export_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.infer_columns(read_table(spark, data_dir, "export_lines"))
 
 
+def encode_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole encoding job: every readable delivered line, scaled and one-hot encoded under inferred column types."""
+    return run_encoding_job(spark, job_settings(spark, data_dir)).drop(LABEL)
+
+
 def export_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current record, kept up as export files arrive, so that retraining reads one table."""
     customers = keep_customer_table(stream_table(spark, data_dir, "export_lines"), new_stream_runner(spark))

@@ -1,6 +1,6 @@
 """The ingestion queries in DuckDB SQL."""
 
-from holdfast.queries.shared_sql import HAS_SCORE, IS_LATE, LOG, day, decimal, utc
+from holdfast.queries.shared_sql import HAS_SCORE, IS_LATE, LOG, NUMERIC, day, decimal, utc
 
 _NAMED = "['customer_id', 'tenure', 'monthly_charges', 'total_charges', 'churn']"
 MARKERS = """['', 'NA', 'N/A', 'n/a', '#N/A', '#NA', '#N/A N/A', '<NA>', 'NULL', 'null', 'None', 'NaN', '-NaN',
@@ -46,6 +46,34 @@ WITH {PARSED_LINES}
 SELECT file_id, line_no, status, customer_id, tenure, monthly_charges, total_charges, churn, categories
 FROM judged LEFT JOIN records USING (file_id, line_no)"""
 
+_SCALED = ", ".join(
+    f"({name} - avg({name}) OVER ()) / coalesce(nullif(stddev_pop({name}) OVER (), 0), 1)" for name in NUMERIC
+)
+
+ENCODE_EXPORT_FILES = f"""
+WITH {PARSED_LINES},
+readable AS (SELECT * FROM judged WHERE status = 'ok'),
+names AS (
+    SELECT name, min([file_id, place]) AS first_seen
+    FROM (SELECT file_id, unnest(header) AS name, unnest(range(len(header))) AS place FROM readable)
+    WHERE NOT list_contains({_NAMED}, name) GROUP BY name),
+cells AS (SELECT file_id, line_no, first_seen, fields[list_position(header, name)] AS cell FROM readable, names),
+typed AS (
+    SELECT *, bool_and(cell IS NULL OR {decimal('cell')} IS NOT NULL) OVER (PARTITION BY first_seen) AS is_decimal
+    FROM cells),
+ranked AS (
+    SELECT *, dense_rank() OVER (ORDER BY first_seen) AS column_no,
+           dense_rank() OVER (ORDER BY first_seen, if(is_decimal, {decimal('cell')}, NULL) NULLS LAST,
+                                       if(is_decimal, NULL, cell) NULLS LAST) AS value_no
+    FROM typed),
+ones AS (
+    SELECT file_id, line_no, (3 + value_no - column_no)::INT AS feature_no
+    FROM ranked QUALIFY value_no > min(value_no) OVER (PARTITION BY column_no))
+SELECT file_id, line_no, [{_SCALED}] AS scaled, coalesce(active, []) AS active,
+       (SELECT coalesce(max(feature_no), 3) FROM ones) AS n_features
+FROM records LEFT JOIN (SELECT file_id, line_no, list(feature_no ORDER BY feature_no) AS active FROM ones GROUP BY ALL)
+    USING (file_id, line_no)"""
+
 EXPORT_SNAPSHOT_STREAM = f"""
 WITH {PARSED_LINES}
 SELECT customer_id, file_id, line_no, tenure, monthly_charges, total_charges, churn,

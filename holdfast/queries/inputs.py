@@ -1,6 +1,7 @@
 """What the queries have in common: their settings, a place to write, and the saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
 from holdfast.operators.cleaning import labelled_rows
@@ -24,6 +25,8 @@ def job_settings(spark: SparkSession, data_dir: str) -> Settings:
         scoring_export=table_path(data_dir, "subscribers_drifted"),
         deliveries=table_path(data_dir, "export_lines"),
         traffic_log=table_path(data_dir, "prediction_log"),
+        request_log=table_path(data_dir, "request_log"),
+        request_layout=table_path(data_dir, "request_layout"),
         imported_tables=data_dir,
     )
 
@@ -55,4 +58,7 @@ def saved_models(spark: SparkSession, data_dir: str) -> dict[int, BoostedModel]:
 
 def newest_saved_model(spark: SparkSession, data_dir: str) -> tuple[int, BoostedModel] | tuple[None, None]:
     """The highest id in ``model_nodes`` with its model, if there is any."""
-    return max(saved_models(spark, data_dir).items(), default=(None, None))
+    (model_id,) = read_table(spark, data_dir, "model_nodes").agg(F.max("model_id")).first()
+    if model_id is None:
+        return None, None
+    return model_id, imported_models(spark, job_settings(spark, data_dir), model_id)[model_id]

@@ -1,20 +1,25 @@
 """Drift and volume of the scored traffic."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_ROLES
 from holdfast.functions.times import utc_date
 from holdfast.operators import baselines, drift, requests, traffic
-from holdfast.operators.drift import HOUR
+from holdfast.operators.drift import DRIFT_THRESHOLD, HOUR
 from holdfast.plans.monitoring import run_backfill_job, run_monitor_job
 from holdfast.queries.inputs import both_exports, job_settings, new_stream_runner, new_workspace
+from holdfast.settings import Settings
 from holdfast.sources.files import fresh_folder
 from holdfast.sources.stores import write_table
 from holdfast.sources.tables import read_table, read_tables, stream_table
+from holdfast.streaming.jobs import run_stream_job
 from holdfast.streaming.monitor import DriftMonitor
 
 REDUCED_SAMPLE_RATE = 0.25
+FALLBACK_RECIPIENT = "monitoring@example.invalid"
 
 
 def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +29,16 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the hourly monitor run on the traffic as a stream, leaving late rows aside."""
-    monitor = DriftMonitor(new_stream_runner(spark), job_settings(spark, data_dir))
-    return monitor.watch(stream_table(spark, data_dir, "prediction_log"))
+    monitor = DriftMonitor(new_stream_runner(spark), _with_one_threshold(spark, data_dir))
+    return monitor.watch(stream_table(spark, data_dir, "prediction_log")).drop("threshold", "recipient")
+
+
+def endpoint_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole live alerting job: the alerts that stand once all traffic is in, late or not, with their recipients."""
+    settings = replace(
+        job_settings(spark, data_dir), feature_thresholds={"tenure": DRIFT_THRESHOLD}, alert_email=FALLBACK_RECIPIENT
+    )
+    return run_stream_job(spark, settings, "alerts")
 
 
 def drift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +50,8 @@ def drift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly drift measured directly on the scaled, unnamed vectors that batch senders submit."""
-    instances = requests.instances(requests.parse_requests(read_table(spark, data_dir, "request_log")))
+    parsed = requests.parse_requests(read_table(spark, data_dir, "request_log"))
+    instances = requests.instances(requests.leading_elements(parsed))
     compared = drift.against_previous_hour(drift.instance_histograms(instances))
     return drift.with_alert(compared.where(F.isnotnull("previous_start")).select(*HOUR, "n_values", "distance"))
 
@@ -87,14 +101,15 @@ def drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_traffic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the on-time drift results, then correct them for late traffic; the hours corrected, and their alerts."""
-    return run_backfill_job(spark, job_settings(spark, data_dir))
+    return run_backfill_job(spark, _with_one_threshold(spark, data_dir))
 
 
 def traffic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable random share of each endpoint's traffic, at that endpoint's sampling rate."""
     kept = traffic.sample_by_endpoint(_log(spark, data_dir), read_table(spark, data_dir, "endpoints"))
-    stored = new_workspace(spark).sampled_traffic.insert(kept.select("*", traffic.served_date()))
-    return stored.select("prediction_id", "endpoint_id", "served_at", "sample_rate")
+    table, dated = new_workspace(spark).sampled_traffic, kept.select("*", traffic.served_date())
+    table.insert(dated)
+    return table.read(spark, dated.schema).select("prediction_id", "endpoint_id", "served_at", "sample_rate")
 
 
 def sampled_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +136,8 @@ def distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_log")
+
+
+def _with_one_threshold(spark: SparkSession, data_dir: str) -> Settings:
+    """Settings under which every feature has the default threshold, whatever its endpoint says."""
+    return replace(job_settings(spark, data_dir), feature_thresholds=dict.fromkeys(drift.BIN_WIDTHS, DRIFT_THRESHOLD))

@@ -52,6 +52,13 @@ WITH {_BINNED}
 SELECT endpoint_id, feature, hour_start, previous_start, n_values, distance
 FROM {_compared('NOT late')} WHERE {above('distance', '0.3')}"""
 
+ENDPOINT_ALERTS_STREAM = f"""
+WITH {_BINNED}
+SELECT endpoint_id, feature, hour_start, previous_start, n_values, distance,
+       if(feature = 'tenure', 0.3, {setting('drift_threshold', '0.3')}) AS threshold,
+       coalesce(alert_email, 'monitoring@example.invalid') AS recipient
+FROM {_compared()} LEFT JOIN endpoints USING (endpoint_id) WHERE {above('distance', 'threshold')}"""
+
 DRIFT_SIGNIFICANCE = f"""
 WITH {_BINNED},
 cells AS (

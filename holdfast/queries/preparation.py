@@ -21,8 +21,9 @@ OTHER_SEED = 7
 def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation job, which writes both sets encoded; every labelled row with its set and its features."""
     settings = job_settings(spark, data_dir)
-    preparation = Preparation(read_labelled_export(spark, settings.training_export, settings), settings)
-    preparation.write(settings.workspace)
+    export = read_labelled_export(spark, settings.training_export, settings)
+    preparation = Preparation(export, settings.workspace, settings)
+    preparation.encoded_sets()
     return preparation.vectors()
 
 

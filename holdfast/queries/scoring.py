@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.boosting.importance import auc_drops
+from holdfast.boosting.reasons import explain
 from holdfast.boosting.scoring import score_with_each, staged_losses
 from holdfast.columns import CUSTOMER_ROLES, ROW_ID
 from holdfast.functions.numbers import rounded
@@ -12,6 +13,7 @@ from holdfast.operators.cleaning import clean_features
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.plans.evaluation import report_on_models
 from holdfast.plans.scoring import run_scoring_job
+from holdfast.plans.serving import run_serving_job
 from holdfast.queries.inputs import (
     both_exports,
     job_settings,
@@ -26,6 +28,8 @@ from holdfast.streaming.traffic import track_latest_risk
 
 TOP_CUSTOMERS = 100
 
+_REASONS = "row_id bigint, margin double, base_margin double, contributions array<double>, top_reason string"
+
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's AUC, F1 and verdict on the later export's labelled rows, which it has not seen."""
@@ -50,6 +54,11 @@ def scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.build_requests(clean_features(later, ROW_ID), Preprocessor.fit(clean_features(training)).vector())
 
 
+def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole serving job: every vector of the valid calls with its endpoint's answer, or why there is none."""
+    return run_serving_job(spark, job_settings(spark, data_dir))
+
+
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customer records with the newest saved model as they arrive, writing each result once."""
     model_id, model = newest_saved_model(spark, data_dir)
@@ -62,8 +71,9 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def shadow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logged traffic through each saved model, to see how many decisions would change if it served."""
     log = read_table(spark, data_dir, "prediction_log")
-    rows = clean_features(log, "prediction_id", "endpoint_id", F.col("probability").alias("logged")).distinct()
-    rescored = score_with_each(rows, saved_models(spark, data_dir), "endpoint_id", "logged")
+    rows = clean_features(log, "prediction_id", "endpoint_id", F.col("probability").alias("logged"))
+    models = saved_models(spark, data_dir)
+    rescored = score_with_each(rows, models, "prediction_id", "endpoint_id", "logged", distinct=True)
     changes = traffic.decision_changes(rescored, ["endpoint_id", "model_id"])
     return changes.withColumnRenamed("model_id", "shadow_model_id")
 
@@ -81,6 +91,15 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc_drops(recent_labelled_rows(spark, data_dir), model, CUSTOMER_ROLES.features)
 
 
+def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each column adds to every recent customer's risk under the newest saved model, and which adds most."""
+    _, model = newest_saved_model(spark, data_dir)
+    if model is None:
+        return empty_frame(spark, _REASONS)
+    training, later = both_exports(spark, data_dir)
+    return explain(clean_features(later, ROW_ID), model, clean_features(training), ROW_ID)
+
+
 def live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served model's daily AUC and F1, from its logged predictions and the labels of the later export."""
     metrics = comparison.served_metrics(*read_tables(spark, data_dir, "prediction_log", "subscribers_drifted"))

@@ -1,5 +1,8 @@
 """The scoring queries in DuckDB SQL. Rows walk the node table in a recursive join."""
 
+from collections.abc import Callable
+
+from holdfast.queries.ingestion_sql import REQUESTS
 from holdfast.queries.shared_sql import (
     CATEGORIES,
     HAS_SCORE,
@@ -20,13 +23,13 @@ _RECENT = clean("subscribers_drifted")
 _LABELLED = f"(SELECT * FROM {_RECENT} WHERE churned IS NOT NULL)"
 
 
-def _scored(records: str, models: str = "true") -> str:
+def _scored(records: str, models: str = "true", scaled: Callable[[str], str] = standardised) -> str:
     """CTEs ``records``, ``leaves`` (row_id, model_id, tree_no, value) and ``scored`` (records with probabilities)."""
     x = " ".join(f"WHEN '{column}' THEN r.z_{column}" for column in NUMERIC)
     for column in CATEGORIES:
         x += f" WHEN '{column}' THEN coalesce(r.{column}::VARCHAR = n.category, false)::DOUBLE"
     return f"""{SCALER},
-records AS (SELECT *, {', '.join(f'{standardised(column)} AS z_{column}' for column in NUMERIC)} FROM {records}),
+records AS (SELECT *, {', '.join(f'{scaled(column)} AS z_{column}' for column in NUMERIC)} FROM {records}),
 nodes AS (SELECT * FROM model_nodes WHERE {models}),
 walk AS (
     SELECT row_id, model_id, tree_no, 1::BIGINT AS node_no FROM records, (SELECT DISTINCT model_id, tree_no FROM nodes)
@@ -63,6 +66,30 @@ SELECT i // 100 AS batch_no, min(i) AS start_index, max(i) + 1 AS end_index,
        min(row_id) AS first_row_id, max(row_id) AS last_row_id
 FROM (SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS i FROM subscribers_drifted) GROUP BY ALL"""
 
+_DECODED = ", ".join(
+    [
+        *(f"{finite(f'v[{place}]')} AS {column}" for place, column in enumerate(NUMERIC, 1)),
+        *(f"(SELECT value FROM decoded WHERE row_id = c.row_id AND name = '{name}') AS {name}" for name in CATEGORIES),
+    ]
+)
+
+SCORE_REQUEST_LOG = f"""
+WITH RECURSIVE {REQUESTS},
+calls AS (
+    SELECT [request_id, instance_no] AS row_id, instances.*, deployed_model_id AS model_id, CASE
+        WHEN NOT EXISTS (FROM model_nodes n WHERE n.model_id = deployed_model_id) THEN 'no_model'
+        WHEN len(v) <> (SELECT coalesce(max(feature_no), 3) FROM request_layout) THEN 'bad_width'
+        ELSE 'ok' END AS status
+    FROM instances LEFT JOIN endpoints USING (endpoint_id)),
+decoded AS (
+    SELECT row_id, column_name AS name,
+           coalesce(arg_min(category, feature_no) FILTER (v[feature_no] = 1),
+                    if(bool_and(v[feature_no] IS NOT DISTINCT FROM 0), min(dropped_category), NULL)) AS value
+    FROM calls, request_layout GROUP BY ALL),
+{_scored(f"(SELECT row_id, {_DECODED} FROM calls c WHERE status = 'ok')", scaled=str)}
+SELECT request_id, instance_no, endpoint_id, model_id, status, probability, (probability > 0.5)::INT AS prediction
+FROM calls LEFT JOIN scored USING (row_id, model_id)"""
+
 SCORE_STREAM = f"""
 WITH RECURSIVE {_scored(_RECENT, 'model_id = (SELECT max(model_id) FROM model_nodes)')}
 SELECT row_id, customer_id, model_id, probability, (probability > 0.5)::INT AS prediction FROM scored"""

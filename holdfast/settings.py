@@ -32,6 +32,7 @@ class Settings:
     deliveries: str = ""
     traffic_log: str = ""
     request_log: str = ""
+    request_layout: str = ""
     event_log: str = ""
     imported_tables: str = ""
     multiline_csv: bool = False
@@ -51,6 +52,7 @@ class Settings:
     auc_threshold: float = AUC_THRESHOLD
 
     drift_threshold: float = DRIFT_THRESHOLD
+    feature_thresholds: Mapping[str, float] = field(default_factory=dict)
     alert_email: str = ""
     sample_rate: float = 1.0
     interval_hours: int = 1
@@ -65,6 +67,9 @@ class Settings:
             raise SettingsError("columns.numeric must name at least one column, and all of columns.zero_filled")
         if self.interval_hours < 1 or min(self.bin_widths.values(), default=0) <= 0:
             raise SettingsError("interval_hours and bin_widths must be positive")
+        for feature, threshold in self.feature_thresholds.items():
+            if feature not in self.bin_widths or not isinstance(threshold, int | float):
+                raise SettingsError(f"feature_thresholds.{feature} must be a number, for a feature of bin_widths")
 
     def require(self, *names: str) -> None:
         """Stop if a setting that the job needs is empty."""

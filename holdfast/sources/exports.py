@@ -1,5 +1,6 @@
 """Reading a customer export, as headered CSV or as Parquet."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +10,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 from holdfast.columns import CUSTOMER_ROLES, ROW_ID, ColumnRoles, require_columns
 from holdfast.errors import DataError
 from holdfast.functions.csv_text import csv_fields, unless_missing
-from holdfast.functions.names import col
-from holdfast.functions.numbers import decimal_value
+from holdfast.functions.names import aliased, col
+from holdfast.functions.numbers import decimal_value, whole_number
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import serial_shifts
 from holdfast.sources import files
 from holdfast.sources.stores import write_table
 
+logger = logging.getLogger(__name__)
+
+# How tools write an infinite number, which counts as missing.
+_INFINITY = r"(?i)^[+-]?inf(inity)?\z"
+# An integer that is written the way it prints. A code such as 007 is text.
+_PLAIN_INTEGER = r"^(0|-?[1-9]\d{0,14})(\.0+)?\z"
+
 # Holds the text of a line whose number of fields differs from the header's.
 _ODD_LINE = "_odd_line"
 
@@ -29,44 +37,73 @@ def read_export(
     required: Sequence[str],
     roles: ColumnRoles = CUSTOMER_ROLES,
     multiline: bool = False,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """The export at a path: Parquet if the path ends in ``.parquet``, else CSV with a header line.
 
     Stops if a required column is absent. Rows without a ``row_id`` are numbered by their place in the files.
     ``multiline`` allows line breaks in quoted CSV fields, at the price that one task reads each file.
+    CSV rows with a value that does not fit its column's type go, as text and with the reason, to a new table at
+    ``quarantine``. Without one, they stop the job.
     """
     if not files.matching(spark, path):
         raise DataError(f"There is no export at {path}")
     if not path.rstrip("/").endswith(".parquet"):
-        return _read_csv(spark, path, required, roles, multiline)
+        return _read_csv(spark, path, required, roles, multiline, quarantine)
     export = spark.read.parquet(path)
     require_columns(export.columns, required)
     return export if ROW_ID in export.columns else _numbered(_staged(export, [F.col("*")]), export.columns)
 
 
 def _read_csv(
-    spark: SparkSession, path: str, required: Sequence[str], roles: ColumnRoles, multiline: bool
+    spark: SparkSession, path: str, required: Sequence[str], roles: ColumnRoles, multiline: bool, quarantine: str | None
 ) -> DataFrame:
-    """The header names the columns and the roles declare their types; nothing is inferred from the values.
-
-    Fields are read as text first, because Spark knows only one missing-value marker. A short line gets nulls. One
-    with too many fields stops the job, since its values would land in the wrong columns.
+    """The header names the columns and the roles declare their types. Other categories are text, or else integers."""
+    fields = _read_fields(spark, path, required, multiline)
+    texts = {name: unless_missing(col(name).cast("string")) for name in fields.columns}
+    declared = {name: _typed(text, roles.declared_type(name)) for name, text in texts.items()}
+    faults = [
+        F.when(text.isNotNull() & declared[name].isNull() & ~text.rlike(_INFINITY), f"{name} is no {kind}")
+        for name, text in texts.items()
+        if (kind := roles.declared_type(name)) != "string"
+    ]
+    reason = F.concat_ws(", ", *faults)
+    undeclared = [name for name in roles.for_columns(fields.columns).categories if name not in roles.integer_categories]
+    all_integers = (F.bool_and(texts[name].rlike(_PLAIN_INTEGER)) for name in undeclared)
+    n_faulty, example, *is_integer = fields.agg(F.count_if(reason != ""), F.max(reason), *all_integers).first()
+
+    if n_faulty:
+        message = f"{n_faulty} row(s) of {path} have an unreadable value, for example: {example}"
+        if not quarantine:
+            raise DataError(message)
+        fields.where(reason != "").withColumn("_reason", reason).write.parquet(quarantine)
+        logger.warning("%s. They are set aside in %s", message, quarantine)
+        fields = fields.where(reason == "")
+    inferred = {name: whole_number(name) for name, holds in zip(undeclared, is_integer) if holds}
+    return fields.select(*aliased(declared | inferred))
+
+
+def _read_fields(spark: SparkSession, path: str, required: Sequence[str], multiline: bool) -> DataFrame:
+    """All fields as text, because Spark knows only one missing-value marker and would null what it cannot convert.
+
+    A short line gets nulls. One with too many fields stops the job, since its values would land in the wrong columns.
     """
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=multiline)
     names = reader.csv(path).columns
     require_columns(names, required)
     text = reader.schema(StructType([StructField(name, StringType()) for name in (*names, _ODD_LINE)])).csv(path)
 
-    typed = [_typed_field(name, roles.declared_type(name)).alias(name) for name in names]
     is_short = F.array_size(csv_fields(_ODD_LINE)) < len(names)
-    staged = _staged(text, [*typed, F.when(is_short, None).otherwise(F.col(_ODD_LINE)).alias("_malformed")])
+    staged = _staged(text, [*map(col, names), F.when(is_short, None).otherwise(F.col(_ODD_LINE)).alias("_malformed")])
     if malformed := staged.select("_malformed").where(F.isnotnull("_malformed")).first():
         raise DataError(f"A line of {path} has broken quoting or more fields than the header: {malformed[0]!r}")
     return staged.select(*map(col, names)) if ROW_ID in names else _numbered(staged, names)
 
 
-def _typed_field(name: str, declared_type: str) -> Column:
-    return decimal_value(name) if declared_type == "double" else unless_missing(name).try_cast(declared_type)
+def _typed(text: Column, declared_type: str) -> Column:
+    if declared_type == "string":
+        return text
+    return decimal_value(text) if declared_type == "double" else whole_number(text).try_cast(declared_type)
 
 
 def _staged(export: DataFrame, columns: Sequence[Column]) -> DataFrame:

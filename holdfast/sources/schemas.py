@@ -18,6 +18,9 @@ PREDICTION_LOG = f"""prediction_id bigint, endpoint_id bigint, model_id bigint,
 # Raw scoring calls; the body is JSON with unnamed, scaled vectors.
 REQUEST_LOG = "request_id bigint, endpoint_id bigint, received_at timestamp, body string"
 
+# The indicators in those vectors, by their place from 1. A column's dropped category is sent as all zeros.
+REQUEST_LAYOUT = "feature_no bigint, column_name string, category string, dropped_category string"
+
 TRAINING_RUNS = "run_id bigint, model_name string, experiment string, submitted_at timestamp, auc_threshold double"
 
 RUN_EVENTS = """event_id bigint, run_id bigint, logged_at timestamp, step_name string, kind string,
@@ -41,6 +44,7 @@ TABLES = {
     "export_lines": EXPORT_LINES,
     "prediction_log": PREDICTION_LOG,
     "request_log": REQUEST_LOG,
+    "request_layout": REQUEST_LAYOUT,
     "training_runs": TRAINING_RUNS,
     "run_events": RUN_EVENTS,
     "holdout_scores": HOLDOUT_SCORES,

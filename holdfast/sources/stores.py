@@ -4,8 +4,10 @@ They only ever gain files, so a job that stops halfway destroys nothing, and run
 Each table expects one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +27,7 @@ _COMMITTED = "_COMMITTED"
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table and return it as stored. Fails if the path is taken."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return _read(rows.sparkSession, rows.schema, path)
+    return _in_order(rows.sparkSession.read.schema(rows.schema).parquet(path), rows.schema)
 
 
 def append_report(rows: DataFrame, path: str) -> DataFrame:
@@ -34,10 +36,20 @@ def append_report(rows: DataFrame, path: str) -> DataFrame:
     return write_table(stamped, f"{path}/report={files.unique_name('report')}").drop("reported_at")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once for several uses and released afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Span(NamedTuple):
-    """How many rows a load has, and a condition that holds for the stored rows of its dates and its time range."""
+    """How many rows a load has, on which dates, and a condition that holds for the stored rows of its time range."""
 
     n_rows: int
+    dates: list[date]
     covers: Column
 
 
@@ -45,8 +57,8 @@ class Span(NamedTuple):
 class InsertOnlyTable:
     """Facts that never change, each stored once however often it is delivered, in one partition per date.
 
-    Copies of a row agree on their date and on ``time_column``, so a load is searched for only within its own span.
-    If that time mostly rises from load to load, Parquet statistics let Spark skip nearly all stored files.
+    Copies of a row agree on their date and on ``time_column``, so a load opens only the folders of its own dates.
+    If that time mostly rises from load to load, Parquet statistics let Spark skip nearly all files in them.
     """
 
     path: str
@@ -57,39 +69,53 @@ class InsertOnlyTable:
     def exists(self, spark: SparkSession) -> bool:
         return bool(files.matching(spark, f"{self.path}/{self.date_column}=*"))
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """The stored rows. The schema is needed only if the table may not have been written yet."""
+    def read(
+        self, spark: SparkSession, schema: StructType | None = None, dates: Sequence[date] | None = None
+    ) -> DataFrame:
+        """The stored rows, of all dates or of those given. The schema is needed only if there may be none."""
+        wanted = [self.path] if dates is None else [f"{self.path}/{self.date_column}={day}" for day in dates]
+        folders = [folder for folder in wanted if files.exists(spark, folder)]
+        reader = spark.read.option("basePath", self.path)
         if schema is None:
-            return spark.read.parquet(self.path)
-        return _read(spark, schema, self.path) if files.exists(spark, self.path) else empty_frame(spark, schema)
-
-    def insert(self, rows: DataFrame) -> DataFrame:
-        """Append one copy of each row that is not stored yet, and return the whole table."""
-        return self.append(self._without_stored(rows.distinct(), rows))
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored yet."""
-        return self._without_stored(rows, rows)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """As ``insert`` without the search, for rows whose keys are known to be new and distinct."""
+            return reader.parquet(*folders)
+        return _in_order(reader.schema(schema).parquet(*folders), schema) if folders else empty_frame(spark, schema)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Append one copy of each row that is not stored yet. The rows are computed once."""
+        if not self.exists(rows.sparkSession):
+            self.append_evenly(rows.distinct())
+            return
+        with cached(rows) as load:
+            self.append_evenly(self.unseen(load.distinct(), load))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new and distinct, without a shuffle: a file per task and date."""
         rows.write.mode("append").partitionBy(self.date_column).parquet(self.path)
-        return self.read(rows.sparkSession, rows.schema)
+
+    def append_evenly(self, rows: DataFrame) -> None:
+        """As ``append``, but a date gets one file, or several of even size if it is large."""
+        self.append(rows.hint("rebalance", self.date_column))
 
     def span_of(self, rows: DataFrame) -> Span:
-        micros, date = F.unix_micros(self.time_column), F.col(self.date_column)
-        extremes = rows.agg(F.count("*"), F.min(date), F.max(date), F.min(micros), F.max(micros))
-        n_rows, first_date, last_date, *times = extremes.first()
-        first, last = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in times)
-        return Span(n_rows, date.between(first_date, last_date) & F.col(self.time_column).between(first, last))
-
-    def _without_stored(self, rows: DataFrame, load: DataFrame) -> DataFrame:
-        """``load`` has the keys of ``rows``, perhaps repeated. If it is small, no stored key is shuffled in vain."""
-        spark, key = rows.sparkSession, list(self.key)
+        micros = F.unix_micros(self.time_column)
+        per_date = rows.groupBy(self.date_column).agg(F.count("*"), F.min(micros), F.max(micros)).collect()
+        if not per_date:
+            return Span(0, [], F.lit(False))
+        dates, sizes, firsts, lasts = zip(*per_date)
+        first, last = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in (min(firsts), max(lasts)))
+        return Span(sum(sizes), list(dates), F.col(self.time_column).between(first, last))
+
+    def unseen(self, rows: DataFrame, load: DataFrame | None = None, span: Span | None = None) -> DataFrame:
+        """The rows whose key is not stored yet. If they are few, no stored key is shuffled in vain.
+
+        A caller may pass a ``load`` that has the same keys but is cheaper to compute, and its ``span`` if known.
+        """
+        spark, key, load = rows.sparkSession, list(self.key), rows if load is None else load
         if not self.exists(spark):
             return rows
-        span = self.span_of(load)
-        stored = self.read(spark, load.select(*key, self.time_column, self.date_column).schema).where(span.covers)
+        span = span or self.span_of(load)
+        stored = self.read(spark, load.select(*key, self.time_column, self.date_column).schema, span.dates)
+        stored = stored.where(span.covers)
         if span.n_rows <= MAX_BROADCAST_KEYS:
             stored = stored.join(F.broadcast(load.select(*key)), key, "left_semi")
         return rows.join(stored.select(*key), key, "left_anti")
@@ -172,7 +198,6 @@ def _folder_number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _read(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    stored = spark.read.schema(schema).parquet(path)
-    # Partition columns are read last, wherever they stood.
+def _in_order(stored: DataFrame, schema: StructType) -> DataFrame:
+    """Partition columns are read last, wherever they stood."""
     return stored if stored.columns == schema.names else stored.select(*map(col, schema.names))

@@ -3,22 +3,29 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.errors import TooLargeError
+from holdfast.columns import CUSTOMER_ROLES, require_columns
 from holdfast.sources import files
 from holdfast.sources.schemas import TABLES
 
+# A declared schema supplies an absent column as nulls, so these are looked for in the files themselves.
+REQUIRED_COLUMNS = {"subscribers": CUSTOMER_ROLES.named, "subscribers_drifted": CUSTOMER_ROLES.numeric}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """The table in its declared schema. Stops if an export lacks a required column."""
+    path = table_path(folder, name)
+    if name in REQUIRED_COLUMNS:
+        require_columns(spark.read.parquet(path).columns, REQUIRED_COLUMNS[name])
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -53,11 +60,3 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
-
-
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a result that has to be small. A larger one stops the job; it is never cut short."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise TooLargeError(f"There are more than {limit:,} {what}")
-    return collected

@@ -44,6 +44,10 @@ def _watch_drift(traffic: DataFrame, runner: StreamRunner, settings: Settings) -
     return DriftMonitor(runner, settings).watch(traffic)
 
 
+def _keep_alerts_current(traffic: DataFrame, runner: StreamRunner, settings: Settings) -> DataFrame:
+    return DriftMonitor(runner, settings, count_late=True).watch(traffic)
+
+
 def _score_with_deployed_model(records: DataFrame, runner: StreamRunner, settings: Settings) -> DataFrame:
     spark = records.sparkSession
     model_id = Registry(spark, settings).require_endpoint(settings.endpoint_name).deployed_model_id
@@ -56,6 +60,7 @@ def _without_settings(start: Callable[[DataFrame, StreamRunner], DataFrame]) ->
 
 STREAM_JOBS = {
     "drift": StreamJob("traffic_log", schemas.PREDICTION_LOG, _watch_drift),
+    "alerts": StreamJob("traffic_log", schemas.PREDICTION_LOG, _keep_alerts_current),
     "payloads": StreamJob("traffic_log", schemas.PREDICTION_LOG, _without_settings(log_payloads)),
     "moments": StreamJob("traffic_log", schemas.PREDICTION_LOG, _without_settings(track_feature_moments)),
     "risk": StreamJob("traffic_log", schemas.PREDICTION_LOG, _without_settings(track_latest_risk)),

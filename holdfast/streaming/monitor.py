@@ -1,64 +1,122 @@
 """The hourly drift monitor on live traffic."""
 
-from pyspark.sql import DataFrame
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.concurrency import together
-from holdfast.functions.times import hour_number, utc_date
+from holdfast.functions.names import col
+from holdfast.functions.times import HOUR_SECONDS, hour_number, utc_date
 from holdfast.operators import drift
-from holdfast.operators.drift import HOUR
+from holdfast.operators.drift import HOUR, SERIES
 from holdfast.operators.traffic import ON_TIME_HOURS, is_late, sample, served_date
+from holdfast.plans.alerts import AlertTable
+from holdfast.plans.monitoring import with_alerts
 from holdfast.plans.workspace import prediction_table
 from holdfast.settings import Settings
-from holdfast.sources.stores import InsertOnlyTable, KeyedTable
+from holdfast.sources.files import checkpointed
+from holdfast.sources.stores import InsertOnlyTable, KeyedTable, cached
 from holdfast.streaming.runner import StreamRunner
 
-ALERTS = """endpoint_id bigint, feature string, hour_start timestamp, previous_start timestamp, n_values bigint,
-    distance double, alert boolean"""
+# The dates on which a series has values, and the latest hour in which any counted row had been logged by then.
+_CALENDAR = "endpoint_id bigint, feature string, dates array<date>, clock bigint"
 
 
 class DriftMonitor:
-    """Keeps hourly histograms of the on-time traffic, and one alert for each hour that differs from the one before.
+    """Keeps hourly histograms of the traffic, and one alert for each hour that differs from the one before.
 
     Each batch stores the bins of its rows and then counts the hours it touched afresh from the stored bins.
-    Replaying a batch therefore changes nothing, and the stream holds no state. Late rows go to a side table.
+    Replaying a batch therefore changes nothing, and the stream holds no state. A batch opens only the dates that it
+    touches, their neighbours in each series, and those not yet judged, so its cost does not grow with the history.
 
-    A monitor that keeps running judges an hour once no on-time row can come for it. One that stops after the
-    available input judges the last hours too; if later rows overturn such an alert, it is marked as withdrawn.
+    Late rows go to a side table, unless ``count_late`` is set. A monitor that keeps running judges an hour once no
+    on-time row can come for it. One that stops after the available input judges the last hours too. If later rows
+    overturn an alert, it is withdrawn.
     """
 
-    def __init__(self, runner: StreamRunner, settings: Settings):
+    def __init__(self, runner: StreamRunner, settings: Settings, count_late: bool = False):
         self._runner = runner
         self._settings = settings
-        self.bins = InsertOnlyTable(f"{runner.folder}/on_time_bins", ["prediction_id"], "hour_date", "hour_start")
+        self._count_late = count_late
+        self._calendar = KeyedTable(f"{runner.folder}/calendar", SERIES)
+        self.bins = InsertOnlyTable(f"{runner.folder}/bins", ["prediction_id"], "hour_date", "hour_start")
         self.late = prediction_table(f"{runner.folder}/late_predictions")
-        self.histograms = KeyedTable(f"{runner.folder}/histograms", HOUR)
-        self.alerts = KeyedTable(f"{runner.folder}/alerts", HOUR)
+        # Counts only grow, so an hour's current histogram is its fullest.
+        self.histograms = InsertOnlyTable(f"{runner.folder}/histograms", [*HOUR, "n_values"], "hour_date", "hour_start")
+        self.alerts = AlertTable(f"{runner.folder}/alerts")
 
     def watch(self, traffic: DataFrame) -> DataFrame:
         """Start or resume the monitor, and return the alerts that stand."""
         self._runner.for_each_batch("monitor", sample(traffic, self._settings.sample_rate), self.handle_batch)
-        return self.alerts.read(traffic.sparkSession, ALERTS).where("alert").drop("alert")
+        return self.alerts.standing(traffic.sparkSession)
 
     def handle_batch(self, batch: DataFrame) -> None:
-        late, on_time = batch.where(is_late()).select("*", served_date()), batch.where(~is_late())
-        together(batch.sparkSession, lambda: self.late.insert(late), lambda: self._count(on_time))
+        needed = ["prediction_id", "endpoint_id", "served_at", "logged_at", *map(col, self._settings.bin_widths)]
+        set_aside = F.when(is_late() & F.lit(not self._count_late), F.struct("*", served_date())).alias("set_aside")
+        with cached(batch.select(*needed, set_aside)) as rows:
+            late = rows.where(F.isnotnull("set_aside")).select("set_aside.*")
+            counted = rows.where(F.isnull("set_aside"))
+            together(batch.sparkSession, lambda: self.late.insert(late), lambda: self._count(counted))
 
-    def _count(self, on_time: DataFrame) -> None:
-        hours, bin_widths = self._settings.interval_hours, self._settings.bin_widths
-        bins = drift.prediction_bins(on_time, hours, bin_widths).withColumn("hour_date", utc_date("hour_start"))
-        stored, span = together(bins.sparkSession, lambda: self.bins.insert(bins), lambda: self.bins.span_of(bins))
+    def _count(self, traffic: DataFrame) -> None:
+        spark, bin_widths = traffic.sparkSession, self._settings.bin_widths
+        bins = drift.prediction_bins(traffic, self._settings.interval_hours, bin_widths, "logged_at")
+        has_value = F.coalesce(*map(col, bin_widths)).isNotNull()
+        bins = bins.where(has_value).withColumn("hour_date", utc_date("hour_start"))
+        span = self.bins.span_of(bins)
         if not span.n_rows:
             return
 
-        hourly = self.histograms.upsert(drift.histograms(drift.by_feature(stored.where(span.covers), bin_widths)))
+        calendar = self._calendar.read(spark, _CALENDAR)
+        _, (old_clock,), (batch_clock,) = together(
+            spark,
+            lambda: self.bins.append_evenly(self.bins.unseen(bins.distinct(), bins, span)),
+            calendar.agg(F.max("clock")).first,
+            bins.agg(hour_number(F.max("logged_at"))).first,
+        )
+        stored = self.bins.read(spark, bins.schema, span.dates).where(span.covers)
+        hourly = drift.histograms(drift.by_feature(stored, bin_widths)).withColumn("hour_date", utc_date("hour_start"))
+        hourly = checkpointed(hourly)
+        self.histograms.append_evenly(hourly)
+
+        clock = max(batch_clock, batch_clock if old_clock is None else old_clock)
+        touched = hourly.groupBy(*SERIES).agg(F.collect_set("hour_date").alias("touched"))
+        dates = F.sort_array(F.array_union(*(F.coalesce(name, F.array()) for name in ("dates", "touched"))))
+        calendar = checkpointed(calendar.join(touched, SERIES, "full").withColumn("dates", dates))
+        self._judge(self._dates_to_read(calendar, old_clock), hourly.schema, clock)
+        # Last, so that a batch that fails before this point finds the same hours unjudged when it is replayed.
+        changed = calendar.where(F.isnotnull("touched")).select(*SERIES, "dates")
+        self._calendar.put(changed.withColumn("clock", F.lit(clock).cast("bigint")))
+
+    def _dates_to_read(self, calendar: DataFrame, old_clock: int | None) -> DataFrame:
+        """Per series, the dates whose hours are ``due`` to be judged, and those that hold their predecessors."""
+        first_open = None
+        if old_clock is not None:
+            first_open = datetime.fromtimestamp((old_clock - self._closing_hours + 1) * HOUR_SECONDS, UTC).date()
+
+        def day(step: int) -> Column:
+            return F.get("dates", F.col("place") + step)
+
+        def is_due(step: int) -> Column:
+            changed = F.arrays_overlap("touched", F.array(day(step - 1), day(step)))
+            return F.coalesce(changed | (day(step) >= F.lit(first_open)), F.lit(False))
+
+        placed = calendar.select("*", F.posexplode("dates").alias("place", "hour_date"))
+        return placed.where(is_due(0) | is_due(1)).select(*SERIES, "hour_date", is_due(0).alias("due"))
+
+    def _judge(self, wanted: DataFrame, schema: StructType, clock: int) -> None:
+        (dates,) = wanted.agg(F.collect_set("hour_date")).first()
+        versions = self.histograms.read(wanted.sparkSession, schema, dates).join(wanted, [*SERIES, "hour_date"])
+        fullest = F.max(F.struct("n_values", "counts", "due")).alias("fullest")
+        current = versions.repartition(*SERIES).groupBy(*HOUR).agg(fullest).select(*HOUR, "fullest.*")
+        compared = drift.against_previous_hour(current).where("due")
         if self._runner.interval:
-            (current_hour,) = on_time.agg(hour_number(F.max("logged_at"))).first()
-            hourly = hourly.where(hour_number("hour_start") + hours + ON_TIME_HOURS <= current_hour)
-        self._update_alerts(hourly)
-
-    def _update_alerts(self, hourly: DataFrame) -> None:
-        checked = drift.with_alert(drift.against_previous_hour(hourly), self._settings.drift_threshold)
-        raised = self.alerts.read(hourly.sparkSession, ALERTS).select(*HOUR, F.lit(True).alias("was_raised"))
-        changes = checked.join(raised, HOUR, "left").where(F.col("alert") | F.col("was_raised"))
-        self.alerts.upsert(changes.select(*HOUR, "previous_start", "n_values", "distance", "alert"))
+            compared = compared.where(hour_number("hour_start") + self._closing_hours <= clock)
+        self.alerts.record(with_alerts(compared, self._settings), dates)
+
+    @property
+    def _closing_hours(self) -> int:
+        """How long after its start a window can still get rows on time."""
+        return self._settings.interval_hours + ON_TIME_HOURS

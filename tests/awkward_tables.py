@@ -76,6 +76,10 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
         "export_lines": _with_copies(rng, _export_lines(rng)),
         "prediction_log": _with_copies(rng, _predictions(rng)),
         "request_log": _with_copies(rng, _requests(rng)),
+        "request_layout": [
+            {"feature_no": 5, "column_name": "market", "category": "Süd", "dropped_category": "north"},
+            {"feature_no": 4, "column_name": "market", "category": "North", "dropped_category": "north"},
+        ],
         "training_runs": _runs(rng),
         "run_events": _with_copies(rng, _events(rng)),
         "holdout_scores": _with_copies(rng, _holdout_scores(rng)),

@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.boosting import blocks
+from holdfast.boosting import binning, blocks, histograms
 from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.refresh import refresh_leaves
@@ -12,7 +12,7 @@ from holdfast.boosting.scoring import score
 from holdfast.boosting.training import fit_model, fit_models, fit_trees
 from holdfast.columns import ColumnRoles
 from holdfast.errors import DataError
-from tests.support import frame, log_loss, logistic
+from tests.support import frame, logistic
 
 ROLES = ColumnRoles(numeric=("age", "fee"), zero_filled=(), categories=("plan",), integer_categories=())
 SCHEMA = "row_id bigint, churned int, age double, fee double, plan string"
@@ -47,14 +47,14 @@ def probabilities(rows, model):
 
 
 def plain_boosting(customers, params):
-    """Greedy second-order boosting, one row at a time, trying every split."""
-    splits = [lambda row, plan=plan: row["plan"] == plan for plan in ("gold", "silver")]
-    splits += [
+    """Greedy second-order boosting, one row at a time, trying every split and taking the first of equals."""
+    splits = [
         lambda row, name=name, cut=cut, missing=missing: missing if row[name] is None else row[name] > cut
         for name in ROLES.numeric
-        for cut in {row[name] for row in customers} - {None}
+        for cut in sorted({row[name] for row in customers} - {None})
         for missing in (True, False)
     ]
+    splits += [lambda row, plan=plan: row["plan"] == plan for plan in ("basic", "gold", "silver")]
 
     def weight(group):
         return sum(row["hessian"] for row in group)
@@ -85,24 +85,28 @@ def plain_boosting(customers, params):
     return [logistic(row["margin"]) for row in state]
 
 
-def test_trees_grown_one_at_a_time_are_those_of_plain_boosting(rows, customers):
-    model = fit_model(rows, replace(PARAMS, overlap_trees=False), ROLES)
+def test_trees_are_those_of_plain_boosting(rows, customers, model):
     assert probabilities(rows, model) == pytest.approx(plain_boosting(customers, PARAMS), abs=1e-5)
 
 
-def test_overlapping_trees_fit_about_as_well_as_plain_boosting(rows, customers, model):
-    labels = [row["churned"] for row in customers]
-    assert log_loss(labels, probabilities(rows, model)) < 1.02 * log_loss(labels, plain_boosting(customers, PARAMS))
+@pytest.mark.parametrize("changes", [{}, {"max_depth": 14, "min_child_weight": 0.1, "l2_penalty": 0.01}], ids=str)
+def test_default_and_deep_trees_are_those_of_plain_boosting(rows, customers, changes):
+    params = BoostingParams(n_estimators=1 if changes else 3, **changes)
+    model = fit_model(rows, params, ROLES)
+    assert max(model.trees[1].values).bit_length() > min(params.max_depth, 11)
+    assert probabilities(rows, model) == pytest.approx(plain_boosting(customers, params), abs=1e-5)
 
 
-def test_overlapping_trees_have_the_leaf_values_of_plain_boosting(rows, model):
+def test_refreshing_on_the_training_rows_changes_no_leaf(rows, model):
     refreshed, _ = refresh_leaves(rows, model, PARAMS)
     assert probabilities(rows, refreshed) == pytest.approx(probabilities(rows, model), abs=1e-5)
 
 
 def test_trees_depend_neither_on_partitioning_nor_on_cached_data(spark, rows, model, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_CELLS_PER_TASK", 70)
-    monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", 2)
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_SUMS", 0)
+    monkeypatch.setattr(binning, "BINS_PER_GROUP", 1)
+    monkeypatch.setattr(histograms, "TABLE_SLOTS", 0)
     monkeypatch.setattr(blocks, "TREES_PER_RENEWAL", 2)
     again = fit_trees(rows.repartition(5), model.preprocessor, PARAMS, lambda _: spark.catalog.clearCache())
     assert again.trees == model.trees

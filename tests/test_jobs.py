@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.boosting.model import BoostedModel
 from holdfast.errors import DataError, RunStopped
+from holdfast.operators.drift import HOUR
 from holdfast.operators.runs import run_states
+from holdfast.operators.traffic import is_late
 from holdfast.plans.alert_retraining import retrain_on_alert
 from holdfast.plans.daily_retraining import run_daily_job
 from holdfast.plans.ingestion import run_delivery_load, run_request_load
@@ -118,6 +120,7 @@ def test_a_step_runs_again_when_its_input_or_its_parameters_change(spark, settin
     rows = [{"row_id": key, "churn": "Yes" if key % 2 else "No"} for key in range(30)]
     write_file(tmp_path / "export.parquet" / "0.parquet", "subscribers", rows[:20])
     assert [action(), action(auc_threshold=0.9), action(seed=1)] == ["ran", "reused", "ran"]
+    assert action(multiline_csv=True) == "ran"
     write_file(tmp_path / "export.parquet" / "1.parquet", "subscribers", rows[20:])
     assert action() == "ran"
 
@@ -153,6 +156,14 @@ def test_a_second_pass_deploys_nothing(registry):
     assert [row.model_id for row in first] == [row.deployed_model_id for row in second]
 
 
+def test_a_working_model_is_not_replaced_by_a_version_without_one(spark, settings, registry):
+    registry.register_approved_runs(*read_tables(spark, settings.imported_tables, "training_runs", "holdout_scores"))
+    before = registry.require_endpoint(settings.endpoint_name)
+    with pytest.raises(DataError, match="neither saved files nor imported nodes"):
+        registry.deploy_to_empty_endpoints(settings.endpoint_name)
+    assert registry.require_endpoint(settings.endpoint_name) == before
+
+
 def test_scoring_logs_named_raw_payloads_and_batch_ranges(spark, settings, workspace):
     n_rows = run_scoring_job(spark, settings).count()
     raw = ["row_id", "customer_id", "market", F.col("tenure").cast("double")]
@@ -185,6 +196,23 @@ def test_a_second_backfill_changes_nothing(spark, settings, workspace):
     assert rows_ever_written(spark, workspace.backfilled_distances) == n_written
 
 
+def test_the_backfill_raises_and_withdraws_the_monitors_alerts(spark, settings, workspace, tmp_path):
+    def hours(rows):
+        return set(rows.select(*HOUR).collect())
+
+    spark.read.parquet(settings.traffic_log).where(~is_late()).write.parquet(f"{tmp_path}/on_time")
+    run_monitor_job(spark, replace(settings, traffic_log=f"{tmp_path}/on_time"))
+    before = hours(workspace.alerts.standing(spark))
+    changes = run_backfill_job(spark, settings)
+    raised, withdrawn = (hours(changes.where(changes.alert_change == kind)) for kind in ("raised", "withdrawn"))
+    assert raised and withdrawn and hours(workspace.alerts.standing(spark)) == before - withdrawn | raised
+    assert hours(workspace.alerts.read(spark).where("withdrawn")) == withdrawn
+
+    n_changes = rows_ever_written(spark, workspace.alerts)
+    assert hours(run_monitor_job(spark, settings).where("alert")) == before - withdrawn | raised
+    assert rows_ever_written(spark, workspace.alerts) == n_changes
+
+
 @pytest.mark.parametrize("load", [run_delivery_load, run_request_load])
 def test_loading_again_adds_nothing(spark, settings, awkward_dir, load):
     lines, requests = table_path(awkward_dir, "export_lines"), table_path(awkward_dir, "request_log")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from holdfast.queries import evaluation, features, ingestion, monitoring, registry, scoring
+from holdfast.queries import evaluation, features, ingestion, monitoring, preparation, registry, scoring
 from tests.support import data_dir
 
 
@@ -44,6 +44,19 @@ def test_a_request_body_is_parsed_once(plan_of, query):
     assert plan_of(query).count("format_string") == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "wide_column"),
+    [(ingestion.request_check, "body"), (monitoring.request_drift, "body"), (scoring.shadow_scoring, "handset")],
+)
+def test_repeated_rows_are_dropped_without_shuffling_wide_columns(plan_of, query, wide_column):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(query))
+    assert shuffled and not any(f"{wide_column}#" in columns for columns in shuffled)
+
+
+def test_prepared_rows_are_not_cleaned_again(plan_of):
+    assert not re.search("RLIKE|subscribers|Exchange", plan_of(preparation.prepare_splits))
+
+
 def test_drift_reads_only_the_monitored_columns(plan_of):
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(monitoring.drift_vs_history))
     assert re.findall(r"(\w+):", schema) == ["prediction_id", "endpoint_id", "served_at", "tenure", "monthly_charges"]

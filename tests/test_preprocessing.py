@@ -1,10 +1,10 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.columns import ColumnRoles
-from holdfast.errors import TooLargeError
-from holdfast.functions.names import aliased
-from holdfast.operators import preprocessing
+from holdfast.operators.layouts import VectorLayout
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.scaling import Scaler
 from holdfast.sources.tables import local_frame
@@ -24,7 +24,7 @@ def fitted(rows):
 
 
 def test_features_are_named_and_ordered_without_each_columns_first_value(fitted):
-    assert list(fitted.features()) == ["age", "plan.name_B`", "plan.name_b`~2", "plan.name_nan", "lines_2", "lines_10"]
+    assert fitted.feature_names() == ["age", "plan.name_B`", "plan.name_b`~2", "plan.name_nan", "lines_2", "lines_10"]
 
 
 def test_unknown_values_give_zeros_and_are_reported(spark, fitted):
@@ -35,13 +35,14 @@ def test_unknown_values_give_zeros_and_are_reported(spark, fitted):
 
 
 def test_the_vector_holds_the_named_features_in_order(rows, fitted):
-    for vector, *features in rows.select(fitted.vector(), *aliased(fitted.features())).collect():
-        assert vector == features
+    encoded = fitted.encode(rows)
+    assert encoded.columns == fitted.feature_names()
+    assert list(map(list, encoded.collect())) == [vector for (vector,) in rows.select(fitted.vector()).collect()]
 
 
-def test_indicators_fold_back_into_their_columns(rows, fitted):
-    folded = fitted.compact(rows.select(*aliased(fitted.features())))
-    assert folded.collect() == [(-1, None, "10"), (1, "b`", "2"), (None, "B`", "2"), (None, None, None)]
+def test_a_vector_keeps_null_and_the_first_value_apart(rows, fitted):
+    decoded = rows.select(*(VectorLayout.of(fitted).value(fitted.vector(), name) for name in fitted.columns))
+    assert decoded.collect() == [(-1, "A", "10"), (1, "b`", "2"), (None, "B`", "2"), (None, None, "1")]
 
 
 def test_saved_preprocessing_loads_unchanged(spark, fitted, tmp_path):
@@ -55,10 +56,8 @@ def test_a_constant_column_scales_to_zero_however_it_is_partitioned(spark):
 
 
 def test_an_export_may_have_no_categories(rows):
-    assert list(Preprocessor.fit(rows, ROLES.for_columns(["age"])).features()) == ["age"]
+    assert Preprocessor.fit(rows, ROLES.for_columns(["age"])).feature_names() == ["age"]
 
 
-def test_a_vocabulary_too_large_to_encode_densely_stops_instead_of_being_cut(rows, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_DENSE_VALUES", 6)
-    with pytest.raises(TooLargeError):
-        Preprocessor.fit(rows, ROLES)
+def test_undeclared_integer_categories_are_ordered_by_value(rows):
+    assert Preprocessor.fit(rows, replace(ROLES, integer_categories=())).vocabulary["lines"] == ["1", "2", "10"]

@@ -4,11 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from holdfast.columns import CUSTOMER_ROLES
-from holdfast.errors import DataError, SettingsError, TooLargeError
+from holdfast.errors import DataError, SettingsError
 from holdfast.sources import files, stores
 from holdfast.sources.exports import read_export
 from holdfast.sources.stores import InsertOnlyTable, KeyedTable
-from holdfast.sources.tables import collect_at_most, local_frame
+from holdfast.sources.tables import local_frame
 from tests.support import at, records, session_config
 
 PAIRS = "key string, value int"
@@ -17,7 +17,7 @@ HEADER = "customer_id,Plan.Name,senior,tenure,monthly_charges,total_charges,chur
 
 def test_csv_columns_get_their_declared_types(spark, tmp_path):
     # Made up for the test.
-    lines = ['007,"a, ""b""",1,12,29.85, ,Yes', "NA, x ,,n/a,12.5d,1.5,No", "c3,None"]
+    lines = ['007,"a, ""b""",1,12,29.85, ,Yes', "NA, x ,,n/a,-inf,1.5,No", "c3,None"]
     (tmp_path / "export.csv").write_text(HEADER + "\n".join(lines))
     assert sorted(read_export(spark, f"{tmp_path}/export.csv", CUSTOMER_ROLES.named).collect()) == [
         (1, "007", 'a, "b"', 1, 12.0, 29.85, " ", "Yes"),
@@ -26,6 +26,28 @@ def test_csv_columns_get_their_declared_types(spark, tmp_path):
     ]
 
 
+def test_unreadable_csv_values_are_set_aside_or_stop_the_read(spark, tmp_path):
+    # Made up and corrupted for the test.
+    lines = ["c1,x,1.0,1,2,3,No", "c2,x,Yes,1,2,3,No", 'c3,x,0,12 mo,"29,5",3,No', "c4,x,0.5,1,2,3,No"]
+    (tmp_path / "export.csv").write_text(HEADER + "\n".join(lines))
+    with pytest.raises(DataError, match="3 row.* unreadable value"):
+        read_export(spark, f"{tmp_path}/export.csv", CUSTOMER_ROLES.named)
+
+    export = read_export(spark, f"{tmp_path}/export.csv", CUSTOMER_ROLES.named, quarantine=f"{tmp_path}/aside")
+    assert export.select("row_id", "senior").collect() == [(1, 1)]
+    assert sorted(spark.read.parquet(f"{tmp_path}/aside").select("row_id", "senior", "_reason").collect()) == [
+        (2, "Yes", "senior is no int"),
+        (3, "0", "tenure is no double, monthly_charges is no double"),
+        (4, "0.5", "senior is no int"),
+    ]
+
+
+def test_undeclared_csv_categories_are_integers_only_if_all_values_are(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("rooms,code,size\n10,007,1\n2.0,12,3+\nNA,5,2\n")
+    rows = sorted(read_export(spark, f"{tmp_path}/export.csv", []).collect())
+    assert rows == [(1, 10, "007", "1"), (2, 2, "12", "3+"), (3, None, "5", "2")]
+
+
 def test_csv_rows_are_numbered_in_file_order_however_the_files_are_split(spark, tmp_path):
     for name, numbers in (("a.csv", range(1, 101)), ("b.csv", range(101, 401))):
         (tmp_path / name).write_text(HEADER + "".join(f"{number},x,0,1,2,3,No\n" for number in numbers))
@@ -89,16 +111,11 @@ def test_inserting_stored_rows_again_adds_nothing(spark, tmp_path, monkeypatch,
     table = InsertOnlyTable(str(tmp_path), ["id"], "day", "time")
     rows = [(key, date(2025, 3, 1 + key % 2), at(key)) for key in range(6)]
     for load in (rows[:4], rows[2:], []):
-        stored = table.insert(local_frame(spark, load, "id bigint, day date, time timestamp"))
+        table.insert(local_frame(spark, load, "id bigint, day date, time timestamp"))
+    stored = table.read(spark).select("id", "day", "time")
     assert sorted(tuple(row.values()) for row in records(stored)) == rows
 
 
-def test_a_result_that_must_be_small_is_never_cut_short(spark):
-    assert len(collect_at_most(spark.range(3), 3, "ids")) == 3
-    with pytest.raises(TooLargeError, match="more than 3 ids"):
-        collect_at_most(spark.range(4), 3, "ids")
-
-
 def test_text_files_are_not_overwritten(spark, tmp_path):
     files.write_json(spark, f"{tmp_path}/a.json", {"name": "Süd"})
     with pytest.raises(FileExistsError):

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from holdfast.operators.traffic import daily_summary
+from holdfast.operators.traffic import daily_summary, served_date
+from holdfast.plans.workspace import prediction_table
 from holdfast.queries import features_sql, ingestion_sql, monitoring_sql, registry_sql, scoring_sql
 from holdfast.settings import Settings
 from holdfast.sources.schemas import PREDICTION_LOG
@@ -22,6 +23,7 @@ from tests.support import assert_same_rows, at, frame, records, run_sql
 # Each job with its input table, the statement of its final result, and how to get that result from its table.
 JOBS = {
     "drift": ("prediction_log", monitoring_sql.DRIFT_MONITOR_STREAM, None),
+    "alerts": ("prediction_log", monitoring_sql.ENDPOINT_ALERTS_STREAM, None),
     "payloads": ("prediction_log", ingestion_sql.PAYLOAD_LOG_STREAM, daily_summary),
     "moments": ("prediction_log", features_sql.SCALER_FIT_STREAM, None),
     "risk": ("prediction_log", scoring_sql.LATEST_RISK_STREAM, None),
@@ -71,6 +73,8 @@ def test_batches_crashes_and_restarts_do_not_change_the_result(spark, job, awkwa
         workspace=str(tmp_path / "workspace"),
         training_export=table_path(awkward_dir, "subscribers"),
         imported_tables=awkward_dir,
+        feature_thresholds=dict.fromkeys(["tenure"] if job == "alerts" else ["tenure", "monthly_charges"], 0.3),
+        alert_email="monitoring@example.invalid",
         **{STREAM_JOBS[job].input_setting: str(inbox)},
     )
     first, *others = deliveries(table)
@@ -92,7 +96,7 @@ def prediction(key, served, logged, **values):
 
 
 def test_a_running_monitor_waits_until_an_hour_is_complete(spark, tmp_path):
-    monitor = DriftMonitor(StreamRunner(str(tmp_path), interval="1 minute"), Settings())
+    monitor = DriftMonitor(StreamRunner(str(tmp_path), interval="1 minute"), Settings(workspace=str(tmp_path)))
     early = [prediction(1, 0.5, 0.5, tenure=1), prediction(2, 1.9, 2.9, tenure=70), prediction(3, 1, 2.1, tenure=1)]
     monitor.handle_batch(frame(spark, PREDICTION_LOG, early))
     assert monitor.alerts.read(spark).isEmpty()
@@ -102,6 +106,57 @@ def test_a_running_monitor_waits_until_an_hour_is_complete(spark, tmp_path):
     assert [row.prediction_id for row in monitor.late.read(spark).collect()] == [3]
 
 
+@pytest.mark.parametrize("batches", [[[0, 1, 90]], [[0, 90], [1]], [[1], [0], [90]]], ids=str)
+def test_a_running_monitor_raises_the_same_alerts_in_any_file_order(spark, tmp_path, batches):
+    monitor = DriftMonitor(StreamRunner(str(tmp_path), interval="1 minute"), Settings(workspace=str(tmp_path)))
+    for hours in batches:
+        monitor.handle_batch(frame(spark, PREDICTION_LOG, [prediction(h, h, h, tenure=10 * h) for h in hours]))
+    assert [row["hour_start"] for row in records(monitor.alerts.standing(spark))] == [at(1)]
+
+
+def test_late_traffic_withdraws_an_alert_days_later_and_each_change_is_logged_once(spark, tmp_path):
+    settings = Settings(workspace=str(tmp_path), alert_email="team@example.invalid", feature_thresholds={"tenure": 0.5})
+    monitor = DriftMonitor(StreamRunner(str(tmp_path)), settings, count_late=True)
+    first = [prediction(1, 0, 0, tenure=1), prediction(2, 200, 200, tenure=70)]
+    late = [prediction(3, 100, 300, tenure=1), prediction(4, 100, 300, tenure=70)]
+    for rows in (first, first, late, late):
+        monitor.handle_batch(frame(spark, PREDICTION_LOG, rows))
+    assert monitor.alerts.standing(spark).isEmpty()
+    logged = records(monitor.alerts.notifications(spark).orderBy("change_no"))
+    assert [(row["hour_start"], row["change"], row["recipient"]) for row in logged] == [
+        (at(200), "raised", "team@example.invalid"),
+        (at(200), "withdrawn", "team@example.invalid"),
+    ]
+
+
+@pytest.mark.parametrize("job", ["drift", "payloads"])
+def test_a_batch_opens_only_its_dates_scans_its_input_once_and_writes_few_files(spark, tmp_path, job):
+    def handle(batch):
+        if job == "drift":
+            DriftMonitor(StreamRunner(str(tmp_path)), Settings(workspace=str(tmp_path))).handle_batch(batch)
+        else:
+            prediction_table(f"{tmp_path}/payloads").insert(batch.select("*", served_date()))
+
+    def counted(batches):
+        for batch in batches:
+            n_scanned.add(batch.num_rows)
+            yield batch
+
+    handle(frame(spark, PREDICTION_LOG, [prediction(h, h, h, tenure=h % 80) for h in range(0, 480, 10)]))
+    stored = set(tmp_path.glob("*/*_date=*/*.parquet"))
+    old = [file for file in stored if file.parent.name[-10:] < str(at(18 * 24).date())]
+    assert len(old) >= 18
+    for file in old:
+        # Corrupted for the test, so that opening the file would fail the batch.
+        file.write_bytes(b"no Parquet")
+
+    n_scanned, hour = spark.sparkContext.accumulator(0), [prediction(-key, 475, 475, tenure=1) for key in range(1, 200)]
+    handle(frame(spark, PREDICTION_LOG, hour).repartition(6).mapInArrow(counted, PREDICTION_LOG))
+    added = set(tmp_path.glob("*/*_date=*/*.parquet")) - stored
+    assert n_scanned.value == len(hour)
+    assert len(added) == len({file.parent for file in added}) == (3 if job == "drift" else 1)
+
+
 def test_streams_with_an_interval_take_up_files_in_the_background(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "job"
     inbox.mkdir()
