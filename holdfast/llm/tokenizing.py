@@ -1,60 +1,76 @@
 """Encoding whole columns of text with a ``tokenizers`` vocabulary."""
 
 import json
+import os
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from holdfast.llm.buffers import binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD = 130
-_PIECES_PER_CALL = 4096
+CACHE_BYTES = 64 * 2**20
+_PIECES_PER_CALL = 256
+
+# Kinds of bytes. The last two are printable.
+_UNKNOWN, _SPACE, _BREAK, _PUNCTUATION, _ALPHANUMERIC = range(5)
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A plain byte-level tokenizer never merges across the start of a space that borders on a printable character.
-    Texts are cut there, and each distinct piece is encoded once. Other tokenizers get their texts whole.
+    A plain byte-level tokenizer encodes words, punctuation and line breaks independently of each other. Texts are cut
+    wherever their ASCII characters prove such a border, and each distinct piece is encoded once. Other tokenizers get
+    their texts whole.
     """
 
     def __init__(self, tokenizer_file: bytes) -> None:
+        # A task has one core; the library would otherwise start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cuts_at_spaces = _is_plain_byte_level(json.loads(tokenizer_file))
-        self.cache: dict[bytes, bytes] = {}
-        self.cached_bytes = 0
+        config = json.loads(tokenizer_file)
+        self.kinds = _byte_kinds(config) if _is_plain_byte_level(config) else bytes(256)
+        self.known_pieces = self.known_ids = pa.array([], pa.large_binary())
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that delimit them."""
         data, text_offsets = flat_bytes(column)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_spaces:
-            printable = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-2] = (data[1:-1] == 0x20) & (printable[:-2] | printable[2:])
+        kinds = np.frombuffer(bytearray(data).translate(self.kinds), np.uint8)
+        # The start of a text says nothing about the text before it.
+        kinds[text_offsets[text_offsets < len(data)]] = _UNKNOWN
+        is_cut = _borders(kinds)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, piece_offsets = flat_bytes(encoded.take(pieces.indices))
+        ids, piece_offsets = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         return ids.view(ID_TYPE), piece_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _encode_pieces(self, pieces: np.ndarray) -> list[bytes]:
-        encoded = list(map(self.cache.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            strings = [piece.decode() for piece in pieces[places]]
-            for place, result in zip(places, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                encoded[place] = self.cache[pieces[place]] = np.array(result.ids, ID_TYPE).tobytes()
-                self.cached_bytes += len(pieces[place]) + len(encoded[place]) + _ENTRY_OVERHEAD
-        if self.cached_bytes > CACHE_BYTES:
-            self.cache, self.cached_bytes = {}, 0
-        return encoded
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. A full cache keeps its older half, which holds the frequent pieces."""
+        places = np.full(len(pieces) + 1, -1)
+        places[pc.index_in(self.known_pieces, pieces).fill_null(-1).to_numpy()] = np.arange(len(self.known_pieces))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self.known_pieces) + np.arange(len(new))
+        calls = [pieces.take(new[start : start + _PIECES_PER_CALL]) for start in range(0, len(new), _PIECES_PER_CALL)]
+        self.known_pieces = pa.concat_arrays([self.known_pieces, *calls])
+        self.known_ids = pa.concat_arrays([self.known_ids, *map(self._encode_each, calls)])
+        ids = self.known_ids.take(places[:-1])
+        if self.known_pieces.nbytes + self.known_ids.nbytes > CACHE_BYTES:
+            half = len(self.known_pieces) // 2
+            self.known_pieces, self.known_ids = self.known_pieces[:half], self.known_ids[:half]
+        return ids
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        strings = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        return binary_array(ids.values.to_numpy().view(np.uint8), ids.offsets.to_numpy() * ID_TYPE.itemsize)
 
 
 def _is_plain_byte_level(config: dict) -> bool:
@@ -64,5 +80,27 @@ def _is_plain_byte_level(config: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not config.get("normalizer")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in config["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in config["added_tokens"])
+        and not any(re.search(r"\s", token["content"]) for token in config["added_tokens"])
+    )
+
+
+def _byte_kinds(config: dict) -> bytes:
+    """An added token must not be cut, and ends the text before it. So its start and its punctuation prove nothing."""
+    kinds = dict.fromkeys(string.punctuation, _PUNCTUATION) | dict.fromkeys("\t\n\r", _BREAK) | {" ": _SPACE}
+    kinds |= dict.fromkeys(string.ascii_letters + string.digits, _ALPHANUMERIC)
+    for added in (token["content"] for token in config["added_tokens"]):
+        kinds |= dict.fromkeys({added[0], *set(added).intersection(string.punctuation)}, _UNKNOWN)
+    return bytes(kinds.get(chr(byte), _UNKNOWN) for byte in range(256))
+
+
+def _borders(kinds: np.ndarray) -> np.ndarray:
+    """Whether a piece begins before each byte, and at the end. A space goes with what follows; a break stands alone."""
+    padded = np.pad(kinds, (2, 2))
+    printable, blank = padded >= _PUNCTUATION, (padded == _SPACE) | (padded == _BREAK)
+    before, here = padded[1:-2], padded[2:-1]
+    return (
+        (blank[2:-1] & (printable[1:-2] | printable[3:]))
+        | ((before == _BREAK) & printable[2:-1])
+        | ((before == _ALPHANUMERIC) & (here == _PUNCTUATION))
     )

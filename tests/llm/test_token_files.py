@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -20,6 +20,7 @@ from tests.support import data_dir
 
 BYTE_BPE = vocabulary_path("byte_bpe_50k.json")
 PARTS = [" ", "  ", "\n", "\t", " ", " ", "\x00", "a", "The", "é", "漢", "😀", "'s", "'", "42", ".", "<|endoftext|>"]
+PARTS += ["\r\n", "\x0b", "\x1c", "\x85", ",", "!", "|", "…", "s", "ll"]
 
 
 @cache
@@ -36,8 +37,9 @@ def stream_of(docs):
 
 
 @pytest.mark.parametrize("path", [BYTE_BPE, vocabulary_path("word_bpe_49k.json")], ids=["by piece", "whole"])
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=5))
+@example(["a\n\n<|endoftext|>", "a\n\n <|endoftext|>\n\n", "b"])
 def test_encoding_a_column_equals_encoding_each_text(path, contents):
     encoder, tokenizer = encoders(path)
     ids, offsets = encoder.encode(pa.array(contents, pa.string()))
