@@ -30,7 +30,8 @@ def edit_distance(one, other):
 
 def test_exact_names_match_plain_python(spark, tmp_path):
     tricky = ["CC-BY cc_by\ncc by", "submit license", "mit licensed", "é MIT\n\nLicense.", "éMIT license"]
-    tricky += ["cc cc by by", "a mit license", "GNU (General) Public-License; Apache License mit license", "mit license"]
+    tricky += ["a mit license", "GNU (General) Public-License; Apache License mit license", "mit license"]
+    tricky += ["cc cc by by"]
     docs = sample_docs() + odd_docs() + list(enumerate(tricky))
     corpus(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
     report = queries.license_notices(spark, str(tmp_path))
