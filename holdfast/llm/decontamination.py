@@ -6,22 +6,27 @@ each item is fingerprinted at every offset, so that some window always lies whol
 of the fingerprints find all pairs within the Hamming radius. Each pair says where the item would begin, and the words
 there are compared with the item exactly, by weighted shingles.
 
-The documents are scanned twice. While the benchmark and the candidates are small enough to broadcast, which is
-measured, no text is shuffled.
+Windows are never shuffled: the index is broadcast, a large one in parts of a fixed size with one scan each. Texts are
+shuffled only if the candidates are too many to broadcast, which is measured.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import SettingsError
 from holdfast.llm.corpus import broadcast_if_small, let, row_key, select_rows, stored, texts, whole_text
-from holdfast.llm.simhash import block_keys, nearby_block_keys, with_fingerprint
+from holdfast.llm.simhash import N_BLOCKS, block_flips, block_keys, nearby_block_keys, with_fingerprint
+from holdfast.sources.tables import empty_frame
 
 # The least item length of each class, in words. Longer items are found by windows of the last class.
 LENGTH_CLASSES = (1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 25, 31, 39, 49, 61)
 STEPS_PER_WINDOW = 6
+# One scan of the documents looks for so many item windows that their keys and words are about this many numbers.
+INDEX_ENTRIES_PER_SCAN = 2**23
 
 
 @dataclass(frozen=True)
@@ -44,14 +49,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     the weighted share of the item's distinct shingles that an item-sized window holds; a shingle that k different
     items have, such as a stock question, weighs 1/k. ``start`` is the first word of the best window, from 0.
 
-    Every unedited copy of an item is found. An edited copy is found if one of its windows is within the radius.
-    Null texts, and items shorter than one shingle, match nothing. Null ids are reported as they are, and repeated
-    rows of either table once.
+    Every unedited copy of an item is found. An edited copy is found if one of its windows is within the radius and
+    keeps half of its words. Null texts, and items shorter than one shingle, match nothing. Null ids are reported as
+    they are, and repeated rows of either table once.
     """
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= matching.shingle_words)
     items = items.withColumn("item", F.xxhash64("words"))
     distinct_items = stored(items.select("item", "words").distinct(), "items")
-    candidates = stored(_candidates(docs, distinct_items, matching.radius), "candidates")
+    candidates = _candidates(docs, distinct_items, matching.radius)
 
     suspects = select_rows(texts(docs), candidates, "semi")
     suspects = suspects.select("doc_id", row_key().alias("row_key"), _words().alias("words"))
@@ -87,41 +92,52 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """Where items may lie: ``row_key``, ``item``, its ``length`` and the ``start``, in words."""
-    length, length_class = F.col("length"), F.col("length_class")
-    own_class = F.array_max(F.filter(F.lit(list(LENGTH_CLASSES)), lambda least: least <= length))
+    own_class = F.array_max(F.filter(F.lit(list(LENGTH_CLASSES)), lambda least: least <= F.col("length")))
     items = items.select("item", F.size("words").alias("length"), _hashes(F.col("words")).alias("hashes"))
-    items = items.withColumn("length_class", own_class)
-    in_use = [row.length_class for row in items.select(length_class).distinct().collect()] or [LENGTH_CLASSES[-1]]
-
-    index = _window_fingerprints(items, max(in_use), every_offset=True).select(
-        F.explode(nearby_block_keys(F.col("fingerprint"), length_class, radius)).alias("key"),
-        F.col("fingerprint").alias("wanted"),
-        F.col("start").alias("offset"),
-        "item",
-        "length",
-    )
-    classes = F.explode(F.lit(in_use)).alias("length_class")
+    wanted = _windows(items.withColumn("length_class", own_class), every_offset=True)
+    entries = F.sum(F.size("hashes") + N_BLOCKS * len(block_flips(radius)))
+    in_use, widest, n_entries = wanted.agg(F.collect_set("length_class"), F.max(F.size("hashes")), entries).first()
+    if not in_use:
+        return empty_frame(docs.sparkSession, "row_key string, item long, length int, start int")
+
+    wanted = stored(with_fingerprint(wanted, "hashes", widest), "windows")
+    classes = F.explode(F.lit(sorted(in_use))).alias("length_class")
     hashed = docs.select(row_key().alias("row_key"), _hashes(_words()).alias("hashes")).select("*", classes)
-    windows = _window_fingerprints(hashed, max(in_use), every_offset=False)
-    probes = windows.select("*", F.explode(block_keys(F.col("fingerprint"), length_class)).alias("key"))
+    windows = with_fingerprint(_windows(hashed, every_offset=False), "hashes", widest)
+    n_scans = math.ceil(n_entries / INDEX_ENTRIES_PER_SCAN)
+    parts = (wanted.where(F.pmod(F.xxhash64("item", "start"), n_scans) == part) for part in range(n_scans))
+    return reduce(DataFrame.union, (stored(_alignments(windows, part, radius), "candidates") for part in parts))
+
+
+def _alignments(windows: DataFrame, wanted: DataFrame, radius: int) -> DataFrame:
+    """The candidates that the documents' windows give with a bounded number of item windows."""
+    fingerprint, length_class = F.col("fingerprint"), F.col("length_class")
+    entries = wanted.select(F.explode(nearby_block_keys(fingerprint, length_class, radius)).alias("key"), fingerprint)
+    index = entries.groupBy("key").agg(F.collect_set(fingerprint).alias("nearby"))
+    origins = wanted.withColumnsRenamed({"fingerprint": "wanted", "start": "offset", "hashes": "wanted_hashes"})
+    # A window that repeats one common word has the fingerprint of that word, whatever else it holds.
+    n_kept = F.size(F.array_intersect("wanted_hashes", "hashes"))
     return (
-        probes.join(broadcast_if_small(stored(index, "index")), "key")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius)
+        windows.select("*", F.explode(block_keys(fingerprint, length_class)).alias("key"))
+        .join(F.broadcast(index), "key")
+        .select("*", F.explode("nearby").alias("wanted"))
+        .where(F.bit_count(fingerprint.bitwiseXOR(F.col("wanted"))) <= radius)
+        .join(F.broadcast(origins), ["length_class", "wanted"])
+        .where(2 * n_kept >= F.size(F.array_distinct("wanted_hashes")))
         .select("row_key", "item", "length", F.greatest(F.col("start") - F.col("offset"), F.lit(0)).alias("start"))
         .distinct()
     )
 
 
-def _window_fingerprints(rows: DataFrame, largest_class: int, every_offset: bool) -> DataFrame:
-    """Replace the word ``hashes`` by the ``start`` and ``fingerprint`` of each window of the row's ``length_class``."""
+def _windows(rows: DataFrame, every_offset: bool) -> DataFrame:
+    """Cut each row's word ``hashes`` into the windows of its ``length_class``, each with its ``start``."""
     length_class = F.col("length_class")
     step = F.greatest((length_class / STEPS_PER_WINDOW).cast("int"), F.lit(1))
     width = length_class - step + 1
     last_start = F.size("hashes") - width
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(1) if every_offset else step))
     windows = rows.select("*", F.explode(starts).alias("start"))
-    windows = windows.withColumn("hashes", F.slice("hashes", F.col("start") + 1, width))
-    return with_fingerprint(windows, "hashes", largest_class - max(largest_class // STEPS_PER_WINDOW, 1) + 1)
+    return windows.withColumn("hashes", F.slice("hashes", F.col("start") + 1, width))
 
 
 def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:

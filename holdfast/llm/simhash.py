@@ -13,12 +13,12 @@ BLOCK_BITS = 64 // N_BLOCKS
 
 
 def with_fingerprint(rows: DataFrame, features: str, max_features: int) -> DataFrame:
-    """Replace an array of at most ``max_features`` 64-bit hashes by its ``fingerprint``.
+    """Add the ``fingerprint`` of an array of at most ``max_features`` 64-bit hashes.
 
     A bit of the fingerprint is set if it is set in more than half of the hashes. All 64 votes are counted at once, by
     a circuit of full adders on whole words, which compiles to a few machine instructions per hash.
     """
-    carried = [name for name in rows.columns if name != features]
+    carried = rows.columns
     # Absent features vote against and for in turn, so that they change no majority and a tie counts as against.
     padding = [F.lit(-(place % 2)).cast("long") for place in range(max_features | 1)]
     votes = [F.coalesce(F.get(features, place), absent) for place, absent in enumerate(padding)]
@@ -44,12 +44,16 @@ def nearby_block_keys(fingerprint: Column, family: Column, radius: int) -> Colum
 
     If two fingerprints differ in at most ``radius`` bits, one block differs in at most ``radius // N_BLOCKS``.
     """
-    choices = (bits for count in range(radius // N_BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), count))
-    flips = F.lit([sum(1 << bit for bit in bits) for bits in choices])
-    keys = block_keys(fingerprint, family)
+    keys, flips = block_keys(fingerprint, family), F.lit(block_flips(radius))
     return F.flatten(F.transform(keys, lambda key: F.transform(flips, lambda flip: key.bitwiseXOR(flip))))
 
 
+def block_flips(radius: int) -> list[int]:
+    """The masks of all ways in which a block may differ and still be looked up."""
+    choices = (bits for count in range(radius // N_BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), count))
+    return [sum(1 << bit for bit in bits) for bits in choices]
+
+
 def _carries(votes: Sequence[Column]) -> list[Column]:
     """Words in which each bit is set half as often as in the votes, rounded down."""
     waiting, carries = deque(votes), []

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm import queries
+from holdfast.llm import decontamination, queries
 from holdfast.llm.decontamination import Matching, contamination_report, decontaminate, find_contamination
 from holdfast.llm.simhash import block_keys, nearby_block_keys, with_fingerprint
 from holdfast.sources.tables import local_frame
@@ -23,7 +23,7 @@ def test_fingerprints_are_bitwise_majorities(spark, max_features):
     rng = random.Random(max_features)
     rows = [(size, [signed(rng.getrandbits(64)) for _ in range(size)]) for size in range(1, max_features + 1)]
     found = with_fingerprint(local_frame(spark, rows, "size int, hashes array<long>"), "hashes", max_features)
-    assert dict(found.collect()) == {
+    assert dict(found.drop("hashes").collect()) == {
         size: signed(sum(1 << bit for bit in range(64) if 2 * sum(one >> bit & 1 for one in hashes) > size))
         for size, hashes in rows
     }
@@ -39,7 +39,8 @@ def test_fingerprints_within_the_radius_share_a_key(spark, radius):
     assert local_frame(spark, pairs, "one long, other long").where(~meet).isEmpty()
 
 
-def test_copies_of_every_length_are_found_at_every_offset(spark, as_if_large):
+def test_copies_of_every_length_are_found_at_every_offset(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_ENTRIES_PER_SCAN", 50_000)
     items = [(length, prose(length, length)) for length in [*range(5, 64), 300]]
     docs, expected = [], Counter()
     for length, item in items:
