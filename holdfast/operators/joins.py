@@ -29,7 +29,13 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    return salted_lookup(facts, dimension, key, spread_by, how, hot_in)
 
+
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left", hot_in: DataFrame | None = None
+) -> DataFrame:
+    """As ``lookup``, for a dimension that is known to be too large to be worth measuring."""
     copies = max(2, shuffle_partitions(facts))
     is_hot = F.xxhash64(key).isin(_frequent_hashes(facts if hot_in is None else hot_in, key, min(copies, MAX_HOT_KEYS)))
     salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), copies).cast("int")).otherwise(0)
