@@ -21,7 +21,7 @@ from holdfast.errors import SettingsError
 from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import broadcast_if_small, row_key, select_rows, stored
 from holdfast.llm.shingling import shingle_sets
-from holdfast.operators.joins import lookup
+from holdfast.operators.joins import lookup, salted_lookup
 
 # A list with more sets than this gets a pivot.
 CROWDED = 4
@@ -231,8 +231,11 @@ def _pair(one: Column, other: Column) -> tuple[Column, Column]:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    for end in ("first", "second"):
-        pairs = pairs.join(sets.select("set_id", "size", "shingles").toDF(end, f"{end}_size", f"{end}_set"), end)
+    """The pairs that link. A pivot can be in most of them, so its pairs are spread over many tasks."""
+    pairs = bare_pairs = stored(pairs, "pairs")
+    for end, other_end in (("first", "second"), ("second", "first")):
+        contents = sets.select("set_id", "size", "shingles").toDF(end, f"{end}_size", f"{end}_set")
+        pairs = salted_lookup(pairs, contents, end, other_end, "inner", hot_in=bare_pairs)
     shared = F.size(F.array_intersect("first_set", "second_set"))
     links = F.exists(F.array(shared), lambda count: similarity.links(count, F.col("first_size"), F.col("second_size")))
     return pairs.where(links).select("first", "second")
