@@ -15,7 +15,7 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of text, which bounds the arrays derived from one."""
     for batch in batches:
-        slice_no = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
+        slice_no = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // SLICE_BYTES
         for start, end in pairwise([*run_starts(slice_no), batch.num_rows]):
             yield batch.slice(start, end - start)
 

@@ -1,13 +1,15 @@
 """What the corpus operators share: words, row keys, stored intermediate results and measured broadcasts."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.names import ColumnOrName
+from holdfast.llm.buffers import SLICE_BYTES
 from holdfast.operators.joins import fits_broadcast
 from holdfast.sources.files import fresh_folder
 
@@ -34,11 +36,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+@contextmanager
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """Within this, a write frees its shuffle files as it ends, and texts reach Python in small batches."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    }
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows, written once as a table in the shared folder. Unlike a checkpoint, it can be read by column."""
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
-    rows.write.parquet(path, compression="zstd")
+    with lean_writes(spark):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

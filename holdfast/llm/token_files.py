@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.errors import SettingsError
 from holdfast.llm.buffers import binary_array, offsets_of, text_slices
-from holdfast.llm.corpus import per_worker, texts
+from holdfast.llm.corpus import lean_writes, per_worker, texts
 from holdfast.llm.tokenizing import ID_TYPE, TextEncoder
 from holdfast.operators.ordering import sum_before
 from holdfast.sources import files
@@ -69,7 +69,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     by_id = F.col("doc_id").asc_nulls_last()
     ordered = texts(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-    ordered.mapInArrow(write_shard, CHUNK_SCHEMA).write.parquet(f"{folder}/chunks")
+    with lean_writes(spark):
+        ordered.mapInArrow(write_shard, CHUNK_SCHEMA).write.parquet(f"{folder}/chunks")
 
     # One row per task.
     sizes = _read_chunks(spark, folder).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
