@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -20,6 +21,24 @@ def folder():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, folder):
+    """Training on small tables leaves most cores idle, so the selected tests' queries run side by side."""
+
+    def run(test_name):
+        return records(getattr(training, test_name.removeprefix("test_"))(spark, folder))
+
+    names = [test.name for test in request.session.items if "running_queries" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def answer(request, running_queries):
+    """The rows of the training query that the test is named after."""
+    return running_queries[request.node.name].result()
+
+
 @pytest.fixture(scope="module")
 def customers(folder):
     return {row["row_id"]: row for row in labelled(clean_rows("subscribers", folder))}
@@ -77,8 +96,8 @@ def newest_model_and_recent_rows(folder):
     return trees_of(nodes), standardised(rows, clean_rows("subscribers", folder))
 
 
-def test_train_to_approval(spark, folder, sizes, baseline):
-    (result,) = records(training.train_to_approval(spark, folder))
+def test_train_to_approval(answer, folder, sizes, baseline):
+    (result,) = answer
     versions = records(run_sql("SELECT version_no FROM model_versions WHERE model_name = 'churn-core'", folder))
     assert sizes.items() <= result.items()
     assert result["rejected_rows"] == len(clean_rows("subscribers", folder)) - sum(sizes.values())
@@ -87,8 +106,8 @@ def test_train_to_approval(spark, folder, sizes, baseline):
     assert (result["approved"], result["version_no"]) == (True, max(column(versions, "version_no")) + 1)
 
 
-def test_train_and_log(spark, folder, customers, sizes):
-    rows = records(training.train_and_log(spark, folder))
+def test_train_and_log(answer, customers, sizes):
+    rows = answer
     held_out = [customers[row["row_id"]] for row in rows]
     labels, probabilities = column(held_out, "churned"), column(rows, "probability")
     assert len(set(column(rows, "row_id"))) == len(rows) == sizes["test_rows"]
@@ -98,8 +117,8 @@ def test_train_and_log(spark, folder, customers, sizes):
     assert fmean(probabilities) == pytest.approx(fmean(labels), abs=0.02)
 
 
-def test_resume_training_run(spark, folder, sizes, baseline):
-    stopped, resumed, stricter = attempts = records(training.resume_training_run(spark, folder))
+def test_resume_training_run(answer, sizes, baseline):
+    stopped, resumed, stricter = attempts = answer
     assert column(attempts, "prepare_action") == ["ran", "reused", "reused"]
     assert column(attempts, "train_action") == ["stopped", "ran", "reused"]
     assert all(sizes.items() <= attempt.items() for attempt in attempts)
@@ -107,8 +126,8 @@ def test_resume_training_run(spark, folder, sizes, baseline):
     assert column(attempts, "approved") == [None, resumed["auc"] > 0.7, resumed["auc"] > 0.85]
 
 
-def test_fit_boosted_trees(spark, folder, customers, baseline):
-    trees = trees_of(records(training.fit_boosted_trees(spark, folder)))
+def test_fit_boosted_trees(answer, customers, baseline):
+    trees = trees_of(answer)
     assert list(trees) == list(range(1, 101))
     for tree in trees.values():
         inner = [number for number, node in tree.items() if node["feature"] is not None]
@@ -120,15 +139,15 @@ def test_fit_boosted_trees(spark, folder, customers, baseline):
     assert pair_auc(labels, probabilities) > baseline
 
 
-def test_model_roundtrip(spark, folder, later):
-    rows = records(training.model_roundtrip(spark, folder))
+def test_model_roundtrip(answer, later):
+    rows = answer
     assert sorted(column(rows, "row_id")) == list(later)
     assert column(rows, "probability_before") == column(rows, "probability_after")
     assert pair_auc([later[row["row_id"]]["churned"] for row in rows], column(rows, "probability_after")) > 0.6
 
 
-def test_boosting_curve(spark, folder, customers, sizes):
-    curve = sorted(records(training.boosting_curve(spark, folder)), key=lambda row: row["n_trees"])
+def test_boosting_curve(answer, customers, sizes):
+    curve = sorted(answer, key=lambda row: row["n_trees"])
     (best,) = [row for row in curve if row["is_best"]]
     labels = column(customers.values(), "churned")
     assert column(curve, "n_trees") == list(range(1, 101)) and sizes.items() <= best.items()
@@ -136,8 +155,8 @@ def test_boosting_curve(spark, folder, customers, sizes):
     assert best["test_loss"] == min(column(curve, "test_loss")) < log_loss(labels, [fmean(labels)] * len(labels))
 
 
-def test_hyperparameter_search(spark, folder, sizes, baseline):
-    rows = records(training.hyperparameter_search(spark, folder))
+def test_hyperparameter_search(answer, sizes, baseline):
+    rows = answer
     (best,) = [row for row in rows if row["is_best"] or row["test_auc"] is not None]
     assert len({(row["learning_rate"], row["max_depth"], row["n_estimators"]) for row in rows}) == 8
     assert len(set(column(rows, "valid_auc"))) == 8
@@ -145,8 +164,8 @@ def test_hyperparameter_search(spark, folder, sizes, baseline):
     assert best["valid_auc"] == max(column(rows, "valid_auc")) and best["test_auc"] > baseline
 
 
-def test_cross_validation(spark, folder, customers):
-    rows = records(training.cross_validation(spark, folder))
+def test_cross_validation(answer, customers):
+    rows = answer
     assert sorted(column(rows, "row_id")) == list(customers)
     for fold_no in (1, 2, 3):
         fold = [customers[row["row_id"]] | row for row in rows if row["fold_no"] == fold_no]
@@ -154,8 +173,8 @@ def test_cross_validation(spark, folder, customers):
         assert pair_auc(column(fold, "churned"), column(fold, "probability")) > auc_of_short_tenure(fold)
 
 
-def test_market_models(spark, folder, customers):
-    results = {row["market"]: row for row in records(training.market_models(spark, folder))}
+def test_market_models(answer, customers):
+    results = {row["market"]: row for row in answer}
     assert {market: row["n_rows"] for market, row in results.items()} == Counter(column(customers.values(), "market"))
     for market, result in results.items():
         rows = [row for row in customers.values() if row["market"] == market]
@@ -165,10 +184,10 @@ def test_market_models(spark, folder, customers):
         assert len(rows) < 2000 or result["auc"] > auc_of_short_tenure(rows)
 
 
-def test_daily_retraining(spark, folder):
+def test_daily_retraining(answer, folder):
     usable = f"SELECT {day('delivered_at')} AS day, (churn = 'Yes')::INT AS churned, tenure FROM records"
     delivered = records(run_sql(f"WITH {PARSED_LINES} {usable} WHERE churn IN ('Yes', 'No')", folder))
-    days = records(training.daily_retraining(spark, folder))
+    days = answer
     assert column(days, "run_date") == sorted(set(column(delivered, "day")))
     assert set(np.diff(column(days, "version_no"))) == {1}
     for result in days:
@@ -177,8 +196,8 @@ def test_daily_retraining(spark, folder):
         assert result["status"] == "approved" and result["auc"] > auc_of_short_tenure(rows)
 
 
-def test_retrain_after_drift(spark, folder, customers, later):
-    results = {row["model_kind"]: row for row in records(training.retrain_after_drift(spark, folder))}
+def test_retrain_after_drift(answer, customers, later):
+    results = {row["model_kind"]: row for row in answer}
     old, retrained, n_recent = results["old"], results["retrained"], len(labelled(later.values()))
     assert old["test_rows"] == retrained["test_rows"] == math.ceil(n_recent / 5)
     assert old["train_rows"] == len(customers)
@@ -186,16 +205,16 @@ def test_retrain_after_drift(spark, folder, customers, later):
     assert retrained["auc"] > old["auc"]
 
 
-def test_drift_classifier(spark, folder, later):
+def test_drift_classifier(answer, folder, later):
     exports = [{row["row_id"]: row for row in clean_rows("subscribers", folder)}, later]
-    rows = records(training.drift_classifier(spark, folder))
+    rows = answer
     charges = [exports[row["drifted"]][row["row_id"]]["monthly_charges"] or 0 for row in rows]
     assert len(rows) == math.ceil(sum(map(len, exports)) / 5)
     assert pair_auc(column(rows, "drifted"), column(rows, "probability")) > pair_auc(column(rows, "drifted"), charges)
 
 
-def test_drift_triggered_retraining(spark, folder, later):
-    endpoints = records(training.drift_triggered_retraining(spark, folder))
+def test_drift_triggered_retraining(answer, folder, later):
+    endpoints = answer
     log = records(run_sql("SELECT DISTINCT prediction_id, endpoint_id, served_at FROM prediction_log", folder))
     assert endpoints
     for result in endpoints:
