@@ -43,7 +43,7 @@ def cut_fragments(data: np.ndarray, offsets: np.ndarray, window: int) -> Fragmen
         chosen = _anchor_places(nearby, count, n_starts)
         firsts = (differs_from_previous(chosen) | is_edge[base : base + count]).nonzero()[0]
         starts.append(base + firsts)
-        anchors.append(_hash_stretches(nearby, chosen[firsts], anchor_bytes))
+        anchors.append(_hash_stretches(nearby, chosen[firsts].astype(np.intp), anchor_bytes))
 
     starts = np.concatenate(starts)
     rows = np.repeat(np.arange(len(text_stops)), np.diff(np.searchsorted(starts, offsets)))
@@ -56,7 +56,7 @@ def _hash_stretches(words: np.ndarray, starts: np.ndarray, length: int) -> np.nd
     """Hashes of ``length`` bytes from each start, given the eight bytes from every position as ``words``."""
     hashes = np.zeros(len(starts), np.uint64)
     for done in range(0, length, 8):
-        hashes = mixed(hashes + (words[starts + done] << np.uint64(8 * max(done + 8 - length, 0))))
+        hashes = mixed(hashes + (words[done:].take(starts) << np.uint64(8 * max(done + 8 - length, 0))))
     return hashes
 
 

@@ -15,9 +15,10 @@ one by one, so that no phrase, however frequent, can fill a shard.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -36,7 +37,7 @@ from holdfast.llm.suffix_sorting import MAX_DEPTH, Scratch, batches, sort_suffix
 from holdfast.operators.joins import shuffle_partitions
 from holdfast.sources import files
 
-_ANCHORS = "bucket long, anchor array<long>, first_doc array<long>, n_docs array<int>, block long"
+_ANCHORS = "bucket long, anchor array<int>, first_doc array<long>, n_docs array<int>, block long"
 _ROUTES = "block long, anchor array<long>, route array<long>"
 _SEGMENTS = pa.schema(
     {"route": pa.int64(), "content": pa.binary(), **dict.fromkeys(["doc", "block", "start", "end"], pa.int64())}
@@ -46,6 +47,7 @@ RESULT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start long, end
 
 _LAST_ID = np.iinfo(np.int64).max
 _BY_WINDOW = np.iinfo(np.int64).min
+_SEGMENTS_PER_BATCH = 2**14
 _SEGMENT_PLACE = np.dtype([("offset", "i8"), ("doc", "i8"), ("block", "i8"), ("start", "i8")])
 
 
@@ -60,7 +62,7 @@ class Sharding:
     """
 
     block_bytes: int = 6 * 2**20
-    blocks_per_shard: int = 3
+    blocks_per_shard: int = 2
     common_docs: int = 256
     ubiquitous_docs: int = 100_000
     max_array_bytes: int = 16 * 2**20
@@ -94,7 +96,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sharding: Sharding = Sh
     routes = anchors.groupBy("bucket").applyInArrow(lambda reports: steps.route_anchors(reports), _ROUTES)
     routed = by_block().cogroup(routes.groupBy("block"))
     segments = routed.applyInArrow(lambda rows, found: steps.cut_segments(rows, found), from_arrow_schema(_SEGMENTS))
-    shards = segments.repartition(n_shards, "route").sortWithinPartitions("content", "doc")
+    shards = segments.repartition(n_shards, "route").sortWithinPartitions("route", "content", "doc")
     marked = by_block().cogroup(shards.mapInArrow(steps.find_repeats, _SPANS).groupBy("block"))
     return marked.applyInArrow(lambda rows, spans: steps.cut_out(rows, spans), RESULT_SCHEMA)
 
@@ -124,17 +126,17 @@ class _Steps:
 
     def report_anchors(self, rows: pa.Table) -> pa.Table:
         block = _Block(rows)
-        fragments = cut_fragments(block.data, block.offsets, self.window)
+        fragments = self._fragments(block)
         order = fragments.anchors.argsort(kind="stable")
         anchors, docs = fragments.anchors[order], block.docs[fragments.rows[order]]
         firsts = run_starts(anchors)
         n_docs = np.add.reduceat(differs_from_previous(anchors) | differs_from_previous(docs), firsts, dtype=np.int32)
-        buckets = (anchors[firsts] >> 32) * self.n_buckets >> 32
-        report = _packed("bucket", buckets, anchor=anchors[firsts], first_doc=docs[firsts], n_docs=n_docs)
+        buckets, within_bucket = anchors[firsts] >> 32, anchors[firsts].astype(np.int32)
+        report = _packed("bucket", buckets, anchor=within_bucket, first_doc=docs[firsts], n_docs=n_docs)
         return report.append_column("block", pa.array(np.full(len(report), block.number)))
 
     def route_anchors(self, reports: pa.Table) -> pa.Table:
-        anchors = _flat(reports["anchor"])
+        anchors = _flat(reports["anchor"]).view(np.uint32) | np.int64(reports["bucket"][0].as_py() << 32)
         order = anchors.argsort()
         anchors = anchors[order]
         firsts = run_starts(anchors)
@@ -163,21 +165,19 @@ class _Steps:
                     own_route = xxhash.xxh3_64_intdigest(data[first : first + self.window]) >> 1
                     yield from dispatch(own_route, doc, first, first + self.window)
 
-        routed = _routed_runs(cut_fragments(block.data, block.offsets, self.window), routes)
+        routed = _routed_runs(self._fragments(block), routes)
         columns = routed.anchors, block.docs[routed.rows], routed.starts, routed.stops + self.window - 1
         segments = chain.from_iterable(map(dispatch, *(column.tolist() for column in columns)))
         return pa.Table.from_struct_array(pa.array(segments, pa.struct(_SEGMENTS)))
 
     def find_repeats(self, segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of a shard's segments, sorted by content and document: the spans that an earlier document holds."""
+        """Of a shard's segments, sorted by route, content and document: the spans that an earlier document holds."""
         text, places = _Growing(self.scratch, np.dtype(np.uint8)), _Growing(self.scratch, _SEGMENT_PLACE)
-        last_content, first_doc = None, None
-        for batch in segments:
+        rows = (zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch)) for batch in segments)
+        for batch in batched(_without_idle_bytes(chain.from_iterable(rows)), _SEGMENTS_PER_BATCH):
             copies, contents, new_places, offset = [], [], [], text.length
-            for content, doc, block, start, end in zip(*batch.drop_columns("route").to_pydict().values()):
-                if content != last_content:
-                    last_content, first_doc = content, doc
-                if content is None or first_doc < doc:
+            for content, doc, block, start, end in batch:
+                if content is None:
                     copies.append((block, start, end))
                 else:
                     contents.append(content)
@@ -196,19 +196,23 @@ class _Steps:
         offsets = self.scratch.array(len(places), np.int64)
         offsets[:] = places["offset"]
         segment_at = self.scratch.array(len(suffixes), suffixes.dtype)
-        for part in batches(len(suffixes)):
-            segment_at[part] = np.searchsorted(offsets, np.arange(part.start, part.stop), "right") - 1
+        segment_at[offsets[1:-1]] = 1
+        np.cumsum(segment_at, dtype=segment_at.dtype, out=segment_at)
 
         def windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-            """The start and the document of every window, with a number that exactly the equal windows share."""
+            """The start and document of every window that has an equal, with a number that just the equals share."""
             n_runs = 0
             for part in batches(len(suffixes)):
-                starts, runs = suffixes[part], n_runs + (commons[part] < self.window).cumsum()
-                segments, n_runs = segment_at[starts], runs[-1]
-                whole = starts + self.window <= offsets[segments + 1]
-                yield starts[whole], places["doc"][segments[whole]], runs[whole] - 1
-
-        first_docs, is_repeat = self.scratch.array(len(suffixes), np.int64), self.scratch.array(len(suffixes), bool)
+                continues = np.append(commons[part.start : part.stop + 1] >= self.window, False)
+                opens = (~continues[:-1] & continues[1:])[: part.stop - part.start]
+                in_run = (opens | continues[: len(opens)]).nonzero()[0]
+                starts, runs = suffixes[part][in_run], n_runs + opens.cumsum()[in_run] - 1
+                segments, n_runs = segment_at.take(starts).astype(np.intp), n_runs + opens.sum()
+                whole = (starts + self.window <= offsets.take(segments + 1)).nonzero()[0]
+                yield starts[whole], places["doc"][segments[whole]], runs[whole]
+
+        first_docs = self.scratch.array(len(suffixes) // 2, np.int64)
+        is_repeat = self.scratch.array(len(suffixes), bool)
         first_docs[:] = _LAST_ID
         for _, docs, runs in windows():
             np.minimum.at(first_docs, runs, docs)
@@ -244,6 +248,11 @@ class _Steps:
             }
         )
 
+    def _fragments(self, block: _Block) -> Fragments:
+        """With anchors shortened to a bucket and 32 bits. If two coincide, that only sends a little more to a shard."""
+        fragments = cut_fragments(block.data, block.offsets, self.window)
+        return fragments._replace(anchors=fragments.anchors % (self.n_buckets << 32))
+
 
 class _Growing:
     """A scratch array that can be appended to."""
@@ -262,6 +271,25 @@ class _Growing:
         return self.array[: self.length]
 
 
+def _without_idle_bytes(sorted_segments: Iterable[tuple]) -> Iterator[tuple]:
+    """The segments without their route, and without content where an earlier document has an equal segment.
+
+    If all other segments of a route are of one document, they hold no repeat, and are left out.
+    """
+    for _, of_route in groupby(sorted_segments, itemgetter(0)):
+        waiting, contested, last_content, first_doc = [], False, None, None
+        for _, content, doc, *place in of_route:
+            if content != last_content:
+                last_content, first_doc = content, doc
+            if content is None or first_doc < doc:
+                yield None, doc, *place
+                continue
+            waiting.append((content, doc, *place))
+            if contested := contested or doc != waiting[0][1]:
+                yield from waiting
+                waiting = []
+
+
 def _routed_runs(fragments: Fragments, routes: pa.Table) -> Fragments:
     """The fragments whose anchors have a route, with the route as anchor, and joined where neighbours share it."""
     found = pc.index_in(fragments.anchors, pa.array(_flat(routes["anchor"]))).fill_null(-1).to_numpy()

@@ -17,9 +17,9 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from holdfast.llm.buffers import differs_from_previous
+from holdfast.llm.buffers import run_starts
 
-BATCH = 2**16
+BATCH = 2**14
 MAX_DEPTH = 2**15 - 1
 # Stands for a common prefix that cannot be induced, because the neighbour came from another batch or queue.
 _UNKNOWN = -1
@@ -85,12 +85,14 @@ class _SuffixQueue:
 
     def push(self, keys: np.ndarray, suffixes: np.ndarray, commons: np.ndarray | None) -> None:
         """Add entries that are sorted by key."""
-        is_first, serial = differs_from_previous(keys), np.arange(len(keys))
-        slots = self.tails[keys] + serial - np.maximum.accumulate(serial * is_first)
-        self.tails[keys] = slots + 1
+        firsts = run_starts(keys)
+        distinct, counts = keys.take(firsts).astype(np.intp), np.concatenate([firsts, [len(keys)]])[1:] - firsts
+        tails = self.tails.take(distinct)
+        slots = (tails - firsts).repeat(counts) + np.arange(len(keys))
+        self.tails[distinct] = tails + counts
         self.suffixes[slots], self.filled[slots] = suffixes, True
         if commons is not None:
-            self.commons[slots] = np.where(is_first, _UNKNOWN, commons)
+            self.commons[slots], self.commons[tails] = commons, _UNKNOWN
 
     def pops(self) -> Iterator[slice]:
         """The places of the least entries, as many at a time as no later push can come before."""
@@ -143,11 +145,11 @@ class _Level:
 
     def _same_stretches(self, ones: np.ndarray, others: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The last stretch, which has no length, equals no other."""
-        length = lengths[ones]
-        same = (length == lengths[others]) & (length > 0)
+        length = lengths.take(ones)
+        same = (length == lengths.take(others)) & (length > 0)
         undecided, step = same.nonzero()[0], 0
         while len(undecided):
-            equal = self.symbols[ones[undecided] + step] == self.symbols[others[undecided] + step]
+            equal = self.symbols[step:].take(ones[undecided]) == self.symbols[step:].take(others[undecided])
             same[undecided], step = equal, step + 1
             undecided = undecided[equal & (length[undecided] > step)]
         return same
@@ -167,21 +169,21 @@ class _Level:
         """Induce the rising suffixes from the largest down, or the falling ones from the least up."""
         queue = _SuffixQueue(self._key_sizes(seeds, rising), self.text.scratch)
         for part in batches(len(seeds)):
-            keys = self._keys(seeds[part], rising) + 1
+            keys = self._keys(self.symbols.take(seeds[part]), rising) + 1
             order = keys.argsort(kind="stable")
             queue.push(keys[order], seeds[part][order], None if commons is None else commons[part][order])
         if not rising and len(self.symbols):
             last = np.array([len(self.symbols) - 1])
-            queue.push(self._keys(last, rising), last, np.array([_UNKNOWN]))
+            queue.push(self._keys(self.symbols[last], rising), last, np.array([_UNKNOWN]))
 
         for part in queue.pops():
             longer = queue.suffixes[part] - 1
-            parents = ((self.rises[longer] == rising) & (longer >= 0)).nonzero()[0]
-            keys = self._keys(longer[parents], rising)
+            parents = ((self.rises.take(longer) == rising) & (longer >= 0)).nonzero()[0]
+            keys = self._keys(self.symbols.take(longer.take(parents)), rising)
             order = keys.argsort(kind="stable")
-            parents = parents[order]
+            parents = parents.take(order)
             induced = None if commons is None else self._induced_commons(queue, part, parents)
-            queue.push(keys[order], longer[parents], induced)
+            queue.push(keys.take(order), longer.take(parents), induced)
         return queue
 
     def _induced_commons(self, queue: _SuffixQueue, part: slice, parents: np.ndarray) -> np.ndarray:
@@ -190,40 +192,40 @@ class _Level:
         unknown = (commons == _UNKNOWN).nonzero()[0]
         ones, others = (self._origin(queue.suffixes[part.start + unknown - back]) for back in (0, 1))
         commons[unknown] = self.text.common(ones, others)
-        between = np.minimum.reduceat(np.append(commons, commons[:1]), np.append(0, parents + 1))[:-1]
+        between = np.minimum.reduceat(np.concatenate([commons, commons[:1]]), np.concatenate([[0], parents + 1]))
         suffixes = queue.suffixes[part][parents]
-        return np.minimum(self._origin(suffixes) - self._origin(suffixes - 1) + between, self.text.depth)
+        return np.minimum(self._origin(suffixes) - self._origin(suffixes - 1) + between[:-1], self.text.depth)
 
     def _falling_reversed(self, upward: _SuffixQueue) -> Entries:
         """The falling suffixes of an ascending pass from the largest down, each with what it shares with the last."""
         suffixes, count = self._array(len(upward.suffixes)), 0
         commons = self.text.scratch.array(len(suffixes) + 1, np.int16)
         for part in batches(len(suffixes)):
-            falls = ~self.rises[upward.suffixes[::-1][part]]
+            falls = ~self.rises.take(upward.suffixes[::-1][part])
             end = count + int(falls.sum())
-            suffixes[count:end] = upward.suffixes[::-1][part][falls]
-            commons[count + 1 : end + 1], count = upward.commons[::-1][part][falls], end
+            suffixes[count:end] = upward.suffixes[::-1][part].compress(falls)
+            commons[count + 1 : end + 1], count = upward.commons[::-1][part].compress(falls), end
         return suffixes[:count], commons[:count]
 
     def _key_sizes(self, seeds: np.ndarray, rising: bool) -> np.ndarray:
         sizes = self._array(2 * self.n_symbols)
         one = sizes.dtype.type(1)
         for part in self._batches():
-            np.add.at(sizes, self._keys(part, rising)[self.rises[part] == rising], one)
+            np.add.at(sizes, self._keys(self.symbols[part].compress(self.rises[part] == rising), rising), one)
         for part in batches(len(seeds)):
-            np.add.at(sizes, self._keys(seeds[part], rising) + 1, one)
+            np.add.at(sizes, self._keys(self.symbols.take(seeds[part]), rising) + 1, one)
         return sizes
 
-    def _keys(self, suffixes: np.ndarray | slice, rising: bool) -> np.ndarray:
+    def _keys(self, symbols: np.ndarray, rising: bool) -> np.ndarray:
         """Even keys by first symbol, in the direction of the pass. The odd key after each is left for its seeds."""
-        symbols = self.symbols[suffixes].astype(np.int16 if self.n_symbols <= 2**14 else self.text.index_type)
+        symbols = symbols.astype(np.uint16 if self.n_symbols <= 2**15 else self.text.index_type)
         return 2 * (self.n_symbols - 1 - symbols if rising else symbols)
 
     def _valleys_among(self, suffixes: np.ndarray) -> np.ndarray:
-        return suffixes[self.rises[suffixes] & ~self.rises[suffixes - 1] & (suffixes > 0)]
+        return suffixes.compress(self.rises.take(suffixes) & ~self.rises.take(suffixes - 1) & (suffixes > 0))
 
     def _origin(self, suffixes: np.ndarray) -> np.ndarray:
-        return suffixes if self.origins is None else self.origins[suffixes]
+        return suffixes if self.origins is None else self.origins.take(suffixes)
 
     def _batches(self) -> Iterator[slice]:
         return batches(len(self.symbols))
