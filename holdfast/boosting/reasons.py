@@ -55,8 +55,9 @@ def _node_weights(background: DataFrame, model: BoostedModel) -> list[dict[int,
     def leaf_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for features in (Features(batch, encoding) for batch in batches):
             for place, tree in enumerate(trees):
-                sizes = np.bincount(tree.route(features.goes_right, features.n_rows), minlength=tree.n_leaves)
-                yield pa.record_batch({"place": [place] * len(sizes), "leaf": tree.leaves(), "n_rows": sizes})
+                leaves = tree.leaves()
+                sizes = np.bincount(tree.route(features.goes_right, features.n_rows), minlength=len(leaves))
+                yield pa.record_batch({"place": [place] * len(sizes), "leaf": leaves, "n_rows": sizes})
 
     sizes = background.select(*model.preprocessor.inputs()).mapInArrow(leaf_sizes, "place long, leaf long, n_rows long")
     weights = [{} for _ in trees]

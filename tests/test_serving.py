@@ -19,6 +19,7 @@ from holdfast.plans.workspace import Workspace
 from holdfast.queries import scoring
 from holdfast.sources.schemas import REQUEST_LOG
 from holdfast.sources.tables import local_frame
+from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import at, leaf_reached, records, run_sql, trees_of
 from tests.test_model_queries import clean_rows, standardised
 
@@ -69,16 +70,19 @@ def expected_value(tree, weights, row, hidden, number=1):
     return sum(share * expected_value(tree, weights, row, hidden, child) for share, child in zip(shares, children))
 
 
-def test_reasons_are_the_shapley_values_over_all_coalitions(spark, awkward_dir):
-    trees = trees_of(records(run_sql("SELECT * FROM model_nodes WHERE model_id = 3", awkward_dir))).values()
-    training = clean_rows("subscribers", awkward_dir)
+def test_reasons_are_the_shapley_values_over_all_coalitions(spark, tmp_path):
+    tables = awkward_rows()
+    unreachable_rule = tables["model_nodes"][-1] | {"node_no": 40, "feature": "tenure", "category": None}
+    folder = write_tables(tmp_path, tables | {"model_nodes": [*tables["model_nodes"], unreachable_rule]})
+    trees = trees_of(records(run_sql("SELECT * FROM model_nodes WHERE model_id = 3", folder))).values()
+    training = clean_rows("subscribers", folder)
     reached = ([leaf_reached(tree, row) for row in standardised(training, training)] for tree in trees)
     weights = [Counter(leaf >> up for leaf in leaves for up in range(leaf.bit_length())) for leaves in reached]
     players = frozenset(node["feature"] for tree in trees for node in tree.values()) & set(CUSTOMER_ROLES.features)
     coalitions = [frozenset(shown) for size in range(len(players) + 1) for shown in combinations(players, size)]
 
-    found = {row["row_id"]: row for row in records(scoring.churn_reasons(spark, awkward_dir))}
-    for row in standardised(clean_rows("subscribers_drifted", awkward_dir), training):
+    found = {row["row_id"]: row for row in records(scoring.churn_reasons(spark, folder))}
+    for row in standardised(clean_rows("subscribers_drifted", folder), training):
         worth = {
             shown: sum(expected_value(*pair, row, players - shown) for pair in zip(trees, weights))
             for shown in coalitions
