@@ -1,8 +1,8 @@
 """What the corpus operators share: words, row keys, stored intermediate results and measured broadcasts."""
 
 import os
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,12 +37,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 @contextmanager
-def lean_writes(spark: SparkSession) -> Iterator[None]:
-    """Within this, a write frees its shuffle files as it ends, and texts reach Python in small batches."""
-    settings = {
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
-    }
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     with ExitStack() as restore:
         for name, value in settings.items():
             restore.callback(spark.conf.set, name, spark.conf.get(name))
@@ -50,6 +45,15 @@ def lean_writes(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def lean_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this, a write frees its shuffle files as it ends, and texts reach Python in small batches."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    }
+    return session_settings(spark, settings)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows, written once as a table in the shared folder. Unlike a checkpoint, it can be read by column."""
     spark = rows.sparkSession

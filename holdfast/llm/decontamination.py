@@ -18,7 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import SettingsError
-from holdfast.llm.corpus import broadcast_if_small, let, row_key, select_rows, stored, texts, whole_text
+from holdfast.llm.corpus import (
+    broadcast_if_small,
+    let,
+    row_key,
+    select_rows,
+    session_settings,
+    stored,
+    texts,
+    whole_text,
+)
 from holdfast.llm.simhash import N_BLOCKS, block_flips, block_keys, nearby_block_keys, with_fingerprint
 from holdfast.sources.tables import empty_frame
 
@@ -53,6 +62,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     keeps half of its words. Null texts, and items shorter than one shingle, match nothing. Null ids are reported as
     they are, and repeated rows of either table once.
     """
+    # Spark's default lower-casing makes every executor build ICU tables first, which takes seconds.
+    with session_settings(docs.sparkSession, {"spark.sql.icu.caseMappings.enabled": "false"}):
+        return stored(_matches(docs, benchmark, matching), "matches")
+
+
+def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Per input row: ``doc_id``, ``contaminated``, the ``item_ids`` in it, and their best ``similarity`` or null."""
+    found = find_contamination(docs, benchmark, matching).groupBy("row_key")
+    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
+    report = docs.select("doc_id", row_key().alias("row_key")).join(found, "row_key", "left")
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    return report.select("doc_id", F.isnotnull("similarity").alias("contaminated"), item_ids, "similarity")
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The input rows that hold no benchmark item, unchanged."""
+    return select_rows(docs, find_contamination(docs, benchmark, matching), "anti")
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= matching.shingle_words)
     items = items.withColumn("item", F.xxhash64("words"))
     distinct_items = stored(items.select("item", "words").distinct(), "items")
@@ -76,20 +105,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
 
 
-def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per input row: ``doc_id``, ``contaminated``, the ``item_ids`` in it, and their best ``similarity`` or null."""
-    found = find_contamination(docs, benchmark, matching).groupBy("row_key")
-    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
-    report = docs.select("doc_id", row_key().alias("row_key")).join(found, "row_key", "left")
-    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
-    return report.select("doc_id", F.isnotnull("similarity").alias("contaminated"), item_ids, "similarity")
-
-
-def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The input rows that hold no benchmark item, unchanged."""
-    return select_rows(docs, stored(find_contamination(docs, benchmark, matching), "contaminated"), "anti")
-
-
 def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """Where items may lie: ``row_key``, ``item``, its ``length`` and the ``start``, in words."""
     own_class = F.array_max(F.filter(F.lit(list(LENGTH_CLASSES)), lambda least: least <= F.col("length")))
