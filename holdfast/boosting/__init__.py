@@ -8,5 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks receive this package's functions with their code, so executors do not need the library installed.
+from holdfast import errors
+
+# Tasks receive this package's code and the errors that it raises, so executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -74,6 +74,9 @@ class Tally(NamedTuple):
         return Tally.of(np.append(self.slots, other.slots), np.append(self.sums, other.sums))
 
 
+Tallier = Callable[[Block], Iterable[Tally]]
+
+
 class Summary(NamedTuple):
     """What a pass finds out about one model.
 
@@ -81,7 +84,7 @@ class Summary(NamedTuple):
     up over the blocks, and ``conclude`` reduces its total to a small result.
     """
 
-    tally: Callable[[Block], Iterable[Tally]]
+    tally: Tallier
     conclude: Callable[[Tally], Any]
     n_slots: int
 
@@ -119,9 +122,10 @@ class TrainingBlocks:
         if any(len(trees) >= TREES_PER_RENEWAL for trees in self._pending.values()):
             self._renew_margins()
         unpack, pending = self._unpack, dict(self._pending)
+        talliers = {model_no: summary.tally for model_no, summary in summaries.items()}
 
         def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _tally_blocks(unpack(batches, pending), summaries)
+            return _tally_blocks(unpack(batches, pending), talliers)
 
         def conclude_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
@@ -223,11 +227,11 @@ def _unpack(
             yield Block(model_no.as_py(), code_rows, n_rows, n_positive, margins + gained)
 
 
-def _tally_blocks(blocks: Iterable[Block], summaries: Mapping[int, Summary]) -> Iterator[pa.RecordBatch]:
+def _tally_blocks(blocks: Iterable[Block], talliers: Mapping[int, Tallier]) -> Iterator[pa.RecordBatch]:
     totals: dict[tuple[int, int], Tally] = {}
     for block in blocks:
-        if block.model_no in summaries:
-            for part, tally in enumerate(summaries[block.model_no].tally(block)):
+        if block.model_no in talliers:
+            for part, tally in enumerate(talliers[block.model_no](block)):
                 key = block.model_no, part
                 totals[key] = totals[key].plus(tally) if key in totals else tally
     for (model_no, part), (slots, sums) in totals.items():

@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,8 +15,9 @@ from tests.support import data_dir, session_config
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = (
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session that starts in an empty folder, so that its tasks cannot import the library, as on a cluster."""
+    builder = (
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -24,8 +26,9 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

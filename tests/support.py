@@ -20,7 +20,7 @@ START = datetime(2025, 3, 3, tzinfo=UTC)
 
 
 def data_dir(size: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+    return f"{os.path.abspath(os.environ['TEST_DATA_DIR'])}/{size}"
 
 
 def at(hours: float) -> datetime:
