@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.buffers import text_slices
-from holdfast.llm.corpus import stored, texts
+from holdfast.llm.corpus import let, stored, texts
 
 LEVEL = 3
 DICTIONARY_BYTES = 110 * 2**10
-# A dictionary learns from at most this much of each sampled text. Calibration and scoring use whole texts.
-EXAMPLE_BYTES = 8 * 2**10
+# Sampled texts reach the dictionary trainer in pieces of at most this size.
+PIECE_BYTES = 4 * 2**10
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 
@@ -34,12 +34,17 @@ class CompressionModel:
     weights: tuple[float, ...]
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, seed: int = 42) -> CompressionModel:
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 8000, max_pieces: int = 8000, seed: int = 42
+) -> CompressionModel:
     """Learn from ``labels`` (``doc_id``, and ``quality``: 1 good, 0 bad).
 
     At most ``max_examples`` labelled documents are used, drawn by a seeded hash. Half of them build the dictionaries
-    and the others calibrate the score; copies of a text fall into the same half. Null ids, other label values and ids
-    with contradicting labels are ignored, and a repeated id counts once. Without any label, every score is 0.5.
+    and the others calibrate the score; copies of a text fall into the same half. The dictionaries learn from whole
+    texts, cut into pieces; if there are over ``max_pieces``, that many are drawn from all parts of the texts.
+
+    Null ids, other label values and ids with contradicting labels are ignored, and a repeated id counts once. Without
+    any label, every score is 0.5.
     """
     label, draw = F.col("quality").cast("int"), F.xxhash64(F.lit(seed), "doc_id")
     verdicts = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
@@ -48,9 +53,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = 8000,
     examples = stored(drawn.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "examples")
 
     builds = F.pmod(F.xxhash64(F.lit(seed), "text"), 2) == 0
-    excerpt = F.substring(F.col("text").cast("binary"), 1, EXAMPLE_BYTES).alias("excerpt")
-    excerpts = sorted(examples.where(builds).select(draw, "label", excerpt).collect())
-    good, bad = (_train_dictionary([bytes(row.excerpt) for row in excerpts if row.label == kind]) for kind in (1, 0))
+    pieces = sorted(stored(_pieces(examples.where(builds), seed).orderBy("draw").limit(max_pieces), "pieces").collect())
+    good, bad = (_train_dictionary([bytes(row.piece) for row in pieces if row.label == kind]) for kind in (1, 0))
 
     measured = _compressed_sizes(examples.where(~builds).select("label", "text"), good, bad)
     table = np.array(sorted(measured.select("label", *_evidence()).collect())).reshape(-1, 1 + len(_evidence()))
@@ -67,6 +71,18 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     return sizes.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
+def _pieces(examples: DataFrame, seed: int) -> DataFrame:
+    """Every ``piece`` of every text, as bytes, with a seeded ``draw`` and its ``label``."""
+
+    def cut(content: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)), F.lit(PIECE_BYTES))
+        return F.transform(starts, lambda start: F.substring(content, start, PIECE_BYTES))
+
+    placed = F.posexplode(let(F.col("text").cast("binary"), cut)).alias("place", "piece")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "place").alias("draw")
+    return examples.select("doc_id", "label", placed).select(draw, "label", "piece")
+
+
 def _evidence() -> list[Column]:
     good, bad, length = F.col("good_size"), F.col("bad_size"), F.col("n_bytes")
     best = F.least(good, bad)

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from holdfast.llm import queries
-from holdfast.llm.quality_classifier import fit_classifier, score_quality
+from holdfast.llm.quality_classifier import PIECE_BYTES, fit_classifier, score_quality
 from tests.llm.samples import corpus, odd_docs, prose, table_rows
 from tests.support import data_dir, pair_auc
 
@@ -49,6 +49,15 @@ def test_the_sample_is_bounded(spark):
     assert sum(text.encode() in dictionaries for _, text in labelled_docs()) <= 6
 
 
+def test_dictionaries_learn_from_the_ends_of_long_texts_too(spark):
+    docs = [(no, prose(2000, no)) for no in range(8)]
+    tables = corpus(spark, docs), corpus(spark, [(no, 1) for no in range(8)], LABELS)
+    dictionary = fit_classifier(*tables).good_dictionary
+    learned = [text.encode() for _, text in docs if text[:40].encode() in dictionary]
+    assert learned and len(dictionary) == sum(map(len, learned))
+    assert 0 < len(fit_classifier(*tables, max_pieces=2).good_dictionary) <= 2 * PIECE_BYTES
+
+
 def test_no_labels_one_class_and_no_documents(spark):
     docs = corpus(spark, labelled_docs() + odd_docs())
     uninformed = fit_classifier(docs, corpus(spark, [], LABELS))
