@@ -8,7 +8,8 @@
 4. The sets that meet are compared in full.
 
 Near copies would all meet each other. So in a crowded list, every set is first compared with one pivot. Those that
-link with it are connected already, and only the others go on to meet the rest of the list.
+link with it are connected already, and only the others go on to meet the rest of the list. The shingles and signatures
+of such a group are hot keys, and every join on them is salted.
 """
 
 from dataclasses import dataclass
@@ -98,7 +99,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, boundary: int | None)
     postings, lists = _signature_lists(sets, similarity, boundary)
 
     crowded = lists.where(F.col("n_sets") > CROWDED).select("signature", "pivot")
-    with_pivot = postings.join(broadcast_if_small(crowded), "signature", "left")
+    with_pivot = lookup(postings, crowded, "signature", "entry")
     own, pivot = F.col("entry"), F.col("pivot")
     spokes = with_pivot.where(_may_meet(own, pivot, similarity)).select(*_pair(own, pivot)).distinct()
     spokes = stored(_verified(spokes, sets, similarity), "spokes")
@@ -153,7 +154,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = stored(shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1"), "frequencies")
     by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).alias("by_rarity")
-    ordered = shingles.join(shared, "shingle").groupBy("set_id", "size").agg(by_rarity)
+    ordered = salted_lookup(shingles, shared, "shingle", "set_id", "inner").groupBy("set_id", "size").agg(by_rarity)
     n_shared = F.size("by_rarity")
     spare = n_shared - F.ceil(F.col("size") * similarity.percent / 100).cast("int")
     prefix = F.slice("by_rarity", 1, spare + 2).alias("prefix")
@@ -203,14 +204,14 @@ def _signature_lists(sets: DataFrame, similarity: Similarity, boundary: int | No
 def _meetings(visitors: DataFrame, postings: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that visiting entries form with the entries of their lists. Long lists are joined part by part."""
     n_parts = F.ceil(F.col("n_sets") / PART_SIZE).alias("n_parts")
-    lists = broadcast_if_small(lists.select("signature", "least_size", n_parts))
+    lists = lists.select("signature", "least_size", n_parts)
     visitor, host = F.col("visitor"), F.col("entry")
-    hosts = postings.join(lists, "signature")
+    hosts = lookup(postings, lists, "signature", "entry", "inner")
     hosts = hosts.select("signature", F.pmod(F.xxhash64("entry.set_id"), "n_parts").alias("part"), "entry")
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
     return (
-        visitors.withColumnRenamed("entry", "visitor")
-        .join(lists, "signature")
+        lookup(visitors, lists, "signature", "entry", "inner", hot_in=postings)
+        .withColumnRenamed("entry", "visitor")
         .where(similarity.links(visitor["reach"], visitor["size"], F.col("least_size")))
         .select("signature", every_part, "visitor")
         .join(hosts, ["signature", "part"])
