@@ -7,7 +7,8 @@ of the fingerprints find all pairs within the Hamming radius. Each pair says whe
 there are compared with the item exactly, by weighted shingles.
 
 Windows are never shuffled: the index is broadcast, a large one in parts of a fixed size with one scan each. Texts are
-shuffled only if the candidates are too many to broadcast, which is measured.
+shuffled only if the candidates are too many to broadcast, which is measured. An item that many documents hold is
+verified by many tasks.
 """
 
 import math
@@ -29,6 +30,7 @@ from holdfast.llm.corpus import (
     whole_text,
 )
 from holdfast.llm.simhash import N_BLOCKS, block_flips, block_keys, nearby_block_keys, with_fingerprint
+from holdfast.operators.joins import lookup
 from holdfast.sources.tables import empty_frame
 
 # The least item length of each class, in words. Longer items are found by windows of the last class.
@@ -95,12 +97,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     weighted = stored(_weighted_shingles(distinct_items, matching.shingle_words), "shingles")
     similarity = let(_shingles(F.col("words"), matching.shingle_words), _weighted_share).alias("similarity")
     best = (
-        windows.join(broadcast_if_small(weighted), "item")
+        lookup(windows, weighted, "item", "row_key", "inner", hot_in=candidates)
         .groupBy("doc_id", "row_key", "item")
         .agg(F.max(F.struct(similarity, (-F.col("start")).alias("earliness"))).alias("best"))
         .where(F.col("best.similarity") >= matching.min_similarity)
     )
-    return best.join(broadcast_if_small(items.select("item", "item_id").distinct()), "item").select(
+    item_ids = items.select("item", "item_id").distinct()
+    return lookup(best, item_ids, "item", "row_key", "inner", hot_in=candidates).select(
         "doc_id", "row_key", "item_id", "best.similarity", (-F.col("best.earliness")).alias("start")
     )
 
@@ -159,7 +162,7 @@ def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:
     """Per ``item``: its distinct shingles in ``tiers`` of equal ``weight``."""
     shingles = items.select("item", F.explode(F.array_distinct(_shingles(F.col("words"), size))).alias("shingle"))
     weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight")).where("weight < 1")
-    weighted = shingles.join(broadcast_if_small(weights), "shingle", "left").fillna({"weight": 1.0})
+    weighted = lookup(shingles, weights, "shingle", "item").fillna({"weight": 1.0})
     tiers = weighted.groupBy("item", "weight").agg(F.collect_list("shingle").alias("shingles"))
     return tiers.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("tiers"))
 

@@ -71,6 +71,13 @@ def test_shingles_that_items_share_weigh_less(spark):
     assert (row.item_id, row.similarity) == (0, pytest.approx((38 + 5 / 4) / (38 + 6 / 4)))
 
 
+def test_an_item_that_a_third_of_the_documents_hold_is_found_once_in_each(spark, as_if_large):
+    item = prose(40, 1)
+    docs = [(no, f"{prose(10, 100 + no)} {prose(40, 500 + no) if no % 3 else item}") for no in range(300)]
+    found = find_contamination(corpus(spark, docs), corpus(spark, [(1, item), (2, item), (3, prose(40, 3))], ITEMS))
+    assert bag(found, "doc_id", "item_id") == Counter((no, item_id) for no in range(0, 300, 3) for item_id in (1, 2))
+
+
 def test_odd_rows_on_both_sides(spark):
     leak = " ".join(prose(70, 9007).split()[10:40])
     items = corpus(spark, [(1, leak), (1, leak), (2, leak), (3, None), (4, "one"), (None, prose(70, 9008))], ITEMS)
