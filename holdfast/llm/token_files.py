@@ -44,8 +44,9 @@ _HEADER = "<5I"
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, chunk_ids: int = 2**18) -> None:
     """Encode every row's text, append ``end_id``, and write the stream into a new folder.
 
-    A null or empty text is just the end id. Repeated rows are each written. Rows with one id are ordered by text, and
-    null ids come last. An empty table gives an empty index. Executors reach the folder through Arrow's file systems.
+    A null or empty text is just the end id. Repeated rows are each written. Rows with one id are ordered by the CRC-32
+    of their text, then by text, and null ids come last. An empty table gives an empty index. Executors reach the folder
+    through Arrow's file systems.
     """
     if chunk_ids < 1:
         raise SettingsError("A chunk must hold at least one id")
@@ -67,8 +68,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 entry = shard, name, file.tell(), file.write(pack_chunk(ids)), chunk_no * chunk_ids, len(ids), documents
                 yield pa.record_batch([[value] for value in entry], schema=schema)
 
-    by_id = F.col("doc_id").asc_nulls_last()
-    ordered = texts(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    # The checksum lets the rows of a frequent or null id span many shards, without whole texts as range bounds.
+    order = F.col("doc_id").asc_nulls_last(), F.col("checksum")
+    ordered = texts(docs).withColumn("checksum", F.crc32("text")).repartitionByRange(*order)
+    ordered = ordered.sortWithinPartitions(*order, "text").drop("checksum")
     with lean_writes(spark):
         ordered.mapInArrow(write_shard, CHUNK_SCHEMA).write.parquet(f"{folder}/chunks")
 

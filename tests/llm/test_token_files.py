@@ -28,9 +28,14 @@ def encoders(path):
     return TextEncoder(Path(path).read_bytes()), Tokenizer.from_file(path)
 
 
+def stream_order(doc):
+    doc_id, content = doc[0], (doc[1] or "").encode()
+    return doc_id is None, doc_id or 0, zlib.crc32(content), content
+
+
 def stream_of(docs):
     start = 0
-    for doc_id, text in sorted(docs, key=lambda doc: (doc[0] is None, doc[0] or 0, doc[1] or "")):
+    for doc_id, text in sorted(docs, key=stream_order):
         ids = [*encoders(BYTE_BPE)[1].encode(text or "", add_special_tokens=False).ids, 2]
         yield doc_id, start, len(ids), struct.pack(f"<{len(ids)}I", *ids)
         start += len(ids)
@@ -71,6 +76,13 @@ def test_odd_rows_survive_the_round_trip_through_small_chunks(spark, as_if_large
             assert np.array_equal(read_ids(file, chunk.byte_offset, 1), stream[start : start + chunk.n_ids])
 
 
+def test_rows_without_an_id_are_shared_by_many_shards(spark, as_if_large, tmp_path):
+    docs = [(None, prose(20, no)) for no in range(200)]
+    write_token_files(corpus(spark, docs), str(tmp_path), BYTE_BPE, end_id=2)
+    assert list(map(tuple, read_token_files(spark, str(tmp_path)).orderBy("start").collect())) == list(stream_of(docs))
+    assert max(len(chunk.documents) for chunk in chunk_index(spark, str(tmp_path)).collect()) < len(docs) / 4
+
+
 def test_an_empty_table_gives_an_empty_stream(spark, tmp_path):
     write_token_files(corpus(spark, []), str(tmp_path), BYTE_BPE, end_id=2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
