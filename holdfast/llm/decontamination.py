@@ -1,56 +1,42 @@
 """Finding benchmark items inside training documents.
 
-Items are sorted into classes of similar length. For each class, a window of about that length slides over every
-document and is reduced to a SimHash fingerprint of its words. The window advances several words at a time; in return,
-each item is fingerprinted at every offset, so that some window always lies wholly inside a copy of the item. Blocks
-of the fingerprints find all pairs within the Hamming radius. Each pair says where the item would begin, and the words
-there are compared with the item exactly, by weighted shingles.
-
-Windows are never shuffled: the index is broadcast, a large one in parts of a fixed size with one scan each. Texts are
-shuffled only if the candidates are too many to broadcast, which is measured. An item that many documents hold is
-verified by many tasks.
+The shingle at every word of every document is looked up among the items' shingles. An item's seeds are its rarest
+shingles, so many that the others together cannot reach the least similarity. So every match holds a seed, while a stock
+phrase does not pair a document with all the items that have it. For each pair of a document and an item, one sweep over
+the shingles that they share gives the exact similarity of all item-sized windows.
+
+Texts are never shuffled, only the shingles found in them: the index is broadcast, a large one in parts of a fixed size
+with one scan each. An item that many documents hold is verified by many tasks.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import SettingsError
-from holdfast.llm.corpus import (
-    broadcast_if_small,
-    let,
-    row_key,
-    select_rows,
-    session_settings,
-    stored,
-    texts,
-    whole_text,
-)
-from holdfast.llm.simhash import N_BLOCKS, block_flips, block_keys, nearby_block_keys, with_fingerprint
+from holdfast.llm.corpus import row_key, select_rows, session_settings, stored, texts, whole_text
 from holdfast.operators.joins import lookup
 from holdfast.sources.tables import empty_frame
 
-# The least item length of each class, in words. Longer items are found by windows of the last class.
-LENGTH_CLASSES = (1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 25, 31, 39, 49, 61)
-STEPS_PER_WINDOW = 6
-# One scan of the documents looks for so many item windows that their keys and words are about this many numbers.
+# One scan of the documents looks for so many shingles that they have about this many words.
 INDEX_ENTRIES_PER_SCAN = 2**23
+# A share that equals the least similarity must not be lost to floating-point rounding.
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class Matching:
-    """A window is a candidate within ``radius`` bits, and a match from ``min_similarity`` on."""
+    """A window is a match from ``min_similarity`` on, measured by shingles of ``shingle_words`` words."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= self.radius < 16:
-            raise SettingsError("Shingles need a word, the similarity lies in (0, 1] and the radius in 0..15")
+        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
+            raise SettingsError("Shingles need a word, and the similarity lies in (0, 1]")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -60,9 +46,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     the weighted share of the item's distinct shingles that an item-sized window holds; a shingle that k different
     items have, such as a stock question, weighs 1/k. ``start`` is the first word of the best window, from 0.
 
-    Every unedited copy of an item is found. An edited copy is found if one of its windows is within the radius and
-    keeps half of its words. Null texts, and items shorter than one shingle, match nothing. Null ids are reported as
-    they are, and repeated rows of either table once.
+    Every copy that reaches ``min_similarity`` is found, however it was edited or cut. A text shorter than the item is
+    one window, and of equally good windows the earliest counts.
+
+    Null texts, and items shorter than one shingle, match nothing. Null ids are reported as they are, and repeated rows
+    of either table once.
     """
     # Spark's default lower-casing makes every executor build ICU tables first, which takes seconds.
     with session_settings(docs.sparkSession, {"spark.sql.icu.caseMappings.enabled": "false"}):
@@ -86,106 +74,91 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= matching.shingle_words)
     items = items.withColumn("item", F.xxhash64("words"))
-    distinct_items = stored(items.select("item", "words").distinct(), "items")
-    candidates = _candidates(docs, distinct_items, matching.radius)
-
-    suspects = select_rows(texts(docs), candidates, "semi")
-    suspects = suspects.select("doc_id", row_key().alias("row_key"), _words().alias("words"))
-    windows = suspects.join(broadcast_if_small(candidates), "row_key").select(
-        "doc_id", "row_key", "item", "start", F.slice("words", F.col("start") + 1, "length").alias("words")
-    )
-    weighted = stored(_weighted_shingles(distinct_items, matching.shingle_words), "shingles")
-    similarity = let(_shingles(F.col("words"), matching.shingle_words), _weighted_share).alias("similarity")
-    best = (
-        lookup(windows, weighted, "item", "row_key", "inner", hot_in=candidates)
-        .groupBy("doc_id", "row_key", "item")
-        .agg(F.max(F.struct(similarity, (-F.col("start")).alias("earliness"))).alias("best"))
-        .where(F.col("best.similarity") >= matching.min_similarity)
-    )
+    weighted = stored(_weighted_shingles(items, matching), "shingles")
+    hits = _hits(docs, weighted)
+
+    seeds = weighted.where("seed").select("shingle", "item")
+    seeded = lookup(hits.select("row_key", "shingle").distinct(), seeds, "shingle", "row_key", "inner")
+    candidates = stored(seeded.select("row_key", "item").distinct(), "candidates")
+    wanted = lookup(candidates, weighted, "item", "row_key", "inner")
+    # Hits compress so well that Spark would take far too many of them for a table small enough to broadcast.
+    shared = wanted.join(hits.hint("merge"), ["row_key", "shingle"])
+    best = _best_windows(shared).where(_is_enough(F.col("similarity"), matching))
     item_ids = items.select("item", "item_id").distinct()
     return lookup(best, item_ids, "item", "row_key", "inner", hot_in=candidates).select(
-        "doc_id", "row_key", "item_id", "best.similarity", (-F.col("best.earliness")).alias("start")
+        "doc_id", "row_key", "item_id", "similarity", "start"
     )
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Where items may lie: ``row_key``, ``item``, its ``length`` and the ``start``, in words."""
-    own_class = F.array_max(F.filter(F.lit(list(LENGTH_CLASSES)), lambda least: least <= F.col("length")))
-    items = items.select("item", F.size("words").alias("length"), _hashes(F.col("words")).alias("hashes"))
-    wanted = _windows(items.withColumn("length_class", own_class), every_offset=True)
-    entries = F.sum(F.size("hashes") + N_BLOCKS * len(block_flips(radius)))
-    in_use, widest, n_entries = wanted.agg(F.collect_set("length_class"), F.max(F.size("hashes")), entries).first()
-    if not in_use:
-        return empty_frame(docs.sparkSession, "row_key string, item long, length int, start int")
-
-    wanted = stored(with_fingerprint(wanted, "hashes", widest), "windows")
-    classes = F.explode(F.lit(sorted(in_use))).alias("length_class")
-    hashed = docs.select(row_key().alias("row_key"), _hashes(_words()).alias("hashes")).select("*", classes)
-    windows = with_fingerprint(_windows(hashed, every_offset=False), "hashes", widest)
-    n_scans = math.ceil(n_entries / INDEX_ENTRIES_PER_SCAN)
-    parts = (wanted.where(F.pmod(F.xxhash64("item", "start"), n_scans) == part) for part in range(n_scans))
-    return reduce(DataFrame.union, (stored(_alignments(windows, part, radius), "candidates") for part in parts))
-
-
-def _alignments(windows: DataFrame, wanted: DataFrame, radius: int) -> DataFrame:
-    """The candidates that the documents' windows give with a bounded number of item windows."""
-    fingerprint, length_class = F.col("fingerprint"), F.col("length_class")
-    entries = wanted.select(F.explode(nearby_block_keys(fingerprint, length_class, radius)).alias("key"), fingerprint)
-    index = entries.groupBy("key").agg(F.collect_set(fingerprint).alias("nearby"))
-    origins = wanted.withColumnsRenamed({"fingerprint": "wanted", "start": "offset", "hashes": "wanted_hashes"})
-    # A window that repeats one common word has the fingerprint of that word, whatever else it holds.
-    n_kept = F.size(F.array_intersect("wanted_hashes", "hashes"))
+def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
+    """Per ``item`` and distinct ``shingle``: its ``size``, its ``weight`` and whether it is a ``seed``.
+
+    Each row also has the item's ``length`` in words and its ``total`` weight. Weights are decimals, so that their sums
+    do not depend on the order.
+    """
+    length = F.size("words")
+    sized = items.select("item", "words", length.alias("length"), F.lit(matching.shingle_words).alias("size"))
+    shingles = _places(sized).select("item", "length", "size", _shingle().alias("shingle")).distinct()
+    one = F.lit(1).cast("decimal(1, 0)")
+    weights = shingles.groupBy("shingle").agg((one / F.count("*")).alias("weight")).where("weight < 1")
+    weighted = lookup(shingles, weights, "shingle", "item").withColumn("weight", F.coalesce("weight", one))
+    of_item = Window.partitionBy("item")
+    up_to_here = F.sum("weight").over(of_item.orderBy("weight", "shingle"))
+    weighted = weighted.withColumn("total", F.sum("weight").over(of_item))
+    return weighted.withColumn("seed", _is_enough(_share(up_to_here), matching))
+
+
+def _hits(docs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Where the documents may hold one of the shingles: ``doc_id``, ``row_key``, ``place`` and its ``shingle``."""
+    sizes, n_entries = shingles.agg(F.collect_set("size"), F.sum("size")).first()
+    if not sizes:
+        return empty_frame(docs.sparkSession, "doc_id long, row_key string, place int, shingle string")
+
+    split = texts(docs).select("doc_id", row_key().alias("row_key"), _words().alias("words"))
+    fitting = F.filter(F.lit(sorted(sizes)), lambda size: size <= F.size("words"))
+    places = _places(split.select("*", F.explode(fitting).alias("size")))
+    present = places.select("doc_id", "row_key", "place", _shingle().alias("shingle"))
+    key, n_scans = F.xxhash64("shingle"), math.ceil(n_entries / INDEX_ENTRIES_PER_SCAN)
+    parts = (shingles.where(F.pmod(key, n_scans) == part).select(key.alias("key")) for part in range(n_scans))
+    scans = (present.join(F.broadcast(part), key == F.col("key"), "semi").distinct() for part in parts)
+    return reduce(DataFrame.union, (stored(scan, "hits") for scan in scans))
+
+
+def _best_windows(shared: DataFrame) -> DataFrame:
+    """Per document and ``item``, from the shingles that they share: the best ``similarity`` and its ``start``."""
+    pair = ["doc_id", "row_key", "item"]
+    of_pair = Window.partitionBy(*pair)
+    place, weight, in_order = F.col("place"), F.col("weight"), of_pair.orderBy("shingle", "place")
+    previous = F.when(F.lag("shingle").over(in_order) == F.col("shingle"), F.lag(place).over(in_order))
+    # A shingle counts once, so each place counts for those windows that hold it but not the shingle's previous place.
+    spans = shared.withColumn("first", F.greatest(place + F.col("size") - F.col("length"), previous + 1, F.lit(0)))
+    enters = F.struct(F.col("first").alias("start"), weight.alias("change"))
+    leaves = F.struct((place + 1).alias("start"), (-weight).alias("change"))
     return (
-        windows.select("*", F.explode(block_keys(fingerprint, length_class)).alias("key"))
-        .join(F.broadcast(index), "key")
-        .select("*", F.explode("nearby").alias("wanted"))
-        .where(F.bit_count(fingerprint.bitwiseXOR(F.col("wanted"))) <= radius)
-        .join(F.broadcast(origins), ["length_class", "wanted"])
-        .where(2 * n_kept >= F.size(F.array_distinct("wanted_hashes")))
-        .select("row_key", "item", "length", F.greatest(F.col("start") - F.col("offset"), F.lit(0)).alias("start"))
-        .distinct()
+        spans.select(*pair, "total", F.inline(F.array(enters, leaves)))
+        .withColumn("similarity", _share(F.sum("change").over(of_pair.orderBy("start"))))
+        .groupBy(*pair)
+        .agg(F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best"))
+        .select(*pair, "best.similarity", (-F.col("best.earliness")).alias("start"))
     )
 
 
-def _windows(rows: DataFrame, every_offset: bool) -> DataFrame:
-    """Cut each row's word ``hashes`` into the windows of its ``length_class``, each with its ``start``."""
-    length_class = F.col("length_class")
-    step = F.greatest((length_class / STEPS_PER_WINDOW).cast("int"), F.lit(1))
-    width = length_class - step + 1
-    last_start = F.size("hashes") - width
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(1) if every_offset else step))
-    windows = rows.select("*", F.explode(starts).alias("start"))
-    return windows.withColumn("hashes", F.slice("hashes", F.col("start") + 1, width))
-
-
-def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:
-    """Per ``item``: its distinct shingles in ``tiers`` of equal ``weight``."""
-    shingles = items.select("item", F.explode(F.array_distinct(_shingles(F.col("words"), size))).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight")).where("weight < 1")
-    weighted = lookup(shingles, weights, "shingle", "item").fillna({"weight": 1.0})
-    tiers = weighted.groupBy("item", "weight").agg(F.collect_list("shingle").alias("shingles"))
-    return tiers.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("tiers"))
+def _share(weight: Column) -> Column:
+    return weight.cast("double") / F.col("total").cast("double")
 
 
-def _weighted_share(window: Column) -> Column:
-    def total(weights: Column) -> Column:
-        return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-
-    held = F.transform("tiers", lambda tier: tier["weight"] * F.size(F.array_intersect(tier["shingles"], window)))
-    return total(held) / total(F.transform("tiers", lambda tier: tier["weight"] * F.size(tier["shingles"])))
+def _is_enough(share: Column, matching: Matching) -> Column:
+    return share >= matching.min_similarity - ROUNDING
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
+def _places(rows: DataFrame) -> DataFrame:
+    """Each row once per ``place`` at which a shingle begins. Its ``words`` must be no fewer than its ``size``."""
+    return rows.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("place"))
 
-def _shingles(words: Column, size: int) -> Column:
-    def shingles(bound: Column) -> Column:
-        starts = F.when(F.size(bound) >= size, F.sequence(F.lit(0), F.size(bound) - size)).otherwise(F.array())
-        return F.transform(starts, lambda start: F.concat_ws(" ", *(bound[start + step] for step in range(size))))
 
-    return let(words, shingles)
+def _shingle() -> Column:
+    return F.concat_ws(" ", F.slice("words", F.col("place") + 1, F.col("size")))

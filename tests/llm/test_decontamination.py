@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,32 @@ def signed(bits):
     return (bits + 2**63) % 2**64 - 2**63
 
 
+def matches_of_every_window(docs, items, matching):
+    def shingles(words):
+        return set(zip(*(words[step:] for step in range(matching.shingle_words))))
+
+    holders = Counter(shingle for item in {item for _, item in items} for shingle in shingles(item.split()))
+    split = [(doc_id, text.split(), shingles(text.split())) for doc_id, text in docs]
+    matches = {}
+    for item_id, item in items:
+        length, wanted = len(item.split()), shingles(item.split())
+        total = sum(Fraction(1, holders[shingle]) for shingle in wanted)
+        for doc_id, words, present in split:
+            if wanted & present:
+                windows = (shingles(words[start : start + length]) for start in range(len(words)))
+                shares = [sum(Fraction(1, holders[held]) for held in wanted & window) / total for window in windows]
+                if float(max(shares)) >= matching.min_similarity:
+                    matches[doc_id, item_id, shares.index(max(shares))] = float(max(shares))
+    return matches
+
+
+def assert_same_as_every_window(spark, docs, items, matching=Matching()):
+    expected = matches_of_every_window(docs, items, matching)
+    found = find_contamination(corpus(spark, docs), corpus(spark, items, ITEMS), matching).collect()
+    assert len(found) == len(expected) > 0
+    assert {(row.doc_id, row.item_id, row.start): row.similarity for row in found} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("max_features", [1, 2, 9, 52])
 def test_fingerprints_are_bitwise_majorities(spark, max_features):
     rng = random.Random(max_features)
@@ -63,6 +90,27 @@ def test_edited_copies_are_found_and_lookalikes_are_not(spark):
     assert len(found) >= 54
 
 
+def test_every_edited_or_cut_copy_that_is_similar_enough_is_found(spark):
+    # The corrupted copies are made up for the test.
+    rng, contents = random.Random(1), []
+    items = [(length, prose(length, length)) for length in range(15, 60)]
+    for length, item in items:
+        words, at, cut = item.split(), rng.randrange(length - 2), (length - 4) // 5
+        copies = [words[:at] + ["x"] * added + words[at + gone :] for added, gone in [(3, 3), (2, 0), (0, 2)]]
+        for copy in map(" ".join, [*copies, words[cut:], words[:-cut], words[: -cut - 1]]):
+            before = prose(rng.randrange(1, 30), 1000)
+            contents += [copy, f"{before} {copy}", f"{before} {copy} {prose(20, 2000)}"]
+    assert_same_as_every_window(spark, list(enumerate(contents)), items)
+
+
+def test_repeated_and_shared_shingles_are_weighed_exactly_over_several_scans(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_ENTRIES_PER_SCAN", 200)
+    rng = random.Random(2)
+    items = [(no, " ".join(rng.choices("abc", k=3 + no))) for no in range(20)]
+    docs = [(no, " ".join(rng.choices("abc", k=no))) for no in range(80)]
+    assert_same_as_every_window(spark, docs, items, Matching(shingle_words=3, min_similarity=0.6))
+
+
 def test_shingles_that_items_share_weigh_less(spark):
     opening = prose(10, 1)
     items = corpus(spark, [(no, f"{opening} {prose(38, 10 + no)}") for no in range(4)], ITEMS)
