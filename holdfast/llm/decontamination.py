@@ -25,6 +25,10 @@ from holdfast.sources.tables import empty_frame
 INDEX_ENTRIES_PER_SCAN = 2**23
 # A share that equals the least similarity must not be lost to floating-point rounding.
 ROUNDING = 1e-12
+# The scripts that put no spaces between words, and the kana's mark for a long vowel, which belongs to no script.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}ーｰ"
+# ASCII is listed first to spare it the look-up of its script.
+WORD = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]\p{{M}}*"
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Every copy that reaches ``min_similarity`` is found, however it was edited or cut. A text shorter than the item is
     one window, and of equally good windows the earliest counts.
 
-    Null texts, and items shorter than one shingle, match nothing. Null ids are reported as they are, and repeated rows
-    of either table once.
+    An item shorter than one shingle is a single shingle of all its words. In scripts without spaces, such as Chinese,
+    Japanese and Thai, each letter is a word. Texts and items that are null or have no word match nothing. Null ids are
+    reported as they are, and repeated rows of either table once.
     """
     # Spark's default lower-casing makes every executor build ICU tables first, which takes seconds.
     with session_settings(docs.sparkSession, {"spark.sql.icu.caseMappings.enabled": "false"}):
@@ -72,7 +77,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= matching.shingle_words)
+    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     items = items.withColumn("item", F.xxhash64("words"))
     weighted = stored(_weighted_shingles(items, matching), "shingles")
     hits = _hits(docs, weighted)
@@ -97,7 +102,8 @@ def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
     do not depend on the order.
     """
     length = F.size("words")
-    sized = items.select("item", "words", length.alias("length"), F.lit(matching.shingle_words).alias("size"))
+    size = F.least(length, F.lit(matching.shingle_words))
+    sized = items.select("item", "words", length.alias("length"), size.alias("size"))
     shingles = _places(sized).select("item", "length", "size", _shingle().alias("shingle")).distinct()
     one = F.lit(1).cast("decimal(1, 0)")
     weights = shingles.groupBy("shingle").agg((one / F.count("*")).alias("weight")).where("weight < 1")
@@ -152,7 +158,7 @@ def _is_enough(share: Column, matching: Matching) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
 
 
 def _places(rows: DataFrame) -> DataFrame:

@@ -111,6 +111,25 @@ def test_repeated_and_shared_shingles_are_weighed_exactly_over_several_scans(spa
     assert_same_as_every_window(spark, docs, items, Matching(shingle_words=3, min_similarity=0.6))
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    items = [(1, "Alpha"), (2, "beta gamma"), (3, "beta gamma delta"), (4, "one two three four"), (5, "?!"), (6, "")]
+    docs = [(1, "alpha"), (2, f"{prose(7, 1)} Beta, GAMMA delta"), (3, f"one two three four {prose(20, 2)}")]
+    docs += [(4, "alphabet gamma beta one two three x four"), (5, "?!"), (6, "")]
+    found = find_contamination(corpus(spark, docs), corpus(spark, [*items, (7, prose(20, 2))], ITEMS))
+    expected = [(1, 1, 1.0, 0), (2, 2, 1.0, 7), (2, 3, 1.0, 7), (3, 4, 1.0, 0), (3, 7, 1.0, 4)]
+    assert bag(found, "doc_id", "item_id", "similarity", "start") == Counter(expected)
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_longer_sentences(spark):
+    # The questions and the corrupted copy are made up for the test.
+    items = [(1, "哪一条河流经这座古老的城市"), (2, "このかわはどこへながれますか"), (3, "แม่น้ำสายใดไหลผ่านเมืองนี้")]
+    docs = [(1, f"请问{items[0][1]}呢"), (2, f"では{items[1][1]}ね"), (3, f"ถาม{items[2][1]}ครับ")]
+    docs += [(4, "哪一条河流经这座古老的城镇"), (5, "这座城市没有河流")]
+    found = find_contamination(corpus(spark, docs), corpus(spark, items, ITEMS))
+    expected = [(1, 1, 1.0, 2), (2, 2, 1.0, 2), (3, 3, 1.0, 3), (4, 1, 8 / 9, 0)]
+    assert bag(found, "doc_id", "item_id", "similarity", "start") == Counter(expected)
+
+
 def test_shingles_that_items_share_weigh_less(spark):
     opening = prose(10, 1)
     items = corpus(spark, [(no, f"{opening} {prose(38, 10 + no)}") for no in range(4)], ITEMS)
@@ -133,10 +152,10 @@ def test_odd_rows_on_both_sides(spark):
     report = contamination_report(docs, items).collect()
     assert len(report) == len(odd_docs())
     flagged = Counter((row.doc_id, *row.item_ids) for row in report if row.contaminated)
-    assert flagged == Counter([(9006, 1, 2), (None, 1, 2), (None,)])
+    assert flagged == Counter([(9006, 1, 2), (None, 1, 2), (None,), (-9009, 4)])
     clean = decontaminate(docs, items)
     assert clean.columns == docs.columns
-    leaking = prose(70, 9007), prose(70, 9008)
+    leaking = prose(70, 9007), prose(70, 9008), "one"
     assert bag(clean, "doc_id", "text") == Counter(doc for doc in odd_docs() if doc[1] not in leaking)
 
 
