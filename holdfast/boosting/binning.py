@@ -1,6 +1,5 @@
 """The bins that a model's features are counted in, and the splits that these bins allow."""
 
-from functools import cache
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -22,11 +21,12 @@ Thresholds = dict[str, list[float]]
 
 
 def branching(codes: np.ndarray) -> Branching:
-    """Evaluates bin ranges on a block, each distinct range once."""
+    """Evaluates bin ranges on a block."""
 
-    @cache
     def goes_right(rule: BinRange) -> np.ndarray:
         feature_no, low, high = rule
+        if low == high:
+            return codes[feature_no] == low
         # Codes are unsigned, so those below the range wrap around and fail the test.
         return codes[feature_no] - codes.dtype.type(low) <= high - low
 
@@ -43,6 +43,10 @@ class BinLayout(NamedTuple):
     def n_bins(self) -> int:
         return self.starts[-1]
 
+    @property
+    def sizes(self) -> list[int]:
+        return [end - start for start, end in pairwise(self.starts)]
+
     def groups(self) -> list[slice]:
         firsts = [0]
         for feature_no, end in enumerate(self.starts[2:], 1):
@@ -52,7 +56,7 @@ class BinLayout(NamedTuple):
 
 
 class Binning(NamedTuple):
-    """Bins are numbered through all features, numbers first.
+    """Bins are numbered through all features, numbers first. A code is a bin's place within its feature.
 
     A number has a bin for each interval between its thresholds, then one for missing values. A category has a bin
     for each value, then one for null. A rule cannot name null; it is what remains when the values are split off.
@@ -74,14 +78,13 @@ class Binning(NamedTuple):
         for feature, values in self.categories.items():
             places = pc.index_in(batch[feature], pa.array(values, batch[feature].type))
             bins.append(places.fill_null(len(values)).to_numpy())
-        return [start + local for start, local in zip(self.layout().starts, bins)]
+        return bins
 
     def rule(self, bin_range: BinRange, statistics: Statistics) -> Rule:
         """The rule on standardised values that a split between bins stands for."""
-        (feature_no, low, high), starts = bin_range, self.layout().starts
-        feature, place = [*self.thresholds, *self.categories][feature_no], low - starts[feature_no]
+        feature_no, low, high = bin_range
+        feature = [*self.thresholds, *self.categories][feature_no]
         if feature in self.categories:
-            return Rule(feature, self.categories[feature][place], INDICATOR_THRESHOLD, missing_left=True)
-        mean, divisor = statistics[feature]
-        threshold = (self.thresholds[feature][place - 1] - mean) / divisor
-        return Rule(feature, None, threshold, missing_left=high < starts[feature_no + 1] - 1)
+            return Rule(feature, self.categories[feature][low], INDICATOR_THRESHOLD, missing_left=True)
+        (mean, divisor), cuts = statistics[feature], self.thresholds[feature]
+        return Rule(feature, None, (cuts[low - 1] - mean) / divisor, missing_left=high <= len(cuts))

@@ -3,43 +3,46 @@
 Rows are reduced to short vectors of integer codes. Spark merges the rows with equal codes into weighted cells,
 since no tree can tell them apart, and the cells are packed into blocks that tasks read without parsing. A pass
 sums gradients over all blocks. Unless these sums are tiny, they are added up and judged on the executors too.
+
+The blocks are cached as an RDD, whose bytes reach a task as they are. A cached DataFrame would be converted to rows
+and then to Arrow in every pass, which takes several times as long as the sums do.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
-from itertools import groupby
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from holdfast.boosting.trees import MODEL_NO, rows_by_model, sigmoid
 from holdfast.columns import LABEL
 from holdfast.sources.files import checkpointed
 
-CELLS_PER_BLOCK = 65_536
-MIN_CELLS_PER_TASK = 32_768
-MAX_CELLS_PER_TASK = 2_000_000
+CELLS_PER_BLOCK = 131_072
+MIN_CELLS_PER_TASK = 131_072
+MAX_CELLS_PER_TASK = 4_000_000
 # If all tasks together can return at most this many sums, collecting them is cheaper than a shuffle.
 MAX_COLLECTED_SUMS = 2**19
 # The cached margins are renewed after this many trees; tasks add the trees in between on the fly.
 TREES_PER_RENEWAL = 5
+# A renewal builds on the one before, but a lost partition is never more than this many steps from the stored blocks.
+MAX_RECOVERY_STEPS = 5
 
-_BLOCKS = f"{MODEL_NO} int, codes binary, per_cell binary"
+_WORKING_BYTES = 128 * CELLS_PER_BLOCK
+_BLOCKS = f"{MODEL_NO} int, n_cells long, codes binary, counts binary"
 
 
 class Block(NamedTuple):
     """Cells of one model. ``codes`` has one row per code position; the other arrays have one value per cell."""
 
-    model_no: int
     codes: np.ndarray
     n_rows: np.ndarray
     n_positive: np.ndarray
@@ -48,13 +51,10 @@ class Block(NamedTuple):
     def derivatives(self) -> np.ndarray:
         """Each cell's logistic-loss derivatives as gradient + i * hessian, so that one addition sums both."""
         p = sigmoid(self.margins)
-        expected = self.n_rows * p
-        return np.column_stack([expected - self.n_positive, expected * (1 - p)]).view(complex).ravel()
-
-    def packed(self) -> pa.RecordBatch:
-        per_cell = np.stack([self.n_rows, self.n_positive, self.margins])
-        arrays = {"codes": [self.codes.tobytes()], "per_cell": [per_cell.tobytes()]}
-        return pa.record_batch({MODEL_NO: pa.array([self.model_no], pa.int32()), **arrays})
+        expected, derivatives = self.n_rows * p, np.empty(len(p), complex)
+        np.subtract(expected, self.n_positive, out=derivatives.real)
+        np.multiply(expected, np.subtract(1, p, out=p), out=derivatives.imag)
+        return derivatives
 
 
 class Tally(NamedTuple):
@@ -71,6 +71,8 @@ class Tally(NamedTuple):
         return cls(distinct, sums)
 
     def plus(self, other: Tally) -> Tally:
+        if np.array_equal(self.slots, other.slots):
+            return Tally(self.slots, self.sums + other.sums)
         return Tally.of(np.append(self.slots, other.slots), np.append(self.sums, other.sums))
 
 
@@ -81,30 +83,39 @@ class Summary(NamedTuple):
     """What a pass finds out about one model.
 
     ``tally`` gives the same number of parts for every block, with at most ``n_slots`` slots in all. Each part is added
-    up over the blocks, and ``conclude`` reduces its total to a small result.
+    up over the blocks, and ``conclude`` reduces its total to a small result. If only some cells are to be tallied,
+    ``wanted`` finds their positions from a block's codes.
     """
 
     tally: Tallier
     conclude: Callable[[Tally], Any]
     n_slots: int
+    wanted: Callable[[np.ndarray], np.ndarray] | None = None
 
 
 # The codes of a model's rows, one array per code position.
 Encoder = Callable[[int, pa.RecordBatch], list[np.ndarray]]
 # What some finished trees, in whatever form the caller keeps them, add to the margins of cells with these codes.
 Predictor = Callable[[Sequence, np.ndarray], np.ndarray]
+# Cells as they are cached: their codes, their counts of all and of positive rows, and their margins by model.
+_Cells = tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]
+# The slots and sums of a tally under its (model_no, part).
+_Part = tuple[tuple[int, int], tuple[np.ndarray, np.ndarray]]
 
 
 class TrainingBlocks:
     """The cells of one or more models with their margins. Use it as a context manager, to release its cache."""
 
-    def __init__(self, rows: DataFrame, encode: Encoder, n_codes: int, predict: Predictor):
-        """``rows`` has ``model_no``, the 0/1 label, and what ``encode`` turns into codes below ``n_codes``."""
+    def __init__(self, rows: DataFrame, encode: Encoder, n_codes: int, predict: Predictor, n_sharing: int = 1):
+        """``rows`` has ``model_no``, the 0/1 label, and what ``encode`` turns into codes below ``n_codes``.
+
+        A row serves ``n_sharing`` consecutive models, beginning with the one that it names.
+        """
         code_type = np.min_scalar_type(n_codes)
-        self._unpack = partial(_unpack, code_type, predict)
-        self._tallies_schema = StructType.fromDDL(f"{MODEL_NO} long, part long, slots binary, sums binary")
-        self._stored, self._n_tasks = _stored_blocks(rows, encode, code_type)
-        self._cached = self._stored.persist()
+        stored, self._n_tasks = _stored_blocks(rows, encode, code_type)
+        self._stored = stored.rdd.map(partial(_unpack, code_type, n_sharing))
+        self._predict, self._n_sharing = predict, n_sharing
+        self._cached, self._n_renewals = self._cache(self._stored, {}), 0
         self._in_cache: dict[int, list] = defaultdict(list)
         self._pending: dict[int, list] = defaultdict(list)
 
@@ -119,48 +130,46 @@ class TrainingBlocks:
 
     def summarise(self, summaries: Mapping[int, Summary]) -> dict[int, list]:
         """One pass at the current margins: for each model that has rows, the conclusions from its parts in order."""
+        previous = self._cached
         if any(len(trees) >= TREES_PER_RENEWAL for trees in self._pending.values()):
             self._renew_margins()
-        unpack, pending = self._unpack, dict(self._pending)
-        talliers = {model_no: summary.tally for model_no, summary in summaries.items()}
-
-        def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _tally_blocks(unpack(batches, pending), talliers)
-
-        def conclude_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
-            return (pa.record_batch({"found": [pickle.dumps(found)]}) for found in _conclusions(rows, summaries))
-
-        tallies = self._cached.mapInArrow(tally_task, self._tallies_schema)
-        # Models lie in consecutive tasks, so no more than one is cut in two per task.
-        n_slots = [summary.n_slots for summary in summaries.values()]
-        if sum(n_slots) + self._n_tasks * max(n_slots) <= MAX_COLLECTED_SUMS:
-            conclusions = _conclusions(sorted(tallies.collect()), summaries)
-        else:
-            by_part = tallies.repartition(self._n_tasks, MODEL_NO, "part").sortWithinPartitions(MODEL_NO, "part")
-            concluded = by_part.mapInArrow(conclude_task, "found binary")
-            conclusions = (pickle.loads(row.found) for row in concluded.collect())
+        try:
+            conclusions = self._conclusions(summaries)
+        finally:
+            if previous is not self._cached:
+                previous.unpersist()
         by_model = defaultdict(list)
         for model_no, _, conclusion in sorted(conclusions):
             by_model[model_no].append(conclusion)
         return dict(by_model)
 
+    def _conclusions(self, summaries: Mapping[int, Summary]) -> list[tuple[int, int, Any]]:
+        tally, conclude = partial(_tally, summaries, self._predict, dict(self._pending)), partial(_conclude, summaries)
+        parts = self._cached.flatMap(tally).mapPartitions(_task_totals)
+        # Models lie in consecutive tasks, so the cells of no more than one are cut in two per task.
+        n_slots = [summary.n_slots for summary in summaries.values()]
+        if sum(n_slots) + self._n_tasks * self._n_sharing * max(n_slots) <= MAX_COLLECTED_SUMS:
+            return list(map(conclude, _totals(parts.collect())))
+        return parts.reduceByKey(_plus, self._n_tasks).map(conclude).collect()
+
     def _renew_margins(self) -> None:
-        """Recompute the margins from the stored blocks, so that a lost partition is always one step from recovery."""
         for model_no, trees in self._pending.items():
             self._in_cache[model_no] += trees
+        self._n_renewals += 1
+        if self._n_renewals % MAX_RECOVERY_STEPS:
+            self._cached = self._cache(self._cached, self._pending)
+        else:
+            self._cached = self._cache(self._stored, self._in_cache)
         self._pending.clear()
-        unpack, finished = self._unpack, dict(self._in_cache)
 
-        def with_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (block.packed() for block in unpack(batches, finished))
-
-        self._cached.unpersist()
-        self._cached = self._stored.mapInArrow(with_margins, self._stored.schema).persist()
+    def _cache(self, cells: RDD, trees: Mapping[int, Sequence]) -> RDD:
+        """The cells, with what each model's trees predict added to its margins."""
+        add_trees = partial(_with_trees, self._predict, {model_no: list(own) for model_no, own in trees.items()})
+        return cells.map(add_trees).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _stored_blocks(rows: DataFrame, encode: Encoder, code_type: np.dtype) -> tuple[DataFrame, int]:
-    """The checkpointed blocks with zero margins, and their number of partitions."""
+    """The checkpointed blocks without margins, and their number of partitions."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,13 +181,14 @@ def _stored_blocks(rows: DataFrame, encode: Encoder, code_type: np.dtype) -> tup
     cells = (
         rows.mapInArrow(coded, f"{MODEL_NO} int, codes binary, {LABEL} int")
         .groupBy(MODEL_NO, "codes")
-        .agg(F.count("*").cast("double").alias("n_rows"), F.sum(LABEL).cast("double").alias("n_positive"))
+        .agg(F.count("*").alias("n_rows"), F.count_if(F.col(LABEL) == 1).alias("n_positive"))
         .persist()
     )
     try:
         n_tasks = _task_count(cells.count(), rows.sparkSession.sparkContext.defaultParallelism)
-        # Ranges keep a small model within few tasks and spread a large one over many.
-        spread = cells.repartitionByRange(n_tasks, MODEL_NO, "codes")
+        # Ranges keep a small model within few tasks and spread a large one over many. The hash gives each of a
+        # model's tasks an even share of every leaf.
+        spread = cells.repartitionByRange(n_tasks, MODEL_NO, F.xxhash64("codes"))
         return checkpointed(spread.mapInArrow(lambda batches: _pack(batches, code_type), _BLOCKS)), n_tasks
     finally:
         cells.unpersist()
@@ -186,7 +196,9 @@ def _stored_blocks(rows: DataFrame, encode: Encoder, code_type: np.dtype) -> tup
 
 def _task_count(n_cells: int, n_cores: int) -> int:
     worth_starting = min(n_cores, math.ceil(n_cells / MIN_CELLS_PER_TASK))
-    return max(2, worth_starting, math.ceil(n_cells / MAX_CELLS_PER_TASK))
+    needed = math.ceil(n_cells / MAX_CELLS_PER_TASK)
+    # A last wave that filled only some of the cores would take as long as a full one, in every pass.
+    return max(2, worth_starting, needed if needed <= n_cores else n_cores * math.ceil(needed / n_cores))
 
 
 def _binary_rows(codes: Sequence[np.ndarray], code_type: np.dtype) -> pa.Array:
@@ -199,9 +211,11 @@ def _pack(batches: Iterator[pa.RecordBatch], code_type: np.dtype) -> Iterator[pa
     for cells in _merged_batches(batches):
         for model_no, positions in rows_by_model(cells[MODEL_NO]):
             part = cells.take(positions)
-            codes = np.frombuffer(b"".join(part["codes"].to_pylist()), code_type).reshape(len(part), -1)
-            weights = part["n_rows"].to_numpy(), part["n_positive"].to_numpy()
-            yield Block(model_no, codes.T, *weights, margins=np.zeros(len(part))).packed()
+            codes = np.frombuffer(b"".join(part["codes"].to_numpy()), code_type).reshape(len(part), -1)
+            counts = np.stack([part["n_rows"].to_numpy(), part["n_positive"].to_numpy()])
+            counts = counts.astype(np.min_scalar_type(counts.max()))
+            arrays = {"n_cells": [len(part)], "codes": [codes.T.tobytes()], "counts": [counts.tobytes()]}
+            yield pa.record_batch({MODEL_NO: pa.array([model_no], pa.int32()), **arrays})
 
 
 def _merged_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -215,31 +229,58 @@ def _merged_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _unpack(
-    code_type: np.dtype, predict: Predictor, batches: Iterator[pa.RecordBatch], trees: Mapping[int, Sequence]
-) -> Iterator[Block]:
-    """Each block, with what its model's trees predict added to its margins."""
-    for batch in batches:
-        for model_no, codes, per_cell in zip(*batch.columns):
-            n_rows, n_positive, margins = np.frombuffer(per_cell.as_buffer()).reshape(3, -1)
-            code_rows = np.frombuffer(codes.as_buffer(), code_type).reshape(-1, len(n_rows))
-            gained = predict(trees.get(model_no.as_py(), []), code_rows)
-            yield Block(model_no.as_py(), code_rows, n_rows, n_positive, margins + gained)
-
-
-def _tally_blocks(blocks: Iterable[Block], talliers: Mapping[int, Tallier]) -> Iterator[pa.RecordBatch]:
-    totals: dict[tuple[int, int], Tally] = {}
-    for block in blocks:
-        if block.model_no in talliers:
-            for part, tally in enumerate(talliers[block.model_no](block)):
-                key = block.model_no, part
-                totals[key] = totals[key].plus(tally) if key in totals else tally
-    for (model_no, part), (slots, sums) in totals.items():
-        arrays = {"slots": [slots.tobytes()], "sums": [sums.tobytes()]}
-        yield pa.record_batch({MODEL_NO: [model_no], "part": [part], **arrays})
-
-
-def _conclusions(sorted_tallies: Iterable[tuple], summaries: Mapping[int, Summary]) -> Iterator[tuple[int, int, Any]]:
-    for (model_no, part), rows in groupby(sorted_tallies, lambda row: row[:2]):
-        tallies = (Tally(np.frombuffer(slots, np.int64), np.frombuffer(sums, complex)) for *_, slots, sums in rows)
-        yield model_no, part, summaries[model_no].conclude(reduce(Tally.plus, tallies))
+def _unpack(code_type: np.dtype, n_sharing: int, stored: Row) -> _Cells:
+    model_no, n_cells, codes, counts = stored
+    return (
+        np.frombuffer(codes, code_type).reshape(-1, n_cells),
+        np.frombuffer(counts, f"u{len(counts) // (2 * n_cells)}").reshape(2, n_cells),
+        dict.fromkeys(range(model_no, model_no + n_sharing), np.zeros(n_cells)),
+    )
+
+
+def _with_trees(predict: Predictor, trees: Mapping[int, Sequence], cells: _Cells) -> _Cells:
+    codes, counts, margins = cells
+    # Trees are added one by one, so that the sum does not depend on where a renewal starts from.
+    renewed = {
+        model_no: sum((predict([tree], codes) for tree in trees.get(model_no, [])), own)
+        for model_no, own in margins.items()
+    }
+    return codes, counts, renewed
+
+
+def _tally(
+    summaries: Mapping[int, Summary], predict: Predictor, pending: Mapping[int, Sequence], cells: _Cells
+) -> Iterator[_Part]:
+    all_codes, all_counts, margins_by_model = cells
+    for model_no in margins_by_model.keys() & summaries.keys():
+        summary, codes, counts, margins = summaries[model_no], all_codes, all_counts, margins_by_model[model_no]
+        if summary.wanted:
+            positions = summary.wanted(codes)
+            codes, counts, margins = (values.take(positions, axis=-1) for values in (codes, counts, margins))
+        if pending.get(model_no):
+            margins = margins + predict(pending[model_no], codes)
+        for part, tally in enumerate(summary.tally(Block(codes, *counts, margins))):
+            yield (model_no, part), tuple(tally)
+
+
+def _task_totals(parts: Iterable[_Part]) -> Iterable[_Part]:
+    # Having freed a buffer this large, glibc keeps one block's working memory for the next instead of unmapping it.
+    np.empty(_WORKING_BYTES, np.uint8)
+    return _totals(parts)
+
+
+def _totals(parts: Iterable[_Part]) -> Iterable[_Part]:
+    totals = {}
+    for key, tally in parts:
+        totals[key] = _plus(totals[key], tally) if key in totals else tally
+    return totals.items()
+
+
+def _plus(one: tuple, other: tuple) -> tuple:
+    """Tallies travel as plain tuples, since their class would be sent along with each."""
+    return tuple(Tally(*one).plus(Tally(*other)))
+
+
+def _conclude(summaries: Mapping[int, Summary], total: _Part) -> tuple[int, int, Any]:
+    (model_no, part), tally = total
+    return model_no, part, summaries[model_no].conclude(Tally(*tally))

@@ -1,18 +1,24 @@
-"""Growing trees one after another and level by level, each level from one pass over the current residuals."""
+"""Growing trees one after another and level by level, each level from one pass over the current residuals.
+
+Two children's histograms add up to their parent's. So a pass counts only the cells of the lighter child of each new
+split, and the rest follows by subtraction, which is exact since the sums are.
+"""
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 
 from holdfast.boosting.binning import Binning
-from holdfast.boosting.blocks import Summary
-from holdfast.boosting.histograms import best_splits, leaf_histograms
+from holdfast.boosting.blocks import Summary, Tally
+from holdfast.boosting.histograms import best_splits, counted_cells, leaf_histograms
 from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.trees import Statistics, Tree
 
 MIN_GAIN = 1e-6
+# Histograms with more (leaf, bin) slots than this stay on the executors, and all their leaves are counted.
+MAX_KEPT_SLOTS = 2**15
 
 
 def leaf_values(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
@@ -27,37 +33,64 @@ class Booster:
         self.trees: list[Tree] = []
         self._params = params
         self._binning = binning
+        self._layout = binning.layout()
         self._statistics = statistics
-        self._growing, self._depth = Tree({}, {}), 0
+        self._start_tree()
 
     @property
     def is_done(self) -> bool:
         return len(self.trees) == self._params.n_estimators
 
     def summary(self) -> Summary:
-        """What the next pass must find: the best split of every leaf, within each group of features."""
-        layout, tree = self._binning.layout(), self._growing
-        choose = partial(best_splits, layout, self._params)
-        return Summary(partial(leaf_histograms, tree, layout), choose, tree.n_leaves * layout.n_bins)
+        """What the next pass must find: the histograms that are not known, or if they are large, each leaf's splits."""
+        layout, tree = self._layout, self._growing
+        if not self._subtracts:
+            tally = partial(leaf_histograms, tree, np.ones(tree.n_leaves, bool), layout)
+            return Summary(tally, partial(best_splits, layout, self._params), tree.n_leaves * layout.n_bins)
+        is_counted = np.isin(tree.leaves(), self._lighter)
+        tally = partial(leaf_histograms, tree, is_counted, layout)
+        wanted = partial(counted_cells, tree, is_counted) if tree.rules else None
+        return Summary(tally, tuple, len(self._lighter) * layout.n_bins, wanted)
 
-    def advance(self, splits_by_group: Sequence[list[tuple]]) -> Tree | None:
+    def advance(self, found_by_group: Sequence) -> Tree | None:
         """Split each leaf where that lowers the loss most. Returns the tree, in terms of bins, if that finishes it."""
+        splits_by_group = [self._splits_by_subtraction(found_by_group)] if self._subtracts else found_by_group
         leaves, best = self._growing.leaves(), {}
         for place, *split in chain.from_iterable(splits_by_group):
             best[leaves[place]] = max(best.get(leaves[place], split), split, key=lambda candidate: candidate[0])
 
-        rules, values = dict(self._growing.rules), {1: 0.0} | self._growing.values
+        rules, values, lighter = dict(self._growing.rules), {1: 0.0} | self._growing.values, []
         for leaf, (gain, bin_range, left, right) in best.items():
             if gain > MIN_GAIN:
                 rules[leaf] = bin_range
+                lighter.append(2 * leaf + int(right.imag < left.imag))
             sums = {2 * leaf: left, 2 * leaf + 1: right} if leaf in rules else {leaf: left + right}
             values |= {node: float(leaf_values(total, self._params)) for node, total in sums.items()}
         grown = Tree(rules, {node: value for node, value in values.items() if node not in rules})
 
         if grown.n_leaves > len(leaves) and self._depth + 1 < self._params.max_depth:
-            self._growing, self._depth = grown, self._depth + 1
+            self._growing, self._depth, self._lighter = grown, self._depth + 1, lighter
             return None
         named = {node: self._binning.rule(bin_range, self._statistics) for node, bin_range in rules.items()}
         self.trees.append(Tree(named, grown.values))
-        self._growing, self._depth = Tree({}, {}), 0
+        self._start_tree()
         return grown
+
+    @property
+    def _subtracts(self) -> bool:
+        return self._growing.n_leaves * self._layout.n_bins <= MAX_KEPT_SLOTS
+
+    def _start_tree(self) -> None:
+        self._growing, self._depth, self._lighter = Tree({}, {}), 0, [1]
+        self._histograms: dict[int, np.ndarray] = {}
+
+    def _splits_by_subtraction(self, tallies: Sequence[tuple]) -> list[tuple]:
+        leaves, counted = self._growing.leaves(), np.zeros((len(self._lighter), self._layout.n_bins), complex)
+        for slots, sums in tallies:
+            counted.put(slots, sums)
+        for leaf, histogram in zip(compress(leaves, np.isin(leaves, self._lighter)), counted):
+            self._histograms[leaf] = histogram
+            if leaf > 1:
+                self._histograms[leaf ^ 1] = self._histograms.pop(leaf // 2) - histogram
+        sums = np.concatenate([self._histograms[leaf] for leaf in leaves])
+        return best_splits(self._layout, self._params, Tally(np.arange(len(sums)), sums))

@@ -1,9 +1,10 @@
 """Gradient histograms of a tree's leaves, and the best split that each allows.
 
-Gains are the regularised second-order ones of Chen and Guestrin (2016). Histograms hold only the bins that occur, so
-neither a deep tree nor a large vocabulary makes them larger than the data.
+Gains are the regularised second-order ones of Chen and Guestrin (2016). Large histograms hold only the bins that
+occur, so neither a deep tree nor a large vocabulary makes them larger than the data.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,6 +20,10 @@ RESOLUTION = 2.0**-20
 
 # Up to this many (leaf, bin) slots are summed in a table; more are summed by sorting.
 TABLE_SLOTS = 2**20
+# Several features are summed at once, by every combination of their bins. Such a table is quick to fill while it fits
+# the processor's cache, and worth taking apart again only if it is much smaller than the block.
+JOINT_SLOTS = 2**15
+CELLS_PER_JOINT_SLOT = 4
 
 
 def predict_cells(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
@@ -26,19 +31,64 @@ def predict_cells(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
     return summed_predictions(trees, branching(codes), codes.shape[1])
 
 
-def leaf_histograms(tree: Tree, layout: BinLayout, block: Block) -> Iterator[Tally]:
-    """For each group of features, the block's derivatives summed by ``leaf * n_bins + bin``."""
-    derivatives = (np.rint(block.derivatives().view(float) / RESOLUTION) * RESOLUTION).view(complex)
-    leaf_starts = tree.route(branching(block.codes), len(derivatives)).astype(np.int64) * layout.n_bins
+def counted_cells(tree: Tree, is_counted: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The positions of the cells that reach one of the counted leaves."""
+    return np.flatnonzero(tree.mark(branching(codes), codes.shape[1], is_counted.view(np.uint8)).view(bool))
+
+
+def leaf_histograms(tree: Tree, is_counted: np.ndarray, layout: BinLayout, block: Block) -> Iterator[Tally]:
+    """For each group of features, the block's derivatives summed by ``leaf * n_bins + bin``.
+
+    Only the counted leaves are numbered, and every cell of the block must lie in one of them.
+    """
+    derivatives = _rounded(block.derivatives())
+    n_leaves, sizes = np.count_nonzero(is_counted), layout.sizes
+    numbers = (is_counted.cumsum() - is_counted).astype(np.min_scalar_type(n_leaves))
+    leaves = tree.mark(branching(block.codes), len(derivatives), numbers)
     for features in layout.groups():
-        slots = leaf_starts + block.codes[features]
-        if tree.n_leaves * layout.n_bins > TABLE_SLOTS:
+        starts = np.array(layout.starts[features])[:, None]
+        if n_leaves * layout.n_bins > TABLE_SLOTS:
+            slots = leaves.astype(np.int64) * layout.n_bins + starts + block.codes[features]
             yield Tally.of(slots.ravel(), np.tile(derivatives, len(slots)))
         else:
-            table = np.zeros(tree.n_leaves * layout.n_bins, complex)
-            for feature_slots in slots:
-                np.add.at(table, feature_slots, derivatives)
-            yield Tally(np.flatnonzero(table), table[table != 0])
+            table = np.hstack(list(_tables(leaves, n_leaves, block.codes[features], sizes[features], derivatives)))
+            slots = np.arange(n_leaves)[:, None] * layout.n_bins + starts[0] + np.arange(table.shape[1])
+            yield Tally(slots.ravel(), table.ravel())
+
+
+def _rounded(derivatives: np.ndarray) -> np.ndarray:
+    parts = derivatives.view(float)
+    parts *= 1 / RESOLUTION
+    np.rint(parts, out=parts)
+    parts *= RESOLUTION
+    return derivatives
+
+
+def _tables(
+    leaves: np.ndarray, n_leaves: int, codes: np.ndarray, sizes: Sequence[int], derivatives: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each feature, the summed derivatives with a row per leaf and a column per bin."""
+    for bundle in _bundles(sizes, min(JOINT_SLOTS, len(derivatives) // CELLS_PER_JOINT_SLOT) // n_leaves):
+        joint = np.zeros(n_leaves * math.prod(sizes[bundle]), complex)
+        slots = leaves.astype(np.min_scalar_type(len(joint)))
+        for size, feature_codes in zip(sizes[bundle], codes[bundle]):
+            slots *= size
+            slots += feature_codes
+        np.add.at(joint, slots.astype(np.intp), derivatives)
+        for size in sizes[bundle]:
+            joint = joint.reshape(n_leaves, size, -1)
+            yield joint.sum(axis=2)
+            joint = joint.sum(axis=1)
+
+
+def _bundles(sizes: Sequence[int], max_combinations: int) -> Iterator[slice]:
+    """Runs of features whose bins have no more than so many combinations. A larger feature stands alone."""
+    first = 0
+    for end in range(1, len(sizes)):
+        if math.prod(sizes[first : end + 1]) > max_combinations:
+            yield slice(first, end)
+            first = end
+    yield slice(first, len(sizes))
 
 
 def best_splits(layout: BinLayout, params: BoostingParams, histograms: Tally) -> list[tuple]:
@@ -69,7 +119,8 @@ def best_splits(layout: BinLayout, params: BoostingParams, histograms: Tally) ->
     for first, end in zip(leaf_firsts, [*leaf_firsts[1:], len(slots)]):
         best, side = divmod(2 * first + int(gains[first:end].argmax()), 2)
         low, high = (bins[best] + 1, last_bins[best] - side) if is_number[best] else (bins[best], bins[best])
-        bin_range = int(features[best]), int(low), int(high)
+        start = layout.starts[features[best]]
+        bin_range = int(features[best]), int(low - start), int(high - start)
         splits.append((int(leaves[best]), gains[best, side], bin_range, left[best, side], right[best, side]))
     return splits
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,23 +37,31 @@ def fit_model(rows: DataFrame, params: BoostingParams, roles: ColumnRoles = CUST
 
 
 def fit_models(
-    rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles = CUSTOMER_ROLES
+    rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles = CUSTOMER_ROLES, same_rows: bool = False
 ) -> list[BoostedModel]:
-    """Fit model i, with its own preprocessing, on the rows whose ``model_no`` is i."""
+    """Fit model i, with its own preprocessing, on the rows whose ``model_no`` is i.
+
+    With ``same_rows``, every model learns from all rows. They need no ``model_no``, and are prepared and held once.
+    """
     models = []
     for first in range(0, len(params), MODELS_PER_WAVE):
-        wave, number = params[first : first + MODELS_PER_WAVE], F.col(MODEL_NO) - first
-        models += _fit_wave(rows.where(number.between(0, len(wave) - 1)).withColumn(MODEL_NO, number), wave, roles)
+        wave, number = params[first : first + MODELS_PER_WAVE], F.lit(0) if same_rows else F.col(MODEL_NO) - first
+        numbered = rows.where(number.between(0, len(wave) - 1)).withColumn(MODEL_NO, number)
+        models += _fit_wave(numbered, wave, roles, n_sharing=len(wave) if same_rows else 1)
     return models
 
 
-def _fit_wave(rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles) -> list[BoostedModel]:
-    preprocessors, thresholds = together(
+def _fit_wave(
+    rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles, n_sharing: int
+) -> list[BoostedModel]:
+    n_groups = len(params) // n_sharing
+    fitted = together(
         rows.sparkSession,
-        lambda: Preprocessor.fit_each(rows, roles, MODEL_NO, len(params)),
-        lambda: _fit_thresholds(rows, roles.numeric, params),
+        lambda: Preprocessor.fit_each(rows, roles, MODEL_NO, n_groups),
+        lambda: _fit_thresholds(rows, roles.numeric, params)[:n_groups],
     )
-    return _boost(rows, preprocessors, thresholds, params)
+    preprocessors, thresholds = (per_group * n_sharing for per_group in fitted)
+    return _boost(rows, preprocessors, thresholds, params, n_sharing=n_sharing)
 
 
 def fit_trees(
@@ -69,6 +79,7 @@ def _boost(
     thresholds: Sequence[Thresholds],
     params: Sequence[BoostingParams],
     progress: Progress | None = None,
+    n_sharing: int = 1,
 ) -> list[BoostedModel]:
     inputs = rows.select(F.col(MODEL_NO).cast("int"), F.col(LABEL).cast("int"), *preprocessors[0].inputs())
     binnings = list(map(Binning, thresholds, map(_nameable_values, preprocessors)))
@@ -77,14 +88,17 @@ def _boost(
         for setting, binning, preprocessor in zip(params, binnings, preprocessors, strict=True)
     ]
 
-    n_bins = max(binning.layout().n_bins for binning in binnings)
-    with TrainingBlocks(inputs, lambda number, batch: binnings[number].codes(batch), n_bins, predict_cells) as blocks:
+    def encode(model_no: int, batch: pa.RecordBatch) -> list[np.ndarray]:
+        return binnings[model_no].codes(batch)
+
+    n_codes = max(size for binning in binnings for size in binning.layout().sizes)
+    with TrainingBlocks(inputs, encode, n_codes, predict_cells, n_sharing) as blocks:
         while active := {model_no: booster for model_no, booster in enumerate(boosters) if not booster.is_done}:
-            splits = blocks.summarise({model_no: booster.summary() for model_no, booster in active.items()})
+            found = blocks.summarise({model_no: booster.summary() for model_no, booster in active.items()})
             for model_no, booster in active.items():
-                if model_no not in splits:
+                if model_no not in found:
                     raise DataError("There are no labelled rows to learn from")
-                if finished := booster.advance(splits[model_no]):
+                if finished := booster.advance(found[model_no]):
                     blocks.add_tree(model_no, finished)
             if progress:
                 progress(min(len(booster.trees) for booster in active.values()))

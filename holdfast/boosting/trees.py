@@ -47,8 +47,11 @@ class Tree(NamedTuple):
 
     def route(self, goes_right: Branching, n_rows: int) -> np.ndarray:
         """For each row, the index in ``leaves()`` of the leaf it reaches."""
-        indexes = iter(np.arange(self.n_leaves, dtype=np.min_scalar_type(self.n_leaves)))
-        return np.broadcast_to(self._descend(1, goes_right, indexes), n_rows)
+        return self.mark(goes_right, n_rows, np.arange(self.n_leaves, dtype=np.min_scalar_type(self.n_leaves)))
+
+    def mark(self, goes_right: Branching, n_rows: int, marks: np.ndarray) -> np.ndarray:
+        """For each row, the mark of the leaf it reaches. Marks are unsigned integers in the order of ``leaves()``."""
+        return np.broadcast_to(self._descend(1, goes_right, iter(marks)), n_rows)
 
     def predict(self, goes_right: Branching, n_rows: int) -> np.ndarray:
         """The value of each row's leaf; 0 where the walk ends at a node that the tree lacks."""
@@ -59,7 +62,9 @@ class Tree(NamedTuple):
         if node not in self.rules:
             return next(indexes)
         left, right = self._descend(2 * node, goes_right, indexes), self._descend(2 * node + 1, goes_right, indexes)
-        return left + goes_right(self.rules[node]).view(np.uint8) * (right - left)
+        reached = goes_right(self.rules[node]).view(np.uint8) * np.subtract(right, left)
+        reached += left
+        return reached
 
 
 class Features:

@@ -1,7 +1,7 @@
 """Jobs that train models in order to learn something about the data or the settings.
 
-Where a job needs several models, they share their passes over the data: a row is repeated for each model that
-learns from it, under that model's number.
+Where a job needs several models, they share their passes over the data. Unless they all learn from the same rows, a
+row is repeated for each model that learns from it, under that model's number.
 """
 
 import statistics
@@ -78,8 +78,7 @@ def search_settings(
 
     runs = [Run(spark, settings) for _ in tried]
     with run_together(runs, [params.logged() for params in tried]) as metrics:
-        for_each = split.select(rows, "train").withColumn(MODEL_NO, F.explode(F.lit(list(range(len(longest))))))
-        trained = fit_models(for_each, longest, roles)
+        trained = fit_models(split.select(rows, "train"), longest, roles, same_rows=True)
         models = dict(enumerate(model.first_trees(count) for model, count in product(trained, tree_counts)))
         for number, auc in _aucs(split.select(rows, "valid"), models).items():
             metrics[number]["valid_auc"] = auc

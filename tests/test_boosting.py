@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.boosting import binning, blocks, histograms
+from holdfast.boosting import binning, blocks, growth, histograms
 from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.refresh import refresh_leaves
@@ -112,6 +112,54 @@ def test_trees_depend_neither_on_partitioning_nor_on_cached_data(spark, rows, mo
     assert again.trees == model.trees
 
 
+def test_below_the_root_only_the_lighter_children_are_counted(spark, rows, model, monkeypatch):
+    n_cells, tally, so_far = spark.sparkContext.accumulator(0), growth.leaf_histograms, []
+
+    def counting(*args):
+        n_cells.add(len(args[-1].margins))
+        return tally(*args)
+
+    monkeypatch.setattr(growth, "leaf_histograms", counting)
+    again = fit_trees(rows, model.preprocessor, PARAMS, lambda _: so_far.append(n_cells.value))
+    assert again.trees == model.trees
+    assert so_far[-1] < 0.7 * so_far[0] * len(so_far)
+
+
+@pytest.mark.parametrize("kept_slots", [0, 100, 10_000])
+def test_subtracted_and_joint_histograms_change_no_tree(rows, model, monkeypatch, kept_slots):
+    monkeypatch.setattr(growth, "MAX_KEPT_SLOTS", kept_slots)
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_SUMS", kept_slots)
+    monkeypatch.setattr(binning, "BINS_PER_GROUP", 30)
+    monkeypatch.setattr(histograms, "CELLS_PER_JOINT_SLOT", 0.001)
+    assert fit_trees(rows, model.preprocessor, PARAMS).trees == model.trees
+
+
+def test_lost_margins_are_recovered_through_the_renewals(spark, rows, model, monkeypatch):
+    def drop_cached_blocks(_):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    monkeypatch.setattr(blocks, "TREES_PER_RENEWAL", 1)
+    monkeypatch.setattr(blocks, "MAX_RECOVERY_STEPS", 3)
+    assert fit_trees(rows, model.preprocessor, PARAMS, drop_cached_blocks).trees == model.trees
+
+
+def test_models_that_share_their_rows_equal_those_trained_alone(rows, model):
+    stumps = replace(PARAMS, n_estimators=7, max_depth=1)
+    short, same = fit_models(rows, [stumps, PARAMS], ROLES, same_rows=True)
+    assert probabilities(rows, short) == probabilities(rows, fit_model(rows, stumps, ROLES))
+    assert probabilities(rows, same) == probabilities(rows, model)
+
+
+def test_a_cell_of_many_rows_and_a_column_of_many_values_are_counted_in_full(spark):
+    leavers = [{"row_id": key, "churned": 1, "plan": "z"} for key in range(300)]
+    stayers = [{"row_id": key, "churned": 0, "plan": f"p{key}"} for key in range(300, 600)]
+    model = fit_model(frame(spark, SCHEMA, leavers + stayers), replace(PARAMS, n_estimators=1), ROLES)
+    step = PARAMS.learning_rate * 150 / (75 + PARAMS.l2_penalty)
+    assert model.trees[1].rules[1].category == "z"
+    assert model.trees[1].values == pytest.approx({2: -step, 3: step})
+
+
 def test_models_trained_together_do_not_affect_each_other(rows, model):
     opposite = rows.limit(200).withColumns({"churned": 1 - F.col("churned"), "model_no": F.lit(0)})
     both = opposite.unionByName(rows.withColumn("model_no", F.lit(1)))
