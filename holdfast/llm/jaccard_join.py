@@ -8,8 +8,9 @@
 4. The sets that meet are compared in full.
 
 Near copies would all meet each other. So in a crowded list, every set is first compared with one pivot. Those that
-link with it are connected already, and only the others go on to meet the rest of the list. The shingles and signatures
-of such a group are hot keys, and every join on them is salted.
+link with it are connected already, and only the others, the strays, go on to meet the rest of the list. That is done
+before step 3, so a list without strays adds nothing to the estimated cost and yields no pairs. The shingles and
+signatures of such a group are hot keys, and every join on them is salted.
 """
 
 from dataclasses import dataclass
@@ -85,8 +86,8 @@ def jaccard_links(
     The links of a group of near copies grow with the square of its size. ``jaccard_components`` avoids that.
     """
     members, sets = _linkable_sets(docs, similarity)
-    postings, lists = _signature_lists(sets, similarity, boundary)
-    links = _verified(_meetings(postings, postings, lists, similarity), sets, similarity)
+    postings = _prefix_postings(sets, similarity).withColumn("is_stray", F.lit(True))
+    links = _verified(_meetings(_signatures(postings, similarity, boundary), similarity), sets, similarity)
     for end in ("first", "second"):
         links = links.join(sets.select(F.col("set_id").alias(end), "digest"), end).withColumn(end, F.col("digest"))
         links = links.drop("digest")
@@ -96,16 +97,9 @@ def jaccard_links(
 def _grouped_rows(docs: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
     """Per input row: ``doc_id``, ``row_key``, ``n_shingles``, and a ``root`` that exactly its component shares."""
     members, sets = _linkable_sets(docs, similarity)
-    postings, lists = _signature_lists(sets, similarity, boundary)
-
-    crowded = lists.where(F.col("n_sets") > CROWDED).select("signature", "pivot")
-    with_pivot = lookup(postings, crowded, "signature", "entry")
-    own, pivot = F.col("entry"), F.col("pivot")
-    spokes = with_pivot.where(_may_meet(own, pivot, similarity)).select(*_pair(own, pivot)).distinct()
-    spokes = stored(_verified(spokes, sets, similarity), "spokes")
-    strays = with_pivot.where(~own.eqNullSafe(pivot)).select("*", *_pair(own, pivot))
-    strays = strays.join(broadcast_if_small(spokes), ["first", "second"], "anti").select(*postings.columns)
-    links = spokes.union(_verified(_meetings(strays, postings, lists, similarity), sets, similarity))
+    spokes, unsettled = _settle_crowds(_prefix_postings(sets, similarity), sets, similarity)
+    meetings = _meetings(_signatures(unsettled, similarity, boundary), similarity)
+    links = spokes.union(_verified(meetings, sets, similarity))
 
     digests = sets.select(F.col("set_id").alias("node"), "digest")
     roots = connected_components(links).join(broadcast_if_small(digests), "node").select("digest", "root")
@@ -146,10 +140,11 @@ def _linkable_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     return members.drop("counted"), stored(sets, "sets")
 
 
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per set: ``n_shared``, the number of its shingles that another set has too, and the rarest of them as ``prefix``.
+def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each ``shingle`` in a set's prefix, the rarest of those that another set has too, with its ``n_sets``.
 
-    The prefix is long enough to hold the first two shingles that the set has in common with any partner.
+    The prefix is long enough to hold the first two shingles that the set has in common with any partner. ``rest``
+    counts the set's shared shingles from this one on.
     """
     shingles = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = stored(shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1"), "frequencies")
@@ -158,7 +153,40 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     n_shared = F.size("by_rarity")
     spare = n_shared - F.ceil(F.col("size") * similarity.percent / 100).cast("int")
     prefix = F.slice("by_rarity", 1, spare + 2).alias("prefix")
-    return ordered.where(spare >= 0).select("set_id", "size", n_shared.alias("n_shared"), prefix)
+    prefixes = stored(ordered.where(spare >= 0).select("set_id", "size", n_shared.alias("n_shared"), prefix), "rarest")
+    placed = prefixes.select("*", F.posexplode("prefix").alias("place", "held"))
+    return placed.select("set_id", "size", (F.col("n_shared") - F.col("place")).alias("rest"), "held.*")
+
+
+def _settle_crowds(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The links with the pivots of crowded lists; and the postings through which sets may still have to meet.
+
+    Two sets that these links do not connect cannot both link with a list's pivot, so one of them ``is_stray`` in
+    every list that they share. ``n_sets`` becomes the number of sets that a scan of the list would have to meet.
+    """
+    # The shingle may be the second that two sets have in common.
+    own = F.struct("set_id", "size", (F.col("rest") + 1).alias("reach"))
+    # The pivot is the set with the least in it that is rarer than the shingle.
+    centrality = (F.col("rest") / F.col("size")).alias("centrality")
+    lists = postings.groupBy("shingle").agg(
+        F.count("*").alias("n_listed"),
+        F.min("size").alias("least_size"),
+        F.max(F.struct(centrality, own.alias("entry")))["entry"].alias("pivot"),
+    )
+    pivot, crowds = F.col("pivot"), stored(lists.where(F.col("n_listed") > CROWDED), "crowds")
+    listed = lookup(postings, crowds, "shingle", "set_id")
+    listed = listed.where(pivot.isNull() | similarity.links(own["reach"], own["size"], F.col("least_size")))
+    spokes = listed.where(_may_meet(own, pivot, similarity)).select(*_pair(own, pivot)).distinct()
+    spokes = stored(_verified(spokes, sets, similarity), "spokes")
+
+    linked = broadcast_if_small(spokes).withColumn("is_linked", F.lit(True))
+    marked = listed.select("*", *_pair(own, pivot)).join(linked, ["first", "second"], "left")
+    marked = marked.withColumn("is_stray", F.isnull("is_linked") & ~own.eqNullSafe(pivot))
+    strays = marked.where(pivot.isNotNull() & F.col("is_stray")).groupBy("shingle").agg(F.count("*").alias("n_strays"))
+    marked = lookup(marked, stored(strays, "strays"), "shingle", "set_id", hot_in=postings)
+    n_listed = F.coalesce("n_listed", F.least("n_sets", F.lit(CROWDED)))
+    n_sets = F.when(F.col("is_stray"), n_listed).otherwise(F.col("n_strays")).alias("n_sets")
+    return spokes, marked.select("set_id", "size", "rest", "shingle", n_sets, "is_stray").where("n_sets > 0")
 
 
 def cheapest_boundary(prefixes: DataFrame) -> int:
@@ -171,49 +199,45 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     return max([(0, 0), *totals])[1]
 
 
-def _signature_lists(sets: DataFrame, similarity: Similarity, boundary: int | None) -> tuple[DataFrame, DataFrame]:
-    """Every set's ``entry`` under each ``signature``, a shingle or a pair; and the lists in which sets can meet.
+def _signatures(postings: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
+    """Every set's ``entry`` under each ``signature``, a shingle or a pair, and whether it ``is_stray`` there.
 
     An entry's ``reach`` is the most shingles that it can share with a set that it first meets in this list. Two
-    entries meet only if one of them ``seeks``: a heavy set under a shingle, a light set under a pair.
+    entries meet only if one of them ``seeks``: a heavy set under a shingle, a light set under a pair. A set is a
+    stray under a pair if it is one under the pair's rarer shingle.
     """
-    prefixes = stored(_prefixes(sets, similarity), "prefixes")
+    rarest_first = F.sort_array(F.collect_list(F.struct("rest", "shingle", "n_sets", "is_stray")), asc=False)
+    prefixes = stored(postings.groupBy("set_id", "size").agg(rarest_first.alias("prefix")), "prefixes")
     is_light = F.size("prefix") <= (cheapest_boundary(prefixes) if boundary is None else boundary)
-    placed = prefixes.select("*", F.posexplode("prefix.shingle").alias("place", "shingle"))
-    rest = F.col("n_shared") - F.col("place")
+    placed = prefixes.select("*", F.posexplode("prefix").alias("place", "held"))
+    held, earlier = F.col("held"), F.col("earlier")
 
     def entry(reach: Column, seeks: Column) -> Column:
-        return F.struct("set_id", "size", reach.alias("reach"), seeks.alias("seeks")).alias("entry")
+        return F.struct("set_id", "size", reach.alias("reach"), seeks.alias("seeks"))
 
-    singles = placed.where(similarity.may_link(rest, F.col("size")))
-    singles = singles.select(F.col("shingle").alias("signature"), entry(rest, ~is_light))
-    pairs = placed.where(is_light).select("*", F.explode(F.slice("prefix.shingle", 1, F.col("place"))).alias("earlier"))
-    postings = singles.union(pairs.select(F.xxhash64("earlier", "shingle"), entry(rest + 1, F.lit(True))))
+    singles = placed.where(similarity.may_link(held["rest"], F.col("size")))
+    singles = singles.select(held["shingle"], entry(held["rest"], ~is_light), held["is_stray"])
+    pairs = placed.where(is_light).select("*", F.explode(F.slice("prefix", 1, F.col("place"))).alias("earlier"))
+    both = F.xxhash64(earlier["shingle"], held["shingle"])
+    pairs = pairs.select(both, entry(held["rest"] + 1, F.lit(True)), earlier["is_stray"])
+    return singles.union(pairs).toDF("signature", "entry", "is_stray")
 
-    # The pivot is the set with the least in it that is rarer than the signature.
-    centrality = (F.col("entry.reach") / F.col("entry.size")).alias("centrality")
-    lists = postings.groupBy("signature").agg(
-        F.count("*").alias("n_sets"),
+
+def _meetings(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that strays form with the entries of their lists. Long lists are joined part by part."""
+    lists = entries.groupBy("signature").agg(
         F.min("entry.size").alias("least_size"),
-        F.max(F.struct(centrality, "entry"))["entry"].alias("pivot"),
-        F.bool_or("entry.seeks").alias("is_sought"),
+        F.ceil(F.count("*") / PART_SIZE).alias("n_parts"),
+        ((F.count("*") > 1) & F.bool_or("entry.seeks") & F.bool_or("is_stray")).alias("is_sought"),
     )
-    return postings, stored(lists.where("n_sets > 1 AND is_sought"), "lists")
-
-
-def _meetings(visitors: DataFrame, postings: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that visiting entries form with the entries of their lists. Long lists are joined part by part."""
-    n_parts = F.ceil(F.col("n_sets") / PART_SIZE).alias("n_parts")
-    lists = lists.select("signature", "least_size", n_parts)
     visitor, host = F.col("visitor"), F.col("entry")
-    hosts = lookup(postings, lists, "signature", "entry", "inner")
-    hosts = hosts.select("signature", F.pmod(F.xxhash64("entry.set_id"), "n_parts").alias("part"), "entry")
+    listed = salted_lookup(entries, stored(lists.where("is_sought"), "lists"), "signature", "entry", "inner")
+    listed = listed.where(similarity.links(host["reach"], host["size"], F.col("least_size")))
+    hosts = listed.select("signature", F.pmod(F.xxhash64("entry.set_id"), "n_parts").alias("part"), "entry")
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
     return (
-        lookup(visitors, lists, "signature", "entry", "inner", hot_in=postings)
-        .withColumnRenamed("entry", "visitor")
-        .where(similarity.links(visitor["reach"], visitor["size"], F.col("least_size")))
-        .select("signature", every_part, "visitor")
+        listed.where("is_stray")
+        .select("signature", every_part, host.alias("visitor"))
         .join(hosts, ["signature", "part"])
         .where((visitor["seeks"] | host["seeks"]) & _may_meet(visitor, host, similarity))
         .select(*_pair(visitor, host))

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import pytest
 
@@ -89,6 +90,21 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 5 * len(docs)
 
 
+def test_a_large_group_of_near_copies_lists_few_shingle_pairs(spark, monkeypatch):
+    n_pairs = []
+
+    def counting(prefixes):
+        boundary = cheapest_boundary(prefixes)
+        n_pairs.append(sum(comb(len(row.prefix), 2) for row in prefixes.collect() if len(row.prefix) <= boundary))
+        return boundary
+
+    monkeypatch.setattr(jaccard_join, "cheapest_boundary", counting)
+    base = prose(200, 1)
+    docs = [(no, edited(base, [no % 200], f"v{no}-")) for no in range(300)]
+    assert bag(jaccard_components(corpus(spark, docs)), "component_id") == {(0,): 300}
+    assert n_pairs[0] < len(docs)
+
+
 def test_the_boundary_follows_the_cost(spark):
     def boundary(n_sets):
         prefixes = [([{"n_sets": n_sets}] * length,) for length in range(2, 40)]
