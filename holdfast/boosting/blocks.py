@@ -1,6 +1,6 @@
 """The distributed data that boosting passes over again and again.
 
-Rows are reduced to short vectors of integer codes. Spark merges the rows with equal codes into weighted cells,
+Rows are reduced to short vectors of integer codes. The rows with equal codes are merged into weighted cells,
 since no tree can tell them apart, and the cells are packed into blocks that tasks read without parsing. A pass
 sums gradients over all blocks. Unless these sums are tiny, they are added up and judged on the executors too.
 
@@ -17,14 +17,11 @@ from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from holdfast.boosting.trees import MODEL_NO, rows_by_model, sigmoid
-from holdfast.columns import LABEL
-from holdfast.sources.files import checkpointed
+from holdfast.boosting.cells import Encoder, Piece, stored_cells
+from holdfast.boosting.trees import sigmoid, taken
 
 CELLS_PER_BLOCK = 131_072
 MIN_CELLS_PER_TASK = 131_072
@@ -32,12 +29,11 @@ MAX_CELLS_PER_TASK = 4_000_000
 # If all tasks together can return at most this many sums, collecting them is cheaper than a shuffle.
 MAX_COLLECTED_SUMS = 2**19
 # The cached margins are renewed after this many trees; tasks add the trees in between on the fly.
-TREES_PER_RENEWAL = 5
+TREES_PER_RENEWAL = 3
 # A renewal builds on the one before, but a lost partition is never more than this many steps from the stored blocks.
-MAX_RECOVERY_STEPS = 5
+MAX_RECOVERY_STEPS = 9
 
 _WORKING_BYTES = 128 * CELLS_PER_BLOCK
-_BLOCKS = f"{MODEL_NO} int, n_cells long, codes binary, counts binary"
 
 
 class Block(NamedTuple):
@@ -93,8 +89,6 @@ class Summary(NamedTuple):
     wanted: Callable[[np.ndarray], np.ndarray] | None = None
 
 
-# The codes of a model's rows, one array per code position.
-Encoder = Callable[[int, pa.RecordBatch], list[np.ndarray]]
 # What some finished trees, in whatever form the caller keeps them, add to the margins of cells with these codes.
 Predictor = Callable[[Sequence, np.ndarray], np.ndarray]
 # Cells as they are cached: their codes, their counts of all and of positive rows, and their margins by model.
@@ -109,11 +103,11 @@ class TrainingBlocks:
     def __init__(self, rows: DataFrame, encode: Encoder, n_codes: int, predict: Predictor, n_sharing: int = 1):
         """``rows`` has ``model_no``, the 0/1 label, and what ``encode`` turns into codes below ``n_codes``.
 
-        A row serves ``n_sharing`` consecutive models, beginning with the one that it names.
+        Codes serve ``n_sharing`` consecutive models, beginning with the one that ``encode`` names.
         """
-        code_type = np.min_scalar_type(n_codes)
-        stored, self._n_tasks = _stored_blocks(rows, encode, code_type)
-        self._stored = stored.rdd.map(partial(_unpack, code_type, n_sharing))
+        task_count = partial(_task_count, n_cores=rows.sparkSession.sparkContext.defaultParallelism)
+        cells = stored_cells(rows, encode, np.min_scalar_type(n_codes), task_count, CELLS_PER_BLOCK)
+        self._stored, self._n_tasks = cells.map(partial(_unboosted, n_sharing)), cells.getNumPartitions()
         self._predict, self._n_sharing = predict, n_sharing
         self._cached, self._n_renewals = self._cache(self._stored, {}), 0
         self._in_cache: dict[int, list] = defaultdict(list)
@@ -168,32 +162,6 @@ class TrainingBlocks:
         return cells.map(add_trees).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _stored_blocks(rows: DataFrame, encode: Encoder, code_type: np.dtype) -> tuple[DataFrame, int]:
-    """The checkpointed blocks without margins, and their number of partitions."""
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for model_no, positions in rows_by_model(batch[MODEL_NO]):
-                part = batch.take(positions)
-                codes = _binary_rows(encode(model_no, part.drop_columns([MODEL_NO, LABEL])), code_type)
-                yield pa.record_batch({MODEL_NO: part[MODEL_NO], "codes": codes, LABEL: part[LABEL]})
-
-    cells = (
-        rows.mapInArrow(coded, f"{MODEL_NO} int, codes binary, {LABEL} int")
-        .groupBy(MODEL_NO, "codes")
-        .agg(F.count("*").alias("n_rows"), F.count_if(F.col(LABEL) == 1).alias("n_positive"))
-        .persist()
-    )
-    try:
-        n_tasks = _task_count(cells.count(), rows.sparkSession.sparkContext.defaultParallelism)
-        # Ranges keep a small model within few tasks and spread a large one over many. The hash gives each of a
-        # model's tasks an even share of every leaf.
-        spread = cells.repartitionByRange(n_tasks, MODEL_NO, F.xxhash64("codes"))
-        return checkpointed(spread.mapInArrow(lambda batches: _pack(batches, code_type), _BLOCKS)), n_tasks
-    finally:
-        cells.unpersist()
-
-
 def _task_count(n_cells: int, n_cores: int) -> int:
     worth_starting = min(n_cores, math.ceil(n_cells / MIN_CELLS_PER_TASK))
     needed = math.ceil(n_cells / MAX_CELLS_PER_TASK)
@@ -201,41 +169,9 @@ def _task_count(n_cells: int, n_cores: int) -> int:
     return max(2, worth_starting, needed if needed <= n_cores else n_cores * math.ceil(needed / n_cores))
 
 
-def _binary_rows(codes: Sequence[np.ndarray], code_type: np.dtype) -> pa.Array:
-    matrix = np.ascontiguousarray(np.column_stack(codes), code_type)
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.FixedSizeBinaryArray.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
-
-
-def _pack(batches: Iterator[pa.RecordBatch], code_type: np.dtype) -> Iterator[pa.RecordBatch]:
-    for cells in _merged_batches(batches):
-        for model_no, positions in rows_by_model(cells[MODEL_NO]):
-            part = cells.take(positions)
-            codes = np.frombuffer(b"".join(part["codes"].to_numpy()), code_type).reshape(len(part), -1)
-            counts = np.stack([part["n_rows"].to_numpy(), part["n_positive"].to_numpy()])
-            counts = counts.astype(np.min_scalar_type(counts.max()))
-            arrays = {"n_cells": [len(part)], "codes": [codes.T.tobytes()], "counts": [counts.tobytes()]}
-            yield pa.record_batch({MODEL_NO: pa.array([model_no], pa.int32()), **arrays})
-
-
-def _merged_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= CELLS_PER_BLOCK:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _unpack(code_type: np.dtype, n_sharing: int, stored: Row) -> _Cells:
-    model_no, n_cells, codes, counts = stored
-    return (
-        np.frombuffer(codes, code_type).reshape(-1, n_cells),
-        np.frombuffer(counts, f"u{len(counts) // (2 * n_cells)}").reshape(2, n_cells),
-        dict.fromkeys(range(model_no, model_no + n_sharing), np.zeros(n_cells)),
-    )
+def _unboosted(n_sharing: int, piece: Piece) -> _Cells:
+    model_no, codes, counts = piece
+    return codes, counts, dict.fromkeys(range(model_no, model_no + n_sharing), np.zeros(piece.n_cells))
 
 
 def _with_trees(predict: Predictor, trees: Mapping[int, Sequence], cells: _Cells) -> _Cells:
@@ -256,9 +192,10 @@ def _tally(
         summary, codes, counts, margins = summaries[model_no], all_codes, all_counts, margins_by_model[model_no]
         if summary.wanted:
             positions = summary.wanted(codes)
-            codes, counts, margins = (values.take(positions, axis=-1) for values in (codes, counts, margins))
+            codes, counts, margins = (taken(values, positions) for values in (codes, counts, margins))
         if pending.get(model_no):
-            margins = margins + predict(pending[model_no], codes)
+            added = predict(pending[model_no], codes)
+            margins = np.add(margins, added, out=added)
         for part, tally in enumerate(summary.tally(Block(codes, *counts, margins))):
             yield (model_no, part), tuple(tally)
 

@@ -6,13 +6,14 @@ occur, so neither a deep tree nor a large vocabulary makes them larger than the
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 
 from holdfast.boosting.binning import BinLayout, branching
 from holdfast.boosting.blocks import Block, Tally
 from holdfast.boosting.params import BoostingParams
-from holdfast.boosting.trees import Tree, summed_predictions
+from holdfast.boosting.trees import Tree, summed_predictions, taken
 
 # Derivatives are rounded to multiples of this. Their sums are then exact whatever their order (up to billions
 # of rows), and the trees do not depend on how the rows were partitioned.
@@ -33,7 +34,8 @@ def predict_cells(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
 
 def counted_cells(tree: Tree, is_counted: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The positions of the cells that reach one of the counted leaves."""
-    return np.flatnonzero(tree.mark(branching(codes), codes.shape[1], is_counted.view(np.uint8)).view(bool))
+    counted = set(compress(tree.leaves(), is_counted))
+    return np.flatnonzero(np.broadcast_to(tree.reaches(counted, branching(codes)), codes.shape[1]))
 
 
 def leaf_histograms(tree: Tree, is_counted: np.ndarray, layout: BinLayout, block: Block) -> Iterator[Tally]:
@@ -44,14 +46,16 @@ def leaf_histograms(tree: Tree, is_counted: np.ndarray, layout: BinLayout, block
     derivatives = _rounded(block.derivatives())
     n_leaves, sizes = np.count_nonzero(is_counted), layout.sizes
     numbers = (is_counted.cumsum() - is_counted).astype(np.min_scalar_type(n_leaves))
-    leaves = tree.mark(branching(block.codes), len(derivatives), numbers)
+    leaves = np.zeros(len(derivatives), numbers.dtype)
+    if n_leaves > 1:
+        leaves = taken(numbers, tree.route(branching(block.codes), len(derivatives)))
     for features in layout.groups():
         starts = np.array(layout.starts[features])[:, None]
         if n_leaves * layout.n_bins > TABLE_SLOTS:
             slots = leaves.astype(np.int64) * layout.n_bins + starts + block.codes[features]
             yield Tally.of(slots.ravel(), np.tile(derivatives, len(slots)))
         else:
-            table = np.hstack(list(_tables(leaves, n_leaves, block.codes[features], sizes[features], derivatives)))
+            table = np.hstack(_tables(leaves, n_leaves, block.codes[features], sizes[features], derivatives))
             slots = np.arange(n_leaves)[:, None] * layout.n_bins + starts[0] + np.arange(table.shape[1])
             yield Tally(slots.ravel(), table.ravel())
 
@@ -66,29 +70,34 @@ def _rounded(derivatives: np.ndarray) -> np.ndarray:
 
 def _tables(
     leaves: np.ndarray, n_leaves: int, codes: np.ndarray, sizes: Sequence[int], derivatives: np.ndarray
-) -> Iterator[np.ndarray]:
+) -> list[np.ndarray]:
     """For each feature, the summed derivatives with a row per leaf and a column per bin."""
+    tables = {}
     for bundle in _bundles(sizes, min(JOINT_SLOTS, len(derivatives) // CELLS_PER_JOINT_SLOT) // n_leaves):
-        joint = np.zeros(n_leaves * math.prod(sizes[bundle]), complex)
+        joint = np.zeros(n_leaves * math.prod(bundle.values()), complex)
         slots = leaves.astype(np.min_scalar_type(len(joint)))
-        for size, feature_codes in zip(sizes[bundle], codes[bundle]):
+        for feature_no, size in bundle.items():
             slots *= size
-            slots += feature_codes
-        np.add.at(joint, slots.astype(np.intp), derivatives)
-        for size in sizes[bundle]:
+            slots += codes[feature_no]
+        np.add.at(joint, slots, derivatives)
+        for feature_no, size in bundle.items():
             joint = joint.reshape(n_leaves, size, -1)
-            yield joint.sum(axis=2)
-            joint = joint.sum(axis=1)
-
-
-def _bundles(sizes: Sequence[int], max_combinations: int) -> Iterator[slice]:
-    """Runs of features whose bins have no more than so many combinations. A larger feature stands alone."""
-    first = 0
-    for end in range(1, len(sizes)):
-        if math.prod(sizes[first : end + 1]) > max_combinations:
-            yield slice(first, end)
-            first = end
-    yield slice(first, len(sizes))
+            tables[feature_no], joint = joint.sum(axis=2), joint.sum(axis=1)
+    return [tables[feature_no] for feature_no in range(len(sizes))]
+
+
+def _bundles(sizes: Sequence[int], max_combinations: int) -> list[dict[int, int]]:
+    """Few sets of features, by ascending size, whose bins have at most so many combinations.
+
+    A larger feature stands alone.
+    """
+    bundles = []
+    for feature_no, size in sorted(enumerate(sizes), key=lambda feature: -feature[1]):
+        bundle = next((bundle for bundle in bundles if size * math.prod(bundle.values()) <= max_combinations), {})
+        if not bundle:
+            bundles.append(bundle)
+        bundle[feature_no] = size
+    return [dict(reversed(bundle.items())) for bundle in bundles]
 
 
 def best_splits(layout: BinLayout, params: BoostingParams, histograms: Tally) -> list[tuple]:

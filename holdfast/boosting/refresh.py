@@ -28,9 +28,9 @@ def refresh_leaves(
     """
     trees, encoding = model.for_tasks()
 
-    def leaves_reached(_: int, batch: pa.RecordBatch) -> list[np.ndarray]:
+    def leaves_reached(_: int, batch: pa.RecordBatch) -> dict[int, list[np.ndarray]]:
         features = Features(batch, encoding)
-        return [tree.route(features.goes_right, features.n_rows) for tree in trees]
+        return {0: [tree.route(features.goes_right, features.n_rows) for tree in trees]}
 
     refreshed, n_rows = {}, {}
     inputs = rows.select(F.lit(0).alias(MODEL_NO), LABEL, *model.preprocessor.inputs())

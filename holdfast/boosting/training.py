@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.boosting.binning import Binning, Thresholds
@@ -19,7 +19,7 @@ from holdfast.concurrency import together
 from holdfast.errors import DataError
 from holdfast.functions.names import col
 from holdfast.operators.ordering import quantile_edges
-from holdfast.operators.preprocessing import Preprocessor
+from holdfast.operators.preprocessing import Members, Preprocessor, once_per_group
 
 # So many models share their passes. More are trained wave after wave, which bounds the cached data.
 MODELS_PER_WAVE = 32
@@ -51,17 +51,36 @@ def fit_models(
     return models
 
 
+def fit_overlapping_models(
+    rows: DataFrame,
+    part: Column,
+    learners: Sequence[Sequence[int]],
+    params: Sequence[BoostingParams],
+    roles: ColumnRoles = CUSTOMER_ROLES,
+) -> list[BoostedModel]:
+    """As ``fit_models``, where the models ``learners[i]`` all learn from the rows whose ``part`` is i.
+
+    A row's categories are counted once and cross to Python once, however many models learn from it.
+    """
+    models = []
+    for first in range(0, len(params), MODELS_PER_WAVE):
+        wave = params[first : first + MODELS_PER_WAVE]
+        in_wave = [[number - first for number in numbers if 0 <= number - first < len(wave)] for numbers in learners]
+        models += _fit_wave(rows.withColumn(MODEL_NO, part), wave, roles, n_sharing=1, learners=in_wave)
+    return models
+
+
 def _fit_wave(
-    rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles, n_sharing: int
+    rows: DataFrame, params: Sequence[BoostingParams], roles: ColumnRoles, n_sharing: int, learners: Members = None
 ) -> list[BoostedModel]:
     n_groups = len(params) // n_sharing
     fitted = together(
         rows.sparkSession,
-        lambda: Preprocessor.fit_each(rows, roles, MODEL_NO, n_groups),
-        lambda: _fit_thresholds(rows, roles.numeric, params)[:n_groups],
+        lambda: Preprocessor.fit_each(rows, roles, MODEL_NO, n_groups, learners),
+        lambda: _fit_thresholds(once_per_group(rows, MODEL_NO, learners), roles.numeric, params)[:n_groups],
     )
     preprocessors, thresholds = (per_group * n_sharing for per_group in fitted)
-    return _boost(rows, preprocessors, thresholds, params, n_sharing=n_sharing)
+    return _boost(rows, preprocessors, thresholds, params, n_sharing=n_sharing, learners=learners)
 
 
 def fit_trees(
@@ -80,6 +99,7 @@ def _boost(
     params: Sequence[BoostingParams],
     progress: Progress | None = None,
     n_sharing: int = 1,
+    learners: Members = None,
 ) -> list[BoostedModel]:
     inputs = rows.select(F.col(MODEL_NO).cast("int"), F.col(LABEL).cast("int"), *preprocessors[0].inputs())
     binnings = list(map(Binning, thresholds, map(_nameable_values, preprocessors)))
@@ -88,8 +108,8 @@ def _boost(
         for setting, binning, preprocessor in zip(params, binnings, preprocessors, strict=True)
     ]
 
-    def encode(model_no: int, batch: pa.RecordBatch) -> list[np.ndarray]:
-        return binnings[model_no].codes(batch)
+    def encode(number: int, batch: pa.RecordBatch) -> dict[int, list[np.ndarray]]:
+        return {model_no: binnings[model_no].codes(batch) for model_no in (learners[number] if learners else [number])}
 
     n_codes = max(size for binning in binnings for size in binning.layout().sizes)
     with TrainingBlocks(inputs, encode, n_codes, predict_cells, n_sharing) as blocks:

@@ -1,6 +1,6 @@
 """Trees, and how a batch of rows walks them inside a task."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,24 +47,47 @@ class Tree(NamedTuple):
 
     def route(self, goes_right: Branching, n_rows: int) -> np.ndarray:
         """For each row, the index in ``leaves()`` of the leaf it reaches."""
-        return self.mark(goes_right, n_rows, np.arange(self.n_leaves, dtype=np.min_scalar_type(self.n_leaves)))
+        if 1 not in self.rules:
+            return np.zeros(n_rows, np.uint8)
+        index_type = np.min_scalar_type(self.n_leaves)
+        return self._descend(1, goes_right, index_type)[0].astype(index_type, copy=False)
 
-    def mark(self, goes_right: Branching, n_rows: int, marks: np.ndarray) -> np.ndarray:
-        """For each row, the mark of the leaf it reaches. Marks are unsigned integers in the order of ``leaves()``."""
-        return np.broadcast_to(self._descend(1, goes_right, iter(marks)), n_rows)
+    def reaches(self, leaves: Container[int], goes_right: Branching, node: int = 1) -> np.ndarray | bool:
+        """Whether each row ends in one of these leaves, or a single answer if it holds for all rows."""
+        if node not in self.rules:
+            return node in leaves
+        left, right = self.reaches(leaves, goes_right, 2 * node), self.reaches(leaves, goes_right, 2 * node + 1)
+        if left is right and isinstance(left, bool):
+            return left
+        is_right = goes_right(self.rules[node])
+        if isinstance(left, bool) and isinstance(right, bool):
+            return is_right if right else ~is_right
+        if isinstance(left, bool):
+            return is_right <= right if left else is_right & right
+        if isinstance(right, bool):
+            return is_right | left if right else is_right < left
+        return (is_right & right) | (is_right < left)
 
     def predict(self, goes_right: Branching, n_rows: int) -> np.ndarray:
         """The value of each row's leaf; 0 where the walk ends at a node that the tree lacks."""
-        return np.array([self.values.get(leaf, 0.0) for leaf in self.leaves()]).take(self.route(goes_right, n_rows))
-
-    def _descend(self, node: int, goes_right: Branching, indexes: Iterator[np.integer]) -> np.ndarray:
-        """Branches are chosen by arithmetic on the narrowest integers, which is far faster than selecting by mask."""
-        if node not in self.rules:
-            return next(indexes)
-        left, right = self._descend(2 * node, goes_right, indexes), self._descend(2 * node + 1, goes_right, indexes)
-        reached = goes_right(self.rules[node]).view(np.uint8) * np.subtract(right, left)
-        reached += left
-        return reached
+        return taken(np.array([self.values.get(leaf, 0.0) for leaf in self.leaves()]), self.route(goes_right, n_rows))
+
+    def _descend(self, node: int, goes_right: Branching, index_type: np.dtype) -> tuple[np.ndarray, int]:
+        """Each row's index among the leaves below an inner node, and the number of these leaves.
+
+        Branches are chosen by arithmetic on the narrowest integers, which is far faster than selecting by mask.
+        """
+        (left, n_left), (right, n_right) = [
+            self._descend(child, goes_right, index_type) if child in self.rules else (0, 1)
+            for child in (2 * node, 2 * node + 1)
+        ]
+        reached = is_right = goes_right(self.rules[node]).view(np.uint8)
+        if n_left + n_right > 2:
+            reached = np.add(right, n_left, dtype=index_type, casting="unsafe")
+            reached *= is_right.astype(index_type, copy=False)
+        if n_left > 1:
+            np.maximum(reached, left, out=reached)
+        return reached, n_left + n_right
 
 
 class Features:
@@ -119,8 +142,16 @@ def summed_predictions(trees: Iterable[Tree], goes_right: Branching, n_rows: int
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
+    divisors = np.negative(margins, dtype=float)
     with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-margins))
+        np.exp(divisors, out=divisors)
+    divisors += 1
+    return np.divide(1, divisors, out=divisors)
+
+
+def taken(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at valid positions of the last axis. Wrapping takes less than half as long as checking them."""
+    return values.take(positions, axis=-1, mode="wrap")
 
 
 def as_floats(column: pa.Array) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, count
@@ -18,6 +19,9 @@ from holdfast.operators.vocabulary import NULL_NAME, category_counts, category_n
 from holdfast.sources import files
 from holdfast.sources.tables import local_frame
 
+# For groups that overlap, a column numbers the parts that they are made of, and this lists each part's groups.
+Members = Sequence[Sequence[int]] | None
+
 
 @dataclass(frozen=True)
 class Preprocessor:
@@ -32,17 +36,25 @@ class Preprocessor:
         return cls.fit_each(rows.withColumn("_group", F.lit(0)), roles, "_group", 1)[0]
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, roles: ColumnRoles, group: str, n_groups: int) -> list[Preprocessor]:
-        """One preprocessor for each of the groups numbered from 0, fitted in the same passes."""
+    def fit_each(
+        cls, rows: DataFrame, roles: ColumnRoles, group: str, n_groups: int, members: Members = None
+    ) -> list[Preprocessor]:
+        """One preprocessor for each of the groups numbered from 0, fitted in the same passes.
+
+        With ``members``, a row whose ``group`` column is i belongs to all the groups ``members[i]``.
+        """
         counts = category_counts(rows, roles.categories, [group]).withColumn("number", category_number(rows, roles))
         values, scalers = together(
             rows.sparkSession,
             counts.collect,
-            lambda: Scaler.fit_each(rows, roles.numeric, group, n_groups),
+            lambda: Scaler.fit_each(once_per_group(rows, group, members), roles.numeric, group, n_groups),
         )
         vocabularies = [{name: [] for name in roles.categories} for _ in range(n_groups)]
         for row in sorted(values, key=_value_order):
-            vocabularies[row[group]][row.column_name].append(row.category)
+            for number in members[row[group]] if members else [row[group]]:
+                known = vocabularies[number][row.column_name]
+                if known[-1:] != [row.category]:
+                    known.append(row.category)
         return [cls(scaler, vocabulary) for scaler, vocabulary in zip(scalers, vocabularies)]
 
     @classmethod
@@ -118,6 +130,11 @@ class Preprocessor:
         return places
 
 
+def once_per_group(rows: DataFrame, group: str, members: Members) -> DataFrame:
+    """Each row under the number of every group that it belongs to."""
+    return rows.withColumn(group, F.explode(literal_array(members, "array<int>")[F.col(group)])) if members else rows
+
+
 def _one_hot(place: Column, n_values: int) -> Column:
     """The indicators as a window onto a constant row of zeros with a single 1."""
     zero = F.lit(0.0)

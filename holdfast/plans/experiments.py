@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.scoring import score, score_with_each, score_with_own_model, staged_losses
-from holdfast.boosting.training import fit_model, fit_models
+from holdfast.boosting.training import fit_model, fit_models, fit_overlapping_models
 from holdfast.boosting.trees import MODEL_NO
 from holdfast.columns import LABEL, ROW_ID
 from holdfast.operators.cleaning import clean_features
@@ -100,10 +100,10 @@ def cross_validate(export: DataFrame, settings: Settings, n_folds: int) -> DataF
     split.require_feasible()
     folded = rows.withColumn("fold_no", split.part.cast("int"))
     own_model = F.col("fold_no") - 1
-    other_models = F.array_remove(F.lit(list(range(n_folds))), own_model)
+    other_models = [[other for other in range(n_folds) if other != own] for own in range(n_folds)]
 
     with Run(export.sparkSession, settings).all_steps(settings.boosting.logged() | {"n_folds": n_folds}) as metrics:
-        models = fit_models(folded.withColumn(MODEL_NO, F.explode(other_models)), [settings.boosting] * n_folds, roles)
+        models = fit_overlapping_models(folded, own_model, other_models, [settings.boosting] * n_folds, roles)
         scored = score_with_own_model(folded.withColumn(MODEL_NO, own_model), models)
         path = Workspace(settings.workspace).new_path("fold_predictions")
         predictions = write_table(scored.select(ROW_ID, LABEL, "fold_no", "probability"), path)

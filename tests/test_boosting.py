@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.boosting import binning, blocks, growth, histograms
+from holdfast.boosting import binning, blocks, growth, histograms, training
 from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.params import BoostingParams
 from holdfast.boosting.refresh import refresh_leaves
@@ -151,6 +151,17 @@ def test_models_that_share_their_rows_equal_those_trained_alone(rows, model):
     assert probabilities(rows, same) == probabilities(rows, model)
 
 
+@pytest.mark.parametrize("wave_size", [1, 2])
+def test_models_whose_rows_overlap_equal_those_trained_alone(rows, model, monkeypatch, wave_size):
+    monkeypatch.setattr(training, "MODELS_PER_WAVE", wave_size)
+    is_gold = F.col("plan").eqNullSafe("gold")
+    fewer, same = training.fit_overlapping_models(rows, is_gold.cast("int"), [[0, 1], [1]], [PARAMS] * 2, ROLES)
+    assert fewer.preprocessor.vocabulary == {"plan": ["basic", "silver", None]}
+    assert same.preprocessor.vocabulary == model.preprocessor.vocabulary
+    assert probabilities(rows, fewer) == probabilities(rows, fit_model(rows.where(~is_gold), PARAMS, ROLES))
+    assert probabilities(rows, same) == probabilities(rows, model)
+
+
 def test_a_cell_of_many_rows_and_a_column_of_many_values_are_counted_in_full(spark):
     leavers = [{"row_id": key, "churned": 1, "plan": "z"} for key in range(300)]
     stayers = [{"row_id": key, "churned": 0, "plan": f"p{key}"} for key in range(300, 600)]
