@@ -1,7 +1,6 @@
 """Jobs that train models in order to learn something about the data or the settings.
 
-Where a job needs several models, they share their passes over the data. Unless they all learn from the same rows, a
-row is repeated for each model that learns from it, under that model's number.
+Where a job needs several models, they share their passes over the data.
 """
 
 import statistics
@@ -120,9 +119,9 @@ def compare_with_retrained(old_export: DataFrame, new_export: DataFrame, setting
     old, roles = training_rows(old_export, settings)
     new, _ = training_rows(new_export, settings)
     split = split_train_test(new, settings)
-    for_both = old.withColumn(MODEL_NO, F.explode(F.lit([0, 1])))
-    for_retrained = split.select(new, "train").withColumn(MODEL_NO, F.lit(1))
-    models = fit_models(for_both.unionByName(for_retrained, allowMissingColumns=True), [settings.boosting] * 2, roles)
+    added = split.select(new, "train").withColumn("_part", F.lit(1))
+    pooled = old.withColumn("_part", F.lit(0)).unionByName(added, allowMissingColumns=True)
+    models = fit_overlapping_models(pooled, F.col("_part"), [[0, 1], [1]], [settings.boosting] * 2, roles)
 
     metrics = evaluate_scores(score_with_each(split.select(new, "test"), dict(enumerate(models)), LABEL), ["model_id"])
     is_old, n_old = F.col("model_id") == 0, old.count()
