@@ -7,6 +7,8 @@ from holdfast.columns import CUSTOMER_ROLES, LABEL, ROW_ID, ColumnRoles, require
 from holdfast.functions.names import ColumnOrName, aliased, col
 from holdfast.functions.numbers import decimal_value, finite
 from holdfast.functions.scores import is_label, label_value
+from holdfast.operators.joins import lookup
+from holdfast.sources.files import checkpointed
 
 
 def clean_features(rows: DataFrame, *keep: ColumnOrName, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
@@ -54,14 +56,22 @@ def is_mergeable(roles: ColumnRoles = CUSTOMER_ROLES) -> Column:
 
 
 def latest_labelled_records(export: DataFrame, roles: ColumnRoles = CUSTOMER_ROLES) -> DataFrame:
-    """Each customer's last validly labelled row, whole. Tasks reduce a repeated customer before the shuffle."""
-    record = F.struct(*(col(name) for name in export.columns if name != roles.id))
-    return (
-        export.where(is_mergeable(roles))
+    """Each customer's last validly labelled row, whole.
+
+    Picking a whole row takes a sort, so ids are counted first, and only the rows of repeated customers are sorted.
+    Tasks reduce these before the shuffle.
+    """
+    others = [col(name) for name in export.columns if name != roles.id]
+    rows = export.where(is_mergeable(roles)).withColumn("_id_hash", F.xxhash64(col(roles.id)))
+    repeated = checkpointed(rows.groupBy("_id_hash").agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > 1))
+    counted = lookup(rows, repeated, "_id_hash", spread_by=ROW_ID)
+    latest = (
+        counted.where(F.isnotnull("_n_rows"))
         .groupBy(col(roles.id))
-        .agg(F.max_by(record, ROW_ID).alias("_record"))
+        .agg(F.max_by(F.struct(*others), ROW_ID).alias("_record"))
         .select(col(roles.id), "_record.*")
     )
+    return latest.union(counted.where(F.isnull("_n_rows")).select(col(roles.id), *others))
 
 
 def _parsed_numbers(rows: DataFrame, roles: ColumnRoles) -> dict[str, Column]:

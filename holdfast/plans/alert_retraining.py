@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.boosting.model import BoostedModel
 from holdfast.boosting.scoring import score
 from holdfast.boosting.training import fit_model
+from holdfast.functions.names import col
 from holdfast.functions.times import hours_after
 from holdfast.operators.cleaning import latest_labelled_records
 from holdfast.operators.joins import lookup
@@ -116,5 +117,8 @@ def _rescore_after_alert(alerted: DataFrame, model: BoostedModel, settings: Sett
     of_alerted = lookup(traffic, alerted.select("endpoint_id", "alerted_at"), "endpoint_id", "prediction_id", "inner")
     later = of_alerted.where(F.col("served_at") >= F.col("alerted_at")).withColumnRenamed("probability", "logged")
     keep = ["prediction_id", "endpoint_id", "logged"]
-    rescored = score(model_inputs(later, model, settings.columns, *keep).distinct(), model).select(*keep, "probability")
+    scored = score(model_inputs(later, model, settings.columns, *keep), model)
+    # Repeated deliveries are dropped after scoring, so that a digest is shuffled in place of the features.
+    digest = F.xxhash64(*map(col, model.preprocessor.columns)).alias("_features")
+    rescored = scored.select(*keep, "probability", digest).distinct().drop("_features")
     return write_table(rescored, Workspace(settings.workspace).new_path("rescored_traffic"))

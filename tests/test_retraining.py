@@ -1,7 +1,16 @@
 """What the retraining jobs convert, sort and shuffle."""
 
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
 from holdfast.boosting import training
+from holdfast.operators import joins
+from holdfast.operators.cleaning import latest_labelled_records
+from holdfast.plans import alert_retraining
 from holdfast.plans.experiments import compare_with_retrained
+from holdfast.plans.preparation import training_rows
 
 
 def export(spark, n_rows):
@@ -28,3 +37,36 @@ def test_old_rows_are_read_once_for_both_models(spark, settings, monkeypatch):
     result = compare_with_retrained(export(spark, 100), export(spark, 50), settings)
     assert dict(result.select("model_kind", "train_rows").collect()) == {"old": 100, "retrained": 140}
     assert sizes == [140]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, joins.BROADCAST_BYTES])
+def test_only_repeated_customers_are_sorted_for_their_latest_record(spark, monkeypatch, broadcast_bytes):
+    max_by = F.max_by
+
+    def refusing_others(record, order):
+        is_repeated = F.col("customer_id").isin("c0", "c1")
+        return max_by(record, F.when(is_repeated, F.col(order)).otherwise(F.raise_error("A single row was sorted")))
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(F, "max_by", refusing_others)
+    changed = export(spark, 1).withColumns({"row_id": F.lit(9), "handset": F.lit(None)})
+    unlabelled = export(spark, 4).withColumns({"row_id": F.col("row_id") + 10, "churn": F.lit("Unknown")})
+    latest = latest_labelled_records(export(spark, 4).union(export(spark, 2)).union(changed).union(unlabelled))
+    expected = [("c0", 9, None), ("c1", 1, "h1"), ("c2", 2, "h2"), ("c3", 3, "h0")]
+    assert sorted(latest.select("customer_id", "row_id", "handset").collect()) == expected
+
+
+def test_repeated_traffic_is_rescored_without_shuffling_its_features(spark, settings, monkeypatch, capsys):
+    rows, roles = training_rows(export(spark, 40), settings)
+    model = training.fit_model(rows, settings.boosting, roles)
+    logged = "row_id AS prediction_id", "1L AS endpoint_id", "timestamp(row_id) AS served_at", "0.5D AS probability"
+    traffic = export(spark, 40).union(export(spark, 20)).selectExpr("*", *logged)
+    monkeypatch.setattr(alert_retraining, "read_traffic", lambda *_: traffic)
+    monkeypatch.setattr(alert_retraining, "write_table", lambda rescored, _: rescored)
+
+    alerted = spark.sql("SELECT 1L AS endpoint_id, timestamp(10) AS alerted_at")
+    rescored = alert_retraining._rescore_after_alert(alerted, model, settings)
+    rescored.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("handset#" in columns for columns in shuffled)
+    assert sorted(row.prediction_id for row in rescored.collect()) == list(range(10, 40))
