@@ -21,6 +21,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from holdfast.boosting.cells import Encoder, Piece, stored_cells
+from holdfast.boosting.shipping import Shipper
 from holdfast.boosting.trees import sigmoid, taken
 
 CELLS_PER_BLOCK = 131_072
@@ -108,7 +109,7 @@ class TrainingBlocks:
         task_count = partial(_task_count, n_cores=rows.sparkSession.sparkContext.defaultParallelism)
         cells = stored_cells(rows, encode, np.min_scalar_type(n_codes), task_count, CELLS_PER_BLOCK)
         self._stored, self._n_tasks = cells.map(partial(_unboosted, n_sharing)), cells.getNumPartitions()
-        self._predict, self._n_sharing = predict, n_sharing
+        self._predict, self._n_sharing, self._shipper = predict, n_sharing, Shipper()
         self._cached, self._n_renewals = self._cache(self._stored, {}), 0
         self._in_cache: dict[int, list] = defaultdict(list)
         self._pending: dict[int, list] = defaultdict(list)
@@ -139,7 +140,7 @@ class TrainingBlocks:
 
     def _conclusions(self, summaries: Mapping[int, Summary]) -> list[tuple[int, int, Any]]:
         tally, conclude = partial(_tally, summaries, self._predict, dict(self._pending)), partial(_conclude, summaries)
-        parts = self._cached.flatMap(tally).mapPartitions(_task_totals)
+        parts = self._cached.mapPartitions(self._shipper.packed(partial(_task_totals, tally)))
         # Models lie in consecutive tasks, so the cells of no more than one are cut in two per task.
         n_slots = [summary.n_slots for summary in summaries.values()]
         if sum(n_slots) + self._n_tasks * self._n_sharing * max(n_slots) <= MAX_COLLECTED_SUMS:
@@ -159,7 +160,7 @@ class TrainingBlocks:
     def _cache(self, cells: RDD, trees: Mapping[int, Sequence]) -> RDD:
         """The cells, with what each model's trees predict added to its margins."""
         add_trees = partial(_with_trees, self._predict, {model_no: list(own) for model_no, own in trees.items()})
-        return cells.map(add_trees).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        return cells.map(self._shipper.packed(add_trees)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _task_count(n_cells: int, n_cores: int) -> int:
@@ -200,10 +201,10 @@ def _tally(
             yield (model_no, part), tuple(tally)
 
 
-def _task_totals(parts: Iterable[_Part]) -> Iterable[_Part]:
+def _task_totals(tally: Callable[[_Cells], Iterable[_Part]], blocks: Iterable[_Cells]) -> Iterable[_Part]:
     # Having freed a buffer this large, glibc keeps one block's working memory for the next instead of unmapping it.
     np.empty(_WORKING_BYTES, np.uint8)
-    return _totals(parts)
+    return _totals(part for cells in blocks for part in tally(cells))
 
 
 def _totals(parts: Iterable[_Part]) -> Iterable[_Part]:
