@@ -2,15 +2,18 @@
 
 Two children's histograms add up to their parent's. So a pass counts only the cells of the lighter child of each new
 split, and the rest follows by subtraction, which is exact since the sums are.
+
+A finished tree's histograms also foretell how the next root will be split. So the root's pass counts both sides of that
+split. The root is still judged on its exact sums, and if they confirm the guess, the second level needs no pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import chain, compress
 
 import numpy as np
 
-from holdfast.boosting.binning import Binning
+from holdfast.boosting.binning import Binning, BinRange
 from holdfast.boosting.blocks import Summary, Tally
 from holdfast.boosting.histograms import best_splits, counted_cells, leaf_histograms
 from holdfast.boosting.params import BoostingParams
@@ -35,6 +38,7 @@ class Booster:
         self._binning = binning
         self._layout = binning.layout()
         self._statistics = statistics
+        self._root_hessians: np.ndarray | None = None
         self._start_tree()
 
     @property
@@ -44,6 +48,9 @@ class Booster:
     def summary(self) -> Summary:
         """What the next pass must find: the histograms that are not known, or if they are large, each leaf's splits."""
         layout, tree = self._layout, self._growing
+        if self._guess:
+            tally = partial(leaf_histograms, Tree({1: self._guess}, {}), np.ones(2, bool), layout)
+            return Summary(tally, tuple, 2 * layout.n_bins)
         if not self._subtracts:
             tally = partial(leaf_histograms, tree, np.ones(tree.n_leaves, bool), layout)
             return Summary(tally, partial(best_splits, layout, self._params), tree.n_leaves * layout.n_bins)
@@ -54,7 +61,17 @@ class Booster:
 
     def advance(self, found_by_group: Sequence) -> Tree | None:
         """Split each leaf where that lowers the loss most. Returns the tree, in terms of bins, if that finishes it."""
-        splits_by_group = [self._splits_by_subtraction(found_by_group)] if self._subtracts else found_by_group
+        if not self._subtracts:
+            return self._split(found_by_group)
+        if not self._guess:
+            return self._split([self._splits_by_subtraction(self._table(found_by_group, len(self._lighter)))])
+        guess, self._guess, sides = self._guess, None, self._table(found_by_group, 2)
+        finished = self._split([self._splits_by_subtraction([sides.sum(axis=0)])])
+        if finished or self._growing.rules[1] != guess:
+            return finished
+        return self._split([self._splits_by_subtraction([sides[leaf - 2] for leaf in self._lighter])])
+
+    def _split(self, splits_by_group: Sequence) -> Tree | None:
         leaves, best = self._growing.leaves(), {}
         for place, *split in chain.from_iterable(splits_by_group):
             best[leaves[place]] = max(best.get(leaves[place], split), split, key=lambda candidate: candidate[0])
@@ -73,21 +90,48 @@ class Booster:
             return None
         named = {node: self._binning.rule(bin_range, self._statistics) for node, bin_range in rules.items()}
         self.trees.append(Tree(named, grown.values))
-        self._start_tree()
+        self._start_tree(self._next_root(grown) if self._depth and self._subtracts else None)
         return grown
 
     @property
     def _subtracts(self) -> bool:
         return self._growing.n_leaves * self._layout.n_bins <= MAX_KEPT_SLOTS
 
-    def _start_tree(self) -> None:
-        self._growing, self._depth, self._lighter = Tree({}, {}), 0, [1]
+    def _start_tree(self, guess: BinRange | None = None) -> None:
+        self._growing, self._depth, self._lighter, self._guess = Tree({}, {}), 0, [1], guess
         self._histograms: dict[int, np.ndarray] = {}
 
-    def _splits_by_subtraction(self, tallies: Sequence[tuple]) -> list[tuple]:
-        leaves, counted = self._growing.leaves(), np.zeros((len(self._lighter), self._layout.n_bins), complex)
+    def _next_root(self, grown: Tree) -> BinRange | None:
+        """The root's best split once each gradient has moved by its hessian times its leaf's value.
+
+        The last splits have no histograms of their own, so in other features' bins their two values are averaged.
+        Hessians are taken to change as they did with the tree before.
+        """
+        starts, root = self._layout.starts, np.zeros(self._layout.n_bins, complex)
+        for node, histogram in self._histograms.items():
+            steps = np.full(len(root), grown.values.get(node, 0.0))
+            if node in grown.rules:
+                feature_no, low, high = grown.rules[node]
+                own = slice(starts[feature_no], starts[feature_no + 1])
+                values = np.full(own.stop - own.start, grown.values[2 * node])
+                values[low : high + 1] = grown.values[2 * node + 1]
+                steps[:] = values @ histogram.imag[own] / (histogram.imag[own].sum() or 1)
+                steps[own] = values
+            root += histogram + histogram.imag * steps
+        earlier, self._root_hessians = self._root_hessians, root.imag.copy()
+        if earlier is not None:
+            root.imag = np.maximum(2 * root.imag - earlier, 0)
+        splits = best_splits(self._layout, self._params, Tally(np.arange(len(root)), root))
+        return next((bin_range for _, gain, bin_range, *_ in splits if gain > MIN_GAIN), None)
+
+    def _table(self, tallies: Sequence[tuple], n_leaves: int) -> np.ndarray:
+        table = np.zeros((n_leaves, self._layout.n_bins), complex)
         for slots, sums in tallies:
-            counted.put(slots, sums)
+            table.put(slots, sums)
+        return table
+
+    def _splits_by_subtraction(self, counted: Iterable[np.ndarray]) -> list[tuple]:
+        leaves = self._growing.leaves()
         for leaf, histogram in zip(compress(leaves, np.isin(leaves, self._lighter)), counted):
             self._histograms[leaf] = histogram
             if leaf > 1:
