@@ -5,7 +5,8 @@ since no tree can tell them apart, and the cells are packed into blocks that tas
 sums gradients over all blocks. Unless these sums are tiny, they are added up and judged on the executors too.
 
 The blocks are cached as an RDD, whose bytes reach a task as they are. A cached DataFrame would be converted to rows
-and then to Arrow in every pass, which takes several times as long as the sums do.
+and then to Arrow in every pass, which takes several times as long as the sums do. Even so, moving the bytes is a
+large part of a pass, so the cached codes are packed.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from holdfast.boosting.cells import Encoder, Piece, stored_cells
+from holdfast.boosting.packing import Packed, packed, unpacked
 from holdfast.boosting.shipping import Shipper
 from holdfast.boosting.trees import sigmoid, taken
 
@@ -93,7 +95,7 @@ class Summary(NamedTuple):
 # What some finished trees, in whatever form the caller keeps them, add to the margins of cells with these codes.
 Predictor = Callable[[Sequence, np.ndarray], np.ndarray]
 # Cells as they are cached: their codes, their counts of all and of positive rows, and their margins by model.
-_Cells = tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]
+_Cells = tuple[Packed, np.ndarray, dict[int, np.ndarray]]
 # The slots and sums of a tally under its (model_no, part).
 _Part = tuple[tuple[int, int], tuple[np.ndarray, np.ndarray]]
 
@@ -172,23 +174,25 @@ def _task_count(n_cells: int, n_cores: int) -> int:
 
 def _unboosted(n_sharing: int, piece: Piece) -> _Cells:
     model_no, codes, counts = piece
-    return codes, counts, dict.fromkeys(range(model_no, model_no + n_sharing), np.zeros(piece.n_cells))
+    return packed(codes), counts, dict.fromkeys(range(model_no, model_no + n_sharing), np.zeros(piece.n_cells))
 
 
 def _with_trees(predict: Predictor, trees: Mapping[int, Sequence], cells: _Cells) -> _Cells:
-    codes, counts, margins = cells
+    packed_codes, counts, margins = cells
+    codes = unpacked(packed_codes)
     # Trees are added one by one, so that the sum does not depend on where a renewal starts from.
     renewed = {
         model_no: sum((predict([tree], codes) for tree in trees.get(model_no, [])), own)
         for model_no, own in margins.items()
     }
-    return codes, counts, renewed
+    return packed_codes, counts, renewed
 
 
 def _tally(
     summaries: Mapping[int, Summary], predict: Predictor, pending: Mapping[int, Sequence], cells: _Cells
 ) -> Iterator[_Part]:
-    all_codes, all_counts, margins_by_model = cells
+    packed_codes, all_counts, margins_by_model = cells
+    all_codes = unpacked(packed_codes)
     for model_no in margins_by_model.keys() & summaries.keys():
         summary, codes, counts, margins = summaries[model_no], all_codes, all_counts, margins_by_model[model_no]
         if summary.wanted:
