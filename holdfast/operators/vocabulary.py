@@ -35,7 +35,12 @@ def category_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> Data
 
 def category_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The number of rows with each value of each category column."""
-    return category_values(rows, columns, *keys).groupBy(*keys, *VALUE).agg(F.count("*").alias("n_rows"))
+    # Columns are counted by number and named afterwards, so that no name is hashed and compared for every value.
+    texts = category_texts(columns)
+    each = F.posexplode(F.array(*texts.values()).cast("array<string>")).alias("_column_no", "category")
+    counts = rows.select(*keys, each).groupBy(*keys, "_column_no", "category").agg(F.count("*").alias("n_rows"))
+    name = F.get(literal_array(list(texts), "string"), "_column_no")
+    return counts.select(*keys, name.alias("column_name"), "category", "n_rows")
 
 
 def category_number(rows: DataFrame, roles: ColumnRoles) -> Column:
