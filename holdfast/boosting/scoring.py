@@ -12,6 +12,10 @@ from holdfast.boosting.trees import MODEL_NO, Encoding, Features, Tree, as_lists
 from holdfast.columns import LABEL
 from holdfast.functions.scores import DECISION_CUTOFF, prediction
 
+# Each tree costs a hundred calls per batch, so batches are combined until they have this many rows, or bytes.
+ROWS_PER_LOSS_SUM = 50_000
+BYTES_PER_LOSS_SUM = 2**24
+
 _LOSS_SUMS = "model_id bigint, part string, tree_no int, n_rows bigint, loss double, n_right bigint"
 
 
@@ -80,7 +84,7 @@ def staged_losses(rows: DataFrame, models: Mapping[int, BoostedModel], part: Col
     shipped = {model_id: (model.trees, model.for_tasks()[1]) for model_id, model in models.items()}
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _combined(batches):
             parts = batch["part"].dictionary_encode()
             for number, name in enumerate(parts.dictionary.to_pylist()):
                 of_part = batch.filter(parts.indices.to_numpy() == number).drop_columns("part")
@@ -97,16 +101,31 @@ def staged_losses(rows: DataFrame, models: Mapping[int, BoostedModel], part: Col
     )
 
 
+def _combined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    for first in batches:
+        some, n_rows, n_bytes = [first], len(first), first.nbytes
+        while n_rows < ROWS_PER_LOSS_SUM and n_bytes < BYTES_PER_LOSS_SUM and (batch := next(batches, None)):
+            some.append(batch)
+            n_rows, n_bytes = n_rows + len(batch), n_bytes + batch.nbytes
+        yield from pa.Table.from_batches(some).combine_chunks().to_batches()
+
+
 def _loss_sums(batch: pa.RecordBatch, trees: Mapping[int, Tree], encoding: Encoding) -> dict[str, Sequence]:
     positive = batch[LABEL].to_numpy() == 1
-    losses, n_right = [], []
+    signs, losses, n_right = np.where(positive, -1.0, 1.0), [], []
     for margins in Features(batch.drop_columns(LABEL), encoding).staged_margins(trees.values()):
-        losses.append(np.logaddexp(0, np.where(positive, -margins, margins)).sum())
+        losses.append(_softplus(signs * margins).sum())
         n_right.append(np.count_nonzero((sigmoid(margins) > DECISION_CUTOFF) == positive))
     sizes = np.full(len(trees), len(batch))
     return {"tree_no": np.array(list(trees), np.int32), "n_rows": sizes, "loss": losses, "n_right": n_right}
 
 
+def _softplus(x: np.ndarray) -> np.ndarray:
+    """log(1 + exp(x)) without overflow. ``np.logaddexp`` gives the same, but works through the values one by one."""
+    return np.maximum(x, 0) + np.log1p(np.exp(-np.abs(x)))
+
+
 def _inputs(models: Iterable[BoostedModel]) -> list[Column]:
     """The columns that any of the models reads."""
     columns = {}
